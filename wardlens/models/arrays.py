@@ -1,0 +1,27 @@
+"""Between Arrow list columns and NumPy, inside tasks."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def to_ragged(column) -> list[np.ndarray]:
+    """One array per row of a list column without nulls."""
+    ends = np.cumsum(pc.list_value_length(column).to_numpy())
+    return np.split(pc.list_flatten(column).to_numpy(), ends[:-1])
+
+
+def to_matrix(column, width: int) -> np.ndarray:
+    """A column of equally long lists as a matrix; null rows become zeros."""
+    values = pc.list_flatten(column).to_numpy()
+    matrix = np.zeros((len(column), width), values.dtype)
+    matrix[column.is_valid().to_numpy(zero_copy_only=False)] = values.reshape(-1, width)
+    return matrix
+
+
+def from_matrix(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as a list column."""
+    n_rows, width = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
