@@ -1,16 +1,21 @@
-"""Reading results back, and comparing them with SQL."""
+"""Reading results back, comparing them with SQL, and stopping jobs halfway."""
 
 from __future__ import annotations
 
 import inspect
 import math
+import re
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from wardlens.sources import files
 from wardlens.sources.schemas import TABLES
 
 
@@ -59,6 +64,32 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert _close(a, b, tolerance), f"{a} != {b}"
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at(table: str, after: bool = False):
+    """Expect the block to be stopped just before, or just ``after``, it completes the matching table."""
+    rename = files.rename
+
+    def interrupted(spark, source, target):
+        matches = re.search(table, target)
+        if after or not matches:
+            rename(spark, source, target)
+        if matches:
+            raise Stop(f"stopped at {target}")
+
+    with mock.patch.object(files, "rename", interrupted), pytest.raises(Exception, match="stopped at"):
+        yield
+
+
+def stored_files(folder: Path) -> set[tuple[Path, int]]:
+    """The data files of the finished tables under a folder, with the times at which they were written."""
+    parts = (path for path in folder.rglob("part-*") if "/_" not in str(path.relative_to(folder.parent)))
+    return {(path, path.stat().st_mtime_ns) for path in parts}
+
+
 def _column_types(table: pa.Table) -> dict[str, str]:
     return {f.name: f"list<{f.type.value_type}>" if pa.types.is_list(f.type) else str(f.type) for f in table.schema}
 

@@ -96,11 +96,11 @@ class LinearModel:
         entries = {row.feature: row.asDict() for row in rows}
         if len(entries) < len(rows) or None in entries:
             raise ValueError("A model must name each of its features exactly once")
-        weights = {name: None if e["weight"] is None else float(e["weight"]) for name, e in entries.items()}
-        if set(weights.values()) != {None} and not all(w is not None and math.isfinite(w) for w in weights.values()):
+        summary = entries.pop(INTERCEPT, {"weight": 0.0})
+        intercept, weights = summary["weight"], {name: entry["weight"] for name, entry in entries.items()}
+        values = {intercept, *weights.values()}
+        if values != {None} and not all(value is not None and math.isfinite(value) for value in values):
             raise ValueError("A model's weights must be finite numbers")
-        summary = entries.get(INTERCEPT, {})
-        intercept = weights.pop(INTERCEPT, 0.0)
         if not weights:
             raise ValueError("A model must have at least one feature")
         ranges = {n: (e["min_value"], e["max_value"]) for n, e in entries.items() if e.get("min_value") is not None}
@@ -109,7 +109,7 @@ class LinearModel:
     @classmethod
     def from_table(cls, table: DataFrame, columns: Sequence[str]) -> LinearModel:
         """Read a stored or supplied model, refusing one that names a feature outside ``columns``."""
-        model = cls.from_rows(table.take(len(columns) + 2))
+        model = cls.from_rows(table.withColumn("weight", F.col("weight").cast("double")).take(len(columns) + 2))
         require_columns(list(columns), list(model.weights), "The table to score")
         return model
 
