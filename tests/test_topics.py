@@ -48,10 +48,14 @@ def test_planted_topics_are_recovered(spark, planted):
     assert_same_rows(model.top_terms(5), top_terms(model.weights().drop("prior"), 5, ["num_topics", "topic"]))
 
 
-def test_a_model_depends_neither_on_blocks_nor_on_its_neighbours(planted, monkeypatch):
-    alone = planted.fit([4], passes=2).weights()
+def test_a_model_depends_neither_on_how_it_is_distributed_nor_on_its_neighbours(planted, monkeypatch):
+    broadcast = planted.fit([4], passes=2)
+    shares = broadcast.mixtures(planted.documents, "id")
     monkeypatch.setattr(topic_models, "MAX_BLOCK_TOKENS", 800)
-    assert_same_rows(planted.fit([2, 4, 5], passes=2).only(4).weights(), alone, 1e-4)
+    monkeypatch.setattr(topic_models, "MAX_BROADCAST_BYTES", 0)
+    joined = planted.fit([2, 4, 5], passes=2).only(4)
+    assert_same_rows(joined.weights(), broadcast.weights(), 1e-5)
+    assert_same_rows(joined.mixtures(planted.documents, "id"), shares, 1e-4)
 
 
 def test_a_stored_model_describes_later_documents(spark, planted, tmp_path):

@@ -1 +1 @@
-"""Column expressions. All of them run inside the JVM."""
+"""Column expressions, which all run inside the JVM, and a few Arrow conversions for NumPy tasks."""

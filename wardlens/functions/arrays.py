@@ -25,3 +25,10 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a list column."""
     n_rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def find_tokens(tokens, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For every token that is one of ``terms``: its row in the list column, and its place in ``terms``."""
+    places = pc.index_in(pc.list_flatten(tokens), terms).fill_null(-1).to_numpy()
+    rows = np.repeat(np.arange(len(tokens)), pc.list_value_length(tokens).to_numpy())
+    return rows[places >= 0], places[places >= 0]

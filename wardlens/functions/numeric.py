@@ -27,6 +27,15 @@ def finite(value: Column | str) -> Column:
     return F.when(is_finite(value), value)
 
 
+def all_finite(names: Sequence[str]) -> Column:
+    """True where none of the named columns is missing; never null.
+
+    Zero times anything finite stays zero. One product generates far less code than a test per column,
+    which decides whether the JVM compiles it.
+    """
+    return F.expr(f"0D * {' * '.join(map(quoted, names))} <=> 0D")
+
+
 def count_missing(names: Sequence[str]) -> Column:
     """How many of the named columns are missing in a row."""
     return F.expr(" + ".join(f"if(abs({quoted(name)}) < double('inf'), 0, 1)" for name in names))

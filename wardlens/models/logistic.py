@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.numeric import count_missing, quoted, sigmoid
+from wardlens.functions.numeric import all_finite, quoted, sigmoid
 from wardlens.functions.splits import is_binary
 from wardlens.session import small_table
 from wardlens.sources.schemas import require_columns
@@ -64,16 +64,18 @@ class LinearModel:
         """Log-odds of a row that has every feature. Scaled values are not clipped."""
         if not self.is_fitted:
             return F.lit(None).cast("double")
-        terms = [f"{self.intercept!r}D"]
+        constant, terms = self.intercept, []
         for name, weight in self.weights.items():
             low, high = self.ranges.get(name, (0.0, 1.0))
             if high > low:
-                terms.append(f"{weight / (high - low)!r}D * ({quoted(name)} - ({low!r}D))")
-        return F.expr(" + ".join(terms))
+                slope = weight / (high - low)
+                constant -= slope * low
+                terms.append(f"{slope!r}D * {quoted(name)}")
+        return F.expr(" + ".join([f"{constant!r}D", *terms]))
 
     def checked_margin(self) -> Column:
         """Log-odds of any row; null if one of its features is missing."""
-        return F.when(count_missing(list(self.weights)) == 0, self.margin())
+        return F.when(all_finite(list(self.weights)), self.margin())
 
     def probability(self) -> Column:
         """Chance of the positive class for any row; null if one of its features is missing."""
@@ -189,7 +191,7 @@ class _Newton:
         self.low, self.high = low[1:], high[1:]
         # A constant feature only repeats the intercept, which costs no penalty, so its weight stays 0.
         self.free = np.append((self.low < self.high)[:-1], True)
-        scaled = np.append(np.isin(regression.features, list(regression.scaled)), False) & self.free
+        scaled = self.free & [*(name in regression.scaled for name in regression.features), False]
         self.origin, self.unit = np.where(scaled, self.low, 0.0), np.where(scaled, self.high - self.low, 1.0)
         self.weights, self.step = np.zeros(len(self.free)), np.zeros(len(self.free))
         self.objective, self.n_train, self.iterations, self.done = np.inf, 0, 0, False

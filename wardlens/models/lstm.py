@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from wardlens.functions.numeric import sigmoid
 from wardlens.models import lstm_cell
-from wardlens.models.arrays import from_matrix, to_matrix, to_ragged
+from wardlens.functions.arrays import from_matrix, to_matrix, to_ragged
 from wardlens.session import checkpoint
 
 # A stored network is its weight tensors, followed by the mean and deviation that standardise its input.

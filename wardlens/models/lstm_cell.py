@@ -22,9 +22,13 @@ TENSOR_SIZES = {
 N_WEIGHTS = sum(TENSOR_SIZES.values())
 
 _TENSOR_ENDS = np.cumsum(list(TENSOR_SIZES.values()))
-_INPUT, _FORGET, _CANDIDATE, _OUTPUT = (slice(g * UNITS, (g + 1) * UNITS) for g in range(4))
+_INPUT, _FORGET, _CANDIDATE, _OUTPUT = range(4)
 # sigmoid(z) = tanh(z / 2) / 2 + 1 / 2, so a single tanh call activates all four gates.
-_GATE_SCALE = np.repeat([0.5, 0.5, 1.0, 0.5], UNITS)
+_GATE_SCALE = np.float32([0.5, 0.5, 1, 0.5])[:, None, None]
+_GATE_SHIFT = 1 - _GATE_SCALE
+_SERIES_IN_CACHE = 256
+# Keeps the fading gradient of a long series out of the subnormal range, where arithmetic is very slow.
+_TINY = 1e-20
 
 
 def tensors(weights: np.ndarray) -> list[np.ndarray]:
@@ -40,15 +44,16 @@ def initial_weights(seed: int) -> np.ndarray:
     for tensor in (w_input, w_output):
         tensor[:] = rng.uniform(-1, 1, tensor.size) * np.sqrt(6 / (1 + tensor.size))
     w_recurrent[:] = np.linalg.qr(rng.normal(size=(4 * UNITS, UNITS)))[0].T.ravel()
-    bias[_FORGET] = 1
+    bias.reshape(4, UNITS)[_FORGET] = 1
     return weights
 
 
 def final_states(weights: np.ndarray, series: Sequence, starts: np.ndarray) -> np.ndarray:
     """The state that each series reaches from its row of ``starts``."""
-    order, steps = _time_steps(series, weights.dtype)
+    order = _longest_first(series)
     ends = np.empty_like(starts)
-    ends[order] = np.hstack(_unroll(weights, steps, starts[order, :UNITS], starts[order, UNITS:]))
+    for rows in np.split(order, range(_SERIES_IN_CACHE, len(order), _SERIES_IN_CACHE)):
+        ends[rows] = _unroll(weights, [series[i] for i in rows], starts[rows])
     return ends
 
 
@@ -58,65 +63,60 @@ def logits(weights: np.ndarray, states: np.ndarray) -> np.ndarray:
     return (states[:, :UNITS] * w_output).sum(axis=1) + output_bias
 
 
-def loss_gradient(weights: np.ndarray, series: Sequence, labels: np.ndarray, starts: np.ndarray):
+def loss_gradient(weights: np.ndarray, series: Sequence, labels: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Gradient of the batch's mean cross-entropy, by backpropagation through time."""
-    order, steps = _time_steps(series, weights.dtype)
-    tape = []
-    hidden, _ = _unroll(weights, steps, starts[order, :UNITS], starts[order, UNITS:], tape)
-    probability = 0.5 + 0.5 * np.tanh(logits(weights, hidden) / 2)
+    order, tape = _longest_first(series), []
+    ends = _unroll(weights, [series[i] for i in order], starts[order], tape)
+    probability = 0.5 + 0.5 * np.tanh(logits(weights, ends) / 2)
     error = ((probability - labels[order]) / len(order)).astype(weights.dtype)
 
-    _, w_recurrent, _, w_output, _ = tensors(weights)
-    w_back = np.ascontiguousarray(w_recurrent.reshape(UNITS, -1).T)
-    d_hidden, d_cell = np.outer(error, w_output), np.zeros_like(hidden)
-    gates, hidden_before, cell_before, squashed = (np.vstack(part) for part in zip(*tape))
     # Everything that does not depend on later steps is computed for all steps at once.
+    inputs, gates, cell_before, squashed = (np.concatenate(part, axis=-2) for part in zip(*tape))
     d_gates = gates * (1 - gates)
-    d_gates[:, _INPUT] *= gates[:, _CANDIDATE]
-    d_gates[:, _FORGET] *= cell_before
-    d_gates[:, _CANDIDATE] = (1 - gates[:, _CANDIDATE] ** 2) * gates[:, _INPUT]
-    d_gates[:, _OUTPUT] *= squashed
-    hidden_to_cell = gates[:, _OUTPUT] * (1 - squashed**2)
-    end = len(gates)
-    for values in reversed(steps):
-        n = len(values)
-        rows = slice(end - n, end)
-        d_cell[:n] += d_hidden[:n] * hidden_to_cell[rows]
-        d_gates[rows] *= np.concatenate([d_cell[:n]] * 3 + [d_hidden[:n]], axis=1)
-        d_hidden[:n] = d_gates[rows] @ w_back
-        d_cell[:n] *= gates[rows, _FORGET]
+    d_gates[_INPUT] *= gates[_CANDIDATE]
+    d_gates[_FORGET] *= cell_before
+    d_gates[_CANDIDATE] = (1 - gates[_CANDIDATE] ** 2) * gates[_INPUT]
+    d_gates[_OUTPUT] *= squashed
+    hidden_to_cell = gates[_OUTPUT] * (1 - squashed**2)
+
+    _, w_recurrent, _, w_output, _ = tensors(weights)
+    w_back = w_recurrent.reshape(UNITS, 4, UNITS).transpose(1, 2, 0).copy()
+    d_hidden = np.outer(error, w_output)
+    d_cell, end = np.zeros_like(d_hidden), len(inputs)
+    for n in [len(step[0]) for step in reversed(tape)]:
+        step = slice(end - n, end)
+        d_cell[:n] += d_hidden[:n] * hidden_to_cell[step]
+        d_gates[:_OUTPUT, step] *= d_cell[:n]
+        d_gates[_OUTPUT, step] *= d_hidden[:n]
+        np.add.reduce(d_gates[:, step] @ w_back, initial=_TINY, out=d_hidden[:n])
+        d_cell[:n] *= gates[_FORGET, step]
         end -= n
-    return np.concatenate([
-        np.concatenate(steps) @ d_gates,
-        (hidden_before.T @ d_gates).ravel(),
-        d_gates.sum(axis=0),
-        error @ hidden,
-        error.sum(keepdims=True),
-    ])
+    d_layer = (inputs.T @ d_gates).transpose(1, 0, 2)
+    return np.concatenate([d_layer.ravel(), error @ ends[:, :UNITS], error.sum(keepdims=True)])
+
+
+def _longest_first(series: Sequence) -> np.ndarray:
+    return np.argsort([-len(values) for values in series], kind="stable")
 
 
-def _time_steps(series: Sequence, dtype) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Longest-first order of the series and, per step, the values of those still running."""
+def _unroll(weights: np.ndarray, series: Sequence, starts: np.ndarray, tape: list | None = None) -> np.ndarray:
+    """Step through series of falling length, so that those still running are always the first ``n``."""
     lengths = np.array([len(values) for values in series])
-    order = np.argsort(-lengths, kind="stable")
-    values = np.concatenate(list(series)).astype(dtype)
-    firsts = (np.cumsum(lengths) - lengths)[order]
-    n_running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    return order, [values[firsts[:n] + step] for step, n in enumerate(n_running)]
-
-
-def _unroll(weights, steps, hidden, cell, tape=None):
-    w_input, w_recurrent, bias, _, _ = tensors(weights)
-    scale = _GATE_SCALE.astype(weights.dtype)
-    shift = 1 - scale
-    w_input, w_recurrent, bias = w_input * scale, w_recurrent.reshape(UNITS, -1) * scale, bias * scale
-    for values in steps:
-        n = len(values)
-        gates = np.tanh(hidden[:n] @ w_recurrent + values[:, None] * w_input + bias) * scale + shift
-        new_cell = gates[:, _FORGET] * cell[:n] + gates[:, _INPUT] * gates[:, _CANDIDATE]
+    values, firsts = np.concatenate(series), np.cumsum(lengths) - lengths
+    # One product gives all gates from the reading, the hidden vector and a 1 for the bias.
+    layer = weights[: _TENSOR_ENDS[2]].reshape(-1, 4, UNITS).transpose(1, 0, 2).copy() * _GATE_SCALE
+    inputs = np.ones((len(series), UNITS + 2), weights.dtype)
+    hidden, cell = inputs[:, 1:-1], starts[:, UNITS:].copy()
+    hidden[:] = starts[:, :UNITS]
+    for step, n in enumerate((len(series) - np.cumsum(np.bincount(lengths))[:-1]).tolist()):
+        inputs[:n, 0] = values[firsts[:n] + step]
+        gates = np.tanh(inputs[:n] @ layer)
+        gates *= _GATE_SCALE
+        gates += _GATE_SHIFT
+        new_cell = gates[_FORGET] * cell[:n] + gates[_INPUT] * gates[_CANDIDATE]
         squashed = np.tanh(new_cell)
         if tape is not None:
-            tape.append((gates, hidden[:n].copy(), cell[:n].copy(), squashed))
+            tape.append((inputs[:n].copy(), gates, cell[:n].copy(), squashed))
         cell[:n] = new_cell
-        hidden[:n] = gates[:, _OUTPUT] * squashed
-    return hidden, cell
+        hidden[:n] = gates[_OUTPUT] * squashed
+    return np.hstack([hidden, cell])

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.models import lstm_cell
-from wardlens.models.arrays import to_matrix
+from wardlens.functions.arrays import to_matrix
 from wardlens.models.lstm import STATE_SIZE, Network, last_segments
 from wardlens.sources.results import Results
 
@@ -37,10 +37,14 @@ _STATE_COLUMNS = ("weight", "moment", "squared_moment", "steps")
 
 @dataclass(frozen=True)
 class Schedule:
-    """How to train. The learning rate falls linearly to zero over all epochs."""
+    """How to train. The learning rate falls linearly to zero over all epochs.
+
+    A shard takes at most ``max_steps`` steps per epoch; beyond that its batches grow.
+    """
 
     epochs: int = 5
     batch_size: int = 32
+    max_steps: int = 48
     learning_rate: float = 0.01
     seed: int = 0
 
@@ -71,20 +75,23 @@ def fit_networks(
     state = dict.fromkeys(shards, untrained)
     history = [{network: Network(untrained[0], *scales[network]) for network in shards}]
 
+    # Without long series every epoch starts each series from a zero state, so the shards can be kept.
+    kept_shards = _deal(segments.withColumn("state", F.lit(None).cast("array<double>")), name, key, shards).persist()
+
     def run_epoch(epoch: int) -> DataFrame:
-        networks = history[-1]
+        networks, dealt = history[-1], kept_shards
         if has_long_series:
-            series = last_segments(segments, networks, name, key)
-        else:
-            series = segments.withColumn("state", F.lit(None).cast("array<double>"))
-        train = partial(_train_shard, name, key, label, networks, state, schedule, epoch)
-        return _average(_deal(series, name, key, shards), name, train)
-
-    for epoch in range(1, schedule.epochs + 1):
-        table = run_epoch(epoch) if states is None else states.table(f"epoch_{epoch}", partial(run_epoch, epoch))
-        rows = table.toArrow().to_pandas().sort_values("position")
-        state = {network: cells[list(_STATE_COLUMNS)].to_numpy().T for network, cells in rows.groupby(name)}
-        history.append({network: replace(old, weights=state[network][0]) for network, old in history[-1].items()})
+            dealt = _deal(last_segments(segments, networks, name, key), name, key, shards)
+        return _average(dealt, name, partial(_train_shard, name, key, label, networks, state, schedule, epoch))
+
+    try:
+        for epoch in range(1, schedule.epochs + 1):
+            table = run_epoch(epoch) if states is None else states.table(f"epoch_{epoch}", partial(run_epoch, epoch))
+            rows = table.toArrow().to_pandas().sort_values("position")
+            state = {network: cells[list(_STATE_COLUMNS)].to_numpy().T for network, cells in rows.groupby(name)}
+            history.append({network: replace(old, weights=state[network][0]) for network, old in history[-1].items()})
+    finally:
+        kept_shards.unpersist()
     return history
 
 
@@ -125,7 +132,7 @@ def _train_shard(name, key, label, networks, state, schedule: Schedule, epoch: i
     # Batches hold series of about equal length, since the longest one sets a batch's cost.
     rng = np.random.default_rng([schedule.seed, epoch])
     by_length = np.argsort([len(values) for values in series] * rng.uniform(1, 1.5, len(series)))
-    batches = np.array_split(by_length, math.ceil(len(series) / schedule.batch_size))
+    batches = np.array_split(by_length, min(math.ceil(len(series) / schedule.batch_size), schedule.max_steps))
     rng.shuffle(batches)
     for done, batch in enumerate(batches):
         gradient = lstm_cell.loss_gradient(weights, [series[i] for i in batch], labels[batch], starts[batch])

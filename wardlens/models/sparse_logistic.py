@@ -1,4 +1,4 @@
-"""L1 logistic regression on any number of sparse, non-negative term weights.
+"""L1 logistic regression on unit-length document vectors over any number of terms.
 
 The objective is ``strength * summed log-loss + summed absolute weights``, with a free intercept. MLlib
 solves it, but holds every coefficient in one process. So it is only given an *active set* of terms, and
@@ -8,6 +8,7 @@ Spark proves the others to be zero: at the optimum, a term has weight 0 exactly
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,8 @@ from wardlens.sources.results import Results, work_table
 
 MAX_ACTIVE_TERMS = 2_000_000
 MAX_ITERATIONS = 5000
-TOLERANCE = 1e-9
+# The solver stops once an iteration gains about this little on the summed objective.
+OBJECTIVE_GAIN = 1e-4
 SLOPE_SLACK = 1e-4
 
 
@@ -33,63 +35,94 @@ class SparseFit:
 
     weights: DataFrame
     intercept: float | None
-    n_train: int
-    iterations: int
+    iterations: int = 0
 
 
-def fit_sparse_logistic(entries: DataFrame, key: str, label: str, strength: float = 1.0) -> SparseFit:
-    """Fit to rows of (``key``, ``label``, ``term``, ``weight``); an empty document has a null term."""
-    spark = entries.sparkSession
-    y = F.col(label)
-    documents = work_table(
-        entries.groupBy(key, label).agg(
-            F.collect_list(F.when(F.col("weight").isNotNull(), F.struct("term", "weight"))).alias("entries")
-        )
-    )
-    n_train, n_positive = documents.agg(F.count("*"), F.count_if(y == 1)).first()
-    no_weights = small_table(spark, [], "term string, weight double")
-    if n_positive in (0, n_train):
-        return SparseFit(no_weights, None, n_train, 0)
-
-    # A term's slope never exceeds its total weight in one class, which rules out rare terms for good.
-    base_rate = n_positive / n_train
-    candidates = checkpoint(
-        documents.select(label, F.inline("entries"))
-        .groupBy("term")
-        .agg(F.sum(y * F.col("weight")).alias("positive"), F.sum((1 - y) * F.col("weight")).alias("negative"))
-        .where(strength * F.greatest("positive", "negative") > 1)
-        .select("term", F.abs(base_rate * F.col("negative") - (1 - base_rate) * F.col("positive")).alias("urgency"))
-    )
-    n_candidates = candidates.count()
-    if n_candidates == 0:
-        return SparseFit(no_weights, float(np.log(base_rate / (1 - base_rate))), n_train, 0)
-
-    all_fit, iterations = n_candidates <= MAX_ACTIVE_TERMS, 0
-    while True:
-        active = _most_urgent(candidates)
-        vectors = _vectors(documents, key, label, active, min(n_candidates, MAX_ACTIVE_TERMS))
-        model = LogisticRegression(
-            labelCol=label,
-            regParam=1 / (strength * n_train),
+@dataclass(frozen=True)
+class SparseRegression:
+    """``entries`` holds the documents' vectors before scaling, as rows of key, label, ``term`` and a positive
+    ``value``; an empty document has one row with both null.
+    """
+
+    entries: DataFrame
+    key: str
+    label: str
+    n_positive: int
+    n_negative: int
+    strength: float = 1.0
+
+    def fit(self, terms: DataFrame) -> SparseFit:
+        """Fit, given for each ``term`` the ``n_positive`` and ``n_negative`` documents that hold it."""
+        spark = terms.sparkSession
+        weights = small_table(spark, [], "term string, weight double")
+        if not (self.n_positive and self.n_negative):
+            return SparseFit(weights, None)
+        # No entry exceeds 1, so a term's slope is below its documents in either class: rare terms stay 0.
+        imbalance = F.abs(F.col("n_positive") / self.n_positive - F.col("n_negative") / self.n_negative)
+        candidates = terms.where(self.strength * F.greatest("n_positive", "n_negative") > 1)
+        candidates = candidates.select("term", imbalance.alias("urgency"))
+        n_candidates = candidates.count()
+        if n_candidates == 0:
+            return SparseFit(weights, math.log(self.n_positive / self.n_negative))
+
+        all_fit, iterations = n_candidates <= MAX_ACTIVE_TERMS, 0
+        while True:
+            active = _most_urgent(candidates)
+            vectors = self._vectors(active, min(n_candidates, MAX_ACTIVE_TERMS))
+            model = self._solve(vectors)
+            iterations += model.summary.totalIterations
+            values = model.coefficients.toArray()
+            nonzero = [(int(index), float(values[index])) for index in np.flatnonzero(values)]
+            weights = active.join(small_table(spark, nonzero, "index int, weight double"), "index").drop("index")
+            left_out = None if all_fit else checkpoint(self._steep_terms(model, vectors).join(active, "term", "anti"))
+            if all_fit or left_out.isEmpty():
+                return SparseFit(weights, float(model.intercept), iterations)
+            if len(nonzero) == MAX_ACTIVE_TERMS:
+                raise ValueError(f"The model needs over {MAX_ACTIVE_TERMS} non-zero weights; lower its strength")
+            candidates = left_out.union(weights.select("term", F.lit(math.inf)))
+            n_candidates = candidates.count()
+
+    def _solve(self, vectors: DataFrame) -> LogisticRegressionModel:
+        """MLlib averages the loss where this objective sums it, hence the divisions by the row count."""
+        n_rows = self.n_positive + self.n_negative
+        return LogisticRegression(
+            labelCol=self.label,
+            regParam=1 / (self.strength * n_rows),
             elasticNetParam=1.0,
             standardization=False,
             maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE,
+            tol=OBJECTIVE_GAIN / n_rows,
         ).fit(vectors)
-        iterations += model.summary.totalIterations
-        values = model.coefficients.toArray()
-        nonzero = [(int(i), float(values[i])) for i in np.flatnonzero(values)]
-        weights = active.join(small_table(spark, nonzero, "index int, weight double"), "index").drop("index")
-        if all_fit:
-            break
-        wanted = checkpoint(_steep_terms(model, vectors, documents, key, label, strength).join(active, "term", "anti"))
-        if wanted.isEmpty():
-            break
-        if len(nonzero) == MAX_ACTIVE_TERMS:
-            raise ValueError(f"The model needs over {MAX_ACTIVE_TERMS} non-zero weights; lower its strength")
-        candidates = wanted.union(weights.select("term", F.lit(np.inf)))
-        n_candidates = candidates.count()
-    return SparseFit(weights, float(model.intercept), n_train, iterations)
+
+    def _vectors(self, active: DataFrame, size: int) -> DataFrame:
+        """Each document's ``length`` over all its terms, and its scaled ``features`` over the active ones.
+
+        Spark SQL has no function that builds a sparse vector, but reads one from Parquet in this layout.
+        """
+        entry = F.when(F.col("index").isNotNull(), F.struct("index", "value"))
+        documents = self.entries.join(active, "term", "left").groupBy(self.key, self.label).agg(
+            F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("length"),
+            F.sort_array(F.collect_list(entry)).alias("features"),
+        )
+        vector = F.struct(
+            F.lit(0).cast("tinyint").alias("type"),
+            F.lit(size).alias("size"),
+            F.col("features.index").alias("indices"),
+            F.transform("features.value", lambda value: value / F.col("length")).alias("values"),
+        )
+        stored = Results.open(documents.sparkSession, None)
+        stored.store("vectors", documents.withColumn("features", vector))
+        return stored.read("vectors", documents.drop("features").schema.add("features", VectorUDT()))
+
+    def _steep_terms(self, model: LogisticRegressionModel, vectors: DataFrame) -> DataFrame:
+        """Terms along which the loss falls faster than the penalty rises, with that slope as ``urgency``."""
+        pull = F.try_divide(vector_to_array("probability")[1] - F.col(self.label), "length")
+        return (
+            self.entries.join(model.transform(vectors).select(self.key, pull.alias("pull")), self.key)
+            .groupBy("term")
+            .agg((self.strength * F.abs(F.sum(F.col("pull") * F.col("value")))).alias("urgency"))
+            .where(F.col("urgency") > 1 + SLOPE_SLACK)
+        )
 
 
 def _most_urgent(candidates: DataFrame) -> DataFrame:
@@ -97,42 +130,3 @@ def _most_urgent(candidates: DataFrame) -> DataFrame:
     ranked = Ordered.of(candidates, [], [F.desc("urgency"), "term"]).add(place=position()).rows()
     index = (F.col("place") - 1).cast("int").alias("index")
     return work_table(ranked.where(F.col("place") <= MAX_ACTIVE_TERMS).select("term", index))
-
-
-def _vectors(documents: DataFrame, key: str, label: str, active: DataFrame, size: int) -> DataFrame:
-    """Each document as a sparse MLlib vector over the active terms.
-
-    Spark SQL has no function that builds one, but reads it from Parquet in the layout written here.
-    """
-    entry = F.when(F.col("index").isNotNull(), F.struct("index", "weight"))
-    entries = F.sort_array(F.collect_list(entry))
-    vector = F.struct(
-        F.lit(0).cast("tinyint").alias("type"),
-        F.lit(size).alias("size"),
-        entries["index"].alias("indices"),
-        entries["weight"].alias("values"),
-    )
-    stored = Results.open(documents.sparkSession, None)
-    stored.store(
-        "vectors",
-        documents.repartition(key)
-        .select(key, label, F.inline_outer("entries"))
-        .join(active, "term", "left")
-        .groupBy(key, label)
-        .agg(vector.alias("features")),
-    )
-    return stored.read("vectors", documents.select(key, label).schema.add("features", VectorUDT()))
-
-
-def _steep_terms(
-    model: LogisticRegressionModel, vectors: DataFrame, documents: DataFrame, key: str, label: str, strength: float
-) -> DataFrame:
-    """Terms along which the loss falls faster than the penalty rises, with that slope as ``urgency``."""
-    residual = vector_to_array("probability")[1] - F.col(label)
-    return (
-        documents.join(model.transform(vectors).select(key, residual.alias("residual")), key)
-        .select("residual", F.inline("entries"))
-        .groupBy("term")
-        .agg((strength * F.abs(F.sum(F.col("residual") * F.col("weight")))).alias("urgency"))
-        .where(F.col("urgency") > 1 + SLOPE_SLACK)
-    )

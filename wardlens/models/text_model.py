@@ -12,8 +12,8 @@ from wardlens.functions.numeric import order_free_sum, sigmoid
 from wardlens.functions.splits import is_binary
 from wardlens.functions.text import risk_terms
 from wardlens.models.logistic import INTERCEPT
-from wardlens.models.sparse_logistic import fit_sparse_logistic
-from wardlens.operators.terms import Vocabulary, term_counts, term_frequencies, with_idf
+from wardlens.models.sparse_logistic import SparseRegression
+from wardlens.operators.terms import Vocabulary, document_frequencies, term_counts, with_idf
 from wardlens.session import small_table
 from wardlens.sources.results import work_table
 
@@ -27,20 +27,22 @@ def fit_text_model(
     ``doc_freq``, ``idf`` and ``weight`` per ``term``, and a row for the intercept that also holds
     ``n_train``, ``iterations`` and the ``stop_words``.
     """
-    documents = training.select(key, label, risk_terms(text, stop_words).alias("tokens"))
-    counts = term_counts(documents, [key], keep_empty=True).persist()
+    classes = [F.count_if(F.col(label) == 1).alias("n_positive"), F.count_if(F.col(label) == 0).alias("n_negative")]
+    n_documents, n_positive, n_negative = training.agg(F.count("*"), *classes).first()
+    documents = training.repartition(key).select(key, label, risk_terms(text, stop_words).alias("tokens")).persist()
     try:
-        terms = work_table(with_idf(term_frequencies(counts).drop("total_count"), training.count()))
-        entries = Vocabulary(terms).tfidf(counts.where(is_binary(label)), [key], how="left")
-        fit = fit_sparse_logistic(entries, key, label, strength)
+        terms = work_table(with_idf(document_frequencies(documents, *classes), n_documents))
+        counts = Vocabulary(terms).attach(term_counts(documents.where(is_binary(label)), [key]), ["idf"], how="left")
+        entries = counts.select(key, label, "term", (F.col("term_count") * F.col("idf")).alias("value"))
+        fit = SparseRegression(entries, key, label, n_positive, n_negative, strength).fit(terms)
     finally:
-        counts.unpersist()
+        documents.unpersist()
     summary = small_table(
         training.sparkSession,
-        [(INTERCEPT, fit.intercept, fit.n_train, fit.iterations, list(stop_words))],
+        [(INTERCEPT, fit.intercept, n_positive + n_negative, fit.iterations, list(stop_words))],
         "term string, weight double, n_train bigint, iterations int, stop_words array<string>",
     )
-    weighted = terms.join(fit.weights, "term", "left")
+    weighted = terms.select("term", "doc_freq", "idf").join(fit.weights, "term", "left")
     if fit.intercept is not None:
         weighted = weighted.fillna(0.0, ["weight"])
     return weighted.unionByName(summary, allowMissingColumns=True)
@@ -71,8 +73,8 @@ class TextModel:
     def score(self, rows: DataFrame, keys: Sequence[str], text: str, name: str = "probability") -> DataFrame:
         """Replace the column ``text`` by the modelled probability. Equal texts score exactly alike."""
         carried = [column for column in rows.columns if column != text]
-        documents = rows.select(*carried, risk_terms(text, self.stop_words).alias("tokens"))
-        counts = self.vocabulary.attach(term_counts(documents, keys, keep_empty=True), ["idf", "weight"], how="left")
+        documents = rows.repartition(*keys).select(*carried, risk_terms(text, self.stop_words).alias("tokens"))
+        counts = self.vocabulary.attach(term_counts(documents, keys), ["idf", "weight"], how="left")
         entry = F.col("term_count") * F.col("idf")
         from_words = F.try_divide(order_free_sum(entry * F.col("weight")), F.sqrt(order_free_sum(entry * entry)))
         margin = F.lit(self.intercept).cast("double") + F.coalesce(from_words, F.lit(0.0))

@@ -6,10 +6,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+
+from wardlens.functions.arrays import find_tokens
 
 # Documents are solved in batches of about this many (term, topic) cells, which fit the processor's cache.
 _BATCH_CELLS = 150_000
+# Below this a topic's pull is nil for all purposes, and computing it would only produce slow subnormals.
+_MIN_SHARE = 0.03
 
 
 @dataclass(frozen=True)
@@ -21,12 +24,11 @@ class Bags:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, tokens: pa.ChunkedArray, known: pa.ChunkedArray) -> Bags:
+    def of(cls, tokens: pa.ChunkedArray, known: pa.Array) -> Bags:
         """Count the ``tokens`` of each document that occur in ``known``, numbered by their place there."""
-        numbers = pc.index_in(pc.list_flatten(tokens), known.combine_chunks()).fill_null(-1).to_numpy()
-        documents = np.repeat(np.arange(len(tokens)), pc.list_value_length(tokens).to_numpy())
+        documents, numbers = find_tokens(tokens, known)
         stride = max(len(known), 1)
-        cells, counts = np.unique((documents * stride + numbers)[numbers >= 0], return_counts=True)
+        cells, counts = np.unique(documents * stride + numbers, return_counts=True)
         return cls(cells % stride, counts, np.searchsorted(cells, np.arange(len(tokens) + 1) * stride))
 
     @property
@@ -56,7 +58,7 @@ def infer(bags: Bags, term_weights: np.ndarray, prior: np.ndarray, iterations: i
             counts, weights = (bags.counts[cells] * filled).astype(dtype), term_weights[bags.terms[cells]]
             current = prior + counts.sum(axis=1, keepdims=True) / n_topics
             for _ in range(iterations):
-                pull = np.exp(digamma(np.maximum(current, 0.03)))
+                pull = np.exp(digamma(np.maximum(current, _MIN_SHARE)))
                 ratio = counts / (weights @ pull[:, :, None])[:, :, 0]
                 current = prior + pull * (ratio[:, None, :] @ weights)[:, 0]
             shares[batch] = current

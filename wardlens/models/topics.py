@@ -2,7 +2,7 @@
 
 MLlib's LDA keeps the dense topic-term matrix in one process, samples its batches with replacement and
 cannot continue a stored model. Here the matrix is a table with one row per term. Documents are dealt
-into blocks, each block is joined to the rows of just its own terms, and what the blocks learn is summed
+into blocks, each block is given the rows of just its own terms, and what the blocks learn is summed
 by term. So the vocabulary needs no pruning, every document is read exactly once, and later documents
 can bring new words. Models with different topic counts are fitted side by side in the same pass.
 
@@ -11,19 +11,23 @@ can bring new words. Models with different topic counts are fitted side by side
 
 from __future__ import annotations
 
+import hashlib
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlens.models.arrays import from_matrix, to_matrix
+from wardlens.functions.arrays import from_matrix, to_matrix
 from wardlens.models.topic_inference import Bags, infer, prior_evidence
 from wardlens.operators.ranking import top_terms
+from wardlens.operators.terms import each_term
 from wardlens.session import checkpoint, small_table
 from wardlens.sources.results import Results, work_table
 
@@ -33,14 +37,20 @@ MAX_UPDATES = 8
 LEARNING_DECAY = 0.5
 TRAINING_ITERATIONS = 20
 INFERENCE_ITERATIONS = 50
-MIN_BLOCK_TOKENS = 40_000
+MIN_BLOCK_TOKENS = 20_000
 MAX_BLOCK_TOKENS = 2_000_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 _MIN_PRIOR = 1e-4
-# Sums over all terms travel in the same shuffle as the terms, under names that no token can have.
-_SUMS = (" tokens", " prior numerator", " prior denominator")
+_NEGLIGIBLE_COUNT = 1e-6
+# The first update leaves this much of the starting noise, so that topics nobody uses yet still differ.
+_KEPT_FROM_START = 0.01
+# Sums over all terms travel in the same table as the terms, under names that no token can have.
+_SUMS = _NUMERATOR, _DENOMINATOR, _TOTALS, _SIZE = (" prior numerator", " prior denominator", " totals", " size")
+_TERMS_SCHEMA = "term string, counts array<float>"
 _TOPICS_SCHEMA = (
-    "num_topics int, topic int, total double, prior double, n_terms long, n_documents long, updates int, seed long"
+    "num_topics int, topic int, total double, prior double, "
+    "seed long, n_terms long, n_bytes long, n_documents long, updates int"
 )
 
 
@@ -53,6 +63,7 @@ class Topics:
     prior: np.ndarray
     seed: int
     n_terms: int = 0
+    n_bytes: int = 0
     n_documents: int = 0
     updates: int = 0
 
@@ -70,7 +81,14 @@ class Topics:
         added = 1 / self.labels()[0]
         return added, self.totals + added * max(self.n_terms, 1)
 
-    def probabilities(self, counts: pa.ChunkedArray) -> np.ndarray:
+    def starting_counts(self, terms: pa.Array) -> np.ndarray:
+        """Nearly flat topics, told apart by a little noise that depends only on the term and the seed."""
+        widest = max(self.sizes)
+        digests = b"".join(hashlib.shake_128(f"{self.seed} {t}".encode()).digest(widest) for t in terms.to_pylist())
+        noise = np.frombuffer(digests, np.uint8).reshape(-1, widest) / 255
+        return 0.85 + 0.3 * noise[:, self.labels()[1]]
+
+    def probabilities(self, counts: pa.Array) -> np.ndarray:
         """Each term's probability in each topic, from its counts."""
         added, totals = self.smoothing()
         return (to_matrix(counts, len(totals)) + added) / totals
@@ -88,7 +106,7 @@ class TopicModel:
         """Models of the given topic counts that have seen no document."""
         sizes = tuple(sorted(set(sizes)))
         topics = Topics(sizes, np.zeros(sum(sizes)), 1 / np.repeat(sizes, sizes), seed)
-        return cls(small_table(spark, [], "term string, counts array<float>"), topics)
+        return cls(small_table(spark, [], _TERMS_SCHEMA), topics)
 
     @classmethod
     def load(cls, folder: Results) -> TopicModel | None:
@@ -98,17 +116,15 @@ class TopicModel:
         rows = sorted(folder.read("topics", StructType.fromDDL(_TOPICS_SCHEMA)).collect())
         sizes = tuple(row.num_topics for row in rows if row.topic == 0)
         totals, prior = np.array([(row.total, row.prior) for row in rows]).T
-        first = rows[0]
-        topics = Topics(sizes, totals, prior, first.seed, first.n_terms, first.n_documents, first.updates)
-        return cls(folder.read("terms", StructType.fromDDL("term string, counts array<float>")), topics)
+        return cls(folder.read("terms", StructType.fromDDL(_TERMS_SCHEMA)), Topics(sizes, totals, prior, *rows[0][4:]))
 
     def save(self, folder: Results) -> TopicModel:
         """Store the model with its vocabulary, and return the stored copy."""
         t = self.topics
         terms = folder.store("terms", self.terms)
         per_topic = zip(*(values.tolist() for values in (*t.labels(), t.totals, t.prior)))
-        rows = [(*values, t.n_terms, t.n_documents, t.updates, t.seed) for values in per_topic]
-        folder.store("topics", small_table(folder.spark, rows, _TOPICS_SCHEMA).coalesce(1))
+        rows = [(*values, t.seed, t.n_terms, t.n_bytes, t.n_documents, t.updates) for values in per_topic]
+        folder.store("topics", small_table(folder.spark, rows, _TOPICS_SCHEMA))
         return replace(self, terms=terms)
 
     def only(self, size: int) -> TopicModel:
@@ -124,38 +140,29 @@ class TopicModel:
             return replace(self, topics=replace(topics, n_documents=topics.n_documents + n_documents))
         rate = (1 + topics.updates) ** -LEARNING_DECAY
         gain = rate * corpus_size / n_documents
-        learned = self._per_block(
-            batch.select(key, "tokens"),
-            key,
-            n_documents + n_tokens,
-            lambda documents, terms: _learn_from_block(topics, documents, terms),
-            self.terms.schema,
-            how="left",
-        )
-        sums = ", ".join(f"float(sum(counts[{k}] * factor))" for k in range(len(topics.prior)))
+        learn = partial(_learn, topics, gain)
+        learned = self._per_block(batch.select(key, "tokens"), key, n_documents + n_tokens, learn, _TERMS_SCHEMA)
         merged = checkpoint(
-            learned.withColumn("factor", F.lit(gain))
+            learned.withColumn("factor", F.lit(1.0))
             .union(self.terms.withColumn("factor", F.lit(1 - rate)))
-            .groupBy("term")
-            .agg(F.expr(f"array({sums})").alias("counts"))
+            .repartition("term")
+            .sortWithinPartitions("term")
+            .mapInArrow(lambda batches: _merge(topics, batches), _TERMS_SCHEMA)
         )
         is_sum = F.col("term").isin(*_SUMS)
-        n_terms, found = merged.agg(
-            F.count_if(~is_sum), F.map_from_entries(F.collect_list(F.when(is_sum, F.struct("term", "counts"))))
-        ).first()
-        tokens, numerator, denominator = (np.array(found[name]) for name in _SUMS)
-        prior = topics.prior * (1 - rate + rate * numerator / denominator)
-        return TopicModel(
-            merged.where(~is_sum),
-            replace(
-                topics,
-                totals=(1 - rate) * topics.totals + tokens,
-                prior=np.maximum(prior, _MIN_PRIOR),
-                n_terms=n_terms,
-                n_documents=topics.n_documents + n_documents,
-                updates=topics.updates + 1,
-            ),
+        found = merged.where(is_sum).collect()
+        numerator, denominator, totals, n_terms = (
+            np.sum([row.counts for row in found if row.term == name], axis=0) for name in _SUMS
+        )
+        updated = replace(
+            topics,
+            totals=totals,
+            prior=np.maximum(topics.prior * (1 - rate + rate * numerator / denominator), _MIN_PRIOR),
+            n_terms=int(n_terms[0]),
+            n_documents=topics.n_documents + n_documents,
+            updates=topics.updates + 1,
         )
+        return TopicModel(merged.where(~is_sum), updated)
 
     def weights(self) -> DataFrame:
         """The topic-term matrix: ``weight`` and ``prior`` per ``num_topics``, ``topic`` and ``term``."""
@@ -195,41 +202,41 @@ class TopicModel:
             return carried.withColumn("mixture", F.lit(None).cast("array<double>"))
         names = carried.columns
 
-        def describe(block: pa.Table, terms: pa.Table) -> pa.Table:
-            bags = Bags.of(block["tokens"], terms["term"])
-            shares = infer(bags, topics.probabilities(terms["counts"]), topics.prior, INFERENCE_ITERATIONS)
+        def describe(block: pa.Table, terms: pa.Array, counts: pa.Array) -> pa.Table:
+            bags = Bags.of(block["tokens"], terms.filter(counts.is_valid()))
+            shares = infer(bags, topics.probabilities(counts.drop_null()), topics.prior, INFERENCE_ITERATIONS)
             mixtures = from_matrix(shares / shares.sum(axis=1, keepdims=True))
             known = pa.array(np.arange(len(shares)), mask=bags.lengths == 0)
             return block.select(names).append_column("mixture", mixtures.take(known))
 
         load = documents.agg(F.sum(F.size("tokens") + 1)).first()[0] or 0
         schema = StructType([*carried.schema, *StructType.fromDDL("mixture array<double>")])
-        return self._per_block(documents, key, load, describe, schema, how="inner")
+        return self._per_block(documents, key, load, describe, schema)
 
-    def _per_block(
-        self, documents: DataFrame, key: str, load: int, work: Callable, schema: StructType, how: str
-    ) -> DataFrame:
-        """Call ``work(documents, terms)`` on blocks of bounded size; ``load`` counts documents and tokens.
+    def _per_block(self, documents: DataFrame, key: str, load: int, work: Callable, schema: StructType | str) -> DataFrame:
+        """Call ``work(block, terms, counts)`` with each block's sorted terms and their counts, null if new.
 
-        With ``how='left'`` the block's terms include those that the model has no counts for yet.
+        ``load`` is the number of documents and tokens. A model that fits ``MAX_BROADCAST_BYTES`` is
+        broadcast; a larger one is joined by term, so that a block receives only the rows that it needs.
         """
-        cores = documents.sparkSession.sparkContext.defaultParallelism
-        n_blocks = max(1, min(cores, load // MIN_BLOCK_TOKENS), math.ceil(load / MAX_BLOCK_TOKENS))
-        documents = documents.withColumn("_block", F.pmod(F.xxhash64(key), n_blocks).cast("int"))
-        wanted = documents.select(F.col("_block").alias("_for"), F.explode("tokens").alias("term")).distinct()
-        if self.topics.updates == 0:
-            # Topics start nearly flat, with a little noise to tell them apart.
-            noise = f"float(0.85 + 0.3 * pmod(xxhash64({self.topics.seed}, term, k), 65536) / 65536)"
-            starts = [F.expr(f"transform(sequence(1, {size}), k -> {noise})") for size in self.topics.sizes]
-            terms = wanted.withColumn("counts", F.concat(*starts))
-        else:
-            terms = wanted.join(self.terms, "term", how)
-        return (
-            documents.repartitionById(n_blocks, "_block")
-            .groupBy("_block")
-            .cogroup(terms.repartitionById(n_blocks, "_for").groupBy("_for"))
-            .applyInArrow(lambda block, rows: work(block.sort_by(key), rows.sort_by("term")), schema)
-        )
+        context = documents.sparkSession.sparkContext
+        n_blocks = max(1, min(context.defaultParallelism, load // MIN_BLOCK_TOKENS), math.ceil(load / MAX_BLOCK_TOKENS))
+        block_number = F.pmod(F.xxhash64(key), n_blocks).cast("int")
+
+        def in_blocks(rows: DataFrame) -> GroupedData:
+            return rows.repartitionById(n_blocks, "_block").groupBy("_block")
+
+        def call(block: pa.Table, known: pa.Table) -> pa.Table:
+            terms = pc.list_flatten(block["tokens"]).unique().sort()
+            places = pc.index_in(terms, known["term"].combine_chunks())
+            return work(block, terms, known["counts"].take(places).combine_chunks())
+
+        blocks = in_blocks(documents.withColumn("_block", block_number))
+        if self.topics.n_bytes <= MAX_BROADCAST_BYTES:
+            whole = context.broadcast(self.terms.toArrow().combine_chunks())
+            return blocks.applyInArrow(lambda block: call(block, whole.value), schema)
+        wanted = each_term(documents, "tokens", block_number.alias("_block")).distinct()
+        return blocks.cogroup(in_blocks(wanted.join(self.terms, "term"))).applyInArrow(call, schema)
 
 
 @dataclass(frozen=True)
@@ -262,15 +269,54 @@ class Corpus:
         return model
 
 
-def _learn_from_block(topics: Topics, documents: pa.Table, terms: pa.Table) -> pa.Table:
-    """Expected counts per term and topic in one block, followed by the rows of ``_SUMS``."""
-    probabilities = topics.probabilities(terms["counts"]).astype(np.float32)
-    bags = Bags.of(documents["tokens"], terms["term"])
-    counts = np.zeros((len(terms) + len(_SUMS), len(topics.prior)))
-    assigned, (tokens, numerator, denominator) = counts[: len(terms)], counts[len(terms) :]
+def _learn(topics: Topics, gain: float, block: pa.Table, terms: pa.Array, counts: pa.Array) -> pa.Table:
+    """One block's expected counts per term and topic times ``gain``, then its evidence about the prior."""
+    weights = (topics.probabilities(counts) if topics.updates else topics.starting_counts(terms)).astype(np.float32)
+    bags = Bags.of(block["tokens"], terms)
+    learned = np.zeros((len(terms) + 2, len(topics.prior)))
+    assigned, (numerator, denominator) = learned[:-2], learned[-2:]
     for span in topics.spans().values():
-        shares = infer(bags, probabilities[:, span], topics.prior[span], TRAINING_ITERATIONS, assigned[:, span])
+        shares = infer(bags, weights[:, span], topics.prior[span], TRAINING_ITERATIONS, assigned[:, span])
         numerator[span], denominator[span] = prior_evidence(shares[bags.lengths > 0], topics.prior[span])
-    tokens[:] = assigned.sum(axis=0)
-    names = pa.chunked_array([*terms["term"].chunks, pa.array(_SUMS, terms["term"].type)])
-    return pa.table({"term": names, "counts": from_matrix(counts.astype(np.float32))})
+    assigned *= gain
+    # Most of a term's counts are vanishingly small. As zeros they compress to nothing.
+    assigned[assigned < _NEGLIGIBLE_COUNT] = 0
+    return pa.table(_rows([*terms.to_pylist(), _NUMERATOR, _DENOMINATOR], learned))
+
+
+def _merge(topics: Topics, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One partition of the new model, followed by its topic totals and its size."""
+    totals, size = np.zeros(len(topics.prior)), np.zeros(2)
+    for terms, counts in _sum_by_term(batches):
+        is_term = ~np.isin(terms, _SUMS)
+        names = pa.array(terms[is_term], pa.string())
+        if topics.updates == 0:
+            counts[is_term] += _KEPT_FROM_START * topics.starting_counts(names)
+        counts = counts.astype(np.float32)
+        totals += counts[is_term].sum(axis=0, dtype=float)
+        size += len(names), names.nbytes + counts[is_term].nbytes
+        yield _rows(terms, counts)
+    for name, values in ((_TOTALS, totals), (_SIZE, size)):
+        # A second row holds what single precision drops from the first.
+        yield _rows([name, name], np.array([values, values - values.astype(np.float32)]))
+
+
+def _sum_by_term(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sum ``counts * factor`` over rows sorted by term, which Spark SQL cannot do for whole arrays."""
+    last = None
+    for batch in batches:
+        terms = batch["term"].to_numpy(zero_copy_only=False)
+        counts = to_matrix(batch["counts"], len(batch["counts"][0])) * batch["factor"].to_numpy()[:, None]
+        if last is not None:
+            terms, counts = np.concatenate([last[0], terms]), np.vstack([last[1], counts])
+        starts = np.flatnonzero(np.append(True, terms[1:] != terms[:-1]))
+        terms, sums = terms[starts], np.add.reduceat(counts, starts)
+        # A batch's last term may go on in the next batch.
+        last = terms[-1:], sums[-1:]
+        yield terms[:-1], sums[:-1]
+    if last is not None:
+        yield last
+
+
+def _rows(terms: Sequence[str], counts: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"term": pa.array(terms, pa.string()), "counts": from_matrix(counts.astype(np.float32))})

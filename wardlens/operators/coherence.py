@@ -3,59 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.session import checkpoint
+from wardlens.functions.arrays import find_tokens
+from wardlens.session import checkpoint, small_table
 
 EPSILON = 1e-12
+TOPICS_PER_PASS = 2000
 
 
-def umass_coherence(
-    top: DataFrame, by: Sequence[str], documents: DataFrame, key: str, n_documents: int
-) -> DataFrame:
-    """``n_pairs``, ``n_unmet`` and ``coherence`` of each topic that has at least two top terms.
+def umass_coherence(top: DataFrame, by: Sequence[str], documents: DataFrame) -> DataFrame:
+    """``top_terms``, ``n_pairs``, ``n_unmet`` and ``coherence`` of each topic with at least two top terms.
 
-    ``top`` is a stored table of each topic's ``term`` by ``rank``, from 1 to at most 63. Coherence is the
-    mean of ``ln((D(a, b) / N + EPSILON) / (D(a) / N))`` over all pairs in which ``a`` ranks above ``b``,
-    where ``D`` counts the documents that hold the terms. Pairs that never meet stay in the mean.
+    ``top`` holds each topic's few ``term`` rows by ``rank``; ``documents`` has a column ``tokens``.
+    Coherence is the mean of ``ln((D(a, b) / N + EPSILON) / (D(a) / N))`` over all pairs in which ``a`` ranks
+    above ``b``, where ``D`` counts the documents that hold the terms. Pairs that never meet stay in the mean.
 
-    A document is reduced to one bit mask per topic, of the top terms that it holds, and equal masks are
-    counted together. Term pairs are read from these counts, so they are never listed per document.
+    The term lists travel to the documents, about ``TOPICS_PER_PASS`` at a time, and only counts come back.
     """
-    by = list(by)
-    held = documents.repartition(key).select(key, F.explode(F.array_distinct("tokens")).alias("term"))
-    masks = (
-        held.join(top.select(*by, "term", "rank"), "term")
-        .groupBy(key, *by)
-        .agg(F.expr("bit_or(shiftleft(1L, rank - 1))").alias("mask"))
-        .groupBy(*by, "mask")
-        .count()
-    )
-    together = (
-        masks.withColumn("ranks", F.expr("filter(sequence(1, length(bin(mask))), r -> getbit(mask, r - 1) = 1)"))
-        .withColumn("a", F.explode("ranks"))
-        .withColumn("b", F.explode("ranks"))
-        .where("a <= b")
-        .select(*by, "a", "b", "count")
-    )
-    all_pairs = top.select(*by, F.explode(F.sequence(F.lit(1), "rank")).alias("a"), F.col("rank").alias("b"))
-    counts = (
-        together.unionByName(all_pairs.withColumn("count", F.lit(0)))
-        .groupBy(*by, "a", "b")
-        .agg(F.sum("count").alias("n_both"))
-    )
-    per_term = counts.groupBy(*by, "a").agg(
-        F.max("n_both").alias("n_first"),
-        F.collect_list(F.when(F.expr("a < b"), F.col("n_both"))).alias("partners"),
-    )
-    ratio = F.try_divide(F.col("n_both") + EPSILON * n_documents, "n_first")
-    return per_term.withColumn("n_both", F.explode("partners")).groupBy(by).agg(
-        F.count("*").cast("int").alias("n_pairs"),
-        F.count_if(F.col("n_both") == 0).cast("int").alias("n_unmet"),
-        F.avg(F.log(ratio)).alias("coherence"),
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
+    lists = checkpoint(top.groupBy(*by).agg(in_order.alias("top_terms")))
+    n_passes = 1 + lists.count() // TOPICS_PER_PASS
+    shares = [lists.where(F.pmod(F.xxhash64(*by), n_passes) == share) for share in range(n_passes)]
+    return reduce(DataFrame.union, (_score(share, documents) for share in shares))
 
 
 def with_model_coherence(topics: DataFrame, model: Sequence[str]) -> DataFrame:
@@ -63,3 +39,41 @@ def with_model_coherence(topics: DataFrame, model: Sequence[str]) -> DataFrame:
     topics = checkpoint(topics)
     means = topics.groupBy(*model).agg(F.avg("coherence").alias("model_coherence"))
     return topics.join(means, list(model)) if model else topics.withColumn("model_coherence", means.scalar())
+
+
+def _score(lists: DataFrame, documents: DataFrame) -> DataFrame:
+    topics = lists.collect()
+    numbers = {term: i for i, term in enumerate({term for topic in topics for term in topic.top_terms})}
+    pairs = [(i, numbers[a], numbers[b]) for i, topic in enumerate(topics) for a, b in combinations(topic.top_terms, 2)]
+    owner, first, second = np.array(pairs, np.int64).reshape(-1, 3).T
+    terms = pa.array(list(numbers), pa.string())
+
+    def count_pairs(batches):
+        """Each term's documents become a bit set, so no document ever lists its pairs."""
+        n_documents, n_term, n_both = 0, np.zeros(len(terms), np.int64), np.zeros(len(owner), np.int64)
+        for batch in batches:
+            document, term = find_tokens(batch["tokens"], terms)
+            holders = np.zeros((len(batch) // 64 + 1, len(terms)), np.uint64)
+            np.bitwise_or.at(holders, (document // 64, term), np.uint64(1) << (document % 64).astype(np.uint64))
+            n_documents += len(batch)
+            for word in holders:
+                n_term += np.bitwise_count(word)
+                n_both += np.bitwise_count(word[first] & word[second])
+        counts = [owner, np.arange(len(owner)), np.full(len(owner), n_documents), n_term[first], n_both]
+        yield pa.record_batch(counts, ["_topic", "pair", "n", "n_first", "n_both"])
+
+    scores = (
+        documents.select("tokens")
+        .mapInArrow(count_pairs, "_topic long, pair long, n long, n_first long, n_both long")
+        .groupBy("_topic", "pair")
+        .agg(*(F.sum(name).alias(name) for name in ("n", "n_first", "n_both")))
+        .groupBy("_topic")
+        .agg(
+            F.count("*").cast("int").alias("n_pairs"),
+            F.count_if(F.col("n_both") == 0).cast("int").alias("n_unmet"),
+            F.avg(F.log(F.try_divide(F.col("n_both") + EPSILON * F.col("n"), "n_first"))).alias("coherence"),
+        )
+    )
+    numbered = lists.withColumn("_topic", F.lit(0).cast("long")).schema
+    names = small_table(lists.sparkSession, [(*topic, i) for i, topic in enumerate(topics)], numbered)
+    return names.join(scores, "_topic").drop("_topic")

@@ -48,7 +48,9 @@ def bootstrap_auc(
         Ordered.of(class_counts(scored, [], label, score), [], ["threshold"])
         .add(place=position())
         .rows()
-        .groupBy(F.floor(F.col("place") / SCORES_PER_STRETCH))
+        .withColumn("stretch", F.floor(F.col("place") / SCORES_PER_STRETCH))
+        .repartition(scored.sparkSession.sparkContext.defaultParallelism, "stretch")
+        .groupBy("stretch")
         .applyInArrow(resample, "resample long, stretch long, positives long, negatives long, wins double")
     )
     per_resample = (

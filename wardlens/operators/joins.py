@@ -27,6 +27,11 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
 
 
+def large_groups(frame: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
+    """The keys that have more than ``max_rows`` rows, ready to be joined back."""
+    return broadcast_if_small(frame.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys))
+
+
 def lookup_join(facts: DataFrame, dictionary: DataFrame, code: str) -> DataFrame:
     """Decode ``code``; unknown codes drop out. Clashing dictionary columns start with ``dictionary_``."""
     renamed = {name: f"dictionary_{name}" for name in _clashes(facts, dictionary, code)}

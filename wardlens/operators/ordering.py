@@ -13,9 +13,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wardlens.operators.joins import large_groups
 from wardlens.session import checkpoint
 
 BLOCK = "_block"
+MAX_UNCUT_ROWS = 50_000
+
+# The block of the groups that are known to be small, and so have nothing to carry.
+_UNCUT = -1
 _WHOLE_TABLE = "_whole_table"
 _EARLIER = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -91,24 +96,33 @@ class Ordered:
         blocks = in_blocks(frame, by, order)
         if not by:
             blocks, by = blocks.withColumn(_WHOLE_TABLE, F.lit(True)), [_WHOLE_TABLE]
-        return cls(checkpoint(blocks), by, order)
+        blocks = checkpoint(blocks)
+        if blocks.rdd.getNumPartitions() <= 1:
+            blocks = blocks.withColumn(BLOCK, F.lit(_UNCUT))
+        return cls(blocks, by, order)
+
+    @classmethod
+    def of_mostly_small(cls, frame: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> Ordered:
+        """As ``of``, for a scan with non-null keys: only the groups found to be large are cut and stored."""
+        large = large_groups(frame, by, MAX_UNCUT_ROWS)
+        blocks = frame.join(large, list(by), "left_anti").withColumn(BLOCK, F.lit(_UNCUT))
+        if not large.isEmpty():
+            blocks = blocks.union(checkpoint(in_blocks(frame.join(large, list(by), "left_semi"), by, order)))
+        return cls(blocks.select(*frame.columns, BLOCK), by, order)
 
     def add(self, **columns: Windowed) -> Ordered:
         """Add columns that are computed along each group."""
         blocks = Window.partitionBy(*self.by).orderBy(BLOCK)
         rows = Window.partitionBy(BLOCK, *self.by).orderBy(*self.order)
         keys = [BLOCK, *self.by]
+        carries = [column.carry(F.col(name), blocks).alias(name) for name, column in columns.items()]
+        n_blocks = F.count("*").over(blocks.rowsBetween(*_ALL))
         carried = (
-            self.blocks.groupBy(keys)
+            self.blocks.where(F.col(BLOCK) != _UNCUT)
+            .groupBy(keys)
             .agg(*(column.summary.alias(name) for name, column in columns.items()))
-            .select(
-                F.struct(
-                    *keys, *(column.carry(F.col(name), blocks).alias(name) for name, column in columns.items())
-                ).alias("_carried"),
-                F.count("*").over(blocks.rowsBetween(*_ALL)).alias("_n_blocks"),
-            )
-            .where(F.col("_n_blocks") > 1)
-            .select("_carried")
+            .select(F.when(n_blocks > 1, F.struct(*keys, *carries)).alias("_carried"))
+            .dropna()
         )
         # Only a block's first and last group can reach beyond it: at most two carried rows per partition.
         same_block = [F.col(key).eqNullSafe(F.col("_carried")[key]) for key in keys]

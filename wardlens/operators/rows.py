@@ -8,7 +8,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.numeric import count_missing
+from wardlens.functions.numeric import all_finite
 from wardlens.functions.splits import is_binary, is_test, is_train
 from wardlens.session import small_table
 
@@ -27,7 +27,7 @@ def split_by_flag(frame: DataFrame, flag: str = "train") -> tuple[DataFrame, Dat
 
 def drop_incomplete(frame: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """Rows that have every feature and a label of 0 or 1."""
-    return frame.where(is_binary(label) & (count_missing(features) == 0))
+    return frame.where(is_binary(label) & all_finite(features))
 
 
 def with_all_groups(report: DataFrame, zeros: Sequence[str], **groups: Sequence) -> DataFrame:

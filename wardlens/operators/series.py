@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.numeric import finite, is_finite
-from wardlens.operators.joins import broadcast_if_small
+from wardlens.operators.joins import large_groups
 from wardlens.operators.ordering import Ordered, group_total, running_sum
 from wardlens.sources.schemas import STATISTICS
 
@@ -80,9 +80,8 @@ def series_segments(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     keys = list(keys)
     rows = readings.where(is_finite("valuenum")).dropna(subset=keys).select(*keys, "charttime", "valuenum")
-    lengths = rows.groupBy(keys).count()
-    long_series = broadcast_if_small(lengths.where(F.col("count") > SEGMENT_READINGS).select(keys))
-    short = rows.join(long_series, keys, "left_anti").groupBy(keys).agg(
+    long_series = large_groups(rows, keys, SEGMENT_READINGS)
+    short = rows.join(long_series, keys, "left_anti").repartition(*keys).groupBy(keys).agg(
         F.lit(0).cast("long").alias("segment"),
         F.count("*").alias("n_readings"),
         F.sort_array(F.collect_list(F.struct(*_time_order())))["valuenum"].alias("readings"),

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.operators.ordering import Ordered, position, running_sum
@@ -19,25 +19,47 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_BESIDE_TERM = 48
 
 
-def term_counts(documents: DataFrame, keys: Sequence[str], keep_empty: bool = False) -> DataFrame:
-    """``term_count`` per document and ``term``. With ``keep_empty``, an empty document has a null term.
+def each_term(documents: DataFrame, terms: Column | str, *carried: Column | str) -> DataFrame:
+    """One row per entry of the array ``terms``, as ``term``.
 
-    The result is partitioned by ``keys``, so later work per document needs no further shuffle.
+    Ahead of a plain ``explode`` Spark filters out empty arrays, which would tokenise every text twice.
+    """
+    return documents.select(*carried, F.explode_outer(terms).alias("term")).where(F.col("term").isNotNull())
+
+
+def term_counts(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``term_count`` per document and ``term``. An empty document keeps one row, with a null term.
+
+    The result is partitioned by ``keys``, so later work per document needs no further shuffle. Texts that
+    were partitioned that way before they were tokenised are not shuffled again.
     """
     carried = [name for name in documents.columns if name != "tokens"]
-    explode = F.explode_outer if keep_empty else F.explode
     return (
         documents.repartition(*keys)
-        .select(*carried, explode("tokens").alias("term"))
+        .select(*carried, F.explode_outer("tokens").alias("term"))
         .groupBy(*carried, "term")
         .agg(F.count("*").alias("term_count"))
     )
 
 
-def term_frequencies(counts: DataFrame) -> DataFrame:
-    """``doc_freq`` and ``total_count`` of every term in a table of ``term_counts``."""
-    return counts.where(F.col("term").isNotNull()).groupBy("term").agg(
-        F.count("*").alias("doc_freq"), F.sum("term_count").alias("total_count")
+def document_frequencies(documents: DataFrame, *further: Column) -> DataFrame:
+    """``doc_freq`` of every term, and ``further`` aggregates over the documents that hold it."""
+    holders = each_term(documents, F.array_distinct("tokens"), "*")
+    return holders.groupBy("term").agg(F.count("*").alias("doc_freq"), *further)
+
+
+def term_frequencies(documents: DataFrame, *further: Column) -> DataFrame:
+    """``doc_freq`` and ``total_count`` of every term, and ``further`` minima or maxima.
+
+    Each document lists its distinct tokens and then all of them. That makes this a single aggregation,
+    which shuffles only per-task totals and also runs on a stream.
+    """
+    listings = F.posexplode_outer(F.array(F.array_distinct("tokens"), "tokens")).alias("_listing", "_terms")
+    terms = each_term(documents.select("*", listings), "_terms", "*")
+    return terms.groupBy("term").agg(
+        F.count_if(F.col("_listing") == 0).alias("doc_freq"),
+        F.count_if(F.col("_listing") == 1).alias("total_count"),
+        *further,
     )
 
 
@@ -83,11 +105,11 @@ class Vocabulary:
         """Add the ``term`` of each ``term_id``; unknown ids drop out."""
         return self.attach(rows, ["term"], on="term_id")
 
-    def tfidf(self, counts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    def tfidf(self, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Turn ``term_counts`` into ``weight``: count times idf, at unit length over the known terms."""
         raw = F.col("term_count") * F.col("idf")
         length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*keys)))
-        return self.attach(counts, ["idf"], how=how).withColumn("weight", raw / length).drop("term_count", "idf")
+        return self.attach(counts, ["idf"]).withColumn("weight", raw / length).drop("term_count", "idf")
 
     @cached_property
     def _frequent(self) -> DataFrame | None:

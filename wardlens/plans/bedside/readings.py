@@ -34,7 +34,7 @@ def patient_vital_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("itemid").isin(list(VITALS)) & is_finite("valuenum"))
         .select("row_id", "subject_id", "itemid", "charttime", "valuenum")
     )
-    ordered = Ordered.of(readings, ["subject_id", "itemid"], [F.asc_nulls_last("charttime"), "row_id"])
+    ordered = Ordered.of_mostly_small(readings, ["subject_id", "itemid"], [F.asc_nulls_last("charttime"), "row_id"])
     return ordered.add(
         position=position(), min_so_far=running_min("valuenum"), max_so_far=running_max("valuenum")
     ).rows()

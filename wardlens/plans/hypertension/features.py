@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.numeric import count_missing, finite
+from wardlens.functions.numeric import all_finite, finite
 from wardlens.functions.splits import is_binary, is_train, split_name
 from wardlens.operators.joins import align_on_key, attach_labels
 from wardlens.operators.metrics import cutoff_sweep
@@ -117,7 +117,7 @@ def complete_case_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
         reason = (
             F.when(~is_binary("train"), "no_split")
             .when(~is_binary(LABEL), "no_label")
-            .when(count_missing(FEATURE_SETS[name]) > 0, "incomplete")
+            .when(~all_finite(FEATURE_SETS[name]), "incomplete")
         )
         return F.struct(F.lit(name).alias("feature_set"), reason.otherwise(split_name()).alias("status"))
 

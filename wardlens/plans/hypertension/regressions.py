@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.numeric import average_probabilities, count_missing, sigmoid, threshold_label
+from wardlens.functions.numeric import all_finite, average_probabilities, sigmoid, threshold_label
 from wardlens.functions.splits import is_binary, is_test, is_train
 from wardlens.models.logistic import INTERCEPT, MODEL_SCHEMA, LinearModel, Regression, fit_logistic
 from wardlens.operators.metrics import CONFUSION_COUNTS, confusion
@@ -111,7 +111,7 @@ def _predict(matrix: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
     def prediction(name: str) -> Column:
         return F.struct(
             F.lit(name).alias("feature_set"),
-            (count_missing(FEATURE_SETS[name]) == 0).alias("complete"),
+            all_finite(FEATURE_SETS[name]).alias("complete"),
             sigmoid(models[name].margin()).alias("probability"),
         )
 

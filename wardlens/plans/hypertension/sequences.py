@@ -126,8 +126,9 @@ class SequenceStudy:
 def ordered_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable series as one list of raw values in time order, with its split and label."""
     labels = read_labels(spark, data_dir).where(is_binary("train") & is_binary(LABEL))
-    series = join_segments(vital_segments(read_charts(spark, data_dir)).where(_is_long_enough()))
-    return series.join(labels, "hadm_id").select("hadm_id", "vital", "train", LABEL, "n_readings", "readings")
+    segments = series_segments(read_charts(spark, data_dir).where(is_vital()), ["hadm_id", "itemid"])
+    series = join_segments(segments.where(_is_long_enough()))
+    return series.join(labels, "hadm_id").select("hadm_id", vital_name(), "train", LABEL, "n_readings", "readings")
 
 
 def sequence_risk_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

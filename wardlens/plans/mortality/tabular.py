@@ -8,7 +8,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.numeric import count_missing, log_loss, sigmoid, threshold_label
+from wardlens.functions.numeric import all_finite, count_missing, log_loss, sigmoid, threshold_label
 from wardlens.functions.splits import is_binary, is_test, is_train, split_name
 from wardlens.models.logistic import INTERCEPT, LinearModel, Regression, fit_logistic
 from wardlens.operators.metrics import CONFUSION_COUNTS, calibration, confusion, evaluate
@@ -68,7 +68,7 @@ def report_stay_model(stays: DataFrame, model: LinearModel, results: Results) ->
         ["tabular"],
         LABEL,
         ranking=lambda: _ranking(model.to_table(results.spark)),
-        row_counts=lambda: row_counts(stays, is_binary(LABEL) & (count_missing(STAY_FEATURES) == 0)),
+        row_counts=lambda: row_counts(stays, is_binary(LABEL) & all_finite(STAY_FEATURES)),
     )
     return predictions
 

@@ -1,4 +1,4 @@
-"""Each note of the extract as cleaned text or tokens. These jobs work row by row and shuffle nothing."""
+"""Each note of the extract as cleaned text or tokens."""
 
 from __future__ import annotations
 
@@ -8,17 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions import text
+from wardlens.session import spread
 from wardlens.sources.tables import read_stop_words, read_table
 
 TEXT_COLUMNS = {"adult_notes": "chartext", "noteevents": "text"}
+Tokenizer = Callable[[str, Sequence[str]], Column]
 
 
 def read_documents(
-    spark: SparkSession, data_dir: str, tokenizer: Callable[[str, Sequence[str]], Column], table: str = "adult_notes"
+    spark: SparkSession, data_dir: str, tokenizer: Tokenizer, table: str = "adult_notes", by: str | None = None
 ) -> DataFrame:
-    """A table of notes with ``tokens`` in place of its text."""
+    """A table of notes with ``tokens`` in place of its text, partitioned by the column ``by`` if given."""
+    notes = read_table(spark, data_dir, table)
+    notes = spread(notes) if by is None else notes.repartition(by)
     tokens = tokenizer(TEXT_COLUMNS[table], read_stop_words(spark, data_dir))
-    return read_table(spark, data_dir, table).withColumn("tokens", tokens).drop(TEXT_COLUMNS[table])
+    return notes.withColumn("tokens", tokens).drop(TEXT_COLUMNS[table])
 
 
 def lowercase_notes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from wardlens.functions.splits import is_binary, is_train
 from wardlens.functions.text import risk_terms, topic_tokens
 from wardlens.operators.ordering import top_per_group
-from wardlens.operators.terms import Vocabulary
+from wardlens.operators.terms import document_frequencies, each_term
 from wardlens.plans.notes.cleaning import read_documents
-from wardlens.plans.notes.vectors import training_terms
+from wardlens.plans.notes.vectors import training_vocabulary
 from wardlens.plans.topics.study import KEYWORDS, RELATED_WORDS
 from wardlens.session import checkpoint
-from wardlens.sources.results import work_table
 
 # Distinct counts are off by 0.6% (one deviation).
 SKETCH_BITS = 15
@@ -32,29 +31,22 @@ def term_mortality_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = [F.count_if(died).alias("n_died"), F.count_if(~died).alias("n_survived")]
     n_deaths, n_survivors = notes.agg(*outcomes).first()
     a, b = F.col("n_died"), F.col("n_survived")
-    return (
-        notes.select("mort_icu", F.explode(F.array_distinct("tokens")).alias("term"))
-        .groupBy("term")
-        .agg(*outcomes)
-        .withColumn("odds_ratio", (a + 0.5) * (n_survivors - b + 0.5) / ((b + 0.5) * (n_deaths - a + 0.5)))
-    )
+    odds_ratio = (a + 0.5) * (n_survivors - b + 0.5) / ((b + 0.5) * (n_deaths - a + 0.5))
+    return document_frequencies(notes, *outcomes).select("term", a, b, odds_ratio.alias("odds_ratio"))
 
 
 def keyword_cooccurrence(spark: SparkSession, data_dir: str, keywords: Sequence[str] = KEYWORDS) -> DataFrame:
     """The 50 words whose notes overlap most with each keyword's: notes with both over notes with either."""
-    notes = read_documents(spark, data_dir, topic_tokens).select(F.array_distinct("tokens").alias("words"))
+    notes = read_documents(spark, data_dir, topic_tokens)
     keywords = sorted(set(keywords))
-    flags = [F.array_contains("words", keyword).alias(f"has_{i}") for i, keyword in enumerate(keywords)]
+    flags = [F.array_contains("tokens", keyword).alias(f"has_{i}") for i, keyword in enumerate(keywords)]
     shared = [
         F.struct(F.lit(keyword).alias("keyword"), F.count_if(f"has_{i}").alias("n_both"))
         for i, keyword in enumerate(keywords)
     ]
     counts = checkpoint(
-        notes.select("words", *flags)
-        .withColumn("word", F.explode("words"))
-        .groupBy("word")
-        .agg(F.count("*").alias("n_word"), F.array(*shared).alias("shared"))
-        .select("word", "n_word", F.inline("shared"))
+        document_frequencies(notes.select("tokens", *flags), F.array(*shared).alias("shared"))
+        .select(F.col("term").alias("word"), F.col("doc_freq").alias("n_word"), F.inline("shared"))
         .where(F.col("n_both") > 0)
     )
     own = counts.where("word = keyword").select("keyword", F.col("n_word").alias("n_keyword"))
@@ -72,7 +64,7 @@ def unseen_term_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A blind note has no known term at all, so the model could only give it the base rate.
     """
-    known = Vocabulary(work_table(training_terms(read_documents(spark, data_dir, risk_terms))))
+    known = training_vocabulary(spark, data_dir)
     notes = read_documents(spark, data_dir, risk_terms, "noteevents")
     terms = notes.select("row_id", "category", F.explode_outer("tokens").alias("term"))
     is_known = F.col("doc_freq").isNotNull()
@@ -117,7 +109,7 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that make up about a thousandth or more of all tokens: candidates for a longer stop list."""
-    terms = read_documents(spark, data_dir, topic_tokens, "noteevents").select(F.explode("tokens").alias("term"))
+    terms = each_term(read_documents(spark, data_dir, topic_tokens, "noteevents"), "tokens")
     most_reported = int(2 / REPORTED_SHARE)
     return (
         terms.agg(

@@ -8,42 +8,49 @@ from pyspark.sql import functions as F
 from wardlens.functions.splits import is_binary, is_train
 from wardlens.functions.text import risk_terms, topic_tokens
 from wardlens.operators.ranking import top_terms
-from wardlens.operators.terms import Vocabulary, number_terms, term_counts, term_frequencies, with_idf
+from wardlens.operators.terms import (
+    Vocabulary,
+    document_frequencies,
+    number_terms,
+    term_counts,
+    term_frequencies,
+    with_idf,
+)
 from wardlens.plans.notes.cleaning import read_documents
 from wardlens.sources.results import Results, work_table
 
 
 def vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every token of the notes with a dense id and its frequencies, stored as ``vocabulary`` for lookups."""
-    counts = term_counts(read_documents(spark, data_dir, topic_tokens).select("note_id", "tokens"), ["note_id"])
+    documents = read_documents(spark, data_dir, topic_tokens)
     results = Results.open(spark, output_dir, job="vocabulary", input=data_dir)
-    return results.table("vocabulary", lambda: number_terms(term_frequencies(counts)))
+    return results.table("vocabulary", lambda: number_terms(term_frequencies(documents)))
 
 
-def bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each note holds each of its tokens, by the ids of ``vocabulary``."""
-    return _encoded_notes(spark, data_dir)[0]
+def bag_of_words(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How often each note holds each of its tokens, by the ids of the stored ``vocabulary``."""
+    return _encoded_notes(spark, data_dir, Vocabulary(vocabulary(spark, data_dir, output_dir)))
 
 
-def decoded_bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def decoded_bag_of_words(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """``bag_of_words`` with each id turned back into its word."""
-    bags, terms = _encoded_notes(spark, data_dir)
-    return terms.decode(bags).select("note_id", "term_id", "term", "term_count")
+    terms = Vocabulary(vocabulary(spark, data_dir, output_dir))
+    return terms.decode(_encoded_notes(spark, data_dir, terms)).select("note_id", "term_id", "term", "term_count")
 
 
 def tfidf_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The terms of the training notes with id, document frequency and idf, stored as ``vocabulary``."""
     documents = read_documents(spark, data_dir, risk_terms)
     results = Results.open(spark, output_dir, job="tfidf", input=data_dir)
-    return results.table("vocabulary", lambda: number_terms(training_terms(documents)))
+    return results.table("vocabulary", lambda: number_terms(_training_terms(documents)))
 
 
 def tfidf_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test notes as unit-length TF-IDF vectors over the training vocabulary."""
-    documents = read_documents(spark, data_dir, risk_terms).where(is_binary("train"))
-    documents = work_table(documents.select("note_id", "train", "tokens"))
-    terms = Vocabulary(work_table(training_terms(documents)))
-    return terms.tfidf(term_counts(documents, ["note_id"]), ["note_id"]).select("note_id", "term", "train", "weight")
+    documents = read_documents(spark, data_dir, risk_terms, by="note_id").where(is_binary("train"))
+    counts = term_counts(documents.select("note_id", "train", "tokens"), ["note_id"])
+    vectors = training_vocabulary(spark, data_dir).tfidf(counts, ["note_id"])
+    return vectors.select("note_id", "term", "train", "weight")
 
 
 def note_top_terms(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -51,15 +58,16 @@ def note_top_terms(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     return top_terms(tfidf_transform(spark, data_dir), n, ["note_id"]).select("note_id", "rank", "term", "weight")
 
 
-def training_terms(documents: DataFrame) -> DataFrame:
-    """``doc_freq`` and ``idf`` of each term of the training notes. Empty and unlabelled notes count."""
+def training_vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
+    """The vocabulary of ``tfidf_fit`` for lookups by term, which need no ids."""
+    return Vocabulary(work_table(_training_terms(read_documents(spark, data_dir, risk_terms))))
+
+
+def _training_terms(documents: DataFrame) -> DataFrame:
     training = documents.where(is_train())
-    terms = training.select(F.explode(F.array_distinct("tokens")).alias("term"))
-    return with_idf(terms.groupBy("term").agg(F.count("*").alias("doc_freq")), training.count())
+    return with_idf(document_frequencies(training), training.count())
 
 
-def _encoded_notes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Vocabulary]:
-    documents = read_documents(spark, data_dir, topic_tokens).select("note_id", "tokens")
-    counts = work_table(term_counts(documents, ["note_id"]))
-    terms = Vocabulary(work_table(number_terms(term_frequencies(counts))))
-    return terms.encode(counts).select("note_id", "term_id", "term_count"), terms
+def _encoded_notes(spark: SparkSession, data_dir: str, terms: Vocabulary) -> DataFrame:
+    documents = read_documents(spark, data_dir, topic_tokens, by="note_id").select("note_id", "tokens")
+    return terms.encode(term_counts(documents, ["note_id"])).select("note_id", "term_id", "term_count")

@@ -13,7 +13,7 @@ from wardlens.models.topics import Corpus, TopicModel
 from wardlens.operators.coherence import umass_coherence, with_model_coherence
 from wardlens.operators.ranking import best_by_score, keyword_topics, related_words
 from wardlens.plans.notes.cleaning import read_documents
-from wardlens.sources.results import Results, table_name, work_table
+from wardlens.sources.results import Results, table_name
 
 SEED = 100
 TOPIC_COUNTS = (20, 50, 100)
@@ -68,10 +68,8 @@ class TopicStudy:
 
     def _score_topics(self) -> DataFrame:
         topic = ["num_topics", "topic"]
-        top = work_table(self.models.top_terms(COHERENCE_TERMS))
-        scores = umass_coherence(top, topic, self.corpus.documents, "note_id", self.corpus.n_documents)
-        lists = top.groupBy(topic).agg(F.sort_array(F.collect_list(F.struct("rank", "term")))["term"].alias("top_terms"))
-        return lists.join(with_model_coherence(scores, ["num_topics"]), topic).select(
+        scores = umass_coherence(self.models.top_terms(COHERENCE_TERMS), topic, self.corpus.documents)
+        return with_model_coherence(scores, ["num_topics"]).select(
             *topic, "top_terms", F.col("coherence").alias("topic_coherence"), "model_coherence"
         )
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
+from wardlens.session import spread
 from wardlens.sources.schemas import require_columns
 
 # Field values that stand for "missing" in any column.
@@ -28,7 +29,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     else:
         fields = reader.csv(path)
     require_columns(fields.columns, schema.names, path)
-    return fields.select([_typed(field).alias(field.name) for field in schema])
+    return spread(fields).select([_typed(field).alias(field.name) for field in schema])
 
 
 def _typed(field: StructField) -> Column:

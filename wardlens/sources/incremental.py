@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -20,9 +20,9 @@ _MERGED = "+merged"
 Merge = Callable[[DataFrame], DataFrame]
 
 
-def latest(*keys: str, order: Sequence[Column] = ()) -> Merge:
-    """The merge that keeps one row per key: the first by ``order``, then the one that was stored last."""
-    return lambda rows: top_per_group(rows, keys, [*order, F.desc(VERSION)], 1)
+def latest(*keys: str) -> Merge:
+    """The merge that keeps the row of each key that was stored last."""
+    return lambda rows: top_per_group(rows, keys, [F.desc(VERSION)], 1)
 
 
 class AppendTable:
@@ -64,12 +64,12 @@ class UpsertTable:
         return [name.partition(".")[2] for name in self.folder.names() if not name.endswith(_MERGED)]
 
     def upsert(self, batch: str, rows: DataFrame) -> bool:
-        """Merge in the rows of a named batch. Returns False, reading nothing, if it was applied before."""
+        """Merge in a named batch with one row per key. Returns False, reading nothing, if it came before."""
         if not re.fullmatch(r"[\w.=-]+", batch):
             raise ValueError(f"A batch name may hold only letters, digits and _ . = -, unlike {batch!r}")
         is_new = batch not in self.applied()
         if is_new:
-            self._write(f".{batch}", self.merge(rows.withColumn(VERSION, F.lit(0))))
+            self._write(f".{batch}", rows)
         if any(len(parts) > self.max_pending for parts in self._live_parts()):
             self.compact()
         return is_new
@@ -107,5 +107,4 @@ class UpsertTable:
         if self.period is None:
             self.folder.store(f"{version:010d}{suffix}", rows)
         else:
-            by_period = rows.withColumn("period", self.period).hint("rebalance", "period")
-            self.folder.store(f"{version:010d}{suffix}", by_period, ["period"])
+            self.folder.store(f"{version:010d}{suffix}", rows.withColumn("period", self.period), ["period"])

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from wardlens.functions.numeric import finite, is_finite
 from wardlens.functions.splits import is_train
 from wardlens.functions.times import year_month
+from wardlens.operators.ordering import top_per_group
 from wardlens.operators.scaling import pool_stats, value_stats
 from wardlens.plans.mortality.tabular import score_stays
 from wardlens.sources import files
@@ -37,13 +38,12 @@ def merge_chart_corrections(spark: SparkSession, deliveries: Iterable[str], outp
     Rows without an item or a time go to ``quarantine``.
     """
     results = Results.open(spark, output_dir, job="chart corrections")
-    newest = latest(*READING_KEYS, order=[F.desc_nulls_last("storetime"), F.desc("row_id")])
-    table = UpsertTable(results.folder("readings"), schema_of("chartevents"), newest, year_month("charttime"))
+    table = UpsertTable(results.folder("readings"), schema_of("chartevents"), _newest, year_month("charttime"))
     identified = F.col("itemid").isNotNull() & F.col("charttime").isNotNull()
 
     def changes(name: str, readings: DataFrame) -> DataFrame:
         results.folder("quarantine").store(f"delivery={name}", readings.where(~identified))
-        return readings.where(identified).withColumn("valuenum", finite("valuenum"))
+        return _newest(readings.where(identified)).withColumn("valuenum", finite("valuenum"))
 
     current = _apply(deliveries, "chartevents", changes, table)
     return current.select(*READING_KEYS, *current.drop(*READING_KEYS).columns)
@@ -75,6 +75,10 @@ def upsert_risk_scores(weights: DataFrame, deliveries: Iterable[str], output_dir
     return _apply(deliveries, "adult_icu", lambda _, stays: score_stays(stays, weights), table)
 
 
+def _newest(versions: DataFrame) -> DataFrame:
+    return top_per_group(versions, READING_KEYS, [F.desc_nulls_last("storetime"), F.desc("row_id")], 1)
+
+
 def _apply(
     deliveries: Iterable[str], source: str, changes: Callable[[str, DataFrame], DataFrame], table: UpsertTable
 ) -> DataFrame:

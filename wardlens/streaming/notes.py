@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from wardlens.functions.text import topic_tokens
 from wardlens.models.text_model import TextModel
 from wardlens.models.topics import TopicModel
+from wardlens.operators.terms import term_frequencies
 from wardlens.plans.review.reports import pair_stays_with_summaries
 from wardlens.plans.topics.mixtures import NUM_TOPICS
 from wardlens.plans.topics.study import SEED
@@ -59,17 +60,8 @@ def track_stay_summaries(stays: DataFrame, notes: DataFrame, output_dir: str | N
 
 def track_vocabulary(notes: DataFrame, stop_words: Sequence[str], output_dir: str | None = None) -> DataFrame:
     """Keep ``vocabulary`` current: each token's notes, occurrences and earliest note time."""
-    # A stream allows one aggregation, so each note lists its distinct tokens and then all of them.
-    terms = (
-        notes.select("charttime", topic_tokens("text", stop_words).alias("tokens"))
-        .select("charttime", F.posexplode(F.array(F.array_distinct("tokens"), "tokens")).alias("listing", "terms"))
-        .select("charttime", (F.col("listing") == 1).alias("is_occurrence"), F.explode("terms").alias("term"))
-    )
-    vocabulary = terms.groupBy("term").agg(
-        F.count_if(~F.col("is_occurrence")).alias("doc_freq"),
-        F.count_if("is_occurrence").alias("total_count"),
-        F.min("charttime").alias("first_charttime"),
-    )
+    documents = notes.select("charttime", topic_tokens("text", stop_words).alias("tokens"))
+    vocabulary = term_frequencies(documents, F.min("charttime").alias("first_charttime"))
     results = Results.open(notes.sparkSession, output_dir, job="vocabulary stream", stop_words=sorted(stop_words))
     return upsert_changes(vocabulary, ["term"], results, "vocabulary")
 
