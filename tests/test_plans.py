@@ -23,6 +23,7 @@ FIXED_SIZES = {
     "keyword_topic": 4,
     "label_agreement": 3,
     "mortality_study_run": 3,
+    "note_model_table": 1,
     "record_tables_load": 11,
     "regularisation_cross_validation": 12,
     "roc_curve": 2,

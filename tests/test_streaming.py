@@ -1,5 +1,8 @@
 """Streams and deliveries end like the batch jobs, also when they are stopped halfway and restarted."""
 
+from functools import partial
+from unittest import mock
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +15,7 @@ from wardlens.models.lstm import Network, networks_to_table
 from wardlens.models.lstm_cell import initial_weights
 from wardlens.plans.hypertension.features import read_labels, vital_feature_matrix
 from wardlens.plans.mortality.tabular import stay_model_table, stay_risk_scores
-from wardlens.plans.mortality.text import note_model
+from wardlens.plans.mortality.text import note_model_table
 from wardlens.plans.review.reports import stay_with_summary
 from wardlens.sources.tables import read_stop_words
 from wardlens.streaming import deliveries, notes, readings
@@ -89,7 +92,7 @@ def test_hourly_vitals(spark, odd_dir, stream, restarted, tmp_path):
 
 def test_late_readings_take_their_place_in_a_series(spark, odd_dir, stream, restarted):
     network = Network(initial_weights(1), 65.0, 5.0)
-    stored = networks_to_table(spark, {"heartrate": network, "spo2": network}, "vital")
+    stored = partial(networks_to_table, spark, {"heartrate": network, "spo2": network}, "vital")
     found = restarted(readings.track_sequence_scores, stream("hypertension_charts"), stored, table="scores/.*-1$")
     series = brute_force.vital_series(odd_dir).readings[["heartrate", "spo2"]]
     assert_same_rows(found, [(*key, len(v), brute_force.lstm_probability(network, v)) for key, v in series.items()])
@@ -118,7 +121,9 @@ def test_vocabulary(spark, odd_dir, stream, restarted):
 
 
 def test_note_scores(spark, odd_dir, stream, restarted):
-    found = to_pandas(restarted(notes.score_arriving_notes, stream("noteevents"), note_model(spark, odd_dir)), "row_id")
+    fit = mock.Mock(wraps=partial(note_model_table, spark, odd_dir))
+    found = to_pandas(restarted(notes.score_arriving_notes, stream("noteevents"), fit), "row_id")
+    assert fit.call_count == 1
     texts = query(odd_dir, "SELECT text FROM noteevents ORDER BY row_id").text
     assert_allclose(found.probability, brute_force.NoteModel(odd_dir).probability(texts), rtol=1e-3)
 
@@ -177,7 +182,9 @@ def test_pooled_statistics_equal_those_of_all_readings(spark, odd_dir, delivered
 
 def test_stay_scores_are_replaced_by_later_deliveries(spark, odd_dir, make_input, delivered, restarted):
     emptied = make_input(adult_icu=[{"icustay_id": 0}])
-    found = restarted(deliveries.upsert_risk_scores, stay_model_table(spark, odd_dir), [*delivered("adult_icu"), emptied])
+    fit = mock.Mock(wraps=partial(stay_model_table, spark, odd_dir))
+    found = restarted(deliveries.upsert_risk_scores, spark, fit, [*delivered("adult_icu"), emptied])
+    assert fit.call_count == 1
     is_emptied = F.col("icustay_id") == 0
     assert_same_rows(found.where(~is_emptied), stay_risk_scores(spark, odd_dir).where(~is_emptied).drop("predicted"))
     assert rows(found.where(is_emptied)) == [(0, 57, None)]

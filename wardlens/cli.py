@@ -10,7 +10,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.models.text_model import TextModel
 from wardlens.plans.hypertension.study import hypertension_study_run
 from wardlens.plans.jobs import all_jobs
 from wardlens.plans.mortality.study import MortalityStudy
@@ -59,18 +58,16 @@ FEEDS: dict[str, Callable[[Feed, str], DataFrame]] = {
     "measurement-ranges": lambda f, out: readings.track_measurement_ranges(f.stream("chartevents"), out),
     "hourly-vitals": lambda f, out: readings.track_hourly_vitals(f.stream("chartevents"), out),
     "vital-features": lambda f, out: readings.track_vital_features(f.stream("hypertension_charts"), f.labels(), out),
-    "sequence-scores": lambda f, out: readings.track_sequence_scores(f.stream("hypertension_charts"), f.model(), out),
+    "sequence-scores": lambda f, out: readings.track_sequence_scores(f.stream("hypertension_charts"), f.model, out),
     "stay-summaries": lambda f, out: notes.track_stay_summaries(f.stream("icustays"), f.stream("noteevents"), out),
     "vocabulary": lambda f, out: notes.track_vocabulary(f.stream("noteevents"), f.stop_words(), out),
-    "note-scores": lambda f, out: notes.score_arriving_notes(
-        f.stream("noteevents"), TextModel.from_table(f.model()), out
-    ),
+    "note-scores": lambda f, out: notes.score_arriving_notes(f.stream("noteevents"), f.model, out),
     "topics": lambda f, out: notes.update_topic_model(f.stream("noteevents"), f.stop_words(), out).top_terms(
         COHERENCE_TERMS
     ),
     "chart-corrections": lambda f, out: deliveries.merge_chart_corrections(f.spark, f.deliveries(), out),
     "scaler-statistics": lambda f, out: deliveries.merge_scaler_stats(f.labels(), f.deliveries(), out),
-    "stay-scores": lambda f, out: deliveries.upsert_risk_scores(f.model(), f.deliveries(), out),
+    "stay-scores": lambda f, out: deliveries.upsert_risk_scores(f.spark, f.model, f.deliveries(), out),
 }
 LOADS = {"notes": load_note_extract, "charts": load_chart_extracts}
 

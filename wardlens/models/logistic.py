@@ -27,7 +27,8 @@ INTERCEPT = "(intercept)"
 MODEL_SCHEMA = "feature string, weight double, min_value double, max_value double, n_train bigint, iterations int"
 
 MAX_PASSES = 100
-# Newton's method squares the error, so a last step this small leaves the weights right to about 1e-8.
+# A fit ends with a step that moves no feature's share of the log-odds by this much. Newton's method
+# squares the error, so about 1e-8 is left.
 LAST_STEP = 1e-4
 MAX_TASKS_COLLECTED = 64
 
@@ -193,6 +194,7 @@ class _Newton:
         self.free = np.append((self.low < self.high)[:-1], True)
         scaled = self.free & [*(name in regression.scaled for name in regression.features), False]
         self.origin, self.unit = np.where(scaled, self.low, 0.0), np.where(scaled, self.high - self.low, 1.0)
+        self.reach = np.maximum(abs(self.low - self.origin), abs(self.high - self.origin)) / self.unit
         self.weights, self.step = np.zeros(len(self.free)), np.zeros(len(self.free))
         self.objective, self.n_train, self.iterations, self.done = np.inf, 0, 0, False
 
@@ -228,7 +230,7 @@ class _Newton:
         hessian = strength * sums[2 + size :].reshape(size, size) + np.diag(penalised)
         self.weights, self.objective = trial, objective
         self.step[self.free] = -np.linalg.solve(hessian[np.ix_(self.free, self.free)], gradient[self.free])
-        self.done = np.abs(self.step).max() < LAST_STEP
+        self.done = np.abs(self.step * self.reach).max() < LAST_STEP
 
     def model(self) -> LinearModel:
         """The model after the last step."""

@@ -5,7 +5,7 @@ Series come as ``series_segments`` with a string column that names each one's ne
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -89,9 +89,11 @@ def last_segments(segments: DataFrame, networks: Mapping[str, Network], name: st
     last, earlier = segments.where("segment = 0"), segments.where("segment > 0")
     if earlier.isEmpty():
         return last.withColumn("state", no_state)
+    cores = segments.sparkSession.sparkContext.defaultParallelism
 
     def handed_on(started: DataFrame) -> DataFrame:
-        ends = _run(started.select(*place, "readings", "state"), networks, name, hand_on_state=True)
+        shared_out = started.select(*place, "readings", "state").repartition(cores, *place)
+        ends = _run(shared_out, networks, name, hand_on_state=True)
         return ends.withColumn("segment", F.col("segment") - 1)
 
     starts = checkpoint(handed_on(earlier.withColumn("state", no_state)).withColumn("changed", F.lit(True)))
@@ -108,7 +110,7 @@ def last_segments(segments: DataFrame, networks: Mapping[str, Network], name: st
 
 def _run(segments: DataFrame, networks: Mapping[str, Network], name: str, hand_on_state: bool) -> DataFrame:
     """Replace ``readings`` and their start ``state`` by the end ``state`` or by the ``margin``."""
-    carried: Sequence[str] = [column for column in segments.columns if column not in ("readings", "state")]
+    carried = [column for column in segments.columns if column not in ("readings", "state")]
     result = StructType.fromDDL("state array<double>" if hand_on_state else "margin double")
 
     def run_batches(batches):

@@ -32,6 +32,8 @@ PREFERRED_SHARDS = 8
 _DECAYS = (0.9, 0.999)
 _EPSILON = 1e-7
 _MAX_GRADIENT_NORM = 5.0
+# Backpropagation keeps about 3 kB per reading.
+_MAX_BATCH_READINGS = 50_000
 _STATE_COLUMNS = ("weight", "moment", "squared_moment", "steps")
 
 
@@ -129,11 +131,7 @@ def _train_shard(name, key, label, networks, state, schedule: Schedule, epoch: i
     starts = to_matrix(shard["state"], STATE_SIZE).astype(np.float32)
     weights, moment, squared_moment, steps = np.array(state[network], order="C")
 
-    # Batches hold series of about equal length, since the longest one sets a batch's cost.
-    rng = np.random.default_rng([schedule.seed, epoch])
-    by_length = np.argsort([len(values) for values in series] * rng.uniform(1, 1.5, len(series)))
-    batches = np.array_split(by_length, min(math.ceil(len(series) / schedule.batch_size), schedule.max_steps))
-    rng.shuffle(batches)
+    batches = _batches(np.array([len(values) for values in series]), schedule, epoch)
     for done, batch in enumerate(batches):
         gradient = lstm_cell.loss_gradient(weights, [series[i] for i in batch], labels[batch], starts[batch])
         gradient /= max(1.0, float(np.linalg.norm(gradient)) / _MAX_GRADIENT_NORM)
@@ -149,3 +147,17 @@ def _train_shard(name, key, label, networks, state, schedule: Schedule, epoch: i
         "n_series": np.full(len(weights), len(series)),
         **dict(zip(_STATE_COLUMNS, (weights, moment, squared_moment, steps))),
     })
+
+
+def _batches(lengths: np.ndarray, schedule: Schedule, epoch: int) -> list[np.ndarray]:
+    """Batches in random order. Each holds series of about equal length, since the longest sets its cost."""
+    rng = np.random.default_rng([schedule.seed, epoch])
+    by_length = np.argsort(lengths * rng.uniform(1, 1.5, len(lengths)))
+    equal_sized = np.array_split(by_length, min(math.ceil(len(lengths) / schedule.batch_size), schedule.max_steps))
+    batches = [
+        batch
+        for rows in equal_sized
+        for batch in np.array_split(rows, math.ceil(lengths[rows].sum() / _MAX_BATCH_READINGS))
+    ]
+    rng.shuffle(batches)
+    return batches

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.numeric import finite, is_finite
 from wardlens.operators.joins import large_groups
 from wardlens.operators.ordering import Ordered, group_total, running_sum
+from wardlens.session import checkpoint
 from wardlens.sources.schemas import STATISTICS
 
 MIN_SERIES_ROWS = 2
@@ -116,7 +117,7 @@ def _cut_into_segments(rows: DataFrame, keys: list[str]) -> DataFrame:
     edge = F.col("segment") * SEGMENT_READINGS
     n_inside = F.least(far, edge + SEGMENT_READINGS) - F.greatest(near, edge)
     run = F.struct(*_time_order(), F.array_repeat("valuenum", n_inside.cast("int")).alias("copies"))
-    return (
+    return checkpoint(
         placed.withColumn("segment", F.explode(segments))
         .groupBy(*keys, "segment", "n_readings")
         .agg(F.flatten(F.sort_array(F.collect_list(run))["copies"]).alias("readings"))

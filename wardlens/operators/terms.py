@@ -92,7 +92,7 @@ class Vocabulary:
         if self._frequent is None:
             return rows.join(F.broadcast(entries), on, how)
         frequent = F.broadcast(self._frequent.select(on, *columns, F.lit(True).alias("_found")))
-        tried = checkpoint(rows.join(frequent, on, "left"))
+        tried = rows.join(frequent, on, "left")
         is_rare = F.col("_found").isNull() & F.col(on).isNotNull()
         settled = tried.where(~is_rare if how == "left" else F.col("_found")).drop("_found")
         return settled.unionByName(tried.where(is_rare).select(rows.columns).join(entries, on, how))

@@ -14,8 +14,8 @@ from wardlens.sources.schemas import VITALS
 from wardlens.sources.tables import read_table
 
 PERCENTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
-# A percentile's rank is off by at most 1 / 2,000 of the values; distinct counts by 0.6% (one deviation).
-PERCENTILE_ACCURACY = 2000
+# A percentile's rank is off by at most 1 / 10,000 of the values; distinct counts by 0.6% (one deviation).
+PERCENTILE_ACCURACY = 10_000
 SKETCH_BITS = 15
 
 

@@ -76,24 +76,24 @@ def report_stay_model(stays: DataFrame, model: LinearModel, results: Results) ->
 def tabular_risk_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the stay model, store it with its evaluation, and return each usable test stay's risk of death."""
     stays = read_table(spark, data_dir, "adult_icu")
-    results = _results(spark, data_dir, output_dir)
+    results = Results.open(spark, output_dir, job="mortality", input=data_dir).folder("tabular")
     return report_stay_model(stays, stored_stay_model(stays, results), results)
 
 
-def stay_model_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit only: the stored table of weights and scaling ranges that ``score_stays`` takes."""
-    return _results(spark, data_dir, output_dir).table("model", lambda: _fitted_table(spark, data_dir))
+def stay_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit only: the stay model as the table of weights and scaling ranges that ``score_stays`` takes."""
+    return fit_stay_model(read_table(spark, data_dir, "adult_icu")).to_table(spark)
 
 
 def tabular_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stay model's weights on the scaled features, as odds ratios too, and the passes that it took."""
-    weights = _fitted_table(spark, data_dir).where(F.col("weight").isNotNull())
+    weights = stay_model_table(spark, data_dir).where(F.col("weight").isNotNull())
     return weights.select("feature", "weight", F.exp("weight").alias("odds_ratio"), "n_train", "iterations")
 
 
 def risk_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five features that most raise, most lower and least affect the modelled risk of death."""
-    return _ranking(_fitted_table(spark, data_dir))
+    return _ranking(stay_model_table(spark, data_dir))
 
 
 def stay_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,14 +166,6 @@ def regularisation_cross_validation(
     return losses.join(best, "c", "left").fillna(False, ["is_best"])
 
 
-def _results(spark: SparkSession, data_dir: str, output_dir: str | None) -> Results:
-    return Results.open(spark, output_dir, job="mortality", input=data_dir).folder("tabular")
-
-
-def _fitted_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fit_stay_model(read_table(spark, data_dir, "adult_icu")).to_table(spark)
-
-
 def _regression(strength: float, rows: Column) -> Regression:
     return Regression(STAY_FEATURES, CONTINUOUS_STAY_FEATURES, strength, rows)
 

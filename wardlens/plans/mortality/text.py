@@ -13,14 +13,14 @@ from wardlens.models.text_model import TextModel, fit_text_model
 from wardlens.operators.ranking import rank_coefficients
 from wardlens.plans.evaluation import row_counts, store_evaluation
 from wardlens.plans.mortality.cohort import LABEL
-from wardlens.sources.results import Results
+from wardlens.sources.results import Results, work_table
 from wardlens.sources.tables import read_stop_words, read_table
 
 STRENGTH = 1.0
 
 
 def stored_note_model(notes: DataFrame, stop_words: Sequence[str], results: Results) -> TextModel:
-    """Fit only: vocabulary and weights as stored in ``results``, fitted if they are not there yet."""
+    """The model as stored in ``results``; it is fitted only if it is not there yet."""
     return TextModel.from_table(results.table("model", lambda: _fit(notes, stop_words)))
 
 
@@ -40,23 +40,21 @@ def report_note_model(notes: DataFrame, model: TextModel, results: Results) -> D
     return predictions
 
 
-def note_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> TextModel:
-    """Fit and store the note model of an input folder, without evaluating it."""
-    notes, stop_words = read_table(spark, data_dir, "adult_notes"), read_stop_words(spark, data_dir)
-    return stored_note_model(notes, stop_words, _results(spark, data_dir, output_dir))
+def note_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit only: vocabulary, weights and stop list as the one table that ``TextModel.from_table`` opens."""
+    return _fit(read_table(spark, data_dir, "adult_notes"), read_stop_words(spark, data_dir))
 
 
 def text_risk_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the note model, store it with its evaluation, and return each labelled test note's risk of death."""
     notes, stop_words = read_table(spark, data_dir, "adult_notes"), read_stop_words(spark, data_dir)
-    results = _results(spark, data_dir, output_dir)
+    results = Results.open(spark, output_dir, job="mortality", input=data_dir).folder("text")
     return report_note_model(notes, stored_note_model(notes, stop_words, results), results)
 
 
 def text_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The note model's intercept and its weight for every training term; most are exactly 0."""
-    table = _fit(read_table(spark, data_dir, "adult_notes"), read_stop_words(spark, data_dir))
-    return table.where(F.col("weight").isNotNull()).select("term", "doc_freq", "weight")
+    return note_model_table(spark, data_dir).where(F.col("weight").isNotNull()).select("term", "doc_freq", "weight")
 
 
 def selected_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +70,7 @@ def risk_word_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def note_risk_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The note model's probability and hard label for every note of the extract, labelled or not."""
     notes = read_table(spark, data_dir, "adult_notes").select("note_id", "chartext")
-    return _predict(notes, note_model(spark, data_dir))
+    return _predict(notes, TextModel.from_table(work_table(note_model_table(spark, data_dir))))
 
 
 def _fit(notes: DataFrame, stop_words: Sequence[str]) -> DataFrame:
@@ -81,7 +79,3 @@ def _fit(notes: DataFrame, stop_words: Sequence[str]) -> DataFrame:
 
 def _predict(notes: DataFrame, model: TextModel) -> DataFrame:
     return model.score(notes, ["note_id"], "chartext").withColumn("predicted", threshold_label(F.col("probability")))
-
-
-def _results(spark: SparkSession, data_dir: str, output_dir: str | None) -> Results:
-    return Results.open(spark, output_dir, job="mortality", input=data_dir).folder("text")

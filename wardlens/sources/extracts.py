@@ -26,11 +26,12 @@ def load_chart_extracts(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     charts = read_table(spark, data_dir, "hypertension_charts").withColumn("valuenum", finite("valuenum"))
     status = F.when(F.col("hadm_id").isNull(), "no_admission").when(F.col("itemid").isNull(), "no_item")
-    rows = attach_labels(charts, read_table(spark, data_dir, "hypertension_patients"), "hadm_id")
+    labels = read_table(spark, data_dir, "hypertension_patients")
     results = Results.open(spark, output_dir, job="load extracts", input=data_dir)
-    rows = rows.withColumn("status", status.otherwise("ok")).persist()
+    # Cached ahead of the join, because Spark splits no hot key in the last stage of a cached plan.
+    rows = attach_labels(charts.persist(), labels, "hadm_id").withColumn("status", status.otherwise("ok"))
     try:
         readings = results.store("readings", rows.where(F.col("status") == "ok"), ["itemid"])
         return readings.union(results.store("quarantine", rows.where(F.col("status") != "ok")))
     finally:
-        rows.unpersist()
+        charts.unpersist()

@@ -2,4 +2,7 @@
 
 Each job works through the input that is there, then returns its stored table. Run it again on the same
 ``output_dir`` to take in what has come since; batch boundaries and restarts do not change the result.
+
+A job that scores takes its ``model`` as a function that returns the model's table. Only the first run
+calls it; the table is stored beside the scores, so that all of them come from the same model.
 """

@@ -67,9 +67,12 @@ def merge_scaler_stats(labels: DataFrame, deliveries: Iterable[str], output_dir:
     return _apply(deliveries, "hypertension_charts", changes, table)
 
 
-def upsert_risk_scores(weights: DataFrame, deliveries: Iterable[str], output_dir: str | None = None) -> DataFrame:
-    """Keep ``scores`` current: each delivered stay's risk of death under the stored model ``weights``."""
-    results = Results.open(weights.sparkSession, output_dir, job="stay scores")
+def upsert_risk_scores(
+    spark: SparkSession, model: Callable[[], DataFrame], deliveries: Iterable[str], output_dir: str | None = None
+) -> DataFrame:
+    """Keep ``scores`` current: each delivered stay's risk of death under the stored scaler and weights."""
+    results = Results.open(spark, output_dir, job="stay scores")
+    weights = results.table("model", model)
     schema = StructType.fromDDL("icustay_id bigint, n_missing int, probability double")
     table = UpsertTable(results.folder("scores"), schema, latest("icustay_id"))
     return _apply(deliveries, "adult_icu", lambda _, stays: score_stays(stays, weights), table)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,14 +66,15 @@ def track_vocabulary(notes: DataFrame, stop_words: Sequence[str], output_dir: st
     return upsert_changes(vocabulary, ["term"], results, "vocabulary")
 
 
-def score_arriving_notes(notes: DataFrame, model: TextModel, output_dir: str | None = None) -> DataFrame:
+def score_arriving_notes(notes: DataFrame, model: Callable[[], DataFrame], output_dir: str | None = None) -> DataFrame:
     """Append to ``scores`` each note's risk of death under a stored model, which the notes never change."""
     results = Results.open(notes.sparkSession, output_dir, job="note scores")
+    stored = TextModel.from_table(results.table("model", model))
     schema = StructType.fromDDL("row_id bigint, subject_id bigint, probability double")
     scores = AppendTable(results.folder("scores"), schema)
 
     def score(rows: DataFrame, batch: int) -> None:
-        scores.append(batch, model.score(rows, ["row_id"], "text"))
+        scores.append(batch, stored.score(rows, ["row_id"], "text"))
 
     drain(notes.select("row_id", "subject_id", "text"), score, results)
     return scores.read()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -85,15 +87,17 @@ def track_hourly_vitals(readings: DataFrame, output_dir: str | None = None) -> D
     return hourly.read()
 
 
-def track_sequence_scores(readings: DataFrame, networks: DataFrame, output_dir: str | None = None) -> DataFrame:
-    """Keep ``scores`` current: each series' probability under the stored ``networks`` table.
+def track_sequence_scores(
+    readings: DataFrame, model: Callable[[], DataFrame], output_dir: str | None = None
+) -> DataFrame:
+    """Keep ``scores`` current: each series' probability under the stored network of its vital sign.
 
     A late reading changes every later step of its series, so the readings are kept in ``history`` and the
     series that a batch touches are scored again from their start.
     """
-    loaded = networks_from_table(networks, "vital")
-    usable = readings.where(vital_name().isin(list(loaded)) & F.col("hadm_id").isNotNull() & is_finite("valuenum"))
     results = Results.open(readings.sparkSession, output_dir, job="sequence scores")
+    networks = networks_from_table(results.table("model", model), "vital")
+    usable = readings.where(vital_name().isin(list(networks)) & F.col("hadm_id").isNotNull() & is_finite("valuenum"))
     history = AppendTable(results.folder("history"), usable.schema)
     schema = StructType.fromDDL("vital string, hadm_id bigint, n_readings bigint, probability double")
     scores = UpsertTable(results.folder("scores"), schema, latest("vital", "hadm_id"))
@@ -101,7 +105,7 @@ def track_sequence_scores(readings: DataFrame, networks: DataFrame, output_dir:
     def rescore(rows: DataFrame, batch: int) -> None:
         touched = history.append(batch, rows).select("hadm_id", "itemid").distinct()
         series = history.read().join(touched, touched.columns, "left_semi")
-        scores.upsert(f"batch-{batch}", score_admissions(series, loaded))
+        scores.upsert(f"batch-{batch}", score_admissions(series, networks))
 
     drain(usable, rescore, results)
     return scores.read()
