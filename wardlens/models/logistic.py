@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.numeric import all_finite, quoted, sigmoid
 from wardlens.functions.splits import is_binary
-from wardlens.session import small_table
+from wardlens.session import checkpoint, small_table
 from wardlens.sources.schemas import require_columns
 
 INTERCEPT = "(intercept)"
@@ -131,44 +131,46 @@ def fit_logistic(
         [0, *(1 + features.index(name) for name in regression.features), 1 + len(features) + i]
         for i, regression in enumerate(regressions.values())
     ]
-    data.persist()
-    try:
-        passes = _Passes(data, data.rdd.getNumPartitions())
-        extremes = passes.run([(c, _extremes, 2 * len(c)) for c in columns], "max")
-        fits = [_Newton(*setup) for setup in zip(regressions.values(), columns, extremes)]
-        for _ in range(MAX_PASSES):
-            running = [fit for fit in fits if not fit.done]
-            if not running:
-                return {name: fit.model() for name, fit in zip(regressions, fits)}
-            for fit, sums in zip(running, passes.run([fit.request() for fit in running], "sum")):
-                fit.advance(sums)
-        raise ArithmeticError(f"Logistic regression did not converge in {MAX_PASSES} passes")
-    finally:
-        data.unpersist()
+    passes = _Passes(data)
+    extremes = passes.run([(c, _extremes, 2 * len(c)) for c in columns], "max")
+    fits = [_Newton(*setup) for setup in zip(regressions.values(), columns, extremes)]
+    for _ in range(MAX_PASSES):
+        running = [fit for fit in fits if not fit.done]
+        if not running:
+            return {name: fit.model() for name, fit in zip(regressions, fits)}
+        for fit, sums in zip(running, passes.run([fit.request() for fit in running], "sum")):
+            fit.advance(sums)
+    raise ArithmeticError(f"Logistic regression did not converge in {MAX_PASSES} passes")
 
 
-@dataclass(frozen=True)
 class _Passes:
-    """Passes over the training rows that reduce them to a few vectors of known size."""
+    """Passes over numeric rows that reduce them to a few vectors of known size."""
+
+    def __init__(self, data: DataFrame):
+        def pack(batches):
+            for batch in batches:
+                matrix = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns], float)
+                yield pa.record_batch({"matrix": [matrix.tobytes()]})
 
-    data: DataFrame
-    n_tasks: int
+        # Converting rows cell by cell costs more than the arithmetic on them, so it is done only once.
+        self.matrices = checkpoint(data.mapInArrow(pack, "matrix binary"))
+        self.width, self.n_tasks = len(data.columns), self.matrices.rdd.getNumPartitions()
 
     def run(self, requests: Sequence[tuple[list[int], Callable, int]], how: str) -> list[np.ndarray]:
         """For each (columns, statistic, size), the 'sum' or 'max' of the statistic over complete rows."""
         combine, aggregate, neutral = (np.add, F.sum, 0.0) if how == "sum" else (np.maximum, F.max, -np.inf)
-        ends = np.cumsum([size for _, _, size in requests])
+        width, ends = self.width, np.cumsum([size for _, _, size in requests])
 
         def reduce_task(batches):
             total = np.full(ends[-1], neutral)
-            for batch in batches:
-                values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns], float)
+            for matrix in (matrix for batch in batches for matrix in batch["matrix"]):
+                values = np.frombuffer(matrix.as_buffer()).reshape(width, -1)
                 present = np.isfinite(values)
-                parts = [statistic(values[c][:, present[c].all(axis=0)]) for c, statistic, _ in requests]
+                parts = [statistic(values[c].compress(present[c].all(axis=0), axis=1)) for c, statistic, _ in requests]
                 total = combine(total, np.concatenate(parts))
             yield pa.record_batch({"position": np.arange(len(total)), "value": total})
 
-        partials = self.data.mapInArrow(reduce_task, "position long, value double")
+        partials = self.matrices.mapInArrow(reduce_task, "position long, value double")
         if self.n_tasks > MAX_TASKS_COLLECTED:
             partials = partials.groupBy("position").agg(aggregate("value").alias("value"))
         collected = partials.toArrow()

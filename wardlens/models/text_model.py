@@ -29,14 +29,12 @@ def fit_text_model(
     """
     classes = [F.count_if(F.col(label) == 1).alias("n_positive"), F.count_if(F.col(label) == 0).alias("n_negative")]
     n_documents, n_positive, n_negative = training.agg(F.count("*"), *classes).first()
-    documents = training.repartition(key).select(key, label, risk_terms(text, stop_words).alias("tokens")).persist()
-    try:
-        terms = work_table(with_idf(document_frequencies(documents, *classes), n_documents))
-        counts = Vocabulary(terms).attach(term_counts(documents.where(is_binary(label)), [key]), ["idf"], how="left")
-        entries = counts.select(key, label, "term", (F.col("term_count") * F.col("idf")).alias("value"))
-        fit = SparseRegression(entries, key, label, n_positive, n_negative, strength).fit(terms)
-    finally:
-        documents.unpersist()
+    columns = [key, label, risk_terms(text, stop_words).alias("tokens")]
+    terms = work_table(with_idf(document_frequencies(training.select(columns), *classes), n_documents))
+    labelled = training.where(is_binary(label)).repartition(key).select(columns)
+    counts = Vocabulary(terms).attach(term_counts(labelled, [key]), ["idf"], how="left")
+    entries = counts.select(key, label, "term", (F.col("term_count") * F.col("idf")).alias("value"))
+    fit = SparseRegression(entries, key, label, n_positive, n_negative, strength).fit(terms)
     summary = small_table(
         training.sparkSession,
         [(INTERCEPT, fit.intercept, n_positive + n_negative, fit.iterations, list(stop_words))],

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions import text
-from wardlens.session import spread
 from wardlens.sources.tables import read_stop_words, read_table
 
 TEXT_COLUMNS = {"adult_notes": "chartext", "noteevents": "text"}
@@ -20,7 +19,7 @@ def read_documents(
 ) -> DataFrame:
     """A table of notes with ``tokens`` in place of its text, partitioned by the column ``by`` if given."""
     notes = read_table(spark, data_dir, table)
-    notes = spread(notes) if by is None else notes.repartition(by)
+    notes = notes if by is None else notes.repartition(by)
     tokens = tokenizer(TEXT_COLUMNS[table], read_stop_words(spark, data_dir))
     return notes.withColumn("tokens", tokens).drop(TEXT_COLUMNS[table])
 
