@@ -138,16 +138,19 @@ def vital_series(data_dir: str) -> pd.DataFrame:
     """Every vital-sign series of two or more values, with split and label where known."""
     series = query(
         data_dir,
-        """SELECT itemid, hadm_id, train, hypertension, list(valuenum ORDER BY charttime NULLS LAST, valuenum) AS readings
+        """SELECT itemid, hadm_id, train, hypertension,
+                  list(valuenum ORDER BY charttime NULLS LAST, valuenum) AS readings
            FROM hypertension_charts LEFT JOIN hypertension_patients USING (hadm_id)
            WHERE isfinite(valuenum) AND hadm_id IS NOT NULL GROUP BY ALL HAVING count(*) >= 2""",
     )
-    return series.assign(vital=series.itemid.map(VITALS)).dropna(subset="vital").set_index(["vital", "hadm_id"]).sort_index()
+    series["vital"] = series.itemid.map(VITALS)
+    return series.dropna(subset="vital").set_index(["vital", "hadm_id"]).sort_index()
 
 
 def lstm_probability(network, readings) -> float:
     """One series through the textbook equations, one step at a time."""
-    w_input, w_recurrent, bias, w_output, (output_bias,) = np.split(network.weights.astype(float), [128, 4224, 4352, 4384])
+    weights = network.weights.astype(float)
+    w_input, w_recurrent, bias, w_output, (output_bias,) = np.split(weights, [128, 4224, 4352, 4384])
     hidden = cell = np.zeros(32)
     for value in readings:
         x = (value - network.mean) / network.deviation if network.deviation else 0.0

@@ -14,6 +14,7 @@ WORDS = [
     "a_b", "Боль", "疼痛", "𠮷", "𠮷𠮷", "ﬂow", "m²", "it's", '"quoted"', "back\\slash", "a,b", "ΜΕ", "🙂",
     *(f"word{i}" for i in range(30)),
 ]
+SEPARATORS = [" ", " ", ". ", "\n", "\r\n", "\r", "\xa0"]
 BARE_TEXTS = [None, "", " ", "\n", "NA", "n/a", "null", "the and of", " padded\t", "ends in a backslash\\", "#first"]
 CATEGORIES = [*["Discharge summary"] * 3, "discharge summary", " Discharge summary ", "Nursing", "ECG", "", None]
 MISSING = [None, math.nan, math.inf, -math.inf]
@@ -37,7 +38,7 @@ def tables(seed: int = 7) -> dict[str, list]:
         return pick([float(rng.randint(60, 70))] * 6 + [rng.uniform(0, 200), -0.0, 0.0, 9999.0, pick(MISSING)])
 
     def text():
-        words = "".join(pick(WORDS) + pick([" ", " ", ". ", "\n", "\r\n", "\r", "\xa0"]) for _ in range(rng.randint(1, 25)))
+        words = "".join(pick(WORDS) + pick(SEPARATORS) for _ in range(rng.randint(1, 25)))
         return pick([words] * 4 + [pick(BARE_TEXTS)])
 
     def known(n):
@@ -63,6 +64,7 @@ def tables(seed: int = 7) -> dict[str, list]:
     dates = [None, datetime(1905, 12, 31), datetime(2150, 1, 1), datetime(2207, 6, 1)]
     fields = [None, "", "A", "a", "A "]
     readings = [(nullable(known(50)), pick(items), time(), value()) for _ in range(1200)]
+    only_other_items = [(5, 7, None, 1.0), (5, 7, None, 1.0), (6, 7, None, 1.0), (6, -3, None, 1.0)]
     return {
         "stop_words": [(word,) for word in STOP_WORDS],
         "patients": [(BIG + i, pick(["M", "F", None]), pick(dates), pick(dates)) for i in range(20)],
@@ -70,7 +72,9 @@ def tables(seed: int = 7) -> dict[str, list]:
         "icustays": [(BIG + i, known(20), known(30), "unit", time(), time()) for i in range(40)],
         "diagnoses_icd": [(i, known(20), known(30), pick([1, 1, 2, None]), pick(codes)) for i in range(90)],
         "d_icd_diagnoses": [(i, code, nullable("short"), f'"long", {i}') for i, code in enumerate(codes[:6])],
-        "noteevents": [(i, known(20), nullable(known(30)), time(), time(), pick(CATEGORIES), text()) for i in range(150)],
+        "noteevents": [
+            (i, known(20), nullable(known(30)), time(), time(), pick(CATEGORIES), text()) for i in range(150)
+        ],
         "chartevents": [
             (i, known(20), nullable(known(30)), nullable(known(40)), pick(items), time(), time(), value(), pick(fields))
             for i in range(1200)
@@ -78,5 +82,5 @@ def tables(seed: int = 7) -> dict[str, list]:
         "adult_icu": [stay(i) for i in range(160)],
         "adult_notes": [(i, nullable(known(160) + 1), pick(FLAGS), pick(LABELS), text()) for i in range(200)],
         "hypertension_patients": [(BIG + i, pick(FLAGS), pick(LABELS)) for i in range(50)] + [(-1, 1, 1)],
-        "hypertension_charts": readings + readings[:60] + [(5, 7, None, 1.0)] * 2 + [(6, 7, None, 1.0), (6, -3, None, 1.0)],
+        "hypertension_charts": readings + readings[:60] + only_other_items,
     }

@@ -55,7 +55,8 @@ def test_follow(odd_dir, studies, tmp_path, capsys, feed):
             shutil.copy(f"{odd_dir}/{table}.parquet", landing / table)
     models = {"note-scores": "mortality/text/model", "sequence-scores": "hypertension/lstm/networks"}
     model = studies / models.get(feed, "mortality/tabular/model")
-    run("follow", feed, "--landing", landing, "--input", odd_dir, "--model", model, "--output", tmp_path / "out", "--show", 2)
+    sources = ["--landing", landing, "--input", odd_dir, "--model", model]
+    run("follow", feed, *sources, "--output", tmp_path / "out", "--show", 2)
     assert "only showing top 2 rows" in capsys.readouterr().out
 
 

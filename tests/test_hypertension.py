@@ -5,6 +5,7 @@ import pytest
 from numpy.testing import assert_allclose
 
 from tests import brute_force, odd_records
+from tests.brute_force import lstm_probability
 from tests.support import assert_same_rows, query, rows, sql_file, stopped_at, stored_files, to_pandas
 from wardlens.models.lstm import networks_from_table
 from wardlens.plans.hypertension import features, regressions, sequences, study
@@ -31,8 +32,14 @@ def test_regression_weights(spark, data_dir):
 
 def test_feature_sets_are_compared_on_their_own_cohorts(spark, data_dir, tmp_path):
     expected = [
-        (name, n_train, len(t), brute_force.auc(t.p.round(12), t.hypertension), brute_force.f1(t.p > 0.4, t.hypertension))
-        for name, _, n_train, t in exact_regressions(data_dir)
+        (
+            name,
+            n_train,
+            len(test),
+            brute_force.auc(test.p.round(12), test.hypertension),
+            brute_force.f1(test.p > 0.4, test.hypertension),
+        )
+        for name, _, n_train, test in exact_regressions(data_dir)
     ]
     assert_same_rows(regressions.feature_set_comparison(spark, data_dir, tmp_path).drop("iterations"), expected)
     curves = to_pandas(spark.read.parquet(f"{tmp_path}/regression/roc"), "feature_set", "point")
@@ -47,7 +54,8 @@ def test_views_of_the_regressions(spark, odd_dir):
     for name, model, n_train, test in exact_regressions(odd_dir):
         assert list(predictions.predicted[name]) == list(test.p > 0.4)
         assert f1[name] == pytest.approx(brute_force.f1(test.p > 0.4, test.hypertension))
-        assert list(summary.loc[name, ["n_train", "intercept"]]) == pytest.approx([n_train, model.weights["(intercept)"]])
+        assert summary.n_train[name] == n_train
+        assert summary.intercept[name] == pytest.approx(model.weights["(intercept)"])
     ranking = to_pandas(regressions.vital_feature_ranking(spark, odd_dir), "risk_group", "rank")
     assert list(ranking.feature["low_risk"]) == list(model.weights.drop("(intercept)").nsmallest(5).index)
     averaged = to_pandas(regressions.regression_ensemble(spark, odd_dir), "hadm_id")
@@ -69,7 +77,7 @@ def test_stored_networks_give_the_stored_scores(spark, odd_dir, odd_study):
         found, wanted = to_pandas(job(spark, odd_dir, odd_study), "vital", "hadm_id"), series[series.train == flag]
         assert list(found.index) == list(wanted.index)
         assert list(found.n_readings) == list(wanted.readings.map(len))
-        exact = [brute_force.lstm_probability(networks[vital], values) for (vital, _), values in wanted.readings.items()]
+        exact = [lstm_probability(networks[vital], values) for (vital, _), values in wanted.readings.items()]
         assert_allclose(found.probability, exact, rtol=1e-9)
     scales = query(
         odd_dir,
@@ -86,11 +94,13 @@ def test_history_ends_with_the_trained_networks(spark, odd_dir, odd_study):
     assert list(history.index.unique("epoch")) == [0, 1, 2, 3, 4, 5]
     for vital, s in to_pandas(sequences.training_series_scores(spark, odd_dir, odd_study)).groupby("vital"):
         loss = -np.log(np.where(s.hypertension == 1, s.probability, 1 - s.probability)).mean()
-        assert_allclose(history.loc[5, vital], [len(s), s.n_readings.sum(), loss, (s.predicted == s.hypertension).mean()])
+        accuracy = (s.predicted == s.hypertension).mean()
+        assert_allclose(history.loc[5, vital], [len(s), s.n_readings.sum(), loss, accuracy])
 
 
 def test_network_ensemble_averages_the_vitals_that_are_there(spark, odd_dir, odd_study):
-    members = to_pandas(sequences.sequence_risk_model(spark, odd_dir, odd_study), "hadm_id", "vital").probability.unstack()
+    scores = to_pandas(sequences.sequence_risk_model(spark, odd_dir, odd_study), "hadm_id", "vital")
+    members = scores.probability.unstack()
     found = to_pandas(sequences.vital_sequence_ensemble(spark, odd_dir, odd_study), "hadm_id")
     assert_allclose(found[[f"p_{vital}" for vital in members]], members)
     assert_allclose(found.probability, members.mean(axis=1))
@@ -126,7 +136,8 @@ def test_a_run_stopped_between_epochs_ends_like_an_unbroken_one(spark, odd_dir,
     assert (tmp_path / "lstm/training/epoch_2").exists()
     assert_same_rows(study.hypertension_study_run(spark, odd_dir, tmp_path), spark.read.parquet(f"{odd_study}/report"))
     assert before < stored_files(tmp_path)
-    assert rows(spark.read.parquet(f"{tmp_path}/lstm/networks")) == rows(spark.read.parquet(f"{odd_study}/lstm/networks"))
+    resumed, unbroken = (spark.read.parquet(f"{folder}/lstm/networks") for folder in (tmp_path, odd_study))
+    assert rows(resumed) == rows(unbroken)
 
 
 def test_neither_test_rows_nor_row_order_reach_the_networks(spark, odd_study, make_input):

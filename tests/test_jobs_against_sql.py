@@ -11,7 +11,9 @@ STATED_JOBS = {name: job for name, job in all_jobs().items() if sql_file(job).ex
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_job_matches_its_sql(spark, data_dir, name):
     job = STATED_JOBS[name]
-    assert_same_rows(job(spark, data_dir), run_sql(data_dir, sql_file(job).read_text(encoding="utf-8")))
+    found, expected = job(spark, data_dir), run_sql(data_dir, sql_file(job).read_text(encoding="utf-8"))
+    assert found.columns == expected.column_names
+    assert_same_rows(found, expected)
 
 
 def test_every_sql_file_belongs_to_a_job():

@@ -28,7 +28,8 @@ def many(spark):
     """A third of the rows share one score, and a few scores are wild."""
     rng = np.random.default_rng(0)
     labels = rng.integers(0, 2, 4000)
-    scores = np.where(rng.random(4000) < 1 / 3, 0.5, rng.normal(labels).round(3) * rng.choice([1, 1e9], 4000, p=[0.99, 0.01]))
+    is_tied = rng.random(4000) < 1 / 3
+    scores = np.where(is_tied, 0.5, rng.normal(labels).round(3) * rng.choice([1, 1e9], 4000, p=[0.99, 0.01]))
     return scores, labels, small_table(spark, [("m", *row) for row in zip(scores.tolist(), labels.tolist())], SCORED)
 
 
@@ -71,5 +72,6 @@ def test_bootstrap_interval_matches_theory_and_repeats(many, monkeypatch):
     error = math.sqrt(sum(wins.mean(axis=axis).var(ddof=1) / wins.shape[1 - axis] for axis in (0, 1)))
     found = estimates.bootstrap_auc(frame, "label", "probability").first()
     assert found.auc == pytest.approx(wins.mean(), abs=1e-12)
-    assert [found.auc_low, found.auc_high] == pytest.approx(wins.mean() + np.array([-1.96, 1.96]) * error, abs=0.7 * error)
+    in_theory = wins.mean() + np.array([-1.96, 1.96]) * error
+    assert [found.auc_low, found.auc_high] == pytest.approx(in_theory, abs=0.7 * error)
     assert estimates.bootstrap_auc(frame.repartition(3), "label", "probability").first() == found

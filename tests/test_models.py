@@ -52,9 +52,10 @@ def test_a_small_active_set_reaches_the_same_optimum(spark, odd_dir, monkeypatch
 
 
 def test_notes_without_useful_words_give_the_base_rate(spark):
-    notes = small_table(spark, [(1, 1, None), (2, 0, ""), (3, 0, "once"), (4, 0, "x")], "id int, label int, note string")
+    texts = [(1, 1, None), (2, 0, ""), (3, 0, "once"), (4, 0, "x")]
+    notes = small_table(spark, texts, "id int, label int, note string")
     model = TextModel.from_table(fit_text_model(notes, "id", "note", "label", []))
-    assert_allclose(to_pandas(model.score(notes, ["id"], "note")).probability, [0.25] * 4)
+    assert_allclose(to_pandas(model.score(notes, "note")).probability, [0.25] * 4)
 
 
 def test_lstm_gradient_matches_finite_differences():

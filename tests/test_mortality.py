@@ -4,7 +4,7 @@ import logging
 
 import numpy as np
 import pytest
-from numpy.testing import assert_allclose
+from numpy.testing import assert_allclose, assert_array_equal
 
 from tests import brute_force, odd_records
 from tests.support import assert_same_rows, query, rows, stopped_at, stored_files, to_pandas
@@ -103,8 +103,9 @@ def test_cross_validation(spark, data_dir):
     ],
 )
 def test_a_broken_weights_table_is_refused(spark, odd_dir, weights, error, message):
+    stays = read_table(spark, odd_dir, "adult_icu")
     with pytest.raises(error, match=message):
-        tabular.score_stays(read_table(spark, odd_dir, "adult_icu"), small_table(spark, weights, "feature string, weight double"))
+        tabular.score_stays(stays, small_table(spark, weights, "feature string, weight double"))
 
 
 def test_extreme_margins_give_certainty(spark):
@@ -133,7 +134,8 @@ def test_note_model_scores_and_reports(spark, data_dir, tmp_path):
     assert_allclose(found.probability, exact.probability(test.chartext), rtol=1e-3)
     assert found.probability.groupby(test.chartext.fillna("")).nunique().max() == 1
     ranking = to_pandas(spark.read.parquet(f"{tmp_path}/text/ranking"), "risk_group", "rank")
-    for group, key in {"high_risk": -exact.weights, "low_risk": exact.weights, "no_effect": exact.weights.abs()}.items():
+    orders = {"high_risk": -exact.weights, "low_risk": exact.weights, "no_effect": exact.weights.abs()}
+    for group, key in orders.items():
         assert list(ranking.term[group]) == list(key.sort_values(kind="stable").index[:5])
     assert spark.read.parquet(f"{tmp_path}/text/metrics").first().auc == pytest.approx(
         brute_force.auc(found.probability, test.mort_icu)
@@ -142,7 +144,8 @@ def test_note_model_scores_and_reports(spark, data_dir, tmp_path):
 
 def test_views_of_the_note_model(spark, odd_dir):
     exact = brute_force.NoteModel(odd_dir)
-    assert list(to_pandas(text.selected_words(spark, odd_dir), "term").index) == list(exact.weights[exact.weights != 0].index)
+    selected = to_pandas(text.selected_words(spark, odd_dir), "term")
+    assert list(selected.index) == list(exact.weights[exact.weights != 0].index)
     ranking = to_pandas(text.risk_word_ranking(spark, odd_dir), "risk_group", "rank")
     assert_allclose(ranking.weight["low_risk"], exact.weights.nsmallest(5), atol=2e-3)
     labels = to_pandas(text.note_risk_labels(spark, odd_dir), "note_id")
@@ -155,7 +158,7 @@ def test_ensemble(spark, data_dir, tmp_path):
     pairs = test.reset_index().merge(note_model.notes.reset_index(), "left", "icustay_id")
     pairs = pairs.sort_values(["icustay_id", "note_id"])
     found = to_pandas(study.ensemble_risk_model(spark, data_dir, tmp_path)).sort_values(["icustay_id", "note_id"])
-    assert_allclose(found[["icustay_id", "note_id", "mort_icu"]], pairs[["icustay_id", "note_id", "mort_icu_x"]], rtol=0)
+    assert_array_equal(found[["icustay_id", "note_id", "mort_icu"]], pairs[["icustay_id", "note_id", "mort_icu_x"]])
     assert_allclose(found.p_tabular, pairs.p_tabular, rtol=1e-5)
     assert_allclose(found.p_text, note_model.probability(pairs.chartext.fillna("")), rtol=1e-3)
     assert list(found.probability) == list((found.p_tabular + found.p_text) / 2)
@@ -184,12 +187,16 @@ def test_a_stopped_study_resumes_and_ends_like_an_unbroken_one(spark, odd_dir, t
     assert_same_rows(report, study.mortality_study_run(spark, odd_dir, tmp_path))
     assert stored_files(tmp_path) == after
 
-    n_train = {"tabular": (brute_force.usable_stays(odd_dir).train == 1).sum(), "text": len(brute_force.NoteModel(odd_dir).y)}
+    n_train = {
+        "tabular": (brute_force.usable_stays(odd_dir).train == 1).sum(),
+        "text": len(brute_force.NoteModel(odd_dir).y),
+    }
     expected = []
     for name in ("tabular", "text", "ensemble"):
         p = to_pandas(spark.read.parquet(f"{tmp_path}/{name}/predictions"))
         accuracy = ((p.probability > 0.5) == p.mort_icu).mean() if name in n_train else None
-        expected.append((name, n_train.get(name), len(p), p.mort_icu.sum(), brute_force.auc(p.probability, p.mort_icu), accuracy))
+        auc = brute_force.auc(p.probability, p.mort_icu)
+        expected.append((name, n_train.get(name), len(p), p.mort_icu.sum(), auc, accuracy))
     assert_same_rows(report, expected)
 
 

@@ -61,8 +61,10 @@ def test_the_feature_matrix_takes_two_shuffles_and_no_python(spark, sample_dir,
     assert "charttime" not in plan and "Python" not in plan
 
 
-@pytest.mark.parametrize("job", [vectors.bag_of_words, vectors.note_top_terms, profiles.approx_frequent_terms])
-def test_notes_are_tokenised_once_and_shuffled_once(spark, sample_dir, plan_of, job):
+@pytest.mark.parametrize(
+    ("job", "shuffles"), [(vectors.bag_of_words, 0), (vectors.note_top_terms, 1), (profiles.approx_frequent_terms, 0)]
+)
+def test_notes_are_tokenised_once_and_shuffled_at_most_once(spark, sample_dir, plan_of, job, shuffles):
     plan = plan_of(job(spark, sample_dir))
     assert plan.count("regexp_extract_all") == 1
-    assert plan.count("hashpartitioning") <= 1
+    assert plan.count("hashpartitioning") == shuffles

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+from datetime import datetime
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -48,8 +49,10 @@ def test_notes_survive_gzip_csv(spark, odd_dir, tmp_path, ending):
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_awkward_texts_come_back_identical(spark, tmp_path, ending):
     # Deliberately awkward texts, made up for this test.
-    texts = ['"', '""', '","', '\\"', "\r", "\r\n", "a\n1,2,3,4,b", ' "a" ', "NA ", "a\0b", "﻿a", "long, " * 200_000]
-    lines = [("note_id", "icustay_id", "train", "mort_icu", "chartext"), *((i, 1, 1, 1, t) for i, t in enumerate(texts))]
+    texts = ['"', '""', '","', '\\"', "\r", "\r\n", "a\n1,2,3,4,b", ' "a" ', "NA ", "a\0b", "\ufeffa"]
+    texts.append("long, " * 200_000)
+    header = ("note_id", "icustay_id", "train", "mort_icu", "chartext")
+    lines = [header, *((i, 1, 1, 1, text) for i, text in enumerate(texts))]
     write_csv(tmp_path / "adult_notes.csv.gz", lines, ending)
     assert rows(read_table(spark, tmp_path, "adult_notes")) == lines[1:]
 
@@ -58,7 +61,8 @@ def test_readings_are_stored_by_item_or_quarantined(spark, odd_dir, tmp_path):
     charts = export(odd_dir, "hypertension_charts", tmp_path / "in/hypertension_charts.csv.gz")
     export(odd_dir, "hypertension_patients", tmp_path / "in/hypertension_patients.gz", "\r\n")
     for _ in range(2):
-        assert_same_rows(load_chart_extracts(spark, tmp_path / "in", tmp_path / "out"), load_chart_extracts(spark, odd_dir))
+        loaded = load_chart_extracts(spark, tmp_path / "in", tmp_path / "out")
+        assert_same_rows(loaded, load_chart_extracts(spark, odd_dir))
     assert (tmp_path / "out/readings/itemid=220045").is_dir()
     assert spark.read.parquet(f"{tmp_path}/out/quarantine").count() == sum(None in row[:2] for row in charts)
     assert_same_rows(vital_feature_matrix(spark, tmp_path / "in"), vital_feature_matrix(spark, odd_dir))
@@ -104,6 +108,13 @@ def test_parquet_is_checked_against_the_declared_schema(spark, tmp_path):
         read_table(spark, tmp_path, "adult_icu")
 
 
+def test_times_stored_as_instants_do_not_move_with_the_session(spark, tmp_path):
+    born = pa.array([datetime(2150, 1, 1)], pa.timestamp("us", "UTC"))
+    patients = pa.table({"subject_id": [1], "gender": ["F"], "dob": born, "dod": born})
+    pq.write_table(patients, tmp_path / "patients.parquet")
+    assert read_table(spark, tmp_path, "patients").first().dob == datetime(2150, 1, 1)
+
+
 def test_publishing_again_replaces_the_tables(spark, odd_dir, empty_dir, tmp_path):
     assert {row[2:] for row in rows(record_tables_load(spark, empty_dir, "ward"))} == {(0, 0, 0)}
     for _ in range(2):

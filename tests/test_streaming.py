@@ -87,7 +87,8 @@ def test_hourly_vitals(spark, odd_dir, stream, restarted, tmp_path):
                         min(valuenum) AS min_value, max(valuenum) AS max_value, avg(valuenum) AS mean_value
                  {usable.format(late=False)} GROUP BY ALL"""
     assert_same_rows(restarted(readings.track_hourly_vitals, stream("chartevents")), run_sql(odd_dir, hourly))
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/output/late").drop("batch"), run_sql(odd_dir, usable.format(late=True)))
+    set_aside = spark.read.parquet(f"{tmp_path}/output/late").drop("batch")
+    assert_same_rows(set_aside, run_sql(odd_dir, usable.format(late=True)))
 
 
 def test_late_readings_take_their_place_in_a_series(spark, odd_dir, stream, restarted):

@@ -10,7 +10,8 @@ from tests import brute_force, odd_records
 from tests.support import assert_same_rows, query, rows, stopped_at, stored_files, to_pandas
 from wardlens.models import topics as topic_models
 from wardlens.models.topic_inference import digamma
-from wardlens.models.topics import Corpus, TopicModel
+from wardlens.models.topic_training import Corpus
+from wardlens.models.topics import TopicModel
 from wardlens.operators.ranking import top_terms
 from wardlens.plans.topics import mixtures, study
 from wardlens.session import small_table
@@ -34,7 +35,8 @@ def planted(spark):
 
 
 def test_digamma():
-    assert_allclose(digamma(np.array([0.01, 0.5, 1.0, 100.0])), [-100.5608855, -1.9635100, -0.5772157, 4.6001619], atol=1e-6)
+    known = {0.01: -100.5608855, 0.5: -1.9635100, 1.0: -0.5772157, 100.0: 4.6001619}
+    assert_allclose(digamma(np.array(list(known))), list(known.values()), atol=1e-6)
 
 
 def test_planted_topics_are_recovered(spark, planted):
@@ -136,7 +138,8 @@ def test_risk_from_topic_shares(spark, odd_dir, make_input, tmp_path):
     exact = brute_force.Ridge(found[found.train == 1], names, [], "mort_icu", 1.0)
     assert_allclose(found.probability, exact.probability(found), rtol=1e-6)
     test = found[found.train == 0]
-    assert spark.read.parquet(f"{tmp_path}/metrics").first().auc == pytest.approx(brute_force.auc(test.probability, test.mort_icu))
+    metrics = spark.read.parquet(f"{tmp_path}/metrics").first()
+    assert metrics.auc == pytest.approx(brute_force.auc(test.probability, test.mort_icu))
 
     tables = odd_records.tables()
     tables["adult_notes"] = [note if note[2] == 1 else (*note[:4], "leaked words") for note in tables["adult_notes"]]
@@ -146,7 +149,7 @@ def test_risk_from_topic_shares(spark, odd_dir, make_input, tmp_path):
 
 def test_topics_explain_the_notes_better_than_word_shares(spark, large_sample_dir, tmp_path):
     tokens = note_tokens(large_sample_dir)
-    matrix = to_pandas(mixtures.lda_fit(spark, large_sample_dir, tmp_path)).pivot(index="term", columns="topic", values="weight")
+    matrix = to_pandas(mixtures.lda_fit(spark, large_sample_dir, tmp_path), "term", "topic").weight.unstack()
     notes = to_pandas(mixtures.note_topic_mixtures(spark, large_sample_dir, tmp_path), "note_id").dropna()
     weights, totals = matrix.to_numpy(), np.array(list(Counter(tokens.explode().dropna()).values()))
     under_topics = sum(np.log(weights[matrix.index.get_indexer(tokens[i])] @ m).sum() for i, m in notes.mixture.items())
@@ -161,5 +164,6 @@ def test_related_words_gather_around_their_keyword(spark, large_sample_dir):
     lists = to_pandas(study.keyword_related_words(spark, large_sample_dir), "keyword", "rank")
     for keyword in study.KEYWORDS:
         own = [document for document in documents if keyword in document]
-        commoner = [sum(word in d for d in own) / len(own) > overall[word] / len(documents) for word in lists.word[keyword]]
+        nearby = Counter(word for document in own for word in document)
+        commoner = [nearby[word] / len(own) > overall[word] / len(documents) for word in lists.word[keyword]]
         assert sum(commoner) >= 35

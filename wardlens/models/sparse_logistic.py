@@ -99,10 +99,11 @@ class SparseRegression:
 
         Spark SQL has no function that builds a sparse vector, but reads one from Parquet in this layout.
         """
-        entry = F.when(F.col("index").isNotNull(), F.struct("index", "value"))
+        values = F.collect_list(F.when(F.col("index").isNotNull(), F.col("value")))
+        pairs = F.arrays_zip(F.collect_list("index").alias("index"), values.alias("value"))
         documents = self.entries.join(active, "term", "left").groupBy(self.key, self.label).agg(
             F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("length"),
-            F.sort_array(F.collect_list(entry)).alias("features"),
+            F.sort_array(pairs).alias("features"),
         )
         vector = F.struct(
             F.lit(0).cast("tinyint").alias("type"),

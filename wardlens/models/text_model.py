@@ -29,10 +29,9 @@ def fit_text_model(
     """
     classes = [F.count_if(F.col(label) == 1).alias("n_positive"), F.count_if(F.col(label) == 0).alias("n_negative")]
     n_documents, n_positive, n_negative = training.agg(F.count("*"), *classes).first()
-    columns = [key, label, risk_terms(text, stop_words).alias("tokens")]
-    terms = work_table(with_idf(document_frequencies(training.select(columns), *classes), n_documents))
-    labelled = training.where(is_binary(label)).repartition(key).select(columns)
-    counts = Vocabulary(terms).attach(term_counts(labelled, [key]), ["idf"], how="left")
+    documents = training.select(key, label, risk_terms(text, stop_words).alias("tokens"))
+    terms = work_table(with_idf(document_frequencies(documents, *classes), n_documents))
+    counts = Vocabulary(terms).attach(term_counts(documents.where(is_binary(label))), ["idf"], how="left")
     entries = counts.select(key, label, "term", (F.col("term_count") * F.col("idf")).alias("value"))
     fit = SparseRegression(entries, key, label, n_positive, n_negative, strength).fit(terms)
     summary = small_table(
@@ -68,11 +67,14 @@ class TextModel:
         """Whether there are weights to score with."""
         return self.intercept is not None
 
-    def score(self, rows: DataFrame, keys: Sequence[str], text: str, name: str = "probability") -> DataFrame:
-        """Replace the column ``text`` by the modelled probability. Equal texts score exactly alike."""
+    def score(self, rows: DataFrame, text: str, name: str = "probability") -> DataFrame:
+        """Replace ``text`` by the modelled probability; the other columns must tell the rows apart.
+
+        Equal texts score exactly alike.
+        """
         carried = [column for column in rows.columns if column != text]
-        documents = rows.repartition(*keys).select(*carried, risk_terms(text, self.stop_words).alias("tokens"))
-        counts = self.vocabulary.attach(term_counts(documents, keys), ["idf", "weight"], how="left")
+        documents = rows.select(*carried, risk_terms(text, self.stop_words).alias("tokens"))
+        counts = self.vocabulary.attach(term_counts(documents), ["idf", "weight"], how="left")
         entry = F.col("term_count") * F.col("idf")
         from_words = F.try_divide(order_free_sum(entry * F.col("weight")), F.sqrt(order_free_sum(entry * entry)))
         margin = F.lit(self.intercept).cast("double") + F.coalesce(from_words, F.lit(0.0))

@@ -1,21 +1,13 @@
-"""Latent Dirichlet allocation by online variational inference (Hoffman et al., 2010), held in tables.
-
-MLlib's LDA keeps the dense topic-term matrix in one process, samples its batches with replacement and
-cannot continue a stored model. Here the matrix is a table with one row per term. Documents are dealt
-into blocks, each block is given the rows of just its own terms, and what the blocks learn is summed
-by term. So the vocabulary needs no pruning, every document is read exactly once, and later documents
-can bring new words. Models with different topic counts are fitted side by side in the same pass.
+"""Latent Dirichlet allocation models, held as a table with one row per term, and what can be asked of them.
 
 *Documents* are rows with a unique key and an array column ``tokens``.
 """
 
 from __future__ import annotations
 
-import hashlib
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,32 +17,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlens.functions.arrays import from_matrix, to_matrix
-from wardlens.models.topic_inference import Bags, infer, prior_evidence
+from wardlens.models.topic_inference import Bags, infer
 from wardlens.operators.ranking import top_terms
 from wardlens.operators.terms import each_term
-from wardlens.session import checkpoint, small_table
-from wardlens.sources.results import Results, work_table
-
-# A pass makes one update per 2,000 documents; beyond MAX_UPDATES the batches grow instead.
-DOCUMENTS_PER_UPDATE = 2000
-MAX_UPDATES = 8
-LEARNING_DECAY = 0.5
-TRAINING_ITERATIONS = 20
+from wardlens.session import small_table
+from wardlens.sources.results import Results
+
 INFERENCE_ITERATIONS = 50
 MIN_BLOCK_TOKENS = 20_000
 MAX_BLOCK_TOKENS = 2_000_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
-_MIN_PRIOR = 1e-4
-_NEGLIGIBLE_COUNT = 1e-6
-# The first update leaves this much of the starting noise, so that topics nobody uses yet still differ.
-_KEPT_FROM_START = 0.01
-# Sums over all terms travel in the same table as the terms, under names that no token can have.
-_SUMS = _NUMERATOR, _DENOMINATOR, _TOTALS, _SIZE = (" prior numerator", " prior denominator", " totals", " size")
-_TERMS_SCHEMA = "term string, counts array<float>"
-_TOPICS_SCHEMA = (
-    "num_topics int, topic int, total double, prior double, "
-    "seed long, n_terms long, n_bytes long, n_documents long, updates int"
+TERMS_SCHEMA = "term string, counts array<float>"
+_MODEL_FIELDS = ("seed", "n_terms", "term_bytes", "n_documents", "updates")
+_TOPICS_SCHEMA = "num_topics int, topic int, total double, prior double, " + ", ".join(
+    f"{name} long" for name in _MODEL_FIELDS
 )
 
 
@@ -63,10 +44,15 @@ class Topics:
     prior: np.ndarray
     seed: int
     n_terms: int = 0
-    n_bytes: int = 0
+    term_bytes: int = 0
     n_documents: int = 0
     updates: int = 0
 
+    @property
+    def n_bytes(self) -> int:
+        """The size of the table of terms and counts."""
+        return self.term_bytes + self.n_terms * 4 * len(self.prior)
+
     def spans(self) -> dict[int, slice]:
         """Where each model's topics lie."""
         return {size: slice(end - size, end) for size, end in zip(self.sizes, np.cumsum(self.sizes).tolist())}
@@ -81,13 +67,6 @@ class Topics:
         added = 1 / self.labels()[0]
         return added, self.totals + added * max(self.n_terms, 1)
 
-    def starting_counts(self, terms: pa.Array) -> np.ndarray:
-        """Nearly flat topics, told apart by a little noise that depends only on the term and the seed."""
-        widest = max(self.sizes)
-        digests = b"".join(hashlib.shake_128(f"{self.seed} {t}".encode()).digest(widest) for t in terms.to_pylist())
-        noise = np.frombuffer(digests, np.uint8).reshape(-1, widest) / 255
-        return 0.85 + 0.3 * noise[:, self.labels()[1]]
-
     def probabilities(self, counts: pa.Array) -> np.ndarray:
         """Each term's probability in each topic, from its counts."""
         added, totals = self.smoothing()
@@ -106,7 +85,7 @@ class TopicModel:
         """Models of the given topic counts that have seen no document."""
         sizes = tuple(sorted(set(sizes)))
         topics = Topics(sizes, np.zeros(sum(sizes)), 1 / np.repeat(sizes, sizes), seed)
-        return cls(small_table(spark, [], _TERMS_SCHEMA), topics)
+        return cls(small_table(spark, [], TERMS_SCHEMA), topics)
 
     @classmethod
     def load(cls, folder: Results) -> TopicModel | None:
@@ -116,14 +95,15 @@ class TopicModel:
         rows = sorted(folder.read("topics", StructType.fromDDL(_TOPICS_SCHEMA)).collect())
         sizes = tuple(row.num_topics for row in rows if row.topic == 0)
         totals, prior = np.array([(row.total, row.prior) for row in rows]).T
-        return cls(folder.read("terms", StructType.fromDDL(_TERMS_SCHEMA)), Topics(sizes, totals, prior, *rows[0][4:]))
+        topics = Topics(sizes, totals, prior, **{name: rows[0][name] for name in _MODEL_FIELDS})
+        return cls(folder.read("terms", StructType.fromDDL(TERMS_SCHEMA)), topics)
 
     def save(self, folder: Results) -> TopicModel:
         """Store the model with its vocabulary, and return the stored copy."""
         t = self.topics
         terms = folder.store("terms", self.terms)
         per_topic = zip(*(values.tolist() for values in (*t.labels(), t.totals, t.prior)))
-        rows = [(*values, t.seed, t.n_terms, t.n_bytes, t.n_documents, t.updates) for values in per_topic]
+        rows = [(*values, *(getattr(t, name) for name in _MODEL_FIELDS)) for values in per_topic]
         folder.store("topics", small_table(folder.spark, rows, _TOPICS_SCHEMA))
         return replace(self, terms=terms)
 
@@ -133,37 +113,6 @@ class TopicModel:
         terms = self.terms.withColumn("counts", F.slice("counts", span.start + 1, size))
         return TopicModel(terms, replace(t, sizes=(size,), totals=t.totals[span], prior=t.prior[span]))
 
-    def update(self, batch: DataFrame, key: str, n_documents: int, n_tokens: int, corpus_size: int) -> TopicModel:
-        """Move toward the topics of a corpus of ``corpus_size`` documents that are all like this batch."""
-        topics = self.topics
-        if n_tokens == 0:
-            return replace(self, topics=replace(topics, n_documents=topics.n_documents + n_documents))
-        rate = (1 + topics.updates) ** -LEARNING_DECAY
-        gain = rate * corpus_size / n_documents
-        learn = partial(_learn, topics, gain)
-        learned = self._per_block(batch.select(key, "tokens"), key, n_documents + n_tokens, learn, _TERMS_SCHEMA)
-        merged = checkpoint(
-            learned.withColumn("factor", F.lit(1.0))
-            .union(self.terms.withColumn("factor", F.lit(1 - rate)))
-            .repartition("term")
-            .sortWithinPartitions("term")
-            .mapInArrow(lambda batches: _merge(topics, batches), _TERMS_SCHEMA)
-        )
-        is_sum = F.col("term").isin(*_SUMS)
-        found = merged.where(is_sum).collect()
-        numerator, denominator, totals, n_terms = (
-            np.sum([row.counts for row in found if row.term == name], axis=0) for name in _SUMS
-        )
-        updated = replace(
-            topics,
-            totals=totals,
-            prior=np.maximum(topics.prior * (1 - rate + rate * numerator / denominator), _MIN_PRIOR),
-            n_terms=int(n_terms[0]),
-            n_documents=topics.n_documents + n_documents,
-            updates=topics.updates + 1,
-        )
-        return TopicModel(merged.where(~is_sum), updated)
-
     def weights(self) -> DataFrame:
         """The topic-term matrix: ``weight`` and ``prior`` per ``num_topics``, ``topic`` and ``term``."""
         t = self.topics
@@ -211,9 +160,11 @@ class TopicModel:
 
         load = documents.agg(F.sum(F.size("tokens") + 1)).first()[0] or 0
         schema = StructType([*carried.schema, *StructType.fromDDL("mixture array<double>")])
-        return self._per_block(documents, key, load, describe, schema)
+        return self.per_block(documents, key, load, describe, schema)
 
-    def _per_block(self, documents: DataFrame, key: str, load: int, work: Callable, schema: StructType | str) -> DataFrame:
+    def per_block(
+        self, documents: DataFrame, key: str, load: int, work: Callable, schema: StructType | str
+    ) -> DataFrame:
         """Call ``work(block, terms, counts)`` with each block's sorted terms and their counts, null if new.
 
         ``load`` is the number of documents and tokens. A model that fits ``MAX_BROADCAST_BYTES`` is
@@ -237,86 +188,3 @@ class TopicModel:
             return blocks.applyInArrow(lambda block: call(block, whole.value), schema)
         wanted = each_term(documents, "tokens", block_number.alias("_block")).distinct()
         return blocks.cogroup(in_blocks(wanted.join(self.terms, "term"))).applyInArrow(call, schema)
-
-
-@dataclass(frozen=True)
-class Corpus:
-    """Stored documents, dealt at random into the batches of one pass."""
-
-    documents: DataFrame
-    key: str
-    n_documents: int
-    seed: int
-
-    @classmethod
-    def of(cls, documents: DataFrame, key: str, seed: int) -> Corpus:
-        """Tokenise once, into one folder per batch."""
-        n_documents = documents.count()
-        n_batches = min(max(1, math.ceil(n_documents / DOCUMENTS_PER_UPDATE)), MAX_UPDATES)
-        dealt = documents.withColumns({
-            "n_tokens": F.size("tokens"),
-            "batch": F.pmod(F.xxhash64(F.lit(seed), key), n_batches).cast("int"),
-        })
-        return cls(work_table(dealt, ["batch"]), key, n_documents, seed)
-
-    def fit(self, sizes: Sequence[int], passes: int = 1) -> TopicModel:
-        """Fit one model per topic count. Each pass reads every document once."""
-        batches = sorted(self.documents.groupBy("batch").agg(F.count("*"), F.sum("n_tokens")).collect())
-        model = TopicModel.untrained(self.documents.sparkSession, sizes, self.seed)
-        for batch, n_documents, n_tokens in batches * passes:
-            rows = self.documents.where(F.col("batch") == batch)
-            model = model.update(rows, self.key, n_documents, n_tokens, self.n_documents)
-        return model
-
-
-def _learn(topics: Topics, gain: float, block: pa.Table, terms: pa.Array, counts: pa.Array) -> pa.Table:
-    """One block's expected counts per term and topic times ``gain``, then its evidence about the prior."""
-    weights = (topics.probabilities(counts) if topics.updates else topics.starting_counts(terms)).astype(np.float32)
-    bags = Bags.of(block["tokens"], terms)
-    learned = np.zeros((len(terms) + 2, len(topics.prior)))
-    assigned, (numerator, denominator) = learned[:-2], learned[-2:]
-    for span in topics.spans().values():
-        shares = infer(bags, weights[:, span], topics.prior[span], TRAINING_ITERATIONS, assigned[:, span])
-        numerator[span], denominator[span] = prior_evidence(shares[bags.lengths > 0], topics.prior[span])
-    assigned *= gain
-    # Most of a term's counts are vanishingly small. As zeros they compress to nothing.
-    assigned[assigned < _NEGLIGIBLE_COUNT] = 0
-    return pa.table(_rows([*terms.to_pylist(), _NUMERATOR, _DENOMINATOR], learned))
-
-
-def _merge(topics: Topics, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One partition of the new model, followed by its topic totals and its size."""
-    totals, size = np.zeros(len(topics.prior)), np.zeros(2)
-    for terms, counts in _sum_by_term(batches):
-        is_term = ~np.isin(terms, _SUMS)
-        names = pa.array(terms[is_term], pa.string())
-        if topics.updates == 0:
-            counts[is_term] += _KEPT_FROM_START * topics.starting_counts(names)
-        counts = counts.astype(np.float32)
-        totals += counts[is_term].sum(axis=0, dtype=float)
-        size += len(names), names.nbytes + counts[is_term].nbytes
-        yield _rows(terms, counts)
-    for name, values in ((_TOTALS, totals), (_SIZE, size)):
-        # A second row holds what single precision drops from the first.
-        yield _rows([name, name], np.array([values, values - values.astype(np.float32)]))
-
-
-def _sum_by_term(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Sum ``counts * factor`` over rows sorted by term, which Spark SQL cannot do for whole arrays."""
-    last = None
-    for batch in batches:
-        terms = batch["term"].to_numpy(zero_copy_only=False)
-        counts = to_matrix(batch["counts"], len(batch["counts"][0])) * batch["factor"].to_numpy()[:, None]
-        if last is not None:
-            terms, counts = np.concatenate([last[0], terms]), np.vstack([last[1], counts])
-        starts = np.flatnonzero(np.append(True, terms[1:] != terms[:-1]))
-        terms, sums = terms[starts], np.add.reduceat(counts, starts)
-        # A batch's last term may go on in the next batch.
-        last = terms[-1:], sums[-1:]
-        yield terms[:-1], sums[:-1]
-    if last is not None:
-        yield last
-
-
-def _rows(terms: Sequence[str], counts: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"term": pa.array(terms, pa.string()), "counts": from_matrix(counts.astype(np.float32))})

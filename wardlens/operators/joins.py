@@ -77,6 +77,10 @@ def fanout_join(left: DataFrame, right: DataFrame, key: str, ids: tuple[str, str
         )
         .where(F.col("_left") * F.col("_right") > 1)
     )
+    if grid.isEmpty():
+        return left.join(right, key)
+    # A fixed number of partitions, or Spark would put the tiles, whose inputs are small, back together.
+    tile, n_partitions = [key, "_left", "_right"], int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def tiled(side: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
         return (
@@ -84,10 +88,11 @@ def fanout_join(left: DataFrame, right: DataFrame, key: str, ids: tuple[str, str
             .fillna(1, [own, other])
             .withColumn(own, F.pmod(F.xxhash64(row_id), own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(n_partitions, *tile)
         )
 
     left, right = tiled(left, ids[0], "_left", "_right"), tiled(right, ids[1], "_right", "_left")
-    return left.join(right, [key, "_left", "_right"]).drop("_left", "_right")
+    return left.join(right, tile).drop("_left", "_right")
 
 
 def first_day_join(periods: DataFrame, events: DataFrame, key: str, start: str, time: str) -> DataFrame:

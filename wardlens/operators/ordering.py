@@ -17,7 +17,7 @@ from wardlens.operators.joins import large_groups
 from wardlens.session import checkpoint
 
 BLOCK = "_block"
-MAX_UNCUT_ROWS = 50_000
+MAX_UNCUT_ROWS = 10_000
 
 # The block of the groups that are known to be small, and so have nothing to carry.
 _UNCUT = -1

@@ -27,18 +27,22 @@ def each_term(documents: DataFrame, terms: Column | str, *carried: Column | str)
     return documents.select(*carried, F.explode_outer(terms).alias("term")).where(F.col("term").isNotNull())
 
 
-def term_counts(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``term_count`` per document and ``term``. An empty document keeps one row, with a null term.
+def term_counts(documents: DataFrame) -> DataFrame:
+    """``term_count`` per document and ``term``. An empty document keeps one row, with both null.
 
-    The result is partitioned by ``keys``, so later work per document needs no further shuffle. Texts that
-    were partitioned that way before they were tokenised are not shuffled again.
+    Nothing is shuffled: each document sorts its own tokens and measures the runs of equal ones.
     """
     carried = [name for name in documents.columns if name != "tokens"]
+    run_ends = "filter(transform(tokens, (token, i) -> i + 1), i -> NOT tokens[i - 1] <=> get(tokens, i))"
     return (
-        documents.repartition(*keys)
-        .select(*carried, F.explode_outer("tokens").alias("term"))
-        .groupBy(*carried, "term")
-        .agg(F.count("*").alias("term_count"))
+        documents.withColumn("tokens", F.sort_array("tokens"))
+        .withColumn("_ends", F.expr(run_ends))
+        .select("*", F.posexplode_outer("_ends").alias("_run", "_end"))
+        .select(
+            *carried,
+            F.expr("get(tokens, _end - 1)").alias("term"),
+            F.expr("bigint(_end - coalesce(get(_ends, _run - 1), 0))").alias("term_count"),
+        )
     )
 
 
@@ -49,17 +53,10 @@ def document_frequencies(documents: DataFrame, *further: Column) -> DataFrame:
 
 
 def term_frequencies(documents: DataFrame, *further: Column) -> DataFrame:
-    """``doc_freq`` and ``total_count`` of every term, and ``further`` minima or maxima.
-
-    Each document lists its distinct tokens and then all of them. That makes this a single aggregation,
-    which shuffles only per-task totals and also runs on a stream.
-    """
-    listings = F.posexplode_outer(F.array(F.array_distinct("tokens"), "tokens")).alias("_listing", "_terms")
-    terms = each_term(documents.select("*", listings), "_terms", "*")
-    return terms.groupBy("term").agg(
-        F.count_if(F.col("_listing") == 0).alias("doc_freq"),
-        F.count_if(F.col("_listing") == 1).alias("total_count"),
-        *further,
+    """``doc_freq`` and ``total_count`` of every term, and ``further`` aggregates over its documents."""
+    counts = term_counts(documents).where(F.col("term").isNotNull())
+    return counts.groupBy("term").agg(
+        F.count("*").alias("doc_freq"), F.sum("term_count").alias("total_count"), *further
     )
 
 

@@ -91,7 +91,9 @@ class SequenceStudy:
         """Store ``roc``, ``metrics`` and ``cohort``, and sum up each vital sign."""
         vitals = list(VITALS.values())
         cohort = self._cohort()
-        metrics = store_evaluation(self.results, self.predictions, "vital", vitals, LABEL, CUTOFF, cohort=lambda: cohort)
+        metrics = store_evaluation(
+            self.results, self.predictions, "vital", vitals, LABEL, CUTOFF, cohort=lambda: cohort
+        )
         is_tested = F.col("status") == "test"
         sizes = self.results.read("cohort", cohort.schema).groupBy("vital").agg(
             F.sum(F.when(F.col("status") == "train", F.col("n_series"))).alias("n_train"),

@@ -17,8 +17,15 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     jobs = {}
     for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
         for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-            signature = inspect.signature(function)
-            is_job = list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"
-            if is_job and function.__module__ == found.name and not name.startswith(("_", "read_")):
+            if function.__module__ == found.name and _is_job(function):
                 jobs[name] = function
     return jobs
+
+
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    return (
+        list(signature.parameters)[:2] == ["spark", "data_dir"]
+        and signature.return_annotation == "DataFrame"
+        and not function.__name__.startswith(("_", "read_"))
+    )

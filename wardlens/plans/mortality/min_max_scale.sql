@@ -1,21 +1,18 @@
-WITH cells AS (
-    SELECT icustay_id, train, mort_icu, feature, CASE WHEN isfinite(raw) THEN raw END AS v
-    FROM adult_icu UNPIVOT INCLUDE NULLS (raw FOR feature IN (COLUMNS(* EXCLUDE (icustay_id, train, mort_icu))))
+WITH continuous AS (
+    SELECT COLUMNS(lambda name: NOT regexp_matches(name, '^(mort|first|adult|eth|admtype)_')) FROM adult_icu
 ),
-stats AS (
-    SELECT feature, count(v) FILTER (train = 1) AS n_values,
-           min(v) FILTER (train = 1) AS min_value, max(v) FILTER (train = 1) AS max_value,
-           avg(v) FILTER (train = 1) AS mean_value, stddev_samp(v) FILTER (train = 1) AS std_value,
-           count(*) FILTER (train = 1 AND v IS NULL) AS n_missing
-    FROM cells
-    WHERE NOT regexp_matches(feature, '^(first|adult|eth|admtype)_')
-    GROUP BY feature
+present AS (
+    SELECT if(isfinite(COLUMNS(*)::DOUBLE), COLUMNS(*), NULL) FROM continuous
 ),
 scaled AS (
-    SELECT icustay_id, feature, CASE WHEN min_value < max_value THEN (v - min_value) / (max_value - min_value) END AS v
-    FROM cells JOIN stats USING (feature)
+    SELECT icustay_id,
+           (COLUMNS(* EXCLUDE (icustay_id, train))
+            - min(COLUMNS(* EXCLUDE (icustay_id, train))) FILTER (train = 1) OVER ())
+           / nullif(max(COLUMNS(* EXCLUDE (icustay_id, train))) FILTER (train = 1) OVER ()
+                    - min(COLUMNS(* EXCLUDE (icustay_id, train))) FILTER (train = 1) OVER (), 0)
+    FROM present
 )
-SELECT *
-FROM (SELECT icustay_id, train, mort_icu, COLUMNS('^(first|adult|eth|admtype)_') FROM adult_icu)
-JOIN (PIVOT scaled ON feature USING first(v)) USING (icustay_id)
+SELECT icustay_id, train, mort_icu, scaled.age, COLUMNS('^(first|adult|eth|admtype)_'),
+       scaled.* EXCLUDE (icustay_id, age)
+FROM adult_icu JOIN scaled USING (icustay_id)
 WHERE train IN (0, 1)

@@ -89,7 +89,7 @@ class MortalityStudy:
             .select("icustay_id", LABEL, sigmoid(stay_model.margin()).alias("p_tabular"))
         )
         pairs = left_join_suffixed(stays, self.notes.drop("train"), "icustay_id")
-        return note_model.score(pairs, ["icustay_id", "note_id"], "chartext", "p_text").select(
+        return note_model.score(pairs, "chartext", "p_text").select(
             "icustay_id",
             "note_id",
             F.col(f"{LABEL}_x").alias(LABEL),

@@ -78,4 +78,4 @@ def _fit(notes: DataFrame, stop_words: Sequence[str]) -> DataFrame:
 
 
 def _predict(notes: DataFrame, model: TextModel) -> DataFrame:
-    return model.score(notes, ["note_id"], "chartext").withColumn("predicted", threshold_label(F.col("probability")))
+    return model.score(notes, "chartext").withColumn("predicted", threshold_label(F.col("probability")))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardlens.functions.splits import is_binary, is_train
 from wardlens.functions.text import risk_terms, topic_tokens
@@ -47,8 +46,9 @@ def tfidf_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 def tfidf_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test notes as unit-length TF-IDF vectors over the training vocabulary."""
+    # Texts are far smaller than their rows of terms, so it is they that are shuffled for the sum per note.
     documents = read_documents(spark, data_dir, risk_terms, by="note_id").where(is_binary("train"))
-    counts = term_counts(documents.select("note_id", "train", "tokens"), ["note_id"])
+    counts = term_counts(documents.select("note_id", "train", "tokens"))
     vectors = training_vocabulary(spark, data_dir).tfidf(counts, ["note_id"])
     return vectors.select("note_id", "term", "train", "weight")
 
@@ -69,5 +69,5 @@ def _training_terms(documents: DataFrame) -> DataFrame:
 
 
 def _encoded_notes(spark: SparkSession, data_dir: str, terms: Vocabulary) -> DataFrame:
-    documents = read_documents(spark, data_dir, topic_tokens, by="note_id").select("note_id", "tokens")
-    return terms.encode(term_counts(documents, ["note_id"])).select("note_id", "term_id", "term_count")
+    documents = read_documents(spark, data_dir, topic_tokens).select("note_id", "tokens")
+    return terms.encode(term_counts(documents)).select("note_id", "term_id", "term_count")

@@ -23,7 +23,9 @@ NUM_TOPICS = 20
 STRENGTH = 1.0
 
 
-def lda_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None, num_topics: int = NUM_TOPICS) -> DataFrame:
+def lda_fit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, num_topics: int = NUM_TOPICS
+) -> DataFrame:
     """Fit and store a topic model of all notes; return each term's probability and rank in each topic."""
     weights = TopicStudy.open(spark, data_dir, output_dir, [num_topics]).models.weights().drop("num_topics")
     ranked = Ordered.of(weights, ["topic"], [F.desc("weight"), "term"]).add(rank=position()).rows()

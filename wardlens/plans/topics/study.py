@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.text import topic_tokens
-from wardlens.models.topics import Corpus, TopicModel
+from wardlens.models.topic_training import Corpus
+from wardlens.models.topics import TopicModel
 from wardlens.operators.coherence import umass_coherence, with_model_coherence
 from wardlens.operators.ranking import best_by_score, keyword_topics, related_words
 from wardlens.plans.notes.cleaning import read_documents

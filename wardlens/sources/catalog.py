@@ -18,7 +18,8 @@ def publish_tables(spark: SparkSession, data_dir: str, tables: Iterable[str], na
     """Make each table readable as ``namespace.table``, replacing an earlier publication.
 
     All schemas are checked before anything is published. The names are views, so Parquet is not copied
-    and replacing one removes no data; CSV is first converted to Parquet in the shared folder.
+    and replacing one removes no data. Files that are CSV, or differ from the declared schema, are first
+    converted into the shared folder.
     """
     tables = list(tables)
     frames = run_together(spark, [partial(read_table, spark, data_dir, table) for table in tables])
@@ -27,13 +28,11 @@ def publish_tables(spark: SparkSession, data_dir: str, tables: Iterable[str], na
 
     def publish(table: str, frame: DataFrame) -> DataFrame:
         path = find_table(spark, data_dir, table)
-        if not path.endswith(".parquet"):
+        if not path.endswith(".parquet") or spark.read.parquet(path).dtypes != frame.dtypes:
             converted.store(table, frame)
             path = f"{converted.path}/{table}"
         name = f"{quoted(namespace)}.{table}"
-        columns = ", ".join(f"CAST({column} AS {kind}) AS {column}" for column, kind in frame.dtypes)
-        source = quoted(files.absolute(spark, path))
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.{source}")
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.{quoted(files.absolute(spark, path))}")
         return spark.table(name)
 
     return dict(zip(tables, run_together(spark, [partial(publish, *pair) for pair in zip(tables, frames)])))

@@ -3,7 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, DoubleType, IntegralType, NumericType, StructType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    IntegralType,
+    NumericType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from wardlens.sources import files
 from wardlens.sources.csv import read_csv
@@ -31,12 +40,16 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet as ``schema``. Numbers of another width are converted; other types are refused."""
+    """Read Parquet as ``schema``, refusing columns of another kind.
+
+    Numbers of another width are converted. Times that were stored as instants are read as their UTC time.
+    """
     frame = spark.read.parquet(path)
     if frame.schema.simpleString() == schema.simpleString():
         return frame
     require_columns(frame.columns, schema.names, path)
     found = {field.name.lower(): field.dataType for field in frame.schema}
+    found = {name: TimestampNTZType() if kind == TimestampType() else kind for name, kind in found.items()}
     wrong = [
         f"{field.name} is {found[field.name].simpleString()}, not {field.dataType.simpleString()}"
         for field in schema
@@ -44,7 +57,8 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     ]
     if wrong:
         raise SchemaError(f"{path} has columns of the wrong type: {'; '.join(wrong)}")
-    return frame.to(schema)
+    as_stored = StructType([StructField(name, found[name]) for name in schema.names])
+    return spark.read.schema(as_stored).parquet(path).to(schema)
 
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> tuple[str, ...]:

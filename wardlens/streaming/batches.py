@@ -17,7 +17,9 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def drain(stream: DataFrame, handle: Callable[[DataFrame, int], object], results: Results, mode: str = "append") -> None:
+def drain(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], results: Results, mode: str = "append"
+) -> None:
     """Call ``handle(rows, batch)`` until the available input is used up.
 
     After a stop, Spark offers the unfinished batch again under the same number, so ``handle`` has to

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from wardlens.functions.text import topic_tokens
 from wardlens.models.text_model import TextModel
+from wardlens.models.topic_training import update
 from wardlens.models.topics import TopicModel
 from wardlens.operators.terms import term_frequencies
 from wardlens.plans.review.reports import pair_stays_with_summaries
@@ -74,7 +75,7 @@ def score_arriving_notes(notes: DataFrame, model: Callable[[], DataFrame], outpu
     scores = AppendTable(results.folder("scores"), schema)
 
     def score(rows: DataFrame, batch: int) -> None:
-        scores.append(batch, stored.score(rows, ["row_id"], "text"))
+        scores.append(batch, stored.score(rows, "text"))
 
     drain(notes.select("row_id", "subject_id", "text"), score, results)
     return scores.read()
@@ -96,13 +97,13 @@ def update_topic_model(
         stored = (TopicModel.load(versions.folder(name)) for name in names)
         return next(filter(None, stored), None) or TopicModel.untrained(results.spark, [num_topics], SEED)
 
-    def update(rows: DataFrame, batch: int) -> None:
+    def learn(rows: DataFrame, batch: int) -> None:
         version = f"{batch:010d}"
         documents = work_table(rows)
         n_notes, n_tokens = documents.agg(F.count("*"), F.sum(F.size("tokens"))).first()
         model = latest_model(before=version)
         seen = model.topics.n_documents + n_notes
-        model.update(documents, "row_id", n_notes, n_tokens or 0, seen).save(versions.folder(version))
+        update(model, documents, "row_id", n_notes, n_tokens or 0, seen).save(versions.folder(version))
 
-    drain(notes.select("row_id", topic_tokens("text", stop_words).alias("tokens")), update, results)
+    drain(notes.select("row_id", topic_tokens("text", stop_words).alias("tokens")), learn, results)
     return latest_model()
