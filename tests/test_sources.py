@@ -13,7 +13,9 @@ from pyspark.sql.types import StructType
 
 from tests.support import assert_same_rows, rows, run_sql, stopped_at, stored_files
 from wardlens.plans.hypertension.features import vital_feature_matrix
+from wardlens.plans.mortality.study import mortality_study_run
 from wardlens.plans.review.audit import record_tables_load
+from wardlens.plans.review.reports import measurement_range
 from wardlens.session import new_folder, shared_folder, small_table
 from wardlens.sources.catalog import publish_tables
 from wardlens.sources.csv import MISSING_MARKERS
@@ -21,7 +23,7 @@ from wardlens.sources.extracts import load_chart_extracts, load_note_extract
 from wardlens.sources.incremental import UpsertTable, latest
 from wardlens.sources.results import Results
 from wardlens.sources.schemas import SchemaError
-from wardlens.sources.tables import read_table
+from wardlens.sources.tables import read_stop_words, read_table
 
 
 def write_csv(path, lines, ending="\n"):
@@ -49,7 +51,7 @@ def test_notes_survive_gzip_csv(spark, odd_dir, tmp_path, ending):
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_awkward_texts_come_back_identical(spark, tmp_path, ending):
     # Deliberately awkward texts, made up for this test.
-    texts = ['"', '""', '","', '\\"', "\r", "\r\n", "a\n1,2,3,4,b", ' "a" ', "NA ", "a\0b", "\ufeffa"]
+    texts = ['"', '""', '","', '\\"', "\r", "\r\n", "a\n1,2,3,4,b", ' "a" ', "NA ", 'a"\0b', "\ufeffa"]
     texts.append("long, " * 200_000)
     header = ("note_id", "icustay_id", "train", "mort_icu", "chartext")
     lines = [header, *((i, 1, 1, 1, text) for i, text in enumerate(texts))]
@@ -68,6 +70,14 @@ def test_readings_are_stored_by_item_or_quarantined(spark, odd_dir, tmp_path):
     assert_same_rows(vital_feature_matrix(spark, tmp_path / "in"), vital_feature_matrix(spark, odd_dir))
 
 
+def test_the_study_runs_on_bare_extracts_without_note_ids_or_a_stop_list(spark, sample_dir, tmp_path):
+    notes = pq.read_table(f"{sample_dir}/adult_notes.parquet").drop_columns("note_id")
+    write_csv(tmp_path / "adult_notes.gz", [notes.column_names, *rows(notes)])
+    export(sample_dir, "adult_icu", tmp_path / "adult_icu.gz")
+    assert read_stop_words(spark, tmp_path) == read_stop_words(spark, sample_dir)
+    assert_same_rows(mortality_study_run(spark, tmp_path), mortality_study_run(spark, sample_dir))
+
+
 def test_a_header_may_differ_in_order_case_and_extra_columns(spark, tmp_path):
     lines = [("", "Hypertension", "TRAIN", "hadm_id"), (0, "1.0", "NA", 2**53 + 1)]
     write_csv(tmp_path / "hypertension_patients.gz", lines)
@@ -120,6 +130,7 @@ def test_publishing_again_replaces_the_tables(spark, odd_dir, empty_dir, tmp_pat
     for _ in range(2):
         assert record_tables_load(spark, odd_dir, "ward").count() == 11
         assert_same_rows(spark.sql("SELECT * FROM ward.chartevents"), run_sql(odd_dir, "FROM chartevents"))
+    assert_same_rows(measurement_range(spark, "catalog:ward"), measurement_range(spark, odd_dir))
     patients = export(odd_dir, "patients", tmp_path / "patients.csv.gz")
     publish_tables(spark, tmp_path, ["patients"], "ward")
     assert rows(spark.table("ward.patients")) == patients

@@ -82,7 +82,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        options.run(build_session(), options).show(options.show)
+        result = options.run(build_session(), options)
+        result.orderBy(result.columns[:2]).show(options.show)
     except (ValueError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1

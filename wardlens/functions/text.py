@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +12,15 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"[\p{L}\p{N}_]+"
 # The only separator that lowercasing can put inside a token: 'İ' becomes 'i' and this mark.
 _DOT_ABOVE = "\N{COMBINING DOT ABOVE}"
+# Where the English stop list differs from MLlib's.
+_KEPT_WORDS = {"cannot", "could", "let", "ought", "would"}
+_FURTHER_STOP_WORDS = {"ain", "ma", "mightn", "needn", "o", "y"}
+
+
+def english_stop_words() -> tuple[str, ...]:
+    """The usual 153 English stop words: MLlib's list, with contractions cut at the apostrophe as tokens are."""
+    pieces = {piece for word in StopWordsRemover.loadDefaultStopWords("english") for piece in word.split("'")}
+    return tuple(sorted((pieces - _KEPT_WORDS) | _FURTHER_STOP_WORDS))
 
 
 def lowercase(text: Column | str) -> Column:

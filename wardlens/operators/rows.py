@@ -37,4 +37,5 @@ def with_all_groups(report: DataFrame, zeros: Sequence[str], **groups: Sequence)
     """
     keys = list(groups)
     wanted = small_table(report.sparkSession, product(*groups.values()), report.select(keys).schema)
-    return wanted.join(report, keys, "left").fillna(0, list(zeros))
+    values = [F.max(name).alias(name) for name in report.columns if name not in keys]
+    return report.unionByName(wanted, allowMissingColumns=True).groupBy(keys).agg(*values).fillna(0, list(zeros))

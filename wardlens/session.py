@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording a call site for every column expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a hot join key even where that costs the next operator another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

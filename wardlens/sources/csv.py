@@ -11,16 +11,18 @@ from wardlens.sources.schemas import require_columns
 
 # Field values that stand for "missing" in any column.
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
+_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, record_number: str | None = None) -> DataFrame:
     """Read a file, or a folder of files that share one header, as the columns and types of ``schema``.
 
     The header may hold further columns, in any order and case. A missing column, a file with another
     header and a value that does not fit its type all stop the job rather than turn into nulls.
+    Only the column ``record_number`` may be absent; the records are then numbered, with gaps.
     Each gzip file is read by one task, so a large extract should come as many files.
     """
-    reader = spark.read.options(header=True, escape='"', mode="FAILFAST", enforceSchema=False)
+    reader = spark.read.options(header=True, mode="FAILFAST", enforceSchema=False, **_DOUBLED_QUOTES)
     if any(isinstance(field.dataType, StringType) for field in schema):
         # Unless it is told how records end, the parser rewrites the line breaks inside quoted text.
         fields = reader.csv(path, multiLine=True, lineSep="\n")
@@ -28,6 +30,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
             fields = reader.csv(path, multiLine=True, lineSep="\r\n")
     else:
         fields = reader.csv(path)
+    if record_number and record_number not in map(str.lower, fields.columns):
+        fields = fields.withColumn(record_number, F.monotonically_increasing_id().cast("string"))
     require_columns(fields.columns, schema.names, path)
     return spread(fields).select([_typed(field).alias(field.name) for field in schema])
 

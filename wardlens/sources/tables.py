@@ -1,7 +1,9 @@
-"""Input tables by name. Every job reads through here, so every job takes Parquet or gzip CSV."""
+"""Input tables by name. Every job reads through here, so every job takes Parquet, gzip CSV or a catalog."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DataType,
@@ -14,17 +16,28 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from wardlens.functions.text import english_stop_words
 from wardlens.sources import files
 from wardlens.sources.csv import read_csv
 from wardlens.sources.schemas import SchemaError, require_columns, schema_of
 
 # Endings under which a table is looked for, as one file or as a folder of files.
 ENDINGS = (".parquet", ".csv.gz", ".gz", ".csv")
+# In place of a folder, "catalog:NAME" stands for the tables of a namespace in one of Spark's catalogs.
+CATALOG = "catalog:"
+# Keys that only number a file's records, so that a CSV extract may come without them.
+RECORD_NUMBERS = {"adult_notes": "note_id"}
 MAX_STOP_WORDS = 20_000
 
+log = logging.getLogger(__name__)
+
 
 def find_table(spark: SparkSession, data_dir: str, table: str) -> str:
-    """The path of a table inside an input folder."""
+    """The path of a table inside an input folder, or ``catalog:`` and its full name."""
+    if str(data_dir).startswith(CATALOG):
+        if spark.catalog.tableExists(f"{data_dir.removeprefix(CATALOG)}.{table}"):
+            return f"{data_dir}.{table}"
+        raise FileNotFoundError(f"{data_dir} holds no table {table}")
     for ending in ENDINGS:
         path = f"{data_dir}/{table}{ending}"
         if files.exists(spark, path):
@@ -33,42 +46,53 @@ def find_table(spark: SparkSession, data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table of an input folder, with exactly its declared columns and types."""
-    path = find_table(spark, data_dir, table)
-    read = read_parquet if path.endswith(".parquet") else read_csv
-    return read(spark, path, schema_of(table))
+    """An input table, with exactly its declared columns and types."""
+    source, schema = find_table(spark, data_dir, table), schema_of(table)
+    if source.startswith(CATALOG):
+        return conform(spark.table(source.removeprefix(CATALOG)), schema, source)
+    if source.endswith(".parquet"):
+        return conform(_read_zoneless(spark, source), schema, source)
+    return read_csv(spark, source, schema, RECORD_NUMBERS.get(table))
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet as ``schema``, refusing columns of another kind.
-
-    Numbers of another width are converted. Times that were stored as instants are read as their UTC time.
-    """
-    frame = spark.read.parquet(path)
+def conform(frame: DataFrame, schema: StructType, source: str) -> DataFrame:
+    """``frame`` as ``schema``. Numbers of another width are converted; other types are refused."""
     if frame.schema.simpleString() == schema.simpleString():
         return frame
-    require_columns(frame.columns, schema.names, path)
+    require_columns(frame.columns, schema.names, source)
     found = {field.name.lower(): field.dataType for field in frame.schema}
-    found = {name: TimestampNTZType() if kind == TimestampType() else kind for name, kind in found.items()}
     wrong = [
         f"{field.name} is {found[field.name].simpleString()}, not {field.dataType.simpleString()}"
         for field in schema
         if not _converts(found[field.name], field.dataType)
     ]
     if wrong:
-        raise SchemaError(f"{path} has columns of the wrong type: {'; '.join(wrong)}")
-    as_stored = StructType([StructField(name, found[name]) for name in schema.names])
-    return spark.read.schema(as_stored).parquet(path).to(schema)
+        raise SchemaError(f"{source} has columns of the wrong type: {'; '.join(wrong)}")
+    return frame.to(schema)
 
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> tuple[str, ...]:
-    """The stop list. It becomes part of the tokenising expression, so its size is checked."""
-    rows = read_table(spark, data_dir, "stop_words").dropna().take(MAX_STOP_WORDS + 1)
+    """The input's stop list, or the English one. It becomes part of an expression, so its size is checked."""
+    try:
+        rows = read_table(spark, data_dir, "stop_words").dropna().take(MAX_STOP_WORDS + 1)
+    except FileNotFoundError:
+        log.info("%s has no stop_words, so the English stop list is used", data_dir)
+        return english_stop_words()
     if len(rows) > MAX_STOP_WORDS:
         raise ValueError(f"The stop list may hold at most {MAX_STOP_WORDS} words")
     return tuple(sorted(row.word for row in rows))
 
 
+def _read_zoneless(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet, taking times that were stored as instants at their UTC value in any session."""
+    frame = spark.read.parquet(path)
+    kinds = {field.name: field.dataType for field in frame.schema}
+    instants = {name: TimestampNTZType() for name, kind in kinds.items() if kind == TimestampType()}
+    if not instants:
+        return frame
+    return spark.read.schema(StructType([StructField(*field) for field in (kinds | instants).items()])).parquet(path)
+
+
 def _converts(found: DataType, declared: DataType) -> bool:
     if isinstance(declared, IntegralType):
         return isinstance(found, IntegralType)
