@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
     """A session in a zone with daylight saving, whose tiny tables still span several partitions."""
     session = build_session({
         "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",

@@ -20,6 +20,7 @@ from wardlens.plans.review.reports import stay_with_summary
 from wardlens.sources.tables import read_stop_words
 from wardlens.streaming import deliveries, notes, readings
 from wardlens.streaming.batches import read_stream
+from wardlens.streaming.tables import read_current
 
 
 def thirds(data_dir, table):
@@ -162,6 +163,7 @@ def test_corrections_win_in_any_order_of_deliveries(spark, odd_dir, delivered, r
         QUALIFY 1 = row_number() OVER (
             PARTITION BY subject_id, itemid, charttime ORDER BY storetime DESC NULLS LAST, row_id DESC)"""
     assert_same_rows(found, run_sql(odd_dir, newest))
+    assert_same_rows(read_current(spark, tmp_path / "output", "readings"), found)
     quarantined = spark.read.parquet(f"{tmp_path}/output/quarantine").drop("delivery")
     assert_same_rows(quarantined, run_sql(odd_dir, "FROM chartevents WHERE itemid IS NULL OR charttime IS NULL"))
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from itertools import accumulate, pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def to_ragged(column) -> list[np.ndarray]:
-    """One array per row of a list column without nulls."""
-    ends = np.cumsum(pc.list_value_length(column).to_numpy())
-    return np.split(pc.list_flatten(column).to_numpy(), ends[:-1])
+def to_ragged(column, offset: float = 0.0, factor: float = 1.0) -> list[np.ndarray]:
+    """One array of ``(value - offset) * factor`` per row of a list column without nulls."""
+    values = (pc.list_flatten(column).to_numpy() - offset) * factor
+    edges = accumulate(pc.list_value_length(column).to_pylist(), initial=0)
+    return [values[start:end] for start, end in pairwise(edges)]
 
 
 def to_matrix(column, width: int) -> np.ndarray:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,15 +11,17 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"[\p{L}\p{N}_]+"
 # The only separator that lowercasing can put inside a token: 'İ' becomes 'i' and this mark.
 _DOT_ABOVE = "\N{COMBINING DOT ABOVE}"
-# Where the English stop list differs from MLlib's.
-_KEPT_WORDS = {"cannot", "could", "let", "ought", "would"}
-_FURTHER_STOP_WORDS = {"ain", "ma", "mightn", "needn", "o", "y"}
 
-
-def english_stop_words() -> tuple[str, ...]:
-    """The usual 153 English stop words: MLlib's list, with contractions cut at the apostrophe as tokens are."""
-    pieces = {piece for word in StopWordsRemover.loadDefaultStopWords("english") for piece in word.split("'")}
-    return tuple(sorted((pieces - _KEPT_WORDS) | _FURTHER_STOP_WORDS))
+# The usual English stop words, with contractions cut at the apostrophe as tokens are.
+ENGLISH_STOP_WORDS = """
+    i me my myself we our ours ourselves you your yours yourself yourselves he him his himself she her hers
+    herself it its itself they them their theirs themselves what which who whom this that these those am is are
+    was were be been being have has had having do does did doing a an the and but if or because as until while
+    of at by for with about against between into through during before after above below to from up down in out
+    on off over under again further then once here there when where why how all any both each few more most
+    other some such no nor not only own same so than too very s t can will just don should now d ll m o re ve y
+    ain aren couldn didn doesn hadn hasn haven isn ma mightn mustn needn shan shouldn wasn weren won wouldn
+""".split()
 
 
 def lowercase(text: Column | str) -> Column:

@@ -31,6 +31,7 @@ MAX_PASSES = 100
 # squares the error, so about 1e-8 is left.
 LAST_STEP = 1e-4
 MAX_TASKS_COLLECTED = 64
+_ROWS_IN_CACHE = 1024
 
 
 @dataclass(frozen=True)
@@ -150,7 +151,8 @@ class _Passes:
         def pack(batches):
             for batch in batches:
                 matrix = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns], float)
-                yield pa.record_batch({"matrix": [matrix.tobytes()]})
+                pieces = np.array_split(matrix, math.ceil(len(batch) / _ROWS_IN_CACHE), axis=1)
+                yield pa.record_batch({"matrix": [piece.tobytes() for piece in pieces]})
 
         # Converting rows cell by cell costs more than the arithmetic on them, so it is done only once.
         self.matrices = checkpoint(data.mapInArrow(pack, "matrix binary"))

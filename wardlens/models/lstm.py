@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlens.functions.arrays import from_matrix, to_matrix, to_ragged
 from wardlens.functions.numeric import sigmoid
 from wardlens.models import lstm_cell
-from wardlens.functions.arrays import from_matrix, to_matrix, to_ragged
+from wardlens.operators.partitioning import cores
 from wardlens.session import checkpoint
 
 # A stored network is its weight tensors, followed by the mean and deviation that standardise its input.
@@ -39,8 +40,7 @@ class Network:
 
     def inputs(self, readings) -> list[np.ndarray]:
         """Standardise an Arrow column of raw series."""
-        factor = 1 / self.deviation if self.deviation else 0.0
-        return [(values - self.mean) * factor for values in to_ragged(readings)]
+        return to_ragged(readings, self.mean, 1 / self.deviation if self.deviation else 0.0)
 
 
 def networks_to_table(spark: SparkSession, networks: Mapping[str, Network], name: str) -> DataFrame:
@@ -89,10 +89,9 @@ def last_segments(segments: DataFrame, networks: Mapping[str, Network], name: st
     last, earlier = segments.where("segment = 0"), segments.where("segment > 0")
     if earlier.isEmpty():
         return last.withColumn("state", no_state)
-    cores = segments.sparkSession.sparkContext.defaultParallelism
 
     def handed_on(started: DataFrame) -> DataFrame:
-        shared_out = started.select(*place, "readings", "state").repartition(cores, *place)
+        shared_out = started.select(*place, "readings", "state").repartition(cores(started), *place)
         ends = _run(shared_out, networks, name, hand_on_state=True)
         return ends.withColumn("segment", F.col("segment") - 1)
 

@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.models import lstm_cell
 from wardlens.functions.arrays import to_matrix
+from wardlens.models import lstm_cell
 from wardlens.models.lstm import STATE_SIZE, Network, last_segments
+from wardlens.operators.partitioning import deal
 from wardlens.sources.results import Results
 
 # Shards stay large enough to take many steps per epoch, and small enough for a task's memory.
@@ -78,12 +79,13 @@ def fit_networks(
     history = [{network: Network(untrained[0], *scales[network]) for network in shards}]
 
     # Without long series every epoch starts each series from a zero state, so the shards can be kept.
-    kept_shards = _deal(segments.withColumn("state", F.lit(None).cast("array<double>")), name, key, shards).persist()
+    from_zero = segments.withColumn("state", F.lit(None).cast("array<double>"))
+    kept_shards = _in_shards(from_zero, name, key, shards).persist()
 
     def run_epoch(epoch: int) -> DataFrame:
         networks, dealt = history[-1], kept_shards
         if has_long_series:
-            dealt = _deal(last_segments(segments, networks, name, key), name, key, shards)
+            dealt = _in_shards(last_segments(segments, networks, name, key), name, key, shards)
         return _average(dealt, name, partial(_train_shard, name, key, label, networks, state, schedule, epoch))
 
     try:
@@ -101,13 +103,13 @@ def _shard_count(n_series: int) -> int:
     return max(min(n_series // MIN_SHARD_SERIES, PREFERRED_SHARDS), math.ceil(n_series / MAX_SHARD_SERIES))
 
 
-def _deal(series: DataFrame, name: str, key: str, shards: Mapping[str, int]) -> DataFrame:
-    """Give every shard a task of its own: shards are small in bytes but heavy to compute."""
+def _in_shards(series: DataFrame, name: str, key: str, shards: Mapping[str, int]) -> DataFrame:
+    """Number the shards of all networks through, and put each series into one of its network's."""
     shard, first = F.lit(None), 0
     for network, count in shards.items():
         shard = F.when(F.col(name) == network, first + F.pmod(F.xxhash64(key), count)).otherwise(shard)
         first += count
-    return series.withColumn("shard", shard.cast("int")).repartitionById(first, "shard")
+    return deal(series.withColumn("shard", shard.cast("int")), "shard", first)
 
 
 def _average(dealt: DataFrame, name: str, train) -> DataFrame:

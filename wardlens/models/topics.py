@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from wardlens.functions.arrays import from_matrix, to_matrix
 from wardlens.models.topic_inference import Bags, infer
+from wardlens.operators.partitioning import cores, deal
 from wardlens.operators.ranking import top_terms
 from wardlens.operators.terms import each_term
 from wardlens.session import small_table
@@ -170,12 +171,11 @@ class TopicModel:
         ``load`` is the number of documents and tokens. A model that fits ``MAX_BROADCAST_BYTES`` is
         broadcast; a larger one is joined by term, so that a block receives only the rows that it needs.
         """
-        context = documents.sparkSession.sparkContext
-        n_blocks = max(1, min(context.defaultParallelism, load // MIN_BLOCK_TOKENS), math.ceil(load / MAX_BLOCK_TOKENS))
+        n_blocks = max(1, min(cores(documents), load // MIN_BLOCK_TOKENS), math.ceil(load / MAX_BLOCK_TOKENS))
         block_number = F.pmod(F.xxhash64(key), n_blocks).cast("int")
 
         def in_blocks(rows: DataFrame) -> GroupedData:
-            return rows.repartitionById(n_blocks, "_block").groupBy("_block")
+            return deal(rows, "_block", n_blocks).groupBy("_block")
 
         def call(block: pa.Table, known: pa.Table) -> pa.Table:
             terms = pc.list_flatten(block["tokens"]).unique().sort()
@@ -184,7 +184,7 @@ class TopicModel:
 
         blocks = in_blocks(documents.withColumn("_block", block_number))
         if self.topics.n_bytes <= MAX_BROADCAST_BYTES:
-            whole = context.broadcast(self.terms.toArrow().combine_chunks())
+            whole = documents.sparkSession.sparkContext.broadcast(self.terms.toArrow().combine_chunks())
             return blocks.applyInArrow(lambda block: call(block, whole.value), schema)
         wanted = each_term(documents, "tokens", block_number.alias("_block")).distinct()
         return blocks.cogroup(in_blocks(wanted.join(self.terms, "term"))).applyInArrow(call, schema)

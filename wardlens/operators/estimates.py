@@ -11,6 +11,7 @@ from wardlens.functions.numeric import is_finite
 from wardlens.functions.splits import is_binary
 from wardlens.operators.metrics import class_counts, evaluate
 from wardlens.operators.ordering import Ordered, position, running_sum
+from wardlens.operators.partitioning import cores, for_sketching
 from wardlens.session import checkpoint
 
 SCORES_PER_STRETCH = 4096
@@ -49,7 +50,7 @@ def bootstrap_auc(
         .add(place=position())
         .rows()
         .withColumn("stretch", F.floor(F.col("place") / SCORES_PER_STRETCH))
-        .repartition(scored.sparkSession.sparkContext.defaultParallelism, "stretch")
+        .repartition(cores(scored), "stretch")
         .groupBy("stretch")
         .applyInArrow(resample, "resample long, stretch long, positives long, negatives long, wins double")
     )
@@ -82,13 +83,13 @@ def sketched_auc(scored: DataFrame, group: str, label: str, score: str) -> DataF
     half their spacing plus the sketch's rank error, whatever the values and ties, and the AUC moves by
     no more than the two classes' errors together.
     """
-    shares = "array(" + ", ".join(f"{(i + 0.5) / QUANTILES_PER_CLASS}D" for i in range(QUANTILES_PER_CLASS)) + ")"
+    shares = ", ".join(f"{(i + 0.5) / QUANTILES_PER_CLASS}D" for i in range(QUANTILES_PER_CLASS))
     classes = checkpoint(
-        scored.where(is_binary(label) & is_finite(score))
+        for_sketching(scored.where(is_binary(label) & is_finite(score)))
         .groupBy(group, label)
         .agg(
             F.count("*").alias("n"),
-            F.percentile_approx(score, F.expr(shares), QUANTILE_ACCURACY).alias("quantiles"),
+            F.percentile_approx(score, F.expr(f"array({shares})"), QUANTILE_ACCURACY).alias("quantiles"),
         )
     )
     sizes = classes.groupBy(group).agg(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.times import one_day_after
+from wardlens.operators.partitioning import shuffle_width
 from wardlens.session import checkpoint
 
 MAX_BROADCAST_ROWS = 100_000
@@ -80,7 +81,7 @@ def fanout_join(left: DataFrame, right: DataFrame, key: str, ids: tuple[str, str
     if grid.isEmpty():
         return left.join(right, key)
     # A fixed number of partitions, or Spark would put the tiles, whose inputs are small, back together.
-    tile, n_partitions = [key, "_left", "_right"], int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile, n_partitions = [key, "_left", "_right"], shuffle_width(left)
 
     def tiled(side: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
         return (

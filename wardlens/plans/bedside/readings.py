@@ -9,6 +9,7 @@ from wardlens.functions.numeric import is_finite
 from wardlens.functions.splits import is_train
 from wardlens.operators.estimates import sketched_auc
 from wardlens.operators.ordering import Ordered, position, running_max, running_min
+from wardlens.operators.partitioning import for_sketching
 from wardlens.operators.series import series_stats
 from wardlens.sources.schemas import VITALS
 from wardlens.sources.tables import read_table
@@ -47,7 +48,7 @@ def approx_item_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     readings = read_table(spark, data_dir, "chartevents").where(F.col("itemid").isNotNull() & is_finite("valuenum"))
     percentiles = F.percentile_approx("valuenum", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
-    return readings.groupBy("itemid").agg(
+    return for_sketching(readings).groupBy("itemid").agg(
         F.count("*").alias("n_values"),
         F.hll_sketch_estimate(F.hll_sketch_agg("subject_id", SKETCH_BITS)).alias("n_patients"),
         F.min("valuenum").alias("min_value"),

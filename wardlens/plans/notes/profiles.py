@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.splits import is_binary, is_train
 from wardlens.functions.text import risk_terms, topic_tokens
 from wardlens.operators.ordering import top_per_group
+from wardlens.operators.partitioning import for_sketching
 from wardlens.operators.terms import document_frequencies, each_term
 from wardlens.plans.notes.cleaning import read_documents
 from wardlens.plans.notes.vectors import training_vocabulary
@@ -86,7 +87,7 @@ def unseen_term_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact note and token counts and a sketched number of distinct words, per category and overall."""
-    notes = read_documents(spark, data_dir, topic_tokens, "noteevents")
+    notes = for_sketching(read_documents(spark, data_dir, topic_tokens, "noteevents"))
     categories = checkpoint(
         notes.select("category", F.posexplode_outer("tokens").alias("place", "term"))
         .groupBy("category")
@@ -109,7 +110,7 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that make up about a thousandth or more of all tokens: candidates for a longer stop list."""
-    terms = each_term(read_documents(spark, data_dir, topic_tokens, "noteevents"), "tokens")
+    terms = each_term(for_sketching(read_documents(spark, data_dir, topic_tokens, "noteevents")), "tokens")
     most_reported = int(2 / REPORTED_SHARE)
     return (
         terms.agg(

@@ -60,12 +60,6 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Share out an input that comes in too few pieces to keep the cluster busy, such as one gzip file."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if 2 * frame.rdd.getNumPartitions() < cores else frame
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A table of rows that are already in memory, such as model weights or the groups of a report."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

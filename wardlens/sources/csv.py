@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from wardlens.session import spread
+from wardlens.operators.partitioning import spread
 from wardlens.sources.schemas import require_columns
 
 # Field values that stand for "missing" in any column.

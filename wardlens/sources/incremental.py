@@ -14,6 +14,7 @@ from wardlens.operators.ordering import top_per_group
 from wardlens.session import small_table
 from wardlens.sources.results import Results
 
+MAX_PENDING = 8
 VERSION = "_version"
 _MERGED = "+merged"
 
@@ -54,9 +55,15 @@ class UpsertTable:
     """
 
     def __init__(
-        self, folder: Results, schema: StructType, merge: Merge, period: Column | None = None, max_pending: int = 8
+        self,
+        folder: Results,
+        schema: StructType,
+        merge: Merge,
+        period: Column | None = None,
+        max_pending: int = MAX_PENDING,
     ):
-        self.folder, self.schema, self.merge, self.period, self.max_pending = folder, schema, merge, period, max_pending
+        self.folder, self.schema, self.merge = folder, schema, merge
+        self.period, self.max_pending = period, max_pending
         self._periods_in = cache(lambda name: [""] if period is None else folder.folder(name).names())
 
     def applied(self) -> list[str]:

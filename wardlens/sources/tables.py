@@ -16,7 +16,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from wardlens.functions.text import english_stop_words
+from wardlens.functions.text import ENGLISH_STOP_WORDS
 from wardlens.sources import files
 from wardlens.sources.csv import read_csv
 from wardlens.sources.schemas import SchemaError, require_columns, schema_of
@@ -77,7 +77,7 @@ def read_stop_words(spark: SparkSession, data_dir: str) -> tuple[str, ...]:
         rows = read_table(spark, data_dir, "stop_words").dropna().take(MAX_STOP_WORDS + 1)
     except FileNotFoundError:
         log.info("%s has no stop_words, so the English stop list is used", data_dir)
-        return english_stop_words()
+        return tuple(sorted(ENGLISH_STOP_WORDS))
     if len(rows) > MAX_STOP_WORDS:
         raise ValueError(f"The stop list may hold at most {MAX_STOP_WORDS} words")
     return tuple(sorted(row.word for row in rows))

@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.sources.incremental import UpsertTable, latest
 from wardlens.sources.results import Results
 from wardlens.sources.schemas import schema_of
+from wardlens.streaming.tables import open_table
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -38,9 +38,9 @@ def drain(
         query.stop()
 
 
-def upsert_changes(aggregate: DataFrame, keys: list[str], results: Results, name: str) -> DataFrame:
+def upsert_changes(aggregate: DataFrame, results: Results, name: str) -> DataFrame:
     """Run a streaming aggregation, upserting the rows that each batch changes into the table ``name``."""
-    table = UpsertTable(results.folder(name), aggregate.schema, latest(*keys))
+    table = open_table(results, name)
 
     def store(changed: DataFrame, batch: int) -> None:
         if not table.upsert(f"batch-{batch}", changed):

@@ -7,21 +7,16 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wardlens.functions.numeric import finite, is_finite
 from wardlens.functions.splits import is_train
-from wardlens.functions.times import year_month
-from wardlens.operators.ordering import top_per_group
-from wardlens.operators.scaling import pool_stats, value_stats
+from wardlens.operators.scaling import value_stats
 from wardlens.plans.mortality.tabular import score_stays
 from wardlens.sources import files
-from wardlens.sources.incremental import UpsertTable, latest
+from wardlens.sources.incremental import UpsertTable
 from wardlens.sources.results import Results
-from wardlens.sources.schemas import schema_of
 from wardlens.sources.tables import read_table
-
-READING_KEYS = ("subject_id", "itemid", "charttime")
+from wardlens.streaming.tables import newest_readings, open_table
 
 log = logging.getLogger(__name__)
 
@@ -38,15 +33,14 @@ def merge_chart_corrections(spark: SparkSession, deliveries: Iterable[str], outp
     Rows without an item or a time go to ``quarantine``.
     """
     results = Results.open(spark, output_dir, job="chart corrections")
-    table = UpsertTable(results.folder("readings"), schema_of("chartevents"), _newest, year_month("charttime"))
+    table = open_table(results, "readings")
     identified = F.col("itemid").isNotNull() & F.col("charttime").isNotNull()
 
     def changes(name: str, readings: DataFrame) -> DataFrame:
         results.folder("quarantine").store(f"delivery={name}", readings.where(~identified))
-        return _newest(readings.where(identified)).withColumn("valuenum", finite("valuenum"))
+        return newest_readings(readings.where(identified)).withColumn("valuenum", finite("valuenum"))
 
-    current = _apply(deliveries, "chartevents", changes, table)
-    return current.select(*READING_KEYS, *current.drop(*READING_KEYS).columns)
+    return _apply(deliveries, "chartevents", changes, table)
 
 
 def merge_scaler_stats(labels: DataFrame, deliveries: Iterable[str], output_dir: str | None = None) -> DataFrame:
@@ -55,10 +49,7 @@ def merge_scaler_stats(labels: DataFrame, deliveries: Iterable[str], output_dir:
     A delivery's own statistics are pooled with the stored ones, so no earlier delivery is read again.
     """
     results = Results.open(labels.sparkSession, output_dir, job="scaler statistics")
-    schema = StructType.fromDDL(
-        "itemid int, n_values bigint, min_value double, max_value double, mean_value double, std_value double"
-    )
-    table = UpsertTable(results.folder("statistics"), schema, lambda rows: pool_stats(rows, "itemid"), max_pending=1)
+    table = open_table(results, "statistics")
 
     def changes(_: str, readings: DataFrame) -> DataFrame:
         usable = readings.where(F.col("itemid").isNotNull() & is_finite("valuenum"))
@@ -70,18 +61,13 @@ def merge_scaler_stats(labels: DataFrame, deliveries: Iterable[str], output_dir:
 def upsert_risk_scores(
     spark: SparkSession, model: Callable[[], DataFrame], deliveries: Iterable[str], output_dir: str | None = None
 ) -> DataFrame:
-    """Keep ``scores`` current: each delivered stay's risk of death under the stored scaler and weights."""
+    """Keep ``stay_scores`` current: each delivered stay's risk of death under the stored scaler and weights."""
     results = Results.open(spark, output_dir, job="stay scores")
     weights = results.table("model", model)
-    schema = StructType.fromDDL("icustay_id bigint, n_missing int, probability double")
-    table = UpsertTable(results.folder("scores"), schema, latest("icustay_id"))
+    table = open_table(results, "stay_scores")
     return _apply(deliveries, "adult_icu", lambda _, stays: score_stays(stays, weights), table)
 
 
-def _newest(versions: DataFrame) -> DataFrame:
-    return top_per_group(versions, READING_KEYS, [F.desc_nulls_last("storetime"), F.desc("row_id")], 1)
-
-
 def _apply(
     deliveries: Iterable[str], source: str, changes: Callable[[str, DataFrame], DataFrame], table: UpsertTable
 ) -> DataFrame:

@@ -64,7 +64,7 @@ def track_vocabulary(notes: DataFrame, stop_words: Sequence[str], output_dir: st
     documents = notes.select("charttime", topic_tokens("text", stop_words).alias("tokens"))
     vocabulary = term_frequencies(documents, F.min("charttime").alias("first_charttime"))
     results = Results.open(notes.sparkSession, output_dir, job="vocabulary stream", stop_words=sorted(stop_words))
-    return upsert_changes(vocabulary, ["term"], results, "vocabulary")
+    return upsert_changes(vocabulary, results, "vocabulary")
 
 
 def score_arriving_notes(notes: DataFrame, model: Callable[[], DataFrame], output_dir: str | None = None) -> DataFrame:

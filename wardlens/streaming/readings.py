@@ -6,22 +6,20 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wardlens.functions.numeric import finite, is_finite
-from wardlens.functions.times import hour_start, one_day_after, year_month
+from wardlens.functions.times import hour_start, one_day_after
 from wardlens.models.lstm import networks_from_table
 from wardlens.operators.joins import attach_labels
 from wardlens.operators.series import MIN_SERIES_ROWS, value_summary
 from wardlens.plans.hypertension.features import is_vital, vital_name
 from wardlens.plans.hypertension.sequences import score_admissions
 from wardlens.session import run_together
-from wardlens.sources.incremental import AppendTable, UpsertTable, latest
+from wardlens.sources.incremental import AppendTable
 from wardlens.sources.results import Results
 from wardlens.sources.schemas import STATISTICS, VITALS
 from wardlens.streaming.batches import drain, upsert_changes
-
-HOUR_KEYS = ("subject_id", "itemid", "hour_start")
+from wardlens.streaming.tables import HOUR_KEYS, open_table
 
 
 def track_measurement_ranges(readings: DataFrame, output_dir: str | None = None) -> DataFrame:
@@ -33,7 +31,7 @@ def track_measurement_ranges(readings: DataFrame, output_dir: str | None = None)
         .drop("mean_value")
     )
     results = Results.open(readings.sparkSession, output_dir, job="measurement ranges")
-    return upsert_changes(ranges, ["subject_id", "itemid"], results, "ranges")
+    return upsert_changes(ranges, results, "ranges")
 
 
 def track_vital_features(readings: DataFrame, labels: DataFrame, output_dir: str | None = None) -> DataFrame:
@@ -58,7 +56,7 @@ def track_vital_features(readings: DataFrame, labels: DataFrame, output_dir: str
         .drop("has_series")
     )
     results = Results.open(readings.sparkSession, output_dir, job="vital features")
-    return upsert_changes(attach_labels(admissions, labels, "hadm_id"), ["hadm_id"], results, "features")
+    return upsert_changes(attach_labels(admissions, labels, "hadm_id"), results, "features")
 
 
 def track_hourly_vitals(readings: DataFrame, output_dir: str | None = None) -> DataFrame:
@@ -74,7 +72,7 @@ def track_hourly_vitals(readings: DataFrame, output_dir: str | None = None) -> D
     usable = readings.where(is_vital() & F.col("charttime").isNotNull() & is_finite("valuenum"))
     is_late = F.coalesce(F.col("storetime") > one_day_after("charttime"), F.lit(False))
     results = Results.open(readings.sparkSession, output_dir, job="hourly vitals")
-    hourly = UpsertTable(results.folder("hourly"), summarise(usable).schema, _pool_hours, year_month("hour_start"))
+    hourly = open_table(results, "hourly")
     late = AppendTable(results.folder("late"), usable.schema)
 
     def store(rows: DataFrame, batch: int) -> None:
@@ -90,7 +88,7 @@ def track_hourly_vitals(readings: DataFrame, output_dir: str | None = None) -> D
 def track_sequence_scores(
     readings: DataFrame, model: Callable[[], DataFrame], output_dir: str | None = None
 ) -> DataFrame:
-    """Keep ``scores`` current: each series' probability under the stored network of its vital sign.
+    """Keep ``series_scores`` current: each series' probability under the stored network of its vital sign.
 
     A late reading changes every later step of its series, so the readings are kept in ``history`` and the
     series that a batch touches are scored again from their start.
@@ -99,8 +97,7 @@ def track_sequence_scores(
     networks = networks_from_table(results.table("model", model), "vital")
     usable = readings.where(vital_name().isin(list(networks)) & F.col("hadm_id").isNotNull() & is_finite("valuenum"))
     history = AppendTable(results.folder("history"), usable.schema)
-    schema = StructType.fromDDL("vital string, hadm_id bigint, n_readings bigint, probability double")
-    scores = UpsertTable(results.folder("scores"), schema, latest("vital", "hadm_id"))
+    scores = open_table(results, "series_scores")
 
     def rescore(rows: DataFrame, batch: int) -> None:
         touched = history.append(batch, rows).select("hadm_id", "itemid").distinct()
@@ -109,12 +106,3 @@ def track_sequence_scores(
 
     drain(usable, rescore, results)
     return scores.read()
-
-
-def _pool_hours(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(*HOUR_KEYS).agg(
-        F.sum("n_values").alias("n_values"),
-        F.min("min_value").alias("min_value"),
-        F.max("max_value").alias("max_value"),
-        F.expr("sum(mean_value * n_values) / sum(n_values)").alias("mean_value"),
-    )
