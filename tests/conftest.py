@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -76,3 +77,15 @@ def empty_dir(make_input) -> str:
 def data_dir(request) -> str:
     """The sample tables, then the odd ones."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request, spark):
+    """Start ``work(**parameters)`` for every selected case of a test at once; small jobs mostly wait on Spark."""
+    with ThreadPoolExecutor(4) as pool:
+
+        def start(test, work) -> dict[frozenset, Future]:
+            cases = [item.callspec.params for item in request.session.items if item.function is test]
+            return {frozenset(case.values()): pool.submit(work, **case) for case in cases}
+
+        yield start

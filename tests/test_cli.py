@@ -35,6 +35,7 @@ def test_fit_only_stores_the_models_and_a_later_run_evaluates_them(spark, odd_di
         (["review", "--patients", 2**40, "--item", 7], "index", 1),
         (["topics", "--keywords", "pulse", "--topic-counts", 2, 3], "related_words/*", 50),
         (["load", "notes"], "notes", 200),
+        (["load", "all"], "adult_icu.parquet", 160),
         (["job", "split_shape"], "result", 9),
         (["job", "min_max_scale"], "steps/statistics", 45),
     ],

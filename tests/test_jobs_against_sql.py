@@ -8,11 +8,22 @@ from wardlens.plans.jobs import all_jobs
 STATED_JOBS = {name: job for name, job in all_jobs().items() if sql_file(job).exists()}
 
 
+@pytest.fixture(scope="module")
+def results(spark, sample_dir, odd_dir, side_by_side):
+    folders = {"sample": sample_dir, "odd": odd_dir}
+
+    def both_ways(name, tables):
+        job, folder = STATED_JOBS[name], folders[tables]
+        return job(spark, folder).toArrow(), run_sql(folder, sql_file(job).read_text(encoding="utf-8"))
+
+    return side_by_side(test_job_matches_its_sql, both_ways)
+
+
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_sql(spark, data_dir, name):
-    job = STATED_JOBS[name]
-    found, expected = job(spark, data_dir), run_sql(data_dir, sql_file(job).read_text(encoding="utf-8"))
-    assert found.columns == expected.column_names
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_job_matches_its_sql(results, name, tables):
+    found, expected = results[frozenset([name, tables])].result()
+    assert found.column_names == expected.column_names
     assert_same_rows(found, expected)
 
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from wardlens.plans.hypertension.features import vital_feature_matrix
+from wardlens.plans.hypertension.sequences import stored_networks
 from wardlens.plans.jobs import all_jobs
 from wardlens.plans.notes import profiles, vectors
 from wardlens.plans.review import reports
@@ -43,9 +44,19 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, empty_dir, side_by_side):
+    jobs = all_jobs()
+    return side_by_side(test_empty_tables_give_empty_results, lambda name: jobs[name](spark, empty_dir).collect())
+
+
 @pytest.mark.parametrize("name", all_jobs())
-def test_empty_tables_give_empty_results_and_leave_nothing_cached(spark, empty_dir, name):
-    assert len(all_jobs()[name](spark, empty_dir).collect()) == FIXED_SIZES.get(name, 0)
+def test_empty_tables_give_empty_results(on_empty_tables, name):
+    assert len(on_empty_tables[frozenset([name])].result()) == FIXED_SIZES.get(name, 0)
+
+
+def test_training_leaves_nothing_cached(spark, odd_dir):
+    stored_networks(spark, odd_dir)
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 

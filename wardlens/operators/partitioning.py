@@ -18,7 +18,7 @@ def shuffle_width(frame: DataFrame) -> int:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Share out an input that comes in too few pieces to keep the cluster busy, such as one gzip file."""
+    """Share out a scan that comes in too few pieces to keep the cluster busy, such as one gzip file."""
     return frame.repartition(cores(frame)) if 2 * frame.rdd.getNumPartitions() < cores(frame) else frame
 
 

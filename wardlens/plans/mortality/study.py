@@ -17,7 +17,7 @@ from wardlens.operators.rows import drop_incomplete
 from wardlens.plans.evaluation import store_evaluation
 from wardlens.plans.mortality.cohort import LABEL
 from wardlens.plans.mortality.tabular import report_stay_model, stored_stay_model
-from wardlens.plans.mortality.text import report_note_model, stored_note_model
+from wardlens.plans.mortality.text import read_notes, report_note_model, stored_note_model
 from wardlens.session import run_together
 from wardlens.sources.results import Results
 from wardlens.sources.schemas import STAY_FEATURES
@@ -32,7 +32,7 @@ class MortalityStudy:
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         self.spark = spark
         self.stays = read_table(spark, data_dir, "adult_icu")
-        self.notes = read_table(spark, data_dir, "adult_notes")
+        self.notes = read_notes(spark, data_dir)
         self.stop_words = read_stop_words(spark, data_dir)
         self.results = Results.open(spark, output_dir, job="mortality", input=data_dir)
 

@@ -19,6 +19,11 @@ from wardlens.sources.tables import read_stop_words, read_table
 STRENGTH = 1.0
 
 
+def read_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study's notes."""
+    return read_table(spark, data_dir, "adult_notes", costly_rows=True)
+
+
 def stored_note_model(notes: DataFrame, stop_words: Sequence[str], results: Results) -> TextModel:
     """The model as stored in ``results``; it is fitted only if it is not there yet."""
     return TextModel.from_table(results.table("model", lambda: _fit(notes, stop_words)))
@@ -42,12 +47,12 @@ def report_note_model(notes: DataFrame, model: TextModel, results: Results) -> D
 
 def note_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit only: vocabulary, weights and stop list as the one table that ``TextModel.from_table`` opens."""
-    return _fit(read_table(spark, data_dir, "adult_notes"), read_stop_words(spark, data_dir))
+    return _fit(read_notes(spark, data_dir), read_stop_words(spark, data_dir))
 
 
 def text_risk_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the note model, store it with its evaluation, and return each labelled test note's risk of death."""
-    notes, stop_words = read_table(spark, data_dir, "adult_notes"), read_stop_words(spark, data_dir)
+    notes, stop_words = read_notes(spark, data_dir), read_stop_words(spark, data_dir)
     results = Results.open(spark, output_dir, job="mortality", input=data_dir).folder("text")
     return report_note_model(notes, stored_note_model(notes, stop_words, results), results)
 
@@ -69,7 +74,7 @@ def risk_word_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def note_risk_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The note model's probability and hard label for every note of the extract, labelled or not."""
-    notes = read_table(spark, data_dir, "adult_notes").select("note_id", "chartext")
+    notes = read_notes(spark, data_dir).select("note_id", "chartext")
     return _predict(notes, TextModel.from_table(work_table(note_model_table(spark, data_dir))))
 
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.numeric import finite
 from wardlens.functions.splits import split_name
 from wardlens.operators.joins import attach_labels
+from wardlens.session import small_table
 from wardlens.sources.results import Results
-from wardlens.sources.tables import read_table
+from wardlens.sources.schemas import TABLES
+from wardlens.sources.tables import has_table, read_table
 
 
 def load_note_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -35,3 +39,14 @@ def load_chart_extracts(spark: SparkSession, data_dir: str, output_dir: str | No
         return readings.union(results.store("quarantine", rows.where(F.col("status") != "ok")))
     finally:
         charts.unpersist()
+
+
+def convert_tables(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Copy every known table of an input into a Parquet input folder, and count the rows of each.
+
+    Studies read their input several times, so large CSV extracts are best parsed just once, here.
+    """
+    results = Results.open(spark, output_dir, job="load extracts", input=data_dir)
+    present = [table for table in TABLES if has_table(spark, data_dir, table)]
+    stored = results.tables(**{f"{table}.parquet": partial(read_table, spark, data_dir, table) for table in present})
+    return small_table(spark, zip(present, (table.count() for table in stored.values())), "table string, n_rows bigint")

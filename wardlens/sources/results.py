@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 from wardlens.session import new_folder, run_together, small_table
 from wardlens.sources import files
 
+log = logging.getLogger(__name__)
+
 
 class Results:
     """A folder of Parquet tables, each written once.
@@ -70,6 +73,7 @@ class Results:
             unfinished = f"{self.path}/_unfinished-{uuid.uuid4().hex}"
             frame.write.partitionBy(list(partition_by)).parquet(unfinished)
             files.rename(self.spark, unfinished, f"{self.path}/{name}")
+            log.info("Stored %s/%s", self.path, name)
         return self.read(name, frame.schema)
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.types import (
 )
 
 from wardlens.functions.text import ENGLISH_STOP_WORDS
+from wardlens.operators.partitioning import spread
 from wardlens.sources import files
 from wardlens.sources.csv import read_csv
 from wardlens.sources.schemas import SchemaError, require_columns, schema_of
@@ -32,27 +33,33 @@ MAX_STOP_WORDS = 20_000
 log = logging.getLogger(__name__)
 
 
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    """Whether an input holds a table."""
+    return any(_sources(spark, data_dir, table))
+
+
 def find_table(spark: SparkSession, data_dir: str, table: str) -> str:
     """The path of a table inside an input folder, or ``catalog:`` and its full name."""
-    if str(data_dir).startswith(CATALOG):
-        if spark.catalog.tableExists(f"{data_dir.removeprefix(CATALOG)}.{table}"):
-            return f"{data_dir}.{table}"
-        raise FileNotFoundError(f"{data_dir} holds no table {table}")
-    for ending in ENDINGS:
-        path = f"{data_dir}/{table}{ending}"
-        if files.exists(spark, path):
-            return path
-    raise FileNotFoundError(f"{data_dir} holds no table {table} (looked for {', '.join(ENDINGS)})")
-
-
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """An input table, with exactly its declared columns and types."""
+    source = next(_sources(spark, data_dir, table), None)
+    if source is None:
+        raise FileNotFoundError(f"{data_dir} holds no table {table} (files may end in {', '.join(ENDINGS)})")
+    return source
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str, costly_rows: bool = False) -> DataFrame:
+    """An input table, with exactly its declared columns and types.
+
+    Gzip cannot be split, so too few such files are shared out after reading. With ``costly_rows``, such as
+    notes to tokenise, so is any other input that Spark finds too small to split.
+    """
     source, schema = find_table(spark, data_dir, table), schema_of(table)
     if source.startswith(CATALOG):
-        return conform(spark.table(source.removeprefix(CATALOG)), schema, source)
-    if source.endswith(".parquet"):
-        return conform(_read_zoneless(spark, source), schema, source)
-    return read_csv(spark, source, schema, RECORD_NUMBERS.get(table))
+        frame = conform(spark.table(source.removeprefix(CATALOG)), schema, source)
+    elif source.endswith(".parquet"):
+        frame = conform(_read_zoneless(spark, source), schema, source)
+    else:
+        frame = read_csv(spark, source, schema, RECORD_NUMBERS.get(table))
+    return spread(frame) if costly_rows or source.endswith(".gz") else frame
 
 
 def conform(frame: DataFrame, schema: StructType, source: str) -> DataFrame:
@@ -73,16 +80,23 @@ def conform(frame: DataFrame, schema: StructType, source: str) -> DataFrame:
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> tuple[str, ...]:
     """The input's stop list, or the English one. It becomes part of an expression, so its size is checked."""
-    try:
-        rows = read_table(spark, data_dir, "stop_words").dropna().take(MAX_STOP_WORDS + 1)
-    except FileNotFoundError:
+    if not has_table(spark, data_dir, "stop_words"):
         log.info("%s has no stop_words, so the English stop list is used", data_dir)
         return tuple(sorted(ENGLISH_STOP_WORDS))
+    rows = read_table(spark, data_dir, "stop_words").dropna().take(MAX_STOP_WORDS + 1)
     if len(rows) > MAX_STOP_WORDS:
         raise ValueError(f"The stop list may hold at most {MAX_STOP_WORDS} words")
     return tuple(sorted(row.word for row in rows))
 
 
+def _sources(spark: SparkSession, data_dir: str, table: str) -> Iterator[str]:
+    if not str(data_dir).startswith(CATALOG):
+        paths = (f"{data_dir}/{table}{ending}" for ending in ENDINGS)
+        yield from (path for path in paths if files.exists(spark, path))
+    elif spark.catalog.tableExists(f"{data_dir.removeprefix(CATALOG)}.{table}"):
+        yield f"{data_dir}.{table}"
+
+
 def _read_zoneless(spark: SparkSession, path: str) -> DataFrame:
     """Read Parquet, taking times that were stored as instants at their UTC value in any session."""
     frame = spark.read.parquet(path)
