@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support import assert_same_rows, rows, run_sql, stopped_at, stored_files
+from wardlens.operators.metrics import evaluate
 from wardlens.plans.hypertension.features import vital_feature_matrix
+from wardlens.plans.mortality import tabular
 from wardlens.plans.mortality.study import mortality_study_run
 from wardlens.plans.review.audit import record_tables_load
 from wardlens.plans.review.reports import measurement_range
@@ -78,6 +80,24 @@ def test_the_study_runs_on_bare_extracts_without_note_ids_or_a_stop_list(spark,
     assert_same_rows(mortality_study_run(spark, tmp_path), mortality_study_run(spark, sample_dir))
 
 
+@pytest.mark.parametrize("form", ["csv", "wider parquet"])
+def test_stay_jobs_plan_and_run_when_every_column_is_converted(spark, odd_dir, tmp_path, form):
+    if form == "csv":
+        export(odd_dir, "adult_icu", tmp_path / "adult_icu.gz")
+    else:
+        stays = pq.read_table(f"{odd_dir}/adult_icu.parquet")
+        wider = [column.cast(pa.int64()) if column.type == pa.int32() else column for column in stays.columns]
+        pq.write_table(pa.table(wider, [name.upper() for name in stays.column_names]), tmp_path / "adult_icu.parquet")
+
+    def scored_joined_and_filtered(spark, folder):
+        stays = read_table(spark, folder, "adult_icu")
+        scored = tabular.score_stays(stays, tabular.stay_model_table(spark, folder)).join(stays, "icustay_id")
+        return evaluate(scored, ["admtype_emergency"], "mort_icu")
+
+    for job in (scored_joined_and_filtered, tabular.subgroup_evaluation, tabular.regularisation_cross_validation):
+        assert_same_rows(job(spark, tmp_path), job(spark, odd_dir))
+
+
 def test_a_header_may_differ_in_order_case_and_extra_columns(spark, tmp_path):
     lines = [("", "Hypertension", "TRAIN", "hadm_id"), (0, "1.0", "NA", 2**53 + 1)]
     write_csv(tmp_path / "hypertension_patients.gz", lines)

@@ -28,12 +28,17 @@ def finite(value: Column | str) -> Column:
 
 
 def all_finite(names: Sequence[str]) -> Column:
-    """True where none of the named columns is missing; never null.
+    """True where none of the named columns is missing; never null. Only a finite number times 0 is 0."""
+    return F.expr(" AND ".join(f"0D * {quoted(name)} <=> 0D" for name in names))
 
-    Zero times anything finite stays zero. One product generates far less code than a test per column,
-    which decides whether the JVM compiles it.
+
+def opaque(**columns: Column) -> Column:
+    """Select expressions over many columns so that later filters cannot be pushed into them.
+
+    Spark derives a variant of a pushed filter for every subset of the columns that were cast or renamed on
+    the way, which for a model's dozens of features exhausts memory before the job starts.
     """
-    return F.expr(f"0D * {' * '.join(map(quoted, names))} <=> 0D")
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
 
 
 def count_missing(names: Sequence[str]) -> Column:

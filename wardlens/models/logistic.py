@@ -75,13 +75,9 @@ class LinearModel:
                 terms.append(f"{slope!r}D * {quoted(name)}")
         return F.expr(" + ".join([f"{constant!r}D", *terms]))
 
-    def checked_margin(self) -> Column:
-        """Log-odds of any row; null if one of its features is missing."""
-        return F.when(all_finite(list(self.weights)), self.margin())
-
     def probability(self) -> Column:
         """Chance of the positive class for any row; null if one of its features is missing."""
-        return sigmoid(self.checked_margin())
+        return F.when(all_finite(list(self.weights)), sigmoid(self.margin()))
 
     def to_rows(self) -> list[tuple]:
         """Rows of ``MODEL_SCHEMA``, the intercept included."""

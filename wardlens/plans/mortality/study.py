@@ -8,19 +8,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.numeric import average_probabilities, sigmoid
+from wardlens.functions.numeric import average_probabilities
 from wardlens.functions.splits import is_test
 from wardlens.models.logistic import LinearModel
 from wardlens.models.text_model import TextModel
 from wardlens.operators.joins import left_join_suffixed
-from wardlens.operators.rows import drop_incomplete
 from wardlens.plans.evaluation import store_evaluation
 from wardlens.plans.mortality.cohort import LABEL
-from wardlens.plans.mortality.tabular import report_stay_model, stored_stay_model
+from wardlens.plans.mortality.tabular import report_stay_model, score_usable_stays, stored_stay_model
 from wardlens.plans.mortality.text import read_notes, report_note_model, stored_note_model
 from wardlens.session import run_together
 from wardlens.sources.results import Results
-from wardlens.sources.schemas import STAY_FEATURES
 from wardlens.sources.tables import read_stop_words, read_table
 
 log = logging.getLogger(__name__)
@@ -83,11 +81,8 @@ class MortalityStudy:
         return self.results.store("report", reduce(DataFrame.union, lines))
 
     def _predict(self, stay_model: LinearModel, note_model: TextModel) -> DataFrame:
-        stays = (
-            drop_incomplete(self.stays.where(is_test()), STAY_FEATURES, LABEL)
-            .where(F.lit(stay_model.is_fitted and note_model.is_fitted))
-            .select("icustay_id", LABEL, sigmoid(stay_model.margin()).alias("p_tabular"))
-        )
+        scored = score_usable_stays(self.stays.where(is_test() & F.lit(note_model.is_fitted)), stay_model)
+        stays = scored.select("icustay_id", LABEL, F.col("probability").alias("p_tabular"))
         pairs = left_join_suffixed(stays, self.notes.drop("train"), "icustay_id")
         return note_model.score(pairs, "chartext", "p_text").select(
             "icustay_id",

@@ -8,7 +8,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.numeric import all_finite, count_missing, log_loss, sigmoid, threshold_label
+from wardlens.functions.numeric import all_finite, count_missing, log_loss, opaque, sigmoid, threshold_label
 from wardlens.functions.splits import is_binary, is_test, is_train, split_name
 from wardlens.models.logistic import INTERCEPT, LinearModel, Regression, fit_logistic
 from wardlens.operators.metrics import CONFUSION_COUNTS, calibration, confusion, evaluate
@@ -48,19 +48,22 @@ def score_stays(stays: DataFrame, weights: DataFrame) -> DataFrame:
     ``probability`` and ``predicted`` are null for a stay that lacks a feature; ``n_missing`` counts those.
     """
     model = LinearModel.from_table(weights, stays.columns)
-    scored = stays.select(
-        "icustay_id", count_missing(list(model.weights)).alias("n_missing"), model.checked_margin().alias("margin")
-    )
-    margin = F.col("margin")
+    scored = stays.select("icustay_id", opaque(n_missing=count_missing(list(model.weights)), margin=model.margin()))
+    margin = F.when(F.col("n_missing") == 0, F.col("margin"))
     return scored.withColumns({"probability": sigmoid(margin), "predicted": threshold_label(margin, 0)}).drop("margin")
 
 
+def score_usable_stays(stays: DataFrame, model: LinearModel) -> DataFrame:
+    """The usable stays with their ``probability``; none without a fitted model."""
+    usable = drop_incomplete(stays, STAY_FEATURES, LABEL).where(F.lit(model.is_fitted))
+    return usable.select("*", opaque(probability=sigmoid(model.margin())))
+
+
 def report_stay_model(stays: DataFrame, model: LinearModel, results: Results) -> DataFrame:
     """Store the test ``predictions``, ``roc``, ``metrics``, ``ranking`` and ``row_counts``; return the first."""
     predicted = threshold_label(F.col("probability")).alias("predicted")
-    predictions = results.store(
-        "predictions", _scored(stays.where(is_test()), model).select("icustay_id", LABEL, "probability", predicted)
-    )
+    scored = score_usable_stays(stays.where(is_test()), model)
+    predictions = results.store("predictions", scored.select("icustay_id", LABEL, "probability", predicted))
     store_evaluation(
         results,
         predictions.withColumn("model", F.lit("tabular")),
@@ -105,7 +108,7 @@ def stay_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def stay_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stay model's accuracy on training and on test stays; a gap between them shows overfitting."""
     stays = read_table(spark, data_dir, "adult_icu")
-    predictions = _scored(stays.where(is_binary("train")), fit_stay_model(stays)).select(
+    predictions = score_usable_stays(stays.where(is_binary("train")), fit_stay_model(stays)).select(
         split_name().alias("split"), LABEL, threshold_label(F.col("probability")).alias("predicted")
     )
     return confusion(predictions, ["split"], LABEL).select("split", *CONFUSION_COUNTS, "accuracy")
@@ -116,7 +119,7 @@ def subgroup_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     stays = read_table(spark, data_dir, "adult_icu")
     model = fit_stay_model(stays)
     members = (
-        _scored(stays.where(is_test()), model)
+        score_usable_stays(stays.where(is_test()), model)
         .unpivot([LABEL, "probability"], list(SUBGROUPS), "subgroup", "flag")
         .where(F.col("flag") == 1)
     )
@@ -133,7 +136,7 @@ def subgroup_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against observed deaths in each tenth of the test stays, by rising modelled risk."""
     stays = read_table(spark, data_dir, "adult_icu")
-    scored = _scored(stays.where(is_test()), fit_stay_model(stays))
+    scored = score_usable_stays(stays.where(is_test()), fit_stay_model(stays))
     return calibration(scored, "icustay_id", LABEL).toDF("decile", "n_stays", "mean_probability", "n_deaths")
 
 
@@ -170,11 +173,5 @@ def _regression(strength: float, rows: Column) -> Regression:
     return Regression(STAY_FEATURES, CONTINUOUS_STAY_FEATURES, strength, rows)
 
 
-def _scored(stays: DataFrame, model: LinearModel) -> DataFrame:
-    """The usable stays with their ``probability``; none without a fitted model."""
-    usable = drop_incomplete(stays, STAY_FEATURES, LABEL).where(F.lit(model.is_fitted))
-    return usable.withColumn("probability", sigmoid(model.margin()))
-
-
 def _ranking(weights: DataFrame) -> DataFrame:
     return rank_coefficients(weights.where(F.col("feature") != INTERCEPT), "feature")

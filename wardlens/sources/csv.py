@@ -4,45 +4,61 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegralType, StringType, StructField, StructType
 
 from wardlens.sources.schemas import require_columns
 
-# Field values that stand for "missing" in any column.
+# Texts that stand for "missing". In other columns it is an empty field or NA, and for decimals also NaN.
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
-_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+_OPTIONS = {
+    "header": True,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "nullValue": "NA",
+    "emptyValue": "NA",
+    "nanValue": "nan",
+    "positiveInf": "inf",
+    "negativeInf": "-inf",
+}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, record_number: str | None = None) -> DataFrame:
     """Read a file, or a folder of files that share one header, as the columns and types of ``schema``.
 
     The header may hold further columns, in any order and case. A missing column, a file with another
-    header and a value that does not fit its type all stop the job rather than turn into nulls.
-    Only the column ``record_number`` may be absent; the records are then numbered, with gaps.
-    Each gzip file is read by one task, so a large extract should come as many files.
+    header and a value that does not fit its type all stop the job rather than turn into nulls. Only the
+    column ``record_number`` may be absent; the records are then numbered, with gaps. Each gzip file is
+    read by one task, so a large extract should come as many files.
     """
-    reader = spark.read.options(header=True, mode="FAILFAST", enforceSchema=False, **_DOUBLED_QUOTES)
+    reader = spark.read.options(**_OPTIONS)
     if any(isinstance(field.dataType, StringType) for field in schema):
         # Unless it is told how records end, the parser rewrites the line breaks inside quoted text.
-        fields = reader.csv(path, multiLine=True, lineSep="\n")
-        if fields.columns and fields.columns[-1].endswith("\r"):
-            fields = reader.csv(path, multiLine=True, lineSep="\r\n")
-    else:
-        fields = reader.csv(path)
-    if record_number and record_number not in map(str.lower, fields.columns):
+        reader = reader.options(multiLine=True, lineSep="\n")
+    header = reader.csv(path).columns
+    if header and header[-1].endswith("\r"):
+        reader = reader.option("lineSep", "\r\n")
+        header = reader.csv(path).columns
+
+    parsed = {field.name: field.dataType for field in schema if not isinstance(field.dataType, IntegralType)}
+    in_file_order = StructType([StructField(name, parsed.get(name.lower(), StringType())) for name in header])
+    fields = reader.schema(in_file_order).csv(path)
+    if record_number and record_number not in map(str.lower, header):
         fields = fields.withColumn(record_number, F.monotonically_increasing_id().cast("string"))
     require_columns(fields.columns, schema.names, path)
-    return fields.select([_typed(field).alias(field.name) for field in schema])
-
-
-def _typed(field: StructField) -> Column:
-    """Spark's parser knows a single missing-value marker, so fields are read as text and converted here."""
-    text = value = F.col(field.name)
-    if not isinstance(field.dataType, StringType):
-        attempts = [text.try_cast(field.dataType)]
-        if isinstance(field.dataType, IntegralType):
-            # Exports write an integer column that has gaps as 1.0, 2.0 and so on.
-            attempts.append(F.regexp_replace(text, r"\.0+$", "").try_cast(field.dataType))
-        message = F.concat(F.lit(f"{field.name} must be {field.dataType.simpleString()}, found: "), text)
-        value = F.coalesce(*attempts, F.raise_error(message))
-    return F.when(~text.isin(*MISSING_MARKERS), value)
+    return fields.select([_finished(field).alias(field.name) for field in schema])
+
+
+def _finished(field: StructField) -> Column:
+    """What the parser leaves to do. Filters repeat these expressions for each column, so they must stay short."""
+    value = F.col(field.name)
+    if isinstance(field.dataType, IntegralType):
+        # Exports write an integer column that has gaps as 1.0, 2.0 and so on, which the parser refuses.
+        whole = F.regexp_replace(value, r"\.0+$", "").try_cast(field.dataType)
+        refusal = F.raise_error(f"{field.name} must be {field.dataType.simpleString()}")
+        return F.when(value.isNotNull(), F.coalesce(whole, refusal))
+    if isinstance(field.dataType, StringType):
+        return F.when(~value.isin(*MISSING_MARKERS), value)
+    return F.nanvl(value, F.lit(None)) if isinstance(field.dataType, DoubleType) else value
