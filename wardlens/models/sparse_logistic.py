@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.ordering import Ordered, position
+from wardlens.operators.terms import Vocabulary
 from wardlens.session import checkpoint, small_table
 from wardlens.sources.results import Results, work_table
 
@@ -73,7 +74,8 @@ class SparseRegression:
             iterations += model.summary.totalIterations
             values = model.coefficients.toArray()
             nonzero = [(int(index), float(values[index])) for index in np.flatnonzero(values)]
-            weights = active.join(small_table(spark, nonzero, "index int, weight double"), "index").drop("index")
+            by_index = small_table(spark, nonzero, "index int, weight double")
+            weights = active.join(by_index, "index").select("term", "weight")
             left_out = None if all_fit else checkpoint(self._steep_terms(model, vectors).join(active, "term", "anti"))
             if all_fit or left_out.isEmpty():
                 return SparseFit(weights, float(model.intercept), iterations)
@@ -101,7 +103,8 @@ class SparseRegression:
         """
         values = F.collect_list(F.when(F.col("index").isNotNull(), F.col("value")))
         pairs = F.arrays_zip(F.collect_list("index").alias("index"), values.alias("value"))
-        documents = self.entries.join(active, "term", "left").groupBy(self.key, self.label).agg(
+        entries = Vocabulary(active, "urgency").attach(self.entries, ["index"], how="left")
+        documents = entries.groupBy(self.key, self.label).agg(
             F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("length"),
             F.sort_array(pairs).alias("features"),
         )
@@ -130,4 +133,4 @@ def _most_urgent(candidates: DataFrame) -> DataFrame:
     """The next active set, numbered from 0."""
     ranked = Ordered.of(candidates, [], [F.desc("urgency"), "term"]).add(place=position()).rows()
     index = (F.col("place") - 1).cast("int").alias("index")
-    return work_table(ranked.where(F.col("place") <= MAX_ACTIVE_TERMS).select("term", index))
+    return work_table(ranked.where(F.col("place") <= MAX_ACTIVE_TERMS).select("term", "urgency", index))

@@ -1,7 +1,8 @@
 """Equi-joins that hold up when one key has a large share of the rows. Null keys never match.
 
 Where many rows meet one row per key, a plain join is enough: Spark broadcasts a side that it measures
-as small and otherwise splits oversized partitions. The helpers here cover the cases where it cannot.
+as small and otherwise splits oversized partitions. It cannot split them if the other side has just been
+grouped by the same key, so such a side is stored first. The helpers here cover that and the other gaps.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.times import one_day_after
 from wardlens.operators.partitioning import shuffle_width
-from wardlens.session import checkpoint
+from wardlens.sources.results import work_table
 
 MAX_BROADCAST_ROWS = 100_000
 TILE_ROWS = 256
@@ -24,7 +25,7 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Compute a table of fixed-width columns once, and mark it for broadcast only if it has few rows."""
     rows = frame.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if rows.num_rows > MAX_BROADCAST_ROWS:
-        return checkpoint(frame)
+        return work_table(frame)
     return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
 
 
@@ -33,6 +34,11 @@ def large_groups(frame: DataFrame, keys: Sequence[str], max_rows: int) -> DataFr
     return broadcast_if_small(frame.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys))
 
 
+def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys occur in ``others``."""
+    return rows.join(broadcast_if_small(others.select(*keys).distinct()), list(keys), "left_semi").select(rows.columns)
+
+
 def lookup_join(facts: DataFrame, dictionary: DataFrame, code: str) -> DataFrame:
     """Decode ``code``; unknown codes drop out. Clashing dictionary columns start with ``dictionary_``."""
     renamed = {name: f"dictionary_{name}" for name in _clashes(facts, dictionary, code)}

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.numeric import finite, is_finite
-from wardlens.operators.joins import large_groups
+from wardlens.operators.joins import large_groups, with_keys_of
 from wardlens.operators.ordering import Ordered, group_total, running_sum
 from wardlens.session import checkpoint
 from wardlens.sources.schemas import STATISTICS
@@ -20,7 +20,7 @@ SEGMENT_READINGS = 4096
 def filter_min_group_size(frame: DataFrame, keys: Sequence[str], size: int = MIN_SERIES_ROWS) -> DataFrame:
     """All rows of the groups that have at least ``size`` rows. Rows with a null key are in no group."""
     large = frame.groupBy(*keys).count().where(F.col("count") >= size)
-    return frame.join(large, list(keys), "left_semi").select(frame.columns)
+    return with_keys_of(frame, large, keys)
 
 
 def value_summary() -> list[Column]:

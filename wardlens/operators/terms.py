@@ -74,9 +74,10 @@ def with_idf(terms: DataFrame, n_documents: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Lookups in a stored table that has one row per ``term``, with its ``doc_freq``."""
+    """Lookups in a stored table that has one row per ``term``. The column ``frequency`` tells the common ones."""
 
     table: DataFrame
+    frequency: str = "doc_freq"
 
     def attach(self, rows: DataFrame, columns: Sequence[str], on: str = "term", how: str = "inner") -> DataFrame:
         """Add vocabulary columns by ``term`` or ``term_id``, as an 'inner' or 'left' join.
@@ -114,5 +115,5 @@ class Vocabulary:
         size = F.octet_length("term") + _BYTES_BESIDE_TERM
         if (self.table.agg(F.sum(size)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
             return None
-        ranked = Ordered.of(self.table, [], [F.desc("doc_freq"), "term"]).add(_bytes=running_sum(size))
+        ranked = Ordered.of(self.table, [], [F.desc(self.frequency), "term"]).add(_bytes=running_sum(size))
         return checkpoint(ranked.rows().where(F.col("_bytes") <= MAX_BROADCAST_BYTES))

@@ -83,7 +83,8 @@ class MortalityStudy:
     def _predict(self, stay_model: LinearModel, note_model: TextModel) -> DataFrame:
         scored = score_usable_stays(self.stays.where(is_test() & F.lit(note_model.is_fitted)), stay_model)
         stays = scored.select("icustay_id", LABEL, F.col("probability").alias("p_tabular"))
-        pairs = left_join_suffixed(stays, self.notes.drop("train"), "icustay_id")
+        # Partitioned by note as well, so that a stay's notes are not all tokenised in one task.
+        pairs = left_join_suffixed(stays, self.notes.drop("train"), "icustay_id").repartition("icustay_id", "note_id")
         return note_model.score(pairs, "chartext", "p_text").select(
             "icustay_id",
             "note_id",

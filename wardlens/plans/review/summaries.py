@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.splits import is_binary
 from wardlens.functions.times import hours_between, year_difference
-from wardlens.operators.joins import lookup_join
+from wardlens.operators.joins import align_on_key, lookup_join
 from wardlens.operators.ordering import top_per_group
 from wardlens.plans.review import reports
+from wardlens.sources.results import work_table
 from wardlens.sources.tables import read_table
 
 
@@ -80,12 +81,13 @@ def stay_case_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     summaries = top_per_group(reports.discharge_summaries(spark, data_dir), ["hadm_id"], latest_first, 1).select(
         "hadm_id", F.col("row_id").alias("note_row_id"), F.col("text").alias("discharge_summary")
     )
+    titles = diagnoses.select("hadm_id", "icd9_code", "long_title")
+    admissions = work_table(align_on_key([titles, summaries], "hadm_id"))
     ranges = reports.item_range(read_table(spark, data_dir, "chartevents"), ["icustay_id"])
     return (
         reports.stay_lengths(spark, data_dir)
         .join(ranges, "icustay_id", "left")
-        .join(diagnoses.select("hadm_id", "icd9_code", "long_title"), "hadm_id", "left")
-        .join(summaries, "hadm_id", "left")
+        .join(admissions, "hadm_id", "left")
         .select(
             "icustay_id", "icustay_seconds", "icd9_code", "long_title",
             "note_row_id", "discharge_summary", "min_hr", "max_hr",

@@ -41,6 +41,8 @@ class Results:
         if output_dir is None:
             return cls(spark, new_folder(spark, "results"))
         results = cls(spark, output_dir)
+        if "input" in settings:
+            settings["input"] = str(settings["input"]).rstrip("/")
         wanted = json.dumps(settings, sort_keys=True, default=str)
         stored = results.table("settings", lambda: small_table(spark, [(wanted,)], "settings string"))
         found = stored.first().settings

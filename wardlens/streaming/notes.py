@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from wardlens.functions.text import topic_tokens
 from wardlens.models.text_model import TextModel
 from wardlens.models.topic_training import update
 from wardlens.models.topics import TopicModel
+from wardlens.operators.joins import with_keys_of
 from wardlens.operators.terms import term_frequencies
 from wardlens.plans.review.reports import pair_stays_with_summaries
 from wardlens.plans.topics.mixtures import NUM_TOPICS
@@ -40,9 +42,7 @@ def track_stay_summaries(stays: DataFrame, notes: DataFrame, output_dir: str | N
             "subject_id bigint, icustay_id bigint, note_row_id bigint, icustay_seconds bigint, discharge_summary string"
         ),
     )
-
-    def partners(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.join(new.select("subject_id").distinct(), "subject_id", "left_semi")
+    partners = partial(with_keys_of, keys=["subject_id"])
 
     def pair_up(rows: DataFrame, batch: int) -> None:
         new_stays, new_summaries = run_together(results.spark, [

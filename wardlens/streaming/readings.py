@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.numeric import finite, is_finite
 from wardlens.functions.times import hour_start, one_day_after
 from wardlens.models.lstm import networks_from_table
-from wardlens.operators.joins import attach_labels
+from wardlens.operators.joins import attach_labels, with_keys_of
 from wardlens.operators.series import MIN_SERIES_ROWS, value_summary
 from wardlens.plans.hypertension.features import is_vital, vital_name
 from wardlens.plans.hypertension.sequences import score_admissions
@@ -100,8 +100,8 @@ def track_sequence_scores(
     scores = open_table(results, "series_scores")
 
     def rescore(rows: DataFrame, batch: int) -> None:
-        touched = history.append(batch, rows).select("hadm_id", "itemid").distinct()
-        series = history.read().join(touched, touched.columns, "left_semi")
+        arrived = history.append(batch, rows)
+        series = with_keys_of(history.read(), arrived, ["hadm_id", "itemid"])
         scores.upsert(f"batch-{batch}", score_admissions(series, networks))
 
     drain(usable, rescore, results)
