@@ -2,7 +2,7 @@
 
 The objective is ``strength * summed log-loss + squared weights / 2``, with a free intercept. It is
 solved by Newton's method: each pass over the data sums a gradient and a Hessian per task. That reaches
-the optimum in under ten passes, where L-BFGS needs hundreds on collinear features, and any number of
+the optimum in under ten passes, where L-BFGS needs dozens on collinear features, and any number of
 regressions (feature sets, folds, strengths) share those passes.
 """
 
