@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SESSION_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a call site for every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+# What the jobs rely on at scale. These can change in a running session, so a caller's own gets them too.
+QUERY_SETTINGS = {
     # Split a hot join key even where that costs the next operator another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state holds a row per patient or word and must not be limited by the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,9 +31,17 @@ SESSION_SETTINGS = {
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """A session with ``SESSION_SETTINGS``; master and sizing come from ``spark-submit`` or ``settings``."""
+    """A session with the library's settings; master and sizing come from ``spark-submit`` or ``settings``."""
     builder = SparkSession.builder.appName("wardlens")
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    return adopt_settings(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+
+
+def adopt_settings(spark: SparkSession, settings: Mapping[str, str] = QUERY_SETTINGS) -> SparkSession:
+    """Give a session those of ``settings`` for which its owner has chosen no value."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,10 +49,10 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave it unset, and then gets a temporary folder.
     """
-    context = spark.sparkContext
+    context = adopt_settings(spark).sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="wardlens-")
     if not context.getCheckpointDir():

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+from wardlens.session import new_folder
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
@@ -34,6 +39,19 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a folder of a fresh name inside the shared one, and remove that folder when the block ends."""
+    path = new_folder(spark, "temporary")
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.mkdirs(location):
+        raise OSError(f"Could not make the new folder {path}")
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
@@ -18,6 +19,7 @@ from pyspark.sql.types import (
 
 from wardlens.functions.text import ENGLISH_STOP_WORDS
 from wardlens.operators.partitioning import spread
+from wardlens.session import adopt_settings
 from wardlens.sources import files
 from wardlens.sources.csv import read_csv
 from wardlens.sources.schemas import SchemaError, require_columns, schema_of
@@ -52,6 +54,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str, costly_rows: bool
     Gzip cannot be split, so too few such files are shared out after reading. With ``costly_rows``, such as
     notes to tokenise, so is any other input that Spark finds too small to split.
     """
+    adopt_settings(spark)
     source, schema = find_table(spark, data_dir, table), schema_of(table)
     if source.startswith(CATALOG):
         frame = conform(spark.table(source.removeprefix(CATALOG)), schema, source)
