@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.operators.joins import broadcast_if_small, with_keys_of
+from wardlens.llm.storage import for_join, store
 from wardlens.operators.partitioning import spread
 from wardlens.session import QUERY_SETTINGS, adopt_settings
 
@@ -35,9 +35,19 @@ def bytes_of(documents: DataFrame, *carry: str) -> DataFrame:
 
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, that are not among the ``rejected`` rows of an operator's result."""
-    keys = broadcast_if_small(rejected.select(*IDENTITY).distinct())
-    rows = documents.select(F.struct(*_identity()).alias("identity"), F.struct("*").alias("row"))
-    return rows.join(keys, F.col("identity") == F.struct(*IDENTITY), "left_anti").select("row.*")
+    keys = for_join(store(_identities(rejected).distinct()))
+    return _identified(documents).join(keys, "identity", "left_anti").select("row.*")
+
+
+def only_kept(documents: DataFrame, decisions: DataFrame) -> DataFrame:
+    """As ``without``, for a result with a ``kept`` flag that may be set for just one of some repeated rows."""
+    rejected = decisions.where(~F.col("kept"))
+    kept_once = store(_identities(decisions.where("kept")).intersect(_identities(rejected)))
+    if kept_once.isEmpty():
+        return without(documents, rejected)
+    repeats = _identified(documents).join(for_join(kept_once), "identity", "left_semi")
+    one_each = repeats.groupBy("identity").agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
+    return without(documents, rejected).union(one_each.select("row.*"))
 
 
 def sample_documents(documents: DataFrame, max_ids: int | None, among: DataFrame | None = None) -> DataFrame:
@@ -49,7 +59,7 @@ def sample_documents(documents: DataFrame, max_ids: int | None, among: DataFrame
     if max_ids is not None:
         present = ids if among is None else ids.intersect(documents.select("doc_id"))
         ids = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_ids)
-    return with_keys_of(documents.select("doc_id", "text"), ids, ["doc_id"])
+    return documents.select("doc_id", "text").join(for_join(store(ids.distinct())), "doc_id", "left_semi")
 
 
 def _text() -> Column:
@@ -58,3 +68,12 @@ def _text() -> Column:
 
 def _identity() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(_text()).alias("text_hash")]
+
+
+def _identified(documents: DataFrame) -> DataFrame:
+    """Unlike columns, structs match in a join even where they hold a null id."""
+    return documents.select(F.struct(*_identity()).alias("identity"), F.struct("*").alias("row"))
+
+
+def _identities(result: DataFrame) -> DataFrame:
+    return result.select(F.struct(*IDENTITY).alias("identity"))

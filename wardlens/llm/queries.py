@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.llm.corpus import read_corpus_table
+from wardlens.llm.corpus import read_corpus_table, sample_documents
+from wardlens.llm.decontamination import contamination
+from wardlens.llm.embedding_dedup import near_duplicate_vectors
 from wardlens.llm.line_dedup import drop_repeated_lines
 from wardlens.llm.pieces import encode_pieces
+from wardlens.llm.quality import classify_quality, fit_language_model
 from wardlens.llm.sharding import assign_shards
+from wardlens.llm.simhash import near_duplicate_groups
 from wardlens.llm.token_counts import count_tokens
 from wardlens.llm.token_store import write_token_store
+from wardlens.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from wardlens.llm.vocabularies import tokenizer_path
 from wardlens.session import new_folder
 
 N_SHARDS = 16
 END_ID = 2
 TOKEN_LIMIT = 512
+TOXIC_SCORE = 0.7
 # Vocabulary files, looked for in a job's ``tokenizer_dir`` or else in TOKENIZER_DIR.
-STORE_TOKENIZER = "word_bpe_49k.json"
-COUNTING_TOKENIZER = "byte_bpe_50k.json"
+LOWER_CASE_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
@@ -41,17 +47,31 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_quality(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's perplexity under a model of all documents labelled as good, and whether it is kept."""
+    documents, labels = _documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    trusted = sample_documents(documents, None, among=labels.where(F.col("quality") == 1))
+    model = fit_language_model(trusted, tokenizer_path(PIECE_MODEL, tokenizer_dir))
+    return classify_quality(documents, model).drop("text_hash")
+
+
 def stored_token_ids(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents to a token store, read it back, and report each one's place, length and checksum."""
     path = output_dir or new_folder(spark, "tokens")
-    vocabulary = tokenizer_path(STORE_TOKENIZER, tokenizer_dir)
+    vocabulary = tokenizer_path(LOWER_CASE_TOKENIZER, tokenizer_dir)
     tokens = write_token_store(_documents(spark, data_dir), path, vocabulary, END_ID)
     n_tokens = F.shiftright(F.length("ids"), 2).cast("long").alias("n_tokens")
     return tokens.read(packed=True).select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
 
 
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint in hexadecimal, its group of near duplicates, and whether it is the one kept."""
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
+    return near_duplicate_groups(_documents(spark, data_dir)).select("doc_id", digits, "component_id", "kept")
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document has and loses to an earlier one, with a digest of the text that stays."""
     return drop_repeated_lines(_documents(spark, data_dir).select("doc_id", "text")).select(
@@ -59,9 +79,39 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of links at a cosine of 0.95 or more, its group, and whether it is the one kept."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's toxicity and the prediction at ``TOXIC_SCORE``. Labels that are ``held_out`` are not learned."""
+    scored = score_toxicity(_documents(spark, data_dir), toxicity_model(spark, data_dir, tokenizer_dir))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> ToxicityModel:
+    """The model of a corpus folder's labels, less the third that is held out for measuring it."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_is_held_out())
+    return fit_toxicity(_documents(spark, data_dir), labels, tokenizer_path(LOWER_CASE_TOKENIZER, tokenizer_dir))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in ten-word passages of the benchmark, and a digest of those items."""
+    return contamination(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it has more than ``TOKEN_LIMIT`` tokens."""
-    counts = count_tokens(_documents(spark, data_dir), tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir))
+    counts = count_tokens(_documents(spark, data_dir), tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
@@ -78,3 +128,7 @@ def piece_ids(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)

@@ -7,12 +7,14 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlens.session import new_folder
 from wardlens.sources.files import temporary_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
+MAX_BROADCAST_ROWS = 500_000
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -37,3 +39,11 @@ def scratch(spark: SparkSession) -> Iterator[Store]:
     """A ``store`` for tables that are needed only until the block ends."""
     with temporary_folder(spark) as folder:
         yield lambda frame: store(frame, f"{folder}/{uuid.uuid4().hex}")
+
+
+def for_join(stored: DataFrame) -> DataFrame:
+    """Mark a stored table of a few fixed-width columns for broadcast, if counting shows it to have few rows.
+
+    A larger one is shuffled. As it is a plain scan, Spark can then split the hot keys of the other side.
+    """
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored

@@ -1,16 +1,23 @@
-"""Splitting a whole batch of texts into words at once."""
+"""Words and word shingles of texts, inside tasks."""
 
 from __future__ import annotations
 
+import itertools
+import re
 import string
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 from wardlens.llm.batches import binary_array, flat_bytes, offsets_of
 
-_GAP, _LETTER, _MARK = range(3)
+SHINGLE_SEED = 42
+CHUNK_BYTES = 1 << 20
+_WHITE_SPACE = re.compile(rb"\s")
+_IS_LETTER = bytes(byte >= 0x80 or chr(byte) in string.ascii_letters + string.digits for byte in range(256))
 
 
 class Words(NamedTuple):
@@ -21,22 +28,36 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def split_words(texts: pa.Array, marks: bool = False) -> Words:
-    """Words are runs of ASCII letters, digits and any characters beyond ASCII, with A-Z in lower case.
-
-    With ``marks``, each ASCII punctuation mark and each line feed is a word too.
-    """
-    kinds = np.full(256, _GAP, np.uint8)
-    kinds[[*(string.ascii_letters + string.digits).encode(), *range(0x80, 0x100)]] = _LETTER
-    kinds[list(f"{string.punctuation}\n".encode())] = _MARK if marks else _GAP
-
+def split_words(texts: pa.Array) -> Words:
+    """Words are runs of ASCII letters, digits and any characters beyond ASCII, with A-Z in lower case."""
     data, text_offsets = flat_bytes(texts)
     lowered = data.tobytes().lower()
-    kind = np.frombuffer(lowered.translate(kinds.tobytes()), np.uint8)
-    breaks = np.ones(len(kind) + 1, bool)
-    breaks[1:-1] = (kind[1:] != _LETTER) | (kind[:-1] != _LETTER)
+    is_letter = np.frombuffer(lowered.translate(_IS_LETTER), bool)
+    breaks = np.ones(len(data) + 1, bool)
+    breaks[1:-1] = is_letter[1:] != is_letter[:-1]
     breaks[text_offsets] = True
-    used = kind != _GAP
-    starts, ends = np.flatnonzero(used & breaks[:-1]), np.flatnonzero(used & breaks[1:]) + 1
-    words = binary_array(np.frombuffer(lowered, np.uint8)[used], offsets_of(ends - starts)).dictionary_encode()
+    starts, ends = np.flatnonzero(is_letter & breaks[:-1]), np.flatnonzero(is_letter & breaks[1:]) + 1
+    words = binary_array(np.frombuffer(lowered, np.uint8)[is_letter], offsets_of(ends - starts)).dictionary_encode()
     return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(starts, text_offsets))
+
+
+def shingle_hashes(text: bytes, length: int) -> Iterator[np.ndarray]:
+    """XXH64 of every run of ``length`` words joined by spaces, in one array per chunk of the text.
+
+    Here words lie between ASCII white space, with A-Z in lower case. Fewer words, but not none, are one shingle.
+    """
+    start, words, has_shingles = 0, [], False
+    while start < len(text):
+        gap = _WHITE_SPACE.search(text, start + CHUNK_BYTES)
+        end = gap.end() if gap else len(text)
+        words += text[start:end].lower().split()
+        if len(words) >= length:
+            yield _hashes(map(b" ".join, zip(*(words[skip:] for skip in range(length)))))
+            words, has_shingles = words[len(words) - length + 1 :], True
+        start = end
+    if words and not has_shingles:
+        yield _hashes(iter([b" ".join(words)]))
+
+
+def _hashes(shingles: Iterator[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, shingles, itertools.repeat(SHINGLE_SEED)), np.uint64)
