@@ -14,7 +14,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.llm.made_up import garbled_texts, prose
 from tests.support import assert_same_rows
-from wardlens.llm import span_encoding
+from wardlens.llm import span_encoding, span_memory
 from wardlens.llm.batches import balanced_slices
 from wardlens.llm.json_tokenizer import JsonEncoder
 from wardlens.llm.piece_model import PieceModel, SharedPrefixViterbi
@@ -69,7 +69,7 @@ def test_a_tokenizer_that_is_not_known_to_be_safe_gets_whole_texts(byte_tokenize
 
 
 def test_forgetting_spans_changes_no_id(byte_tokenizer, monkeypatch):
-    monkeypatch.setattr(span_encoding, "MAX_REMEMBERED_SPANS", 20)
+    monkeypatch.setattr(span_memory, "MAX_SPANS", 20)
     monkeypatch.setattr(span_encoding, "CALL_BYTES", 30)
     encoder, whole = JsonEncoder(Path(byte_tokenizer).read_bytes()), library(byte_tokenizer)
     assert all(encoded(encoder, [prose(seed)]) == [whole(prose(seed))] for seed in range(5))

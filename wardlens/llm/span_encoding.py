@@ -8,17 +8,15 @@ The same cuts keep a very long text from reaching the tokenizer in one piece.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from array import array
 from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from wardlens.llm.batches import balanced_slices, binary_array, flat_bytes, run_sums
+from wardlens.llm.span_memory import SpanMemory
 
-# The memory of spans only saves time: results do not depend on these bounds.
-MAX_REMEMBERED_SPANS = 500_000
-MAX_REMEMBERED_BYTES = 40
 CALL_BYTES = 1 << 17
 _ID_BYTES = 4
 
@@ -28,7 +26,7 @@ class SpanEncoder(ABC):
 
     def __init__(self, n_ids: int):
         self.n_ids = n_ids
-        self._remembered: dict[bytes, bytes] = {}
+        self._memory = SpanMemory()
 
     def prepare(self, texts: pa.Array) -> pa.Array:
         """Whatever must be done to whole texts before they are cut."""
@@ -60,20 +58,20 @@ class SpanEncoder(ABC):
         cuts[text_offsets] = True
         bounds = np.flatnonzero(cuts)
         spans = binary_array(data, bounds).dictionary_encode()
-        packed = self._packed_ids(spans.dictionary.to_numpy(zero_copy_only=False).tolist())
-        return pa.array(packed, pa.large_binary()), spans.indices.to_numpy(), np.searchsorted(bounds, text_offsets)
-
-    def _packed_ids(self, spans: list[bytes]) -> list[bytes]:
-        known = self._remembered
-        packed = list(map(known.get, spans))
-        new = sorted((i for i, ids in enumerate(packed) if ids is None), key=spans.__getitem__)
-        for call in balanced_slices(np.array([len(spans[i]) for i in new], np.int64), CALL_BYTES):
-            for i, ids in zip(new[call], self.encode_spans([spans[i].decode(errors="replace") for i in new[call]])):
-                packed[i] = array("i", ids).tobytes()
-                if len(spans[i]) <= MAX_REMEMBERED_BYTES:
-                    known[spans[i]] = packed[i]
-        if len(known) > MAX_REMEMBERED_SPANS:
-            # Frequent spans are met early, so the latest ones are those to forget.
-            for _ in range(len(known) - MAX_REMEMBERED_SPANS * 3 // 4):
-                known.popitem()
-        return packed
+        packed, places = self._packed_ids(spans.dictionary)
+        return packed, places[spans.indices.to_numpy()], np.searchsorted(bounds, text_offsets)
+
+    def _packed_ids(self, spans: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Packed ids, first those recalled and then those newly encoded, and each distinct span's index there."""
+        recalled, is_known = self._memory.recall(spans)
+        new = np.flatnonzero(~is_known)
+        new = new[pc.sort_indices(spans.take(new)).to_numpy()]
+        unknown, parts = spans.take(new), [recalled]
+        for call in balanced_slices(pc.binary_length(unknown).to_numpy(), CALL_BYTES):
+            texts = [span.decode(errors="replace") for span in unknown[call].to_numpy(zero_copy_only=False)]
+            ids = pa.array(list(self.encode_spans(texts)), pa.large_list(pa.int32()))
+            parts.append(binary_array(ids.values.to_numpy(), _ID_BYTES * ids.offsets.to_numpy()))
+            self._memory.remember(unknown[call], parts[-1])
+        places = np.arange(len(spans))
+        places[new] = len(spans) + np.arange(len(new))
+        return pa.concat_arrays(parts), places
