@@ -16,7 +16,7 @@ from wardlens.plans.mortality.study import MortalityStudy
 from wardlens.plans.review.run import patient_review_run
 from wardlens.plans.topics.study import COHERENCE_TERMS, KEYWORDS, TOPIC_COUNTS, keyword_related_words
 from wardlens.session import build_session
-from wardlens.sources.extracts import convert_tables, load_chart_extracts, load_note_extract
+from wardlens.sources import extracts
 from wardlens.sources.results import Results
 from wardlens.sources.schemas import HEART_RATE
 from wardlens.sources.tables import read_stop_words, read_table
@@ -69,7 +69,13 @@ FEEDS: dict[str, Callable[[Feed, str], DataFrame]] = {
     "scaler-statistics": lambda f, out: deliveries.merge_scaler_stats(f.labels(), f.deliveries(), out),
     "stay-scores": lambda f, out: deliveries.upsert_risk_scores(f.spark, f.model, f.deliveries(), out),
 }
-LOADS = {"notes": load_note_extract, "charts": load_chart_extracts, "all": convert_tables}
+LOADS = {
+    "notes": extracts.load_note_extract,
+    "charts": extracts.load_chart_extracts,
+    "readings": extracts.load_bedside_readings,
+    "inferred": extracts.load_undeclared,
+    "all": extracts.convert_tables,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -22,15 +22,21 @@ LINKS = (
 
 
 def published_table(
-    spark: SparkSession, data_dir: str, table: str = "admissions", namespace: str = NAMESPACE
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "admissions",
+    namespace: str = NAMESPACE,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Publish one table and read it back by name."""
-    return publish_tables(spark, data_dir, [table], namespace)[table]
+    return publish_tables(spark, data_dir, [table], namespace, output_dir)[table]
 
 
-def record_tables_load(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE) -> DataFrame:
+def record_tables_load(
+    spark: SparkSession, data_dir: str, namespace: str = NAMESPACE, output_dir: str | None = None
+) -> DataFrame:
     """Publish the seven record tables unchanged, and count the null and dangling values of each link."""
-    tables = publish_tables(spark, data_dir, RECORD_TABLES, namespace)
+    tables = publish_tables(spark, data_dir, RECORD_TABLES, namespace, output_dir)
     audits = [
         audit_links({name: tables[name] for name in children}, column, tables[parent])
         for column, parent, children in LINKS

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from functools import partial
 
@@ -14,25 +15,30 @@ from wardlens.sources.results import Results
 from wardlens.sources.tables import find_table, read_table
 
 
-def publish_tables(spark: SparkSession, data_dir: str, tables: Iterable[str], namespace: str) -> dict[str, DataFrame]:
-    """Make each table readable as ``namespace.table``, replacing an earlier publication.
+def publish_tables(
+    spark: SparkSession, data_dir: str, tables: Iterable[str], namespace: str, output_dir: str | None = None
+) -> dict[str, DataFrame]:
+    """Make each table, with any further columns, readable as ``namespace.table``, replacing an earlier publication.
 
     All schemas are checked before anything is published. The names are views, so Parquet is not copied
-    and replacing one removes no data. Files that are CSV, or differ from the declared schema, are first
-    converted into the shared folder.
+    and replacing one removes no data. Files that are CSV, or differ from the declared types, are first
+    converted into a new folder under ``output_dir``, or else under the namespace's own location.
     """
     tables = list(tables)
-    frames = run_together(spark, [partial(read_table, spark, data_dir, table) for table in tables])
-    converted = Results.open(spark, None)
+    frames = run_together(spark, [partial(read_table, spark, data_dir, table, keep_further=True) for table in tables])
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)}")
 
-    def publish(table: str, frame: DataFrame) -> DataFrame:
+    def lasting_path(table: str, frame: DataFrame) -> str:
         path = find_table(spark, data_dir, table)
-        if not path.endswith(".parquet") or spark.read.parquet(path).dtypes != frame.dtypes:
-            converted.store(table, frame)
-            path = f"{converted.path}/{table}"
-        name = f"{quoted(namespace)}.{table}"
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.{quoted(files.absolute(spark, path))}")
+        if path.endswith(".parquet") and set(spark.read.parquet(path).dtypes) == set(frame.dtypes):
+            return path
+        converted = Results(spark, output_dir or spark.catalog.getDatabase(namespace).locationUri)
+        converted.store(version := f"{table}-{uuid.uuid4().hex}", frame)
+        return f"{converted.path}/{version}"
+
+    def publish(table: str, frame: DataFrame) -> DataFrame:
+        name, path = f"{quoted(namespace)}.{table}", files.absolute(spark, lasting_path(table, frame))
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.{quoted(path)}")
         return spark.table(name)
 
     return dict(zip(tables, run_together(spark, [partial(publish, *pair) for pair in zip(tables, frames)])))

@@ -4,61 +4,93 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegralType, LongType, StringType, StructField, StructType
 
+from wardlens.functions.numeric import opaque, quoted
+from wardlens.sources.results import work_table
 from wardlens.sources.schemas import require_columns
 
-# Texts that stand for "missing". In other columns it is an empty field or NA, and for decimals also NaN.
+# Fields that stand for "missing", in a column of any type.
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
 
-_OPTIONS = {
-    "header": True,
-    "enforceSchema": False,
-    "mode": "FAILFAST",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "nullValue": "NA",
-    "emptyValue": "NA",
-    "nanValue": "nan",
-    "positiveInf": "inf",
-    "negativeInf": "-inf",
-}
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType, record_number: str | None = None) -> DataFrame:
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_OPTIONS = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    record_number: str | None = None,
+    keep_further: bool = False,
+) -> DataFrame:
     """Read a file, or a folder of files that share one header, as the columns and types of ``schema``.
 
-    The header may hold further columns, in any order and case. A missing column, a file with another
-    header and a value that does not fit its type all stop the job rather than turn into nulls. Only the
-    column ``record_number`` may be absent; the records are then numbered, with gaps. Each gzip file is
-    read by one task, so a large extract should come as many files.
+    The header may hold further columns, in any order and case; ``keep_further`` keeps them, as text with
+    lower-case names. A missing column, a file with another header and a value that is neither a marker nor of
+    its type all stop the job rather than turn into nulls. Only the column ``record_number`` may be absent; the
+    records are then numbered, with gaps. Without a schema, the header gives the names and ``infer_schema`` the
+    types. A file that is compressed or may hold text is read by one task, so a large extract should come as many.
     """
-    reader = spark.read.options(**_OPTIONS)
-    if any(isinstance(field.dataType, StringType) for field in schema):
-        # Unless it is told how records end, the parser rewrites the line breaks inside quoted text.
-        reader = reader.options(multiLine=True, lineSep="\n")
-    header = reader.csv(path).columns
-    if header and header[-1].endswith("\r"):
-        reader = reader.option("lineSep", "\r\n")
-        header = reader.csv(path).columns
-
-    parsed = {field.name: field.dataType for field in schema if not isinstance(field.dataType, IntegralType)}
-    in_file_order = StructType([StructField(name, parsed.get(name.lower(), StringType())) for name in header])
-    fields = reader.schema(in_file_order).csv(path)
-    if record_number and record_number not in map(str.lower, header):
+    fields = _read_fields(spark, str(path), schema or StructType())
+    if schema is None:
+        fields = work_table(fields)
+        return _typed(fields, infer_schema(fields))
+    fields = fields.toDF(*map(str.lower, fields.columns))
+    if record_number and record_number not in fields.columns:
         fields = fields.withColumn(record_number, F.monotonically_increasing_id().cast("string"))
     require_columns(fields.columns, schema.names, path)
-    return fields.select([_finished(field).alias(field.name) for field in schema])
+    declared = {name.lower() for name in schema.names}
+    further = [StructField(name, StringType()) for name in fields.columns if keep_further and name not in declared]
+    return _typed(fields, StructType([*schema, *further]))
+
+
+def infer_schema(fields: DataFrame) -> StructType:
+    """The types of text columns, each from all of its values that are not missing.
+
+    A column is long if they are all 64-bit integers, else double if they are all decimal numbers, else text.
+    One without any value is double.
+    """
+
+    def narrowest(value: Column) -> Column:
+        is_long = value.rlike(_INTEGER) & value.try_cast("long").isNotNull()
+        return F.max(F.when(_is_present(value), F.when(is_long, 0).when(value.rlike(_DECIMAL), 1).otherwise(2)))
+
+    types = {0: LongType(), 1: DoubleType(), 2: StringType(), None: DoubleType()}
+    found = fields.agg(*(narrowest(F.col(quoted(name))) for name in fields.columns)).first()
+    return StructType([StructField(name, types[kind]) for name, kind in zip(fields.columns, found)])
 
 
-def _finished(field: StructField) -> Column:
-    """What the parser leaves to do. Filters repeat these expressions for each column, so they must stay short."""
-    value = F.col(field.name)
+def _read_fields(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All columns of the header as text. One without a name is called ``_cN`` after its place."""
+    # Unless it is told how records end, the parser rewrites the line breaks inside quoted text.
+    first_line = spark.read.text(path, lineSep="\n").first()
+    ending = "\r\n" if first_line and first_line.value.endswith("\r") else "\n"
+    reader = spark.read.options(**_OPTIONS, lineSep=ending, multiLine=True)
+    names = reader.csv(path).columns
+
+    # Only a file whose every column is declared as a number or time can be cut at any line break.
+    single_line = {field.name.lower() for field in schema if not isinstance(field.dataType, StringType)}
+    reader = reader.option("multiLine", path.endswith(".gz") or not single_line.issuperset(map(str.lower, names)))
+    header = [StructField("" if name == f"_c{place}" else name, StringType()) for place, name in enumerate(names)]
+    return reader.schema(StructType(header)).csv(path).toDF(*names)
+
+
+def _typed(fields: DataFrame, schema: StructType) -> DataFrame:
+    return fields.select(opaque(**{field.name: _converted(field) for field in schema}))
+
+
+def _converted(field: StructField) -> Column:
+    text = value = F.col(quoted(field.name))
     if isinstance(field.dataType, IntegralType):
-        # Exports write an integer column that has gaps as 1.0, 2.0 and so on, which the parser refuses.
-        whole = F.regexp_replace(value, r"\.0+$", "").try_cast(field.dataType)
-        refusal = F.raise_error(f"{field.name} must be {field.dataType.simpleString()}")
-        return F.when(value.isNotNull(), F.coalesce(whole, refusal))
-    if isinstance(field.dataType, StringType):
-        return F.when(~value.isin(*MISSING_MARKERS), value)
-    return F.nanvl(value, F.lit(None)) if isinstance(field.dataType, DoubleType) else value
+        # Exports write an integer column that has gaps as 1.0, 2.0 and so on.
+        value = F.when(text.contains("."), F.regexp_replace(text, r"\.0+$", "")).otherwise(text)
+    if not isinstance(field.dataType, StringType):
+        refusal = F.raise_error(f"{field.name} must be {field.dataType.simpleString()} or a missing-value marker")
+        value = F.coalesce(value.try_cast(field.dataType), refusal)
+    return F.when(_is_present(text), value)
+
+
+def _is_present(text: Column) -> Column:
+    return ~text.isin(*MISSING_MARKERS)

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.numeric import finite
+from wardlens.functions.numeric import finite, quoted
 from wardlens.functions.splits import split_name
 from wardlens.operators.joins import attach_labels
 from wardlens.session import small_table
+from wardlens.sources.csv import read_csv
 from wardlens.sources.results import Results
-from wardlens.sources.schemas import TABLES
-from wardlens.sources.tables import has_table, read_table
+from wardlens.sources.schemas import EXTRACTS, TABLES
+from wardlens.sources.tables import find_table, has_table, read_table
+
+_TYPE_NAMES = {"bigint": "integer", "double": "float", "string": "text"}
 
 
 def load_note_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,6 +45,21 @@ def load_chart_extracts(spark: SparkSession, data_dir: str, output_dir: str | No
         charts.unpersist()
 
 
+def load_bedside_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store ``chartevents`` with any further columns; infinite values become null. A second run adds nothing."""
+    readings = read_table(spark, data_dir, "chartevents", keep_further=True).withColumn("valuenum", finite("valuenum"))
+    return Results.open(spark, output_dir, job="load extracts", input=data_dir).store("chartevents", readings)
+
+
+def load_undeclared(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tables: Sequence[str] = EXTRACTS
+) -> DataFrame:
+    """Store CSV files under ``inferred`` with the names and types that they show, and describe each stored column."""
+    results = Results.open(spark, output_dir, job="load extracts", input=data_dir).folder("inferred")
+    stored = results.tables(**{name: partial(read_csv, spark, find_table(spark, data_dir, name)) for name in tables})
+    return reduce(DataFrame.union, (_describe(name, table) for name, table in stored.items()))
+
+
 def convert_tables(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Copy every known table of an input into a Parquet input folder, and count the rows of each.
 
@@ -48,5 +67,24 @@ def convert_tables(spark: SparkSession, data_dir: str, output_dir: str) -> DataF
     """
     results = Results.open(spark, output_dir, job="load extracts", input=data_dir)
     present = [table for table in TABLES if has_table(spark, data_dir, table)]
-    stored = results.tables(**{f"{table}.parquet": partial(read_table, spark, data_dir, table) for table in present})
+    read = partial(read_table, spark, data_dir, keep_further=True)
+    stored = results.tables(**{f"{table}.parquet": partial(read, table) for table in present})
     return small_table(spark, zip(present, (table.count() for table in stored.values())), "table string, n_rows bigint")
+
+
+def _describe(table_name: str, table: DataFrame) -> DataFrame:
+    def line(position: int, name: str, kind: str) -> Column:
+        value = F.col(quoted(name))
+        number = (F.lit(None) if kind == "string" else value).cast("double")
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(position).alias("position"),
+            F.lit(_TYPE_NAMES[kind]).alias("inferred_type"),
+            F.count("*").alias("n_rows"),
+            (F.count("*") - F.count(value)).alias("n_missing"),
+            F.min(number).alias("min_value"),
+            F.max(number).alias("max_value"),
+        )
+
+    lines = F.array(*(line(position, *column) for position, column in enumerate(table.dtypes, 1)))
+    return table.agg(lines.alias("lines")).select(F.lit(table_name).alias("table_name"), F.inline("lines"))

@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wardlens.functions.numeric import quoted
 from wardlens.session import new_folder, run_together, small_table
 from wardlens.sources import files
 
@@ -67,11 +68,19 @@ class Results:
         path = f"{self.path}/{name}"
         if schema is None:
             return self.spark.read.parquet(path)
-        return self.spark.read.schema(schema).parquet(path).select(schema.names)
+        return self.spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))
 
-    def store(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write ``frame`` unless the table is finished already, and return the stored copy."""
+    def store(
+        self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Write ``frame`` unless the table is finished already, and return the stored copy.
+
+        The rows of each folder of ``partition_by`` are first brought together, in as many tasks as their size
+        calls for, so that not every task writes a file into every folder. ``sort_by`` orders them in each file.
+        """
         if not self.has(name):
+            if partition_by:
+                frame = frame.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
             unfinished = f"{self.path}/_unfinished-{uuid.uuid4().hex}"
             frame.write.partitionBy(list(partition_by)).parquet(unfinished)
             files.rename(self.spark, unfinished, f"{self.path}/{name}")

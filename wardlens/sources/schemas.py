@@ -60,6 +60,7 @@ TABLES = {
     "hypertension_charts": "hadm_id bigint, itemid int, charttime timestamp_ntz, valuenum double",
     "stop_words": "word string",
 }
+EXTRACTS = ("adult_icu", "adult_notes", "hypertension_patients", "hypertension_charts")
 
 
 class SchemaError(ValueError):

@@ -48,8 +48,10 @@ def find_table(spark: SparkSession, data_dir: str, table: str) -> str:
     return source
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str, costly_rows: bool = False) -> DataFrame:
-    """An input table, with exactly its declared columns and types.
+def read_table(
+    spark: SparkSession, data_dir: str, table: str, costly_rows: bool = False, keep_further: bool = False
+) -> DataFrame:
+    """An input table with its declared columns and types, and with ``keep_further`` any other columns after them.
 
     Gzip cannot be split, so too few such files are shared out after reading. With ``costly_rows``, such as
     notes to tokenise, so is any other input that Spark finds too small to split.
@@ -57,15 +59,15 @@ def read_table(spark: SparkSession, data_dir: str, table: str, costly_rows: bool
     adopt_settings(spark)
     source, schema = find_table(spark, data_dir, table), schema_of(table)
     if source.startswith(CATALOG):
-        frame = conform(spark.table(source.removeprefix(CATALOG)), schema, source)
+        frame = conform(spark.table(source.removeprefix(CATALOG)), schema, source, keep_further)
     elif source.endswith(".parquet"):
-        frame = conform(_read_zoneless(spark, source), schema, source)
+        frame = conform(_read_zoneless(spark, source), schema, source, keep_further)
     else:
-        frame = read_csv(spark, source, schema, RECORD_NUMBERS.get(table))
+        frame = read_csv(spark, source, schema, RECORD_NUMBERS.get(table), keep_further)
     return spread(frame) if costly_rows or source.endswith(".gz") else frame
 
 
-def conform(frame: DataFrame, schema: StructType, source: str) -> DataFrame:
+def conform(frame: DataFrame, schema: StructType, source: str, keep_further: bool = False) -> DataFrame:
     """``frame`` as ``schema``. Numbers of another width are converted; other types are refused."""
     if frame.schema.simpleString() == schema.simpleString():
         return frame
@@ -78,7 +80,8 @@ def conform(frame: DataFrame, schema: StructType, source: str) -> DataFrame:
     ]
     if wrong:
         raise SchemaError(f"{source} has columns of the wrong type: {'; '.join(wrong)}")
-    return frame.to(schema)
+    further = [field for field in frame.schema if keep_further and field.name.lower() not in schema.names]
+    return frame.to(StructType([*schema, *further]))
 
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> tuple[str, ...]:
