@@ -1,15 +1,19 @@
-"""Stored recurrent networks, and scoring series with them.
+"""Stored recurrent networks, and running them over series of any length, forward and backward.
 
-Series come as ``series_segments`` with a string column that names each one's network.
+Series come as ``series_segments`` with a column that names each one's network. A series starts from the
+zero state, or from the ``state`` on its first segment if there is such a column.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import itertools
+import math
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,8 +21,10 @@ from pyspark.sql.types import StructType
 from wardlens.functions.arrays import from_matrix, to_matrix, to_ragged
 from wardlens.functions.numeric import sigmoid
 from wardlens.models import lstm_cell
+from wardlens.operators.ordering import top_per_group
 from wardlens.operators.partitioning import cores
 from wardlens.session import checkpoint
+from wardlens.sources.results import work_table
 
 # A stored network is its weight tensors, followed by the mean and deviation that standardise its input.
 STORED_TENSORS = {**lstm_cell.TENSOR_SIZES, "mean": 1, "deviation": 1}
@@ -26,6 +32,7 @@ STATE_SIZE = 2 * lstm_cell.UNITS
 STATE_TOLERANCE = 1e-12
 MAX_NETWORKS = 256
 
+_BACKWARD_COLUMNS = "d_weights array<double>, d_state array<double>"
 _TENSOR_NAMES = np.repeat(list(STORED_TENSORS), list(STORED_TENSORS.values()))
 _POSITIONS = np.concatenate([np.arange(size, dtype=np.int32) for size in STORED_TENSORS.values()])
 
@@ -70,59 +77,103 @@ def networks_from_table(table: DataFrame, name: str) -> dict[str, Network]:
     return networks
 
 
-def score_series(segments: DataFrame, networks: Mapping[str, Network], name: str, key: str) -> DataFrame:
-    """One row per series that has a network, with its ``margin`` (log-odds) and ``probability``."""
+def score_series(
+    segments: DataFrame, networks: Mapping[str, Network], name: str, key: str, keep_state: bool = False
+) -> DataFrame:
+    """One row per series that has a network, with its ``margin`` (log-odds) and ``probability``.
+
+    With ``keep_state`` the row also has the ``state`` from which later readings would go on.
+    """
     segments = segments.where(F.col(name).isin(list(networks)))
-    scored = _run(last_segments(segments, networks, name, key), networks, name, hand_on_state=False)
-    return scored.withColumn("probability", sigmoid(F.col("margin")))
+    last = _with_start_states(segments, networks, name, key).where("segment = 0")
+    return _run(last, networks, name, keep_state).withColumn("probability", sigmoid(F.col("margin")))
 
 
-def last_segments(segments: DataFrame, networks: Mapping[str, Network], name: str, key: str) -> DataFrame:
-    """Each series' last segment, with the ``state`` that all earlier readings lead to (null if none).
+def loss_gradients(segments: DataFrame, networks: Mapping, name: str, key: str, label: str) -> dict:
+    """Per network, the gradient of the summed cross-entropy of its series. No task holds a whole series.
 
-    The segments of a long series run side by side, at first from a zero state, and each hands its end
-    state to the next. Those whose start changed run again, until none does. That is the result of one
-    run from start to end, and since an LSTM forgets, it usually takes two or three sweeps.
+    Each segment hands the gradient of its start state back to the one before, until the series begins or
+    that gradient has faded below rounding.
+    """
+    started = work_table(_with_start_states(segments, networks, name, key).sortWithinPartitions("segment"))
+    schema = StructType([*segments.select(name, key).schema, *StructType.fromDDL(_BACKWARD_COLUMNS)])
+
+    def run_backward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for network, rows in by_network(batches, networks, name):
+            weights, series = network.weights.astype(float), network.inputs(rows["readings"])
+            starts = to_matrix(rows["state"], STATE_SIZE)
+            if "d_state" in rows.schema.names:
+                found = lstm_cell.carried_gradient(weights, series, to_matrix(rows["d_state"], STATE_SIZE), starts)
+            else:
+                found = lstm_cell.loss_gradient(weights, series, rows[label].to_numpy(), starts)
+            on_first_row = pa.array([found[0], *[None] * (len(rows) - 1)])
+            yield pa.record_batch([rows[name], rows[key], on_first_row, from_matrix(found[1])], schema.names)
+
+    gradients, rows = {network: np.zeros(lstm_cell.N_WEIGHTS) for network in networks}, started.where("segment = 0")
+    for segment in itertools.count(1):
+        handed_back = checkpoint(rows.mapInArrow(run_backward, schema))
+        sums = handed_back.select(name, F.posexplode("d_weights")).groupBy(name, "pos").agg(F.sum("col").alias("total"))
+        for network, cells in sums.toArrow().to_pandas().groupby(name):
+            gradients[network][cells["pos"]] += cells["total"].to_numpy()
+        unfaded = handed_back.where(F.exists("d_state", lambda slope: F.abs(slope) > STATE_TOLERANCE))
+        rows = started.where(F.col("segment") == segment).join(unfaded.drop("d_weights"), [name, key])
+        if rows.isEmpty():
+            return gradients
+
+
+def by_network(batches: Iterable[pa.RecordBatch], networks: Mapping, name: str) -> Iterator[tuple]:
+    """The rows of each batch in one part per network, each with its entry of ``networks``. Row order is kept."""
+    for batch in batches:
+        for found in batch[name].unique():
+            yield networks[found.as_py()], batch.filter(pc.equal(batch[name], found))
+
+
+def _with_start_states(segments: DataFrame, networks: Mapping, name: str, key: str) -> DataFrame:
+    """Each segment with the ``state`` that all earlier readings lead to; null stands for the zero state.
+
+    The segments of a long series run side by side, at first from a zero state, and each hands its end state to
+    the next. Those whose start has shifted run again, until none has. That is the result of one run from start
+    to end, and since an LSTM forgets, it usually takes two or three sweeps. While the shifts do not shrink,
+    running all segments again would be wasted, and only the earliest shifted one of each series runs.
     """
-    place = [name, key, "segment"]
-    no_state = F.lit(None).cast("array<double>")
-    last, earlier = segments.where("segment = 0"), segments.where("segment > 0")
+    if "state" not in segments.columns:
+        segments = segments.withColumn("state", F.lit(None).cast("array<double>"))
+    place, earlier = [name, key, "segment"], segments.where("segment > 0")
     if earlier.isEmpty():
-        return last.withColumn("state", no_state)
+        return segments
 
     def handed_on(started: DataFrame) -> DataFrame:
         shared_out = started.select(*place, "readings", "state").repartition(cores(started), *place)
-        ends = _run(shared_out, networks, name, hand_on_state=True)
-        return ends.withColumn("segment", F.col("segment") - 1)
-
-    starts = checkpoint(handed_on(earlier.withColumn("state", no_state)).withColumn("changed", F.lit(True)))
-    while not starts.where("changed AND segment > 0").isEmpty():
-        renewed = handed_on(earlier.join(starts.where("changed"), place)).withColumnRenamed("state", "renewed")
-        shift = F.array_max(F.zip_with("state", "renewed", lambda old, new: F.abs(old - new)))
-        starts = checkpoint(
-            starts.join(renewed, place, "left").select(
-                *place, F.coalesce("renewed", "state").alias("state"), (shift > STATE_TOLERANCE).alias("changed")
-            )
-        )
-    return last.join(starts.drop("changed"), place, "left")
-
-
-def _run(segments: DataFrame, networks: Mapping[str, Network], name: str, hand_on_state: bool) -> DataFrame:
-    """Replace ``readings`` and their start ``state`` by the end ``state`` or by the ``margin``."""
+        ends = _run(shared_out, networks, name, keep_state=True)
+        return ends.select(name, key, (F.col("segment") - 1).alias("segment"), F.col("state").alias("handed"))
+
+    starts, lowest = work_table(handed_on(earlier).withColumn("shift", F.lit(math.inf))), math.inf
+    is_due = (F.col("segment") > 0) & (F.col("shift") > STATE_TOLERANCE)
+    while largest := starts.where(is_due).agg(F.max("shift")).first()[0]:
+        due = starts.where(is_due).select(*place, F.col("handed").alias("state"))
+        if largest > lowest / 2:
+            due = top_per_group(due, [name, key], [F.desc("segment")], 1).drop("rank")
+        renewed = handed_on(earlier.drop("state").join(due, place)).withColumnRenamed("handed", "renewed")
+        waiting = F.when(F.col("state").isNull(), F.col("shift")).otherwise(0.0)
+        moved = F.coalesce(F.array_max(F.zip_with("handed", "renewed", lambda old, new: F.abs(old - new))), F.lit(0.0))
+        updated = [F.coalesce("renewed", "handed").alias("handed"), (waiting + moved).alias("shift")]
+        starts = work_table(starts.join(due, place, "left").join(renewed, place, "left").select(*place, *updated))
+        lowest = min(lowest, largest)
+    started = segments.join(starts, place, "left").withColumn("state", F.coalesce("handed", "state"))
+    return started.select(segments.columns)
+
+
+def _run(segments: DataFrame, networks: Mapping, name: str, keep_state: bool) -> DataFrame:
+    """Replace ``readings`` and their start ``state`` by the ``margin`` and, if it is to be kept, the end ``state``."""
     carried = [column for column in segments.columns if column not in ("readings", "state")]
-    result = StructType.fromDDL("state array<double>" if hand_on_state else "margin double")
-
-    def run_batches(batches):
-        for batch in batches:
-            names = batch[name].to_numpy(zero_copy_only=False)
-            for network_name in set(names):
-                rows, network = batch.filter(names == network_name), networks[network_name]
-                weights, starts = network.weights.astype(float), to_matrix(rows["state"], STATE_SIZE)
-                ends = lstm_cell.final_states(weights, network.inputs(rows["readings"]), starts)
-                if hand_on_state:
-                    yield rows.select(carried).append_column("state", from_matrix(ends))
-                else:
-                    # The last digits depend on a row's place in the batch and would split ties.
-                    yield rows.select(carried).append_column("margin", lstm_cell.logits(weights, ends).round(11))
-
-    return segments.mapInArrow(run_batches, StructType([*segments.select(carried).schema, *result]))
+    added = StructType.fromDDL("margin double, state array<double>" if keep_state else "margin double")
+
+    def run_forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for network, rows in by_network(batches, networks, name):
+            weights, starts = network.weights.astype(float), to_matrix(rows["state"], STATE_SIZE)
+            ends = lstm_cell.final_states(weights, network.inputs(rows["readings"]), starts)
+            # The last digits depend on a row's place in the batch and would split ties.
+            scored = rows.select(carried).append_column("margin", lstm_cell.logits(weights, ends).round(11))
+            yield scored.append_column("state", from_matrix(ends)) if keep_state else scored
+
+    return segments.mapInArrow(run_forward, StructType([*segments.select(carried).schema, *added]))

@@ -7,7 +7,7 @@ vector followed by its cell vector.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
@@ -26,10 +26,16 @@ _INPUT, _FORGET, _CANDIDATE, _OUTPUT = range(4)
 # sigmoid(z) = tanh(z / 2) / 2 + 1 / 2, so a single tanh call activates all four gates.
 _GATE_SCALE = np.float32([0.5, 0.5, 1, 0.5])[:, None, None]
 _GATE_SHIFT = 1 - _GATE_SCALE
+_MEMORY_STEPS = (2, 200)
 _SERIES_IN_CACHE = 256
+# Backpropagation keeps about 3 kB per reading, so a batch with more readings is worked through in parts.
+_READINGS_ON_TAPE = 30_000
 # Keeps the fading gradient of a long series out of the subnormal range, where arithmetic is very slow.
 _TINY = 1e-20
 
+# The gradient of the weights, and that of each series' start state.
+Gradients = tuple[np.ndarray, np.ndarray]
+
 
 def tensors(weights: np.ndarray) -> list[np.ndarray]:
     """Flat views of a network's tensors, in the order of ``TENSOR_SIZES``."""
@@ -37,14 +43,18 @@ def tensors(weights: np.ndarray) -> list[np.ndarray]:
 
 
 def initial_weights(seed: int) -> np.ndarray:
-    """Glorot input and output weights, orthogonal recurrent weights and a forget bias of 1."""
+    """Glorot input and output weights, orthogonal recurrent weights, and units with memories of many lengths.
+
+    A unit with forget bias ``log(n)`` remembers for about n steps (Tallec and Ollivier, 2018). Without long
+    memories from the start, no gradient would reach a series' first readings to show that they matter.
+    """
     rng = np.random.default_rng(seed)
     weights = np.zeros(N_WEIGHTS, np.float32)
     w_input, w_recurrent, bias, w_output, _ = tensors(weights)
     for tensor in (w_input, w_output):
         tensor[:] = rng.uniform(-1, 1, tensor.size) * np.sqrt(6 / (1 + tensor.size))
     w_recurrent[:] = np.linalg.qr(rng.normal(size=(4 * UNITS, UNITS)))[0].T.ravel()
-    bias.reshape(4, UNITS)[_FORGET] = 1
+    bias.reshape(4, UNITS)[_FORGET] = np.log(np.geomspace(*_MEMORY_STEPS, UNITS))
     return weights
 
 
@@ -63,13 +73,39 @@ def logits(weights: np.ndarray, states: np.ndarray) -> np.ndarray:
     return (states[:, :UNITS] * w_output).sum(axis=1) + output_bias
 
 
-def loss_gradient(weights: np.ndarray, series: Sequence, labels: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Gradient of the batch's mean cross-entropy, by backpropagation through time."""
-    order, tape = _longest_first(series), []
-    ends = _unroll(weights, [series[i] for i in order], starts[order], tape)
-    probability = 0.5 + 0.5 * np.tanh(logits(weights, ends) / 2)
-    error = ((probability - labels[order]) / len(order)).astype(weights.dtype)
+def loss_gradient(weights: np.ndarray, series: Sequence, labels: np.ndarray, starts: np.ndarray) -> Gradients:
+    """Gradients of the series' summed cross-entropy, by backpropagation through time."""
+    *_, w_output, _ = tensors(weights)
+    d_output = np.zeros(UNITS + 1, weights.dtype)
+
+    def from_loss(rows: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        error = (0.5 + 0.5 * np.tanh(logits(weights, ends) / 2) - labels[rows]).astype(weights.dtype)
+        d_output[:] += np.append(error @ ends[:, :UNITS], error.sum())
+        return np.outer(error, np.append(w_output, np.zeros_like(w_output)))
+
+    d_weights, d_starts = _backpropagate(weights, series, starts, from_loss)
+    d_weights[_TENSOR_ENDS[2] :] = d_output
+    return d_weights, d_starts
+
+
+def carried_gradient(weights: np.ndarray, series: Sequence, d_ends: np.ndarray, starts: np.ndarray) -> Gradients:
+    """As ``loss_gradient`` for earlier parts of series, given the gradient of the states in which they end."""
+    return _backpropagate(weights, series, starts, lambda rows, _: d_ends[rows])
+
+
+def _backpropagate(weights: np.ndarray, series: Sequence, starts: np.ndarray, d_ends: Callable) -> Gradients:
+    order = _longest_first(series)
+    parts = np.cumsum([len(series[i]) for i in order]) // _READINGS_ON_TAPE
+    d_weights, d_starts = np.zeros_like(weights), np.empty_like(starts)
+    for rows in np.split(order, np.flatnonzero(np.diff(parts)) + 1):
+        tape = []
+        ends = _unroll(weights, [series[i] for i in rows], starts[rows], tape)
+        d_layer, d_starts[rows] = _rewind(weights, tape, d_ends(rows, ends))
+        d_weights[: len(d_layer)] += d_layer
+    return d_weights, d_starts
+
 
+def _rewind(weights: np.ndarray, tape: list, d_ends: np.ndarray) -> Gradients:
     # Everything that does not depend on later steps is computed for all steps at once.
     inputs, gates, cell_before, squashed = (np.concatenate(part, axis=-2) for part in zip(*tape))
     d_gates = gates * (1 - gates)
@@ -79,10 +115,8 @@ def loss_gradient(weights: np.ndarray, series: Sequence, labels: np.ndarray, sta
     d_gates[_OUTPUT] *= squashed
     hidden_to_cell = gates[_OUTPUT] * (1 - squashed**2)
 
-    _, w_recurrent, _, w_output, _ = tensors(weights)
-    w_back = w_recurrent.reshape(UNITS, 4, UNITS).transpose(1, 2, 0).copy()
-    d_hidden = np.outer(error, w_output)
-    d_cell, end = np.zeros_like(d_hidden), len(inputs)
+    w_back = tensors(weights)[1].reshape(UNITS, 4, UNITS).transpose(1, 2, 0).copy()
+    d_hidden, d_cell, end = d_ends[:, :UNITS].copy(), d_ends[:, UNITS:].copy(), len(inputs)
     for n in [len(step[0]) for step in reversed(tape)]:
         step = slice(end - n, end)
         d_cell[:n] += d_hidden[:n] * hidden_to_cell[step]
@@ -91,8 +125,7 @@ def loss_gradient(weights: np.ndarray, series: Sequence, labels: np.ndarray, sta
         np.add.reduce(d_gates[:, step] @ w_back, initial=_TINY, out=d_hidden[:n])
         d_cell[:n] *= gates[_FORGET, step]
         end -= n
-    d_layer = (inputs.T @ d_gates).transpose(1, 0, 2)
-    return np.concatenate([d_layer.ravel(), error @ ends[:, :UNITS], error.sum(keepdims=True)])
+    return (inputs.T @ d_gates).transpose(1, 0, 2).ravel(), np.hstack([d_hidden, d_cell])
 
 
 def _longest_first(series: Sequence) -> np.ndarray:

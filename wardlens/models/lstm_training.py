@@ -1,40 +1,42 @@
-"""Data-parallel training of several recurrent networks at once, one Spark job per epoch.
+"""Data-parallel training of several recurrent networks at once, by one rule at every size.
 
-Each network's series are dealt into shards of bounded size. In an epoch every shard starts from the
-same weights and runs mini-batch Adam over its series once; the shards' weights and Adam moments are
-then averaged by series count (McMahan et al., 2017). The result depends on the data and the seed, not
-on partitioning. A series is always read whole, and gradients flow through its last segment.
+Each network's series are dealt into two or more shards. In an epoch every shard starts from the same weights
+and runs Adam over its series once, in batches of a fixed size; the shards' weights and Adam moments are then
+averaged by series count (McMahan et al., 2017). Both the number of shards and the steps of each grow with the
+square root of the data. The result depends on the data and the schedule, not on partitions or segments.
+
+Gradients flow through whole series. A shard streams through one task, which holds a window of series at a time.
+Series that are too long for that come first in their shard, and Spark computes their gradients by segment.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.functions.arrays import to_matrix
 from wardlens.models import lstm_cell
-from wardlens.models.lstm import STATE_SIZE, Network, last_segments
+from wardlens.models.lstm import STATE_SIZE, Network, by_network, loss_gradients
 from wardlens.operators.partitioning import deal
-from wardlens.sources.results import Results
+from wardlens.operators.series import join_segments
+from wardlens.sources.results import Results, work_table
 
-# Shards stay large enough to take many steps per epoch, and small enough for a task's memory.
-MIN_SHARD_SERIES = 1500
-MAX_SHARD_SERIES = 6000
-PREFERRED_SHARDS = 8
+# N series make 2 + sqrt(N / SHARDING_SERIES) shards.
+SHARDING_SERIES = 8000
+# Batches are formed among this many consecutive batches' worth of series.
+WINDOW_BATCHES = 32
 
 # Adam's decay rates for the two moments, and the term that keeps its division finite.
 _DECAYS = (0.9, 0.999)
 _EPSILON = 1e-7
 _MAX_GRADIENT_NORM = 5.0
-# Backpropagation keeps about 3 kB per reading.
-_MAX_BATCH_READINGS = 50_000
 _STATE_COLUMNS = ("weight", "moment", "squared_moment", "steps")
 
 
@@ -42,16 +44,63 @@ _STATE_COLUMNS = ("weight", "moment", "squared_moment", "steps")
 class Schedule:
     """How to train. The learning rate falls linearly to zero over all epochs.
 
-    A shard takes at most ``max_steps`` steps per epoch; beyond that its batches grow.
+    Series with more than ``long_series`` readings are never gathered in a task.
     """
 
     epochs: int = 5
     batch_size: int = 32
-    max_steps: int = 48
     learning_rate: float = 0.01
+    long_series: int = 32_768
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class Shard:
+    """One shard on its way through an epoch. ``state`` has a row for each of ``_STATE_COLUMNS``."""
+
+    name: str
+    scale: tuple[float, float]
+    n_series: int
+    schedule: Schedule
+    epoch: int
+    state: np.ndarray
+    n_done: int = 0
+
+    @property
+    def network(self) -> Network:
+        """The network as it stands."""
+        return Network(self.state[0], *self.scale)
+
+    def step(self, summed_gradient: np.ndarray, n_series: int) -> Shard:
+        """One step of Adam. Every series weighs the same, also in a batch that is not full."""
+        schedule, state = self.schedule, np.array(self.state, order="C")
+        weights, moment, squared_moment, steps = state
+        gradient = summed_gradient / schedule.batch_size
+        gradient /= max(1.0, float(np.linalg.norm(gradient)) / _MAX_GRADIENT_NORM)
+        steps += 1
+        moment += (1 - _DECAYS[0]) * (gradient - moment)
+        squared_moment += (1 - _DECAYS[1]) * (gradient**2 - squared_moment)
+        filled = [1 - decay ** float(steps[0]) for decay in _DECAYS]
+        rate = schedule.learning_rate * (1 - (self.epoch - 1 + self.n_done / self.n_series) / schedule.epochs)
+        weights -= rate * (moment / filled[0]) / (np.sqrt(squared_moment / filled[1]) + _EPSILON)
+        return replace(self, state=state, n_done=self.n_done + n_series)
+
+    def trained_on(self, examples: Iterable[tuple[np.ndarray, int]]) -> Shard:
+        """Step through a stream of standardised series with their labels."""
+        shard, size, examples = self, self.schedule.batch_size, iter(examples)
+        rng = np.random.default_rng([self.schedule.seed, self.epoch])
+        while window := list(itertools.islice(examples, WINDOW_BATCHES * size)):
+            series, labels = [values for values, _ in window], np.array([label for _, label in window])
+            # A batch holds series of about equal length, since the longest sets its cost.
+            by_length = np.argsort([len(values) for values in series] * rng.uniform(1, 1.5, len(series)))
+            for first in rng.permutation(range(0, len(series), size)):
+                batch = by_length[first : first + size]
+                starts = np.zeros((len(batch), STATE_SIZE), np.float32)
+                gradient, _ = lstm_cell.loss_gradient(shard.state[0], [series[i] for i in batch], labels[batch], starts)
+                shard = shard.step(gradient, len(batch))
+        return shard
+
+
 def fit_networks(
     segments: DataFrame,
     name: str,
@@ -66,100 +115,98 @@ def fit_networks(
     ``scales`` gives each network's input mean and deviation. With ``states``, the training state is
     stored there after every epoch, and training continues after the last epoch found.
     """
-    segments = segments.where(F.col(name).isin(list(scales))).select(name, key, label, "segment", "readings")
-    sizes = segments.groupBy(name).agg(F.count_if(F.col("segment") == 0), F.max("segment")).collect()
-    shards = {network: _shard_count(n_series) for network, n_series, _ in sorted(sizes)}
-    if not shards:
+    renamed = [F.col(old).alias(new) for old, new in zip((name, key, label), ("network", "key", "label"))]
+    segments = segments.where(F.col(name).isin(list(scales))).select(*renamed, "segment", "n_readings", "readings")
+    sizes = sorted(segments.where("segment = 0").groupBy("network").count().collect())
+    if not sizes:
         return [{} for _ in range(schedule.epochs + 1)]
-    has_long_series = any(longest > 0 for _, _, longest in sizes)
+    shard_number, n_shards = _shard_number(dict(sizes))
+    segments, is_long = segments.withColumn("shard", shard_number), F.col("n_readings") > schedule.long_series
+    dealt = deal(_one_row_per_series(segments, is_long), "shard", n_shards).persist()
 
     untrained = np.zeros((len(_STATE_COLUMNS), lstm_cell.N_WEIGHTS), np.float32)
     untrained[0] = lstm_cell.initial_weights(schedule.seed)
-    state = dict.fromkeys(shards, untrained)
-    history = [{network: Network(untrained[0], *scales[network]) for network in shards}]
-
-    # Without long series every epoch starts each series from a zero state, so the shards can be kept.
-    from_zero = segments.withColumn("state", F.lit(None).cast("array<double>"))
-    kept_shards = _in_shards(from_zero, name, key, shards).persist()
+    history = [{network: untrained for network, _ in sizes}]
 
     def run_epoch(epoch: int) -> DataFrame:
-        networks, dealt = history[-1], kept_shards
-        if has_long_series:
-            dealt = _in_shards(last_segments(segments, networks, name, key), name, key, shards)
-        return _average(dealt, name, partial(_train_shard, name, key, label, networks, state, schedule, epoch))
+        shards = {i: Shard(net, scales[net], n, schedule, epoch, history[-1][net]) for i, net, n, _ in census}
+        order = [F.xxhash64("key", F.lit(schedule.seed), F.lit(epoch)), "key"]
+        if n_steps := math.ceil(max(n_long for *_, n_long in census) / schedule.batch_size):
+            shards = _train_on_long_series(segments.where(is_long), shards, order, n_steps, schedule.batch_size)
+        trained = _train_in_tasks(dealt.sortWithinPartitions("shard", *order), shards)
+        return _average(trained).withColumnRenamed("network", name)
 
     try:
+        census = dealt.groupBy("shard", "network").agg(F.count("*"), F.count_if(is_long)).collect()
         for epoch in range(1, schedule.epochs + 1):
             table = run_epoch(epoch) if states is None else states.table(f"epoch_{epoch}", partial(run_epoch, epoch))
-            rows = table.toArrow().to_pandas().sort_values("position")
-            state = {network: cells[list(_STATE_COLUMNS)].to_numpy().T for network, cells in rows.groupby(name)}
-            history.append({network: replace(old, weights=state[network][0]) for network, old in history[-1].items()})
+            groups = table.toArrow().to_pandas().sort_values("position").groupby(name)
+            history.append({network: cells[list(_STATE_COLUMNS)].to_numpy().T.copy() for network, cells in groups})
     finally:
-        kept_shards.unpersist()
-    return history
+        dealt.unpersist()
+    return [{network: Network(state[0], *scales[network]) for network, state in epoch.items()} for epoch in history]
 
 
-def _shard_count(n_series: int) -> int:
-    return max(min(n_series // MIN_SHARD_SERIES, PREFERRED_SHARDS), math.ceil(n_series / MAX_SHARD_SERIES))
+def shard_count(n_series: int) -> int:
+    """How many shards train a network on this many series."""
+    return 2 + math.isqrt(n_series // SHARDING_SERIES)
 
 
-def _in_shards(series: DataFrame, name: str, key: str, shards: Mapping[str, int]) -> DataFrame:
+def _shard_number(sizes: Mapping[str, int]) -> tuple[Column, int]:
     """Number the shards of all networks through, and put each series into one of its network's."""
     shard, first = F.lit(None), 0
-    for network, count in shards.items():
-        shard = F.when(F.col(name) == network, first + F.pmod(F.xxhash64(key), count)).otherwise(shard)
+    for network, count in zip(sizes, map(shard_count, sizes.values())):
+        shard = F.when(F.col("network") == network, first + F.pmod(F.xxhash64("key"), count)).otherwise(shard)
         first += count
-    return deal(series.withColumn("shard", shard.cast("int")), "shard", first)
-
-
-def _average(dealt: DataFrame, name: str, train) -> DataFrame:
-    """Train each shard and average the states. Single precision hides the order of the additions."""
-    schema = f"{name} string, position long, n_series long, " + ", ".join(f"{c} float" for c in _STATE_COLUMNS)
+    return shard.cast("int"), first
+
+
+def _one_row_per_series(segments: DataFrame, is_long: Column) -> DataFrame:
+    """A long series keeps a row without readings, so that its shard is there even if it has no other series."""
+    is_whole = F.size("readings") == F.col("n_readings")
+    unjoined = segments.where(F.when(is_long, F.col("segment") == 0).otherwise(is_whole))
+    unjoined = unjoined.withColumn("readings", F.when(is_long, F.array()).otherwise(F.col("readings")))
+    return unjoined.unionByName(join_segments(segments.where(~is_long & ~is_whole)), allowMissingColumns=True)
+
+
+def _train_on_long_series(
+    segments: DataFrame, shards: dict[int, Shard], order: list, n_steps: int, batch_size: int
+) -> dict[int, Shard]:
+    """Each step is taken by all shards at once, each from its own weights."""
+    step = F.floor((F.row_number().over(Window.partitionBy("shard").orderBy(*order)) - 1) / batch_size)
+    steps = work_table(segments.where("segment = 0").select("shard", "key", step.alias("step")))
+    for number in range(n_steps):
+        batches = steps.where(F.col("step") == number)
+        sizes = dict(batches.groupBy("shard").count().collect())
+        rows, networks = segments.join(batches, ["shard", "key"], "left_semi"), {i: shards[i].network for i in sizes}
+        gradients = loss_gradients(rows, networks, "shard", "key", "label")
+        shards = shards | {i: shards[i].step(gradients[i], n_series) for i, n_series in sizes.items()}
+    return shards
+
+
+def _train_in_tasks(in_order: DataFrame, shards: dict[int, Shard]) -> DataFrame:
+    """Each shard's state at the end of the epoch, with one row per weight."""
+
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for shard, rows in by_network(batches, shards, "shard"):
+            yield from zip(rows["shard"].to_numpy(), shard.network.inputs(rows["readings"]), rows["label"].to_numpy())
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, own in itertools.groupby(examples(batches), lambda example: example[0]):
+            shard = shards[number].trained_on((values, label) for _, values, label in own if len(values))
+            yield pa.record_batch({
+                "network": pa.repeat(shard.name, lstm_cell.N_WEIGHTS),
+                "position": np.arange(lstm_cell.N_WEIGHTS),
+                "n_series": np.full(lstm_cell.N_WEIGHTS, shard.n_series),
+                **dict(zip(_STATE_COLUMNS, shard.state)),
+            })
+
+    schema = "network string, position long, n_series long, " + ", ".join(f"{c} float" for c in _STATE_COLUMNS)
+    return in_order.select("shard", "readings", "label").mapInArrow(train, schema)
+
+
+def _average(trained: DataFrame) -> DataFrame:
+    """Single precision hides the order of the additions."""
     n_series = F.col("n_series").cast("double")
-    return (
-        dealt.groupBy("shard")
-        .applyInArrow(lambda shard: train(shard), schema)
-        .groupBy(name, "position")
-        .agg(*((F.sum(F.col(c) * n_series) / F.sum(n_series)).cast("float").alias(c) for c in _STATE_COLUMNS))
-    )
-
-
-def _train_shard(name, key, label, networks, state, schedule: Schedule, epoch: int, shard: pa.Table) -> pa.Table:
-    """One epoch of Adam over one shard."""
-    shard = shard.sort_by(key)
-    network = shard[name][0].as_py()
-    series = networks[network].inputs(shard["readings"])
-    labels = shard[label].to_numpy()
-    starts = to_matrix(shard["state"], STATE_SIZE).astype(np.float32)
-    weights, moment, squared_moment, steps = np.array(state[network], order="C")
-
-    batches = _batches(np.array([len(values) for values in series]), schedule, epoch)
-    for done, batch in enumerate(batches):
-        gradient = lstm_cell.loss_gradient(weights, [series[i] for i in batch], labels[batch], starts[batch])
-        gradient /= max(1.0, float(np.linalg.norm(gradient)) / _MAX_GRADIENT_NORM)
-        steps += 1
-        moment += (1 - _DECAYS[0]) * (gradient - moment)
-        squared_moment += (1 - _DECAYS[1]) * (gradient**2 - squared_moment)
-        filled = [1 - decay ** float(steps[0]) for decay in _DECAYS]
-        rate = schedule.learning_rate * (1 - (epoch - 1 + done / len(batches)) / schedule.epochs)
-        weights -= rate * (moment / filled[0]) / (np.sqrt(squared_moment / filled[1]) + _EPSILON)
-    return pa.table({
-        name: pa.repeat(network, len(weights)),
-        "position": np.arange(len(weights)),
-        "n_series": np.full(len(weights), len(series)),
-        **dict(zip(_STATE_COLUMNS, (weights, moment, squared_moment, steps))),
-    })
-
-
-def _batches(lengths: np.ndarray, schedule: Schedule, epoch: int) -> list[np.ndarray]:
-    """Batches in random order. Each holds series of about equal length, since the longest sets its cost."""
-    rng = np.random.default_rng([schedule.seed, epoch])
-    by_length = np.argsort(lengths * rng.uniform(1, 1.5, len(lengths)))
-    equal_sized = np.array_split(by_length, min(math.ceil(len(lengths) / schedule.batch_size), schedule.max_steps))
-    batches = [
-        batch
-        for rows in equal_sized
-        for batch in np.array_split(rows, math.ceil(lengths[rows].sum() / _MAX_BATCH_READINGS))
-    ]
-    rng.shuffle(batches)
-    return batches
+    means = [(F.sum(F.col(c) * n_series) / F.sum(n_series)).cast("float").alias(c) for c in _STATE_COLUMNS]
+    return trained.groupBy("network", "position").agg(*means)

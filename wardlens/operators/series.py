@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.numeric import finite, is_finite
-from wardlens.operators.joins import large_groups, with_keys_of
+from wardlens.functions.numeric import finite, is_finite, quoted
+from wardlens.operators.joins import broadcast_if_small, with_keys_of
 from wardlens.operators.ordering import Ordered, group_total, running_sum
 from wardlens.session import checkpoint
 from wardlens.sources.schemas import STATISTICS
@@ -49,11 +49,17 @@ def pivot_items(
 ) -> DataFrame:
     """One row per key, with a column ``ITEM_NAME`` for each entry of ``values`` (just ``ITEM`` for one).
 
-    Without ``items`` they are taken from the data, and Spark refuses more than
-    ``spark.sql.pivotMaxValues`` of them.
+    Without ``items`` all items of the data are taken, however many: they become the schema, which the session
+    holds anyway. Each key's cells are gathered once and then looked up, so the shuffle is as sparse as the data.
     """
-    pivoted = stats.groupBy(key).pivot("itemid", None if items is None else list(items))
-    return pivoted.agg(*(F.first(column).alias(name) for name, column in values.items()))
+    if items is not None:
+        pivoted = stats.groupBy(key).pivot("itemid", list(items))
+        return pivoted.agg(*(F.first(column).alias(name) for name, column in values.items()))
+    items = sorted(item for item, in stats.select("itemid").distinct().collect())
+    cells = F.map_from_entries(F.collect_list(F.struct("itemid", F.struct(*values.values()))))
+    names = {column: f"_{name}" if len(values) > 1 else "" for name, column in values.items()}
+    columns = [f"cells[{item}].{quoted(column)} AS `{item}{name}`" for item in items for column, name in names.items()]
+    return stats.groupBy(key).agg(cells.alias("cells")).selectExpr(quoted(key), *columns)
 
 
 def rename_with_suffix(wide: DataFrame, key: str, names: Mapping[int, str], suffix: str = "") -> DataFrame:
@@ -72,20 +78,22 @@ def item_features(stats: DataFrame, key: str, names: Mapping[int, str], all_item
     return rename_with_suffix(pivot_items(stats, key, values, None if all_items else names), key, names)
 
 
-def series_segments(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+def series_segments(readings: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None) -> DataFrame:
     """Each series' non-missing values in time order, in lists of at most ``SEGMENT_READINGS``.
 
     Null times come last and equal times go by value. Columns are the keys, ``segment`` (how many more
     lists follow, so 0 ends the series), ``n_readings`` (of the whole series) and ``readings``. Nearly
-    every series fits one list; longer ones are found first and are never gathered in one task.
+    every series fits one list; longer ones are found first and are never gathered in one task. A caller
+    that has each series' ``n_readings`` already can pass them as ``sizes``, which saves a scan.
     """
     keys = list(keys)
     rows = readings.where(is_finite("valuenum")).dropna(subset=keys).select(*keys, "charttime", "valuenum")
-    long_series = large_groups(rows, keys, SEGMENT_READINGS)
+    sizes = rows.groupBy(keys).agg(F.count("*").alias("n_readings")) if sizes is None else sizes
+    long_series = broadcast_if_small(sizes.where(F.col("n_readings") > SEGMENT_READINGS).select(keys))
     short = rows.join(long_series, keys, "left_anti").repartition(*keys).groupBy(keys).agg(
         F.lit(0).cast("long").alias("segment"),
         F.count("*").alias("n_readings"),
-        F.sort_array(F.collect_list(F.struct(*_time_order())))["valuenum"].alias("readings"),
+        F.sort_array(F.collect_list(F.struct(*time_order())))["valuenum"].alias("readings"),
     )
     if long_series.isEmpty():
         return short
@@ -99,14 +107,20 @@ def join_segments(segments: DataFrame) -> DataFrame:
     return segments.groupBy(others).agg(F.flatten(parts["readings"]).alias("readings"))
 
 
-def _time_order() -> list[Column]:
-    return [F.col("charttime").isNull(), F.col("charttime"), F.col("valuenum")]
+def is_first_segment() -> Column:
+    """True for the segment with which a series begins."""
+    return (F.col("segment") + 1) * SEGMENT_READINGS >= F.col("n_readings")
+
+
+def time_order() -> list[Column]:
+    """What orders the readings of a series."""
+    return [F.col("charttime").isNull().alias("untimed"), F.col("charttime"), F.col("valuenum")]
 
 
 def _cut_into_segments(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Identical readings are counted first, so even a flood of copies is a single row to place."""
     placed = (
-        Ordered.of(rows.groupBy(rows.columns).count(), keys, _time_order())
+        Ordered.of(rows.groupBy(rows.columns).count(), keys, [F.struct(*time_order())])
         .add(so_far=running_sum("count"), n_readings=group_total("count"))
         .rows()
     )
@@ -116,7 +130,7 @@ def _cut_into_segments(rows: DataFrame, keys: list[str]) -> DataFrame:
     segments = F.sequence(F.floor(near / SEGMENT_READINGS), F.floor((far - 1) / SEGMENT_READINGS))
     edge = F.col("segment") * SEGMENT_READINGS
     n_inside = F.least(far, edge + SEGMENT_READINGS) - F.greatest(near, edge)
-    run = F.struct(*_time_order(), F.array_repeat("valuenum", n_inside.cast("int")).alias("copies"))
+    run = F.struct(*time_order(), F.array_repeat("valuenum", n_inside.cast("int")).alias("copies"))
     return checkpoint(
         placed.withColumn("segment", F.explode(segments))
         .groupBy(*keys, "segment", "n_readings")

@@ -22,15 +22,15 @@ from wardlens.operators.scaling import value_stats
 from wardlens.operators.series import MIN_SERIES_ROWS, join_segments, series_segments
 from wardlens.plans.evaluation import store_evaluation
 from wardlens.plans.hypertension.features import LABEL, is_vital, read_charts, read_labels, vital_name
-from wardlens.sources.results import Results
+from wardlens.sources.results import Results, work_table
 from wardlens.sources.schemas import VITALS
 
 CUTOFF = 0.5
 
 
-def vital_segments(charts: DataFrame) -> DataFrame:
+def vital_segments(charts: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """The ``series_segments`` of each ``hadm_id`` and ``vital``."""
-    segments = series_segments(charts.where(is_vital()), ["hadm_id", "itemid"])
+    segments = series_segments(charts.where(is_vital()), ["hadm_id", "itemid"], sizes)
     return segments.select("hadm_id", vital_name(), "segment", "n_readings", "readings")
 
 
@@ -53,11 +53,17 @@ class SequenceStudy:
         charts, labels = read_charts(spark, data_dir), read_labels(spark, data_dir)
         return cls(charts, labels, Results.open(spark, output_dir, job="hypertension", input=data_dir).folder("lstm"))
 
+    @cached_property
+    def sizes(self) -> DataFrame:
+        """The rows and values of every series, counted once to find the long series and to report the cohort."""
+        counts = [F.count("*").alias("n_rows"), F.count(finite("valuenum")).alias("n_readings")]
+        return work_table(self.charts.where(is_vital()).groupBy("hadm_id", "itemid").agg(*counts))
+
     @cached_property
     def series(self) -> DataFrame:
         """``series``: the segments of both splits, short and unlabelled series included."""
         in_study = self.labels.where(is_binary("train"))
-        return self.results.table("series", lambda: vital_segments(self.charts).join(in_study, "hadm_id"))
+        return self.results.table("series", lambda: vital_segments(self.charts, self.sizes).join(in_study, "hadm_id"))
 
     @property
     def usable(self) -> DataFrame:
@@ -108,16 +114,13 @@ class SequenceStudy:
 
     def _cohort(self) -> DataFrame:
         """Series and readings per vital and ``status``: a split, or the first reason for dropping them."""
-        series = self.charts.where(is_vital()).groupBy("hadm_id", "itemid").agg(
-            F.count("*").alias("n_rows"), F.count(finite("valuenum")).alias("n_readings")
-        )
         status = (
             F.when(~is_binary("train"), "no_split")
             .when(~is_binary(LABEL), "no_label")
             .when(~_is_long_enough(), "too_short")
             .otherwise(split_name())
         )
-        return attach_labels(series, self.labels, "hadm_id").groupBy(vital_name(), status.alias("status")).agg(
+        return attach_labels(self.sizes, self.labels, "hadm_id").groupBy(vital_name(), status.alias("status")).agg(
             F.count("hadm_id").alias("n_series"),
             F.count_if(F.col(LABEL) == 1).alias("n_positive"),
             F.sum("n_readings").alias("n_readings"),
