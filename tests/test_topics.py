@@ -1,6 +1,8 @@
 """Topic models: planted topics are recovered, and every derived table follows from the model."""
 
+import shutil
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -8,14 +10,19 @@ from numpy.testing import assert_allclose
 
 from tests import brute_force, odd_records
 from tests.support import assert_same_rows, query, rows, stopped_at, stored_files, to_pandas
+from wardlens.functions.text import topic_tokens
+from wardlens.models import topic_training
 from wardlens.models import topics as topic_models
-from wardlens.models.topic_inference import digamma
-from wardlens.models.topic_training import Corpus
+from wardlens.models.topic_inference import Bags, digamma, infer
+from wardlens.models.topic_training import Corpus, Wave, wave_starts
 from wardlens.models.topics import TopicModel
 from wardlens.operators.ranking import top_terms
+from wardlens.plans.notes.cleaning import read_documents
 from wardlens.plans.topics import mixtures, study
 from wardlens.session import small_table
 from wardlens.sources.results import Results
+from wardlens.streaming.batches import read_stream
+from wardlens.streaming.notes import update_topic_model
 
 DOCUMENTS = "id long, tokens array<string>"
 
@@ -39,6 +46,23 @@ def test_digamma():
     assert_allclose(digamma(np.array(list(known))), list(known.values()), atol=1e-6)
 
 
+def test_inference_runs_until_the_shares_have_settled():
+    rng = np.random.default_rng(0)
+    weights, counts, prior = rng.uniform(0.9, 1.1, (40, 5)), rng.integers(1, 9, 40), np.full(5, 0.2)
+    (shares,) = infer(Bags(np.arange(40), counts, np.array([0, 40])), weights, prior, 1e-9)
+    pull = np.exp(digamma(shares))
+    assert_allclose(shares, prior + pull * (counts / (weights @ pull) @ weights), atol=1e-5)
+
+
+@pytest.mark.parametrize("n_chunks", [1, 11, 500, 500_000])
+def test_there_is_an_update_per_chunk_at_every_size_in_few_jobs(n_chunks):
+    sizes, n_in_a_row, n_updates = np.diff([*wave_starts(n_chunks), n_chunks]).tolist(), 0, 0
+    for size in sizes:
+        wave = Wave.plan(n_in_a_row, size, 2000 * size, 160_000 * size, 2000 * n_chunks)
+        n_in_a_row, n_updates = n_in_a_row + len(wave.rates), n_updates + wave.n_lanes * len(wave.rates)
+    assert n_chunks <= n_updates <= 1.1 * n_chunks and len(sizes) <= 2 + 2 * np.log2(n_chunks)
+
+
 def test_planted_topics_are_recovered(spark, planted):
     model = planted.fit([6], passes=3)
     shares = to_pandas(model.mixtures(planted.documents, "id"), "id").mixture
@@ -51,6 +75,8 @@ def test_planted_topics_are_recovered(spark, planted):
 
 
 def test_a_model_depends_neither_on_how_it_is_distributed_nor_on_its_neighbours(planted, monkeypatch):
+    monkeypatch.setattr(topic_training, "DOCUMENTS_PER_UPDATE", 50)
+    planted = Corpus.of(planted.documents.select("id", "tokens"), "id", seed=100, n_earlier=300)
     broadcast = planted.fit([4], passes=2)
     shares = broadcast.mixtures(planted.documents, "id")
     monkeypatch.setattr(topic_models, "MAX_BLOCK_TOKENS", 800)
@@ -158,6 +184,28 @@ def test_topics_explain_the_notes_better_than_word_shares(spark, large_sample_di
     assert notes.top_topic.nunique() >= 15
 
 
+def test_a_large_corpus_is_fitted_as_well_in_waves_and_as_one_batch_of_a_stream(spark, large_sample_dir, tmp_path):
+    stop = brute_force.stop_words(large_sample_dir)
+    texts = query(large_sample_dir, "FROM noteevents WHERE row_id % 10 = 0").set_index("row_id").text
+    tokens = texts.map(lambda text: brute_force.topic_tokens(text, stop))
+    documents = read_documents(spark, large_sample_dir, topic_tokens, "noteevents").select("row_id", "tokens")
+
+    def perplexity(model: TopicModel) -> float:
+        matrix = to_pandas(model.weights(), "term", "topic").weight.unstack()
+        shares = to_pandas(model.mixtures(documents.where("row_id % 10 = 0"), "row_id"), "row_id").mixture.dropna()
+        likelihoods = [matrix.values[matrix.index.get_indexer(tokens[i])] @ mixture for i, mixture in shares.items()]
+        return np.exp(-np.log(np.concatenate(likelihoods)).mean())
+
+    in_waves = Corpus.of(documents, "row_id", 100).fit([20])
+    with mock.patch.object(topic_training, "wave_starts", lambda n_chunks, _: list(range(n_chunks))):
+        one_by_one = Corpus.of(documents, "row_id", 100).fit([20])
+    shutil.copy(f"{large_sample_dir}/noteevents.parquet", tmp_path)
+    streamed = update_topic_model(read_stream(spark, str(tmp_path), "noteevents"), sorted(stop))
+    assert in_waves.topics.n_documents > 16_000 and one_by_one.topics.updates > 8
+    in_waves, one_by_one, streamed = map(perplexity, (in_waves, one_by_one, streamed))
+    assert in_waves < 1.03 * one_by_one and streamed < 1.01 * in_waves
+
+
 def test_related_words_gather_around_their_keyword(spark, large_sample_dir):
     documents = list(note_tokens(large_sample_dir).map(set))
     overall = Counter(word for document in documents for word in document)

@@ -13,6 +13,8 @@ from wardlens.functions.arrays import find_tokens
 _BATCH_CELLS = 150_000
 # Below this a topic's pull is nil for all purposes, and computing it would only produce slow subnormals.
 _MIN_SHARE = 0.03
+# Less than the rounding of one occurrence. Most expected counts are this small, and as zeros they compress well.
+_NEGLIGIBLE_COUNT = 1e-8
 
 
 @dataclass(frozen=True)
@@ -37,9 +39,10 @@ class Bags:
         return np.diff(self.offsets)
 
 
-def infer(bags: Bags, term_weights: np.ndarray, prior: np.ndarray, iterations: int, assigned=None) -> np.ndarray:
+def infer(bags: Bags, term_weights: np.ndarray, prior: np.ndarray, tolerance: float, assigned=None) -> np.ndarray:
     """Dirichlet parameters of each document's topic shares, given each term's probability per topic.
 
+    A document is iterated until a step moves no more than the share ``tolerance`` of its tokens between topics.
     The expected count of each term per topic is added to ``assigned``, if given. A document's result
     depends on its own counts alone: there is no random start, and its padding follows from its length.
     """
@@ -56,19 +59,40 @@ def infer(bags: Bags, term_weights: np.ndarray, prior: np.ndarray, iterations: i
             filled = np.arange(width) < lengths[batch, None]
             cells = np.where(filled, bags.offsets[batch, None] + np.arange(width), 0)
             counts, weights = (bags.counts[cells] * filled).astype(dtype), term_weights[bags.terms[cells]]
-            current = prior + counts.sum(axis=1, keepdims=True) / n_topics
-            for _ in range(iterations):
-                pull = np.exp(digamma(np.maximum(current, _MIN_SHARE)))
-                ratio = counts / (weights @ pull[:, :, None])[:, :, 0]
-                current = prior + pull * (ratio[:, None, :] @ weights)[:, 0]
-            shares[batch] = current
+            shares[batch] = _settled_shares(weights, counts, prior, tolerance)
             if assigned is not None:
+                pull, ratio = _pull_and_ratio(weights, counts, shares[batch])
                 expected = weights * pull[:, None, :] * ratio[:, :, None]
+                expected *= expected > _NEGLIGIBLE_COUNT
                 for terms, document, length in zip(bags.terms[cells], expected, lengths[batch]):
                     assigned[terms[:length]] += document[:length]
     return shares
 
 
+def _settled_shares(weights: np.ndarray, counts: np.ndarray, prior: np.ndarray, tolerance: float) -> np.ndarray:
+    n_tokens = counts.sum(axis=1)
+    current, limit = prior + n_tokens[:, None] / len(prior), 2 * tolerance * n_tokens
+    settled, rows, moving = np.empty_like(current), np.arange(len(counts)), np.ones(len(counts), bool)
+    while len(rows):
+        pull, ratio = _pull_and_ratio(weights, counts, current)
+        before, current = current, prior + pull * (ratio[:, None, :] @ weights)[:, 0]
+        stopping = moving & ~(np.abs(current - before).sum(axis=1) > limit)
+        if stopping.any():
+            settled[rows[stopping]] = current[stopping]
+            moving &= ~stopping
+            # Dropping finished documents costs about as much as a step, so it waits until they are half.
+            if 2 * moving.sum() <= len(rows):
+                arrays = (weights, counts, current, limit, rows, moving)
+                weights, counts, current, limit, rows, moving = [array[moving] for array in arrays]
+    return settled
+
+
+def _pull_and_ratio(weights: np.ndarray, counts: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How strongly each topic draws a document's tokens, and each term's count over its total draw."""
+    pull = np.exp(digamma(np.maximum(shares, _MIN_SHARE)))
+    return pull, counts / (weights @ pull[:, :, None])[:, :, 0]
+
+
 def digamma(x: np.ndarray) -> np.ndarray:
     """The digamma function of positive values, to about six digits."""
     y = x + 3

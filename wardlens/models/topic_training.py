@@ -1,9 +1,14 @@
 """Fitting topic models by online variational inference (Hoffman et al., 2010).
 
 MLlib's LDA keeps the dense topic-term matrix in one process, samples its batches with replacement and
-cannot continue a stored model. Here an update is a Spark job: blocks of documents report the expected
-counts of their own terms, and those are summed by term into the next table. So the vocabulary needs no
-pruning, every document is read exactly once, and later documents can bring new words.
+cannot continue a stored model. Here blocks of documents report the expected counts of their own terms, and
+Spark sums those by term into the next table. So the vocabulary needs no pruning, every document is read
+exactly once, and later documents can bring new words.
+
+At every size there is one update per *chunk* of about 2,000 documents. A Spark job works through a *wave* of
+chunks: they are dealt into *lanes*, each lane makes its updates one after the other on its own copy of the
+model, and the copies are then averaged. A wave is half as large as all before it, so lanes meet often while the
+topics still form, and the number of jobs grows with the logarithm of the corpus.
 """
 
 from __future__ import annotations
@@ -21,27 +26,26 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.arrays import from_matrix, to_matrix
 from wardlens.models.topic_inference import Bags, infer, prior_evidence
-from wardlens.models.topics import TERMS_SCHEMA, TopicModel, Topics
+from wardlens.models.topics import TERMS_SCHEMA, TopicModel, Topics, block_count
 from wardlens.session import checkpoint
 from wardlens.sources.results import work_table
 
-# A pass makes one update per 2,000 documents; beyond MAX_UPDATES the batches grow instead.
 DOCUMENTS_PER_UPDATE = 2000
-MAX_UPDATES = 8
+# A lane holds its documents and the counts of their terms, so lanes meet after about this many tokens.
+LANE_TOKENS = 2_000_000
 LEARNING_DECAY = 0.5
-TRAINING_ITERATIONS = 20
+TRAINING_TOLERANCE = 1e-3
 
 _MIN_PRIOR = 1e-4
-_NEGLIGIBLE_COUNT = 1e-6
 # The first update leaves this much of the starting noise, so that topics nobody uses yet still differ.
 _KEPT_FROM_START = 0.01
-# What the blocks learn about the prior is summed along with the terms, under names that no token can have.
-_PRIOR_ROWS = (" prior numerator", " prior denominator")
+# A row without a term carries sums: each topic's total, the terms, their bytes, then the evidence on the prior.
+_ROWS_SCHEMA = f"{TERMS_SCHEMA}, sums array<double>"
 
 
 @dataclass(frozen=True)
 class Corpus:
-    """Stored documents, dealt at random into the batches of one pass."""
+    """Stored documents, dealt at random into the waves of one pass."""
 
     documents: DataFrame
     key: str
@@ -49,64 +53,114 @@ class Corpus:
     seed: int
 
     @classmethod
-    def of(cls, documents: DataFrame, key: str, seed: int) -> Corpus:
-        """Tokenise once, into one folder per batch."""
+    def of(cls, documents: DataFrame, key: str, seed: int, n_earlier: int = 0) -> Corpus:
+        """Tokenise once, into one folder per wave, for a model that has seen ``n_earlier`` documents."""
         n_documents = documents.count()
-        n_batches = min(max(1, math.ceil(n_documents / DOCUMENTS_PER_UPDATE)), MAX_UPDATES)
-        dealt = documents.withColumns({
-            "n_tokens": F.size("tokens"),
-            "batch": F.pmod(F.xxhash64(F.lit(seed), key), n_batches).cast("int"),
-        })
-        return cls(work_table(dealt, ["batch"]), key, n_documents, seed)
+        n_chunks = max(1, math.ceil(n_documents / DOCUMENTS_PER_UPDATE))
+        starts = F.lit(wave_starts(n_chunks, n_earlier // DOCUMENTS_PER_UPDATE))
+        chunk = F.pmod(F.xxhash64(F.lit(seed), key), n_chunks)
+        wave = F.size(F.filter(starts, lambda start: start <= chunk))
+        dealt = documents.withColumns({"n_tokens": F.size("tokens"), "chunk": chunk, "wave": wave})
+        return cls(work_table(dealt, ["wave"]), key, n_documents, seed)
 
     def fit(self, sizes: Sequence[int], passes: int = 1) -> TopicModel:
         """Fit one model per topic count, side by side. Each pass reads every document once."""
-        batches = sorted(self.documents.groupBy("batch").agg(F.count("*"), F.sum("n_tokens")).collect())
-        model = TopicModel.untrained(self.documents.sparkSession, sizes, self.seed)
-        for batch, n_documents, n_tokens in batches * passes:
-            rows = self.documents.where(F.col("batch") == batch)
-            model = update(model, rows, self.key, n_documents, n_tokens, self.n_documents)
+        return self.teach(TopicModel.untrained(self.documents.sparkSession, sizes, self.seed), passes)
+
+    def teach(self, model: TopicModel, passes: int = 1) -> TopicModel:
+        """Continue a model, toward the topics of these documents and those that it has seen."""
+        n_chunks = F.max("chunk") - F.min("chunk") + 1
+        waves = sorted(self.documents.groupBy("wave").agg(n_chunks, F.count("*"), F.sum("n_tokens")).collect())
+        corpus_size = model.topics.n_documents + self.n_documents
+        for number, n_chunks, n_documents, n_tokens in waves * passes:
+            model = replace(model, topics=replace(model.topics, n_documents=model.topics.n_documents + n_documents))
+            if n_tokens:
+                wave = Wave.plan(model.topics.updates, n_chunks, n_documents, n_tokens, corpus_size)
+                model = _run_wave(model, self.documents.where(F.col("wave") == number), self.key, wave)
         return model
 
 
-def update(
-    model: TopicModel, batch: DataFrame, key: str, n_documents: int, n_tokens: int, corpus_size: int
-) -> TopicModel:
-    """Move toward the topics of a corpus of ``corpus_size`` documents that are all like this batch."""
-    topics = replace(model.topics, n_documents=model.topics.n_documents + n_documents)
-    if n_tokens == 0:
-        return replace(model, topics=topics)
-    rate = (1 + topics.updates) ** -LEARNING_DECAY
-    gain = rate * corpus_size / n_documents
-    documents = batch.select(key, "tokens")
-    learned = model.per_block(documents, key, n_documents + n_tokens, partial(_learn, topics), TERMS_SCHEMA)
+@dataclass(frozen=True)
+class Wave:
+    """Each lane's updates have these ``rates``, and move toward ``scale`` times the expected counts of a chunk."""
+
+    n_lanes: int
+    rates: tuple[float, ...]
+    scale: float
+    load: int
+
+    @classmethod
+    def plan(cls, earlier_updates: int, n_chunks: int, n_documents: int, n_tokens: int, corpus_size: int) -> Wave:
+        """About as many lanes as updates in each. A batch far smaller than a chunk moves the model that much less."""
+        load = n_documents + n_tokens
+        depth = min(math.ceil(math.sqrt(n_chunks)), LANE_TOKENS * n_chunks // load, earlier_updates) or 1
+        n_lanes = math.ceil(n_chunks / depth)
+        weight = min(1.0, 2 * n_documents / min(DOCUMENTS_PER_UPDATE, corpus_size)) if earlier_updates else 1.0
+        rates = tuple(weight * (1 + earlier_updates + step) ** -LEARNING_DECAY for step in range(depth))
+        return cls(n_lanes, rates, corpus_size * n_lanes * depth / n_documents, load)
+
+
+def wave_starts(n_chunks: int, n_earlier: int = 0) -> list[int]:
+    """The first chunk of each wave."""
+    starts = [0]
+    while (following := starts[-1] + max(1, (n_earlier + starts[-1]) // 2)) < n_chunks:
+        starts.append(following)
+    return starts
+
+
+def _run_wave(model: TopicModel, documents: DataFrame, key: str, wave: Wave) -> TopicModel:
+    topics, depth, width = model.topics, len(wave.rates), len(model.topics.prior)
+    documents = documents.select(key, "tokens", F.pmod(F.xxhash64(key, F.lit(depth)), depth).alias("step"))
+    # With one update per lane, the average of the lanes is a sum over documents, which any blocks can share.
+    n_blocks = wave.n_lanes if depth > 1 else block_count(documents, wave.load)
+    learned = model.per_block(documents, key, n_blocks, partial(_learn, topics, wave), _ROWS_SCHEMA)
+    kept = model.terms.withColumn("factor", F.lit(math.prod(1 - rate for rate in wave.rates)))
     merged = checkpoint(
-        learned.withColumn("factor", F.lit(gain))
-        .union(model.terms.withColumn("factor", F.lit(1 - rate)))
-        .repartition("term")
+        learned.withColumn("factor", F.lit(1 / wave.n_lanes))
+        .unionByName(kept, allowMissingColumns=True)
+        .repartition("term", F.hash("sums"))
         .sortWithinPartitions("term")
-        .mapInArrow(lambda batches: _merge(topics, batches), TERMS_SCHEMA)
-    )
-    is_term = ~F.col("term").isin(*_PRIOR_ROWS)
-    sums = (
-        merged.select(F.when(~is_term, F.col("term")).otherwise("terms").alias("row"), "term", F.posexplode("counts"))
-        .groupBy("row", "pos")
-        .agg(F.sum("col").alias("total"), F.count("*").alias("n"), F.sum(F.octet_length("term")).alias("n_bytes"))
-        .toArrow()
-        .to_pandas()
-        .set_index(["row", "pos"])
-        .sort_index()
-    )
-    totals, numerator, denominator = (sums.total[row].to_numpy() for row in ("terms", *_PRIOR_ROWS))
-    updated = replace(
-        topics,
-        totals=totals,
-        prior=np.maximum(topics.prior * (1 - rate + rate * numerator / denominator), _MIN_PRIOR),
-        n_terms=int(sums.n["terms", 0]),
-        term_bytes=int(sums.n_bytes["terms", 0]),
-        updates=topics.updates + 1,
+        .mapInArrow(lambda batches: _merge(topics, batches), _ROWS_SCHEMA)
     )
-    return TopicModel(merged.where(is_term), updated)
+    sums = merged.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("total"))
+    totals, size, evidence = np.split(sums.toArrow().sort_by("pos")["total"].to_numpy(), [width, width + 2])
+    prior = topics.prior
+    for rate, step_evidence in zip(wave.rates, evidence.reshape(depth, 2, width)):
+        prior = _moved_prior(prior, rate, step_evidence)
+    # Single precision hides the order of the additions.
+    totals, prior = np.float32([totals, prior]).astype(float)
+    counted = {"n_terms": int(size[0]), "term_bytes": int(size[1]), "updates": topics.updates + depth}
+    return TopicModel(merged.dropna(subset="term").drop("sums"), replace(topics, totals=totals, prior=prior, **counted))
+
+
+def _learn(topics: Topics, wave: Wave, block: pa.Table, terms: pa.Array, known: pa.Array) -> pa.Table:
+    """What one block's updates add to the counts of its terms, and their evidence on the prior."""
+    width = len(topics.prior)
+    earlier, learned = to_matrix(known, width), np.zeros((len(terms), width))
+    evidence = np.zeros((len(wave.rates), 2, width))
+    for step, rate in enumerate(wave.rates):
+        if topics.updates:
+            added, totals = topics.smoothing()
+            weights = ((earlier + learned + added) / totals).astype(np.float32)
+        else:
+            weights = _starting_counts(topics, terms.to_pylist()).astype(np.float32)
+        bags = Bags.of(block["tokens"].filter(block["step"].to_numpy() == step), terms)
+        assigned = np.zeros_like(learned)
+        for span in topics.spans().values():
+            shares = infer(bags, weights[:, span], topics.prior[span], TRAINING_TOLERANCE, assigned[:, span])
+            found = prior_evidence(shares[bags.lengths > 0], topics.prior[span])
+            evidence[step, 0, span], evidence[step, 1, span] = found
+        assigned *= rate * wave.scale
+        earlier *= 1 - rate
+        learned = (1 - rate) * learned + assigned
+        totals = (1 - rate) * topics.totals + assigned.sum(axis=0)
+        topics = replace(topics, totals=totals, prior=_moved_prior(topics.prior, rate, evidence[step]))
+    return pa.Table.from_batches([_term_rows(terms, learned), _sums_row(np.append(np.zeros(width + 2), evidence))])
+
+
+def _moved_prior(prior: np.ndarray, rate: float, evidence: np.ndarray) -> np.ndarray:
+    ratio = np.divide(*evidence, out=np.ones_like(prior), where=evidence[1] > 0)
+    return np.maximum(prior * (1 - rate + rate * ratio), _MIN_PRIOR)
 
 
 def _starting_counts(topics: Topics, terms: Sequence[str]) -> np.ndarray:
@@ -117,44 +171,37 @@ def _starting_counts(topics: Topics, terms: Sequence[str]) -> np.ndarray:
     return 0.85 + 0.3 * noise[:, topics.labels()[1]]
 
 
-def _learn(topics: Topics, block: pa.Table, terms: pa.Array, counts: pa.Array) -> pa.Table:
-    """One block's expected counts per term and topic, then its ``_PRIOR_ROWS``."""
-    names, bags = terms.to_pylist(), Bags.of(block["tokens"], terms)
-    weights = (topics.probabilities(counts) if topics.updates else _starting_counts(topics, names)).astype(np.float32)
-    learned = np.zeros((len(names) + 2, len(topics.prior)))
-    assigned, (numerator, denominator) = learned[:-2], learned[-2:]
-    for span in topics.spans().values():
-        shares = infer(bags, weights[:, span], topics.prior[span], TRAINING_ITERATIONS, assigned[:, span])
-        numerator[span], denominator[span] = prior_evidence(shares[bags.lengths > 0], topics.prior[span])
-    # Most of a term's counts are vanishingly small. As zeros they compress to nothing.
-    assigned[assigned < _NEGLIGIBLE_COUNT] = 0
-    return pa.table(_rows([*names, *_PRIOR_ROWS], learned))
-
-
 def _merge(topics: Topics, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for terms, counts in _sum_by_term(batches):
-        if topics.updates == 0:
-            is_term = ~np.isin(terms, _PRIOR_ROWS)
-            counts[is_term] += _KEPT_FROM_START * _starting_counts(topics, terms[is_term])
-        yield _rows(terms, counts)
+    """Sum ``counts * factor`` over rows sorted by term, which Spark SQL cannot do for whole arrays."""
+    width = len(topics.prior)
+    terms, counts, sums = np.zeros(0, object), np.zeros((0, width)), np.zeros(width + 2)
 
+    def finished(terms: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        if topics.updates == 0:
+            counts = counts + _KEPT_FROM_START * _starting_counts(topics, terms)
+        sums[:] += np.append(counts.sum(axis=0), [len(terms), len("".join(terms).encode())])
+        return _term_rows(terms, counts)
 
-def _sum_by_term(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Sum ``counts * factor`` over rows sorted by term, which Spark SQL cannot do for whole arrays."""
-    last = None
     for batch in batches:
-        terms = batch["term"].to_numpy(zero_copy_only=False)
-        counts = to_matrix(batch["counts"], len(batch["counts"][0])) * batch["factor"].to_numpy()[:, None]
-        if last is not None:
-            terms, counts = np.concatenate([last[0], terms]), np.vstack([last[1], counts])
-        starts = np.flatnonzero(np.append(True, terms[1:] != terms[:-1]))
-        terms, sums = terms[starts], np.add.reduceat(counts, starts)
-        # A batch's last term may go on in the next batch.
-        last = terms[-1:], sums[-1:]
-        yield terms[:-1], sums[:-1]
-    if last is not None:
-        yield last
-
-
-def _rows(terms: Sequence[str], counts: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"term": pa.array(terms, pa.string()), "counts": from_matrix(counts.astype(np.float32))})
+        yield batch.filter(batch["term"].is_null()).drop_columns("factor")
+        if len(batch := batch.filter(batch["term"].is_valid())):
+            terms = np.concatenate([terms, batch["term"].to_numpy(zero_copy_only=False)])
+            counts = np.vstack([counts, to_matrix(batch["counts"], width) * batch["factor"].to_numpy()[:, None]])
+            starts = np.flatnonzero(np.append(True, terms[1:] != terms[:-1]))
+            terms, counts = terms[starts], np.add.reduceat(counts, starts)
+            # A batch's last term may go on in the next batch.
+            yield finished(terms[:-1], counts[:-1])
+            terms, counts = terms[-1:], counts[-1:]
+    yield finished(terms, counts)
+    yield _sums_row(sums)
+
+
+def _term_rows(terms: Sequence[str], counts: np.ndarray) -> pa.RecordBatch:
+    no_sums = pa.nulls(len(terms), pa.list_(pa.float64()))
+    columns = [pa.array(terms, pa.string()), from_matrix(counts.astype(np.float32)), no_sums]
+    return pa.record_batch(columns, ["term", "counts", "sums"])
+
+
+def _sums_row(sums: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.nulls(1, pa.string()), pa.nulls(1, pa.list_(pa.float32())), from_matrix(sums[None])]
+    return pa.record_batch(columns, ["term", "counts", "sums"])

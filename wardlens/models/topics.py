@@ -24,7 +24,7 @@ from wardlens.operators.terms import each_term
 from wardlens.session import small_table
 from wardlens.sources.results import Results
 
-INFERENCE_ITERATIONS = 50
+INFERENCE_TOLERANCE = 1e-5
 MIN_BLOCK_TOKENS = 20_000
 MAX_BLOCK_TOKENS = 2_000_000
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -154,24 +154,23 @@ class TopicModel:
 
         def describe(block: pa.Table, terms: pa.Array, counts: pa.Array) -> pa.Table:
             bags = Bags.of(block["tokens"], terms.filter(counts.is_valid()))
-            shares = infer(bags, topics.probabilities(counts.drop_null()), topics.prior, INFERENCE_ITERATIONS)
+            shares = infer(bags, topics.probabilities(counts.drop_null()), topics.prior, INFERENCE_TOLERANCE)
             mixtures = from_matrix(shares / shares.sum(axis=1, keepdims=True))
             known = pa.array(np.arange(len(shares)), mask=bags.lengths == 0)
             return block.select(names).append_column("mixture", mixtures.take(known))
 
         load = documents.agg(F.sum(F.size("tokens") + 1)).first()[0] or 0
         schema = StructType([*carried.schema, *StructType.fromDDL("mixture array<double>")])
-        return self.per_block(documents, key, load, describe, schema)
+        return self.per_block(documents, key, block_count(documents, load), describe, schema)
 
     def per_block(
-        self, documents: DataFrame, key: str, load: int, work: Callable, schema: StructType | str
+        self, documents: DataFrame, key: str, n_blocks: int, work: Callable, schema: StructType | str
     ) -> DataFrame:
         """Call ``work(block, terms, counts)`` with each block's sorted terms and their counts, null if new.
 
-        ``load`` is the number of documents and tokens. A model that fits ``MAX_BROADCAST_BYTES`` is
-        broadcast; a larger one is joined by term, so that a block receives only the rows that it needs.
+        A model that fits ``MAX_BROADCAST_BYTES`` is broadcast; a larger one is joined by term, so that a block
+        receives only the rows that it needs.
         """
-        n_blocks = max(1, min(cores(documents), load // MIN_BLOCK_TOKENS), math.ceil(load / MAX_BLOCK_TOKENS))
         block_number = F.pmod(F.xxhash64(key), n_blocks).cast("int")
 
         def in_blocks(rows: DataFrame) -> GroupedData:
@@ -188,3 +187,8 @@ class TopicModel:
             return blocks.applyInArrow(lambda block: call(block, whole.value), schema)
         wanted = each_term(documents, "tokens", block_number.alias("_block")).distinct()
         return blocks.cogroup(in_blocks(wanted.join(self.terms, "term"))).applyInArrow(call, schema)
+
+
+def block_count(documents: DataFrame, load: int) -> int:
+    """Enough blocks to busy the cluster and to bound each, where ``load`` is the number of documents and tokens."""
+    return max(1, min(cores(documents), load // MIN_BLOCK_TOKENS), math.ceil(load / MAX_BLOCK_TOKENS))
