@@ -7,6 +7,7 @@ from numpy.testing import assert_allclose
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests import brute_force
 from tests.support import assert_same_rows, to_pandas
@@ -14,12 +15,13 @@ from wardlens.models import logistic, lstm, lstm_cell, lstm_training, sparse_log
 from wardlens.models.logistic import LinearModel, Regression, fit_logistic
 from wardlens.models.text_model import TextModel, fit_text_model
 from wardlens.operators import series
-from wardlens.plans.hypertension.sequences import score_admissions
+from wardlens.plans.hypertension.sequences import score_admissions, vital_segments
 from wardlens.plans.mortality.text import text_model_weights
 from wardlens.session import small_table
+from wardlens.sources.results import Results
 from wardlens.sources.tables import read_table
 
-SEGMENTS = "vital string, id long, label int, segment long, readings array<double>"
+SEGMENTS = "vital string, id long, label int, segment long, n_readings long, readings array<double>"
 
 
 @pytest.mark.parametrize("max_collected", [0, 64])
@@ -44,13 +46,24 @@ def test_newton_converges_on_separable_and_wild_rows(spark):
     assert_allclose(1000 * x.T @ residual + weights, 0, atol=1e-4)
 
 
-def test_a_small_active_set_reaches_the_same_optimum(spark, odd_dir, monkeypatch):
+def test_an_active_set_grows_from_one_term_to_the_same_optimum(spark, odd_dir, monkeypatch):
     exact = brute_force.NoteModel(odd_dir)
-    monkeypatch.setattr(sparse_logistic, "MAX_ACTIVE_TERMS", int((exact.weights != 0).sum()) + 1)
+    monkeypatch.setattr(sparse_logistic, "FIRST_ACTIVE_TERMS", 1)
     found = to_pandas(text_model_weights(spark, odd_dir), "term").weight
     assert_allclose(found.drop("(intercept)"), exact.weights, atol=2e-3)
 
 
+def test_a_sparse_fit_that_does_not_converge_is_an_error(spark, odd_dir, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(sparse_logistic.ConvergenceError, match="2 iterations"):
+        patch.setattr(sparse_logistic, "MAX_ITERATIONS", 2)
+        text_model_weights(spark, odd_dir)
+    # With this slack every term looks steep, though none outside the active set can improve the fit.
+    monkeypatch.setattr(sparse_logistic, "FIRST_ACTIVE_TERMS", 20)
+    monkeypatch.setattr(sparse_logistic, "SLOPE_SLACK", -1)
+    with pytest.raises(sparse_logistic.ConvergenceError, match="gains nothing"):
+        text_model_weights(spark, odd_dir)
+
+
 def test_notes_without_useful_words_give_the_base_rate(spark):
     texts = [(1, 1, None), (2, 0, ""), (3, 0, "once"), (4, 0, "x")]
     notes = small_table(spark, texts, "id int, label int, note string")
@@ -65,9 +78,9 @@ def test_lstm_gradient_matches_finite_differences():
 
     def loss(w):
         margin = lstm_cell.logits(w, lstm_cell.final_states(w, batch, starts))
-        return (np.logaddexp(0, margin) - labels * margin).mean()
+        return (np.logaddexp(0, margin) - labels * margin).sum()
 
-    gradient = lstm_cell.loss_gradient(weights, batch, labels, starts)
+    gradient, _ = lstm_cell.loss_gradient(weights, batch, labels, starts)
     for tensor in range(len(lstm_cell.TENSOR_SIZES)):
         nudge = np.zeros_like(weights)
         view = lstm_cell.tensors(nudge)[tensor]
@@ -87,6 +100,61 @@ def test_a_series_in_segments_scores_as_a_whole_even_if_nothing_is_forgotten(spa
     assert_same_rows(found, [(*key, len(v), brute_force.lstm_probability(network, v)) for key, v in whole.items()])
 
 
+@pytest.mark.parametrize("forget_bias", [-3.0, 20.0])
+def test_the_gradient_flows_back_through_all_segments(spark, forget_bias):
+    weights, rng = lstm_cell.initial_weights(0).astype(float), np.random.default_rng(0)
+    lstm_cell.tensors(weights)[2][32:64] = forget_bias
+    whole, labels = [rng.normal(size=n) for n in (4, 17, 30)], np.array([0, 1, 0])
+    segments = [
+        ("v", i, int(labels[i]), segment, len(values), part.tolist())
+        for i, values in enumerate(whole)
+        for segment, part in enumerate(reversed(np.array_split(values, 1 + len(values) // 8)))
+    ]
+    networks = {"v": lstm.Network(weights, 0.0, 1.0)}
+    found = lstm.loss_gradients(small_table(spark, segments, SEGMENTS), networks, "vital", "id", "label")
+    assert_allclose(found["v"], lstm_cell.loss_gradient(weights, whole, labels, np.zeros((3, 64)))[0], atol=1e-10)
+
+
+def test_segments_change_no_weight_even_of_series_too_long_for_a_task(spark, odd_dir, monkeypatch):
+    def trained() -> np.ndarray:
+        segments = vital_segments(read_table(spark, odd_dir, "hypertension_charts"))
+        assert not segments.where("vital = 'heartrate' AND n_readings > 40").isEmpty()
+        labelled, scales = segments.withColumn("label", F.col("hadm_id") % 2), {"heartrate": (65.0, 50.0)}
+        schedule = lstm_training.Schedule(epochs=1, long_series=40)
+        history = lstm_training.fit_networks(labelled, "vital", "hadm_id", "label", scales, schedule=schedule)
+        return history[-1]["heartrate"].weights
+
+    expected = trained()
+    monkeypatch.setattr(series, "SEGMENT_READINGS", 32)
+    assert_allclose(trained(), expected, atol=1e-6)
+
+
+def test_batches_keep_their_size_while_shards_and_steps_grow(spark, tmp_path):
+    steps = {}
+    for n_series in (640, 64_000):
+        segments = spark.range(n_series).selectExpr("'v'", "id", "int(id % 2)", "0L", "2L", "array(0D, 1D)")
+        named, states = segments.toDF(*StructType.fromDDL(SEGMENTS).names), Results(spark, tmp_path / str(n_series))
+        lstm_training.fit_networks(named, "vital", "id", "label", {"v": (0, 1)}, states, lstm_training.Schedule(1))
+        steps[n_series] = states.read("epoch_1").first().steps
+        assert 0 <= steps[n_series] - n_series / lstm_training.shard_count(n_series) / 32 < 1.1
+    assert (lstm_training.shard_count(640), lstm_training.shard_count(64_000)) == (2, 4) and steps[64_000] > 500
+
+
+@pytest.mark.parametrize("shortest", [25, 55])
+def test_a_network_learns_from_the_first_of_many_readings(spark, shortest):
+    rng = np.random.default_rng(0)
+    labels = rng.integers(0, 2, 8000)
+    whole = [85 + 15 * rng.normal(size=rng.integers(shortest, shortest + 10)) for _ in labels]
+    for values, label in zip(whole, labels):
+        values[0] += 15 * (-0.7 if label else 0.7)
+    segments = small_table(spark, [("v", i, labels[i], 0, len(v), v) for i, v in enumerate(whole)], SEGMENTS)
+    networks = lstm_training.fit_networks(segments.where("id < 6000"), "vital", "id", "label", {"v": (85, 15)})[-1]
+    test = to_pandas(lstm.score_series(segments.where("id >= 6000"), networks, "vital", "id"), "id")
+    change = test.index.to_series().map(lambda i: whole[i][-1] - whole[i][0])
+    lead, simple_lead = (brute_force.auc(score, test.label) - 0.5 for score in (test.probability, change))
+    assert lead > 0.75 * simple_lead > 0.15
+
+
 def test_a_damaged_network_is_refused(spark):
     table = lstm.networks_to_table(spark, {"a": lstm.Network(lstm_cell.initial_weights(0), 1.0, 2.0)}, "vital")
     read_back = lstm.networks_from_table(table.orderBy("value"), "vital")["a"]
@@ -96,12 +164,12 @@ def test_a_damaged_network_is_refused(spark):
 
 
 def test_shards_together_learn_an_order_that_summaries_cannot_see(spark, monkeypatch):
-    monkeypatch.setattr(lstm_training, "MAX_SHARD_SERIES", 200)
+    monkeypatch.setattr(lstm_training, "SHARDING_SERIES", 200)
     rng = np.random.default_rng(0)
     rising = [np.sort(rng.normal(size=rng.integers(4, 12))).tolist() for _ in range(701)]
-    whole = [("v", i, i % 2, 0, values if i % 2 else values[::-1]) for i, values in enumerate(rising)]
+    whole = [("v", i, i % 2, 0, len(values), values if i % 2 else values[::-1]) for i, values in enumerate(rising)]
     # One training series comes in two segments.
-    segments = small_table(spark, [*whole, ("v", 1, 1, 1, [-5.0, -4.0])], SEGMENTS)
+    segments = small_table(spark, [*whole, ("v", -1, 1, 1, 3, [-5.0]), ("v", -1, 1, 0, 3, [-4.0, 1.0])], SEGMENTS)
     history = lstm_training.fit_networks(segments.where("id < 600"), "vital", "id", "label", {"v": (0.0, 1.0)})
     held_out = to_pandas(lstm.score_series(segments.where("id >= 600"), history[-1], "vital", "id"), "id")
     assert len(history) == 6 and len(held_out) == 101

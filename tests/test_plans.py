@@ -4,11 +4,14 @@ import re
 
 import pytest
 
+from wardlens.operators import joins, terms
 from wardlens.plans.hypertension.features import vital_feature_matrix
 from wardlens.plans.hypertension.sequences import stored_networks
 from wardlens.plans.jobs import all_jobs
+from wardlens.plans.mortality import study, text
 from wardlens.plans.notes import profiles, vectors
 from wardlens.plans.review import reports
+from wardlens.sources.results import Results
 
 # Reports that list their groups whether or not the input has rows for them.
 FIXED_SIZES = {
@@ -44,6 +47,21 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def plans_run_by(spark, sample_dir, monkeypatch):
+    """The physical plans of a job's result and of every table that it stores or checkpoints on the way."""
+    frames, frame_type = [], type(spark.range(0))
+    store, checkpoint = Results.store, frame_type.checkpoint
+    monkeypatch.setattr(Results, "store", lambda *given: frames.append(given[2]) or store(*given))
+    monkeypatch.setattr(frame_type, "checkpoint", lambda frame: frames.append(frame) or checkpoint(frame))
+
+    def run(job) -> list:
+        frames.append(job(spark, sample_dir))
+        return [frame.select("*")._jdf.queryExecution().executedPlan() for frame in frames]
+
+    return run
+
+
 @pytest.fixture(scope="module")
 def on_empty_tables(spark, empty_dir, side_by_side):
     jobs = all_jobs()
@@ -75,7 +93,29 @@ def test_the_feature_matrix_takes_two_shuffles_and_no_python(spark, sample_dir,
 @pytest.mark.parametrize(
     ("job", "shuffles"), [(vectors.bag_of_words, 0), (vectors.note_top_terms, 1), (profiles.approx_frequent_terms, 0)]
 )
-def test_notes_are_tokenised_once_and_shuffled_at_most_once(spark, sample_dir, plan_of, job, shuffles):
-    plan = plan_of(job(spark, sample_dir))
-    assert plan.count("regexp_extract_all") == 1
-    assert plan.count("hashpartitioning") == shuffles
+def test_the_terms_of_notes_are_shuffled_at_most_once(spark, sample_dir, plan_of, job, shuffles):
+    # What is shuffled by lane is one sketch per task.
+    assert len(re.findall(r"hashpartitioning\((?!lane)", plan_of(job(spark, sample_dir)))) == shuffles
+
+
+@pytest.mark.parametrize("broadcast_bytes", [terms.MAX_BROADCAST_BYTES, 5000])
+@pytest.mark.parametrize(
+    "job", [vectors.decoded_bag_of_words, vectors.note_top_terms, profiles.approx_frequent_terms, text.note_model_table]
+)
+def test_notes_are_tokenised_once_whatever_the_size_of_the_vocabulary(plans_run_by, monkeypatch, job, broadcast_bytes):
+    monkeypatch.setattr(terms, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    assert sum(plan.toString().count("regexp_extract_all") for plan in plans_run_by(job)) == 1
+
+
+def test_the_ensemble_joins_no_text(spark, plans_run_by, monkeypatch, request):
+    def shuffled_by_key(node) -> set[str]:
+        children = [node.executedPlan()] if node.nodeName() == "AdaptiveSparkPlan" else []
+        children += [node.children().apply(i) for i in range(node.children().size())]
+        own = node.schema().fieldNames() if node.simpleString(9).startswith("Exchange hashpartitioning") else []
+        return set(own).union(*map(shuffled_by_key, children))
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.autoBroadcastJoinThreshold"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shuffled = set().union(*map(shuffled_by_key, plans_run_by(study.ensemble_risk_model)))
+    assert "p_text" in shuffled and not shuffled & {"chartext", "tokens"}

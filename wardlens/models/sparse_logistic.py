@@ -12,6 +12,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -23,13 +24,18 @@ from wardlens.operators.terms import Vocabulary
 from wardlens.session import checkpoint, small_table
 from wardlens.sources.results import Results, work_table
 
-MAX_ACTIVE_TERMS = 2_000_000
+# The active set starts with up to this many terms, and grows if the non-zero weights need more room.
+FIRST_ACTIVE_TERMS = 2_000_000
 MAX_ITERATIONS = 5000
 # The solver stops once an iteration gains about this little on the summed objective.
 OBJECTIVE_GAIN = 1e-4
 SLOPE_SLACK = 1e-4
 
 
+class ConvergenceError(RuntimeError):
+    """A fit did not reach its optimum, and so gives no model."""
+
+
 @dataclass(frozen=True)
 class SparseFit:
     """The non-zero ``weight`` per ``term``. The intercept is None if training lacked a class."""
@@ -41,53 +47,57 @@ class SparseFit:
 
 @dataclass(frozen=True)
 class SparseRegression:
-    """``entries`` holds the documents' vectors before scaling, as rows of key, label, ``term`` and a positive
-    ``value``; an empty document has one row with both null.
+    """A regression on the TF-IDF vectors of documents.
+
+    ``counts`` are stored ``term_counts`` with key and label. ``terms`` is a stored table of each ``term``'s ``idf``,
+    its ``doc_freq`` and the ``n_positive`` and ``n_negative`` documents that hold it.
     """
 
-    entries: DataFrame
+    counts: DataFrame
+    terms: DataFrame
     key: str
     label: str
     n_positive: int
     n_negative: int
     strength: float = 1.0
 
-    def fit(self, terms: DataFrame) -> SparseFit:
-        """Fit, given for each ``term`` the ``n_positive`` and ``n_negative`` documents that hold it."""
-        spark = terms.sparkSession
+    def fit(self) -> SparseFit:
+        """The optimum. Raises ``ConvergenceError`` if the solver runs out of iterations or stops making progress."""
+        spark = self.terms.sparkSession
         weights = small_table(spark, [], "term string, weight double")
         if not (self.n_positive and self.n_negative):
             return SparseFit(weights, None)
         # No entry exceeds 1, so a term's slope is below its documents in either class: rare terms stay 0.
         imbalance = F.abs(F.col("n_positive") / self.n_positive - F.col("n_negative") / self.n_negative)
-        candidates = terms.where(self.strength * F.greatest("n_positive", "n_negative") > 1)
+        candidates = self.terms.where(self.strength * F.greatest("n_positive", "n_negative") > 1)
         candidates = candidates.select("term", imbalance.alias("urgency"))
-        n_candidates = candidates.count()
+        n_possible = n_candidates = candidates.count()
         if n_candidates == 0:
             return SparseFit(weights, math.log(self.n_positive / self.n_negative))
 
-        all_fit, iterations = n_candidates <= MAX_ACTIVE_TERMS, 0
+        room, iterations, objective = FIRST_ACTIVE_TERMS, 0, math.inf
         while True:
-            active = _most_urgent(candidates)
-            vectors = self._vectors(active, min(n_candidates, MAX_ACTIVE_TERMS))
+            active, n_active = _most_urgent(candidates, room), min(n_candidates, room)
+            vectors = self._vectors(active, n_active)
             model = self._solve(vectors)
             iterations += model.summary.totalIterations
             values = model.coefficients.toArray()
-            nonzero = [(int(index), float(values[index])) for index in np.flatnonzero(values)]
-            by_index = small_table(spark, nonzero, "index int, weight double")
-            weights = active.join(by_index, "index").select("term", "weight")
-            left_out = None if all_fit else checkpoint(self._steep_terms(model, vectors).join(active, "term", "anti"))
-            if all_fit or left_out.isEmpty():
+            nonzero = pa.table({"index": np.flatnonzero(values), "weight": values[values != 0]})
+            weights = active.join(spark.createDataFrame(nonzero), "index").select("term", "weight")
+            if n_active < n_possible:
+                left_out = checkpoint(self._steep_terms(model, vectors).join(active, "term", "anti"))
+            if n_active == n_possible or left_out.isEmpty():
                 return SparseFit(weights, float(model.intercept), iterations)
-            if len(nonzero) == MAX_ACTIVE_TERMS:
-                raise ValueError(f"The model needs over {MAX_ACTIVE_TERMS} non-zero weights; lower its strength")
+            if model.summary.objectiveHistory[-1] >= objective:
+                raise ConvergenceError("Terms outside the active set are still steep, but adding them gains nothing")
             candidates = left_out.union(weights.select("term", F.lit(math.inf)))
-            n_candidates = candidates.count()
+            n_candidates, objective = candidates.count(), model.summary.objectiveHistory[-1]
+            room = max(room, 2 * len(nonzero))
 
     def _solve(self, vectors: DataFrame) -> LogisticRegressionModel:
         """MLlib averages the loss where this objective sums it, hence the divisions by the row count."""
         n_rows = self.n_positive + self.n_negative
-        return LogisticRegression(
+        model = LogisticRegression(
             labelCol=self.label,
             regParam=1 / (self.strength * n_rows),
             elasticNetParam=1.0,
@@ -95,18 +105,22 @@ class SparseRegression:
             maxIter=MAX_ITERATIONS,
             tol=OBJECTIVE_GAIN / n_rows,
         ).fit(vectors)
+        if model.summary.totalIterations >= MAX_ITERATIONS:
+            raise ConvergenceError(f"The solver did not converge in {MAX_ITERATIONS} iterations")
+        return model
 
     def _vectors(self, active: DataFrame, size: int) -> DataFrame:
         """Each document's ``length`` over all its terms, and its scaled ``features`` over the active ones.
 
         Spark SQL has no function that builds a sparse vector, but reads one from Parquet in this layout.
         """
-        values = F.collect_list(F.when(F.col("index").isNotNull(), F.col("value")))
+        lookup = Vocabulary(self.terms.select("term", "doc_freq", "idf").join(active, "term", "left"))
+        entries = lookup.attach(self.counts, ["idf", "index"], how="left", stored=True)
+        value = F.col("term_count") * F.col("idf")
+        values = F.collect_list(F.when(F.col("index").isNotNull(), value))
         pairs = F.arrays_zip(F.collect_list("index").alias("index"), values.alias("value"))
-        entries = Vocabulary(active, "urgency").attach(self.entries, ["index"], how="left")
         documents = entries.groupBy(self.key, self.label).agg(
-            F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("length"),
-            F.sort_array(pairs).alias("features"),
+            F.sqrt(F.sum(value * value)).alias("length"), F.sort_array(pairs).alias("features")
         )
         vector = F.struct(
             F.lit(0).cast("tinyint").alias("type"),
@@ -122,15 +136,17 @@ class SparseRegression:
         """Terms along which the loss falls faster than the penalty rises, with that slope as ``urgency``."""
         pull = F.try_divide(vector_to_array("probability")[1] - F.col(self.label), "length")
         return (
-            self.entries.join(model.transform(vectors).select(self.key, pull.alias("pull")), self.key)
+            self.counts.join(model.transform(vectors).select(self.key, pull.alias("pull")), self.key)
             .groupBy("term")
-            .agg((self.strength * F.abs(F.sum(F.col("pull") * F.col("value")))).alias("urgency"))
+            .agg(F.sum(F.col("pull") * F.col("term_count")).alias("pull"))
+            .join(self.terms, "term")
+            .select("term", (self.strength * F.abs("pull") * F.col("idf")).alias("urgency"))
             .where(F.col("urgency") > 1 + SLOPE_SLACK)
         )
 
 
-def _most_urgent(candidates: DataFrame) -> DataFrame:
-    """The next active set, numbered from 0."""
+def _most_urgent(candidates: DataFrame, room: int) -> DataFrame:
+    """The next active set: each ``term`` with an ``index`` from 0."""
     ranked = Ordered.of(candidates, [], [F.desc("urgency"), "term"]).add(place=position()).rows()
     index = (F.col("place") - 1).cast("int").alias("index")
-    return work_table(ranked.where(F.col("place") <= MAX_ACTIVE_TERMS).select("term", "urgency", index))
+    return work_table(ranked.where(F.col("place") <= room).select("term", index))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.numeric import order_free_sum, sigmoid
@@ -13,7 +13,7 @@ from wardlens.functions.splits import is_binary
 from wardlens.functions.text import risk_terms
 from wardlens.models.logistic import INTERCEPT
 from wardlens.models.sparse_logistic import SparseRegression
-from wardlens.operators.terms import Vocabulary, document_frequencies, term_counts, with_idf
+from wardlens.operators.terms import Vocabulary, term_counts, term_frequencies, with_idf
 from wardlens.session import small_table
 from wardlens.sources.results import work_table
 
@@ -23,17 +23,15 @@ def fit_text_model(
 ) -> DataFrame:
     """Learn the vocabulary from all ``training`` rows and the weights from those with a 0/1 label.
 
-    The result is the whole model as one table, to be stored and opened with ``TextModel.from_table``:
-    ``doc_freq``, ``idf`` and ``weight`` per ``term``, and a row for the intercept that also holds
-    ``n_train``, ``iterations`` and the ``stop_words``.
+    The text is read once. The result is the whole model as one table, to be stored and opened with
+    ``TextModel.from_table``: ``doc_freq``, ``idf`` and ``weight`` per ``term``, and a row for the intercept
+    that also holds ``n_train``, ``iterations`` and the ``stop_words``.
     """
     classes = [F.count_if(F.col(label) == 1).alias("n_positive"), F.count_if(F.col(label) == 0).alias("n_negative")]
     n_documents, n_positive, n_negative = training.agg(F.count("*"), *classes).first()
-    documents = training.select(key, label, risk_terms(text, stop_words).alias("tokens"))
-    terms = work_table(with_idf(document_frequencies(documents, *classes), n_documents))
-    counts = Vocabulary(terms).attach(term_counts(documents.where(is_binary(label))), ["idf"], how="left")
-    entries = counts.select(key, label, "term", (F.col("term_count") * F.col("idf")).alias("value"))
-    fit = SparseRegression(entries, key, label, n_positive, n_negative, strength).fit(terms)
+    counts = work_table(term_counts(training.select(key, label, risk_terms(text, stop_words).alias("tokens"))))
+    terms = work_table(with_idf(term_frequencies(counts, *classes), n_documents))
+    fit = SparseRegression(counts.where(is_binary(label)), terms, key, label, n_positive, n_negative, strength).fit()
     summary = small_table(
         training.sparkSession,
         [(INTERCEPT, fit.intercept, n_positive + n_negative, fit.iterations, list(stop_words))],
@@ -67,6 +65,10 @@ class TextModel:
         """Whether there are weights to score with."""
         return self.intercept is not None
 
+    def score_of_empty_text(self) -> Column:
+        """The probability of a text without known terms."""
+        return sigmoid(F.lit(self.intercept).cast("double"))
+
     def score(self, rows: DataFrame, text: str, name: str = "probability") -> DataFrame:
         """Replace ``text`` by the modelled probability; the other columns must tell the rows apart.
 

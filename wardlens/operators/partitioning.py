@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-_MIN_SKETCHING_TASKS = 1000
+SKETCHES_PER_MERGE = 1000
 
 
 def cores(frame: DataFrame) -> int:
@@ -27,6 +28,11 @@ def deal(frame: DataFrame, group: str, n_groups: int) -> DataFrame:
     return frame.repartitionById(min(n_groups, shuffle_width(frame)), group)
 
 
+def sketch_lane() -> Column:
+    """A further grouping key, by which the tasks' sketches are merged in two stages rather than all in one task."""
+    return (F.spark_partition_id() % SKETCHES_PER_MERGE).alias("lane")
+
+
 def for_sketching(frame: DataFrame) -> DataFrame:
-    """Let each task read many files. All sketches of a group meet in one task, so their number must be bounded."""
-    return frame.coalesce(max(cores(frame), _MIN_SKETCHING_TASKS))
+    """For sketches that Spark can only merge in one stage: bound their number, by letting each task read more."""
+    return frame.coalesce(max(cores(frame), SKETCHES_PER_MERGE))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.ordering import Ordered, position, running_sum
 from wardlens.session import checkpoint
+from wardlens.sources.results import work_table
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_BESIDE_TERM = 48
@@ -52,10 +53,9 @@ def document_frequencies(documents: DataFrame, *further: Column) -> DataFrame:
     return holders.groupBy("term").agg(F.count("*").alias("doc_freq"), *further)
 
 
-def term_frequencies(documents: DataFrame, *further: Column) -> DataFrame:
-    """``doc_freq`` and ``total_count`` of every term, and ``further`` aggregates over its documents."""
-    counts = term_counts(documents).where(F.col("term").isNotNull())
-    return counts.groupBy("term").agg(
+def term_frequencies(counts: DataFrame, *further: Column) -> DataFrame:
+    """From ``term_counts``: ``doc_freq`` and ``total_count`` of every term, and ``further`` aggregates."""
+    return counts.where(F.col("term").isNotNull()).groupBy("term").agg(
         F.count("*").alias("doc_freq"), F.sum("term_count").alias("total_count"), *further
     )
 
@@ -79,35 +79,38 @@ class Vocabulary:
     table: DataFrame
     frequency: str = "doc_freq"
 
-    def attach(self, rows: DataFrame, columns: Sequence[str], on: str = "term", how: str = "inner") -> DataFrame:
+    def attach(
+        self, rows: DataFrame, columns: Sequence[str], on: str = "term", how: str = "inner", stored: bool = False
+    ) -> DataFrame:
         """Add vocabulary columns by ``term`` or ``term_id``, as an 'inner' or 'left' join.
 
         A vocabulary that fits ``MAX_BROADCAST_BYTES`` is broadcast. Of a larger one only the most
         frequent terms are, up to that size. They cover most rows, hot words included, so only the rows
-        of rare terms are shuffled to meet the rest.
+        of rare terms are shuffled to meet the rest. That takes two scans of ``rows``, so they are
+        stored first unless they are ``stored`` already.
         """
         entries = self.table.select(on, *columns)
         if self._frequent is None:
             return rows.join(F.broadcast(entries), on, how)
         frequent = F.broadcast(self._frequent.select(on, *columns, F.lit(True).alias("_found")))
-        tried = rows.join(frequent, on, "left")
+        tried = (rows if stored else work_table(rows)).join(frequent, on, "left")
         is_rare = F.col("_found").isNull() & F.col(on).isNotNull()
         settled = tried.where(~is_rare if how == "left" else F.col("_found")).drop("_found")
         return settled.unionByName(tried.where(is_rare).select(rows.columns).join(entries, on, how))
 
-    def encode(self, rows: DataFrame) -> DataFrame:
+    def encode(self, rows: DataFrame, stored: bool = False) -> DataFrame:
         """Replace ``term`` by ``term_id``; unknown terms drop out."""
-        return self.attach(rows, ["term_id"]).drop("term")
+        return self.attach(rows, ["term_id"], stored=stored).drop("term")
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add the ``term`` of each ``term_id``; unknown ids drop out."""
         return self.attach(rows, ["term"], on="term_id")
 
     def tfidf(self, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Turn ``term_counts`` into ``weight``: count times idf, at unit length over the known terms."""
+        """Turn stored ``term_counts`` into ``weight``: count times idf, at unit length over the known terms."""
         raw = F.col("term_count") * F.col("idf")
         length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*keys)))
-        return self.attach(counts, ["idf"]).withColumn("weight", raw / length).drop("term_count", "idf")
+        return self.attach(counts, ["idf"], stored=True).withColumn("weight", raw / length).drop("term_count", "idf")
 
     @cached_property
     def _frequent(self) -> DataFrame | None:

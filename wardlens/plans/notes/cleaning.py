@@ -14,13 +14,9 @@ TEXT_COLUMNS = {"adult_notes": "chartext", "noteevents": "text"}
 Tokenizer = Callable[[str, Sequence[str]], Column]
 
 
-def read_documents(
-    spark: SparkSession, data_dir: str, tokenizer: Tokenizer, table: str = "adult_notes", by: str | None = None
-) -> DataFrame:
-    """A table of notes with ``tokens`` in place of its text, partitioned by the column ``by`` if given."""
+def read_documents(spark: SparkSession, data_dir: str, tokenizer: Tokenizer, table: str = "adult_notes") -> DataFrame:
+    """A table of notes with ``tokens`` in place of its text."""
     notes = read_table(spark, data_dir, table, costly_rows=True)
-    if by is not None:
-        notes = notes.repartition(by)
     tokens = tokenizer(TEXT_COLUMNS[table], read_stop_words(spark, data_dir))
     return notes.withColumn("tokens", tokens).drop(TEXT_COLUMNS[table])
 

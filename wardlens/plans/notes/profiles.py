@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.splits import is_binary, is_train
 from wardlens.functions.text import risk_terms, topic_tokens
 from wardlens.operators.ordering import top_per_group
-from wardlens.operators.partitioning import for_sketching
+from wardlens.operators.partitioning import sketch_lane
 from wardlens.operators.terms import document_frequencies, each_term
 from wardlens.plans.notes.cleaning import read_documents
 from wardlens.plans.notes.vectors import training_vocabulary
@@ -87,19 +87,20 @@ def unseen_term_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact note and token counts and a sketched number of distinct words, per category and overall."""
-    notes = for_sketching(read_documents(spark, data_dir, topic_tokens, "noteevents"))
+    notes = read_documents(spark, data_dir, topic_tokens, "noteevents")
+    merged = [*(F.sum(name).alias(name) for name in ("n_notes", "n_tokens")), F.hll_union_agg("terms").alias("terms")]
     categories = checkpoint(
-        notes.select("category", F.posexplode_outer("tokens").alias("place", "term"))
-        .groupBy("category")
+        notes.select("category", sketch_lane(), F.posexplode_outer("tokens").alias("place", "term"))
+        .groupBy("category", "lane")
         .agg(
             F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("n_notes"),
             F.count("term").alias("n_tokens"),
             F.hll_sketch_agg("term", SKETCH_BITS).alias("terms"),
         )
+        .groupBy("category")
+        .agg(*merged)
     )
-    overall = categories.agg(
-        F.lit(None).cast("string"), F.sum("n_notes"), F.sum("n_tokens"), F.hll_union_agg("terms")
-    )
+    overall = categories.agg(F.lit(None).cast("string"), *merged)
     return (
         categories.withColumn("scope", F.lit("category"))
         .union(overall.withColumn("scope", F.lit("all")))
@@ -110,13 +111,14 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that make up about a thousandth or more of all tokens: candidates for a longer stop list."""
-    terms = each_term(for_sketching(read_documents(spark, data_dir, topic_tokens, "noteevents")), "tokens")
+    terms = each_term(read_documents(spark, data_dir, topic_tokens, "noteevents"), "tokens", sketch_lane())
     most_reported = int(2 / REPORTED_SHARE)
+    # Spark fails to combine no sketches at all, so even an empty table gets one, of a null term.
     return (
-        terms.agg(
-            F.expr(f"approx_top_k(term, {most_reported}, {TRACKED_TERMS})").alias("frequent"),
-            F.count("*").alias("total_tokens"),
-        )
-        .select(F.inline("frequent").alias("term", "approx_count"), "total_tokens")
-        .where(F.col("approx_count") >= REPORTED_SHARE * F.col("total_tokens"))
+        terms.union(spark.range(1).select(F.lit(None), F.lit(0)))
+        .groupBy("lane")
+        .agg(F.expr(f"approx_top_k_accumulate(term, {TRACKED_TERMS})").alias("sketch"), F.count("term").alias("n"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED_TERMS})").alias("sketch"), F.sum("n").alias("total_tokens"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (term, approx_count)", "total_tokens")
+        .where(F.col("term").isNotNull() & (F.col("approx_count") >= REPORTED_SHARE * F.col("total_tokens")))
     )

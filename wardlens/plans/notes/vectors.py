@@ -21,20 +21,18 @@ from wardlens.sources.results import Results, work_table
 
 def vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every token of the notes with a dense id and its frequencies, stored as ``vocabulary`` for lookups."""
-    documents = read_documents(spark, data_dir, topic_tokens)
-    results = Results.open(spark, output_dir, job="vocabulary", input=data_dir)
-    return results.table("vocabulary", lambda: number_terms(term_frequencies(documents)))
+    return _stored_vocabulary(_token_counts(spark, data_dir), data_dir, output_dir)
 
 
 def bag_of_words(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How often each note holds each of its tokens, by the ids of the stored ``vocabulary``."""
-    return _encoded_notes(spark, data_dir, Vocabulary(vocabulary(spark, data_dir, output_dir)))
+    return _encoded_notes(spark, data_dir, output_dir)[0]
 
 
 def decoded_bag_of_words(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """``bag_of_words`` with each id turned back into its word."""
-    terms = Vocabulary(vocabulary(spark, data_dir, output_dir))
-    return terms.decode(_encoded_notes(spark, data_dir, terms)).select("note_id", "term_id", "term", "term_count")
+    encoded, terms = _encoded_notes(spark, data_dir, output_dir)
+    return terms.decode(encoded).select("note_id", "term_id", "term", "term_count")
 
 
 def tfidf_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,11 +44,10 @@ def tfidf_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 def tfidf_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test notes as unit-length TF-IDF vectors over the training vocabulary."""
-    # Texts are far smaller than their rows of terms, so it is they that are shuffled for the sum per note.
-    documents = read_documents(spark, data_dir, risk_terms, by="note_id").where(is_binary("train"))
-    counts = term_counts(documents.select("note_id", "train", "tokens"))
-    vectors = training_vocabulary(spark, data_dir).tfidf(counts, ["note_id"])
-    return vectors.select("note_id", "term", "train", "weight")
+    documents = read_documents(spark, data_dir, risk_terms).where(is_binary("train"))
+    counts = work_table(term_counts(documents.select("note_id", "train", "tokens")))
+    terms = with_idf(term_frequencies(counts.where(is_train())), documents.where(is_train()).count())
+    return Vocabulary(work_table(terms)).tfidf(counts, ["note_id"]).select("note_id", "term", "train", "weight")
 
 
 def note_top_terms(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -68,6 +65,16 @@ def _training_terms(documents: DataFrame) -> DataFrame:
     return with_idf(document_frequencies(training), training.count())
 
 
-def _encoded_notes(spark: SparkSession, data_dir: str, terms: Vocabulary) -> DataFrame:
-    documents = read_documents(spark, data_dir, topic_tokens).select("note_id", "tokens")
-    return terms.encode(term_counts(documents)).select("note_id", "term_id", "term_count")
+def _token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return term_counts(read_documents(spark, data_dir, topic_tokens).select("note_id", "tokens"))
+
+
+def _stored_vocabulary(counts: DataFrame, data_dir: str, output_dir: str | None) -> DataFrame:
+    results = Results.open(counts.sparkSession, output_dir, job="vocabulary", input=data_dir)
+    return results.table("vocabulary", lambda: number_terms(term_frequencies(counts)))
+
+
+def _encoded_notes(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[DataFrame, Vocabulary]:
+    counts = work_table(_token_counts(spark, data_dir))
+    terms = Vocabulary(_stored_vocabulary(counts, data_dir, output_dir))
+    return terms.encode(counts, stored=True).select("note_id", "term_id", "term_count"), terms
