@@ -18,14 +18,15 @@ from wardlens.plans.mortality import tabular
 from wardlens.plans.mortality.study import mortality_study_run
 from wardlens.plans.review.audit import record_tables_load
 from wardlens.plans.review.reports import measurement_range
-from wardlens.session import new_folder, shared_folder, small_table
+from wardlens.session import QUERY_SETTINGS, new_folder, shared_folder, small_table
 from wardlens.sources.catalog import publish_tables
-from wardlens.sources.csv import MISSING_MARKERS
+from wardlens.sources.csv import MISSING_MARKERS, read_csv
 from wardlens.sources.extracts import load_chart_extracts, load_note_extract
-from wardlens.sources.incremental import UpsertTable, latest
+from wardlens.sources.incremental import AppendTable, Buckets, UpsertTable, latest
 from wardlens.sources.results import Results
 from wardlens.sources.schemas import SchemaError
 from wardlens.sources.tables import read_stop_words, read_table
+from wardlens.streaming.tables import open_table
 
 
 def write_csv(path, lines, ending="\n"):
@@ -104,6 +105,41 @@ def test_a_header_may_differ_in_order_case_and_extra_columns(spark, tmp_path):
     assert rows(read_table(spark, tmp_path, "hypertension_patients")) == [(2**53 + 1, None, 1)]
 
 
+@pytest.mark.parametrize("name", ["hypertension_charts.csv", "hypertension_charts.csv.gz"])
+def test_a_further_column_that_spans_lines_makes_no_row(spark, tmp_path, name):
+    # Made up for this test: the second line of the comment looks like a record.
+    comment = "first line\n2,220045,2205-01-01 00:00:00,99.0,second line"
+    content = f'hadm_id,itemid,charttime,valuenum,"Comment"\r\n1,7,,80,"{comment}"\r\n2,7,,NA,plain\r\n'.encode()
+    (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    assert rows(read_table(spark, tmp_path, "hypertension_charts")) == [(1, 7, None, 80.0), (2, 7, None, None)]
+    kept = read_table(spark, tmp_path, "hypertension_charts", keep_further=True)
+    assert rows(kept.select("hadm_id", "comment")) == [(1, comment), (2, "plain")]
+
+
+def test_every_marker_is_missing_in_a_column_of_any_type(spark, tmp_path):
+    header = ("HADM_ID", "ITEMID", "CHARTTIME", "VALUENUM", "NOTE")
+    write_csv(tmp_path / "hypertension_charts.gz", [header, *([marker] * 5 for marker in MISSING_MARKERS)])
+    assert rows(read_table(spark, tmp_path, "hypertension_charts", keep_further=True)) == [(None,) * 5] * 8
+
+
+@pytest.mark.parametrize("place", range(4))
+def test_a_value_that_is_no_marker_is_refused_in_a_column_of_any_type(spark, tmp_path, place):
+    header = ("hadm_id", "itemid", "charttime", "valuenum")
+    write_csv(tmp_path / "hypertension_charts.gz", [header, ["yes" if i == place else "NULL" for i in range(4)]])
+    with pytest.raises(Exception, match=f"{header[place]} must be"):
+        read_table(spark, tmp_path, "hypertension_charts").collect()
+
+
+def test_without_a_schema_all_values_decide_the_types(spark, tmp_path):
+    header = ("", "Whole", "too big", "x.y", "nothing", "almost", "time")
+    usual, last = (0, "+007", 1, 2, "NA", 3, "2205-01-01"), (1, "N/A", 2**63, "-.5e1", "", "3\n", "null")
+    write_csv(tmp_path / "unknown.csv.gz", [header, *[usual] * 3000, last])
+    found = read_csv(spark, tmp_path / "unknown.csv.gz")
+    assert found.columns == ["_c0", *header[1:]]
+    assert [kind for _, kind in found.dtypes] == ["bigint"] * 2 + ["double"] * 3 + ["string"] * 2
+    assert rows(found)[-2:] == [(0, 7, 1.0, 2.0, None, "3", "2205-01-01"), (1, None, 2.0**63, -5.0, None, "3\n", None)]
+
+
 @pytest.mark.parametrize(
     ("files", "message"),
     [
@@ -156,6 +192,50 @@ def test_publishing_again_replaces_the_tables(spark, odd_dir, empty_dir, tmp_pat
     assert rows(spark.table("ward.patients")) == patients
 
 
+@pytest.mark.parametrize("output", [None, "published"])
+def test_converted_tables_are_published_whole_and_outside_the_shared_folder(spark, tmp_path, output):
+    write_csv(tmp_path / "patients.gz", [("subject_id", "gender", "dob", "dod", "Ward"), (1, "F", "", "", "007")])
+    columns = {"Flag": [True], "hadm_id": [7], "train": [1], "hypertension": [0]}
+    pq.write_table(pa.table(columns), tmp_path / "hypertension_patients.parquet")
+    publish_tables(spark, tmp_path, ["patients", "hypertension_patients"], "lasting", output and tmp_path / output)
+    patients, labels = spark.table("lasting.patients"), spark.table("lasting.hypertension_patients")
+    assert rows(patients.select("subject_id", "ward")) == [(1, "007")] and rows(labels) == [(7, 1, 0, True)]
+    home = str(tmp_path / output) if output else spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
+    paths = patients.inputFiles() + labels.inputFiles()
+    assert paths and all(home in path and shared_folder(spark) not in path for path in paths)
+
+
+def test_a_partitioned_write_makes_one_file_per_small_folder(spark, tmp_path):
+    Results(spark, tmp_path).store("table", spark.range(0, 100, 1, 10).withColumn("part", F.col("id") % 3), ["part"])
+    assert len(stored_files(tmp_path)) == 3
+
+
+def test_a_small_batch_reads_only_its_own_buckets_of_the_history(spark, tmp_path):
+    keys = spark.range(200)
+    history = AppendTable(Results(spark, tmp_path), keys.schema, Buckets("id", 16))
+    for batch in range(3):
+        history.append(batch, keys)
+    found = history.matching(keys.where("id = 7"), ["id"], before=2)
+    assert rows(found) == [(7,), (7,)] and len(found.inputFiles()) == 2 and len(stored_files(tmp_path)) == 48
+
+
+def test_compaction_leaves_untouched_buckets_alone(spark, tmp_path):
+    table, stays = open_table(Results(spark, tmp_path), "stay_scores"), spark.range(100).toDF("icustay_id")
+    for batch in range(10):
+        changed = stays if batch < 2 else stays.where("icustay_id = 7")
+        table.upsert(f"day{batch}", changed.withColumns({"n_missing": F.lit(batch), "probability": F.lit(0.5)}))
+    assert len(list(tmp_path.glob("*/*day0/section=*"))) == 8 and len(list(tmp_path.glob("*/*merged/section=*"))) == 1
+    assert rows(table.read()) == [(stay, 9 if stay == 7 else 1, 0.5) for stay in range(100)]
+
+
+def test_a_session_of_the_callers_own_gets_the_settings_that_it_has_not_chosen(spark, odd_dir):
+    own, (chosen, left_open) = spark.newSession(), QUERY_SETTINGS
+    own.conf.set(chosen, "false")
+    assert own.conf.get(left_open) != QUERY_SETTINGS[left_open]
+    read_table(own, odd_dir, "patients")
+    assert (own.conf.get(chosen), own.conf.get(left_open)) == ("false", QUERY_SETTINGS[left_open])
+
+
 def test_a_failed_write_leaves_no_table(spark, tmp_path):
     results = Results(spark, tmp_path)
     with pytest.raises(Exception, match="lost"):
@@ -192,7 +272,7 @@ def test_upserts_through_stops_and_compaction(spark, tmp_path, by_period):
     table.compact()
     assert rows(table.read()) == sorted(expected.items())
     assert table.applied() == [f"day{batch}" for batch in range(6)]
-    assert {path.name for path in tmp_path.glob("*merged/period=*")} == ({"period=0"} if by_period else set())
+    assert {path.name for path in tmp_path.glob("*merged/section=*")} == ({"section=0"} if by_period else set())
 
 
 def test_working_files_go_to_the_shared_folder_which_a_cluster_must_name(spark):

@@ -1,5 +1,7 @@
 """Streams and deliveries end like the batch jobs, also when they are stopped halfway and restarted."""
 
+import shutil
+from datetime import datetime
 from functools import partial
 from unittest import mock
 
@@ -13,10 +15,12 @@ from tests import brute_force
 from tests.support import assert_same_rows, query, rows, run_sql, stopped_at, to_pandas
 from wardlens.models.lstm import Network, networks_to_table
 from wardlens.models.lstm_cell import initial_weights
+from wardlens.operators import series as series_operators
 from wardlens.plans.hypertension.features import read_labels, vital_feature_matrix
 from wardlens.plans.mortality.tabular import stay_model_table, stay_risk_scores
 from wardlens.plans.mortality.text import note_model_table
 from wardlens.plans.review.reports import stay_with_summary
+from wardlens.sources.incremental import AppendTable
 from wardlens.sources.tables import read_stop_words
 from wardlens.streaming import deliveries, notes, readings
 from wardlens.streaming.batches import read_stream
@@ -100,6 +104,23 @@ def test_late_readings_take_their_place_in_a_series(spark, odd_dir, stream, rest
     assert_same_rows(found, [(*key, len(v), brute_force.lstm_probability(network, v)) for key, v in series.items()])
 
 
+def test_readings_in_order_go_on_from_the_stored_state_without_the_history(spark, make_input, tmp_path, monkeypatch):
+    monkeypatch.setattr(series_operators, "SEGMENT_READINGS", 3)
+    network, replayed, matching = Network(initial_weights(1), 65.0, 5.0), [], AppendTable.matching
+    monkeypatch.setattr(AppendTable, "matching", lambda *a, **b: replayed.append(matching(*a, **b)) or replayed[-1])
+    (tmp_path / "landing").mkdir()
+    arriving, so_far = read_stream(spark, str(tmp_path / "landing"), "hypertension_charts"), []
+    for batch, hours in enumerate([[5], [5, 6, 7, 8], [1]]):
+        folder = make_input(hypertension_charts=[(1, 220045, datetime(2205, 1, 1, h), 60.0 + h) for h in hours])
+        shutil.copy(f"{folder}/hypertension_charts.parquet", tmp_path / f"landing/{batch}.parquet")
+        stored = partial(networks_to_table, spark, {"heartrate": network}, "vital")
+        found = readings.track_sequence_scores(arriving, stored, tmp_path / "output")
+        so_far = sorted([*so_far, *(60.0 + hour for hour in hours)])
+        scored = ("heartrate", 1, len(so_far), brute_force.lstm_probability(network, so_far))
+        assert_same_rows(found, [scored] if batch else [])
+    assert [len(history.inputFiles()) for history in replayed] == [0, 0, 2]
+
+
 def test_stays_meet_summaries_in_either_order(spark, odd_dir, stream, restarted):
     found = restarted(notes.track_stay_summaries, stream("icustays"), stream("noteevents"), table="pairs/batch=1")
     assert_same_rows(found, stay_with_summary(spark, odd_dir))
@@ -152,6 +173,8 @@ def test_a_later_run_takes_in_only_new_files(spark, make_input, tmp_path):
         model = notes.update_topic_model(arriving, (), tmp_path / "topics", num_topics=2)
         assert model.topics.n_terms == model.terms.count() == i + 1
     assert rows(words) == [("new", 1, 1, None), ("old", 2, 3, None)]
+    with pytest.raises(ValueError, match="use a new folder"):
+        notes.update_topic_model(arriving, ["old"], tmp_path / "topics", num_topics=2)
 
 
 def test_corrections_win_in_any_order_of_deliveries(spark, odd_dir, delivered, restarted, tmp_path):

@@ -30,6 +30,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under a folder that match a glob pattern."""
+    system, location = _locate(spark, f"{folder}/{pattern}")
+    return [entry.getPath().toString() for entry in system.globStatus(location) or []]
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is not yet taken."""
     system, location = _locate(spark, target)

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from wardlens.operators.joins import with_keys_of
 from wardlens.operators.ordering import top_per_group
 from wardlens.session import small_table
+from wardlens.sources import files
 from wardlens.sources.results import Results
 
 MAX_PENDING = 8
@@ -26,23 +29,59 @@ def latest(*keys: str) -> Merge:
     return lambda rows: top_per_group(rows, keys, [F.desc(VERSION)], 1)
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """A table's division into folders by the hash of ``key``, so that a batch can leave most of them alone."""
+
+    key: str
+    count: int
+
+    @classmethod
+    def of(cls, results: Results, key: str) -> Buckets:
+        """As many as the session had shuffle partitions when the output folder was begun, as for Spark's own state."""
+        spark = results.spark
+        wanted = [(int(spark.conf.get("spark.sql.shuffle.partitions")),)]
+        return cls(key, results.store("buckets", small_table(spark, wanted, "n_buckets int")).first().n_buckets)
+
+    def number(self) -> Column:
+        """A row's bucket."""
+        return F.pmod(F.xxhash64(self.key), self.count)
+
+    def touched_by(self, rows: DataFrame) -> tuple[list[int], Column]:
+        """The buckets of some rows, and a filter on the range of their keys, by which Parquet skips within those."""
+        found = rows.dropna(subset=self.key).groupBy(self.number()).agg(F.min(self.key), F.max(self.key)).collect()
+        if not found:
+            return [], F.lit(False)
+        numbers, lowest, highest = zip(*found)
+        return list(numbers), F.col(self.key).between(min(lowest), max(highest))
+
+
 class AppendTable:
-    """Rows that never change, in one folder ``batch=N`` per batch."""
+    """Rows that never change, in one folder ``batch=N`` per batch, and with ``buckets`` divided and sorted by key."""
 
-    def __init__(self, folder: Results, schema: StructType):
-        self.folder, self.schema = folder, schema
+    def __init__(self, folder: Results, schema: StructType, buckets: Buckets | None = None):
+        self.folder, self.schema, self.buckets = folder, schema, buckets
 
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows unless they are there already, and return the stored copy."""
-        return self.folder.store(f"batch={batch}", rows.select(self.schema.names))
+        rows = rows.select(self.schema.names)
+        if self.buckets is None:
+            return self.folder.store(f"batch={batch}", rows)
+        divided = rows.withColumn("bucket", self.buckets.number())
+        return self.folder.store(f"batch={batch}", divided, ["bucket"], [self.buckets.key]).drop("bucket")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches below ``before``."""
-        if not self.folder.names():
-            return small_table(self.folder.spark, [], self.schema)
-        layout = StructType([*self.schema, StructField("batch", LongType())])
-        rows = self.folder.spark.read.schema(layout).parquet(self.folder.path)
-        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+    def read(self) -> DataFrame:
+        """All rows."""
+        return _scan(self.folder, [self.folder.path] if self.folder.names() else [], self.schema)
+
+    def matching(self, others: DataFrame, keys: Sequence[str], before: int) -> DataFrame:
+        """The rows of the batches below ``before`` whose ``keys`` occur in ``others``. Only their buckets are read."""
+        numbers, in_range = self.buckets.touched_by(others) if before else ([], F.lit(False))
+        pattern = "batch=*/bucket={" + ",".join(map(str, numbers)) + "}"
+        folders = files.matching(self.folder.spark, self.folder.path, pattern) if numbers else []
+        earlier = [path for path in folders if int(path.split("/")[-2].removeprefix("batch=")) < before]
+        rows = _scan(self.folder, earlier, self.schema)
+        return with_keys_of(rows.where(in_range), others, keys) if earlier else rows
 
 
 class UpsertTable:
@@ -50,8 +89,8 @@ class UpsertTable:
 
     An upsert writes only its own rows, as a numbered folder that also records the batch's name. Reading
     merges the folders, and once more than ``max_pending`` overlap they are rewritten as one. With a
-    ``period``, which must follow from the key, only the periods that several batches touched are merged
-    or rewritten. Superseded folders stay in place for readers that still use them.
+    ``section``, such as a month or a bucket, which must follow from the key, each section is merged and
+    rewritten on its own. Superseded folders stay in place for readers that still use them.
     """
 
     def __init__(
@@ -59,12 +98,12 @@ class UpsertTable:
         folder: Results,
         schema: StructType,
         merge: Merge,
-        period: Column | None = None,
+        section: Column | None = None,
         max_pending: int = MAX_PENDING,
     ):
         self.folder, self.schema, self.merge = folder, schema, merge
-        self.period, self.max_pending = period, max_pending
-        self._periods_in = cache(lambda name: [""] if period is None else folder.folder(name).names())
+        self.section, self.max_pending = section, max_pending
+        self._sections_in = cache(lambda name: [""] if section is None else folder.folder(name).names())
 
     def applied(self) -> list[str]:
         """The names of the batches in the table, in the order in which they came."""
@@ -77,41 +116,51 @@ class UpsertTable:
         is_new = batch not in self.applied()
         if is_new:
             self._write(f".{batch}", rows)
-        if any(len(parts) > self.max_pending for parts in self._live_parts()):
-            self.compact()
+        self.compact(self.max_pending)
         return is_new
 
-    def compact(self) -> None:
-        """Rewrite whatever still needs merging, so that reading is a plain scan."""
-        overlapping = [path for parts in self._live_parts() if len(parts) > 1 for path in parts]
+    def compact(self, max_pending: int = 1) -> None:
+        """Rewrite the sections that lie in more than ``max_pending`` folders; by default all that need merging."""
+        overlapping = [path for parts in self._live_parts().values() if len(parts) > max_pending for path in parts]
         if overlapping:
-            self._write(_MERGED, self.merge(self._scan(overlapping)))
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        live = self._live_parts()
-        settled = self._scan([parts[0] for parts in live if len(parts) == 1])
-        merged = self.merge(self._scan([path for parts in live if len(parts) > 1 for path in parts]))
+            self._write(_MERGED, self.merge(self._versions(overlapping)))
+
+    def read(self, sections: Iterable | None = None) -> DataFrame:
+        """The current rows, of all sections or only of some."""
+        by_section = self._live_parts()
+        wanted = by_section if sections is None else {f"section={section}" for section in sections}
+        live = [parts for section, parts in by_section.items() if section in wanted]
+        settled = self._versions([parts[0] for parts in live if len(parts) == 1])
+        merged = self.merge(self._versions([path for parts in live if len(parts) > 1 for path in parts]))
         return settled.select(self.schema.names).union(merged.select(self.schema.names))
 
-    def _live_parts(self) -> list[list[str]]:
-        """Per period, the folders that together hold its rows."""
+    def rows_of(self, batch: str) -> DataFrame:
+        """The rows that an applied batch brought."""
+        (name,) = (name for name in self.folder.names() if name.partition(".")[2] == batch)
+        return self.folder.read(name, self.schema)
+
+    def _live_parts(self) -> dict[str, list[str]]:
+        """Per section, the folders that together hold its rows."""
         live: dict[str, list[str]] = {}
         for name in self.folder.names():
-            for period in self._periods_in(name):
-                earlier = [] if name.endswith(_MERGED) else live.get(period, [])
-                live[period] = [*earlier, f"{self.folder.path}/{name}/{period}"]
-        return list(live.values())
+            for section in self._sections_in(name):
+                earlier = [] if name.endswith(_MERGED) else live.get(section, [])
+                live[section] = [*earlier, f"{self.folder.path}/{name}/{section}"]
+        return live
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        layout = StructType([*self.schema, StructField(VERSION, LongType())])
-        spark = self.folder.spark
-        return spark.read.schema(layout).parquet(*paths) if paths else small_table(spark, [], layout)
+    def _versions(self, paths: list[str]) -> DataFrame:
+        return _scan(self.folder, paths, StructType([*self.schema, StructField(VERSION, LongType())]))
 
     def _write(self, suffix: str, rows: DataFrame) -> None:
         version = 1 + max((int(name[:10]) for name in self.folder.names()), default=0)
         rows = rows.select(*self.schema.names, F.lit(version).cast("long").alias(VERSION))
-        if self.period is None:
+        if self.section is None:
             self.folder.store(f"{version:010d}{suffix}", rows)
         else:
-            self.folder.store(f"{version:010d}{suffix}", rows.withColumn("period", self.period), ["period"])
+            self.folder.store(f"{version:010d}{suffix}", rows.withColumn("section", self.section), ["section"])
+
+
+def _scan(folder: Results, paths: list[str], schema: StructType) -> DataFrame:
+    if not paths:
+        return small_table(folder.spark, [], schema)
+    return folder.spark.read.schema(schema).parquet(*paths).select(schema.names)

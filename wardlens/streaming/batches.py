@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlens.session import adopt_settings
 from wardlens.sources.results import Results
 from wardlens.sources.schemas import schema_of
 from wardlens.streaming.tables import open_table
@@ -25,6 +26,7 @@ def drain(
     After a stop, Spark offers the unfinished batch again under the same number, so ``handle`` has to
     store its output under that number.
     """
+    adopt_settings(stream.sparkSession)
     query = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(handle)

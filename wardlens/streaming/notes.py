@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,16 +10,16 @@ from pyspark.sql.types import StructType
 
 from wardlens.functions.text import topic_tokens
 from wardlens.models.text_model import TextModel
-from wardlens.models.topic_training import update
+from wardlens.models.topic_training import Corpus
 from wardlens.models.topics import TopicModel
-from wardlens.operators.joins import with_keys_of
-from wardlens.operators.terms import term_frequencies
+from wardlens.operators.partitioning import spread
+from wardlens.operators.terms import term_counts, term_frequencies
 from wardlens.plans.review.reports import pair_stays_with_summaries
 from wardlens.plans.topics.mixtures import NUM_TOPICS
 from wardlens.plans.topics.study import SEED
 from wardlens.session import run_together
-from wardlens.sources.incremental import AppendTable
-from wardlens.sources.results import Results, work_table
+from wardlens.sources.incremental import AppendTable, Buckets
+from wardlens.sources.results import Results
 from wardlens.sources.schemas import DISCHARGE_SUMMARY
 from wardlens.streaming.batches import drain, upsert_changes
 
@@ -29,20 +28,20 @@ def track_stay_summaries(stays: DataFrame, notes: DataFrame, output_dir: str | N
     """Append to ``pairs`` each stay with each of the patient's discharge summaries, whichever comes first.
 
     A partner may come years later, so neither side can ever be forgotten. Both are kept as tables rather
-    than as join state, and a batch is joined with the stored rows of just its own patients.
+    than as join state, and a batch reads just the buckets of its own patients.
     """
     stays = stays.select("subject_id", "hadm_id", "icustay_id", "intime", "outtime")
     summaries = notes.where(F.col("category") == DISCHARGE_SUMMARY).select("subject_id", "row_id", "text")
     results = Results.open(stays.sparkSession, output_dir, job="stay summaries")
-    seen_stays = AppendTable(results.folder("stays"), stays.schema)
-    seen_summaries = AppendTable(results.folder("summaries"), summaries.schema)
+    buckets, patient = Buckets.of(results, "subject_id"), ["subject_id"]
+    seen_stays = AppendTable(results.folder("stays"), stays.schema, buckets)
+    seen_summaries = AppendTable(results.folder("summaries"), summaries.schema, buckets)
     pairs = AppendTable(
         results.folder("pairs"),
         StructType.fromDDL(
             "subject_id bigint, icustay_id bigint, note_row_id bigint, icustay_seconds bigint, discharge_summary string"
         ),
     )
-    partners = partial(with_keys_of, keys=["subject_id"])
 
     def pair_up(rows: DataFrame, batch: int) -> None:
         new_stays, new_summaries = run_together(results.spark, [
@@ -50,8 +49,8 @@ def track_stay_summaries(stays: DataFrame, notes: DataFrame, output_dir: str | N
             lambda: seen_summaries.append(batch, rows.where("is_stay IS NULL")),
         ])
         of_new_stays, of_earlier_stays = run_together(results.spark, [
-            lambda: pair_stays_with_summaries(new_stays, partners(seen_summaries.read(), new_stays)),
-            lambda: pair_stays_with_summaries(partners(seen_stays.read(before=batch), new_summaries), new_summaries),
+            lambda: pair_stays_with_summaries(new_stays, seen_summaries.matching(new_stays, patient, batch + 1)),
+            lambda: pair_stays_with_summaries(seen_stays.matching(new_summaries, patient, batch), new_summaries),
         ])
         pairs.append(batch, of_new_stays.union(of_earlier_stays))
 
@@ -62,7 +61,7 @@ def track_stay_summaries(stays: DataFrame, notes: DataFrame, output_dir: str | N
 def track_vocabulary(notes: DataFrame, stop_words: Sequence[str], output_dir: str | None = None) -> DataFrame:
     """Keep ``vocabulary`` current: each token's notes, occurrences and earliest note time."""
     documents = notes.select("charttime", topic_tokens("text", stop_words).alias("tokens"))
-    vocabulary = term_frequencies(documents, F.min("charttime").alias("first_charttime"))
+    vocabulary = term_frequencies(term_counts(documents), F.min("charttime").alias("first_charttime"))
     results = Results.open(notes.sparkSession, output_dir, job="vocabulary stream", stop_words=sorted(stop_words))
     return upsert_changes(vocabulary, results, "vocabulary")
 
@@ -84,12 +83,13 @@ def score_arriving_notes(notes: DataFrame, model: Callable[[], DataFrame], outpu
 def update_topic_model(
     notes: DataFrame, stop_words: Sequence[str], output_dir: str | None = None, num_topics: int = NUM_TOPICS
 ) -> TopicModel:
-    """Make one online update per batch, new words included, and return the latest model.
+    """Go on training with each batch, by the rule of the batch fit, and return the latest model.
 
-    Each batch stores its model under ``models``. Unlike the other streams, the topics do depend on
-    where batches end; a stop and restart still changes nothing.
+    New words are taken in, and each batch stores its model under ``models``. Unlike the other streams, the
+    topics do depend on where batches end; a stop and restart still changes nothing.
     """
-    results = Results.open(notes.sparkSession, output_dir, job="topic stream", num_topics=num_topics)
+    settings = {"job": "topic stream", "num_topics": num_topics, "stop_words": sorted(stop_words)}
+    results = Results.open(notes.sparkSession, output_dir, **settings)
     versions = results.folder("models")
 
     def latest_model(before: str | None = None) -> TopicModel:
@@ -99,11 +99,9 @@ def update_topic_model(
 
     def learn(rows: DataFrame, batch: int) -> None:
         version = f"{batch:010d}"
-        documents = work_table(rows)
-        n_notes, n_tokens = documents.agg(F.count("*"), F.sum(F.size("tokens"))).first()
         model = latest_model(before=version)
-        seen = model.topics.n_documents + n_notes
-        update(model, documents, "row_id", n_notes, n_tokens or 0, seen).save(versions.folder(version))
+        documents = spread(rows).select("row_id", topic_tokens("text", stop_words).alias("tokens"))
+        Corpus.of(documents, "row_id", SEED, model.topics.n_documents).teach(model).save(versions.folder(version))
 
-    drain(notes.select("row_id", topic_tokens("text", stop_words).alias("tokens")), learn, results)
+    drain(notes.select("row_id", "text"), learn, results)
     return latest_model()

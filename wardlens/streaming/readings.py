@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.numeric import finite, is_finite
 from wardlens.functions.times import hour_start, one_day_after
-from wardlens.models.lstm import networks_from_table
-from wardlens.operators.joins import attach_labels, with_keys_of
-from wardlens.operators.series import MIN_SERIES_ROWS, value_summary
+from wardlens.models.lstm import networks_from_table, score_series
+from wardlens.operators.joins import attach_labels
+from wardlens.operators.series import MIN_SERIES_ROWS, is_first_segment, series_segments, time_order, value_summary
 from wardlens.plans.hypertension.features import is_vital, vital_name
-from wardlens.plans.hypertension.sequences import score_admissions
 from wardlens.session import run_together
-from wardlens.sources.incremental import AppendTable
-from wardlens.sources.results import Results
+from wardlens.sources.incremental import AppendTable, Buckets
+from wardlens.sources.results import Results, work_table
 from wardlens.sources.schemas import STATISTICS, VITALS
 from wardlens.streaming.batches import drain, upsert_changes
 from wardlens.streaming.tables import HOUR_KEYS, open_table
@@ -90,19 +89,44 @@ def track_sequence_scores(
 ) -> DataFrame:
     """Keep ``series_scores`` current: each series' probability under the stored network of its vital sign.
 
-    A late reading changes every later step of its series, so the readings are kept in ``history`` and the
-    series that a batch touches are scored again from their start.
+    ``series_ends`` keeps the network's state at the end of each series, and readings that come in order go on
+    from there. A late reading changes every later step, so its series is run again from the stored ``history``.
+    Of both tables a batch reads only the buckets of its own admissions.
     """
     results = Results.open(readings.sparkSession, output_dir, job="sequence scores")
     networks = networks_from_table(results.table("model", model), "vital")
     usable = readings.where(vital_name().isin(list(networks)) & F.col("hadm_id").isNotNull() & is_finite("valuenum"))
-    history = AppendTable(results.folder("history"), usable.schema)
-    scores = open_table(results, "series_scores")
+    buckets, keys = Buckets.of(results, "hadm_id"), ["hadm_id", "itemid"]
+    history = AppendTable(results.folder("history"), usable.schema, buckets)
+    ends, scores = (open_table(results, name, buckets) for name in ("series_ends", "series_scores"))
+
+    def new_ends(arrived: DataFrame, batch: int) -> DataFrame:
+        numbers, in_range = buckets.touched_by(arrived)
+        reading, goes_on = F.struct(*time_order()), F.col("first_new") >= F.col("last")
+        touched = work_table(
+            arrived.groupBy(keys)
+            .agg(F.min(reading).alias("first_new"), F.max(reading).alias("last_new"), F.count("*").alias("n_new"))
+            .join(ends.read(numbers).where(in_range), keys, "left")
+            .select(
+                *keys,
+                (~goes_on).alias("is_late"),
+                F.when(goes_on, F.col("state")).alias("state"),
+                F.greatest("last", "last_new").alias("last"),
+                (F.col("n_new") + F.coalesce("n_readings", F.lit(0))).alias("n_in_all"),
+            )
+        )
+        rows = arrived.unionByName(history.matching(touched.where("is_late"), keys, before=batch))
+        segments = series_segments(rows, keys, touched.withColumnRenamed("n_in_all", "n_readings")).join(touched, keys)
+        started = segments.withColumns({"vital": vital_name(), "state": F.when(is_first_segment(), F.col("state"))})
+        scored = score_series(started, networks, "vital", "hadm_id", keep_state=True)
+        return scored.withColumn("n_readings", F.col("n_in_all"))
 
     def rescore(rows: DataFrame, batch: int) -> None:
-        arrived = history.append(batch, rows)
-        series = with_keys_of(history.read(), arrived, ["hadm_id", "itemid"])
-        scores.upsert(f"batch-{batch}", score_admissions(series, networks))
+        name = f"batch-{batch}"
+        if name not in ends.applied():
+            ends.upsert(name, new_ends(history.append(batch, rows), batch))
+        scored = ends.rows_of(name).where(F.col("n_readings") >= MIN_SERIES_ROWS)
+        scores.upsert(name, scored.withColumn("vital", vital_name()))
 
     drain(usable, rescore, results)
     return scores.read()

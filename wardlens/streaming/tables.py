@@ -13,7 +13,7 @@ from wardlens.functions.times import year_month
 from wardlens.operators.ordering import top_per_group
 from wardlens.operators.scaling import pool_stats
 from wardlens.plans.hypertension.features import FEATURES
-from wardlens.sources.incremental import MAX_PENDING, Merge, UpsertTable, latest
+from wardlens.sources.incremental import MAX_PENDING, Buckets, Merge, UpsertTable, latest
 from wardlens.sources.results import Results
 
 HOUR_KEYS = ("subject_id", "itemid", "hour_start")
@@ -37,22 +37,26 @@ def pool_hours(parts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Layout:
-    """A table that grows with time is divided ``by_month_of`` a column, so that old months are left alone."""
+    """A growing table is divided ``by_month_of`` or ``by_bucket_of`` a column, so that most of it is left alone."""
 
     schema: str
     merge: Merge
     by_month_of: str | None = None
+    by_bucket_of: str | None = None
     max_pending: int = MAX_PENDING
 
 
 _EXTREMES = "n_values bigint, min_value double, max_value double"
 LAYOUTS = {
     "ranges": Layout(
-        f"subject_id bigint, itemid int, {_EXTREMES}, last_charttime timestamp_ntz", latest("subject_id", "itemid")
+        f"subject_id bigint, itemid int, {_EXTREMES}, last_charttime timestamp_ntz",
+        latest("subject_id", "itemid"),
+        by_bucket_of="subject_id",
     ),
     "features": Layout(
         f"hadm_id bigint, {', '.join(f'{name} double' for name in FEATURES)}, train int, hypertension int",
         latest("hadm_id"),
+        by_bucket_of="hadm_id",
     ),
     "hourly": Layout(
         f"subject_id bigint, itemid int, hour_start timestamp_ntz, {_EXTREMES}, mean_value double",
@@ -60,10 +64,20 @@ LAYOUTS = {
         by_month_of="hour_start",
     ),
     "series_scores": Layout(
-        "vital string, hadm_id bigint, n_readings bigint, probability double", latest("vital", "hadm_id")
+        "vital string, hadm_id bigint, n_readings bigint, probability double",
+        latest("vital", "hadm_id"),
+        by_bucket_of="hadm_id",
+    ),
+    "series_ends": Layout(
+        "hadm_id bigint, itemid int, n_readings bigint, probability double, state array<double>, "
+        "last struct<untimed: boolean, charttime: timestamp_ntz, valuenum: double>",
+        latest("hadm_id", "itemid"),
+        by_bucket_of="hadm_id",
     ),
     "vocabulary": Layout(
-        "term string, doc_freq bigint, total_count bigint, first_charttime timestamp_ntz", latest("term")
+        "term string, doc_freq bigint, total_count bigint, first_charttime timestamp_ntz",
+        latest("term"),
+        by_bucket_of="term",
     ),
     "readings": Layout(
         "subject_id bigint, itemid int, charttime timestamp_ntz, row_id bigint, hadm_id bigint, icustay_id bigint, "
@@ -76,18 +90,24 @@ LAYOUTS = {
         partial(pool_stats, key="itemid"),
         max_pending=1,
     ),
-    "stay_scores": Layout("icustay_id bigint, n_missing int, probability double", latest("icustay_id")),
+    "stay_scores": Layout(
+        "icustay_id bigint, n_missing int, probability double", latest("icustay_id"), by_bucket_of="icustay_id"
+    ),
 }
 
 
-def open_table(results: Results, name: str) -> UpsertTable:
-    """One of the tables in ``LAYOUTS``, inside a job's output folder."""
-    layout = LAYOUTS[name]
-    period = year_month(layout.by_month_of) if layout.by_month_of else None
+def open_table(results: Results, name: str, buckets: Buckets | None = None) -> UpsertTable:
+    """One of the tables in ``LAYOUTS``, inside a job's output folder, by default with that folder's buckets."""
+    layout, section = LAYOUTS[name], None
+    if layout.by_month_of:
+        section = year_month(layout.by_month_of)
+    elif layout.by_bucket_of:
+        section = (buckets or Buckets.of(results, layout.by_bucket_of)).number()
     schema = StructType.fromDDL(layout.schema)
-    return UpsertTable(results.folder(name), schema, layout.merge, period, layout.max_pending)
+    return UpsertTable(results.folder(name), schema, layout.merge, section, layout.max_pending)
 
 
 def read_current(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """The rows of one of these tables as of its last finished batch. Safe while its job is running."""
-    return open_table(Results(spark, output_dir), name).read()
+    # A reader takes whatever buckets it finds, and must not be the one to fix their number.
+    return open_table(Results(spark, output_dir), name, Buckets(LAYOUTS[name].by_bucket_of, 1)).read()
