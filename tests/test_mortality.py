@@ -1,13 +1,16 @@
 """The mortality models against exact optima that are computed without Spark."""
 
 import logging
+from statistics import NormalDist
 
 import numpy as np
+import pandas as pd
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
 from tests import brute_force, odd_records
 from tests.support import assert_same_rows, query, rows, stopped_at, stored_files, to_pandas
+from wardlens.operators.estimates import compare_aucs
 from wardlens.plans.mortality import cohort, study, tabular, text
 from wardlens.session import small_table
 from wardlens.sources.schemas import SchemaError
@@ -126,6 +129,25 @@ def test_note_model_weights_are_the_optimum(spark, data_dir):
     assert terms.weight.any()
 
 
+def test_the_note_model_is_optimal_on_thousands_of_notes(spark, large_sample_dir):
+    weights = to_pandas(text.text_model_weights(spark, large_sample_dir), "term").weight
+    notes, stop = query(large_sample_dir, "FROM adult_notes WHERE train = 1"), brute_force.stop_words(large_sample_dir)
+    found = notes.chartext.map(lambda note: brute_force.risk_terms(note, stop)).explode().dropna()
+    cells = found.rename_axis("note").reset_index(name="term").value_counts().reset_index(name="x")
+    cells["x"] *= np.log((1 + len(notes)) / (1 + cells.groupby("term").x.transform("size"))) + 1
+    cells["x"] /= np.sqrt((cells.x**2).groupby(cells.note).transform("sum"))
+    y = notes.mort_icu[notes.mort_icu.isin([0, 1])]
+    margin = (cells.x * cells.term.map(weights)).groupby(cells.note).sum().reindex(y.index, fill_value=0)
+    margin += weights.pop("(intercept)")
+    residual = brute_force.sigmoid(margin) - y
+    slopes = (cells.x * cells.note.map(residual)).groupby(cells.term).sum().abs()
+    assert not weights[slopes < 0.9].any()
+    # Residuals that are shrunk until no slope exceeds 1 give a lower bound of the minimum, by duality.
+    share = residual.abs() / max(1, slopes.max())
+    lower_bound = -(share * np.log(share) + (1 - share) * np.log(1 - share)).sum()
+    assert (np.logaddexp(0, margin) - y * margin).sum() + weights.abs().sum() < 1.001 * lower_bound
+
+
 def test_note_model_scores_and_reports(spark, data_dir, tmp_path):
     exact = brute_force.NoteModel(data_dir)
     test = exact.notes.query("train == 0 and mort_icu in (0, 1)")
@@ -166,6 +188,31 @@ def test_ensemble(spark, data_dir, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/ensemble/label_check")) == [(n_mismatches, pairs.note_id.isna().sum())]
 
 
+def test_models_are_compared_over_all_pairs_of_stays(spark, data_dir, tmp_path):
+    found = study.mortality_model_comparison(spark, data_dir, tmp_path)
+    stays = to_pandas(study.ensemble_risk_model(spark, data_dir, tmp_path)).groupby("icustay_id").mean()
+    scores = pd.DataFrame({"tabular": stays.p_tabular, "text": stays.p_text, "ensemble": stays.probability}).round(13)
+    deaths, others = scores[stays.mort_icu == 1], scores[stays.mort_icu == 0]
+    wins = {name: (np.sign(deaths[[name]].to_numpy() - others[name].to_numpy()) + 1) / 2 for name in scores}
+    expected = []
+    for a, b in study.COMPARISONS:
+        gaps = wins[a] - wins[b]
+        error = np.sqrt(gaps.mean(axis=1).var(ddof=1) / len(deaths) + gaps.mean(axis=0).var(ddof=1) / len(others))
+        p_value = 2 * NormalDist().cdf(-abs(gaps.mean()) / error) if error else None
+        expected.append((a, b, len(deaths), len(others), wins[a].mean(), wins[b].mean(), error, p_value))
+    assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize(
+    ("labels", "expected"),
+    [([], (0, 0, None, None, None)), ([1, 1], (2, 0, None, None, None)), ([0, 1, 1], (2, 1, 1.0, 1.0, None)),
+     ([0, 1, 0, 1], (2, 2, 0.75, 0.75, 0.0))],
+)
+def test_too_few_rows_or_equal_rankings_give_no_p_value(spark, labels, expected):
+    scored = small_table(spark, [(i, y, i, 2 * i) for i, y in enumerate(labels)], "id int, y int, a double, b double")
+    assert rows(compare_aucs(scored, "id", "y", [("a", "b")])) == [("a", "b", *expected, None)]
+
+
 def test_test_rows_never_reach_the_models(spark, odd_dir, make_input):
     tables = odd_records.tables()
     tables["adult_icu"] = [s if s["train"] == 1 else {**s, "age": 1e6, "mort_icu": 1} for s in tables["adult_icu"]]
@@ -207,7 +254,7 @@ def test_without_both_classes_there_is_no_model(spark, make_input):
     folder = make_input(**tables)
     for job in (
         tabular.tabular_model_weights, tabular.risk_feature_ranking, tabular.subgroup_evaluation,
-        tabular.risk_calibration, text.text_model_weights, text.risk_word_ranking,
+        tabular.risk_calibration, text.text_model_weights, text.risk_word_ranking, study.mortality_model_comparison,
     ):
         assert job(spark, folder).isEmpty()
     folds = to_pandas(tabular.regularisation_cross_validation(spark, folder))

@@ -30,7 +30,11 @@ LOWERED_LIMITS = [
         "note_top_terms",
         "unseen_term_coverage",
         "note_risk_labels",
+        "ensemble_risk_model",
+        "first_day_vital_features",
         "vital_model_weights",
+        "stored_networks",
+        "sequence_risk_model",
         "note_topic_mixtures",
         "best_topic_count",
     ],

@@ -1,22 +1,33 @@
-"""Estimates around the AUC: a bootstrap interval, and a one-pass value with a bounded error."""
+"""Estimates around the AUC: a bootstrap interval, a paired test, and a one-pass value with a bounded error."""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.numeric import is_finite
+from wardlens.functions.numeric import all_finite, is_finite
 from wardlens.functions.splits import is_binary
 from wardlens.operators.metrics import class_counts, evaluate
-from wardlens.operators.ordering import Ordered, position, running_sum
+from wardlens.operators.ordering import Ordered, group_total, position, running_sum
 from wardlens.operators.partitioning import cores, for_sketching
-from wardlens.session import checkpoint
+from wardlens.session import checkpoint, small_table
+from wardlens.sources.results import work_table
 
 SCORES_PER_STRETCH = 4096
 QUANTILES_PER_CLASS = 400
 QUANTILE_ACCURACY = 2000
+# A standard error below this is rounding: the two scores rank alike, and there is nothing to test.
+MIN_STD_ERROR = 1e-9
+
+_COMPARISON_SCHEMA = (
+    "model_a string, model_b string, n_positive bigint, n_negative bigint, "
+    "auc_a double, auc_b double, std_error double, p_value double"
+)
 
 
 def bootstrap_auc(
@@ -76,6 +87,47 @@ def bootstrap_auc(
     )
 
 
+def compare_aucs(scored: DataFrame, key: str, label: str, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """For each pair of score columns: their AUCs on the same rows, and a two-sided test of the difference.
+
+    A row's *placement* under a score is the share of the other class that it is ranked rightly against, ties
+    counting half. The AUC is the mean placement in either class, and the variance of a difference follows from
+    those of the placements' differences (DeLong, DeLong and Clarke-Pearson, 1988). AUCs are null without both
+    classes, and ``std_error`` unless each class has two rows.
+    """
+    models = sorted({model for pair in pairs for model in pair})
+    usable = scored.where(is_binary(label) & all_finite(models))
+    rows = work_table(usable.unpivot([key, label], models, "model", "threshold"))
+    counts = Ordered.of(class_counts(rows, ["model"], label, "threshold"), ["model"], ["threshold"]).add(
+        positives_up_to=running_sum("positives"),
+        negatives_up_to=running_sum("negatives"),
+        n_positive=group_total("positives"),
+        n_negative=group_total("negatives"),
+    )
+    of_positive = F.expr("try_divide(negatives_up_to - negatives / 2, n_negative)")
+    of_negative = F.expr("1 - try_divide(positives_up_to - positives / 2, n_positive)")
+    spreads = [(F.var_samp(F.col(a) - F.col(b)) / F.count("*")).alias(f"{a} - {b}") for a, b in pairs]
+    classes = (
+        rows.join(work_table(counts.rows()), ["model", "threshold"])
+        .groupBy(key, label)
+        .pivot("model", models)
+        .agg(F.first(F.when(F.col(label) == 1, of_positive).otherwise(of_negative)))
+        .groupBy(label)
+        .agg(F.count("*").alias("n_rows"), *(F.avg(model).alias(model) for model in models), *spreads)
+    )
+    found = {row[label]: row.asDict() for row in classes.collect()}
+    positives, negatives = found.get(1, {"n_rows": 0}), found.get(0, {"n_rows": 0})
+
+    def comparison(a: str, b: str) -> tuple:
+        variances, aucs = [side.get(f"{a} - {b}") for side in (positives, negatives)], [*map(positives.get, (a, b))]
+        error = None if None in variances else math.sqrt(sum(variances))
+        is_testable = error is not None and error >= MIN_STD_ERROR
+        p_value = math.erfc(abs(aucs[0] - aucs[1]) / error / math.sqrt(2)) if is_testable else None
+        return a, b, positives["n_rows"], negatives["n_rows"], *aucs, error, p_value
+
+    return small_table(scored.sparkSession, [comparison(*pair) for pair in pairs], _COMPARISON_SCHEMA)
+
+
 def sketched_auc(scored: DataFrame, group: str, label: str, score: str) -> DataFrame:
     """Exact class sizes and an ``auc`` within 0.004 per group, shuffling only quantile sketches.
 

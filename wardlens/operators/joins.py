@@ -23,10 +23,8 @@ TILE_ROWS = 256
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Compute a table of fixed-width columns once, and mark it for broadcast only if it has few rows."""
-    rows = frame.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if rows.num_rows > MAX_BROADCAST_ROWS:
-        return work_table(frame)
-    return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
+    small = _as_broadcast(frame)
+    return work_table(frame) if small is None else small
 
 
 def large_groups(frame: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
@@ -39,6 +37,12 @@ def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return rows.join(broadcast_if_small(others.select(*keys).distinct()), list(keys), "left_semi").select(rows.columns)
 
 
+def prefiltered(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As ``with_keys_of`` if the keys are few enough to broadcast. Otherwise all rows: none is ever shuffled."""
+    wanted = _as_broadcast(others.select(*keys).distinct())
+    return rows if wanted is None else rows.join(wanted, list(keys), "left_semi").select(rows.columns)
+
+
 def lookup_join(facts: DataFrame, dictionary: DataFrame, code: str) -> DataFrame:
     """Decode ``code``; unknown codes drop out. Clashing dictionary columns start with ``dictionary_``."""
     renamed = {name: f"dictionary_{name}" for name in _clashes(facts, dictionary, code)}
@@ -68,8 +72,8 @@ def left_join_suffixed(one: DataFrame, many: DataFrame, key: str) -> DataFrame:
     return one.join(many, key).unionByName(unmatched, allowMissingColumns=True)
 
 
-def fanout_join(left: DataFrame, right: DataFrame, key: str, ids: tuple[str, str]) -> DataFrame:
-    """Many-to-many inner join; ``ids`` names a unique column of each side.
+def fanout_join(left: DataFrame, right: DataFrame, key: str, ids: tuple[Column | str, Column | str]) -> DataFrame:
+    """Many-to-many inner join; ``ids`` tell the rows of each side apart.
 
     A key's output is the product of its two sides, which Spark cannot see from input sizes. The rows of
     a large key are therefore salted into slices of about ``TILE_ROWS`` on both sides, and each pair of
@@ -106,15 +110,26 @@ def first_day_join(periods: DataFrame, events: DataFrame, key: str, start: str,
     """Pair each period with its key's events at or after ``start`` and less than 24 hours later.
 
     Those hours touch two dates. Joining on the date as well spreads a long record over many tasks and
-    keeps its events from being compared with all of its periods.
+    keeps its events from being compared with all of its periods. Spark itself splits a date with very many
+    events; if a date also has many periods, the join is tiled.
     """
     first_date = F.col(start).cast("date")
-    periods = periods.withColumn("_date", F.explode(F.array(first_date, F.date_add(first_date, 1))))
-    return (
-        periods.join(events.withColumn("_date", F.col(time).cast("date")), [key, "_date"])
-        .where((F.col(time) >= F.col(start)) & (F.col(time) < one_day_after(start)))
-        .drop("_date")
-    )
+    days = [F.struct(key, date.alias("date")) for date in (first_date, F.date_add(first_date, 1))]
+    periods = periods.dropna(subset=[key, start]).withColumn("_day", F.explode(F.array(*days)))
+    events = events.withColumn("_day", F.struct(key, F.col(time).cast("date").alias("date"))).dropna(subset=[key, time])
+    if large_groups(periods, ["_day"], TILE_ROWS).isEmpty():
+        periods, events = (side.withColumn("_day", F.col("_day.date")) for side in (periods, events))
+        paired = periods.join(events, [key, "_day"])
+    else:
+        paired = fanout_join(periods, events.drop(key), "_day", (F.struct("*"), F.struct("*")))
+    return paired.where((F.col(time) >= F.col(start)) & (F.col(time) < one_day_after(start))).drop("_day")
+
+
+def _as_broadcast(frame: DataFrame) -> DataFrame | None:
+    rows = frame.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if rows.num_rows > MAX_BROADCAST_ROWS:
+        return None
+    return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
 
 
 def _clashes(left: DataFrame, right: DataFrame, key: str) -> list[str]:

@@ -12,15 +12,18 @@ from wardlens.functions.numeric import average_probabilities
 from wardlens.functions.splits import is_test
 from wardlens.models.logistic import LinearModel
 from wardlens.models.text_model import TextModel
-from wardlens.operators.joins import left_join_suffixed
+from wardlens.operators.estimates import compare_aucs
+from wardlens.operators.joins import left_join_suffixed, prefiltered
 from wardlens.plans.evaluation import store_evaluation
 from wardlens.plans.mortality.cohort import LABEL
 from wardlens.plans.mortality.tabular import report_stay_model, score_usable_stays, stored_stay_model
 from wardlens.plans.mortality.text import read_notes, report_note_model, stored_note_model
 from wardlens.session import run_together
-from wardlens.sources.results import Results
+from wardlens.sources.results import Results, work_table
 from wardlens.sources.tables import read_stop_words, read_table
 
+COMPARISONS = (("ensemble", "tabular"), ("ensemble", "text"), ("tabular", "text"))
+
 log = logging.getLogger(__name__)
 
 
@@ -82,10 +85,11 @@ class MortalityStudy:
 
     def _predict(self, stay_model: LinearModel, note_model: TextModel) -> DataFrame:
         scored = score_usable_stays(self.stays.where(is_test() & F.lit(note_model.is_fitted)), stay_model)
-        stays = scored.select("icustay_id", LABEL, F.col("probability").alias("p_tabular"))
-        # Partitioned by note as well, so that a stay's notes are not all tokenised in one task.
-        pairs = left_join_suffixed(stays, self.notes.drop("train"), "icustay_id").repartition("icustay_id", "note_id")
-        return note_model.score(pairs, "chartext", "p_text").select(
+        stays = work_table(scored.select("icustay_id", LABEL, F.col("probability").alias("p_tabular")))
+        # Notes are scored where they are read, so that only their scores are shuffled to meet the stays.
+        notes = prefiltered(self.notes.drop("train"), stays, ["icustay_id"])
+        pairs = left_join_suffixed(stays, work_table(note_model.score(notes, "chartext", "p_text")), "icustay_id")
+        return pairs.withColumn("p_text", F.coalesce("p_text", note_model.score_of_empty_text())).select(
             "icustay_id",
             "note_id",
             F.col(f"{LABEL}_x").alias(LABEL),
@@ -102,6 +106,25 @@ def ensemble_risk_model(spark: SparkSession, data_dir: str, output_dir: str | No
     return study.report_ensemble(*study.fit())
 
 
+def mortality_model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Test whether notes add to the stay features: the three models' AUCs, compared in pairs on the same stays.
+
+    Each test stay counts once, with the mean score of its notes. There are no rows unless both models are fitted.
+    """
+    study = MortalityStudy(spark, data_dir, output_dir)
+    models = study.fit()
+    # A sum's last digit must not move the mean of equal scores, which would split a tie.
+    text = F.least(F.greatest(F.avg("p_text"), F.min("p_text")), F.max("p_text"))
+    stays = (
+        study.report_ensemble(*models)
+        .groupBy("icustay_id", LABEL, F.col("p_tabular").alias("tabular"))
+        .agg(text.alias("text"))
+        .withColumn("ensemble", average_probabilities(["tabular", "text"]))
+    )
+    compared = compare_aucs(stays, "icustay_id", LABEL, COMPARISONS)
+    return compared.where(F.lit(all(model.is_fitted for model in models)))
+
+
 def mortality_study_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole study and return one line of test results per model. A second run resumes the first."""
     return MortalityStudy(spark, data_dir, output_dir).run()
