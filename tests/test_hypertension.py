@@ -8,7 +8,7 @@ from tests import brute_force, odd_records
 from tests.brute_force import lstm_probability
 from tests.support import assert_same_rows, query, rows, sql_file, stopped_at, stored_files, to_pandas
 from wardlens.models.lstm import networks_from_table
-from wardlens.plans.hypertension import features, regressions, sequences, study
+from wardlens.plans.hypertension import features, regressions, screening, sequences, study
 from wardlens.sources.schemas import VITALS
 
 
@@ -62,6 +62,28 @@ def test_views_of_the_regressions(spark, odd_dir):
     assert_allclose(averaged.probability, predictions.probability.drop("all").groupby("hadm_id").mean())
 
 
+def test_the_records_are_screened_with_the_regression_on_all_vitals(spark, data_dir, tmp_path):
+    *_, (_, model, n_train, _) = exact_regressions(data_dir)
+    statement = sql_file(features.vital_feature_matrix).read_text()
+    matrix, recorded = (
+        query(data_dir, statement.replace("hypertension_charts", table)).set_index("hadm_id")
+        for table in ("hypertension_charts", "chartevents")
+    )
+    coded = """SELECT hadm_id, max((icd9_code SIMILAR TO '(?s)40[1-5].*')::INT) AS coded
+               FROM admissions LEFT JOIN diagnoses_icd USING (hadm_id) GROUP BY ALL ORDER BY ALL"""
+    wanted = query(data_dir, coded).set_index("hadm_id").join(recorded)
+    found = to_pandas(screening.hypertension_records_screen(spark, data_dir, tmp_path), "hadm_id")
+    assert_allclose(found.coded, wanted.coded)
+    complete = wanted.dropna(subset=list(features.FEATURES)).assign(p=model.probability)
+    assert_allclose(found.probability, complete.p.reindex(wanted.index), atol=1e-6)
+    assert_allclose(found.predicted, (found.probability > 0.4).astype(float).where(found.n_vitals == 4))
+    assert list(found.n_vitals) == list(wanted.filter(like="_mean").count(axis=1))
+    training = brute_force.complete(matrix, features.FEATURES, "hypertension").query("train == 1")
+    assert len(training) == n_train and list(found.in_training) == list(found.index.isin(training.index))
+    unseen, metrics = found[~found.in_training].dropna(), spark.read.parquet(f"{tmp_path}/screen/metrics").first()
+    assert (metrics.n_positive, metrics.tp) == (unseen.coded.sum(), unseen.coded @ unseen.predicted)
+
+
 @pytest.fixture(scope="module")
 def odd_study(spark, odd_dir, tmp_path_factory):
     """The output folder of an unbroken run on the odd tables."""

@@ -45,22 +45,30 @@ def hypertension_cohort_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The label is null for an admission without any code.
     """
-    is_hypertension = F.substring("icd9_code", 1, 3).isin(*HYPERTENSION_CATEGORIES)
-    codes = (
-        read_table(spark, data_dir, "diagnoses_icd")
-        .groupBy("hadm_id")
-        .agg(F.count_distinct("icd9_code").alias("n_codes"), F.max(is_hypertension.cast("int")).alias("hypertension"))
-    )
-    series = series_stats(_vital_readings(spark, data_dir), "hadm_id")
-    vitals = series.groupBy("hadm_id").agg(F.count("*").cast("int").alias("n_vitals"))
+    vitals = read_vital_series(spark, data_dir).groupBy("hadm_id").agg(F.count("*").cast("int").alias("n_vitals"))
     return (
         read_table(spark, data_dir, "admissions")
         .select("hadm_id", "subject_id")
-        .join(codes, "hadm_id", "left")
+        .join(read_coded_labels(spark, data_dir), "hadm_id", "left")
         .join(vitals, "hadm_id", "left")
         .fillna(0, ["n_codes", "n_vitals"])
     )
 
 
+def read_coded_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per admission with diagnoses: its distinct codes, and whether any of them means hypertension."""
+    is_hypertension = F.substring("icd9_code", 1, 3).isin(*HYPERTENSION_CATEGORIES)
+    return (
+        read_table(spark, data_dir, "diagnoses_icd")
+        .groupBy("hadm_id")
+        .agg(F.count_distinct("icd9_code").alias("n_codes"), F.max(is_hypertension.cast("int")).alias("hypertension"))
+    )
+
+
+def read_vital_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``series_stats`` of each admission's vital signs in the bedside records."""
+    return series_stats(_vital_readings(spark, data_dir), "hadm_id")
+
+
 def _vital_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "chartevents").where(F.col("itemid").isin(list(VITALS)))

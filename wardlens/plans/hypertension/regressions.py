@@ -31,12 +31,17 @@ def fit_regressions(matrix: DataFrame) -> dict[str, LinearModel]:
     return fit_logistic(matrix, LABEL, regressions)
 
 
+def stored_regressions(matrix: DataFrame, results: Results) -> tuple[DataFrame, dict[str, LinearModel]]:
+    """The stored ``features`` and the ``models`` read back; they are fitted only if they are not there yet."""
+    matrix = results.store("features", matrix)
+    rows = results.table("models", lambda: _models_table(results.spark, fit_regressions(matrix))).collect()
+    return matrix, {name: LinearModel.from_rows([r for r in rows if r.feature_set == name]) for name in FEATURE_SETS}
+
+
 def report_regressions(matrix: DataFrame, results: Results) -> DataFrame:
     """Store ``features``, ``models``, test ``predictions``, ``roc`` and ``metrics``; sum up each feature set."""
     spark = results.spark
-    matrix = results.store("features", matrix)
-    rows = results.table("models", lambda: _models_table(spark, fit_regressions(matrix))).collect()
-    models = {name: LinearModel.from_rows([row for row in rows if row.feature_set == name]) for name in FEATURE_SETS}
+    matrix, models = stored_regressions(matrix, results)
     predictions = results.store("predictions", _predict(matrix, models))
     fitted = [name for name, model in models.items() if model.is_fitted]
     metrics = store_evaluation(results, predictions, "feature_set", fitted, LABEL, CUTOFF)
