@@ -16,7 +16,6 @@ import pytest
 from pyspark.sql import DataFrame
 
 from wardlens.sources import files
-from wardlens.sources.schemas import TABLES
 
 
 def sql_file(job) -> Path:
@@ -27,8 +26,8 @@ def sql_file(job) -> Path:
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables of an input folder."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return pa.table(connection.sql(statement))
 
 
