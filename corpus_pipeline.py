@@ -9,6 +9,8 @@ their own text, further columns pass through whatever their names, and an empty
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from wardlens.llm.line_dedup import drop_repeated_lines
 from wardlens.llm.queries import TOXIC_SCORE, piece_ids, toxicity_model
 from wardlens.llm.simhash import near_duplicate_groups
 from wardlens.llm.toxicity import score_toxicity
+from wardlens.session import build_session
 from wardlens.sources.results import Results
 
 
@@ -75,3 +78,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = results.read(name) if results.has(name) else results.store(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and encode the documents of a corpus.")
+    parser.add_argument("--input", required=True, help="corpus folder with Parquet tables")
+    parser.add_argument("--output", required=True, help="folder for each stage's result; name it again to resume")
+    options = parser.parse_args()
+    run(build_session(), options.input, options.output).show()
