@@ -45,7 +45,7 @@ def test_texts_of_a_few_very_frequent_words(table, monkeypatch, in_small_parts):
         monkeypatch.setattr(postings, "CANDIDATES_AT_ONCE", 30)
         monkeypatch.setattr(storage, "MAX_BROADCAST_ROWS", 0)
     rng = random.Random(3)
-    texts = [" ".join(rng.choices("abc", [3, 2, 1], k=rng.randint(low, high))) for low, high in [(0, 25), (4, 12)] * 100]
+    texts = [" ".join(rng.choices("abc", [3, 2, 1], k=rng.randint(*lengths))) for lengths in [(0, 25), (4, 12)] * 100]
     assert_overlap(table, list(enumerate(texts[::2])), list(enumerate(texts[1:30:2])), 6)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm import plain
 from tests.llm.made_up import prose, words
 from tests.llm.test_tokens import library
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows
 from wardlens.llm import ngram_scoring, ngrams, storage
 from wardlens.llm.ngram_scoring import log_likelihoods
 from wardlens.llm.quality import classify_quality, fit_language_model
@@ -89,4 +89,4 @@ def test_toxicity_is_learned_despite_copies_and_odd_labels(spark, table, odd_row
 @pytest.mark.parametrize("labels, prior", [([], 1 / 2), ([(4, 0), (5, 0)], 1 / 4), ([(4, 1)], 2 / 3)])
 def test_without_both_classes_every_score_is_the_prior(spark, table, odd_rows, word_tokenizer, labels, prior):
     learned = fit_toxicity(table(odd_rows), small_table(spark, labels, LABELS), word_tokenizer)
-    assert [score for score, in rows(score_toxicity(table(odd_rows), learned).select("score"))] == pytest.approx([prior] * 16)
+    assert_same_rows(score_toxicity(table(odd_rows), learned).select("score"), [(prior,)] * len(odd_rows))

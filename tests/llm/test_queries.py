@@ -2,10 +2,8 @@
 
 import zlib
 
-import duckdb
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -13,8 +11,10 @@ from tests.llm import plain
 from tests.llm.made_up import prose
 from tests.llm.test_language_models import LABELS, rude
 from tests.llm.test_tokens import library
-from tests.support import assert_same_rows, rows, sql_file, stopped_at, stored_files, to_pandas
+from tests.support import assert_same_rows, rows, run_sql, sql_file, stopped_at, stored_files, to_pandas
 from wardlens.llm import queries
+from wardlens.llm.__main__ import main
+from wardlens.llm.token_store import TokenStore
 from wardlens.session import small_table
 
 
@@ -45,10 +45,7 @@ def planted_dir(spark, table, odd_rows, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("job", [queries.repeated_lines, queries.benchmark_overlap, queries.embedding_groups])
 def test_job_matches_its_sql(spark, sample_dir, job):
-    with duckdb.connect() as connection:
-        for name in ("documents", "benchmark", "embeddings"):
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{sample_dir}/{name}.parquet'")
-        assert_same_rows(job(spark, sample_dir), pa.table(connection.sql(sql_file(job).read_text())))
+    assert_same_rows(job(spark, sample_dir), run_sql(sample_dir, sql_file(job).read_text()))
 
 
 def test_document_shards(spark, sample_dir, texts):
@@ -69,7 +66,8 @@ def test_stored_token_ids(spark, sample_dir, texts, word_tokenizer):
 
 def test_token_counts_and_sentence_pieces(spark, sample_dir, texts, byte_tokenizer, piece_model):
     counts = zip(texts.items(), map(len, map(library(byte_tokenizer), texts.values())))
-    assert_same_rows(queries.token_counts(spark, sample_dir), [(i, len(t.encode()), n, n > 512) for (i, t), n in counts])
+    expected = [(doc_id, len(text.encode()), n, n > 512) for (doc_id, text), n in counts]
+    assert_same_rows(queries.token_counts(spark, sample_dir), expected)
     pieces = zip(texts, map(library(piece_model), texts.values()))
     assert rows(queries.sentence_pieces(spark, sample_dir)) == [(i, len(ids), ids, True) for i, ids in pieces]
 
@@ -93,7 +91,8 @@ def test_held_out_labels_change_no_toxicity_score(spark, sample_dir, tmp_path):
     labels = pd.read_parquet(f"{sample_dir}/labels.parquet")
     held_out = [zlib.crc32(str(doc_id).encode()) % 3 == 1 for doc_id in labels.doc_id]
     labels.assign(toxic=labels.toxic ^ np.int32(held_out)).to_parquet(tmp_path / "labels.parquet")
-    pd.read_parquet(f"{sample_dir}/documents.parquet", columns=["doc_id", "text"]).to_parquet(tmp_path / "documents.parquet")
+    documents = pd.read_parquet(f"{sample_dir}/documents.parquet", columns=["doc_id", "text"])
+    documents.to_parquet(tmp_path / "documents.parquet")
     assert_same_rows(queries.toxicity_scores(spark, str(tmp_path)), queries.toxicity_scores(spark, sample_dir), 0)
 
 
@@ -105,6 +104,13 @@ def test_quality_on_held_out_labels(spark, large_sample_dir, tmp_path):
     assert kept[0] < 0.25 and kept[1] > 0.97
 
 
+def test_the_command_line_stores_a_result_once(spark, planted_dir, tmp_path):
+    for _ in range(2):
+        main(["token-store", "--input", planted_dir, "--output", str(tmp_path)])
+    (store,) = tmp_path.glob("store-*")
+    assert TokenStore.open(spark, str(store)).index().count() == spark.read.parquet(f"{tmp_path}/result").count() == 422
+
+
 def test_each_stage_drops_what_was_planted_and_a_stopped_run_resumes(spark, planted_dir, piece_model, tmp_path):
     with stopped_at("simhash_near_dedup"):
         corpus_pipeline.run(spark, planted_dir, str(tmp_path))

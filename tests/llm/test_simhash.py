@@ -45,7 +45,7 @@ def test_long_texts_are_read_in_chunks(table, odd_rows, monkeypatch, length):
 def test_no_link_is_missed_even_across_tiles(spark, monkeypatch, distance):
     monkeypatch.setattr(tiles, "TILE_MEMBERS", 16)
     prints = drifting_fingerprints()
-    given = small_table(spark, [(i, 0, bits) for i, bits in enumerate(prints)], "doc_id long, text_hash long, fingerprint long")
+    given = small_table(spark, enumerate(prints), "doc_id long, fingerprint long").withColumn("text_hash", F.lit(0))
     expected = plain.components(len(prints), plain.close_pairs(prints, distance))
     assert_same_rows(group_fingerprints(given, distance).select("doc_id", "component_id"), list(enumerate(expected)))
 

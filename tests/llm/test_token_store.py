@@ -18,7 +18,8 @@ SHORT_DOCUMENTS = [(doc_id, prose(doc_id, 24)) for doc_id in range(1500)]
 
 @pytest.fixture
 def short_store(table, word_tokenizer, tmp_path):
-    return write_token_store(table(SHORT_DOCUMENTS), str(tmp_path / "a store"), word_tokenizer, 2, dictionary_bytes=8192)
+    path = str(tmp_path / "a store")
+    return write_token_store(table(SHORT_DOCUMENTS), path, word_tokenizer, 2, dictionary_bytes=8192)
 
 
 @pytest.mark.parametrize("end_id, id_bytes", [(2, 2), (70_000, 4)])
