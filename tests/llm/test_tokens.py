@@ -46,7 +46,8 @@ def handmade_model(kind: str, scores: dict[str, float]) -> bytes:
 
 
 @pytest.mark.parametrize(
-    "vocabulary, kind", zip([*VOCABULARIES, "piece_model"], [JsonEncoder, JsonEncoder, PieceModel, SharedPrefixViterbi])
+    ("vocabulary", "kind"),
+    [*zip(VOCABULARIES, [JsonEncoder, JsonEncoder, PieceModel]), ("piece_model", SharedPrefixViterbi)],
 )
 def test_cutting_into_spans_changes_no_id(request, vocabulary, kind):
     path = request.getfixturevalue(vocabulary)
@@ -60,6 +61,14 @@ def test_cutting_into_spans_changes_no_id(request, vocabulary, kind):
     check()
 
 
+@pytest.mark.parametrize("vocabulary", VOCABULARIES[:2])
+def test_plain_words_of_any_letters_skip_normalising_and_keep_their_ids(request, vocabulary):
+    path, rng = request.getfixturevalue(vocabulary), random.Random(0)
+    characters = [chr(code) for code in range(0x41, 0x530)]
+    texts = [f"{c} {c}{rng.choice(characters)} a{c}{c} the{c}Σ" for c in characters]
+    assert encoded(JsonEncoder(Path(path).read_bytes()), texts) == list(map(library(path), texts))
+
+
 def test_a_tokenizer_that_is_not_known_to_be_safe_gets_whole_texts(byte_tokenizer):
     tokenizer = Tokenizer.from_file(byte_tokenizer)
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
@@ -96,7 +105,8 @@ def test_viterbi_on_handmade_models_with_unknown_characters(kind):
     spellings = ["".join(letters) for n in (2, 3, 4) for letters in itertools.product("abc", repeat=n)]
     pieces = ["▁", "a", "b", "▁a", "▁ab", *rng.sample(spellings, 50)]
     model = handmade_model(kind, {piece: -rng.uniform(1, 9) for piece in pieces})
-    texts, whole = ["".join(rng.choices("aaabbbc ?.", k=14)) for _ in range(500)], SentencePieceProcessor(model_proto=model)
+    texts = ["".join(rng.choices("aaabbbc ?.", k=14)) for _ in range(500)]
+    whole = SentencePieceProcessor(model_proto=model)
     for found, expected in zip(encoded(SharedPrefixViterbi(model), texts), whole.encode(texts)):
         assert found == expected or (kind == "UNIGRAM" and sorted(found) == sorted(expected))
 
@@ -121,4 +131,5 @@ def test_decoding_odd_ids(table, piece_model):
     hello = library(piece_model)("Hello")
     odd = [(1, None), (2, []), (3, [1, *hello, 2]), (4, [*hello, None, 10**6, -5]), (5, [3 + 0xFF]), (None, [1, 2])]
     expected = [(1, ""), (2, ""), (3, "Hello"), (4, "Hello ⁇  ⁇  ⁇ "), (5, "�"), (None, "")]
-    assert_same_rows(decode_pieces(table(odd, "doc_id long, given array<int>").selectExpr("doc_id", "given AS ids"), piece_model), expected)
+    given = table(odd, "doc_id long, given array<int>").drop("ids").withColumnRenamed("given", "ids")
+    assert_same_rows(decode_pieces(given, piece_model), expected)

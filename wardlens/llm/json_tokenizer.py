@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
 from collections.abc import Iterable, Iterator
 
@@ -25,6 +26,8 @@ _SPLITS_DROPPING_SPACES = (
 )
 _TO_BYTES = {"type": "ByteLevel", "add_prefix_space": False}
 
+# No two letters below this code point, that is Latin, Greek or Cyrillic ones, combine under normalisation.
+_END_OF_CYRILLIC = 0x500
 # The first bytes of those UTF-8 sequences that may be white space.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 # Kinds of bytes. The leads start a visible character of two or three bytes; the last three kinds are ASCII.
@@ -44,13 +47,21 @@ class JsonEncoder(SpanEncoder):
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._can_cut = _can_cut(self._tokenizer)
+        self._spellings = _letter_spellings(self._tokenizer) if self._can_cut else {}
+        letters = "".join(map(chr, self._spellings)).replace(" ", "")
+        self._is_plain_word = re.compile(f" ?[{letters}]+" if letters else "(?!)").fullmatch
         super().__init__(max(self._tokenizer.get_vocab().values()) + 1)
 
     def safe_boundaries(self, data: np.ndarray) -> np.ndarray:
         return _word_boundaries(data) if self._can_cut else np.zeros(len(data), bool)
 
     def encode_spans(self, spans: list[str]) -> Iterator[list[int]]:
-        return (encoding.ids for encoding in self._tokenizer.encode_batch_fast(spans, add_special_tokens=False))
+        """Normalising and splitting cost more than merging, so plain words go straight to the library's model."""
+        is_plain, merge = list(map(self._is_plain_word, spans)), self._tokenizer.model.tokenize
+        others = [span for span, plain in zip(spans, is_plain) if not plain]
+        batch = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        for span, plain in zip(spans, is_plain):
+            yield [token.id for token in merge(span.translate(self._spellings))] if plain else next(batch).ids
 
 
 def _word_boundaries(data: np.ndarray) -> np.ndarray:
@@ -81,6 +92,19 @@ def _can_cut(tokenizer: Tokenizer) -> bool:
     )
 
 
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What safe steps make of a leading space and of each letter that stays one; they treat such words by letter."""
+    if any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values()):
+        return {}
+    normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer is not None else str
+
+    def spell(text: str) -> str:
+        return "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalise(text)))
+
+    letters = [c for c in map(chr, range(_END_OF_CYRILLIC)) if c.isalpha() and normalise(c).isalpha()]
+    return {ord(letter): spell(letter) for letter in letters} | {ord(" "): spell(" a").removesuffix("a")}
+
+
 def _reaches_across(token: AddedToken) -> bool:
     has_boundary = _word_boundaries(np.frombuffer(token.content.encode(), np.uint8)).any()
     return has_boundary or token.lstrip or token.rstrip or token.single_word or any(map(str.isspace, token.content))
