@@ -113,12 +113,14 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that make up about a thousandth or more of all tokens: candidates for a longer stop list."""
     terms = each_term(read_documents(spark, data_dir, topic_tokens, "noteevents"), "tokens", sketch_lane())
     most_reported = int(2 / REPORTED_SHARE)
-    # Spark fails to combine no sketches at all, so even an empty table gets one, of a null term.
+    # Without a grouping key, Spark's combining of sketches fails in any task that has none.
+    one_lane = (F.col("lane") * 0).alias("lane")
     return (
-        terms.union(spark.range(1).select(F.lit(None), F.lit(0)))
+        terms.groupBy("lane")
+        .agg(F.expr(f"approx_top_k_accumulate(term, {TRACKED_TERMS})").alias("sketch"), F.count("*").alias("n"))
+        .select(one_lane, "sketch", "n")
         .groupBy("lane")
-        .agg(F.expr(f"approx_top_k_accumulate(term, {TRACKED_TERMS})").alias("sketch"), F.count("term").alias("n"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED_TERMS})").alias("sketch"), F.sum("n").alias("total_tokens"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (term, approx_count)", "total_tokens")
-        .where(F.col("term").isNotNull() & (F.col("approx_count") >= REPORTED_SHARE * F.col("total_tokens")))
+        .where(F.col("approx_count") >= REPORTED_SHARE * F.col("total_tokens"))
     )
