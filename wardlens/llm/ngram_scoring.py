@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from wardlens.llm.batches import by_bytes, run_sums
 from wardlens.llm.corpus import IDENTITY, bytes_of
 from wardlens.llm.kneser_ney import UNIT, NgramModels
+from wardlens.llm.storage import freeing_shuffles
 from wardlens.llm.vocabularies import share_encoder
 
 MAX_HOT_NGRAMS = 4_000_000
@@ -33,14 +34,17 @@ def log_likelihoods(documents: DataFrame, models: NgramModels, carry: Sequence[s
     """Each row's identity, ``carry`` columns, ``n_tokens`` with the end mark, and log-likelihood under each model."""
     ngrams, names, weights = models.ngrams, models.names, models.weights
     constants = weights.where(F.col("key").isin([0, *ngrams.start_keys()])).collect()
-    hot, cold, n_hot, n_cold = _split_by_heat(weights)
+    adds_something = F.greatest(F.lit(0), *map(F.abs, names)) > 0
+    hot, cold, n_hot, n_cold = _split_by_heat(weights.where(adds_something))
+    with freeing_shuffles(documents.sparkSession):
+        bitmap = _bitmap(cold, n_cold)
+        looked_up = _look_up(bytes_of(documents, *carry), models, _hot_columns(hot, names, n_hot), bitmap)
     document = [*IDENTITY, *carry]
 
     # A document's own row needs no weight. A negative key spreads such rows over the shards and matches none.
     unmatched = F.xxhash64(*IDENTITY).bitwiseOR(F.lit(-(1 << 63)))
     totals = (
-        _look_up(bytes_of(documents, *carry), models, _hot_table(hot, names, n_hot), _bitmap(cold, n_cold))
-        .withColumn("key", F.when(F.col("key") > 0, F.col("key")).otherwise(unmatched))
+        looked_up.withColumn("key", F.when(F.col("key") > 0, F.col("key")).otherwise(unmatched))
         .join(cold.select("key", F.struct(*names).alias("weight")), "key", "left")
         .where((F.col("key") < 0) | F.col("weight").isNotNull())
         .groupBy(document)
@@ -71,9 +75,10 @@ def _split_by_heat(weights: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
     return weights.where(heat >= lowest), weights.where(heat < lowest), n_hot, sum(sizes.values()) - n_hot
 
 
-def _hot_table(hot: DataFrame, names: Sequence[str], n_hot: int) -> pa.Table:
-    """A hash table without its index: keys and weights in the order of their buckets."""
-    return hot.select("key", *names).orderBy(F.col("key") % _modulus(n_hot)).toArrow()
+def _hot_columns(hot: DataFrame, names: Sequence[str], n_hot: int) -> list[np.ndarray]:
+    """A hash table without its index: keys and weights in the order of their buckets, each followed by a zero."""
+    table = hot.select("key", *names).orderBy(F.col("key") % _modulus(n_hot)).toArrow()
+    return [np.concatenate([*map(np.asarray, column.chunks), np.zeros(1, np.int32)]) for column in table.columns]
 
 
 def _bitmap(cold: DataFrame, n_cold: int) -> np.ndarray:
@@ -84,7 +89,7 @@ def _bitmap(cold: DataFrame, n_cold: int) -> np.ndarray:
     return words.view(np.uint8)
 
 
-def _look_up(texts: DataFrame, models: NgramModels, hot: pa.Table, bitmap: np.ndarray) -> DataFrame:
+def _look_up(texts: DataFrame, models: NgramModels, hot: list[np.ndarray], bitmap: np.ndarray) -> DataFrame:
     """Per document, a row with key 0, its ``n`` tokens and its sums of hot weights, and a row per cold ``key``."""
     ngrams, names, spark = models.ngrams, models.names, texts.sparkSession
     encoder, shared = share_encoder(spark, ngrams.tokenizer_path), spark.sparkContext.broadcast([hot, bitmap])
@@ -92,7 +97,7 @@ def _look_up(texts: DataFrame, models: NgramModels, hot: pa.Table, bitmap: np.nd
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, SCORING_BYTES):
-            if isinstance(shared.value[0], pa.Table):
+            if isinstance(shared.value[0], list):
                 shared.value[0] = _HotNgrams(shared.value[0])
             table, maybe_cold = shared.value
             longest, offsets = ngrams.keys(*encoder().encode(batch["text"]))
@@ -119,13 +124,11 @@ def _look_up(texts: DataFrame, models: NgramModels, hot: pa.Table, bitmap: np.nd
 class _HotNgrams:
     """Looks up many keys at once. Slot -1 stands for a key that is not there, and has weight 0."""
 
-    def __init__(self, table: pa.Table):
-        self.keys, *self.weights = (
-            np.concatenate([*map(np.asarray, column.chunks), np.zeros(1, np.int32)]) for column in table.columns
-        )
-        self.n_buckets = _modulus(len(table))
+    def __init__(self, columns: list[np.ndarray]):
+        self.keys, *self.weights = columns
+        self.n_buckets = _modulus(len(self.keys) - 1)
         self.starts = np.zeros(self.n_buckets + 1, np.int32)
-        for keys in map(np.asarray, table["key"].chunks):
+        for keys in np.array_split(self.keys[:-1], 16):
             np.add.at(self.starts, keys % self.n_buckets + 1, np.int32(1))
         np.cumsum(self.starts, out=self.starts)
 

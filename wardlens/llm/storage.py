@@ -19,19 +19,24 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def store(frame: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``frame`` to ``path``, or to a new table in the shared folder, and return the written copy.
-
-    The shuffle files behind it are never read again, so Spark is told to free them as the write ends.
-    """
+    """Write ``frame`` to ``path``, or to a new table in the shared folder, and return the written copy."""
     spark = frame.sparkSession
     path = path or new_folder(spark, "table")
+    with freeing_shuffles(spark):
+        frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """For queries that run only once: Spark frees their shuffle files as they end, not at some later collection."""
     before = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        frame.write.parquet(path, compression="zstd")
+        yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(frame.schema).parquet(path)
+        if before != "true":
+            spark.conf.set(_FREE_SHUFFLES, before)
 
 
 @contextmanager

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -75,18 +75,23 @@ def fit_toxicity(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Each document's ``n_tokens``, its log-likelihood per token as ``toxic`` and as ``ordinary``, and its ``score``.
+    """Each document's ``n_tokens``, its ``log_ratio``, toxic less ordinary log-likelihood per token, and its ``score``.
 
     The score, from 0 to 1, is the probability of toxicity that the two models would give to a document of typical
-    length with the same log-likelihoods per token. It depends on the text alone, so equal texts tie.
+    length with the same ratio per token. It depends on the text alone, so equal texts tie.
 
     A null or empty text is scored by its end mark, and long texts are scored whole. Every row gets a result whatever
     its id, further columns are ignored, and an empty table gives no rows.
     """
-    per_token = {name: F.col(name) / F.col("n_tokens") for name in CLASSES}
-    log_odds = model.prior_log_odds + model.typical_length * (F.col("toxic") - F.col("ordinary"))
-    scored = log_likelihoods(documents, model.language_models).withColumns(per_token)
-    return scored.withColumn("score", 1 / (1 + F.exp(-log_odds)))
+    # Log-likelihoods are sums of weights, so their difference takes just one column of weights through the join.
+    models = model.language_models
+    difference = models.weights.select("key", "seen", (F.col("toxic") - F.col("ordinary")).alias("log_ratio"))
+    log_odds = model.prior_log_odds + model.typical_length * F.col("log_ratio")
+    return (
+        log_likelihoods(documents, replace(models, weights=difference))
+        .withColumn("log_ratio", F.col("log_ratio") / F.col("n_tokens"))
+        .withColumn("score", 1 / (1 + F.exp(-log_odds)))
+    )
 
 
 def _originals(labelled: DataFrame) -> DataFrame:
