@@ -46,6 +46,7 @@ def test_likelihoods_follow_the_definition(table, odd_rows, piece_model, order):
 def test_no_size_limit_changes_a_likelihood(table, odd_rows, piece_model, model, monkeypatch, n_hot):
     expected = log_likelihoods(table(odd_rows), model).toArrow()
     monkeypatch.setattr(ngram_scoring, "MAX_HOT_NGRAMS", n_hot)
+    monkeypatch.setattr(ngram_scoring, "FETCHED_AT_ONCE", 100)
     monkeypatch.setattr(ngram_scoring, "MAX_BITMAP_BITS", 64)
     monkeypatch.setattr(ngrams, "COMBINED_AT_ONCE", 100)
     monkeypatch.setattr(storage, "MAX_BROADCAST_ROWS", 0)

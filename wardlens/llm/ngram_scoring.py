@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from wardlens.llm.batches import by_bytes, run_sums
 from wardlens.llm.corpus import IDENTITY, bytes_of
 from wardlens.llm.kneser_ney import UNIT, NgramModels
-from wardlens.llm.storage import freeing_shuffles
+from wardlens.llm.storage import freeing_shuffles, scratch
 from wardlens.llm.vocabularies import share_encoder
 
 MAX_HOT_NGRAMS = 4_000_000
+FETCHED_AT_ONCE = 500_000
 MAX_BITMAP_BITS = 1 << 28
 BITS_PER_COLD_NGRAM = 12
 SCORING_BYTES = 1 << 19
@@ -36,9 +37,7 @@ def log_likelihoods(documents: DataFrame, models: NgramModels, carry: Sequence[s
     constants = weights.where(F.col("key").isin([0, *ngrams.start_keys()])).collect()
     adds_something = F.greatest(F.lit(0), *map(F.abs, names)) > 0
     hot, cold, n_hot, n_cold = _split_by_heat(weights.where(adds_something))
-    with freeing_shuffles(documents.sparkSession):
-        bitmap = _bitmap(cold, n_cold)
-        looked_up = _look_up(bytes_of(documents, *carry), models, _hot_columns(hot, names, n_hot), bitmap)
+    looked_up = _look_up(bytes_of(documents, *carry), models, _hot_columns(hot, names, n_hot), _bitmap(cold, n_cold))
     document = [*IDENTITY, *carry]
 
     # A document's own row needs no weight. A negative key spreads such rows over the shards and matches none.
@@ -77,14 +76,24 @@ def _split_by_heat(weights: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
 
 def _hot_columns(hot: DataFrame, names: Sequence[str], n_hot: int) -> list[np.ndarray]:
     """A hash table without its index: keys and weights in the order of their buckets, each followed by a zero."""
-    table = hot.select("key", *names).orderBy(F.col("key") % _modulus(n_hot)).toArrow()
-    return [np.concatenate([*map(np.asarray, column.chunks), np.zeros(1, np.int32)]) for column in table.columns]
+    columns = [np.zeros(n_hot + 1, kind) for kind in [np.int64, *[np.int32] * len(names)]]
+    n_buckets, n_filled = _modulus(n_hot), 0
+    with scratch(hot.sparkSession) as keep:
+        hot = keep(hot.select("key", *names))
+        for first in range(0, n_buckets, FETCHED_AT_ONCE):
+            part = hot.where((F.col("key") % n_buckets).between(first, first + FETCHED_AT_ONCE - 1)).toArrow()
+            order = np.argsort(part["key"].to_numpy() % n_buckets)
+            for column, values in zip(columns, part.columns):
+                column[n_filled : n_filled + len(part)] = values.to_numpy()[order]
+            n_filled += len(part)
+    return columns
 
 
 def _bitmap(cold: DataFrame, n_cold: int) -> np.ndarray:
     words = np.zeros(min(MAX_BITMAP_BITS, BITS_PER_COLD_NGRAM * n_cold) // 64 + 1, "<i8")
     bits = cold.select((F.col("key") % _modulus(64 * len(words))).alias("bit"))
-    found = bits.groupBy(F.shiftright("bit", 6)).agg(F.bit_or(F.expr("shiftleft(1L, int(bit & 63))"))).toArrow()
+    with freeing_shuffles(cold.sparkSession):
+        found = bits.groupBy(F.shiftright("bit", 6)).agg(F.bit_or(F.expr("shiftleft(1L, int(bit & 63))"))).toArrow()
     words[found[0].to_numpy()] = found[1].to_numpy()
     return words.view(np.uint8)
 
