@@ -1,14 +1,30 @@
-"""Array helpers for the Arrow batches inside tasks. *Offsets* are the n + 1 bounds of n consecutive runs."""
+"""Helpers for the Arrow batches inside tasks. *Offsets* are the n + 1 bounds of n consecutive runs."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 BATCH_BYTES = 2 << 20
 
+Built = TypeVar("Built")
+
+
+def per_worker(spark: SparkSession, build: Callable[..., Built], *parts) -> Callable[[], Built]:
+    """Broadcast ``parts`` of bounded size, and return a task's way to ``build(*parts)``, made once per worker."""
+    shared = spark.sparkContext.broadcast({"parts": parts})
+
+    def built() -> Built:
+        if "built" not in shared.value:
+            shared.value["built"] = build(*shared.value["parts"])
+        return shared.value["built"]
+
+    return built
+
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """The offsets of runs with these sizes."""

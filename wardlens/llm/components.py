@@ -59,12 +59,12 @@ def _stars(edges: DataFrame, level: int) -> DataFrame:
     scramble = random.Random(level).getrandbits(64) | 1
     scramble, unscramble = np.array([scramble, pow(scramble, -1, 1 << 64)], np.uint64).view(np.int64)
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
             nodes, roots = _union_find(block["left"].to_numpy() * scramble, block["right"].to_numpy() * scramble)
             yield pa.record_batch({"node": nodes * unscramble, "root": roots * unscramble})
 
-    return edges.mapInArrow(contract, "node long, root long")
+    return edges.mapInArrow(shrink, "node long, root long")
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

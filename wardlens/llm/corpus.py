@@ -22,15 +22,10 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
     return spread(frame) if table == "documents" else frame
 
 
-def texts_of(documents: DataFrame, *carry: str) -> DataFrame:
-    """Just ``doc_id``, ``text_hash``, the ``carry`` columns and a ``text`` that is never null."""
-    adopt_settings(documents.sparkSession, _SETTINGS)
-    return documents.select(*_identity(), *carry, _text().alias("text"))
-
-
 def bytes_of(documents: DataFrame, *carry: str) -> DataFrame:
-    """As ``texts_of``, with the text as UTF-8 bytes."""
-    return texts_of(documents, *carry).withColumn("text", F.col("text").cast("binary"))
+    """What tasks get to see: ``doc_id``, ``text_hash``, the ``carry`` columns, and ``text`` as UTF-8, never null."""
+    adopt_settings(documents.sparkSession, _SETTINGS)
+    return documents.select(*_identity(), *carry, _text().cast("binary").alias("text"))
 
 
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -50,16 +45,10 @@ def only_kept(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     return without(documents, rejected).union(one_each.select("row.*"))
 
 
-def sample_documents(documents: DataFrame, max_ids: int | None, among: DataFrame | None = None) -> DataFrame:
-    """The documents under at most ``max_ids`` ids, or under all for None, optionally ``among`` those of a table.
-
-    The ids with the lowest hashes are taken, so the choice is repeatable and is made without reading a text.
-    """
-    ids = (documents if among is None else among).select("doc_id").dropna()
-    if max_ids is not None:
-        present = ids if among is None else ids.intersect(documents.select("doc_id"))
-        ids = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_ids)
-    return documents.select("doc_id", "text").join(for_join(store(ids.distinct())), "doc_id", "left_semi")
+def documents_among(documents: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents whose id occurs in the table ``chosen``."""
+    ids = for_join(store(chosen.select("doc_id").distinct()))
+    return documents.select("doc_id", "text").join(ids, "doc_id", "left_semi")
 
 
 def _text() -> Column:

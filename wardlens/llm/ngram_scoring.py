@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.batches import by_bytes, run_sums
+from wardlens.llm.batches import by_bytes, per_worker, run_sums, with_columns
 from wardlens.llm.corpus import IDENTITY, bytes_of
 from wardlens.llm.kneser_ney import UNIT, NgramModels
 from wardlens.llm.storage import freeing_shuffles, scratch
@@ -101,57 +101,63 @@ def _bitmap(cold: DataFrame, n_cold: int) -> np.ndarray:
 def _look_up(texts: DataFrame, models: NgramModels, hot: list[np.ndarray], bitmap: np.ndarray) -> DataFrame:
     """Per document, a row with key 0, its ``n`` tokens and its sums of hot weights, and a row per cold ``key``."""
     ngrams, names, spark = models.ngrams, models.names, texts.sparkSession
-    encoder, shared = share_encoder(spark, ngrams.tokenizer_path), spark.sparkContext.broadcast([hot, bitmap])
-    n_bits = _modulus(8 * len(bitmap))
+    encoder = share_encoder(spark, ngrams.tokenizer_path)
+    digest = per_worker(spark, _ModelDigest, hot, bitmap)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, SCORING_BYTES):
-            if isinstance(shared.value[0], list):
-                shared.value[0] = _HotNgrams(shared.value[0])
-            table, maybe_cold = shared.value
             longest, offsets = ngrams.keys(*encoder().encode(batch["text"]))
-            sums, asked = np.zeros((len(names), len(batch)), np.int64), []
+            sums = np.zeros((len(names), len(batch)), np.int64)
             for length in range(1, ngrams.order + 1):
                 keys = longest & ngrams.mask(length)
-                slots = table.find(keys)
-                sums += [run_sums(weights[slots], offsets) for weights in table.weights]
-                missing = np.flatnonzero(slots < 0)
-                bits = keys[missing] % n_bits
-                missing = missing[maybe_cold[bits >> 3] >> (bits & 7) & 1 == 1]
-                asked.append(pa.table({"row": np.searchsorted(offsets, missing, "right") - 1, "key": keys[missing]}))
-            asked = pa.concat_tables(asked).group_by(["row", "key"], use_threads=False).aggregate([([], "count_all")])
-            rows, keys, n = (column.to_numpy() for column in asked.columns)
-            own = np.vstack([np.zeros(len(batch), np.int64), np.diff(offsets), sums])
-            values = np.hstack([own, np.vstack([keys, n, np.zeros((len(names), len(n)), np.int64)])])
-            described = batch.drop_columns("text").take(np.append(np.arange(len(batch)), rows))
-            yield pa.record_batch([*described.columns, *values], [*described.schema.names, "key", "n", *names])
+                slots = digest().hot_slots(keys)
+                sums += [run_sums(weights[slots], offsets) for weights in digest().hot_weights]
+                asked = np.flatnonzero(slots < 0)
+                asked = asked[digest().may_be_cold(keys[asked])]
+                rows, keys, n = _tally(np.searchsorted(offsets, asked, "right") - 1, keys[asked])
+                no_sums = dict.fromkeys(names, np.zeros_like(n))
+                yield with_columns(batch.drop_columns("text").take(rows), key=keys, n=n, **no_sums)
+            yield with_columns(batch, key=np.zeros_like(sums[0]), n=np.diff(offsets), **dict(zip(names, sums)))
 
     added = ", ".join(f"{name} long" for name in ["key", "n", *names])
     return texts.mapInArrow(look_up, f"{texts.drop('text').schema.toDDL()}, {added}")
 
 
-class _HotNgrams:
-    """Looks up many keys at once. Slot -1 stands for a key that is not there, and has weight 0."""
+def _tally(rows: np.ndarray, keys: np.ndarray) -> list[np.ndarray]:
+    """The distinct pairs of row and key, and how often each occurs."""
+    pairs = pa.table({"row": rows, "key": keys}).group_by(["row", "key"], use_threads=False)
+    return [column.to_numpy() for column in pairs.aggregate([([], "count_all")]).columns]
 
-    def __init__(self, columns: list[np.ndarray]):
-        self.keys, *self.weights = columns
-        self.n_buckets = _modulus(len(self.keys) - 1)
-        self.starts = np.zeros(self.n_buckets + 1, np.int32)
-        for keys in np.array_split(self.keys[:-1], 16):
-            np.add.at(self.starts, keys % self.n_buckets + 1, np.int32(1))
-        np.cumsum(self.starts, out=self.starts)
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        buckets = keys - keys // self.n_buckets * self.n_buckets
-        slots = self.starts[buckets].astype(np.intp)
-        waiting = np.flatnonzero(self.keys[slots] != keys)
+class _ModelDigest:
+    """What a task knows of the model: the hot n-grams, as a hash table, and the bitmap of the cold ones."""
+
+    def __init__(self, hot: list[np.ndarray], bitmap: np.ndarray):
+        self._keys, *self.hot_weights = hot
+        self._bitmap, self._n_bits = bitmap, _modulus(8 * len(bitmap))
+        self._n_buckets = _modulus(len(self._keys) - 1)
+        self._starts = np.zeros(self._n_buckets + 1, np.int32)
+        for keys in np.array_split(self._keys[:-1], 16):
+            np.add.at(self._starts, keys % self._n_buckets + 1, np.int32(1))
+        np.cumsum(self._starts, out=self._starts)
+
+    def hot_slots(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's place in ``hot_weights``, or if it is not hot -1, where the weight is 0."""
+        buckets = keys - keys // self._n_buckets * self._n_buckets
+        slots = self._starts[buckets].astype(np.intp)
+        waiting = np.flatnonzero(self._keys[slots] != keys)
         while len(waiting):
             tried = slots[waiting] + 1
-            in_bucket = tried < self.starts[buckets[waiting] + 1]
+            in_bucket = tried < self._starts[buckets[waiting] + 1]
             slots[waiting] = tried = np.where(in_bucket, tried, -1)
-            waiting = waiting[in_bucket & (self.keys[tried] != keys[waiting])]
+            waiting = waiting[in_bucket & (self._keys[tried] != keys[waiting])]
         return slots
 
+    def may_be_cold(self, keys: np.ndarray) -> np.ndarray:
+        """True for every cold key, and for few others."""
+        bits = keys % self._n_bits
+        return (self._bitmap[bits >> 3] >> (bits & 7) & 1).astype(bool)
+
 
 def _modulus(size: int) -> int:
     """The largest prime up to ``size``, or 2. Remainders by a prime depend on all tokens of a key."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.llm.corpus import read_corpus_table, sample_documents
+from wardlens.llm.corpus import documents_among, read_corpus_table
 from wardlens.llm.decontamination import contamination
 from wardlens.llm.embedding_dedup import near_duplicate_vectors
 from wardlens.llm.line_dedup import drop_repeated_lines
@@ -50,7 +50,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's perplexity under a model of all documents labelled as good, and whether it is kept."""
     documents, labels = _documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
-    trusted = sample_documents(documents, None, among=labels.where(F.col("quality") == 1))
+    trusted = documents_among(documents, labels.where(F.col("quality") == 1))
     model = fit_language_model(trusted, tokenizer_path(PIECE_MODEL, tokenizer_dir))
     return classify_quality(documents, model).drop("text_hash")
 

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.llm.batches import BATCH_BYTES, balanced_slices, by_bytes, offsets_of, with_columns
-from wardlens.llm.corpus import IDENTITY, IDENTITY_SCHEMA, bytes_of, sample_documents
+from wardlens.llm.corpus import IDENTITY, IDENTITY_SCHEMA, bytes_of, documents_among
 from wardlens.llm.storage import store
 from wardlens.llm.vocabularies import share_encoder, vocabulary_size
 from wardlens.operators.joins import broadcast_if_small
@@ -166,7 +166,7 @@ def write_token_store(
 
 
 def _train_dictionary(documents: DataFrame, serialise: Serialiser, size: int, n_samples: int, level: int) -> bytes:
-    """A dictionary from at most ``n_samples`` times ``SAMPLE_BYTES``, drawn from all over the sampled documents."""
+    """A dictionary from at most ``n_samples`` times ``SAMPLE_BYTES`` of the documents with the lowest id hashes."""
 
     def cut_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches):
@@ -174,7 +174,8 @@ def _train_dictionary(documents: DataFrame, serialise: Serialiser, size: int, n_
             pieces = [array[at : at + SAMPLE_BYTES] for array in arrays for at in range(0, len(array), SAMPLE_BYTES)]
             yield pa.record_batch({"sample": pieces})
 
-    pieces = bytes_of(sample_documents(documents, n_samples)).mapInArrow(cut_samples, "sample binary")
+    chosen = documents.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(n_samples)
+    pieces = bytes_of(documents_among(documents, chosen)).mapInArrow(cut_samples, "sample binary")
     samples = pieces.distinct().orderBy(F.xxhash64("sample")).limit(n_samples).toArrow()["sample"].to_pylist()
     try:
         return zstandard.train_dictionary(size, samples, level=level).as_bytes()

@@ -59,11 +59,11 @@ def fit_toxicity(
     with scratch(documents.sparkSession) as keep:
         usable = labels.where(F.col("toxic").cast("int").isin(0, 1))
         labels = keep(usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")))
-        documents = documents.select("doc_id", "text")
-        originals = keep(_originals(documents.join(for_join(labels), "doc_id")))
+        labelled = keep(documents.select("doc_id", "text").join(for_join(labels), "doc_id"))
+        originals = keep(_originals(labelled))
         n_documents, n_toxic = originals.select(F.count("*"), F.count_if("toxic")).first()
 
-        training = documents.join(for_join(originals), "doc_id").withColumn("ordinary", ~F.col("toxic"))
+        training = labelled.join(for_join(originals), ["doc_id", "toxic"]).withColumn("ordinary", ~F.col("toxic"))
         counts = count_ngrams(training, ngrams, keep, CLASSES, once_per_document=True)
         totals = _totals(counts)
         counts = _class_counts(counts, totals, ngrams, _is_telling(totals[-1], min_ratio, min_evidence), keep)

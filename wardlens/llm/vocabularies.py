@@ -8,6 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from wardlens.llm.batches import per_worker
 from wardlens.llm.json_tokenizer import JsonEncoder
 from wardlens.llm.piece_model import PieceModel
 from wardlens.llm.span_encoding import SpanEncoder
@@ -33,14 +34,7 @@ def share_encoder(spark: SparkSession, path: str, kind: EncoderKind | None = Non
 
     The encoder is built once per Python worker, and keeps what it has remembered from task to task.
     """
-    kind, shared = kind or _kind_of(path), spark.sparkContext.broadcast({"vocabulary": Path(path).read_bytes()})
-
-    def encoder() -> SpanEncoder:
-        if "encoder" not in shared.value:
-            shared.value["encoder"] = kind(shared.value["vocabulary"])
-        return shared.value["encoder"]
-
-    return encoder
+    return per_worker(spark, kind or _kind_of(path), Path(path).read_bytes())
 
 
 def _kind_of(path: str) -> EncoderKind:
