@@ -24,6 +24,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "3g",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
+        "spark.default.parallelism": "8",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         "spark.sql.session.timeZone": "America/New_York",
