@@ -19,10 +19,11 @@ from wardlens.plans.mortality.study import mortality_study_run
 from wardlens.plans.review.audit import record_tables_load
 from wardlens.plans.review.reports import measurement_range
 from wardlens.session import QUERY_SETTINGS, new_folder, shared_folder, small_table
+from wardlens.sources import incremental
 from wardlens.sources.catalog import publish_tables
 from wardlens.sources.csv import MISSING_MARKERS, read_csv
 from wardlens.sources.extracts import load_chart_extracts, load_note_extract
-from wardlens.sources.incremental import AppendTable, Buckets, UpsertTable, latest
+from wardlens.sources.incremental import Buckets, History, UpsertTable, latest
 from wardlens.sources.results import Results
 from wardlens.sources.schemas import SchemaError
 from wardlens.sources.tables import read_stop_words, read_table
@@ -210,13 +211,15 @@ def test_a_partitioned_write_makes_one_file_per_small_folder(spark, tmp_path):
     assert len(stored_files(tmp_path)) == 3
 
 
-def test_a_small_batch_reads_only_its_own_buckets_of_the_history(spark, tmp_path):
+def test_a_small_batch_reads_only_its_own_bucket_of_a_few_runs_of_the_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "MERGED_AT_ONCE", 2)
     keys = spark.range(200)
-    history = AppendTable(Results(spark, tmp_path), keys.schema, Buckets("id", 16))
-    for batch in range(3):
-        history.append(batch, keys)
-    found = history.matching(keys.where("id = 7"), ["id"], before=2)
-    assert rows(found) == [(7,), (7,)] and len(found.inputFiles()) == 2 and len(stored_files(tmp_path)) == 48
+    history = History(Results(spark, tmp_path), StructType.fromDDL("id long, day int"), Buckets("id", 8))
+    for batch in range(7):
+        assert len(history.append(batch, keys.withColumn("day", F.lit(batch))).inputFiles()) == 8
+    for before, n_runs in {3: 2, 4: 1, 7: 3}.items():
+        found = history.matching(keys.where("id = 7"), ["id"], before)
+        assert rows(found) == [(7, day) for day in range(before)] and len(found.inputFiles()) == n_runs
 
 
 def test_compaction_leaves_untouched_buckets_alone(spark, tmp_path):

@@ -20,7 +20,7 @@ from wardlens.plans.hypertension.features import read_labels, vital_feature_matr
 from wardlens.plans.mortality.tabular import stay_model_table, stay_risk_scores
 from wardlens.plans.mortality.text import note_model_table
 from wardlens.plans.review.reports import stay_with_summary
-from wardlens.sources.incremental import AppendTable
+from wardlens.sources.incremental import History
 from wardlens.sources.tables import read_stop_words
 from wardlens.streaming import deliveries, notes, readings
 from wardlens.streaming.batches import read_stream
@@ -106,8 +106,8 @@ def test_late_readings_take_their_place_in_a_series(spark, odd_dir, stream, rest
 
 def test_readings_in_order_go_on_from_the_stored_state_without_the_history(spark, make_input, tmp_path, monkeypatch):
     monkeypatch.setattr(series_operators, "SEGMENT_READINGS", 3)
-    network, replayed, matching = Network(initial_weights(1), 65.0, 5.0), [], AppendTable.matching
-    monkeypatch.setattr(AppendTable, "matching", lambda *a, **b: replayed.append(matching(*a, **b)) or replayed[-1])
+    network, replayed, matching = Network(initial_weights(1), 65.0, 5.0), [], History.matching
+    monkeypatch.setattr(History, "matching", lambda *a, **b: replayed.append(matching(*a, **b)) or replayed[-1])
     (tmp_path / "landing").mkdir()
     arriving, so_far = read_stream(spark, str(tmp_path / "landing"), "hypertension_charts"), []
     for batch, hours in enumerate([[5], [5, 6, 7, 8], [1]]):

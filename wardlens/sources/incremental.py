@@ -18,6 +18,7 @@ from wardlens.sources import files
 from wardlens.sources.results import Results
 
 MAX_PENDING = 8
+MERGED_AT_ONCE = 16
 VERSION = "_version"
 _MERGED = "+merged"
 
@@ -57,31 +58,60 @@ class Buckets:
 
 
 class AppendTable:
-    """Rows that never change, in one folder ``batch=N`` per batch, and with ``buckets`` divided and sorted by key."""
+    """Rows that never change, in one folder ``batch=N`` per batch."""
 
-    def __init__(self, folder: Results, schema: StructType, buckets: Buckets | None = None):
-        self.folder, self.schema, self.buckets = folder, schema, buckets
+    def __init__(self, folder: Results, schema: StructType):
+        self.folder, self.schema = folder, schema
 
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows unless they are there already, and return the stored copy."""
-        rows = rows.select(self.schema.names)
-        if self.buckets is None:
-            return self.folder.store(f"batch={batch}", rows)
-        divided = rows.withColumn("bucket", self.buckets.number())
-        return self.folder.store(f"batch={batch}", divided, ["bucket"], [self.buckets.key]).drop("bucket")
+        return self.folder.store(f"batch={batch}", rows.select(self.schema.names))
 
     def read(self) -> DataFrame:
         """All rows."""
         return _scan(self.folder, [self.folder.path] if self.folder.names() else [], self.schema)
 
+
+class History:
+    """The rows of all batches so far, divided into buckets and sorted by key for looking some of them up.
+
+    Each ``MERGED_AT_ONCE`` consecutive batches are also stored as one run, and so are as many runs in turn.
+    The files that a lookup opens in a bucket therefore grow only with the logarithm of the batches.
+    """
+
+    def __init__(self, folder: Results, schema: StructType, buckets: Buckets):
+        self.folder, self.schema, self.buckets = folder, schema, buckets
+
+    def append(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Store a batch's rows unless they are there already, and return the stored copy."""
+        stored, end, size = self._store(batch, batch + 1, rows), batch + 1, MERGED_AT_ONCE
+        while end % size == 0:
+            self._store(end - size, end, _scan(self.folder, self._folders(end - size, end, "*"), self.schema))
+            size *= MERGED_AT_ONCE
+        return stored
+
     def matching(self, others: DataFrame, keys: Sequence[str], before: int) -> DataFrame:
         """The rows of the batches below ``before`` whose ``keys`` occur in ``others``. Only their buckets are read."""
-        numbers, in_range = self.buckets.touched_by(others) if before else ([], F.lit(False))
-        pattern = "batch=*/bucket={" + ",".join(map(str, numbers)) + "}"
-        folders = files.matching(self.folder.spark, self.folder.path, pattern) if numbers else []
-        earlier = [path for path in folders if int(path.split("/")[-2].removeprefix("batch=")) < before]
-        rows = _scan(self.folder, earlier, self.schema)
-        return with_keys_of(rows.where(in_range), others, keys) if earlier else rows
+        numbers, in_range = self.buckets.touched_by(others) if before else ([], None)
+        if not numbers:
+            return _scan(self.folder, [], self.schema)
+        folders = self._folders(0, before, "{" + ",".join(map(str, numbers)) + "}")
+        return with_keys_of(_scan(self.folder, folders, self.schema).where(in_range), others, keys)
+
+    def _store(self, first: int, end: int, rows: DataFrame) -> DataFrame:
+        divided = rows.select(self.schema.names).withColumn("bucket", self.buckets.number())
+        return self.folder.store(_run_name(first, end), divided, ["bucket"], [self.buckets.key]).drop("bucket")
+
+    def _folders(self, first: int, end: int, buckets: str) -> list[str]:
+        """The buckets that match a glob pattern, in the fewest runs that hold the batches from ``first`` to ``end``."""
+        folder, found = self.folder, []
+        while first < end:
+            size = 1
+            while first + (longer := size * MERGED_AT_ONCE) <= end and folder.has(_run_name(first, first + longer)):
+                size = longer
+            found += files.matching(folder.spark, folder.path, f"{_run_name(first, first + size)}/bucket={buckets}")
+            first += size
+        return found
 
 
 class UpsertTable:
@@ -160,6 +190,10 @@ class UpsertTable:
             self.folder.store(f"{version:010d}{suffix}", rows.withColumn("section", self.section), ["section"])
 
 
+def _run_name(first: int, end: int) -> str:
+    return f"batches-{first}-{end - 1}"
+
+
 def _scan(folder: Results, paths: list[str], schema: StructType) -> DataFrame:
     if not paths:
         return small_table(folder.spark, [], schema)

@@ -18,7 +18,7 @@ from wardlens.plans.review.reports import pair_stays_with_summaries
 from wardlens.plans.topics.mixtures import NUM_TOPICS
 from wardlens.plans.topics.study import SEED
 from wardlens.session import run_together
-from wardlens.sources.incremental import AppendTable, Buckets
+from wardlens.sources.incremental import AppendTable, Buckets, History
 from wardlens.sources.results import Results
 from wardlens.sources.schemas import DISCHARGE_SUMMARY
 from wardlens.streaming.batches import drain, upsert_changes
@@ -34,8 +34,8 @@ def track_stay_summaries(stays: DataFrame, notes: DataFrame, output_dir: str | N
     summaries = notes.where(F.col("category") == DISCHARGE_SUMMARY).select("subject_id", "row_id", "text")
     results = Results.open(stays.sparkSession, output_dir, job="stay summaries")
     buckets, patient = Buckets.of(results, "subject_id"), ["subject_id"]
-    seen_stays = AppendTable(results.folder("stays"), stays.schema, buckets)
-    seen_summaries = AppendTable(results.folder("summaries"), summaries.schema, buckets)
+    seen_stays = History(results.folder("stays"), stays.schema, buckets)
+    seen_summaries = History(results.folder("summaries"), summaries.schema, buckets)
     pairs = AppendTable(
         results.folder("pairs"),
         StructType.fromDDL(

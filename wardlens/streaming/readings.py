@@ -14,7 +14,7 @@ from wardlens.operators.joins import attach_labels
 from wardlens.operators.series import MIN_SERIES_ROWS, is_first_segment, series_segments, time_order, value_summary
 from wardlens.plans.hypertension.features import is_vital, vital_name
 from wardlens.session import run_together
-from wardlens.sources.incremental import AppendTable, Buckets
+from wardlens.sources.incremental import AppendTable, Buckets, History
 from wardlens.sources.results import Results, work_table
 from wardlens.sources.schemas import STATISTICS, VITALS
 from wardlens.streaming.batches import drain, upsert_changes
@@ -97,7 +97,7 @@ def track_sequence_scores(
     networks = networks_from_table(results.table("model", model), "vital")
     usable = readings.where(vital_name().isin(list(networks)) & F.col("hadm_id").isNotNull() & is_finite("valuenum"))
     buckets, keys = Buckets.of(results, "hadm_id"), ["hadm_id", "itemid"]
-    history = AppendTable(results.folder("history"), usable.schema, buckets)
+    history = History(results.folder("history"), usable.schema, buckets)
     ends, scores = (open_table(results, name, buckets) for name in ("series_ends", "series_scores"))
 
     def new_ends(arrived: DataFrame, batch: int) -> DataFrame:
