@@ -111,7 +111,7 @@ def loss_gradients(segments: DataFrame, networks: Mapping, name: str, key: str,
 
     gradients, rows = {network: np.zeros(lstm_cell.N_WEIGHTS) for network in networks}, started.where("segment = 0")
     for segment in itertools.count(1):
-        handed_back = checkpoint(rows.mapInArrow(run_backward, schema))
+        handed_back = checkpoint(rows.repartition(cores(rows), name, key).mapInArrow(run_backward, schema))
         sums = handed_back.select(name, F.posexplode("d_weights")).groupBy(name, "pos").agg(F.sum("col").alias("total"))
         for network, cells in sums.toArrow().to_pandas().groupby(name):
             gradients[network][cells["pos"]] += cells["total"].to_numpy()

@@ -174,12 +174,12 @@ def _train_on_long_series(
 ) -> dict[int, Shard]:
     """Each step is taken by all shards at once, each from its own weights."""
     step = F.floor((F.row_number().over(Window.partitionBy("shard").orderBy(*order)) - 1) / batch_size)
-    steps = work_table(segments.where("segment = 0").select("shard", "key", step.alias("step")))
+    steps = segments.where("segment = 0").select("shard", "key", step.alias("step"))
+    by_step = work_table(segments.join(steps, ["shard", "key"]), ["step"])
     for number in range(n_steps):
-        batches = steps.where(F.col("step") == number)
-        sizes = dict(batches.groupBy("shard").count().collect())
-        rows, networks = segments.join(batches, ["shard", "key"], "left_semi"), {i: shards[i].network for i in sizes}
-        gradients = loss_gradients(rows, networks, "shard", "key", "label")
+        rows = by_step.where(F.col("step") == number)
+        sizes = dict(rows.where("segment = 0").groupBy("shard").count().collect())
+        gradients = loss_gradients(rows, {i: shards[i].network for i in sizes}, "shard", "key", "label")
         shards = shards | {i: shards[i].step(gradients[i], n_series) for i, n_series in sizes.items()}
     return shards
 
