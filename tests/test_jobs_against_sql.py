@@ -29,4 +29,6 @@ def test_job_matches_its_sql(results, name, tables):
 
 def test_every_sql_file_belongs_to_a_job():
     stated = {sql_file(job) for job in STATED_JOBS.values()}
-    assert set(next(iter(stated)).parents[2].rglob("*.sql")) == stated
+    package = next(iter(stated)).parents[2]
+    # The corpus jobs have tests of their own, which run each of their statements.
+    assert set(package.rglob("*.sql")) - set(package.glob("llm/*.sql")) == stated
