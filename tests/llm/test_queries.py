@@ -1,6 +1,7 @@
 """The corpus jobs and the pipeline on whole sample corpora."""
 
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ from tests.llm import plain
 from tests.llm.made_up import prose
 from tests.llm.test_language_models import LABELS, rude
 from tests.llm.test_tokens import library
-from tests.support import assert_same_rows, rows, run_sql, sql_file, stopped_at, stored_files, to_pandas
+from tests.support import assert_same_rows, rows, run_sql, stopped_at, stored_files, to_pandas
 from wardlens.llm import queries
 from wardlens.llm.__main__ import main
 from wardlens.llm.token_store import TokenStore
@@ -43,9 +44,9 @@ def planted_dir(spark, table, odd_rows, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("job", [queries.repeated_lines, queries.benchmark_overlap, queries.embedding_groups])
-def test_job_matches_its_sql(spark, sample_dir, job):
-    assert_same_rows(job(spark, sample_dir), run_sql(sample_dir, sql_file(job).read_text()))
+@pytest.mark.parametrize("path", sorted(Path(queries.__file__).parent.glob("*.sql")), ids=lambda path: path.stem)
+def test_job_matches_its_sql(spark, sample_dir, path):
+    assert_same_rows(getattr(queries, path.stem)(spark, sample_dir), run_sql(sample_dir, path.read_text()))
 
 
 def test_document_shards(spark, sample_dir, texts):
