@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.ngrams import SHARED, Ngrams, seen
-from wardlens.llm.storage import Store, for_join, store
+from wardlens.llm.storage import Store, store
 
 # Weights are whole multiples of this many nats, so that their sums do not depend on the order of adding.
 UNIT = 2.0**-20
@@ -54,21 +54,21 @@ def estimate(
     terms = [spark.range(1).select(F.col("id").alias("key"), F.lit(0).alias("seen"), *everywhere)]
     shorter = F.broadcast(spark.range(1).select("id", *(F.lit(uniform) for _ in names)))
 
+    # A context has at most one row per token id, and so has a suffix: neither join has a key that can grow hot.
     for length, (table, discounts) in enumerate(zip(counts, _estimate_discounts(counts)), 1):
-        table = table.withColumns({
-            "context": F.shiftright("key", ngrams.bits),
-            "suffix": ngrams.suffix(length - 1),
-            **{f"{name}_cut": _discount(F.col(name), discounts) for name in names},
-        })
-        contexts = keep(table.groupBy("context").agg(*(_context(name).alias(f"{name}_context") for name in names)))
+        context, cuts = F.shiftright("key", ngrams.bits), {name: _discount(F.col(name), discounts) for name in names}
+        sums = [F.sum(value).alias(f"{n}_{part}") for n in names for part, value in (("total", n), ("freed", cuts[n]))]
+        contexts = keep(table.groupBy(context.alias("context")).agg(*sums))
         shorter = shorter.toDF("suffix", *(f"{name}_shorter" for name in names))
-        joined = table.join(for_join(contexts), "context").join(shorter, "suffix")
-        estimates = joined.select("key", F.col(seen(SHARED)).alias("seen"), *map(_probability_and_lift, names))
+        estimates = (
+            table.join(contexts, context == F.col("context"))
+            .join(shorter, ngrams.suffix(length - 1) == F.col("suffix"))
+            .select("key", F.col(seen(SHARED)).alias("seen"), *map(_probability_and_lift, names, cuts.values()))
+        )
         if length < ngrams.order:
             estimates = keep(estimates)
-            shorter = for_join(estimates.select("key", *(F.col(name)["probability"] for name in names)))
-        backoffs = [F.log(F.col(f"{name}_context.backoff")) for name in names]
-        terms += [contexts.select("context", F.lit(0), *backoffs)]
+            shorter = estimates.select("key", *(F.col(name)["probability"] for name in names))
+        terms += [contexts.select("context", F.lit(0), *(F.log(_backoff(name)) for name in names))]
         terms += [estimates.select("key", "seen", *(F.col(name)["lift"] for name in names))]
 
     # The longest n-grams, by far the most, are no contexts and so need no shuffle to meet a backoff.
@@ -97,14 +97,13 @@ def _discount(count: Column, discounts: Sequence[float]) -> Column:
     return F.least(count, F.when(count <= 1, discounts[0]).when(count <= 2, discounts[1]).otherwise(discounts[2]))
 
 
-def _context(name: str) -> Column:
+def _backoff(name: str) -> Column:
     """A context that only other models have seen backs off entirely."""
-    backoff = F.coalesce(F.try_divide(F.sum(f"{name}_cut"), F.sum(name)), F.lit(1.0))
-    return F.struct(F.sum(name).alias("total"), backoff.alias("backoff"))
+    return F.coalesce(F.try_divide(f"{name}_freed", f"{name}_total"), F.lit(1.0))
 
 
-def _probability_and_lift(name: str) -> Column:
-    context = F.col(f"{name}_context")
-    own = F.coalesce(F.try_divide(F.col(name) - F.col(f"{name}_cut"), context["total"]), F.lit(0.0))
-    inherited = context["backoff"] * F.col(f"{name}_shorter")
-    return F.struct((own + inherited).alias("probability"), F.log1p(own / inherited).alias("lift")).alias(name)
+def _probability_and_lift(name: str, cut: Column) -> Column:
+    shorter = F.col(f"{name}_shorter")
+    own_over_inherited = F.coalesce(F.try_divide(F.col(name) - cut, F.col(f"{name}_freed") * shorter), F.lit(0.0))
+    probability = _backoff(name) * shorter * (1 + own_over_inherited)
+    return F.struct(probability.alias("probability"), F.log1p(own_over_inherited).alias("lift")).alias(name)
