@@ -20,6 +20,7 @@ from wardlens.llm.batches import by_bytes
 from wardlens.llm.corpus import IDENTITY, IDENTITY_SCHEMA, bytes_of
 from wardlens.llm.postings import Segment, invert
 from wardlens.llm.storage import Store, for_join, scratch, store
+from wardlens.operators.joins import fanout_join
 from wardlens.operators.partitioning import shuffle_width
 
 SEGMENT_BYTES = 12 << 20
@@ -68,16 +69,16 @@ class PhraseIndex:
             n_blocks = max(1, math.ceil(phrases.count() / BLOCK_PHRASES))
             phrases = phrases.withColumn("block", F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)))
 
-            # Hashes have a fixed width, so their number bounds a broadcast. The terms themselves are compared later.
+            # Lists are fetched by the hash of their term, whose width is fixed. Tasks compare the terms themselves.
             terms = phrases.select("block", F.explode("words").alias("term"))
             wanted = for_join(keep(terms.select("block", F.xxhash64("term").alias("hash")).distinct()))
             postings = self.rows.where(F.col("term").isNotNull()).withColumn("hash", F.xxhash64("term"))
-            sizes = keep(postings.join(wanted, "hash", "left_semi").select("segment", "term", "n_words"))
-            candidates = _anchored(phrases, sizes, keep).join(sizes.select("segment", "term"), "term")
+            sizes = keep(postings.join(wanted, "hash", "left_semi").select("segment", "hash", "n_words"))
+            candidates = fanout_join(_anchored(phrases, sizes, keep), sizes, "hash", ("phrase", "segment"))
 
             lists = postings.join(wanted, "hash").drop("hash")
             documents = self.documents().withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-            sides = lists.unionByName(documents, allowMissingColumns=True), candidates.drop("term")
+            sides = lists.unionByName(documents, allowMissingColumns=True), candidates.drop("hash", "phrase", "n_words")
             left, right = (
                 side.repartition(shuffle_width(side), "segment", "block").groupBy("segment", "block") for side in sides
             )
@@ -90,12 +91,13 @@ class PhraseIndex:
 
 
 def _anchored(phrases: DataFrame, sizes: DataFrame, keep: Store) -> DataFrame:
-    """The phrases with their rarest ``term`` and its offset ``anchor``. Only segments with that term are searched."""
-    frequencies = keep(sizes.groupBy("term").agg(F.sum("n_words").alias("frequency")))
-    anchors = (
+    """The phrases with the offset ``anchor`` and the ``hash`` of their rarest term, whose segments are searched."""
+    frequencies = keep(sizes.groupBy("hash").agg(F.sum("n_words").alias("frequency")))
+    rarest = (
         phrases.select("phrase", F.posexplode("words").alias("anchor", "term"))
-        .join(frequencies, "term", "left")
+        .withColumn("hash", F.xxhash64("term"))
+        .join(for_join(frequencies), "hash", "left")
         .groupBy("phrase")
-        .agg(F.min(F.struct(F.coalesce("frequency", F.lit(0)), "anchor"))["anchor"].alias("anchor"))
+        .agg(F.min(F.struct(F.coalesce("frequency", F.lit(0)), "anchor", "hash")).alias("rarest"))
     )
-    return phrases.join(anchors, "phrase").withColumn("term", F.col("words")[F.col("anchor")]).drop("phrase")
+    return keep(phrases.join(rarest.select("phrase", "rarest.anchor", "rarest.hash"), "phrase"))
