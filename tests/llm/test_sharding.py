@@ -55,6 +55,16 @@ def test_a_hot_key_overflows_and_is_ranked_in_lanes(numbered, monkeypatch):
     assert_same_rows(*(placed.select("document.doc_id", "shard", "slot") for placed in (in_lanes, whole)))
 
 
+def test_a_third_of_the_rows_may_lack_an_id(numbered, monkeypatch):
+    lacking = numbered.select(F.when(F.col("source") != "hot", F.col("doc_id")), (F.col("doc_id") % 2).cast("string"))
+    whole = assign_shards(lacking.toDF("doc_id", "text"), 16).select("document.*", "shard", "slot")
+    monkeypatch.setattr(sharding, "LANE_ROWS", 50)
+    in_ranges = assign_shards(lacking.toDF("doc_id", "text"), 16).select("document.*", "shard", "slot")
+    assert_same_rows(in_ranges, whole)
+    tasks = in_ranges.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in tasks if row.doc_id is None}) > 1
+
+
 def test_odd_rows_are_written_unchanged(spark, table, odd_rows, tmp_path):
     write_shards(assign_shards(table(odd_rows), 3), str(tmp_path / "shards"))
     stored = spark.read.parquet(str(tmp_path / "shards"))

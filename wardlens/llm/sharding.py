@@ -18,7 +18,9 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.llm.storage import store
 from wardlens.operators.joins import broadcast_if_small
+from wardlens.operators.ordering import Ordered, position
 from wardlens.session import adopt_settings, small_table
 
 MAX_RING_NODES = 1 << 20
@@ -34,9 +36,9 @@ def assign_shards(
     at most one apart. More slack and more virtual nodes mean fewer moves when shards or rows are added.
 
     Rows of one ``key`` stay together as far as there is room, and the hash of ``doc_id`` decides which of them
-    overflow. A null key is a key like any other. Rows that share an id get neighbouring ranks in the order of
-    their texts, and repeated rows a slot each. Further columns travel inside ``document``, where no name can
-    clash, and an empty table gives no rows.
+    overflow. A null key is a key like any other. Rows that share an id are ranked by the hash of their texts,
+    and repeated rows get a slot each. Null, empty and long texts pass unchanged, as do further columns: they travel
+    inside ``document``, where no name can clash. An empty table gives no rows.
     """
     if not 0 < n_shards <= n_shards * virtual_nodes <= MAX_RING_NODES or slack < 0:
         raise ValueError(f"A ring takes 1 to {MAX_RING_NODES} virtual nodes in all, and no negative slack")
@@ -119,11 +121,16 @@ def _with_arc(rows: DataFrame, points: list[int]) -> DataFrame:
 def _with_rank(rows: DataFrame) -> DataFrame:
     """Add each row's ``rank`` in its arc by ``turn``. A crowded arc is ranked in lanes, consecutive ranges of turns."""
     rows = rows.withColumn("lane", F.floor((F.col("turn") / 2.0**64 + 0.5) * F.col("n_lanes")))
+    order, sizes = ["turn", "document.doc_id", F.xxhash64("document.text")], store(rows.groupBy("arc", "lane").count())
+    if not sizes.where(F.col("count") > 4 * LANE_ROWS).isEmpty():
+        # Very many rows share an id, which no lane can part. Sampled ranges give the same ranks at a higher cost.
+        numbered = store(rows.withColumn("row", F.monotonically_increasing_id()))
+        ranked = Ordered.of(numbered, ["arc"], [*order, "row"]).add(place=position()).rows()
+        return ranked.select("document", "arc", (F.col("place") - 1).alias("rank"))
     ahead = F.sum("count").over(Window.partitionBy("arc").orderBy("lane")) - F.col("count")
-    starts = rows.groupBy("arc", "lane").count().select("arc", "lane", ahead.alias("ahead")).where("ahead > 0")
-    in_lane = F.row_number().over(Window.partitionBy("arc", "lane").orderBy("turn", "document.doc_id", "document.text"))
+    starts = sizes.select("arc", "lane", ahead.alias("ahead")).where("ahead > 0")
     return (
-        rows.withColumn("in_lane", in_lane)
+        rows.withColumn("in_lane", F.row_number().over(Window.partitionBy("arc", "lane").orderBy(*order)))
         .join(broadcast_if_small(starts), ["arc", "lane"], "left")
         .select("document", "arc", (F.coalesce("ahead", F.lit(0)) + F.col("in_lane") - 1).alias("rank"))
     )
