@@ -30,13 +30,14 @@ def store(frame: DataFrame, path: str | None = None) -> DataFrame:
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """For queries that run only once: Spark frees their shuffle files as they end, not at some later collection."""
-    before = spark.conf.get(_FREE_SHUFFLES)
+    if spark.conf.get(_FREE_SHUFFLES) == "true":
+        yield
+        return
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
         yield
     finally:
-        if before != "true":
-            spark.conf.set(_FREE_SHUFFLES, before)
+        spark.conf.set(_FREE_SHUFFLES, "false")
 
 
 @contextmanager
