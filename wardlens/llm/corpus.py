@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.llm.storage import for_join, store
-from wardlens.operators.partitioning import spread
+from wardlens.operators.partitioning import cores
 from wardlens.session import QUERY_SETTINGS, adopt_settings
 
 IDENTITY = ("doc_id", "text_hash")
@@ -17,9 +17,13 @@ _SETTINGS = {**QUERY_SETTINGS, "spark.sql.execution.arrow.maxBytesPerBatch": str
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The Parquet table ``documents``, ``labels``, ``benchmark`` or ``embeddings`` of a corpus folder."""
+    """The Parquet table ``documents``, ``labels``, ``benchmark`` or ``embeddings`` of a corpus folder.
+
+    Documents that come in a few small files are shared out, since such a file may be a single row group.
+    """
     frame = adopt_settings(spark, _SETTINGS).read.parquet(f"{data_dir}/{table}.parquet")
-    return spread(frame) if table == "documents" else frame
+    is_narrow = frame.rdd.getNumPartitions() < cores(frame) and 2 * len(frame.inputFiles()) < cores(frame)
+    return frame.repartition(cores(frame)) if table == "documents" and is_narrow else frame
 
 
 def bytes_of(documents: DataFrame, *carry: str) -> DataFrame:
