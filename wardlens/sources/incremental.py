@@ -39,9 +39,9 @@ class Buckets:
 
     @classmethod
     def of(cls, results: Results, key: str) -> Buckets:
-        """As many as the session had shuffle partitions when the output folder was begun, as for Spark's own state."""
+        """Fixed when the output folder is begun: as many as the chosen shuffle partitions, or else the cores."""
         spark = results.spark
-        wanted = [(int(spark.conf.get("spark.sql.shuffle.partitions")),)]
+        wanted = [(int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism),)]
         return cls(key, results.store("buckets", small_table(spark, wanted, "n_buckets int")).first().n_buckets)
 
     def number(self) -> Column:
