@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm import plain
 from tests.llm.made_up import prose
 from tests.support import assert_same_rows, rows
-from wardlens.llm import components, storage, tiles, words
+from wardlens.llm import components, simhash, storage, tiles, words
 from wardlens.llm.simhash import fingerprints, group_fingerprints, near_duplicate_groups
 from wardlens.session import small_table
 
@@ -22,6 +22,25 @@ def drifting_fingerprints() -> list[int]:
     return list(map(plain.signed, found + [rng.getrandbits(22) << 42 | 12345 for _ in range(200)]))
 
 
+def assert_groups_as_all_pairs_give(spark, prints: list[int], distance: int) -> None:
+    given = small_table(spark, enumerate(prints), "doc_id long, fingerprint long").withColumn("text_hash", F.lit(0))
+    expected = plain.components(len(prints), plain.close_pairs(prints, distance))
+    assert_same_rows(group_fingerprints(given, distance).select("doc_id", "component_id"), list(enumerate(expected)))
+
+
+@pytest.fixture
+def comparisons(monkeypatch) -> list[int]:
+    """Receives the number of fingerprint pairs that each cut compares."""
+    found, verified = [], simhash._verified
+
+    def counted(pairs, max_distance):
+        found.append(pairs.agg(F.sum(F.size("members") * F.size(F.coalesce("others", "members")))).first()[0] or 0)
+        return verified(pairs, max_distance)
+
+    monkeypatch.setattr(simhash, "_verified", counted)
+    return found
+
+
 def test_odd_rows_and_near_copies(table, odd_rows):
     original = prose(20, 2400)
     documents = [*odd_rows, (20, original), (21, original + " more"), (22, original.replace("\n", "\t ").swapcase())]
@@ -44,10 +63,30 @@ def test_long_texts_are_read_in_chunks(table, odd_rows, monkeypatch, length):
 @pytest.mark.parametrize("distance", [0, 1, 3, 4])
 def test_no_link_is_missed_even_across_tiles(spark, monkeypatch, distance):
     monkeypatch.setattr(tiles, "TILE_MEMBERS", 16)
-    prints = drifting_fingerprints()
-    given = small_table(spark, enumerate(prints), "doc_id long, fingerprint long").withColumn("text_hash", F.lit(0))
-    expected = plain.components(len(prints), plain.close_pairs(prints, distance))
-    assert_same_rows(group_fingerprints(given, distance).select("doc_id", "component_id"), list(enumerate(expected)))
+    assert_groups_as_all_pairs_give(spark, drifting_fingerprints(), distance)
+
+
+def test_no_link_is_missed_inside_between_or_beside_crowds(spark, monkeypatch, comparisons):
+    monkeypatch.setattr(tiles, "TILE_MEMBERS", 16)
+    monkeypatch.setattr(simhash, "SCREENED_PAIRS", 200)
+    rng, sizes = random.Random(3), {0b00: 300, 0b01: 300, 0b11: 60}
+    prints = [plain.signed(rng.getrandbits(20) << 44 | low) for low, size in sizes.items() for _ in range(size)]
+    assert_groups_as_all_pairs_give(spark, prints, 3)
+    assert len(comparisons) > 1
+
+
+def test_crowds_that_no_cut_scatters_are_compared_whole(spark, monkeypatch, comparisons):
+    monkeypatch.setattr(simhash, "CROWD_TILES", 0)
+    assert_groups_as_all_pairs_give(spark, drifting_fingerprints(), 3)
+    assert len(comparisons) == 2 and comparisons[0] == 0
+
+
+def test_a_segment_that_a_third_of_all_rows_share_costs_few_comparisons(spark, comparisons):
+    bits = F.xxhash64("id")
+    fingerprint = F.when(F.col("id") % 3 == 0, F.shiftleft(bits, 32)).otherwise(bits).alias("fingerprint")
+    given = spark.range(60_000).select(F.col("id").alias("doc_id"), F.lit(0).alias("text_hash"), fingerprint)
+    assert group_fingerprints(given).count() == 60_000
+    assert sum(comparisons) < 20_000**2 / 200
 
 
 def test_components_of_a_chain_and_a_hub_over_many_blocks(spark, monkeypatch):

@@ -5,10 +5,15 @@ most one bit. Such segments are equal, or have an equal *variant*: the segment w
 
 Variants are made of distinct segment values, not of documents. So a variant is shared by at most two rows,
 however many copies and near copies there are, and the join on variants has no hot key.
+
+A *crowd* is a segment value that thousands of distinct fingerprints share. Comparing those would take quadratic
+time. But any way to cut the bits finds every link, so the members of crowds are searched again under another cut,
+which scatters them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,11 +24,15 @@ from pyspark.sql import functions as F
 from wardlens.llm.batches import by_bytes, with_columns
 from wardlens.llm.components import EDGE_SCHEMA, connected_components, spanning_edges
 from wardlens.llm.corpus import IDENTITY, IDENTITY_SCHEMA, bytes_of
-from wardlens.llm.storage import Store, scratch, store
+from wardlens.llm.storage import Store, for_join, scratch, store
 from wardlens.llm.tiles import pack_tiles, tile_pairs
 from wardlens.llm.words import shingle_hashes
 
 BITS = 64
+# A segment value with more tiles of fingerprints than this is a crowd.
+CROWD_TILES = 8
+# Up to this many comparisons, two tiles are cheaper to screen in Spark than to hand to NumPy.
+SCREENED_PAIRS = 1024
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -78,12 +87,41 @@ def group_fingerprints(rows: DataFrame, max_distance: int = 3) -> DataFrame:
     )
 
 
-def _links(nodes: DataFrame, max_distance: int, keep: Store) -> DataFrame:
-    """Edges that connect just what the links between the distinct fingerprints connect."""
-    segments = [bits.tolist() for bits in np.array_split(np.int64(1) << np.arange(BITS), max_distance // 2 + 1)]
+def _links(nodes: DataFrame, max_distance: int, keep: Store, cut: int = 0, work_before: float = math.inf) -> DataFrame:
+    """Edges that connect just what the links between the distinct fingerprints connect.
+
+    Candidates inside a crowd or between two are left to the next ``cut``. Once a cut has failed to halve the work
+    that crowds need, as with distances so large that segments have few bits, they are compared like other groups.
+    """
+    segments = _cut_bits(max_distance // 2 + 1, cut)
     values = [_segment(F.lit(i), F.col("node").bitwiseAND(sum(bits))) for i, bits in enumerate(segments)]
     tiles = pack_tiles(nodes.select(F.explode(F.array(*values)).alias("group"), F.col("node").alias("member")), keep)
+    neighbours = _neighbours(tiles, segments)
+    crowds = tiles.where(F.col("tile") >= CROWD_TILES).groupBy("group").agg((F.max("tile") + 1).alias("n_tiles"))
+    work = crowds.agg(F.sum(F.pow("n_tiles", 2))).first()[0]
+    if not work or 2 * work > work_before:
+        return _verified(tile_pairs(tiles, neighbours, keep), max_distance)
+
+    crowds = for_join(keep(crowds))
+    not_between_crowds = (
+        neighbours.join(crowds, "group", "left")
+        .join(crowds.toDF("other_group", "n_other_tiles"), "other_group", "left")
+        .where(F.col("n_tiles").isNull() | F.col("n_other_tiles").isNull())
+        .select(neighbours.columns)
+    )
+    pairs = tile_pairs(tiles, not_between_crowds, keep, within=tiles.join(crowds, "group", "left_anti"))
+    crowded = keep(tiles.join(crowds, "group", "left_semi").select(F.explode("members").alias("node")).distinct())
+    return _verified(pairs, max_distance).union(_links(crowded, max_distance, keep, cut + 1, work))
+
+
+def _cut_bits(n_segments: int, cut: int) -> list[list[int]]:
+    """The bits of each segment: consecutive ones in cut 0, and in each later cut another seeded draw."""
+    places = np.random.default_rng(cut).permutation(BITS) if cut else np.arange(BITS)
+    return [bits.tolist() for bits in np.array_split(np.int64(1) << places, n_segments)]
+
 
+def _neighbours(tiles: DataFrame, segments: list[list[int]]) -> DataFrame:
+    """Each ``group`` and ``other_group`` whose segment values share a variant, and so differ in one bit."""
     wildcards = F.array(*(F.array(*(F.lit(bit).cast("long") for bit in bits)) for bits in segments))
     variants = (
         tiles.select("group")
@@ -93,11 +131,10 @@ def _links(nodes: DataFrame, max_distance: int, keep: Store) -> DataFrame:
     )
     with_bit = variants.where("variant = value").select("wildcard", "variant")
     without_bit = variants.where("variant != value").select("segment", "wildcard", "variant")
-    neighbours = without_bit.join(with_bit, ["wildcard", "variant"]).select(
+    return without_bit.join(with_bit, ["wildcard", "variant"]).select(
         _segment(F.col("segment"), F.col("variant").bitwiseXOR(F.col("wildcard"))).alias("group"),
         _segment(F.col("segment"), F.col("variant")).alias("other_group"),
     )
-    return _verified(tile_pairs(tiles, neighbours, keep), max_distance)
 
 
 def _verified(pairs: DataFrame, max_distance: int) -> DataFrame:
@@ -116,7 +153,8 @@ def _verified(pairs: DataFrame, max_distance: int) -> DataFrame:
         for batch in batches:
             yield pa.concat_batches(list(map(forest, *(side.to_numpy(zero_copy_only=False) for side in batch))))
 
-    return pairs.where(F.exists("members", links_to)).mapInArrow(forests, EDGE_SCHEMA)
+    is_large = F.size("members") * F.size(F.coalesce("others", "members")) > SCREENED_PAIRS
+    return pairs.where(is_large | F.exists("members", links_to)).mapInArrow(forests, EDGE_SCHEMA)
 
 
 def _segment(number: Column, value: Column) -> Column:
