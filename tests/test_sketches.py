@@ -7,6 +7,7 @@ import pytest
 
 from tests import brute_force
 from tests.support import query, rows, to_pandas
+from wardlens.operators import partitioning
 from wardlens.plans.bedside import readings
 from wardlens.plans.notes import profiles
 
@@ -17,6 +18,15 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=[False, True], ids=["as_read", "in_lanes"])
+def lanes(request, monkeypatch):
+    """The readings as they are read, then dealt to more tasks than one merge takes."""
+    if request.param:
+        read_table = readings.read_table
+        monkeypatch.setattr(partitioning, "SKETCHES_PER_MERGE", 3)
+        monkeypatch.setattr(readings, "read_table", lambda *table: read_table(*table).repartition(7))
+
+
 def tokens_by_category(folder):
     stop, notes = brute_force.stop_words(folder), {}
     for category, text in query(folder, "SELECT category, text FROM noteevents").itertuples(index=False):
@@ -24,7 +34,7 @@ def tokens_by_category(folder):
     return notes
 
 
-def test_item_profile(spark, folder):
+def test_item_profile(spark, folder, lanes):
     found = to_pandas(readings.approx_item_profile(spark, folder), "itemid")
     items = query(folder, "FROM chartevents WHERE itemid IS NOT NULL AND isfinite(valuenum)").groupby("itemid")
     assert found.n_values.to_dict() == items.size().to_dict()
@@ -38,7 +48,7 @@ def test_item_profile(spark, folder):
             assert first <= last and first - slack <= share * len(values) <= last + slack
 
 
-def test_item_auc(spark, folder):
+def test_item_auc(spark, folder, lanes):
     labelled = query(
         folder,
         """SELECT itemid, valuenum, mort_icu FROM chartevents JOIN adult_icu USING (icustay_id)

@@ -14,13 +14,14 @@ from wardlens.functions.numeric import all_finite, is_finite
 from wardlens.functions.splits import is_binary
 from wardlens.operators.metrics import class_counts, evaluate
 from wardlens.operators.ordering import Ordered, group_total, position, running_sum
-from wardlens.operators.partitioning import cores, for_sketching
+from wardlens.operators.partitioning import cores, sketch_lane
 from wardlens.session import checkpoint, small_table
 from wardlens.sources.results import work_table
 
 SCORES_PER_STRETCH = 4096
 QUANTILES_PER_CLASS = 400
-QUANTILE_ACCURACY = 2000
+# Ranks in a sketch of this size are off by about 0.07% at most (99% confidence).
+QUANTILE_SKETCH_SIZE = 4096
 # A standard error below this is rounding: the two scores rank alike, and there is nothing to test.
 MIN_STD_ERROR = 1e-9
 
@@ -133,16 +134,17 @@ def sketched_auc(scored: DataFrame, group: str, label: str, score: str) -> DataF
 
     Each class is replaced by evenly spaced quantiles. That moves its distribution function by at most
     half their spacing plus the sketch's rank error, whatever the values and ties, and the AUC moves by
-    no more than the two classes' errors together.
+    no more than the two classes' errors together. The sketches are randomised, so the last digits vary.
     """
     shares = ", ".join(f"{(i + 0.5) / QUANTILES_PER_CLASS}D" for i in range(QUANTILES_PER_CLASS))
     classes = checkpoint(
-        for_sketching(scored.where(is_binary(label) & is_finite(score)))
+        scored.where(is_binary(label) & is_finite(score))
+        .select(group, label, F.col(score).cast("double"), sketch_lane())
+        .groupBy(group, label, "lane")
+        .agg(F.count("*").alias("n"), F.kll_sketch_agg_double(score, QUANTILE_SKETCH_SIZE).alias("sketch"))
         .groupBy(group, label)
-        .agg(
-            F.count("*").alias("n"),
-            F.percentile_approx(score, F.expr(f"array({shares})"), QUANTILE_ACCURACY).alias("quantiles"),
-        )
+        .agg(F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .select(group, label, "n", F.expr(f"kll_sketch_get_quantile_double(sketch, array({shares})) AS quantiles"))
     )
     sizes = classes.groupBy(group).agg(
         F.sum(F.col("n") * F.col(label)).alias("n_positive"),

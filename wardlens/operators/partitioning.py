@@ -31,8 +31,3 @@ def deal(frame: DataFrame, group: str, n_groups: int) -> DataFrame:
 def sketch_lane() -> Column:
     """A further grouping key, by which the tasks' sketches are merged in two stages rather than all in one task."""
     return (F.spark_partition_id() % SKETCHES_PER_MERGE).alias("lane")
-
-
-def for_sketching(frame: DataFrame) -> DataFrame:
-    """For sketches that Spark can only merge in one stage: bound their number, by letting each task read more."""
-    return frame.coalesce(max(cores(frame), SKETCHES_PER_MERGE))

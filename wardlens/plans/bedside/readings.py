@@ -9,14 +9,14 @@ from wardlens.functions.numeric import is_finite
 from wardlens.functions.splits import is_train
 from wardlens.operators.estimates import sketched_auc
 from wardlens.operators.ordering import Ordered, position, running_max, running_min
-from wardlens.operators.partitioning import for_sketching
+from wardlens.operators.partitioning import sketch_lane
 from wardlens.operators.series import series_stats
 from wardlens.sources.schemas import VITALS
 from wardlens.sources.tables import read_table
 
 PERCENTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
-# A percentile's rank is off by at most 1 / 10,000 of the values; distinct counts by 0.6% (one deviation).
-PERCENTILE_ACCURACY = 10_000
+# A percentile's rank is off by under 0.04% of the values (99% confidence); distinct counts by 0.6% (one deviation).
+PERCENTILE_SKETCH_SIZE = 8192
 SKETCH_BITS = 15
 
 
@@ -47,14 +47,21 @@ def approx_item_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     A wide gap between a percentile and its extreme points to wild values that would spoil min-max scaling.
     """
     readings = read_table(spark, data_dir, "chartevents").where(F.col("itemid").isNotNull() & is_finite("valuenum"))
-    percentiles = F.percentile_approx("valuenum", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
-    return for_sketching(readings).groupBy("itemid").agg(
+    lanes = readings.select("*", sketch_lane()).groupBy("itemid", "lane").agg(
         F.count("*").alias("n_values"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("subject_id", SKETCH_BITS)).alias("n_patients"),
+        F.hll_sketch_agg("subject_id", SKETCH_BITS).alias("patients"),
         F.min("valuenum").alias("min_value"),
-        *(percentiles[i].alias(name) for i, name in enumerate(PERCENTILES)),
+        F.kll_sketch_agg_double("valuenum", PERCENTILE_SKETCH_SIZE).alias("values"),
         F.max("valuenum").alias("max_value"),
     )
+    values = F.kll_merge_agg_double("values", PERCENTILE_SKETCH_SIZE)
+    return lanes.groupBy("itemid").agg(
+        F.sum("n_values").alias("n_values"),
+        F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("n_patients"),
+        F.min("min_value").alias("min_value"),
+        *(F.kll_sketch_get_quantile_double(values, F.lit(share)).alias(name) for name, share in PERCENTILES.items()),
+        F.max("max_value").alias("max_value"),
+    )
 
 
 def approx_item_auc(spark: SparkSession, data_dir: str) -> DataFrame:
