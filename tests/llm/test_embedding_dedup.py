@@ -4,10 +4,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import plain
 from tests.support import assert_same_rows, rows
-from wardlens.llm import embedding_dedup, tiles
+from wardlens.llm import embedding_dedup, tiles, vector_links
 from wardlens.llm.embedding_dedup import near_duplicate_vectors, passes_for
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -47,6 +48,28 @@ def test_crowds_larger_than_a_window_and_a_tile_are_counted_exactly(table, monke
     assert_same_rows(found, all_pairs(vectors))
 
 
+def test_a_crowd_with_a_trail_and_one_huge_vector_needs_few_comparisons(table, monkeypatch):
+    comparisons = []
+
+    def counted_pairs(*arguments):
+        pairs = tiles.tile_pairs(*arguments)
+        comparisons.append(pairs.agg(F.sum(F.size("members") * F.size(F.coalesce("others", "members")))).first()[0])
+        return pairs
+
+    monkeypatch.setattr(vector_links, "tile_pairs", counted_pairs)
+    rng, axes, turns = np.random.default_rng(2), np.eye(16), np.linspace(0.01, math.pi, 300)[:, None]
+    crowd, trail = turned(rng, np.tile(axes[0], (1000, 1)), 0.999), np.cos(turns) * axes[0] + np.sin(turns) * axes[1]
+    vectors = np.vstack([crowd, trail, trail * [1, *[-1] * 15], 1e9 * turned(rng, axes[:1], 0.96)])
+    assert_same_rows(near_duplicate_vectors(table(enumerate(vectors.tolist()), SCHEMA)), all_pairs(vectors))
+    assert sum(comparisons) < len(vectors) ** 2 / 20
+
+
+def test_a_ring_whose_mean_has_no_direction(table):
+    side = np.stack([np.full(32, 16.0), np.arange(-16.0, 16.0)], axis=1)
+    vectors = np.vstack([side, -side, side[:, ::-1] * [-1, 1], side[:, ::-1] * [1, -1]])
+    assert_same_rows(near_duplicate_vectors(table(enumerate(vectors.tolist()), SCHEMA)), all_pairs(vectors))
+
+
 def test_odd_vectors_and_ids(table):
     unusable = [None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.nan], [math.inf, 1.0]]
     given = [

@@ -1,8 +1,9 @@
 """Exact link counts inside components of similar vectors, without a row per link.
 
-Two vectors within half the linking angle of some centre link with each other for certain. So the *core* of a
-large component is only counted, and a crowd of near copies costs time in proportion to its size. The vectors
-outside the core are compared with all of their component, tile by tile.
+A large component is cut into *shells* by each vector's angle to its centre. By the triangle inequality, two vectors
+link for certain if their angles add up to less than the linking angle, and cannot link if they differ by more. Such
+pairs of shells are only counted or are skipped, and the others are compared tile by tile. So a crowd of near copies
+costs time in proportion to its size, and of the vectors around it, it meets only those at about the linking angle.
 """
 
 from __future__ import annotations
@@ -19,21 +20,36 @@ from wardlens.llm.storage import Store, for_join
 from wardlens.llm.tiles import pack_tiles, tile_pairs
 
 MIN_CROWD = 64
-# Keeps rounding from letting a vector into the core.
-_MARGIN = 1e-9
+SHELLS_PER_ANGLE = 8
+# In radians. Keeps rounding from deciding a pair of shells.
+_MARGIN = 1e-5
 
 
 def count_links(members: DataFrame, threshold: float, keep: Store) -> DataFrame:
     """For each ``node``, in ``n_others``, the ``copies`` of the other vectors under its ``root`` that it links to."""
-    members = keep(_with_core(members, threshold, keep))
-    core = members.where("in_core")
-    core_sizes = keep(core.groupBy("root").agg(F.sum("copies").alias("n_core")))
-    counted = core.join(for_join(core_sizes), "root").select("node", (F.col("n_core") - F.col("copies")).alias("n"))
+    angle = math.acos(threshold)
+    width = max(angle - 2 * _MARGIN, _MARGIN) / SHELLS_PER_ANGLE
+    reach = math.floor((angle + _MARGIN) / width) + 1
+    members = keep(_with_shell(members, width, keep))
+
+    def all_link(one: Column, other: Column) -> Column:
+        return F.coalesce((one + other + 2) * width <= angle - _MARGIN, F.lit(False))
+
+    shell, other_shell = F.col("shell"), F.col("other_shell")
+    shells = keep(members.where(shell.isNotNull()).groupBy("root", "shell").agg(F.sum("copies").alias("size")))
+    around = shells.select("root", "shell", F.explode(F.sequence(shell - reach, shell + reach)).alias("other_shell"))
+    near = around.join(shells.toDF("root", "other_shell", "size"), ["root", "other_shell"])
+
+    certain = keep(near.where(all_link(shell, other_shell)).groupBy("root", "shell").agg(F.sum("size").alias("n")))
+    itself = F.when(all_link(shell, shell), F.col("copies")).otherwise(0)
+    counted = members.join(for_join(certain), ["root", "shell"]).select("node", (F.col("n") - itself).alias("n"))
 
     member = F.struct("node", "copies", "vector").alias("member")
-    tiles = pack_tiles(members.select(_part(F.col("in_core")).alias("group"), member), keep)
-    rim_and_core = core_sizes.select(_part(F.lit(False)).alias("group"), _part(F.lit(True)).alias("other_group"))
-    pairs = tile_pairs(tiles, rim_and_core, keep, within=tiles.where(~F.col("group.in_core")))
+    tiles = pack_tiles(members.select(_part(shell).alias("group"), member), keep)
+    undecided = near.where((shell < other_shell) & ~all_link(shell, other_shell))
+    neighbours = undecided.select(_part(shell).alias("group"), _part(other_shell).alias("other_group"))
+    within = tiles.where(~all_link(F.col("group.shell"), F.col("group.shell")))
+    pairs = tile_pairs(tiles, neighbours, keep, within)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -59,29 +75,32 @@ def unit_matrix(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _with_core(members: DataFrame, threshold: float, keep: Store) -> DataFrame:
-    """Add ``in_core``. Any centre gives the right counts; the mean gives a large core."""
+def _with_shell(members: DataFrame, width: float, keep: Store) -> DataFrame:
+    """Add ``shell``, the angle to the centre in whole ``width``s; null in a component that is small or has no centre.
+
+    Any centre gives the right counts. The mean lies inside a crowd, once scaling keeps long vectors from swaying it.
+    """
+    scale = F.greatest(F.array_max("vector"), -F.array_min("vector"))
     crowds = keep(members.groupBy("root").count().where(F.col("count") >= MIN_CROWD).select("root"))
     centres = keep(
         members.join(for_join(crowds), "root", "left_semi")
-        .select("root", F.posexplode("vector").alias("axis", "value"))
+        .withColumn("scale", scale)
+        .select("root", "scale", F.posexplode("vector").alias("axis", "value"))
         .groupBy("root", "axis")
-        .agg(F.avg("value").alias("value"))
+        .agg(F.avg(F.col("value") / F.col("scale")).alias("value"))
         .groupBy("root")
         .agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("centre"))
     )
-    half_angle = math.sqrt((1 + threshold) / 2) + _MARGIN
 
-    @F.arrow_udf("boolean")
-    def is_close(vectors: pa.Array, centres: pa.Array) -> pa.Array:
-        close, has_centre = np.zeros(len(vectors), bool), centres.is_valid().to_numpy(zero_copy_only=False)
+    @F.arrow_udf("long")
+    def shell_of(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        cosines, has_centre = np.full(len(vectors), np.nan), centres.is_valid().to_numpy(zero_copy_only=False)
         for rows in by_length(vectors):
             if len(rows := rows[has_centre[rows]]):
-                cosines = (unit_matrix(vectors.take(rows)) * unit_matrix(centres.take(rows))).sum(axis=1)
-                close[rows] = cosines >= half_angle
-        return pa.array(close)
+                cosines[rows] = (unit_matrix(vectors.take(rows)) * unit_matrix(centres.take(rows))).sum(axis=1)
+        return pa.array(np.floor(np.arccos(cosines.clip(-1, 1)) / width), mask=np.isnan(cosines)).cast(pa.int64())
 
-    return members.join(centres, "root", "left").select(*members.columns, is_close("vector", "centre").alias("in_core"))
+    return members.join(centres, "root", "left").select(*members.columns, shell_of("vector", "centre").alias("shell"))
 
 
 def _tile_counts(tile: pa.StructArray, other: pa.StructArray | None, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -96,5 +115,5 @@ def _tile_counts(tile: pa.StructArray, other: pa.StructArray | None, threshold:
     return nodes, np.concatenate([links @ copies[len(tile) :], copies[: len(tile)] @ links])
 
 
-def _part(in_core: Column) -> Column:
-    return F.struct("root", in_core.alias("in_core"))
+def _part(shell: Column) -> Column:
+    return F.struct("root", shell.alias("shell"))
