@@ -37,6 +37,17 @@ def test_pairs_just_above_the_threshold_link_and_none_just_below(table):
     assert sum(row[1] for row in found) >= 0.99 * sum(true[1] for true in expected) == 990
 
 
+def test_links_are_found_in_a_cone_of_vectors_that_are_alike_without_linking(table, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_MEMBERS", 100)
+    rng = np.random.default_rng(3)
+    cone = turned(rng, np.tile(rng.normal(size=64), (700, 1)), 0.94)
+    vectors = np.vstack([cone, turned(rng, cone[:200], 0.950001), rng.normal(size=(1200, 64))])
+    found = rows(near_duplicate_vectors(table(enumerate(vectors.tolist()), SCHEMA), window=4))
+    expected = all_pairs(vectors)
+    assert all(row[1] <= true[1] for row, true in zip(found, expected, strict=True))
+    assert sum(row[1] for row in found) >= 0.99 * sum(true[1] for true in expected) >= 396
+
+
 def test_crowds_larger_than_a_window_and_a_tile_are_counted_exactly(table, monkeypatch):
     monkeypatch.setattr(tiles, "TILE_MEMBERS", 40)
     monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 50)

@@ -6,11 +6,16 @@ of all passes are united into components.
 
 A crowd of near copies outgrows any window. It still becomes one component, in which ``vector_links`` then
 counts every link.
+
+Vectors that are alike without linking outgrow a window too, and push the two ends of a link apart. So a *run*, the
+vectors that share a prefix in a pass, is compared whole if no window spans it. The chance of finding a link thus has
+a lower bound that depends only on its own angle, however the other vectors lie.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -20,6 +25,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.components import EDGE_SCHEMA, connected_components, spanning_edges
 from wardlens.llm.storage import Store, for_join, scratch, store
+from wardlens.llm.tiles import pack_tiles, tile_pairs
 from wardlens.llm.vector_links import by_length, count_links, unit_matrix
 from wardlens.operators.ordering import Ordered, position
 from wardlens.operators.partitioning import shuffle_width
@@ -55,10 +61,18 @@ def near_duplicate_vectors(
             .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        seeds = [(seed, number) for number in range(passes or passes_for(vectors.count(), threshold, window))]
+        n_vectors = vectors.count()
+        seeds = [(seed, number) for number in range(passes or passes_for(n_vectors, threshold, window))]
         jobs = (seeds[start : start + PASSES_PER_JOB] for start in range(0, len(seeds), PASSES_PER_JOB))
-        edges = [keep(_window_edges(_sorted(vectors, job, keep), vectors, threshold, window)) for job in jobs]
+        hashes = [keep(_hashed(vectors, job)) for job in jobs]
+        edges = [keep(_window_edges(_sorted(hashed), vectors, threshold, window)) for hashed in hashes]
         components = connected_components(reduce(DataFrame.union, edges), vectors)
+        for hashed in hashes:
+            runs = _runs(hashed, components, math.floor(_prefix_bits(n_vectors, window)))
+            if (overfull := keep(_overfull(runs, window))).isEmpty():
+                continue
+            if not (missed := keep(_run_edges(runs, overfull, vectors, threshold, keep))).isEmpty():
+                components = connected_components(missed.union(components.select("root", "node")), vectors)
 
         members = keep(vectors.drop("first").join(for_join(components), "node"))
         names = components.select("node", F.col("first").alias("component_id"))
@@ -81,24 +95,28 @@ def near_duplicate_vectors(
 
 
 def passes_for(n_vectors: int, threshold: float, window: int, recall: float = 0.999) -> int:
-    """How many passes find a pair at the very threshold with probability ``recall``, among evenly spread vectors.
+    """How many passes find a pair at the very threshold with probability ``recall`` or more.
 
-    A pass finds the pair if both share a prefix so long that the vectors with it fill half a window. Embeddings
-    that crowd into a narrow cone need more passes.
+    A pass is sure to connect the pair if both lie in one run, whether a window spans that or it is compared whole.
     """
     if n_vectors <= window + 1 or threshold == 1:
         return 1
-    found = (1 - math.acos(threshold) / math.pi) ** math.log2(2 * n_vectors / window)
+    found = (1 - math.acos(threshold) / math.pi) ** _prefix_bits(n_vectors, window)
     return math.ceil(math.log1p(-recall) / math.log1p(-found))
 
 
+def _prefix_bits(n_vectors: int, window: int) -> float:
+    """The length of prefix, at least 1, at which a run of evenly spread vectors fills half a window."""
+    return math.log2(2 * max(n_vectors, window) / window)
+
+
 def _has_direction(vector: Column) -> Column:
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     return F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
 
 
-def _sorted(vectors: DataFrame, seeds: list[tuple[int, int]], keep: Store) -> DataFrame:
-    """Each ``node``'s ``position``, from 1, in each ``pass`` over the vectors of its ``length``."""
+def _hashed(vectors: DataFrame, seeds: list[tuple[int, int]]) -> DataFrame:
+    """Each ``node``'s ``hash`` in each ``pass``, with its vector's ``length`` and a ``tie`` breaker."""
 
     @F.arrow_udf("array<long>")
     def project(column: pa.Array) -> pa.Array:
@@ -110,7 +128,11 @@ def _sorted(vectors: DataFrame, seeds: list[tuple[int, int]], keep: Store) -> Da
         return pa.ListArray.from_arrays(np.arange(0, hashes.size + 1, len(seeds)), hashes.ravel())
 
     described = F.size("vector").alias("length"), F.xxhash64("vector").alias("tie"), "node"
-    hashed = keep(vectors.select(*described, F.posexplode(project("vector")).alias("pass", "hash")))
+    return vectors.select(*described, F.posexplode(project("vector")).alias("pass", "hash"))
+
+
+def _sorted(hashed: DataFrame) -> DataFrame:
+    """Each ``node``'s ``position``, from 1, in each ``pass`` over the vectors of its ``length``."""
     return Ordered.of(hashed, ["pass", "length"], ["hash", "tie", "node"]).add(position=position()).rows()
 
 
@@ -132,3 +154,52 @@ def _window_edges(ordered: DataFrame, vectors: DataFrame, threshold: float, wind
         .groupBy("pass", "length", "block")
         .applyInArrow(compare, EDGE_SCHEMA)
     )
+
+
+def _runs(hashed: DataFrame, components: DataFrame, bits: int) -> DataFrame:
+    """Each ``node``'s ``run`` in each pass, and the ``root`` of its component so far, which may be itself."""
+    run = F.struct("pass", "length", F.shiftrightunsigned("hash", HASH_BITS - bits).alias("prefix"))
+    rooted = hashed.join(for_join(components), "node", "left")
+    return rooted.select(run.alias("run"), "node", F.coalesce("root", "node").alias("root"))
+
+
+def _overfull(runs: DataFrame, window: int) -> DataFrame:
+    """Each ``run`` of several components that no window spans, with the root of the ``largest`` in it."""
+    return (
+        runs.groupBy("run", "root")
+        .count()
+        .groupBy("run")
+        .agg(F.sum("count").alias("size"), F.max(F.struct("count", "root")).alias("largest"))
+        .where((F.col("size") > window + 1) & (F.col("size") > F.col("largest.count")))
+        .select("run", F.col("largest.root").alias("largest"))
+    )
+
+
+def _run_edges(runs: DataFrame, overfull: DataFrame, vectors: DataFrame, threshold: float, keep: Store) -> DataFrame:
+    """Edges between the roots of components that link inside an ``overfull`` run.
+
+    A run's largest component is not compared with itself, so a crowd of near copies meets only the vectors around it.
+    """
+
+    def part(is_largest: Column) -> Column:
+        return F.struct("run", is_largest.alias("is_largest"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (_tile_edges(one.values, other.values, threshold) for one, other in zip(*batch.columns))
+
+    members = runs.join(for_join(overfull), "run").join(vectors.select("node", "vector"), "node")
+    group, member = part(F.col("root") == F.col("largest")), F.struct("root", "vector")
+    tiles = pack_tiles(members.select(group.alias("group"), member.alias("member")), keep)
+    neighbours = overfull.select(part(F.lit(False)).alias("group"), part(F.lit(True)).alias("other_group"))
+    pairs = tile_pairs(tiles, neighbours, keep, tiles.where(~F.col("group.is_largest")))
+    return pairs.mapInArrow(compare, EDGE_SCHEMA)
+
+
+def _tile_edges(tile: pa.StructArray, other: pa.StructArray | None, threshold: float) -> pa.RecordBatch:
+    """The fewest edges that connect the roots linking into the other tile, or without one into their own."""
+    other = tile if other is None else other
+    roots, other_roots = tile.field("root").to_numpy(), other.field("root").to_numpy()
+    links = unit_matrix(tile.field("vector")) @ unit_matrix(other.field("vector")).T >= threshold
+    left, right = np.nonzero(links & (roots[:, None] != other_roots))
+    return spanning_edges(roots[left], other_roots[right])
