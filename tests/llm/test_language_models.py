@@ -87,6 +87,15 @@ def test_toxicity_is_learned_despite_copies_and_odd_labels(spark, table, odd_row
     assert score_toxicity(table([]), learned).collect() == []
 
 
+def test_documents_that_only_share_a_passage_are_all_learned_and_copies_once(spark, table, word_tokenizer):
+    # All texts are made up for the test. The toxic ones share a passage, at a similarity of about 0.5.
+    toxic = [f"{prose(0, 120)} {rude(i)}" for i in range(1, 41)] * 2
+    ordinary = [f"{prose(50, 120)} {i}" for i in range(20)]
+    labels = [(i, int(i < len(toxic))) for i in range(len(toxic + ordinary))]
+    learned = fit_toxicity(table(enumerate(toxic + ordinary)), small_table(spark, labels, LABELS), word_tokenizer)
+    assert math.exp(learned.prior_log_odds) == pytest.approx((40 + 1) / (1 + 1))
+
+
 @pytest.mark.parametrize("labels, prior", [([], 1 / 2), ([(4, 0), (5, 0)], 1 / 4), ([(4, 1)], 2 / 3)])
 def test_without_both_classes_every_score_is_the_prior(spark, table, odd_rows, word_tokenizer, labels, prior):
     learned = fit_toxicity(table(odd_rows), small_table(spark, labels, LABELS), word_tokenizer)

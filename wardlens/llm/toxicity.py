@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardlens.llm.batches import by_bytes, with_columns
-from wardlens.llm.corpus import IDENTITY, IDENTITY_SCHEMA, bytes_of
+from wardlens.llm.corpus import IDENTITY_SCHEMA, bytes_of
 from wardlens.llm.kneser_ney import NgramModels, estimate
 from wardlens.llm.ngram_scoring import log_likelihoods
 from wardlens.llm.ngrams import SHARED, Ngrams, count_ngrams, seen
@@ -27,7 +27,9 @@ from wardlens.llm.storage import Store, for_join, scratch
 from wardlens.llm.words import shingle_hashes
 
 CLASSES = ("toxic", "ordinary")
-# Near copies among the training documents are recognised by this many pairs of min-hashes of word shingles.
+# Training documents are near copies from this Jaccard similarity of their word shingles on.
+NEAR_COPY_SIMILARITY = 0.8
+# Candidates for that are found by this many pairs of min-hashes of the shingles.
 _BANDS, _SHINGLE_WORDS = 3, 5
 
 
@@ -60,7 +62,7 @@ def fit_toxicity(
         usable = labels.where(F.col("toxic").cast("int").isin(0, 1))
         labels = keep(usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")))
         labelled = keep(documents.select("doc_id", "text").join(for_join(labels), "doc_id"))
-        originals = keep(_originals(labelled))
+        originals = keep(_originals(labelled, keep))
         n_documents, n_toxic = originals.select(F.count("*"), F.count_if("toxic")).first()
 
         training = labelled.join(for_join(originals), ["doc_id", "toxic"]).withColumn("ordinary", ~F.col("toxic"))
@@ -94,8 +96,11 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     )
 
 
-def _originals(labelled: DataFrame) -> DataFrame:
-    """``doc_id`` and ``toxic`` of the documents that come first, by text hash, under all of their signatures."""
+def _originals(labelled: DataFrame, keep: Store) -> DataFrame:
+    """``doc_id`` and ``toxic`` of the documents that are no copy or verified near copy of another in their class.
+
+    Of equal texts the smallest id stays. Each text is compared with the first, by text hash, under each signature.
+    """
     permutations = np.random.default_rng(0).integers(1 << 63, size=(2 * _BANDS, 1), dtype=np.uint64) * 2 + 1
 
     def signatures(text: bytes) -> np.ndarray:
@@ -108,17 +113,48 @@ def _originals(labelled: DataFrame) -> DataFrame:
         for batch in by_bytes(batches):
             yield with_columns(batch, signatures=list(map(signatures, batch["text"].to_pylist())))
 
-    return (
+    signed = keep(
         bytes_of(labelled, "toxic")
         .mapInArrow(sign, f"{IDENTITY_SCHEMA}, toxic boolean, signatures array<long>")
-        .select(*IDENTITY, "toxic", F.posexplode("signatures").alias("band", "signature"))
-        .groupBy("toxic", "band", "signature")
-        .agg(F.min(F.struct("text_hash", "doc_id"))["doc_id"].alias("doc_id"))
-        .groupBy("doc_id", "toxic")
-        .count()
-        .where(F.col("count") >= _BANDS)
-        .drop("count")
+        .groupBy("toxic", "text_hash", "signatures")
+        .agg(F.min("doc_id").alias("doc_id"))
     )
+    bucket = ["toxic", "band", "signature"]
+    banded = signed.select("toxic", "text_hash", F.posexplode("signatures").alias("band", "signature"))
+    firsts = keep(banded.groupBy(bucket).agg(F.min("text_hash").alias("first"), F.count("*").alias("n")).where("n > 1"))
+    later = banded.join(for_join(firsts), bucket).where(F.col("text_hash") != F.col("first"))
+    candidates = keep(later.select("toxic", "text_hash", "first").distinct())
+    copies = keep(_near_copies(candidates, labelled, keep))
+    return signed.join(for_join(copies), ["toxic", "text_hash"], "left_anti").select("doc_id", "toxic").distinct()
+
+
+def _near_copies(candidates: DataFrame, labelled: DataFrame, keep: Store) -> DataFrame:
+    """``toxic`` and ``text_hash`` of the ``candidates`` that are near copies of the text whose hash is ``first``."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_similarity(one.as_py(), other.as_py()) for one, other in zip(batch["text"], batch["first_text"])]
+            yield batch.select(["toxic", "text_hash"]).filter(np.array(found) >= NEAR_COPY_SIMILARITY)
+
+    wanted = keep(candidates.select(F.explode(F.array("text_hash", "first")).alias("text_hash")).distinct())
+    texts = keep(bytes_of(labelled).join(for_join(wanted), "text_hash").select("text_hash", "text").distinct())
+    return (
+        candidates.join(texts, "text_hash")
+        .join(texts.toDF("first", "first_text"), "first")
+        .mapInArrow(verify, "toxic boolean, text_hash long")
+    )
+
+
+def _similarity(one: bytes, other: bytes) -> float:
+    """The Jaccard similarity of two whole texts' word shingles; 1 if neither has a word."""
+
+    def shingles(text: bytes) -> np.ndarray:
+        return np.unique(np.concatenate([np.zeros(0, np.uint64), *shingle_hashes(text, _SHINGLE_WORDS)]))
+
+    own, others = shingles(one), shingles(other)
+    n_shared = len(np.intersect1d(own, others, assume_unique=True))
+    n_either = len(own) + len(others) - n_shared
+    return n_shared / n_either if n_either else 1.0
 
 
 def _totals(counts: Sequence[DataFrame]) -> list[Row]:
