@@ -63,6 +63,19 @@ def test_there_is_an_update_per_chunk_at_every_size_in_few_jobs(n_chunks):
     assert n_chunks <= n_updates <= 1.1 * n_chunks and len(sizes) <= 2 + 2 * np.log2(n_chunks)
 
 
+@pytest.mark.parametrize("lane_tokens", [100, 2500])
+def test_lanes_that_cannot_hold_their_chunks_lose_no_update_and_no_document(planted, monkeypatch, lane_tokens):
+    started = planted.fit([3], passes=3)
+    monkeypatch.setattr(topic_training, "DOCUMENTS_PER_UPDATE", 34)
+    later = Corpus.of(planted.documents.select("id", "tokens"), "id", seed=100, n_earlier=1000)
+    at_once = later.teach(started).topics
+    monkeypatch.setattr(topic_training, "LANE_TOKENS", lane_tokens)
+    in_legs = later.teach(started)
+    assert in_legs.topics.updates == at_once.updates == started.topics.updates + 3
+    assert in_legs.topics.totals.sum() == pytest.approx(at_once.totals.sum(), rel=1e-5)
+    assert in_legs.terms.count() == 36
+
+
 def test_planted_topics_are_recovered(spark, planted):
     model = planted.fit([6], passes=3)
     shares = to_pandas(model.mixtures(planted.documents, "id"), "id").mixture

@@ -8,7 +8,8 @@ exactly once, and later documents can bring new words.
 At every size there is one update per *chunk* of about 2,000 documents. A Spark job works through a *wave* of
 chunks: they are dealt into *lanes*, each lane makes its updates one after the other on its own copy of the
 model, and the copies are then averaged. A wave is half as large as all before it, so lanes meet often while the
-topics still form, and the number of jobs grows with the logarithm of the corpus.
+topics still form, and the number of waves grows with the logarithm of the corpus. Where a lane cannot hold all its
+chunks at once, the wave is run in several *legs*, a job each, so that long documents cost no updates.
 """
 
 from __future__ import annotations
@@ -21,13 +22,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.arrays import from_matrix, to_matrix
 from wardlens.models.topic_inference import Bags, infer, prior_evidence
 from wardlens.models.topics import TERMS_SCHEMA, TopicModel, Topics, block_count
 from wardlens.session import checkpoint
+from wardlens.sources.files import temporary_folder
 from wardlens.sources.results import work_table
 
 DOCUMENTS_PER_UPDATE = 2000
@@ -93,12 +95,17 @@ class Wave:
     def plan(cls, earlier_updates: int, n_chunks: int, n_documents: int, n_tokens: int, corpus_size: int) -> Wave:
         """About as many lanes as updates in each. A batch far smaller than a chunk moves the model that much less."""
         load = n_documents + n_tokens
-        depth = min(math.ceil(math.sqrt(n_chunks)), LANE_TOKENS * n_chunks // load, earlier_updates) or 1
+        depth = min(math.ceil(math.sqrt(n_chunks)), earlier_updates) or 1
         n_lanes = math.ceil(n_chunks / depth)
         weight = min(1.0, 2 * n_documents / min(DOCUMENTS_PER_UPDATE, corpus_size)) if earlier_updates else 1.0
         rates = tuple(weight * (1 + earlier_updates + step) ** -LEARNING_DECAY for step in range(depth))
         return cls(n_lanes, rates, corpus_size * n_lanes * depth / n_documents, load)
 
+    @property
+    def leg_depth(self) -> int:
+        """How many updates' chunks a lane can hold at once."""
+        return max(1, LANE_TOKENS * self.n_lanes * len(self.rates) // self.load)
+
 
 def wave_starts(n_chunks: int, n_earlier: int = 0) -> list[int]:
     """The first chunk of each wave."""
@@ -109,8 +116,28 @@ def wave_starts(n_chunks: int, n_earlier: int = 0) -> list[int]:
 
 
 def _run_wave(model: TopicModel, documents: DataFrame, key: str, wave: Wave) -> TopicModel:
+    spark, depth, leg_depth = documents.sparkSession, len(wave.rates), wave.leg_depth
+    step = F.pmod(F.xxhash64(key, F.lit(depth)), depth)
+    if depth <= leg_depth:
+        return _run_leg(model, documents, key, step, wave)
+    dealt = documents.select(key, "tokens", "n_tokens", F.floor(step / leg_depth).alias("leg"))
+    with temporary_folder(spark) as folder:
+        # With a folder per leg, each job reads only its own documents.
+        dealt.write.parquet(f"{folder}/legs", partitionBy="leg")
+        dealt = spark.read.schema(dealt.schema).parquet(f"{folder}/legs")
+        legs = sorted(dealt.groupBy("leg").agg(F.count("*"), F.sum("n_tokens")).collect())
+        for number, n_documents, n_tokens in legs:
+            if n_tokens:
+                rates = wave.rates[number * leg_depth : (number + 1) * leg_depth]
+                leg = replace(wave, rates=rates, load=n_documents + n_tokens)
+                model = _run_leg(model, dealt.where(F.col("leg") == number), key, step % leg_depth, leg)
+    return model
+
+
+def _run_leg(model: TopicModel, documents: DataFrame, key: str, step: Column, wave: Wave) -> TopicModel:
+    """One job: each document takes part in the update numbered ``step`` of its lane, and the lanes are averaged."""
     topics, depth, width = model.topics, len(wave.rates), len(model.topics.prior)
-    documents = documents.select(key, "tokens", F.pmod(F.xxhash64(key, F.lit(depth)), depth).alias("step"))
+    documents = documents.select(key, "tokens", step.alias("step"))
     # With one update per lane, the average of the lanes is a sum over documents, which any blocks can share.
     n_blocks = wave.n_lanes if depth > 1 else block_count(documents, wave.load)
     learned = model.per_block(documents, key, n_blocks, partial(_learn, topics, wave), _ROWS_SCHEMA)
