@@ -63,6 +63,10 @@ class AppendTable:
     def __init__(self, folder: Results, schema: StructType):
         self.folder, self.schema = folder, schema
 
+    def has(self, batch: int) -> bool:
+        """Whether a batch is stored."""
+        return self.folder.has(f"batch={batch}")
+
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows unless they are there already, and return the stored copy."""
         return self.folder.store(f"batch={batch}", rows.select(self.schema.names))
