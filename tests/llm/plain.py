@@ -71,6 +71,73 @@ def overlap(text: str | None, items: list[tuple], window: int) -> tuple[int, int
     return len(words), len(hit), sorted(str(item_id) for item_id in found - {None})
 
 
+def without_repeated_lines(rows: list[tuple], min_documents: int = 2, min_length: int = 10) -> list[tuple]:
+    """For each row of id and text: its id, the text that stays, its lines and how many of them go."""
+
+    def key(line: str) -> str:
+        return line.strip(" \t\n\x0b\x0c\r").encode().lower().decode()
+
+    def stays(doc_id: int | None, line: str) -> bool:
+        ids = holders[key(line)]
+        return len(key(line)) < min_length or len(ids) < min_documents or doc_id == min(ids - {None}, default=None)
+
+    split, holders = [(doc_id, (text or "").split("\n")) for doc_id, text in rows], defaultdict(set)
+    for doc_id, lines in split:
+        for line in lines:
+            holders[key(line)].add(doc_id)
+    kept = [[line for line in lines if stays(doc_id, line)] for doc_id, lines in split]
+    return [(i, "\n".join(left), len(lines), len(lines) - len(left)) for (i, lines), left in zip(split, kept)]
+
+
+def filter_audit(documents: list[tuple], labels: list[tuple]) -> list[tuple]:
+    """The audit of rows of id, text and language, by applying the five standard filters in every order."""
+    good, toxic = ({row[0] for row in labels if row[place] == 1} - {None} for place in (1, 2))
+    lowest, parts = defaultdict(lambda: math.inf), defaultdict(list)
+    for doc_id, text, _ in documents:
+        lowest[text or ""] = min(lowest[text or ""], math.inf if doc_id is None else doc_id)
+    for doc_id, text, lang in documents:
+        words = re.findall(r"[^\x20\x09-\x0D]+", text := text or "")
+        fails = [
+            len(words) < 100,
+            100 * len(set(words)) < 80 * len(words),
+            100 * len(re.findall("[A-Z]", text)) > 10 * len(text),
+            re.search("[#$%&*|]", text),
+            lowest[text] < (math.inf if doc_id is None else doc_id),
+        ]
+        parts[lang or ""].append((doc_id, set(itertools.compress("ABCDE", fails))))
+    rows, shapley = [], Counter()
+    for (part, members), order in itertools.product(parts.items(), itertools.permutations("ABCDE")):
+        left = members
+        for step, name in enumerate(order, 1):
+            gone, left = [i for i, fails in left if name in fails], [row for row in left if name not in row[1]]
+            failing = [fails for _, fails in members if name in fails]
+            counts = len(left), len(gone), len(failing) - len(gone), failing.count({name})
+            lost = (sum(i in ids for i in gone) for ids in (good, toxic))
+            rows.append((part, "".join(order), step, *counts, *lost, name))
+            shapley[part, name] += len(gone)
+    return [(*row, shapley[row[0], name], name) for *row, name in rows]
+
+
+def are_near(a: str, b: str) -> bool:
+    """Whether two words are exactly one insertion, deletion or replacement apart."""
+    a, b = sorted((a, b), key=len)
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    return len(b) == len(a) + 1 and any(a == b[:at] + b[at + 1 :] for at in range(len(b)))
+
+
+def spelling_groups(counts: dict[str, int]) -> list[tuple]:
+    """Word, form, root, count, near words and the form's count, by comparing every word with every other."""
+    near = {word: [other for other in counts if are_near(word, other)] for word in counts}
+    best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}
+    forms = {word: form for word, form in best.items() if counts[form] >= 2 * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [(w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items()]
+
+
 class KneserNey:
     """Interpolated modified Kneser-Ney by its recursive definition."""
 

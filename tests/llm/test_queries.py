@@ -1,6 +1,7 @@
 """The corpus jobs and the pipeline on whole sample corpora."""
 
 import zlib
+from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
@@ -10,12 +11,14 @@ import pytest
 import corpus_pipeline
 from tests.llm import plain
 from tests.llm.made_up import prose
+from tests.llm.test_byte_pairs import rank_library
 from tests.llm.test_language_models import LABELS, rude
 from tests.llm.test_tokens import library
 from tests.support import assert_same_rows, rows, run_sql, stopped_at, stored_files, to_pandas
 from wardlens.llm import queries
 from wardlens.llm.__main__ import main
 from wardlens.llm.token_store import TokenStore
+from wardlens.llm.vocabularies import tokenizer_path
 from wardlens.session import small_table
 
 
@@ -73,6 +76,13 @@ def test_token_counts_and_sentence_pieces(spark, sample_dir, texts, byte_tokeniz
     assert rows(queries.sentence_pieces(spark, sample_dir)) == [(i, len(ids), ids, True) for i, ids in pieces]
 
 
+def test_byte_pair_digests(spark, sample_dir, texts):
+    whole = rank_library(Path(tokenizer_path(queries.BYTE_RANKS)).read_bytes())
+    encoded = {doc_id: np.array(whole(text), "<u4") for doc_id, text in texts.items()}
+    expected = [(i, len(v), sha256(v).hexdigest(), sha256(texts[i].encode()).hexdigest()) for i, v in encoded.items()]
+    assert_same_rows(queries.byte_pair_digests(spark, sample_dir), expected)
+
+
 def test_simhash_groups(spark, sample_dir, texts):
     prints = list(map(plain.simhash, texts.values()))
     groups = plain.smallest_ids(list(texts), plain.close_pairs(prints, 3))

@@ -22,6 +22,9 @@ JOBS = {
     "decontamination": queries.benchmark_overlap,
     "token-counts": queries.token_counts,
     "pieces": queries.sentence_pieces,
+    "filter-audit": queries.filter_interactions,
+    "byte-pairs": queries.byte_pair_digests,
+    "spelling": queries.spelling_variants,
 }
 
 
@@ -32,12 +35,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--input", required=True, help="corpus folder with Parquet tables")
     parser.add_argument("--output", required=True, help="folder for the result")
     parser.add_argument("--tokenizers", help="folder of vocabulary files; by default TOKENIZER_DIR")
+    parser.add_argument("--state", help="for filter-audit: a folder in which a later run takes up only new files")
     options = parser.parse_args(arguments)
 
     spark, job = build_session(), JOBS[options.job]
     results = Results.open(spark, options.output, job=options.job, input=options.input)
     # A store that a stopped run left unfinished is never written into again.
-    offered = {"tokenizer_dir": options.tokenizers, "output_dir": f"{results.path}/store-{uuid.uuid4().hex[:8]}"}
+    store_dir = f"{results.path}/store-{uuid.uuid4().hex[:8]}"
+    offered = {"tokenizer_dir": options.tokenizers, "output_dir": store_dir, "state_dir": options.state}
     taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
     results.table("result", lambda: job(spark, options.input, **taken)).show()
 

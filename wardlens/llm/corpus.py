@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from wardlens.session import QUERY_SETTINGS, adopt_settings
 
 IDENTITY = ("doc_id", "text_hash")
 IDENTITY_SCHEMA = "doc_id long, text_hash long"
+STREAM_BATCHES = 4
 
 # Spark's own limit is in rows, and ten thousand documents can be of any size.
 _SETTINGS = {**QUERY_SETTINGS, "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
@@ -26,6 +29,16 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
     return frame.repartition(cores(frame)) if table == "documents" and is_narrow else frame
 
 
+def stream_documents(spark: SparkSession, data_dir: str, n_batches: int = STREAM_BATCHES) -> DataFrame:
+    """A corpus folder's ``documents`` as a stream, which takes the files now there in about ``n_batches``."""
+    path = f"{data_dir}/documents.parquet"
+    stored = spark.read.parquet(path)
+    names = stored.inputFiles()
+    reader = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", math.ceil(len(names) / n_batches))
+    # A file source takes a folder or a pattern, but no single file.
+    return reader.parquet(f"{data_dir}/{{documents.parquet}}" if names[0].endswith("/documents.parquet") else path)
+
+
 def bytes_of(documents: DataFrame, *carry: str) -> DataFrame:
     """What tasks get to see: ``doc_id``, ``text_hash``, the ``carry`` columns, and ``text`` as UTF-8, never null."""
     adopt_settings(documents.sparkSession, _SETTINGS)

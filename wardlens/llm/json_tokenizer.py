@@ -53,7 +53,7 @@ class JsonEncoder(SpanEncoder):
         super().__init__(max(self._tokenizer.get_vocab().values()) + 1)
 
     def safe_boundaries(self, data: np.ndarray) -> np.ndarray:
-        return _word_boundaries(data) if self._can_cut else np.zeros(len(data), bool)
+        return word_boundaries(data) if self._can_cut else np.zeros(len(data), bool)
 
     def encode_spans(self, spans: list[str]) -> Iterator[list[int]]:
         """Normalising and splitting cost more than merging, so plain words go straight to the library's model."""
@@ -64,7 +64,7 @@ class JsonEncoder(SpanEncoder):
             yield [token.id for token in merge(span.translate(self._spellings))] if plain else next(batch).ids
 
 
-def _word_boundaries(data: np.ndarray) -> np.ndarray:
+def word_boundaries(data: np.ndarray) -> np.ndarray:
     """Where white space follows a visible character, after a lone line feed, and between a letter and a stop."""
     kinds = np.full(256, _OTHER, np.uint8)
     kinds[0x21:0x7F], kinds[0xC2:0xE0], kinds[0xE0:0xF0] = _VISIBLE, _LEADS_TWO, _LEADS_THREE
@@ -106,7 +106,7 @@ def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
 
 
 def _reaches_across(token: AddedToken) -> bool:
-    has_boundary = _word_boundaries(np.frombuffer(token.content.encode(), np.uint8)).any()
+    has_boundary = word_boundaries(np.frombuffer(token.content.encode(), np.uint8)).any()
     return has_boundary or token.lstrip or token.rstrip or token.single_word or any(map(str.isspace, token.content))
 
 

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.llm.corpus import documents_among, read_corpus_table
+from wardlens.llm.byte_pairs import encode_bytes
+from wardlens.llm.corpus import documents_among, read_corpus_table, stream_documents
 from wardlens.llm.decontamination import contamination
 from wardlens.llm.embedding_dedup import near_duplicate_vectors
+from wardlens.llm.filter_audit import audit_filters
 from wardlens.llm.line_dedup import drop_repeated_lines
 from wardlens.llm.pieces import encode_pieces
 from wardlens.llm.quality import classify_quality, fit_language_model
 from wardlens.llm.sharding import assign_shards
 from wardlens.llm.simhash import near_duplicate_groups
+from wardlens.llm.spelling import group_spellings, word_occurrences
 from wardlens.llm.token_counts import count_tokens
 from wardlens.llm.token_store import write_token_store
 from wardlens.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -26,6 +29,7 @@ TOXIC_SCORE = 0.7
 # Vocabulary files, looked for in a job's ``tokenizer_dir`` or else in TOKENIZER_DIR.
 LOWER_CASE_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
@@ -126,6 +130,30 @@ def piece_ids(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "round_trip")
 
 
+def filter_interactions(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """What the five standard filters remove from each language, at every step of all 120 orders.
+
+    With a ``state_dir``, running again reads only the files that have been added since.
+    """
+    return audit_filters(stream_documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels"), state_dir)
+
+
+def byte_pair_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of byte-level BPE tokens, with digests of its ids and of the bytes they decode to."""
+    ranks = tokenizer_path(BYTE_RANKS, tokenizer_dir)
+    return encode_bytes(_documents(spark, data_dir), ranks, ["packed_ids", "decoded"]).select(
+        "doc_id",
+        F.shiftright(F.length("packed_ids"), 2).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of the corpus with the commoner spelling that it seems to stand for."""
+    return group_spellings(word_occurrences(_documents(spark, data_dir)))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
