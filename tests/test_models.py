@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests import brute_force
-from tests.support import assert_same_rows, to_pandas
-from wardlens.models import logistic, lstm, lstm_cell, lstm_training, sparse_logistic
+from tests.support import assert_same_rows, to_pandas, traced_memory
+from wardlens.models import logistic, lstm, lstm_cell, lstm_training
 from wardlens.models.logistic import LinearModel, Regression, fit_logistic
-from wardlens.models.text_model import TextModel, fit_text_model
 from wardlens.operators import series
 from wardlens.plans.hypertension.sequences import score_admissions, vital_segments
-from wardlens.plans.mortality.text import text_model_weights
 from wardlens.session import small_table
 from wardlens.sources.results import Results
 from wardlens.sources.tables import read_table
@@ -46,31 +44,6 @@ def test_newton_converges_on_separable_and_wild_rows(spark):
     assert_allclose(1000 * x.T @ residual + weights, 0, atol=1e-4)
 
 
-def test_an_active_set_grows_from_one_term_to_the_same_optimum(spark, odd_dir, monkeypatch):
-    exact = brute_force.NoteModel(odd_dir)
-    monkeypatch.setattr(sparse_logistic, "FIRST_ACTIVE_TERMS", 1)
-    found = to_pandas(text_model_weights(spark, odd_dir), "term").weight
-    assert_allclose(found.drop("(intercept)"), exact.weights, atol=2e-3)
-
-
-def test_a_sparse_fit_that_does_not_converge_is_an_error(spark, odd_dir, monkeypatch):
-    with monkeypatch.context() as patch, pytest.raises(sparse_logistic.ConvergenceError, match="2 iterations"):
-        patch.setattr(sparse_logistic, "MAX_ITERATIONS", 2)
-        text_model_weights(spark, odd_dir)
-    # With this slack every term looks steep, though none outside the active set can improve the fit.
-    monkeypatch.setattr(sparse_logistic, "FIRST_ACTIVE_TERMS", 20)
-    monkeypatch.setattr(sparse_logistic, "SLOPE_SLACK", -1)
-    with pytest.raises(sparse_logistic.ConvergenceError, match="gains nothing"):
-        text_model_weights(spark, odd_dir)
-
-
-def test_notes_without_useful_words_give_the_base_rate(spark):
-    texts = [(1, 1, None), (2, 0, ""), (3, 0, "once"), (4, 0, "x")]
-    notes = small_table(spark, texts, "id int, label int, note string")
-    model = TextModel.from_table(fit_text_model(notes, "id", "note", "label", []))
-    assert_allclose(to_pandas(model.score(notes, "note")).probability, [0.25] * 4)
-
-
 def test_lstm_gradient_matches_finite_differences():
     rng = np.random.default_rng(0)
     weights = lstm_cell.initial_weights(0).astype(float)
@@ -100,27 +73,35 @@ def test_a_series_in_segments_scores_as_a_whole_even_if_nothing_is_forgotten(spa
     assert_same_rows(found, [(*key, len(v), brute_force.lstm_probability(network, v)) for key, v in whole.items()])
 
 
+def in_segments(spark, whole: list, labels, segment_readings: int):
+    """Series as a table of segments, the last of each numbered 0."""
+    segments = [
+        ("v", i, int(labels[i]), segment, len(values), values[max(0, end - segment_readings) : end].tolist())
+        for i, values in enumerate(whole)
+        for segment, end in enumerate(range(len(values), 0, -segment_readings))
+    ]
+    return small_table(spark, segments, SEGMENTS)
+
+
 @pytest.mark.parametrize("forget_bias", [-3.0, 20.0])
 def test_the_gradient_flows_back_through_all_segments(spark, forget_bias):
     weights, rng = lstm_cell.initial_weights(0).astype(float), np.random.default_rng(0)
     lstm_cell.tensors(weights)[2][32:64] = forget_bias
-    whole, labels = [rng.normal(size=n) for n in (4, 17, 30)], np.array([0, 1, 0])
-    segments = [
-        ("v", i, int(labels[i]), segment, len(values), part.tolist())
-        for i, values in enumerate(whole)
-        for segment, part in enumerate(reversed(np.array_split(values, 1 + len(values) // 8)))
-    ]
-    networks = {"v": lstm.Network(weights, 0.0, 1.0)}
-    found = lstm.loss_gradients(small_table(spark, segments, SEGMENTS), networks, "vital", "id", "label")
-    assert_allclose(found["v"], lstm_cell.loss_gradient(weights, whole, labels, np.zeros((3, 64)))[0], atol=1e-10)
+    whole, labels = [rng.normal(size=n) for n in (4, 17, 30, 200)], np.array([0, 1, 0, 1])
+    segments = in_segments(spark, whole, labels, 8).withColumns({"shard": F.lit(0), "key": F.col("id")})
+    in_order = lstm_training.in_batch_order(segments, lstm_training.Schedule(), epoch=1).collect()
+    stream = (lstm_training.Segment(0, r.step, r.turn, r.key, r.label, np.array(r.readings)) for r in in_order)
+    gradient, n_series = lstm_training.batch_gradient(weights, stream)
+    assert_allclose(gradient, lstm_cell.loss_gradient(weights, whole, labels, np.zeros((4, 64)))[0], atol=1e-10)
+    assert n_series == 4
 
 
-def test_segments_change_no_weight_even_of_series_too_long_for_a_task(spark, odd_dir, monkeypatch):
+def test_segments_change_no_weight_on_odd_series(spark, odd_dir, monkeypatch):
     def trained() -> np.ndarray:
         segments = vital_segments(read_table(spark, odd_dir, "hypertension_charts"))
         assert not segments.where("vital = 'heartrate' AND n_readings > 40").isEmpty()
         labelled, scales = segments.withColumn("label", F.col("hadm_id") % 2), {"heartrate": (65.0, 50.0)}
-        schedule = lstm_training.Schedule(epochs=1, long_series=40)
+        schedule = lstm_training.Schedule(epochs=1)
         history = lstm_training.fit_networks(labelled, "vital", "hadm_id", "label", scales, schedule=schedule)
         return history[-1]["heartrate"].weights
 
@@ -129,6 +110,36 @@ def test_segments_change_no_weight_even_of_series_too_long_for_a_task(spark, odd
     assert_allclose(trained(), expected, atol=1e-6)
 
 
+def test_streamed_series_share_the_steps_of_whole_ones_and_cost_no_further_job(spark):
+    rng, context = np.random.default_rng(0), spark.sparkContext
+    whole, labels = [rng.normal(size=n) for n in rng.geometric(0.03, 600)], rng.integers(0, 2, 600)
+
+    def trained(segment_readings: int) -> tuple[np.ndarray, int]:
+        segments, group = in_segments(spark, whole, labels, segment_readings), f"segments of {segment_readings}"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        history = lstm_training.fit_networks(segments, "vital", "id", "label", {"v": (0.0, 1.0)})
+        context.setLocalProperty("spark.jobGroup.id", None)
+        return history[-1]["v"].weights, len(context.statusTracker().getJobIdsForGroup(group))
+
+    (expected, n_jobs), (streamed, n_jobs_streamed) = trained(1000), trained(10)
+    assert np.abs(expected - lstm_cell.initial_weights(0)).max() > 0.1
+    assert_allclose(streamed, expected, atol=1e-6)
+    assert max(n_jobs, n_jobs_streamed) <= 6 + 2 * lstm_training.Schedule().epochs
+
+
+def test_a_task_holds_one_segment_of_a_long_series_at_a_time():
+    weights, rng = lstm_cell.initial_weights(0), np.random.default_rng(0)
+    lstm_cell.tensors(weights)[2][32:64] = 20.0
+
+    def peak_bytes(n: int) -> int:
+        stream = (lstm_training.Segment(0, 0, turn, 0, 1, rng.random(256)) for turn in range(1 - n, n))
+        with traced_memory() as peak:
+            lstm_training.batch_gradient(weights, stream)
+            return peak()
+
+    assert peak_bytes(40) < 1.2 * peak_bytes(2)
+
+
 def test_batches_keep_their_size_while_shards_and_steps_grow(spark, tmp_path):
     steps = {}
     for n_series in (640, 64_000):

@@ -1,4 +1,4 @@
-"""Stored recurrent networks, and running them over series of any length, forward and backward.
+"""Stored recurrent networks, and scoring series of any length with them.
 
 Series come as ``series_segments`` with a column that names each one's network. A series starts from the
 zero state, or from the ``state`` on its first segment if there is such a column.
@@ -6,7 +6,6 @@ zero state, or from the ``state`` on its first segment if there is such a column
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
@@ -23,7 +22,6 @@ from wardlens.functions.numeric import sigmoid
 from wardlens.models import lstm_cell
 from wardlens.operators.ordering import top_per_group
 from wardlens.operators.partitioning import cores
-from wardlens.session import checkpoint
 from wardlens.sources.results import work_table
 
 # A stored network is its weight tensors, followed by the mean and deviation that standardise its input.
@@ -32,7 +30,6 @@ STATE_SIZE = 2 * lstm_cell.UNITS
 STATE_TOLERANCE = 1e-12
 MAX_NETWORKS = 256
 
-_BACKWARD_COLUMNS = "d_weights array<double>, d_state array<double>"
 _TENSOR_NAMES = np.repeat(list(STORED_TENSORS), list(STORED_TENSORS.values()))
 _POSITIONS = np.concatenate([np.arange(size, dtype=np.int32) for size in STORED_TENSORS.values()])
 
@@ -89,38 +86,6 @@ def score_series(
     return _run(last, networks, name, keep_state).withColumn("probability", sigmoid(F.col("margin")))
 
 
-def loss_gradients(segments: DataFrame, networks: Mapping, name: str, key: str, label: str) -> dict:
-    """Per network, the gradient of the summed cross-entropy of its series. No task holds a whole series.
-
-    Each segment hands the gradient of its start state back to the one before, until the series begins or
-    that gradient has faded below rounding.
-    """
-    started = work_table(_with_start_states(segments, networks, name, key).sortWithinPartitions("segment"))
-    schema = StructType([*segments.select(name, key).schema, *StructType.fromDDL(_BACKWARD_COLUMNS)])
-
-    def run_backward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for network, rows in by_network(batches, networks, name):
-            weights, series = network.weights.astype(float), network.inputs(rows["readings"])
-            starts = to_matrix(rows["state"], STATE_SIZE)
-            if "d_state" in rows.schema.names:
-                found = lstm_cell.carried_gradient(weights, series, to_matrix(rows["d_state"], STATE_SIZE), starts)
-            else:
-                found = lstm_cell.loss_gradient(weights, series, rows[label].to_numpy(), starts)
-            on_first_row = pa.array([found[0], *[None] * (len(rows) - 1)])
-            yield pa.record_batch([rows[name], rows[key], on_first_row, from_matrix(found[1])], schema.names)
-
-    gradients, rows = {network: np.zeros(lstm_cell.N_WEIGHTS) for network in networks}, started.where("segment = 0")
-    for segment in itertools.count(1):
-        handed_back = checkpoint(rows.repartition(cores(rows), name, key).mapInArrow(run_backward, schema))
-        sums = handed_back.select(name, F.posexplode("d_weights")).groupBy(name, "pos").agg(F.sum("col").alias("total"))
-        for network, cells in sums.toArrow().to_pandas().groupby(name):
-            gradients[network][cells["pos"]] += cells["total"].to_numpy()
-        unfaded = handed_back.where(F.exists("d_state", lambda slope: F.abs(slope) > STATE_TOLERANCE))
-        rows = started.where(F.col("segment") == segment).join(unfaded.drop("d_weights"), [name, key])
-        if rows.isEmpty():
-            return gradients
-
-
 def by_network(batches: Iterable[pa.RecordBatch], networks: Mapping, name: str) -> Iterator[tuple]:
     """The rows of each batch in one part per network, each with its entry of ``networks``. Row order is kept."""
     for batch in batches:

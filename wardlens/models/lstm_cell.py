@@ -28,7 +28,7 @@ _GATE_SCALE = np.float32([0.5, 0.5, 1, 0.5])[:, None, None]
 _GATE_SHIFT = 1 - _GATE_SCALE
 _MEMORY_STEPS = (2, 200)
 _SERIES_IN_CACHE = 256
-# Backpropagation keeps about 3 kB per reading, so a batch with more readings is worked through in parts.
+# Backpropagation keeps about 6 kB per reading, so a batch with more readings is worked through in parts.
 _READINGS_ON_TAPE = 30_000
 # Keeps the fading gradient of a long series out of the subnormal range, where arithmetic is very slow.
 _TINY = 1e-20

@@ -5,8 +5,10 @@ and runs Adam over its series once, in batches of a fixed size; the shards' weig
 averaged by series count (McMahan et al., 2017). Both the number of shards and the steps of each grow with the
 square root of the data. The result depends on the data and the schedule, not on partitions or segments.
 
-Gradients flow through whole series. A shard streams through one task, which holds a window of series at a time.
-Series that are too long for that come first in their shard, and Spark computes their gradients by segment.
+Gradients flow through whole series, yet no task ever holds one. Spark sorts a shard's segments into the order in which
+its batches need them: first forward through the earlier segments of long series, of which the task keeps only the
+states at their boundaries, and then backward through all. Long and short series so share their batches and their
+Adam steps, and an epoch is one pass through the shards whatever their lengths.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +27,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.models import lstm_cell
-from wardlens.models.lstm import STATE_SIZE, Network, by_network, loss_gradients
+from wardlens.models.lstm import STATE_SIZE, STATE_TOLERANCE, Network, by_network
 from wardlens.operators.partitioning import deal
-from wardlens.operators.series import join_segments
-from wardlens.sources.results import Results, work_table
+from wardlens.sources.results import Results
 
 # N series make 2 + sqrt(N / SHARDING_SERIES) shards.
 SHARDING_SERIES = 8000
@@ -42,18 +45,25 @@ _STATE_COLUMNS = ("weight", "moment", "squared_moment", "steps")
 
 @dataclass(frozen=True)
 class Schedule:
-    """How to train. The learning rate falls linearly to zero over all epochs.
-
-    Series with more than ``long_series`` readings are never gathered in a task.
-    """
+    """How to train. The learning rate falls linearly to zero over all epochs."""
 
     epochs: int = 5
     batch_size: int = 32
     learning_rate: float = 0.01
-    long_series: int = 32_768
     seed: int = 0
 
 
+class Segment(NamedTuple):
+    """Standardised readings in the batch numbered ``step``. Segment n comes forward at turn -n, and backward at n."""
+
+    shard: int
+    step: int
+    turn: int
+    key: object
+    label: int
+    inputs: np.ndarray
+
+
 @dataclass(frozen=True)
 class Shard:
     """One shard on its way through an epoch. ``state`` has a row for each of ``_STATE_COLUMNS``."""
@@ -72,10 +82,13 @@ class Shard:
         return Network(self.state[0], *self.scale)
 
     def step(self, summed_gradient: np.ndarray, n_series: int) -> Shard:
-        """One step of Adam. Every series weighs the same, also in a batch that is not full."""
+        """One step of Adam. Every series weighs the same, also in a batch that is not full.
+
+        Training would magnify the last digits of a gradient, which depend on the segments. So those are rounded off.
+        """
         schedule, state = self.schedule, np.array(self.state, order="C")
         weights, moment, squared_moment, steps = state
-        gradient = summed_gradient / schedule.batch_size
+        gradient = summed_gradient.astype(np.float32) / schedule.batch_size
         gradient /= max(1.0, float(np.linalg.norm(gradient)) / _MAX_GRADIENT_NORM)
         steps += 1
         moment += (1 - _DECAYS[0]) * (gradient - moment)
@@ -85,21 +98,6 @@ class Shard:
         weights -= rate * (moment / filled[0]) / (np.sqrt(squared_moment / filled[1]) + _EPSILON)
         return replace(self, state=state, n_done=self.n_done + n_series)
 
-    def trained_on(self, examples: Iterable[tuple[np.ndarray, int]]) -> Shard:
-        """Step through a stream of standardised series with their labels."""
-        shard, size, examples = self, self.schedule.batch_size, iter(examples)
-        rng = np.random.default_rng([self.schedule.seed, self.epoch])
-        while window := list(itertools.islice(examples, WINDOW_BATCHES * size)):
-            series, labels = [values for values, _ in window], np.array([label for _, label in window])
-            # A batch holds series of about equal length, since the longest sets its cost.
-            by_length = np.argsort([len(values) for values in series] * rng.uniform(1, 1.5, len(series)))
-            for first in rng.permutation(range(0, len(series), size)):
-                batch = by_length[first : first + size]
-                starts = np.zeros((len(batch), STATE_SIZE), np.float32)
-                gradient, _ = lstm_cell.loss_gradient(shard.state[0], [series[i] for i in batch], labels[batch], starts)
-                shard = shard.step(gradient, len(batch))
-        return shard
-
 
 def fit_networks(
     segments: DataFrame,
@@ -121,23 +119,19 @@ def fit_networks(
     if not sizes:
         return [{} for _ in range(schedule.epochs + 1)]
     shard_number, n_shards = _shard_number(dict(sizes))
-    segments, is_long = segments.withColumn("shard", shard_number), F.col("n_readings") > schedule.long_series
-    dealt = deal(_one_row_per_series(segments, is_long), "shard", n_shards).persist()
+    dealt = deal(segments.withColumn("shard", shard_number), "shard", n_shards).persist()
 
     untrained = np.zeros((len(_STATE_COLUMNS), lstm_cell.N_WEIGHTS), np.float32)
     untrained[0] = lstm_cell.initial_weights(schedule.seed)
     history = [{network: untrained for network, _ in sizes}]
 
     def run_epoch(epoch: int) -> DataFrame:
-        shards = {i: Shard(net, scales[net], n, schedule, epoch, history[-1][net]) for i, net, n, _ in census}
-        order = [F.xxhash64("key", F.lit(schedule.seed), F.lit(epoch)), "key"]
-        if n_steps := math.ceil(max(n_long for *_, n_long in census) / schedule.batch_size):
-            shards = _train_on_long_series(segments.where(is_long), shards, order, n_steps, schedule.batch_size)
-        trained = _train_in_tasks(dealt.sortWithinPartitions("shard", *order), shards)
+        shards = {i: Shard(net, scales[net], n, schedule, epoch, history[-1][net]) for i, net, n in census}
+        trained = _train_in_tasks(in_batch_order(dealt, schedule, epoch), shards)
         return _average(trained).withColumnRenamed("network", name)
 
     try:
-        census = dealt.groupBy("shard", "network").agg(F.count("*"), F.count_if(is_long)).collect()
+        census = dealt.groupBy("shard", "network").agg(F.count_if(F.col("segment") == 0)).collect()
         for epoch in range(1, schedule.epochs + 1):
             table = run_epoch(epoch) if states is None else states.table(f"epoch_{epoch}", partial(run_epoch, epoch))
             groups = table.toArrow().to_pandas().sort_values("position").groupby(name)
@@ -152,6 +146,55 @@ def shard_count(n_series: int) -> int:
     return 2 + math.isqrt(n_series // SHARDING_SERIES)
 
 
+def in_batch_order(segments: DataFrame, schedule: Schedule, epoch: int) -> DataFrame:
+    """Add the ``step`` and ``turn`` of a ``Segment`` and sort each shard by them, all within the shard's partition.
+
+    A batch holds series of about equal length, since the longest sets its cost. Batches come in random order.
+    """
+
+    def drawn(purpose: str, column: str) -> Column:
+        return F.xxhash64(column, F.lit(f"{purpose} {schedule.seed} {epoch}"))
+
+    def number(among: list[str], order: Column, size: int) -> Column:
+        return F.floor((F.dense_rank().over(Window.partitionBy(among).orderBy(order, "key")) - 1) / size)
+
+    window = number(["shard"], drawn("order", "key"), WINDOW_BATCHES * schedule.batch_size)
+    blurred_length = F.col("n_readings") * (1 + F.pmod(drawn("blur", "key"), 1000) / 2000)
+    batch = number(["shard", "window"], blurred_length, schedule.batch_size)
+    return (
+        segments.withColumn("window", window)
+        .withColumn("step", F.col("window") * WINDOW_BATCHES + batch)
+        .withColumn("turn", F.expr("explode(array_distinct(array(-segment, segment)))"))
+        .sortWithinPartitions("shard", "window", drawn("batches", "step"), "step", "turn", "key")
+    )
+
+
+def batch_gradient(weights: np.ndarray, segments: Iterable[Segment]) -> tuple[np.ndarray, int]:
+    """The gradient of a batch's summed cross-entropy, and its number of series, from its segments in turn order.
+
+    Each segment hands the gradient of its start state back to the one before, until that has faded below rounding.
+    """
+    gradient, n_series, zero = np.zeros_like(weights), 0, np.zeros(STATE_SIZE, weights.dtype)
+    boundaries, handed_back = {}, {}
+    for turn, together in itertools.groupby(segments, attrgetter("turn")):
+        *_, keys, labels, series = zip(*together)
+        starts = np.array([boundaries.get((key, abs(turn)), zero) for key in keys])
+        if turn < 0:
+            ends = lstm_cell.final_states(weights, series, starts)
+            boundaries.update(((key, -turn - 1), end) for key, end in zip(keys, ends))
+            continue
+        if turn == 0:
+            found, d_starts = lstm_cell.loss_gradient(weights, series, np.array(labels), starts)
+            n_series = len(keys)
+        elif np.abs(d_ends := np.array([handed_back[key] for key in keys])).max() > STATE_TOLERANCE:
+            found, d_starts = lstm_cell.carried_gradient(weights, series, d_ends, starts)
+        else:
+            break
+        gradient += found
+        handed_back.update(zip(keys, d_starts))
+    return gradient, n_series
+
+
 def _shard_number(sizes: Mapping[str, int]) -> tuple[Column, int]:
     """Number the shards of all networks through, and put each series into one of its network's."""
     shard, first = F.lit(None), 0
@@ -161,39 +204,20 @@ def _shard_number(sizes: Mapping[str, int]) -> tuple[Column, int]:
     return shard.cast("int"), first
 
 
-def _one_row_per_series(segments: DataFrame, is_long: Column) -> DataFrame:
-    """A long series keeps a row without readings, so that its shard is there even if it has no other series."""
-    is_whole = F.size("readings") == F.col("n_readings")
-    unjoined = segments.where(F.when(is_long, F.col("segment") == 0).otherwise(is_whole))
-    unjoined = unjoined.withColumn("readings", F.when(is_long, F.array()).otherwise(F.col("readings")))
-    return unjoined.unionByName(join_segments(segments.where(~is_long & ~is_whole)), allowMissingColumns=True)
-
-
-def _train_on_long_series(
-    segments: DataFrame, shards: dict[int, Shard], order: list, n_steps: int, batch_size: int
-) -> dict[int, Shard]:
-    """Each step is taken by all shards at once, each from its own weights."""
-    step = F.floor((F.row_number().over(Window.partitionBy("shard").orderBy(*order)) - 1) / batch_size)
-    steps = segments.where("segment = 0").select("shard", "key", step.alias("step"))
-    by_step = work_table(segments.join(steps, ["shard", "key"]), ["step"])
-    for number in range(n_steps):
-        rows = by_step.where(F.col("step") == number)
-        sizes = dict(rows.where("segment = 0").groupBy("shard").count().collect())
-        gradients = loss_gradients(rows, {i: shards[i].network for i in sizes}, "shard", "key", "label")
-        shards = shards | {i: shards[i].step(gradients[i], n_series) for i, n_series in sizes.items()}
-    return shards
-
-
 def _train_in_tasks(in_order: DataFrame, shards: dict[int, Shard]) -> DataFrame:
     """Each shard's state at the end of the epoch, with one row per weight."""
+    places = Segment._fields[:-1]
 
-    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[Segment]:
         for shard, rows in by_network(batches, shards, "shard"):
-            yield from zip(rows["shard"].to_numpy(), shard.network.inputs(rows["readings"]), rows["label"].to_numpy())
+            columns = (rows[name].to_numpy(zero_copy_only=False).tolist() for name in places)
+            yield from map(Segment, *columns, shard.network.inputs(rows["readings"]))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, own in itertools.groupby(examples(batches), lambda example: example[0]):
-            shard = shards[number].trained_on((values, label) for _, values, label in own if len(values))
+        for number, own in itertools.groupby(segments(batches), attrgetter("shard")):
+            shard = shards[number]
+            for _, batch in itertools.groupby(own, attrgetter("step")):
+                shard = shard.step(*batch_gradient(shard.state[0].astype(float), batch))
             yield pa.record_batch({
                 "network": pa.repeat(shard.name, lstm_cell.N_WEIGHTS),
                 "position": np.arange(lstm_cell.N_WEIGHTS),
@@ -202,7 +226,7 @@ def _train_in_tasks(in_order: DataFrame, shards: dict[int, Shard]) -> DataFrame:
             })
 
     schema = "network string, position long, n_series long, " + ", ".join(f"{c} float" for c in _STATE_COLUMNS)
-    return in_order.select("shard", "readings", "label").mapInArrow(train, schema)
+    return in_order.select(*places, "readings").mapInArrow(train, schema)
 
 
 def _average(trained: DataFrame) -> DataFrame:
