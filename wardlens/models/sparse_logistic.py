@@ -1,35 +1,47 @@
-"""L1 logistic regression on unit-length document vectors over any number of terms.
+"""L1 logistic regression on unit-length document vectors, for any number of documents and terms.
 
-The objective is ``strength * summed log-loss + summed absolute weights``, with a free intercept. MLlib
-solves it, but holds every coefficient in one process. So it is only given an *active set* of terms, and
-Spark proves the others to be zero: at the optimum, a term has weight 0 exactly if the slope of
-``strength * summed log-loss`` along it is at most 1 in size.
+The objective is ``strength * summed log-loss + summed absolute weights``, with a free intercept. It is minimised by
+accelerated block coordinate descent. The documents lie in *tiles* and the terms in *groups*, both of bounded size,
+and the weights are a table. In each pass the tiles get the weights of their own terms by a join and sum their
+derivatives; each group then takes a proximal Newton step on every *block* of its terms. A word in every document
+thus costs one number per tile, and the driver sees only a few figures per pass, by which it paces the next.
+
+Most weights are 0: at the optimum, those of all terms along which the slope of ``strength * summed log-loss`` is
+below 1 in size. So each pass screens all terms by their slope, but sums curvature only for an *active set* of those
+in use and the steepest others. The set changes from pass to pass, and the weights always go on from where they are.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import partial
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from wardlens.operators.ordering import Ordered, position
+from wardlens.models import sparse_blocks
+from wardlens.models.sparse_blocks import PLACE_BITS, STATE_SCHEMA, SUMS_SCHEMA, TILE_SCHEMA, WEIGHTS_SCHEMA, Pass
+from wardlens.operators.partitioning import cores, deal
 from wardlens.operators.terms import Vocabulary
-from wardlens.session import checkpoint, small_table
-from wardlens.sources.results import Results, work_table
+from wardlens.session import small_table
+from wardlens.sources.results import Results
 
-# The active set starts with up to this many terms, and grows if the non-zero weights need more room.
-FIRST_ACTIVE_TERMS = 2_000_000
 MAX_ITERATIONS = 5000
-# The solver stops once an iteration gains about this little on the summed objective.
-OBJECTIVE_GAIN = 1e-4
-SLOPE_SLACK = 1e-4
+# The fit ends with a step from weights at which no slope is further than this from its value at the optimum.
+SLOPE_TOLERANCE = 0.01
+
+# These bound the memory of a task. None of them changes the optimum.
+TILE_ENTRIES = 2_000_000
+TILE_DOCUMENTS = 20_000
+GROUP_TERMS = 32_768
+BLOCK_TERMS = 512
+FIRST_ACTIVE_TERMS = 256
+REPORTS_PER_TASK = 32
+_ENTRIES_WORTH_A_TASK = 50_000
+# The share of the objective that may be rounding.
+_NOISE = 1e-13
 
 
 class ConvergenceError(RuntimeError):
@@ -61,92 +73,96 @@ class SparseRegression:
     n_negative: int
     strength: float = 1.0
 
-    def fit(self) -> SparseFit:
-        """The optimum. Raises ``ConvergenceError`` if the solver runs out of iterations or stops making progress."""
-        spark = self.terms.sparkSession
-        weights = small_table(spark, [], "term string, weight double")
+    def fit(self, progress: Results) -> SparseFit:
+        """The optimum. Each pass is stored in ``progress``, and a stopped fit goes on after the last one found there.
+
+        Raises ``ConvergenceError`` if the solver runs out of iterations or stops making progress.
+        """
         if not (self.n_positive and self.n_negative):
-            return SparseFit(weights, None)
+            return SparseFit(small_table(progress.spark, [], "term string, weight double"), None)
         # No entry exceeds 1, so a term's slope is below its documents in either class: rare terms stay 0.
-        imbalance = F.abs(F.col("n_positive") / self.n_positive - F.col("n_negative") / self.n_negative)
-        candidates = self.terms.where(self.strength * F.greatest("n_positive", "n_negative") > 1)
-        candidates = candidates.select("term", imbalance.alias("urgency"))
-        n_possible = n_candidates = candidates.count()
-        if n_candidates == 0:
-            return SparseFit(weights, math.log(self.n_positive / self.n_negative))
-
-        room, iterations, objective = FIRST_ACTIVE_TERMS, 0, math.inf
-        while True:
-            active, n_active = _most_urgent(candidates, room), min(n_candidates, room)
-            vectors = self._vectors(active, n_active)
-            model = self._solve(vectors)
-            iterations += model.summary.totalIterations
-            values = model.coefficients.toArray()
-            nonzero = pa.table({"index": np.flatnonzero(values), "weight": values[values != 0]})
-            weights = active.join(spark.createDataFrame(nonzero), "index").select("term", "weight")
-            if n_active < n_possible:
-                left_out = checkpoint(self._steep_terms(model, vectors).join(active, "term", "anti"))
-            if n_active == n_possible or left_out.isEmpty():
-                return SparseFit(weights, float(model.intercept), iterations)
-            if model.summary.objectiveHistory[-1] >= objective:
-                raise ConvergenceError("Terms outside the active set are still steep, but adding them gains nothing")
-            candidates = left_out.union(weights.select("term", F.lit(math.inf)))
-            n_candidates, objective = candidates.count(), model.summary.objectiveHistory[-1]
-            room = max(room, 2 * len(nonzero))
-
-    def _solve(self, vectors: DataFrame) -> LogisticRegressionModel:
-        """MLlib averages the loss where this objective sums it, hence the divisions by the row count."""
-        n_rows = self.n_positive + self.n_negative
-        model = LogisticRegression(
-            labelCol=self.label,
-            regParam=1 / (self.strength * n_rows),
-            elasticNetParam=1.0,
-            standardization=False,
-            maxIter=MAX_ITERATIONS,
-            tol=OBJECTIVE_GAIN / n_rows,
-        ).fit(vectors)
-        if model.summary.totalIterations >= MAX_ITERATIONS:
-            raise ConvergenceError(f"The solver did not converge in {MAX_ITERATIONS} iterations")
-        return model
-
-    def _vectors(self, active: DataFrame, size: int) -> DataFrame:
-        """Each document's ``length`` over all its terms, and its scaled ``features`` over the active ones.
-
-        Spark SQL has no function that builds a sparse vector, but reads one from Parquet in this layout.
-        """
-        lookup = Vocabulary(self.terms.select("term", "doc_freq", "idf").join(active, "term", "left"))
-        entries = lookup.attach(self.counts, ["idf", "index"], how="left", stored=True)
-        value = F.col("term_count") * F.col("idf")
-        values = F.collect_list(F.when(F.col("index").isNotNull(), value))
-        pairs = F.arrays_zip(F.collect_list("index").alias("index"), values.alias("value"))
-        documents = entries.groupBy(self.key, self.label).agg(
-            F.sqrt(F.sum(value * value)).alias("length"), F.sort_array(pairs).alias("features")
-        )
-        vector = F.struct(
-            F.lit(0).cast("tinyint").alias("type"),
-            F.lit(size).alias("size"),
-            F.col("features.index").alias("indices"),
-            F.transform("features.value", lambda value: value / F.col("length")).alias("values"),
-        )
-        stored = Results.open(documents.sparkSession, None)
-        stored.store("vectors", documents.withColumn("features", vector))
-        return stored.read("vectors", documents.drop("features").schema.add("features", VectorUDT()))
-
-    def _steep_terms(self, model: LogisticRegressionModel, vectors: DataFrame) -> DataFrame:
-        """Terms along which the loss falls faster than the penalty rises, with that slope as ``urgency``."""
-        pull = F.try_divide(vector_to_array("probability")[1] - F.col(self.label), "length")
-        return (
-            self.counts.join(model.transform(vectors).select(self.key, pull.alias("pull")), self.key)
-            .groupBy("term")
-            .agg(F.sum(F.col("pull") * F.col("term_count")).alias("pull"))
-            .join(self.terms, "term")
-            .select("term", (self.strength * F.abs("pull") * F.col("idf")).alias("urgency"))
-            .where(F.col("urgency") > 1 + SLOPE_SLACK)
-        )
-
-
-def _most_urgent(candidates: DataFrame, room: int) -> DataFrame:
-    """The next active set: each ``term`` with an ``index`` from 0."""
-    ranked = Ordered.of(candidates, [], [F.desc("urgency"), "term"]).add(place=position()).rows()
-    index = (F.col("place") - 1).cast("int").alias("index")
-    return work_table(ranked.where(F.col("place") <= room).select("term", index))
+        is_candidate = self.strength * F.greatest("n_positive", "n_negative") > 1
+        n_candidates, n_entries = self.terms.agg(F.count_if(is_candidate), F.sum("doc_freq")).first()
+        n_groups = max(1, math.ceil(n_candidates / GROUP_TERMS))
+        numbered = progress.store("ids", _numbered(self.terms.where(is_candidate), n_groups))
+        n_tiles = self._tile_count(n_entries or 0)
+        tiles = deal(progress.table("tiles", partial(self._tiles, numbered, n_tiles)), "tile", n_tiles).persist()
+
+        def stored_pass(number: int, weights: DataFrame, settings: Pass) -> DataFrame:
+            return progress.store(f"pass_{number}", _run_pass(tiles, n_tiles, n_groups, weights, settings))
+
+        base_rate = math.log(self.n_positive / self.n_negative)
+        start = small_table(progress.spark, [(0, 0, base_rate, base_rate)], WEIGHTS_SCHEMA)
+        try:
+            weights, iterations = _descend(stored_pass, start, Pass(self.strength, BLOCK_TERMS, FIRST_ACTIVE_TERMS))
+        finally:
+            tiles.unpersist()
+        used = numbered.join(weights.where(F.col("weight") != 0), "id").select("term", "weight")
+        return SparseFit(used, weights.where("id = 0").select("weight").first()[0], iterations)
+
+    def _tile_count(self, n_entries: int) -> int:
+        bounds = [n_entries / TILE_ENTRIES, (self.n_positive + self.n_negative) / TILE_DOCUMENTS]
+        return max(min(cores(self.terms), n_entries // _ENTRIES_WORTH_A_TASK), *map(math.ceil, bounds))
+
+    def _tiles(self, numbered: DataFrame, n_tiles: int) -> DataFrame:
+        lookup = Vocabulary(self.terms.select("term", "doc_freq", "idf").join(numbered, "term", "left"))
+        counts = self.counts.withColumns({"key": F.col(self.key), "label": F.col(self.label)}).drop("id")
+        tile, value = F.pmod(F.xxhash64("key"), n_tiles).cast("int"), F.col("term_count") * F.col("idf")
+        entries = lookup.attach(counts, ["idf", "id"], how="left", stored=True)
+        entries = entries.select(tile.alias("tile"), "key", "label", "id", value.alias("value"))
+        return deal(entries, "tile", n_tiles).groupBy("tile").applyInArrow(sparse_blocks.pack_tile, TILE_SCHEMA)
+
+
+def _numbered(terms: DataFrame, n_groups: int) -> DataFrame:
+    """Each ``term`` with its ``id``. Common terms depend on each other most, so groups are ranges of frequency."""
+    order = [F.desc("doc_freq"), "term"]
+    in_groups = terms.repartitionByRange(n_groups, *order).sortWithinPartitions(*order)
+    return in_groups.select("term", (F.monotonically_increasing_id() + 1).alias("id"))
+
+
+def _run_pass(tiles: DataFrame, n_tiles: int, n_groups: int, weights: DataFrame, settings: Pass) -> DataFrame:
+    """The tiles stay where they are; only weights and sums travel. Many reports to one group are merged in a tree."""
+    weights = weights.where(F.col("id").isNotNull()).select("id", "slot", "weight", "previous")
+    wanted = tiles.select(F.col("tile").alias("to"), F.explode("ids").alias("id")).join(weights, "id")
+    reports = tiles.groupBy("tile").cogroup(deal(wanted, "to", n_tiles).groupBy("to"))
+    reports, n_senders = reports.applyInArrow(lambda tile, own: settings.sum_tile(tile, own), SUMS_SCHEMA), n_tiles
+    while n_senders > REPORTS_PER_TASK:
+        n_senders = math.ceil(n_senders / REPORTS_PER_TASK)
+        joined = reports.withColumn("sender", F.col("sender") % n_senders).groupBy("group", "sender")
+        reports = joined.applyInArrow(sparse_blocks.merge_reports, SUMS_SCHEMA)
+    weights = weights.withColumn("group", F.shiftright("id", PLACE_BITS).cast("int"))
+    sums, own = (deal(rows, "group", n_groups).groupBy("group") for rows in (reports, weights))
+    return sums.cogroup(own).applyInArrow(lambda sums, own: settings.step_group(sums, own), STATE_SCHEMA)
+
+
+def _figures(state: DataFrame) -> Row:
+    sums = (f"sum({name}) AS {name}" for name in sparse_blocks.SUMMED_FIGURES)
+    return state.selectExpr(*sums, "sum(loss + penalty) AS objective", "max(violation) AS violation").first()
+
+
+def _descend(run_pass: Callable, weights: DataFrame, settings: Pass) -> tuple[DataFrame, int]:
+    """Run passes until the slopes are those of the optimum; the last pass's weights, and the number of passes.
+
+    Each pass measures the step before it. If the loss curved much more than the blocks expected, the damping rises,
+    and if the objective rose too, that step is taken again. A single block converges as Newton's method does. Several
+    gather momentum, which is dropped whenever a step turns back against it (O'Donoghue and Candes, 2015).
+    """
+    before, last, streak = weights, None, 0
+    for number in range(1, MAX_ITERATIONS + 1):
+        stepped = run_pass(number, weights, settings)
+        found, damping = _figures(stepped), settings.damping
+        if found.violation <= SLOPE_TOLERANCE:
+            return stepped, number
+        if last and max(last.quadratic, found.quadratic) < _NOISE**2 * found.objective:
+            raise ConvergenceError("Some slopes are still off, but moving along them gains nothing")
+        if last and last.quadratic > _NOISE * found.objective:
+            curvature = (found.loss - last.loss_ahead - last.linear) / last.quadratic
+            if curvature > damping and found.objective > last.objective:
+                weights, last, streak = before, None, 0
+                settings = replace(settings, momentum=0.0, damping=max(curvature, 1.5 * damping))
+                continue
+            damping = max(1.0, damping / 2) if found.n_blocks <= 1 else max(1.0, 0.9 * damping, curvature)
+        streak = streak + 1 if found.n_blocks > 1 and found.turned_back <= 0 else 0
+        before, weights, last = weights, stepped, found
+        settings = replace(settings, momentum=streak / (streak + 3), damping=damping)
+    raise ConvergenceError(f"The solver did not converge in {MAX_ITERATIONS} iterations")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.numeric import order_free_sum, sigmoid
@@ -15,23 +15,32 @@ from wardlens.models.logistic import INTERCEPT
 from wardlens.models.sparse_logistic import SparseRegression
 from wardlens.operators.terms import Vocabulary, term_counts, term_frequencies, with_idf
 from wardlens.session import small_table
-from wardlens.sources.results import work_table
+from wardlens.sources.results import Results
 
 
 def fit_text_model(
-    training: DataFrame, key: str, text: str, label: str, stop_words: Sequence[str], strength: float = 1.0
+    training: DataFrame,
+    key: str,
+    text: str,
+    label: str,
+    stop_words: Sequence[str],
+    strength: float = 1.0,
+    progress: Results | None = None,
 ) -> DataFrame:
     """Learn the vocabulary from all ``training`` rows and the weights from those with a 0/1 label.
 
     The text is read once. The result is the whole model as one table, to be stored and opened with
     ``TextModel.from_table``: ``doc_freq``, ``idf`` and ``weight`` per ``term``, and a row for the intercept
-    that also holds ``n_train``, ``iterations`` and the ``stop_words``.
+    that also holds ``n_train``, ``iterations`` and the ``stop_words``. The term counts and every pass of
+    the solver are stored in ``progress``, from where a stopped fit goes on.
     """
+    progress = progress or Results.open(training.sparkSession, None)
     classes = [F.count_if(F.col(label) == 1).alias("n_positive"), F.count_if(F.col(label) == 0).alias("n_negative")]
     n_documents, n_positive, n_negative = training.agg(F.count("*"), *classes).first()
-    counts = work_table(term_counts(training.select(key, label, risk_terms(text, stop_words).alias("tokens"))))
-    terms = work_table(with_idf(term_frequencies(counts, *classes), n_documents))
-    fit = SparseRegression(counts.where(is_binary(label)), terms, key, label, n_positive, n_negative, strength).fit()
+    counts = progress.store("counts", term_counts(training.select(key, label, _tokens(text, stop_words))))
+    terms = progress.store("terms", with_idf(term_frequencies(counts, *classes), n_documents))
+    regression = SparseRegression(counts.where(is_binary(label)), terms, key, label, n_positive, n_negative, strength)
+    fit = regression.fit(progress)
     summary = small_table(
         training.sparkSession,
         [(INTERCEPT, fit.intercept, n_positive + n_negative, fit.iterations, list(stop_words))],
@@ -75,9 +84,22 @@ class TextModel:
         Equal texts score exactly alike.
         """
         carried = [column for column in rows.columns if column != text]
-        documents = rows.select(*carried, risk_terms(text, self.stop_words).alias("tokens"))
+        documents = rows.select(*carried, _tokens(text, self.stop_words))
         counts = self.vocabulary.attach(term_counts(documents), ["idf", "weight"], how="left")
         entry = F.col("term_count") * F.col("idf")
         from_words = F.try_divide(order_free_sum(entry * F.col("weight")), F.sqrt(order_free_sum(entry * entry)))
         margin = F.lit(self.intercept).cast("double") + F.coalesce(from_words, F.lit(0.0))
         return counts.groupBy(carried).agg(sigmoid(margin).alias(name))
+
+    def vectors(self, rows: DataFrame, text: str) -> DataFrame:
+        """Replace ``text`` by a row per known ``term``, with its ``value`` in the unit vector and its ``weight``."""
+        carried = [column for column in rows.columns if column != text]
+        documents = rows.select(*carried, _tokens(text, self.stop_words))
+        entry = F.col("term_count") * F.col("idf")
+        value = entry / F.sqrt(F.sum(entry * entry).over(Window.partitionBy(*carried)))
+        known = self.vocabulary.attach(term_counts(documents), ["idf", "weight"])
+        return known.select(*carried, "term", value.alias("value"), "weight")
+
+
+def _tokens(text: str, stop_words: Sequence[str]) -> Column:
+    return risk_terms(text, stop_words).alias("tokens")

@@ -25,8 +25,8 @@ def read_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_note_model(notes: DataFrame, stop_words: Sequence[str], results: Results) -> TextModel:
-    """The model as stored in ``results``; it is fitted only if it is not there yet."""
-    return TextModel.from_table(results.table("model", lambda: _fit(notes, stop_words)))
+    """The model as stored in ``results``. If it is not there yet, the fit goes on from its ``training`` folder."""
+    return TextModel.from_table(results.table("model", lambda: _fit(notes, stop_words, results.folder("training"))))
 
 
 def report_note_model(notes: DataFrame, model: TextModel, results: Results) -> DataFrame:
@@ -78,8 +78,8 @@ def note_risk_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predict(notes, TextModel.from_table(work_table(note_model_table(spark, data_dir))))
 
 
-def _fit(notes: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    return fit_text_model(notes.where(is_train()), "note_id", "chartext", LABEL, stop_words, STRENGTH)
+def _fit(notes: DataFrame, stop_words: Sequence[str], progress: Results | None = None) -> DataFrame:
+    return fit_text_model(notes.where(is_train()), "note_id", "chartext", LABEL, stop_words, STRENGTH, progress)
 
 
 def _predict(notes: DataFrame, model: TextModel) -> DataFrame:
