@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import assert_same_rows
-from wardlens.models import logistic, topics
+from wardlens.models import logistic, sparse_logistic, topic_training, topics
 from wardlens.operators import joins, ordering, series, terms
 from wardlens.plans.jobs import all_jobs
 
@@ -15,6 +15,8 @@ LOWERED_LIMITS = [
     (series, "SEGMENT_READINGS", 10),
     (terms, "MAX_BROADCAST_BYTES", 500),
     (logistic, "MAX_TASKS_COLLECTED", 0),
+    (sparse_logistic, "TILE_DOCUMENTS", 30),
+    (topic_training, "LANE_TOKENS", 1),
     (topics, "MAX_BROADCAST_BYTES", 0),
     (topics, "MAX_BLOCK_TOKENS", 100),
 ]

@@ -5,21 +5,26 @@ from collections import Counter
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 
 from tests import brute_force, odd_records
-from tests.support import assert_same_rows, query, rows, stopped_at, stored_files, to_pandas
+from tests.support import assert_same_rows, query, rows, stopped_at, stored_files, to_pandas, traced_memory
+from wardlens.functions.arrays import from_matrix
 from wardlens.functions.text import topic_tokens
 from wardlens.models import topic_training
 from wardlens.models import topics as topic_models
 from wardlens.models.topic_inference import Bags, digamma, infer
+from wardlens.models.topic_lane import Lane
 from wardlens.models.topic_training import Corpus, Wave, wave_starts
-from wardlens.models.topics import TopicModel
+from wardlens.models.topics import TopicModel, Topics
 from wardlens.operators.ranking import top_terms
+from wardlens.operators.terms import each_term
 from wardlens.plans.notes.cleaning import read_documents
 from wardlens.plans.topics import mixtures, study
 from wardlens.session import small_table
+from wardlens.sources.incremental import AppendTable
 from wardlens.sources.results import Results
 from wardlens.streaming.batches import read_stream
 from wardlens.streaming.notes import update_topic_model
@@ -64,18 +69,64 @@ def test_there_is_an_update_per_chunk_at_every_size_in_few_jobs(n_chunks):
 
 
 @pytest.mark.parametrize("lane_tokens", [100, 2500])
-def test_lanes_that_cannot_hold_their_chunks_lose_no_update_and_no_document(planted, monkeypatch, lane_tokens):
+def test_lanes_that_cannot_hold_their_chunks_learn_the_same_topics(planted, monkeypatch, lane_tokens):
     started = planted.fit([3], passes=3)
     monkeypatch.setattr(topic_training, "DOCUMENTS_PER_UPDATE", 34)
     later = Corpus.of(planted.documents.select("id", "tokens"), "id", seed=100, n_earlier=1000)
-    at_once = later.teach(started).topics
+    at_once = later.teach(started)
     monkeypatch.setattr(topic_training, "LANE_TOKENS", lane_tokens)
     in_legs = later.teach(started)
-    assert in_legs.topics.updates == at_once.updates == started.topics.updates + 3
-    assert in_legs.topics.totals.sum() == pytest.approx(at_once.totals.sum(), rel=1e-5)
+    assert in_legs.topics.updates == at_once.topics.updates == started.topics.updates + 3
+    assert_allclose(in_legs.topics.totals, at_once.topics.totals, rtol=1e-6)
+    assert_same_rows(in_legs.weights(), at_once.weights(), 1e-7)
     assert in_legs.terms.count() == 36
 
 
+def test_a_leg_writes_only_its_own_terms_and_hands_them_past_legs_that_lack_them(spark, planted, monkeypatch):
+    started, rng = planted.fit([2, 3], passes=4), np.random.default_rng(1)
+    monkeypatch.setattr(topic_training, "DOCUMENTS_PER_UPDATE", 2)
+    documents = [(i, ["a1", *(f"rare{word}" for word in rng.integers(0, 60, 6))]) for i in range(30)]
+    later = Corpus.of(small_table(spark, [*documents, (-1, [])], DOCUMENTS), "id", seed=100, n_earlier=1000)
+    at_once, written, append = later.teach(started), [], AppendTable.append
+
+    def spy(table: AppendTable, leg: int, handed):
+        own = Results(spark, f"{table.folder.path}/..").read("documents").where(f"leg = {leg}")
+        written.append(to_pandas(append(table, leg, handed).dropna(subset="term")))
+        assert sorted(zip(written[-1].lane, written[-1].term)) == rows(each_term(own, "tokens", "lane").distinct())
+
+    monkeypatch.setattr(topic_training, "LANE_TOKENS", 1)
+    monkeypatch.setattr(AppendTable, "append", spy)
+    assert_same_rows(later.teach(started).weights(), at_once.weights(), 1e-7)
+    assert len(written) == 4 and written[0].next_leg.isin([2, 3]).any()
+
+
+def test_a_lane_of_170_topics_holds_one_matrix_and_an_update_touches_only_its_own_rows():
+    n_terms, rng = 100_000, np.random.default_rng(0)
+    topics = Topics((20, 50, 100), np.full(170, 1e5), np.full(170, 0.02), seed=0, n_terms=n_terms, updates=9)
+    terms = pa.array(sorted(f"term{number}" for number in range(n_terms)))
+    known = from_matrix(rng.random((n_terms, 170), np.float32))
+    chunks = rng.integers(0, n_terms, (5, 40, 50))
+    with traced_memory() as peak:
+        lane = Lane(topics, [0.3] * 5, 10.0, terms, known)
+        for step, chunk in enumerate(chunks):
+            lane.update(step, pa.chunked_array([[terms.take(words).to_pylist() for words in chunk]]))
+        assert peak() < 1.15 * n_terms * 170 * 4
+    assert set(np.flatnonzero(lane.learned.any(axis=1))) == set(chunks.ravel())
+    # Each of the three models assigns all 2,000 tokens of a chunk, and every later update leaves 0.7 of that.
+    assert lane.learned.sum(dtype=float) == pytest.approx(3 * 2000 * 10 * (1 - 0.7**5), rel=1e-5)
+
+
+def test_a_stopped_fit_resumes_at_its_wave_and_gives_the_same_lists(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(topic_training, "DOCUMENTS_PER_UPDATE", 50)
+    with stopped_at("training/update_3"):
+        study.keyword_related_words(spark, odd_dir, tmp_path, topic_counts=[2, 3])
+    assert Results(spark, tmp_path / "training").names() == ["update_1", "update_2"]
+    with mock.patch.object(topic_training, "_run_lanes", wraps=topic_training._run_lanes) as waves:
+        resumed = study.keyword_related_words(spark, odd_dir, tmp_path, topic_counts=[2, 3])
+    assert waves.call_count == 2
+    assert rows(resumed) == rows(study.keyword_related_words(spark, odd_dir, topic_counts=[2, 3]))
+
+
 def test_planted_topics_are_recovered(spark, planted):
     model = planted.fit([6], passes=3)
     shares = to_pandas(model.mixtures(planted.documents, "id"), "id").mixture

@@ -5,16 +5,17 @@ cannot continue a stored model. Here blocks of documents report the expected cou
 Spark sums those by term into the next table. So the vocabulary needs no pruning, every document is read
 exactly once, and later documents can bring new words.
 
-At every size there is one update per *chunk* of about 2,000 documents. A Spark job works through a *wave* of
-chunks: they are dealt into *lanes*, each lane makes its updates one after the other on its own copy of the
-model, and the copies are then averaged. A wave is half as large as all before it, so lanes meet often while the
-topics still form, and the number of waves grows with the logarithm of the corpus. Where a lane cannot hold all its
-chunks at once, the wave is run in several *legs*, a job each, so that long documents cost no updates.
+At every size there is one update per *chunk* of about 2,000 documents. The chunks of a *wave* are dealt into *lanes*,
+each lane makes its updates one after the other on its own copy of the model, and at the wave's end the copies are
+averaged and stored. A wave is half as large as all before it, so lanes meet often while the topics still form, and
+the number of waves grows with the logarithm of the corpus.
+
+Where a lane cannot hold all its chunks at once, it runs in several *legs*. A leg reads and writes only the terms of
+its own documents, and hands each straight to the next leg that needs it. Legs change no count.
 """
 
 from __future__ import annotations
 
-import hashlib
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -22,23 +23,25 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardlens.functions.arrays import from_matrix, to_matrix
-from wardlens.models.topic_inference import Bags, infer, prior_evidence
-from wardlens.models.topics import TERMS_SCHEMA, TopicModel, Topics, block_count
-from wardlens.session import checkpoint
+from wardlens.models.topic_lane import Lane, moved_prior, remaining_shares, starting_counts
+from wardlens.models.topics import TERMS_SCHEMA, TopicModel, Topics, block_count, block_number
+from wardlens.operators.partitioning import deal
+from wardlens.operators.terms import each_term
 from wardlens.sources.files import temporary_folder
-from wardlens.sources.results import work_table
+from wardlens.sources.incremental import AppendTable
+from wardlens.sources.results import Results, work_table
 
 DOCUMENTS_PER_UPDATE = 2000
-# A lane holds its documents and the counts of their terms, so lanes meet after about this many tokens.
-LANE_TOKENS = 2_000_000
+# A leg holds its documents and the counts of their terms: about this many tokens, but at least one chunk.
+LANE_TOKENS = 8_000_000
 LEARNING_DECAY = 0.5
-TRAINING_TOLERANCE = 1e-3
 
-_MIN_PRIOR = 1e-4
 # The first update leaves this much of the starting noise, so that topics nobody uses yet still differ.
 _KEPT_FROM_START = 0.01
 # A row without a term carries sums: each topic's total, the terms, their bytes, then the evidence on the prior.
@@ -65,12 +68,16 @@ class Corpus:
         dealt = documents.withColumns({"n_tokens": F.size("tokens"), "chunk": chunk, "wave": wave})
         return cls(work_table(dealt, ["wave"]), key, n_documents, seed)
 
-    def fit(self, sizes: Sequence[int], passes: int = 1) -> TopicModel:
+    def fit(self, sizes: Sequence[int], passes: int = 1, progress: Results | None = None) -> TopicModel:
         """Fit one model per topic count, side by side. Each pass reads every document once."""
-        return self.teach(TopicModel.untrained(self.documents.sparkSession, sizes, self.seed), passes)
+        return self.teach(TopicModel.untrained(self.documents.sparkSession, sizes, self.seed), passes, progress)
+
+    def teach(self, model: TopicModel, passes: int = 1, progress: Results | None = None) -> TopicModel:
+        """Continue a model, toward the topics of these documents and those that it has seen.
 
-    def teach(self, model: TopicModel, passes: int = 1) -> TopicModel:
-        """Continue a model, toward the topics of these documents and those that it has seen."""
+        The model is stored in ``progress`` after each wave, and a stopped fit goes on after the last one found there.
+        """
+        progress = progress or Results.open(self.documents.sparkSession, None)
         n_chunks = F.max("chunk") - F.min("chunk") + 1
         waves = sorted(self.documents.groupBy("wave").agg(n_chunks, F.count("*"), F.sum("n_tokens")).collect())
         corpus_size = model.topics.n_documents + self.n_documents
@@ -78,7 +85,7 @@ class Corpus:
             model = replace(model, topics=replace(model.topics, n_documents=model.topics.n_documents + n_documents))
             if n_tokens:
                 wave = Wave.plan(model.topics.updates, n_chunks, n_documents, n_tokens, corpus_size)
-                model = _run_wave(model, self.documents.where(F.col("wave") == number), self.key, wave)
+                model = _run_wave(model, self.documents.where(F.col("wave") == number), self.key, wave, progress)
         return model
 
 
@@ -115,87 +122,90 @@ def wave_starts(n_chunks: int, n_earlier: int = 0) -> list[int]:
     return starts
 
 
-def _run_wave(model: TopicModel, documents: DataFrame, key: str, wave: Wave) -> TopicModel:
-    spark, depth, leg_depth = documents.sparkSession, len(wave.rates), wave.leg_depth
-    step = F.pmod(F.xxhash64(key, F.lit(depth)), depth)
-    if depth <= leg_depth:
-        return _run_leg(model, documents, key, step, wave)
-    dealt = documents.select(key, "tokens", "n_tokens", F.floor(step / leg_depth).alias("leg"))
-    with temporary_folder(spark) as folder:
-        # With a folder per leg, each job reads only its own documents.
-        dealt.write.parquet(f"{folder}/legs", partitionBy="leg")
-        dealt = spark.read.schema(dealt.schema).parquet(f"{folder}/legs")
-        legs = sorted(dealt.groupBy("leg").agg(F.count("*"), F.sum("n_tokens")).collect())
-        for number, n_documents, n_tokens in legs:
-            if n_tokens:
-                rates = wave.rates[number * leg_depth : (number + 1) * leg_depth]
-                leg = replace(wave, rates=rates, load=n_documents + n_tokens)
-                model = _run_leg(model, dealt.where(F.col("leg") == number), key, step % leg_depth, leg)
-    return model
+def _run_wave(model: TopicModel, documents: DataFrame, key: str, wave: Wave, progress: Results) -> TopicModel:
+    topics, depth, width = model.topics, len(wave.rates), len(model.topics.prior)
+    name = f"update_{topics.updates + depth}"
+    if not progress.has(name):
+        documents = documents.select(key, "tokens", F.pmod(F.xxhash64(key, F.lit(depth)), depth).alias("step"))
+        with temporary_folder(progress.spark) as folder:
+            learned = _run_lanes(model, documents, key, wave, Results(progress.spark, folder))
+            progress.store(name, _averaged(model, learned, wave))
+    merged = progress.read(name, StructType.fromDDL(_ROWS_SCHEMA))
+    sums = merged.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("total"))
+    totals, size, evidence = np.split(sums.toArrow().sort_by("pos")["total"].to_numpy(), [width, width + 2])
+    prior = moved_prior(topics.prior, wave.rates, evidence.reshape(depth, 2, width))
+    # Single precision hides the order of the additions.
+    totals, prior = np.float32([totals, prior]).astype(float)
+    counted = {"n_terms": int(size[0]), "term_bytes": int(size[1]), "updates": topics.updates + depth}
+    return TopicModel(merged.dropna(subset="term").drop("sums"), replace(topics, totals=totals, prior=prior, **counted))
 
 
-def _run_leg(model: TopicModel, documents: DataFrame, key: str, step: Column, wave: Wave) -> TopicModel:
-    """One job: each document takes part in the update numbered ``step`` of its lane, and the lanes are averaged."""
-    topics, depth, width = model.topics, len(wave.rates), len(model.topics.prior)
-    documents = documents.select(key, "tokens", step.alias("step"))
+def _run_lanes(model: TopicModel, documents: DataFrame, key: str, wave: Wave, folder: Results) -> DataFrame:
+    """What each lane adds to the counts of its terms, and its evidence on the prior."""
+    topics, depth = model.topics, len(wave.rates)
+    if depth > wave.leg_depth:
+        return _run_legs(model, documents.withColumn("lane", block_number(key, wave.n_lanes)), wave, folder)
+
+    def whole_lane(block: pa.Table, terms: pa.Array, known: pa.Array) -> pa.Table:
+        return _learn(Lane(topics, wave.rates, wave.scale, terms, known), block, is_last=True)
+
     # With one update per lane, the average of the lanes is a sum over documents, which any blocks can share.
     n_blocks = wave.n_lanes if depth > 1 else block_count(documents, wave.load)
-    learned = model.per_block(documents, key, n_blocks, partial(_learn, topics, wave), _ROWS_SCHEMA)
-    kept = model.terms.withColumn("factor", F.lit(math.prod(1 - rate for rate in wave.rates)))
-    merged = checkpoint(
+    return model.per_block(documents, key, n_blocks, whole_lane, _ROWS_SCHEMA)
+
+
+def _run_legs(model: TopicModel, documents: DataFrame, wave: Wave, folder: Results) -> DataFrame:
+    """The model's table is joined once for all legs, while each use of a term in a lane learns of its ``next_leg``."""
+    topics, n_legs = model.topics, math.ceil(len(wave.rates) / wave.leg_depth)
+    leg = F.floor(F.col("step") / wave.leg_depth).cast("int").alias("leg")
+    documents = folder.store("documents", documents.select("lane", "step", "tokens", leg), ["leg"])
+    following = F.lead("leg", default=n_legs).over(Window.partitionBy("term", "lane").orderBy("leg"))
+    uses = each_term(documents, "tokens", "lane", "leg").distinct().withColumn("next_leg", following)
+    uses = folder.store("uses", uses.join(model.terms, "term", "left"), ["leg"])
+    handed = AppendTable(folder.folder("legs"), StructType.fromDDL(f"{_ROWS_SCHEMA}, lane int, next_leg int"))
+
+    def run_leg(number: int, key: tuple, block: pa.Table, given: pa.Table) -> pa.Table:
+        used = given.filter(given["leg"].is_valid()).sort_by("term")
+        lane = _resumed_lane(topics, wave, used, given.filter(given["leg"].is_null()))
+        rows = _learn(lane, block, is_last=number + 1 == n_legs)
+        next_legs = np.append(used["next_leg"], np.int32(number + 1))
+        return rows.append_column("lane", pa.repeat(key[0], len(rows))).append_column("next_leg", [next_legs])
+
+    for number in range(n_legs):
+        waiting = handed.read().where(F.col("next_leg") == number)
+        given = uses.where(F.col("leg") == number).unionByName(waiting, allowMissingColumns=True)
+        sides = documents.where(F.col("leg") == number), given
+        blocks, given = (deal(side, "lane", wave.n_lanes).groupBy("lane") for side in sides)
+        rows = blocks.cogroup(given).applyInArrow(partial(run_leg, number), handed.schema)
+        # Sorted, so that a later leg skips the rows that are not meant for it.
+        handed.append(number, rows.sortWithinPartitions("next_leg"))
+    return handed.read().where(F.col("next_leg") == n_legs).drop("lane", "next_leg")
+
+
+def _resumed_lane(topics: Topics, wave: Wave, used: pa.Table, handed: pa.Table) -> Lane:
+    terms, notes = used["term"].combine_chunks(), pc.list_flatten(handed["sums"]).to_numpy()
+    learned = to_matrix(handed["counts"].take(pc.index_in(terms, handed["term"].combine_chunks())), len(topics.prior))
+    return Lane(topics, wave.rates, wave.scale, terms, used["counts"], learned, notes.copy() if len(notes) else None)
+
+
+def _learn(lane: Lane, block: pa.Table, is_last: bool) -> pa.Table:
+    """Make a block's updates. The last row has the lane's notes for its next leg, or in the end just its evidence."""
+    steps = block["step"].to_numpy()
+    for step in np.unique(steps).tolist():
+        lane.update(step, block["tokens"].filter(steps == step))
+    sums = np.append(np.zeros(len(lane.gained) + 2), lane.evidence) if is_last else lane.notes
+    return pa.Table.from_batches([_term_rows(lane.terms, lane.learned), _sums_row(sums)])
+
+
+def _averaged(model: TopicModel, learned: DataFrame, wave: Wave) -> DataFrame:
+    topics, kept = model.topics, model.terms.withColumn("factor", F.lit(remaining_shares(wave.rates)[0]))
+    return (
         learned.withColumn("factor", F.lit(1 / wave.n_lanes))
         .unionByName(kept, allowMissingColumns=True)
         .repartition("term", F.hash("sums"))
         .sortWithinPartitions("term")
         .mapInArrow(lambda batches: _merge(topics, batches), _ROWS_SCHEMA)
     )
-    sums = merged.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("total"))
-    totals, size, evidence = np.split(sums.toArrow().sort_by("pos")["total"].to_numpy(), [width, width + 2])
-    prior = topics.prior
-    for rate, step_evidence in zip(wave.rates, evidence.reshape(depth, 2, width)):
-        prior = _moved_prior(prior, rate, step_evidence)
-    # Single precision hides the order of the additions.
-    totals, prior = np.float32([totals, prior]).astype(float)
-    counted = {"n_terms": int(size[0]), "term_bytes": int(size[1]), "updates": topics.updates + depth}
-    return TopicModel(merged.dropna(subset="term").drop("sums"), replace(topics, totals=totals, prior=prior, **counted))
-
-
-def _learn(topics: Topics, wave: Wave, block: pa.Table, terms: pa.Array, known: pa.Array) -> pa.Table:
-    """What one block's updates add to the counts of its terms, and their evidence on the prior."""
-    width = len(topics.prior)
-    earlier, learned = to_matrix(known, width), np.zeros((len(terms), width))
-    evidence = np.zeros((len(wave.rates), 2, width))
-    for step, rate in enumerate(wave.rates):
-        if topics.updates:
-            added, totals = topics.smoothing()
-            weights = ((earlier + learned + added) / totals).astype(np.float32)
-        else:
-            weights = _starting_counts(topics, terms.to_pylist()).astype(np.float32)
-        bags = Bags.of(block["tokens"].filter(block["step"].to_numpy() == step), terms)
-        assigned = np.zeros_like(learned)
-        for span in topics.spans().values():
-            shares = infer(bags, weights[:, span], topics.prior[span], TRAINING_TOLERANCE, assigned[:, span])
-            found = prior_evidence(shares[bags.lengths > 0], topics.prior[span])
-            evidence[step, 0, span], evidence[step, 1, span] = found
-        assigned *= rate * wave.scale
-        earlier *= 1 - rate
-        learned = (1 - rate) * learned + assigned
-        totals = (1 - rate) * topics.totals + assigned.sum(axis=0)
-        topics = replace(topics, totals=totals, prior=_moved_prior(topics.prior, rate, evidence[step]))
-    return pa.Table.from_batches([_term_rows(terms, learned), _sums_row(np.append(np.zeros(width + 2), evidence))])
-
-
-def _moved_prior(prior: np.ndarray, rate: float, evidence: np.ndarray) -> np.ndarray:
-    ratio = np.divide(*evidence, out=np.ones_like(prior), where=evidence[1] > 0)
-    return np.maximum(prior * (1 - rate + rate * ratio), _MIN_PRIOR)
-
-
-def _starting_counts(topics: Topics, terms: Sequence[str]) -> np.ndarray:
-    """Nearly flat topics, told apart by a little noise that depends only on the term and the seed."""
-    widest = max(topics.sizes)
-    digests = b"".join(hashlib.shake_128(f"{topics.seed} {term}".encode()).digest(widest) for term in terms)
-    noise = np.frombuffer(digests, np.uint8).reshape(-1, widest) / 255
-    return 0.85 + 0.3 * noise[:, topics.labels()[1]]
 
 
 def _merge(topics: Topics, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,7 +215,7 @@ def _merge(topics: Topics, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
     def finished(terms: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         if topics.updates == 0:
-            counts = counts + _KEPT_FROM_START * _starting_counts(topics, terms)
+            counts = counts + _KEPT_FROM_START * starting_counts(topics, terms)
         sums[:] += np.append(counts.sum(axis=0), [len(terms), len("".join(terms).encode())])
         return _term_rows(terms, counts)
 
@@ -225,7 +235,7 @@ def _merge(topics: Topics, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 def _term_rows(terms: Sequence[str], counts: np.ndarray) -> pa.RecordBatch:
     no_sums = pa.nulls(len(terms), pa.list_(pa.float64()))
-    columns = [pa.array(terms, pa.string()), from_matrix(counts.astype(np.float32)), no_sums]
+    columns = [pa.array(terms, pa.string()), from_matrix(counts.astype(np.float32, copy=False)), no_sums]
     return pa.record_batch(columns, ["term", "counts", "sums"])
 
 

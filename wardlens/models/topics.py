@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -171,7 +171,7 @@ class TopicModel:
         A model that fits ``MAX_BROADCAST_BYTES`` is broadcast; a larger one is joined by term, so that a block
         receives only the rows that it needs.
         """
-        block_number = F.pmod(F.xxhash64(key), n_blocks).cast("int")
+        block = block_number(key, n_blocks)
 
         def in_blocks(rows: DataFrame) -> GroupedData:
             return deal(rows, "_block", n_blocks).groupBy("_block")
@@ -181,14 +181,19 @@ class TopicModel:
             places = pc.index_in(terms, known["term"].combine_chunks())
             return work(block, terms, known["counts"].take(places).combine_chunks())
 
-        blocks = in_blocks(documents.withColumn("_block", block_number))
+        blocks = in_blocks(documents.withColumn("_block", block))
         if self.topics.n_bytes <= MAX_BROADCAST_BYTES:
             whole = documents.sparkSession.sparkContext.broadcast(self.terms.toArrow().combine_chunks())
             return blocks.applyInArrow(lambda block: call(block, whole.value), schema)
-        wanted = each_term(documents, "tokens", block_number.alias("_block")).distinct()
+        wanted = each_term(documents, "tokens", block.alias("_block")).distinct()
         return blocks.cogroup(in_blocks(wanted.join(self.terms, "term"))).applyInArrow(call, schema)
 
 
+def block_number(key: str, n_blocks: int) -> Column:
+    """The block of a document."""
+    return F.pmod(F.xxhash64(key), n_blocks).cast("int")
+
+
 def block_count(documents: DataFrame, load: int) -> int:
     """Enough blocks to busy the cluster and to bound each, where ``load`` is the number of documents and tokens."""
     return max(1, min(cores(documents), load // MIN_BLOCK_TOKENS), math.ceil(load / MAX_BLOCK_TOKENS))

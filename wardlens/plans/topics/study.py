@@ -43,9 +43,9 @@ class TopicStudy:
 
     @cached_property
     def models(self) -> TopicModel:
-        """``models``: one per topic count, all from the same single pass over the notes."""
-        folder = self.results.folder("models")
-        return TopicModel.load(folder) or self.corpus.fit(self.sizes).save(folder)
+        """``models``: one per topic count, all from one pass over the notes, whose waves are kept in ``training``."""
+        folder, training = self.results.folder("models"), self.results.folder("training")
+        return TopicModel.load(folder) or self.corpus.fit(self.sizes, progress=training).save(folder)
 
     @cached_property
     def topics(self) -> DataFrame:

@@ -18,6 +18,7 @@ from wardlens.plans.review.reports import pair_stays_with_summaries
 from wardlens.plans.topics.mixtures import NUM_TOPICS
 from wardlens.plans.topics.study import SEED
 from wardlens.session import run_together
+from wardlens.sources.files import temporary_folder
 from wardlens.sources.incremental import AppendTable, Buckets, History
 from wardlens.sources.results import Results
 from wardlens.sources.schemas import DISCHARGE_SUMMARY
@@ -101,7 +102,9 @@ def update_topic_model(
         version = f"{batch:010d}"
         model = latest_model(before=version)
         documents = spread(rows).select("row_id", topic_tokens("text", stop_words).alias("tokens"))
-        Corpus.of(documents, "row_id", SEED, model.topics.n_documents).teach(model).save(versions.folder(version))
+        corpus = Corpus.of(documents, "row_id", SEED, model.topics.n_documents)
+        with temporary_folder(results.spark) as waves:
+            corpus.teach(model, progress=Results(results.spark, waves)).save(versions.folder(version))
 
     drain(notes.select("row_id", "text"), learn, results)
     return latest_model()
