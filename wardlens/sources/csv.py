@@ -8,13 +8,26 @@ from pyspark.sql.types import DoubleType, IntegralType, LongType, StringType, St
 
 from wardlens.functions.numeric import opaque, quoted
 from wardlens.sources.results import work_table
-from wardlens.sources.schemas import require_columns
+from wardlens.sources.schemas import SchemaError, require_columns
 
 # Fields that stand for "missing", in a column of any type.
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
 
-_INTEGER = r"^[+-]?[0-9]+\z"
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_INTEGER = "[+-]?[0-9]+"
+_DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_DATE = "[+-]?[0-9]{4,6}-[0-9]{2}-[0-9]{2}"
+_TIME = r"[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
+# How a value of each type is written, and an example. A cast alone would take 98.6F for a number and 1430 for a year,
+# and drop a time's zone. Exports write an integer column that has gaps as 1.0, 2.0 and so on.
+_GRAMMARS = {
+    **dict.fromkeys(("byte", "short", "integer", "long"), (rf"{_INTEGER}(\.0+)?", "-12")),
+    **dict.fromkeys(("float", "double"), (f"{_DECIMAL}|[+-]?(?i:inf|infinity)", "-1.5e3")),
+    "decimal": (_DECIMAL, "-1.5"),
+    "boolean": ("(?i:true|false)|0|1", "true"),
+    "date": (_DATE, "2030-12-31"),
+    "timestamp_ntz": (f"{_DATE}({_TIME})?", "2030-12-31 23:59:59"),
+    "timestamp": (f"{_DATE}({_TIME}(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)?)?", "2030-12-31 23:59:59+01:00"),
+}
 _OPTIONS = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
@@ -54,8 +67,8 @@ def infer_schema(fields: DataFrame) -> StructType:
     """
 
     def narrowest(value: Column) -> Column:
-        is_long = value.rlike(_INTEGER) & value.try_cast("long").isNotNull()
-        return F.max(F.when(_is_present(value), F.when(is_long, 0).when(value.rlike(_DECIMAL), 1).otherwise(2)))
+        is_long = _matches(value, _INTEGER) & value.try_cast("long").isNotNull()
+        return F.max(F.when(_is_present(value), F.when(is_long, 0).when(_matches(value, _DECIMAL), 1).otherwise(2)))
 
     types = {0: LongType(), 1: DoubleType(), 2: StringType(), None: DoubleType()}
     found = fields.agg(*(narrowest(F.col(quoted(name))) for name in fields.columns)).first()
@@ -82,14 +95,21 @@ def _typed(fields: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _converted(field: StructField) -> Column:
-    text = value = F.col(quoted(field.name))
-    if isinstance(field.dataType, IntegralType):
-        # Exports write an integer column that has gaps as 1.0, 2.0 and so on.
-        value = F.when(text.contains("."), F.regexp_replace(text, r"\.0+$", "")).otherwise(text)
-    if not isinstance(field.dataType, StringType):
-        refusal = F.raise_error(f"{field.name} must be {field.dataType.simpleString()} or a missing-value marker")
-        value = F.coalesce(value.try_cast(field.dataType), refusal)
-    return F.when(_is_present(text), value)
+    """The grammar decides what is written like the type, and the cast what lies in its range."""
+    text, kind = F.col(quoted(field.name)), field.dataType
+    if isinstance(kind, StringType):
+        return F.when(_is_present(text), text)
+    if kind.typeName() not in _GRAMMARS:
+        raise SchemaError(f"{field.name} is declared as {kind.simpleString()}, which CSV cannot hold")
+    grammar, example = _GRAMMARS[kind.typeName()]
+    value = F.substring_index(text, ".", 1) if isinstance(kind, IntegralType) else text
+    # The message leaves the value out, since it may be part of a patient's record and errors end up in logs.
+    refusal = F.raise_error(f"{field.name} must be {kind.simpleString()}, such as {example}, or a missing-value marker")
+    return F.when(_is_present(text), F.coalesce(F.when(_matches(text, grammar), value.try_cast(kind)), refusal))
+
+
+def _matches(text: Column, grammar: str) -> Column:
+    return text.rlike(rf"\A({grammar})\z")
 
 
 def _is_present(text: Column) -> Column:
