@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import math
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -131,6 +132,47 @@ def test_a_value_that_is_no_marker_is_refused_in_a_column_of_any_type(spark, tmp
         read_table(spark, tmp_path, "hypertension_charts").collect()
 
 
+@pytest.mark.parametrize(
+    ("kind", "malformed"),
+    [
+        ("double", ["98.6F", "5d", "0x1p3", "1,5", "1e", ".", " 5", "NAN", "infinit", "٣"]),
+        ("int", ["1.5", "1.", "1e3", "7L", "5\n", "2147483648"]),
+        ("timestamp_ntz", ["1430", "2205-01", "14:30", "2205-01-01 10:00:00+05:00", "2205-01-01T10:00:00Z"]),
+        ("timestamp_ntz", ["2205-01-01 10", "2205-01-01 10:00 UTC", "2205-02-30 10:00:00", "2205-01-01 25:00"]),
+        ("date", ["2205", "2205-01-01 junk"]),
+        ("boolean", ["y"]),
+    ],
+)
+def test_a_value_that_a_cast_would_bend_into_its_type_is_refused(spark, tmp_path, kind, malformed):
+    # Deliberately malformed values, made up for this test.
+    for number, value in enumerate(malformed):
+        write_csv(tmp_path / f"{number}.gz", [("id", "value"), (1, value)])
+        with pytest.raises(Exception, match=f"value must be {kind}, such as"):
+            read_csv(spark, tmp_path / f"{number}.gz", StructType.fromDDL(f"id int, value {kind}")).collect()
+
+
+@pytest.mark.parametrize(
+    ("kind", "spellings"),
+    [
+        ("double", {"-.5E+1": -5.0, "7.": 7.0, "inf": math.inf, "+Inf": math.inf, "-Infinity": -math.inf, "NA": None}),
+        ("bigint", {"1.0": 1, "-3.000": -3, "+007": 7, "9223372036854775807.0": 2**63 - 1}),
+        ("timestamp_ntz", {"2205-03-10": datetime(2205, 3, 10), "2205-03-10T02:30": datetime(2205, 3, 10, 2, 30)}),
+        ("timestamp_ntz", {"2205-03-10 02:30:01.000002": datetime(2205, 3, 10, 2, 30, 1, 2)}),
+        ("boolean", {"True": True, "0": False}),
+    ],
+)
+def test_the_usual_spellings_of_a_type_load(spark, tmp_path, kind, spellings):
+    write_csv(tmp_path / "values.gz", [("id", "value"), *enumerate(spellings)])
+    loaded = read_csv(spark, tmp_path / "values.gz", StructType.fromDDL(f"id int, value {kind}"))
+    assert rows(loaded) == list(enumerate(spellings.values()))
+
+
+def test_a_type_without_a_grammar_is_refused(spark, tmp_path):
+    write_csv(tmp_path / "values.gz", [("value",), (1,)])
+    with pytest.raises(SchemaError, match="CSV cannot hold"):
+        read_csv(spark, tmp_path / "values.gz", StructType.fromDDL("value array<int>"))
+
+
 def test_without_a_schema_all_values_decide_the_types(spark, tmp_path):
     header = ("", "Whole", "too big", "x.y", "nothing", "almost", "time")
     usual, last = (0, "+007", 1, 2, "NA", 3, "2205-01-01"), (1, "N/A", 2**63, "-.5e1", "", "3\n", "null")
@@ -222,6 +264,28 @@ def test_a_small_batch_reads_only_its_own_bucket_of_a_few_runs_of_the_history(sp
         assert rows(found) == [(7, day) for day in range(before)] and len(found.inputFiles()) == n_runs
 
 
+def test_a_batch_of_scattered_keys_reads_no_more_rows_as_the_history_grows_tenfold(spark, tmp_path):
+    def rows_read(n_keys: int) -> int:
+        history = History(Results(spark, tmp_path / str(n_keys)), StructType.fromDDL("id long"), Buckets("id", 8))
+        stored, batch = history.append(0, spark.range(n_keys)), spark.range(7, n_keys, n_keys // 500)
+        assert rows(history.matching(batch, ["id"], 1)) == rows(batch)
+        filtered = stored.where(history.buckets.touched_by(batch)[1])
+        assert len(filtered.collect()) == 500
+        scan = filtered._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert rows_read(5_000_000) < 1.1 * rows_read(500_000)
+
+
+def test_what_upserts_rewrite_follows_the_batches_and_not_the_table(spark, tmp_path):
+    table = UpsertTable(Results(spark, tmp_path), StructType.fromDDL("id long, day int"), latest("id"), max_pending=2)
+    for day in range(12):
+        table.upsert(f"day{day}", spark.range(90 * day, 90 * day + 100).withColumn("day", F.lit(day)))
+    rewritten = [(path.name[11:], spark.read.parquet(str(path)).count()) for path in sorted(tmp_path.glob("*merged"))]
+    assert rewritten == [*[("tier1+merged", 280)] * 3, ("tier2+merged", 820), ("tier1+merged", 280)]
+    assert rows(table.read()) == [(key, min(key // 90, 11)) for key in range(1090)]
+
+
 def test_compaction_leaves_untouched_buckets_alone(spark, tmp_path):
     table, stays = open_table(Results(spark, tmp_path), "stay_scores"), spark.range(100).toDF("icustay_id")
     for batch in range(10):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -13,12 +14,14 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from wardlens.operators.joins import with_keys_of
 from wardlens.operators.ordering import top_per_group
-from wardlens.session import small_table
+from wardlens.session import adopt_settings, small_table
 from wardlens.sources import files
 from wardlens.sources.results import Results
 
 MAX_PENDING = 8
 MERGED_AT_ONCE = 16
+# Parquet skips pages for up to this many single keys, but otherwise only for their range.
+MAX_LOOKUP_KEYS = 1000
 VERSION = "_version"
 _MERGED = "+merged"
 
@@ -49,11 +52,13 @@ class Buckets:
         return F.pmod(F.xxhash64(self.key), self.count)
 
     def touched_by(self, rows: DataFrame) -> tuple[list[int], Column]:
-        """The buckets of some rows, and a filter on the range of their keys, by which Parquet skips within those."""
-        found = rows.dropna(subset=self.key).groupBy(self.number()).agg(F.min(self.key), F.max(self.key)).collect()
-        if not found:
-            return [], F.lit(False)
-        numbers, lowest, highest = zip(*found)
+        """The buckets of some rows, and a filter on their keys by which Parquet skips pages within those."""
+        keys = rows.dropna(subset=self.key).select(self.number().alias("bucket"), self.key).distinct()
+        found = keys.limit(MAX_LOOKUP_KEYS + 1).collect()
+        if len(found) <= MAX_LOOKUP_KEYS:
+            adopt_settings(rows.sparkSession, {"spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_LOOKUP_KEYS)})
+            return sorted({number for number, _ in found}), F.col(self.key).isin([key for _, key in found])
+        numbers, lowest, highest = zip(*keys.groupBy("bucket").agg(F.min(self.key), F.max(self.key)).collect())
         return list(numbers), F.col(self.key).between(min(lowest), max(highest))
 
 
@@ -96,11 +101,11 @@ class History:
 
     def matching(self, others: DataFrame, keys: Sequence[str], before: int) -> DataFrame:
         """The rows of the batches below ``before`` whose ``keys`` occur in ``others``. Only their buckets are read."""
-        numbers, in_range = self.buckets.touched_by(others) if before else ([], None)
+        numbers, has_key = self.buckets.touched_by(others) if before else ([], None)
         if not numbers:
             return _scan(self.folder, [], self.schema)
         folders = self._folders(0, before, "{" + ",".join(map(str, numbers)) + "}")
-        return with_keys_of(_scan(self.folder, folders, self.schema).where(in_range), others, keys)
+        return with_keys_of(_scan(self.folder, folders, self.schema).where(has_key), others, keys)
 
     def _store(self, first: int, end: int, rows: DataFrame) -> DataFrame:
         divided = rows.select(self.schema.names).withColumn("bucket", self.buckets.number())
@@ -121,10 +126,11 @@ class History:
 class UpsertTable:
     """A table with one row per key, where ``merge`` says how rows of one key combine.
 
-    An upsert writes only its own rows, as a numbered folder that also records the batch's name. Reading
-    merges the folders, and once more than ``max_pending`` overlap they are rewritten as one. With a
-    ``section``, such as a month or a bucket, which must follow from the key, each section is merged and
-    rewritten on its own. Superseded folders stay in place for readers that still use them.
+    An upsert writes only its own rows, as a numbered folder that also records the batch's name, and reading
+    merges the folders. Once more than ``max_pending`` of them pile up they are rewritten as one of the next *tier*,
+    and so are that tier's folders in turn. A row is therefore rewritten only once per tier, however large the table
+    grows. With a ``section``, such as a month or a bucket, which must follow from the key, each section is merged
+    and rewritten on its own, sorted by ``looked_up_by``. Superseded folders stay for readers that still use them.
     """
 
     def __init__(
@@ -134,9 +140,10 @@ class UpsertTable:
         merge: Merge,
         section: Column | None = None,
         max_pending: int = MAX_PENDING,
+        looked_up_by: Sequence[str] = (),
     ):
         self.folder, self.schema, self.merge = folder, schema, merge
-        self.section, self.max_pending = section, max_pending
+        self.section, self.max_pending, self.looked_up_by = section, max_pending, looked_up_by
         self._sections_in = cache(lambda name: [""] if section is None else folder.folder(name).names())
 
     def applied(self) -> list[str]:
@@ -150,20 +157,20 @@ class UpsertTable:
         is_new = batch not in self.applied()
         if is_new:
             self._write(f".{batch}", rows)
-        self.compact(self.max_pending)
+        tier = 0
+        while self._rewrite(tier, self.max_pending, f"+tier{tier + 1}{_MERGED}"):
+            tier += 1
         return is_new
 
-    def compact(self, max_pending: int = 1) -> None:
-        """Rewrite the sections that lie in more than ``max_pending`` folders; by default all that need merging."""
-        overlapping = [path for parts in self._live_parts().values() if len(parts) > max_pending for path in parts]
-        if overlapping:
-            self._write(_MERGED, self.merge(self._versions(overlapping)))
+    def compact(self) -> None:
+        """Rewrite every section that needs merging as a single folder."""
+        self._rewrite(math.inf, 1, _MERGED)
 
     def read(self, sections: Iterable | None = None) -> DataFrame:
         """The current rows, of all sections or only of some."""
         by_section = self._live_parts()
         wanted = by_section if sections is None else {f"section={section}" for section in sections}
-        live = [parts for section, parts in by_section.items() if section in wanted]
+        live = [list(parts) for section, parts in by_section.items() if section in wanted]
         settled = self._versions([parts[0] for parts in live if len(parts) == 1])
         merged = self.merge(self._versions([path for parts in live if len(parts) > 1 for path in parts]))
         return settled.select(self.schema.names).union(merged.select(self.schema.names))
@@ -173,15 +180,24 @@ class UpsertTable:
         (name,) = (name for name in self.folder.names() if name.partition(".")[2] == batch)
         return self.folder.read(name, self.schema)
 
-    def _live_parts(self) -> dict[str, list[str]]:
-        """Per section, the folders that together hold its rows."""
-        live: dict[str, list[str]] = {}
+    def _live_parts(self) -> dict[str, dict[str, float]]:
+        """Per section, the folders that together hold its rows, with their tiers."""
+        live: dict[str, dict[str, float]] = {}
         for name in self.folder.names():
+            own = _tier(name)
             for section in self._sections_in(name):
-                earlier = [] if name.endswith(_MERGED) else live.get(section, [])
-                live[section] = [*earlier, f"{self.folder.path}/{name}/{section}"]
+                kept = {path: tier for path, tier in live.get(section, {}).items() if own <= tier and own < math.inf}
+                live[section] = kept | {f"{self.folder.path}/{name}/{section}": own}
         return live
 
+    def _rewrite(self, top_tier: float, max_parts: int, suffix: str) -> bool:
+        """Merge the folders up to ``top_tier`` of each section that has more than ``max_parts`` of them, if any."""
+        piles = ([path for path, tier in parts.items() if tier <= top_tier] for parts in self._live_parts().values())
+        overlapping = [path for pile in piles if len(pile) > max_parts for path in pile]
+        if overlapping:
+            self._write(suffix, self.merge(self._versions(overlapping)))
+        return bool(overlapping)
+
     def _versions(self, paths: list[str]) -> DataFrame:
         return _scan(self.folder, paths, StructType([*self.schema, StructField(VERSION, LongType())]))
 
@@ -191,7 +207,14 @@ class UpsertTable:
         if self.section is None:
             self.folder.store(f"{version:010d}{suffix}", rows)
         else:
-            self.folder.store(f"{version:010d}{suffix}", rows.withColumn("section", self.section), ["section"])
+            divided = rows.withColumn("section", self.section)
+            self.folder.store(f"{version:010d}{suffix}", divided, ["section"], self.looked_up_by)
+
+
+def _tier(name: str) -> float:
+    """0 for a batch's folder. A merged one replaces those of lower tiers, or without a tier all before it."""
+    found = re.search(r"\+tier(\d+)", name)
+    return int(found[1]) if found else math.inf if name.endswith(_MERGED) else 0
 
 
 def _run_name(first: int, end: int) -> str:

@@ -17,6 +17,9 @@ from wardlens.functions.numeric import quoted
 from wardlens.session import new_folder, run_together, small_table
 from wardlens.sources import files
 
+# Small pages without a dictionary let a reader pick single keys out of a sorted file.
+_FOR_LOOKUPS = {"parquet.page.row.count.limit": 100, "parquet.enable.dictionary": False}
+
 log = logging.getLogger(__name__)
 
 
@@ -76,13 +79,14 @@ class Results:
         """Write ``frame`` unless the table is finished already, and return the stored copy.
 
         The rows of each folder of ``partition_by`` are first brought together, in as many tasks as their size
-        calls for, so that not every task writes a file into every folder. ``sort_by`` orders them in each file.
+        calls for, so that not every task writes a file into every folder. ``sort_by`` orders them in each file,
+        and lays the file out for looking up single values of those columns.
         """
         if not self.has(name):
             if partition_by:
                 frame = frame.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
             unfinished = f"{self.path}/_unfinished-{uuid.uuid4().hex}"
-            frame.write.partitionBy(list(partition_by)).parquet(unfinished)
+            frame.write.options(**_FOR_LOOKUPS if sort_by else {}).partitionBy(list(partition_by)).parquet(unfinished)
             files.rename(self.spark, unfinished, f"{self.path}/{name}")
             log.info("Stored %s/%s", self.path, name)
         return self.read(name, frame.schema)

@@ -91,7 +91,7 @@ def track_sequence_scores(
 
     ``series_ends`` keeps the network's state at the end of each series, and readings that come in order go on
     from there. A late reading changes every later step, so its series is run again from the stored ``history``.
-    Of both tables a batch reads only the buckets of its own admissions.
+    Of both tables a batch reads only the buckets, and in those the pages, of its own admissions.
     """
     results = Results.open(readings.sparkSession, output_dir, job="sequence scores")
     networks = networks_from_table(results.table("model", model), "vital")
@@ -101,12 +101,12 @@ def track_sequence_scores(
     ends, scores = (open_table(results, name, buckets) for name in ("series_ends", "series_scores"))
 
     def new_ends(arrived: DataFrame, batch: int) -> DataFrame:
-        numbers, in_range = buckets.touched_by(arrived)
+        numbers, has_key = buckets.touched_by(arrived)
         reading, goes_on = F.struct(*time_order()), F.col("first_new") >= F.col("last")
         touched = work_table(
             arrived.groupBy(keys)
             .agg(F.min(reading).alias("first_new"), F.max(reading).alias("last_new"), F.count("*").alias("n_new"))
-            .join(ends.read(numbers).where(in_range), keys, "left")
+            .join(ends.read(numbers).where(has_key), keys, "left")
             .select(
                 *keys,
                 (~goes_on).alias("is_late"),

@@ -44,6 +44,7 @@ class Layout:
     by_month_of: str | None = None
     by_bucket_of: str | None = None
     max_pending: int = MAX_PENDING
+    looked_up_by: tuple[str, ...] = ()
 
 
 _EXTREMES = "n_values bigint, min_value double, max_value double"
@@ -73,6 +74,7 @@ LAYOUTS = {
         "last struct<untimed: boolean, charttime: timestamp_ntz, valuenum: double>",
         latest("hadm_id", "itemid"),
         by_bucket_of="hadm_id",
+        looked_up_by=("hadm_id",),
     ),
     "vocabulary": Layout(
         "term string, doc_freq bigint, total_count bigint, first_charttime timestamp_ntz",
@@ -104,7 +106,7 @@ def open_table(results: Results, name: str, buckets: Buckets | None = None) -> U
     elif layout.by_bucket_of:
         section = (buckets or Buckets.of(results, layout.by_bucket_of)).number()
     schema = StructType.fromDDL(layout.schema)
-    return UpsertTable(results.folder(name), schema, layout.merge, section, layout.max_pending)
+    return UpsertTable(results.folder(name), schema, layout.merge, section, layout.max_pending, layout.looked_up_by)
 
 
 def read_current(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
