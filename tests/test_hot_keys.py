@@ -56,6 +56,7 @@ def in_four_files(odd_dir, tmp_path_factory):
         (reports.titled_diagnoses, "icd9_code"),
         (summaries.stay_case_sheet, "hadm_id"),
         (extracts.first_day_vital_features, "subject_id"),
+        (extracts.mortality_cohort_extract, "hadm_id"),
         (cohort.stays_with_notes, "icustay_id"),
         (features.labelled_readings, "hadm_id"),
         (features.readings_of_full_series, "hadm_id"),

@@ -1,6 +1,8 @@
 """The mortality models against exact optima that are computed without Spark."""
 
 import logging
+from datetime import datetime
+from functools import partial
 from statistics import NormalDist
 
 import numpy as np
@@ -11,9 +13,10 @@ from numpy.testing import assert_allclose, assert_array_equal
 from tests import brute_force, odd_records
 from tests.support import assert_same_rows, query, rows, stopped_at, stored_files, to_pandas
 from wardlens.operators.estimates import compare_aucs
-from wardlens.plans.mortality import cohort, study, tabular, text
+from wardlens.plans.bedside.extracts import mortality_cohort_extract
+from wardlens.plans.mortality import cohort, explanations, study, tabular, text
 from wardlens.session import small_table
-from wardlens.sources.schemas import SchemaError
+from wardlens.sources.schemas import STAY_FLAGS, SchemaError
 from wardlens.sources.tables import read_table
 
 
@@ -174,6 +177,29 @@ def test_views_of_the_note_model(spark, odd_dir):
     assert list(labels.predicted) == list(exact.probability(exact.notes.chartext) > 0.5)
 
 
+def test_the_cohort_follows_from_the_records(spark, make_input):
+    # Made-up patients: one who died on the last date of a stay, one aged 15 by calendar years, and one aged 16.
+    day, born = partial(datetime, 2205, 1), partial(datetime, month=12, day=31)
+    patients = [(1, "F", born(2150), day(3)), (2, "M", born(2190)), (3, "M", born(2189))]
+    admissions = [
+        (10, 1, None, None, "URGENT", "WHITE - OTHER"),
+        (11, 1, day(1), None, "urgent", "ASIAN"),
+        (20, 2, day(1), None, "ELECTIVE", "BLACK"),
+        (30, 3, day(1), None, "EMERGENCY", " HISPANIC"),
+    ]
+    stays = [(1, 1, 11, None, day(1), day(2)), (2, 1, 11, None, day(1), day(3, 9)), (3, 1, 10, None, day(9), None)]
+    stays += [(4, 2, 20, None, day(1), day(2)), (5, 3, 30, None, day(1), None), (6, 3, 99, None, day(1), day(2))]
+    folder = make_input(patients=patients, admissions=admissions, icustays=stays)
+    found = to_pandas(mortality_cohort_extract(spark, folder), "icustay_id")
+    assert found.age.to_dict() == {1: 55, 2: 55, 3: 55, 5: 16} and list(found.mort_icu.fillna(-1)) == [0, 1, -1, 0]
+    assert [{flag for flag in STAY_FLAGS if stay[flag]} - {"adult_icu"} for _, stay in found.iterrows()] == [
+        {"first_hosp_stay", "first_icu_stay", "eth_asian"},
+        {"first_hosp_stay", "eth_asian"},
+        {"first_icu_stay", "eth_white", "admtype_urgent"},
+        {"first_hosp_stay", "first_icu_stay", "eth_other", "admtype_emergency"},
+    ]
+
+
 def test_ensemble(spark, data_dir, tmp_path):
     stays, note_model = brute_force.usable_stays(data_dir), brute_force.NoteModel(data_dir)
     test = stays[stays.train == 0].assign(p_tabular=brute_force.stay_model(stays).probability)
@@ -188,6 +214,28 @@ def test_ensemble(spark, data_dir, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/ensemble/label_check")) == [(n_mismatches, pairs.note_id.isna().sum())]
 
 
+def test_explanations_add_up_to_each_prediction(spark, data_dir):
+    result = explanations.mortality_risk_explanations(spark, data_dir)
+    assert result.dtypes == small_table(spark, [], explanations.SCHEMA).dtypes
+    found = to_pandas(result, "model", "record_id", "rank")
+    stays, notes = brute_force.usable_stays(data_dir), brute_force.NoteModel(data_dir)
+    ridge, texts = brute_force.stay_model(stays), notes.notes.query("train == 0 and mort_icu in (0, 1)").chartext
+    inputs = pd.DataFrame(ridge._matrix(stays)[:, :-1], stays.index, ridge.features)
+    vectors = pd.DataFrame(notes.vectors(texts), texts.index, notes.weights.index).stack()
+    centred = (inputs[stays.train == 0] - inputs[stays.train == 1].mean()).stack()
+    expected = {"tabular": (centred, ridge, stays[stays.train == 0]), "text": (vectors[vectors > 0], notes, texts)}
+    for name, (values, exact, records) in expected.items():
+        baselines, shares = found.loc[name].xs(0, level="rank"), found.loc[name].drop(0, level="rank")
+        assert set(baselines.feature) == {"(baseline)"} and baselines.value.isna().all()
+        assert shares.droplevel("rank").set_index("feature", append=True).value.to_dict() == pytest.approx(dict(values))
+        assert_allclose(shares.contribution, shares.value * shares.feature.map(exact.weights), atol=1e-3)
+        margins = found.contribution[name].groupby("record_id").sum()
+        assert_allclose(brute_force.sigmoid(margins), exact.probability(records), rtol=1e-3)
+        for _, own in shares.groupby("record_id"):
+            order = list(zip(-own.contribution.abs(), own.feature))
+            assert order == sorted(order) and own.index[-1][1] == len(own)
+
+
 def test_models_are_compared_over_all_pairs_of_stays(spark, data_dir, tmp_path):
     found = study.mortality_model_comparison(spark, data_dir, tmp_path)
     stays = to_pandas(study.ensemble_risk_model(spark, data_dir, tmp_path)).groupby("icustay_id").mean()
@@ -255,6 +303,7 @@ def test_without_both_classes_there_is_no_model(spark, make_input):
     for job in (
         tabular.tabular_model_weights, tabular.risk_feature_ranking, tabular.subgroup_evaluation,
         tabular.risk_calibration, text.text_model_weights, text.risk_word_ranking, study.mortality_model_comparison,
+        explanations.mortality_risk_explanations,
     ):
         assert job(spark, folder).isEmpty()
     folds = to_pandas(tabular.regularisation_cross_validation(spark, folder))

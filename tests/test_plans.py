@@ -21,6 +21,7 @@ FIXED_SIZES = {
     "cohort_measurement_range": 1,
     "feature_auc_screen": 114,
     "feature_column_stats": 45,
+    "feature_correlations": 1596,
     "feature_set_comparison": 5,
     "hypertension_study_run": 9,
     "keyword_related_words": 4,

@@ -75,6 +75,11 @@ class LinearModel:
                 terms.append(f"{slope!r}D * {quoted(name)}")
         return F.expr(" + ".join([f"{constant!r}D", *terms]))
 
+    def scaled_input(self, name: str) -> str:
+        """A feature as its weight sees it, in SQL. A scaled feature that was constant in training is 0."""
+        low, high = self.ranges.get(name, (0.0, 1.0))
+        return f"({quoted(name)} - {low!r}D) / {high - low!r}D" if high > low else "0D"
+
     def probability(self) -> Column:
         """Chance of the positive class for any row; null if one of its features is missing."""
         return F.when(all_finite(list(self.weights)), sigmoid(self.margin()))

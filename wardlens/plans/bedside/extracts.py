@@ -2,16 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.functions.times import year_difference
 from wardlens.operators.joins import first_day_join
 from wardlens.operators.series import item_features, series_stats
-from wardlens.sources.schemas import DISCHARGE_SUMMARY, VITALS
+from wardlens.sources.results import work_table
+from wardlens.sources.schemas import ADMISSION_TYPE_FLAGS, DISCHARGE_SUMMARY, ETHNICITY_FLAGS, STAY_FLAGS, VITALS
 from wardlens.sources.tables import read_table
 
 # ICD-9 categories of hypertensive disease.
 HYPERTENSION_CATEGORIES = ("401", "402", "403", "404", "405")
+ADULT_AGE = 16
+
+
+def mortality_cohort_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every adult stay of a known patient and admission, with its death label, age and the study's twelve flags.
+
+    Age is the difference of calendar years at the stay's start. A stay ends in death if the patient died on one of
+    its dates; the label is null for a patient who has died if the stay has no end.
+    """
+    stays, admissions = read_table(spark, data_dir, "icustays"), read_table(spark, data_dir, "admissions")
+    named = [name for name in ETHNICITY_FLAGS if name != "eth_other"]
+    flags = {name: _flag(F.col("ethnicity").startswith(name.removeprefix("eth_").upper())) for name in named}
+    flags["eth_other"] = 1 - sum(flags.values())
+    for name in ADMISSION_TYPE_FLAGS:
+        flags[name] = _flag(F.col("admission_type") == name.removeprefix("admtype_").upper())
+    visits = _mark_earliest(admissions, "subject_id", "admittime", "hadm_id", "first_hosp_stay").withColumns(flags)
+
+    died_there = F.col("dod").cast("date").between(F.col("intime").cast("date"), F.col("outtime").cast("date"))
+    label = F.when(F.col("dod").isNull() | F.col("outtime").isNotNull(), _flag(died_there))
+    return (
+        _mark_earliest(stays, "hadm_id", "intime", "icustay_id", "first_icu_stay")
+        .join(read_table(spark, data_dir, "patients"), "subject_id")
+        .withColumns({"mort_icu": label, "age": year_difference("dob", "intime").cast("double"), "adult_icu": F.lit(1)})
+        .where(F.col("age") >= ADULT_AGE)
+        .join(work_table(visits.select("hadm_id", "first_hosp_stay", *flags)), "hadm_id")
+        .select("icustay_id", "subject_id", "hadm_id", "mort_icu", "age", *STAY_FLAGS)
+    )
 
 
 def first_day_vital_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +101,14 @@ def read_vital_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _vital_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "chartevents").where(F.col("itemid").isin(list(VITALS)))
+
+
+def _mark_earliest(rows: DataFrame, group: str, time: str, key: str, name: str) -> DataFrame:
+    """Flag each group's first row by time, null times last, then by key. Unlike a window, this gathers no group."""
+    first = F.min(F.struct(F.col(time).isNull(), time, key))[key]
+    earliest = rows.groupBy(group).agg(first.alias(key)).select(key, F.lit(1).alias(name))
+    return rows.join(earliest, key, "left").fillna(0, [name])
+
+
+def _flag(condition: Column) -> Column:
+    return F.when(condition, 1).otherwise(0)

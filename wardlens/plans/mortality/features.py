@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.numeric import finite, is_finite
 from wardlens.functions.splits import is_binary, is_test, is_train, split_name
+from wardlens.operators.correlation import pairwise_correlations
 from wardlens.operators.estimates import bootstrap_auc
 from wardlens.operators.metrics import evaluate, roc_points
 from wardlens.operators.rows import split_by_flag, with_all_groups
@@ -65,6 +66,15 @@ def feature_auc_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_all_groups(screen, _CLASS_SIZES, feature=STAY_FEATURES, split=("train", "test"))
 
 
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation of every two features over the training stays that have both.
+
+    Features that move together share their effect, so their weights and risk ranks cannot be read one by one.
+    """
+    training = read_table(spark, data_dir, "adult_icu").where(is_train())
+    return pairwise_correlations(training, STAY_FEATURES).withColumnRenamed("n_rows", "n_stays")
+
+
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test ROC curves of two bedside scores that a model has to beat: the shock index and lactate."""
     return roc_points(_bedside_scores(spark, data_dir), "score", BEDSIDE_SCORES, LABEL, "value")
