@@ -17,6 +17,7 @@ from wardlens.plans.review.run import patient_review_run
 from wardlens.plans.topics.study import COHERENCE_TERMS, KEYWORDS, TOPIC_COUNTS, keyword_related_words
 from wardlens.session import build_session
 from wardlens.sources import extracts
+from wardlens.sources.files import working_tables
 from wardlens.sources.results import Results
 from wardlens.sources.schemas import HEART_RATE
 from wardlens.sources.tables import read_stop_words, read_table
@@ -88,8 +89,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        result = options.run(build_session(), options)
-        result.orderBy(result.columns[:2]).show(options.show)
+        with working_tables(spark := build_session()):
+            result = options.run(spark, options)
+            result.orderBy(result.columns[:2]).show(options.show)
     except (ValueError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -28,6 +29,8 @@ QUERY_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
+# The folder inside the shared one that holds the working tables of the step now running, if it has one of its own.
+working_folder: ContextVar[str | None] = ContextVar("working_folder", default=None)
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
@@ -63,7 +66,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{working_folder.get() or shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -82,5 +85,5 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 def run_together(spark: SparkSession, steps: Iterable[Callable]) -> list:
     """Run independent steps at once, so that their Spark jobs share the cluster, and list their results."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from wardlens.session import new_folder
+from wardlens.session import new_folder, working_folder
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -58,6 +58,17 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         system.delete(location, True)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the working tables that a block makes when it ends. Its results must be stored elsewhere by then."""
+    with temporary_folder(spark) as folder:
+        outer = working_folder.set(folder)
+        try:
+            yield
+        finally:
+            working_folder.reset(outer)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
