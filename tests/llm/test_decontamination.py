@@ -8,7 +8,7 @@ from tests.llm import plain
 from tests.llm.made_up import prose, words
 from tests.support import assert_same_rows
 from wardlens.llm import phrase_index, postings, storage
-from wardlens.llm.decontamination import contamination
+from wardlens.llm.decontamination import benchmark_words, contamination
 from wardlens.llm.phrase_index import PhraseIndex
 from wardlens.session import small_table
 
@@ -41,7 +41,8 @@ def test_odd_documents_and_items(table, odd_rows):
 def test_texts_of_a_few_very_frequent_words(table, monkeypatch, in_small_parts):
     if in_small_parts:
         monkeypatch.setattr(phrase_index, "SEGMENT_BYTES", 300)
-        monkeypatch.setattr(phrase_index, "BLOCK_PHRASES", 20)
+        monkeypatch.setattr(phrase_index, "BLOCK_BYTES", 120)
+        monkeypatch.setattr(phrase_index, "PIECE_WORDS", 2)
         monkeypatch.setattr(postings, "CANDIDATES_AT_ONCE", 30)
         monkeypatch.setattr(storage, "MAX_BROADCAST_ROWS", 0)
     rng = random.Random(3)
@@ -58,6 +59,29 @@ def test_proximity_search_in_a_reopened_index(spark, table, tmp_path):
         assert_same_rows(index.search(phrases, slop).select("doc_id", "first_word", "last_word"), expected)
 
 
+def test_spans_of_one_item_are_merged_across_pieces_and_blocks(table, monkeypatch):
+    passage = words(60, 40)
+    documents, items = table([(1, " ".join(passage[:25] + ["gap"] + passage))]), table([(7, " ".join(passage))], ITEMS)
+    monkeypatch.setattr(phrase_index, "BLOCK_BYTES", 300)
+    monkeypatch.setattr(phrase_index, "PIECE_WORDS", 3)
+    assert contamination(documents, items).first().spans == [(0, 24, "7"), (26, 65, "7")]
+
+
+def test_a_large_benchmark_moves_nothing_but_its_matches(spark, table, monkeypatch):
+    index, plans, store = PhraseIndex.build(table([(i, prose(i)) for i in range(300)])), [], storage.store
+
+    def watched(frame, *arguments):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return store(frame, *arguments)
+
+    for module in (storage, phrase_index):
+        monkeypatch.setattr(module, "store", watched)
+    items = small_table(spark, [(i, prose(i)) for i in range(290, 5000)], ITEMS)
+    found = index.search(benchmark_words(items), window=10).select("doc_id", "item_id", "first_word", "last_word")
+    assert_same_rows(found, [(i, str(i), 0, 59) for i in range(290, 300)])
+    assert plans and not any("Exchange" in plan for plan in plans)
+
+
 def test_no_documents_no_words_and_no_items(table, odd_rows):
     assert_overlap(table, [], [(1, "one")], 10)
     assert_overlap(table, [(1, None), (2, "...")], [(1, "one")], 10)

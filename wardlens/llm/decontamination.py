@@ -29,7 +29,7 @@ def contamination(
     whatever its id. Further columns are ignored, no items leave all documents clean, and no documents give no rows.
     """
     index = corpus if isinstance(corpus, PhraseIndex) else PhraseIndex.build(corpus)
-    matches = index.search(benchmark_windows(benchmark, window_words), slop)
+    matches = index.search(benchmark_words(benchmark), slop, window_words)
     span = F.struct("first_word", "last_word", "item_id")
     hits = matches.groupBy(*PLACE).agg(F.sort_array(F.collect_list(span)).alias("spans"))
     spans = F.coalesce("spans", F.array())
@@ -47,17 +47,11 @@ def contamination(
     )
 
 
-def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each item's distinct windows, as rows of ``item_id`` and ``words``."""
+def benchmark_words(benchmark: DataFrame) -> DataFrame:
+    """Each item's ``item_id``, as a string, and its ``words``."""
     lowered = F.translate(F.col("text").cast("string"), string.ascii_uppercase, string.ascii_lowercase)
-    last_start = F.greatest(F.size("words") - window_words + 1, F.lit(1))
-    windows = F.transform(F.sequence(F.lit(1), last_start), lambda start: F.slice("words", start, window_words))
-    return (
-        benchmark.select("item_id", F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0).alias("words"))
-        .select(F.col("item_id").cast("string"), F.explode(windows).alias("words"))
-        .where(F.size("words") > 0)
-        .distinct()
-    )
+    words = F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
+    return benchmark.select(F.col("item_id").cast("string"), words.alias("words"))
 
 
 def _words_covered(sorted_spans: Column) -> Column:

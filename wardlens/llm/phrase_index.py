@@ -1,8 +1,11 @@
 """A positional inverted index of a corpus, and phrase and proximity search in it.
 
-The index is partitioned by document. A *segment* is some megabytes of documents whose words are numbered
-through, and has one row per term with that term's positions. So even a word that is a third of the corpus has
-only short lists, building needs no shuffle, and a search meets all the lists it needs within one segment.
+The index is partitioned by document. A *segment* is some megabytes of documents whose words are numbered through,
+and is stored as one row with the positions of each of its terms. So even a word that is a third of the corpus has
+only short lists, and a search finds all the lists that it needs in the row at hand.
+
+The index is never shuffled. The phrases go to it instead, broadcast in blocks of bounded size, and each block costs
+one scan. Only matches become rows.
 """
 
 from __future__ import annotations
@@ -10,29 +13,35 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlens.llm.batches import by_bytes
+from wardlens.llm.batches import by_bytes, per_worker
 from wardlens.llm.corpus import IDENTITY, IDENTITY_SCHEMA, bytes_of
-from wardlens.llm.postings import Segment, invert
-from wardlens.llm.storage import Store, for_join, scratch, store
-from wardlens.operators.joins import fanout_join
-from wardlens.operators.partitioning import shuffle_width
+from wardlens.llm.postings import Phrases, Segment, invert, term_sizes
+from wardlens.llm.storage import LARGE_ROWS, scratch, store
 
 SEGMENT_BYTES = 12 << 20
-BLOCK_PHRASES = 200_000
+# A block holds about this many bytes of phrases, and long texts are cut into pieces so that it can.
+BLOCK_BYTES = 16 << 20
+PIECE_WORDS = 10_000
 # What tells the rows of a corpus apart in its index, even repeated ones.
 PLACE = ("segment", "start")
-_SCHEMA = f"segment long, n_words long, term binary, gaps binary, start long, {IDENTITY_SCHEMA}"
+_SCHEMA = (
+    "segment long, terms binary, sizes binary, gaps binary, "
+    f"documents array<struct<start long, {IDENTITY_SCHEMA}, n_words long>>"
+)
+_SPAN_SCHEMA = f"segment long, start long, {IDENTITY_SCHEMA}, item_id string, first_word long, last_word long"
 
 
 @dataclass(frozen=True)
 class PhraseIndex:
-    """One stored table. A row with a ``term`` is a posting list, and a row with a ``start`` is a document."""
+    """One stored table, with a row per segment as ``invert`` makes it."""
 
     rows: DataFrame
 
@@ -42,10 +51,9 @@ class PhraseIndex:
 
         def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for segment, batch in enumerate(by_bytes(batches, SEGMENT_BYTES), TaskContext.get().partitionId() << 32):
-                yield from invert(batch, segment).to_batches()
+                yield invert(batch, segment)
 
-        rows = bytes_of(documents).mapInArrow(index, _SCHEMA)
-        return cls(store(rows.withColumn("term", F.col("term").cast("string")), path))
+        return cls(store(bytes_of(documents).mapInArrow(index, _SCHEMA), path, LARGE_ROWS))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> PhraseIndex:
@@ -54,50 +62,71 @@ class PhraseIndex:
 
     def documents(self) -> DataFrame:
         """Each indexed row's place, identity and ``n_words``."""
-        return self.rows.where(F.col("start").isNotNull()).select(*PLACE, *IDENTITY, "n_words")
+        return self.rows.select("segment", F.inline("documents"))
 
-    def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
+    def search(self, phrases: DataFrame, slop: int = 0, window: int | None = None) -> DataFrame:
         """Where ``phrases``, rows of a string ``item_id`` and an array of ``words``, occur in the documents.
 
+        With a ``window``, every run of that many of a row's words is a phrase, and a shorter row is one.
+
         A match starts from an occurrence of the phrase's rarest word, the earliest of equally rare ones. Each other
         word must be in the same document, at most ``slop`` positions from where the phrase puts it; the earliest
         such occurrence counts. Overlapping matches of one item are merged, and each such span is a row with the
         document's place and identity, ``item_id``, and ``first_word`` and ``last_word``, counted from 0.
         """
         with scratch(phrases.sparkSession) as keep:
-            phrases = keep(phrases.select("item_id", "words", F.monotonically_increasing_id().alias("phrase")))
-            n_blocks = max(1, math.ceil(phrases.count() / BLOCK_PHRASES))
-            phrases = phrases.withColumn("block", F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)))
-
-            # Lists are fetched by the hash of their term, whose width is fixed. Tasks compare the terms themselves.
-            terms = phrases.select("block", F.explode("words").alias("term"))
-            wanted = for_join(keep(terms.select("block", F.xxhash64("term").alias("hash")).distinct()))
-            postings = self.rows.where(F.col("term").isNotNull()).withColumn("hash", F.xxhash64("term"))
-            sizes = keep(postings.join(wanted, "hash", "left_semi").select("segment", "hash", "n_words"))
-            candidates = fanout_join(_anchored(phrases, sizes, keep), sizes, "hash", ("phrase", "segment"))
-
-            lists = postings.join(wanted, "hash").drop("hash")
-            documents = self.documents().withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-            sides = lists.unionByName(documents, allowMissingColumns=True), candidates.drop("hash", "phrase", "n_words")
-            left, right = (
-                side.repartition(shuffle_width(side), "segment", "block").groupBy("segment", "block") for side in sides
-            )
-
-            def intersect(rows: pa.Table, phrases: pa.Table) -> pa.Table:
-                return Segment.of(rows).spans(phrases, slop)
-
-            spans = f"segment long, start long, {IDENTITY_SCHEMA}, item_id string, first_word long, last_word long"
-            return store(left.cogroup(right).applyInArrow(intersect, spans))
-
-
-def _anchored(phrases: DataFrame, sizes: DataFrame, keep: Store) -> DataFrame:
-    """The phrases with the offset ``anchor`` and the ``hash`` of their rarest term, whose segments are searched."""
-    frequencies = keep(sizes.groupBy("hash").agg(F.sum("n_words").alias("frequency")))
-    rarest = (
-        phrases.select("phrase", F.posexplode("words").alias("anchor", "term"))
-        .withColumn("hash", F.xxhash64("term"))
-        .join(for_join(frequencies), "hash", "left")
-        .groupBy("phrase")
-        .agg(F.min(F.struct(F.coalesce("frequency", F.lit(0)), "anchor", "hash")).alias("rarest"))
+            pieces = keep(_pieces(phrases, window))
+            n_bytes = pieces.agg(F.sum(F.octet_length(F.array_join("words", " ")) + 1)).first()[0] or 1
+            n_blocks = math.ceil(n_bytes / BLOCK_BYTES)
+            block = F.pmod(F.xxhash64("item_id", "words"), n_blocks)
+            found = (self._matches(pieces.where(block == number).toArrow(), slop, window) for number in range(n_blocks))
+            return store(next(found) if n_blocks == 1 else _merged_spans(reduce(DataFrame.union, map(keep, found))))
+
+    def _matches(self, block: pa.Table, slop: int, window: int | None) -> DataFrame:
+        """Exact matches are the same from whichever word they start, so there each segment takes its own rarest."""
+        frequencies = self._frequencies(pc.list_flatten(block["words"]).unique().cast(pa.binary())) if slop else None
+        phrases = per_worker(self.rows.sparkSession, Phrases, block, window, frequencies)
+
+        def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in _each_row(batches):
+                yield Segment.of(row).spans(phrases(), slop)
+
+        return self.rows.mapInArrow(intersect, _SPAN_SCHEMA)
+
+    def _frequencies(self, terms: pa.Array) -> pa.Table:
+        """How often each of a block's terms occurs in the corpus, if at all."""
+        wanted = self.rows.sparkSession.sparkContext.broadcast(terms)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for sizes in map(term_sizes, _each_row(batches)):
+                yield sizes.filter(pc.is_in(sizes["term"], wanted.value))
+
+        counted = self.rows.select("terms", "sizes").mapInArrow(count, "term binary, size long")
+        return counted.groupBy("term").agg(F.sum("size").alias("size")).toArrow()
+
+
+def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    return (row for batch in batches for row in batch.to_struct_array())
+
+
+def _pieces(phrases: DataFrame, window: int | None) -> DataFrame:
+    """Pieces overlap by all but one word of a window, so each window lies in exactly one."""
+    words = F.col("words")
+    if window:
+        starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)), F.lit(PIECE_WORDS))
+        words = F.explode(F.transform(starts, lambda start: F.slice("words", start, PIECE_WORDS + window - 1)))
+    return phrases.where(F.size("words") > 0).select("item_id", words.alias("words"))
+
+
+def _merged_spans(spans: DataFrame) -> DataFrame:
+    """Merge the overlapping spans that different blocks have found of one item."""
+    match = [*PLACE, *IDENTITY, "item_id"]
+    in_order = Window.partitionBy(match).orderBy("first_word", "last_word")
+    reach = F.max("last_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("opens", F.coalesce(F.col("first_word") > reach, F.lit(True)))
+        .withColumn("span", F.count_if("opens").over(in_order))
+        .groupBy(*match, "span")
+        .agg(F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"))
+        .drop("span")
     )
-    return keep(phrases.join(rarest.select("phrase", "rarest.anchor", "rarest.hash"), "phrase"))

@@ -11,83 +11,142 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wardlens.llm.batches import (
-    balanced_slices,
-    binary_array,
-    flat_bytes,
-    offsets_of,
-    run_indices,
-    run_sums,
-    with_columns,
-)
+from wardlens.llm.batches import balanced_slices, offsets_of, run_indices
 from wardlens.llm.words import split_words
 
 CANDIDATES_AT_ONCE = 500_000
 _POSITION = (1 << 32) - 1
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def invert(documents: pa.RecordBatch, segment: int) -> pa.Table:
-    """A row per document with its ``start``, and a row per term with the ``gaps`` between its positions.
+def invert(documents: pa.RecordBatch, segment: int) -> pa.RecordBatch:
+    """A segment's row: its sorted ``terms`` with spaces between, the ``sizes`` of their lists, the ``gaps`` between the
+    positions in those, and its ``documents`` with their ``start``.
 
     One position is left free after each document, so that documents without words have starts of their own.
     """
     words = split_words(documents["text"])
     n_words, numbers = np.diff(words.offsets), np.arange(len(documents))
-    positions = np.arange(len(words.codes)) + np.repeat(numbers, n_words)
-    positions = np.sort(words.codes.astype(np.int64) << 32 | positions) & _POSITION
-    offsets = offsets_of(np.bincount(words.codes))
-    gaps = np.diff(positions, prepend=0)
-    gaps[offsets[:-1]] = positions[offsets[:-1]]
-    lists = {"term": words.terms, "gaps": binary_array(gaps.astype("<u4"), 4 * offsets)}
-    lists = pa.table({"n_words": np.diff(offsets)} | {name: array.cast(pa.binary()) for name, array in lists.items()})
-    placed = pa.table(with_columns(documents, n_words=n_words, start=words.offsets[:-1] + numbers))
-    rows = pa.concat_tables([lists.sort_by("term"), placed], promote_options="default")
-    rows = rows.select(["n_words", "term", "gaps", "start", "doc_id", "text_hash"])
-    return rows.add_column(0, "segment", [np.full(len(rows), segment)]).combine_chunks()
+    in_order = pc.sort_indices(words.terms).to_numpy()
+    codes, positions = np.argsort(in_order)[words.codes], np.arange(len(words.codes)) + np.repeat(numbers, n_words)
+    positions, sizes = np.sort(codes << 32 | positions) & _POSITION, np.bincount(codes)
+    gaps, firsts = np.diff(positions, prepend=0), offsets_of(sizes)[:-1]
+    gaps[firsts] = positions[firsts]
+    identities = {name: documents[name] for name in ("doc_id", "text_hash")}
+    placed = pa.record_batch({"start": words.offsets[:-1] + numbers, **identities, "n_words": n_words})
+    return pa.record_batch({
+        "segment": [segment],
+        "terms": [b" ".join(words.terms.take(in_order).to_numpy(zero_copy_only=False))],
+        "sizes": [sizes.astype("<u4").tobytes()],
+        "gaps": [gaps.astype("<u4").tobytes()],
+        "documents": pa.ListArray.from_arrays([0, len(placed)], placed.to_struct_array()),
+    })
+
+
+def term_sizes(row: pa.StructScalar) -> pa.RecordBatch:
+    """Each ``term`` of a segment's row with the ``size`` of its list."""
+    sizes = np.frombuffer(row["sizes"].as_py(), "<u4").astype(np.int64)
+    return pa.record_batch({"term": pa.array(row["terms"].as_py().split(), pa.binary()), "size": sizes})
+
+
+class Phrases:
+    """A block of phrases, as ``starts`` and ``lengths`` in one row of ``words``, which are numbers of ``terms``."""
+
+    def __init__(self, texts: pa.Table, window: int | None, frequencies: pa.Table | None):
+        words = texts["words"].combine_chunks()
+        sizes, encoded = words.value_lengths().to_numpy(), words.flatten().fill_null("").dictionary_encode()
+        self.terms, self.words = encoded.dictionary.cast(pa.binary()), encoded.indices.to_numpy()
+        items = texts["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
+        lengths = np.minimum(sizes, window or sizes)
+        n_phrases = sizes - lengths + 1
+        starts = run_indices(offsets_of(sizes)[:-1], n_phrases)
+        phrases = np.stack([starts, np.repeat(lengths, n_phrases), np.repeat(items.indices, n_phrases)])
+        self.starts, self.lengths, self.items = self._distinct(phrases, window) if window else phrases
+        self.item_ids, self.frequencies = items.dictionary, None
+        if frequencies is not None:
+            places = pc.index_in(self.terms, frequencies["term"].combine_chunks())
+            self.frequencies = frequencies["size"].take(places).fill_null(0).to_numpy()[self.words]
+
+    def none_within(self, is_marked: np.ndarray, spared: int = 0) -> np.ndarray:
+        """For each phrase, whether none of its words is marked, the last ``spared`` ones aside."""
+        so_far = offsets_of(is_marked)
+        return so_far[self.starts] == so_far[self.starts + np.maximum(self.lengths - spared, 0)]
+
+    def _distinct(self, phrases: np.ndarray, window: int) -> np.ndarray:
+        """An item that repeats itself is not searched for again. Hashes bring its equal windows side by side."""
+
+        def word(place: int) -> np.ndarray:
+            return self.words[phrases[0] + np.minimum(place, phrases[1] - 1)]
+
+        phrases = phrases[:, np.argsort(_hashed([phrases[2], *map(word, range(window))]))]
+        differs = np.diff(phrases[1:], prepend=-1).any(axis=0)
+        for place in range(window):
+            differs[1:] |= np.diff(word(place)) != 0
+        return phrases[:, differs][:, np.argsort(phrases[0, differs])]
 
 
 @dataclass(frozen=True)
 class Segment:
-    """A segment's documents by ``start``, and some of its terms with the offsets of their sorted occurrences."""
+    """A segment's documents by ``start``, and its terms with the offsets of their sorted occurrences."""
 
-    documents: pa.Table
+    documents: pa.RecordBatch
     terms: pa.Array
     offsets: np.ndarray
     occurrences: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table) -> Segment:
-        """Decode rows that ``invert`` made."""
-        documents = rows.select(["segment", "start", "doc_id", "text_hash"]).filter(pc.is_valid(rows["start"]))
-        lists = rows.select(["term", "n_words", "gaps"]).filter(pc.is_valid(rows["term"]))
-        sizes = lists["n_words"].to_numpy()
-        offsets, running = offsets_of(sizes), offsets_of(flat_bytes(lists["gaps"].combine_chunks())[0].view("<u4"))
+    def of(cls, row: pa.StructScalar) -> Segment:
+        """Decode a row that ``invert`` made."""
+        documents = pa.RecordBatch.from_struct_array(row["documents"].values).drop_columns("n_words")
+        documents = documents.add_column(0, "segment", pa.repeat(row["segment"], len(documents)))
+        lists = term_sizes(row)
+        sizes = lists["size"].to_numpy()
+        offsets, running = offsets_of(sizes), offsets_of(np.frombuffer(row["gaps"].as_py(), "<u4"))
         occurrences = running[1:] + np.repeat((np.arange(len(lists)) << 32) - running[offsets[:-1]], sizes)
-        ended = np.append(occurrences, np.iinfo(np.int64).max)
-        return cls(documents.sort_by("start"), lists["term"].combine_chunks(), offsets, ended)
-
-    def spans(self, phrases: pa.Table, slop: int) -> pa.Table:
-        """The merged matches of ``phrases``, which have ``item_id``, ``words`` and ``anchor``."""
-        words = phrases["words"].combine_chunks()
-        lengths, anchors = words.value_lengths().to_numpy(), phrases["anchor"].to_numpy()
-        bounds, terms = offsets_of(lengths), pc.index_in(words.flatten(), self.terms).fill_null(-1).to_numpy()
-        sizes = np.append(np.diff(self.offsets), 0)[terms]
-        shifts = np.arange(len(terms)) - np.repeat(bounds[:-1] + anchors, lengths)
-        rarest_first = np.lexsort((sizes, shifts != 0, np.repeat(np.arange(len(words)), lengths)))
-        terms, shifts, sizes = terms[rarest_first].astype(np.int64), shifts[rarest_first], sizes[rarest_first]
-
-        items = phrases["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
-        item_codes = items.indices.to_numpy().astype(np.int64) << 32
-        possible, found = np.flatnonzero(run_sums(sizes == 0, bounds) == 0), np.zeros((2, 0), np.int64)
-        for chunk in balanced_slices(sizes[bounds[possible]], CANDIDATES_AT_ONCE):
-            phrase, first, last = self._intersect(possible[chunk], bounds, terms, shifts, slop)
-            found = _merged(np.hstack([found, item_codes[phrase] | np.stack([first, last])]))
+        return cls(documents, lists["term"], offsets, np.append(occurrences, np.iinfo(np.int64).max))
+
+    def spans(self, phrases: Phrases, slop: int) -> pa.RecordBatch:
+        """The merged matches of a block of phrases."""
+        lists = pc.index_in(phrases.terms, self.terms).fill_null(-1).to_numpy().astype(np.int64)[phrases.words]
+        is_possible = phrases.none_within(lists < 0)
+        if not slop:
+            is_possible &= phrases.none_within(self._lacks_triple(lists), spared=2)
+        possible, found = np.flatnonzero(is_possible), np.zeros((2, 0), np.int64)
+        for chosen in map(possible.__getitem__, balanced_slices(phrases.lengths[possible], CANDIDATES_AT_ONCE)):
+            bounds, terms, shifts = self._rarest_first(phrases, chosen, lists)
+            for part in balanced_slices(np.diff(self.offsets)[terms[bounds[:-1]]], CANDIDATES_AT_ONCE):
+                phrase, first, last = self._intersect(np.arange(len(chosen))[part], bounds, terms, shifts, slop)
+                found = _merged(np.hstack([found, phrases.items[chosen[phrase]] << 32 | np.stack([first, last])]))
 
         starts = self.documents["start"].to_numpy()
         document = np.searchsorted(starts, found[0] & _POSITION, "right") - 1
         first_word, last_word = (found & _POSITION) - starts[document]
-        spans = {"item_id": items.dictionary.take(found[0] >> 32), "first_word": first_word, "last_word": last_word}
-        return pa.table({name: self.documents[name].take(document) for name in self.documents.column_names} | spans)
+        spans = {"item_id": phrases.item_ids.take(found[0] >> 32), "first_word": first_word, "last_word": last_word}
+        return pa.record_batch(dict(zip(self.documents.column_names, self.documents.take(document).columns)) | spans)
+
+    def _lacks_triple(self, lists: np.ndarray) -> np.ndarray:
+        """For each of some words, whether a bitmap proves that it and the next two never stand in a row here.
+
+        That rules out nearly every phrase without a match, at a cost that does not depend on the length of any list.
+        """
+        in_order = np.zeros(len(self.occurrences) + len(self.documents), np.int64)
+        in_order[self.occurrences[:-1] & _POSITION] = self.occurrences[:-1] >> 32
+        bits = len(in_order).bit_length() + 2
+
+        def slots(words: np.ndarray) -> np.ndarray:
+            return (_hashed([words, np.roll(words, -1), np.roll(words, -2)]) >> np.uint64(64 - bits)).view(np.int64)
+
+        is_absent = np.ones(1 << bits, bool)
+        is_absent[slots(in_order)] = False
+        return is_absent[slots(lists)]
+
+    def _rarest_first(self, phrases: Phrases, chosen: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The offsets of some phrases, and their words by rising frequency: each one's list and its shift."""
+        lengths = phrases.lengths[chosen]
+        bounds, words = offsets_of(lengths), run_indices(phrases.starts[chosen], lengths)
+        frequencies = np.diff(self.offsets)[lists[words]] if phrases.frequencies is None else phrases.frequencies[words]
+        words = words[np.lexsort((frequencies, np.repeat(chosen, lengths)))]
+        return bounds, lists[words], words - np.repeat(words[bounds[:-1]], lengths)
 
     def _intersect(
         self, phrases: np.ndarray, bounds: np.ndarray, terms: np.ndarray, shifts: np.ndarray, slop: int
@@ -112,6 +171,14 @@ class Segment:
         return np.hstack(matches)
 
 
+def _hashed(columns: list[np.ndarray]) -> np.ndarray:
+    """One hash per row of some columns of integers. Its top bits depend on all of them."""
+    hashes = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        hashes = (hashes + column.astype(np.uint64)) * _MIXER
+    return hashes
+
+
 def _merged(spans: np.ndarray) -> np.ndarray:
     """Merge the overlapping ones of some spans, given as a row of firsts above a row of lasts."""
     first, last = spans[:, np.argsort(spans[0])]

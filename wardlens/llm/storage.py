@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,18 +12,20 @@ from pyspark.sql import functions as F
 from wardlens.session import new_folder
 from wardlens.sources.files import temporary_folder
 
-Store = Callable[[DataFrame], DataFrame]
+Store = Callable[..., DataFrame]
 
 MAX_BROADCAST_ROWS = 500_000
+# For rows of megabytes. Parquet would otherwise gather a hundred of them before it first looks at their size.
+LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def store(frame: DataFrame, path: str | None = None) -> DataFrame:
+def store(frame: DataFrame, path: str | None = None, options: Mapping | None = None) -> DataFrame:
     """Write ``frame`` to ``path``, or to a new table in the shared folder, and return the written copy."""
     spark = frame.sparkSession
     path = path or new_folder(spark, "table")
     with freeing_shuffles(spark):
-        frame.write.parquet(path, compression="zstd")
+        frame.write.options(**options or {}).parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -44,7 +46,7 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 def scratch(spark: SparkSession) -> Iterator[Store]:
     """A ``store`` for tables that are needed only until the block ends."""
     with temporary_folder(spark) as folder:
-        yield lambda frame: store(frame, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda frame, *options: store(frame, f"{folder}/{uuid.uuid4().hex}", *options)
 
 
 def for_join(stored: DataFrame) -> DataFrame:
