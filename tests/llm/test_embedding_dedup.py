@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm import plain
 from tests.support import assert_same_rows, rows
 from wardlens.llm import embedding_dedup, tiles, vector_links
+from wardlens.llm.centred_search import CentredSearch
 from wardlens.llm.embedding_dedup import near_duplicate_vectors, passes_for
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -37,8 +38,10 @@ def test_pairs_just_above_the_threshold_link_and_none_just_below(table):
     assert sum(row[1] for row in found) >= 0.99 * sum(true[1] for true in expected) == 990
 
 
-def test_links_are_found_in_a_cone_of_vectors_that_are_alike_without_linking(table, monkeypatch):
+@pytest.mark.parametrize("tile_values", [embedding_dedup.TILE_VALUES, 3000])
+def test_links_are_found_in_a_cone_of_vectors_that_are_alike_without_linking(table, monkeypatch, tile_values):
     monkeypatch.setattr(tiles, "TILE_MEMBERS", 100)
+    monkeypatch.setattr(embedding_dedup, "TILE_VALUES", tile_values)
     rng = np.random.default_rng(3)
     cone = turned(rng, np.tile(rng.normal(size=64), (700, 1)), 0.94)
     vectors = np.vstack([cone, turned(rng, cone[:200], 0.950001), rng.normal(size=(1200, 64))])
@@ -48,9 +51,32 @@ def test_links_are_found_in_a_cone_of_vectors_that_are_alike_without_linking(tab
     assert sum(row[1] for row in found) >= 0.99 * sum(true[1] for true in expected) >= 396
 
 
+def test_vectors_with_a_shared_direction_need_far_fewer_comparisons_than_all_pairs():
+    rng, n_vectors, n_planted = np.random.default_rng(4), 30_000, 1000
+    aside = rng.normal(size=(n_vectors - n_planted, 63))
+    aside = np.vstack([aside, turned(rng, aside[:n_planted], 0.7501)])
+    # Any two vectors have a cosine near 0.8, and the planted pairs one just above 0.95.
+    units = np.insert(math.sqrt(0.2) * aside / np.linalg.norm(aside, axis=1, keepdims=True), 0, math.sqrt(0.8), axis=1)
+    search = CentredSearch(units, np.arange(n_vectors), 0.95, seed=0)
+    left, right = (ends.to_numpy() for ends in search.edges().columns)
+    assert (right - left == n_vectors - n_planted).sum() >= 0.99 * n_planted and len(left) <= n_planted + 2
+    assert search.n_compared < 0.3 * math.comb(n_vectors, 2)
+
+
+def test_a_search_around_the_centre_finds_links_in_cones_within_cones_and_at_the_centre():
+    rng = np.random.default_rng(5)
+    axes = turned(rng, np.tile(rng.normal(size=32), (3, 1)), 0.5)
+    cones = np.vstack([turned(rng, np.tile(axis, (1500, 1)), width) for axis, width in zip(axes, (0.6, 0.85, 0.93))])
+    middle = turned(rng, np.tile(cones.mean(axis=0), (20, 1)), 0.975)
+    units = np.vstack([cones, middle, turned(rng, cones[::9], 0.950001)])
+    edges = CentredSearch(units, np.arange(len(units)), 0.95, seed=0).edges()
+    assert plain.components(len(units), zip(*edges.to_pydict().values())) == [row[2] for row in all_pairs(units)]
+
+
 def test_crowds_larger_than_a_window_and_a_tile_are_counted_exactly(table, monkeypatch):
     monkeypatch.setattr(tiles, "TILE_MEMBERS", 40)
     monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 50)
+    monkeypatch.setattr(embedding_dedup, "TILE_VALUES", 1000)
     rng = np.random.default_rng(1)
     centre = np.tile(rng.normal(size=16), (150, 1))
     crowd = np.vstack([turned(rng, centre, 0.995), turned(rng, centre, 0.97)])

@@ -7,9 +7,11 @@ of all passes are united into components.
 A crowd of near copies outgrows any window. It still becomes one component, in which ``vector_links`` then
 counts every link.
 
-Vectors that are alike without linking outgrow a window too, and push the two ends of a link apart. So a *run*, the
-vectors that share a prefix in a pass, is compared whole if no window spans it. The chance of finding a link thus has
-a lower bound that depends only on its own angle, however the other vectors lie.
+Vectors that are alike without linking outgrow a window too, and push the two ends of a link apart. So the vectors
+of any *run*, those that share a prefix in a pass, that no window spans are *crowded*, and get further passes. For those
+they are sorted into large runs, by a prefix whose length follows from how much they crowd, and ``centred_search``
+makes many passes over each run around its own centre. The chance of finding a link thus has a lower bound however the
+other vectors lie, and a crowded vector is shuffled only a few times more.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.llm.centred_search import MISS_CHANCE, CentredSearch
 from wardlens.llm.components import EDGE_SCHEMA, connected_components, spanning_edges
 from wardlens.llm.storage import Store, for_join, scratch, store
 from wardlens.llm.tiles import pack_tiles, tile_pairs
@@ -34,6 +37,8 @@ HASH_BITS = 64
 BLOCK_VECTORS = 512
 # Each pass shuffles every vector once. The shuffle files of a job are freed before the next one starts.
 PASSES_PER_JOB = 16
+# The vectors of a tile of a crowded run hold about this many numbers.
+TILE_VALUES = 1 << 21
 
 
 def near_duplicate_vectors(
@@ -62,16 +67,17 @@ def near_duplicate_vectors(
             .withColumn("node", F.monotonically_increasing_id())
         )
         n_vectors = vectors.count()
-        seeds = [(seed, number) for number in range(passes or passes_for(n_vectors, threshold, window))]
-        jobs = (seeds[start : start + PASSES_PER_JOB] for start in range(0, len(seeds), PASSES_PER_JOB))
+        jobs = _jobs((seed,), passes or passes_for(n_vectors, threshold, window))
         hashes = [keep(_hashed(vectors, job)) for job in jobs]
         edges = [keep(_window_edges(_sorted(hashed), vectors, threshold, window)) for hashed in hashes]
         components = connected_components(reduce(DataFrame.union, edges), vectors)
-        for hashed in hashes:
-            runs = _runs(hashed, components, math.floor(_prefix_bits(n_vectors, window)))
-            if (overfull := keep(_overfull(runs, window))).isEmpty():
-                continue
-            if not (missed := keep(_run_edges(runs, overfull, vectors, threshold, keep))).isEmpty():
+
+        runs = (_runs(hashed, components, math.floor(_prefix_bits(n_vectors, window))) for hashed in hashes)
+        in_overfull = (part.join(for_join(keep(_mixed(part, window + 2))), "run").select("node") for part in runs)
+        crowded = keep(vectors.join(reduce(DataFrame.union, in_overfull).distinct(), "node", "left_semi"))
+        if not crowded.isEmpty():
+            missed = reduce(DataFrame.union, _crowd_edges(crowded, components, threshold, seed, keep))
+            if not missed.isEmpty():
                 components = connected_components(missed.union(components.select("root", "node")), vectors)
 
         members = keep(vectors.drop("first").join(for_join(components), "node"))
@@ -94,15 +100,23 @@ def near_duplicate_vectors(
     )
 
 
-def passes_for(n_vectors: int, threshold: float, window: int, recall: float = 0.999) -> int:
-    """How many passes find a pair at the very threshold with probability ``recall`` or more.
+def passes_for(n_vectors: int, threshold: float, window: int, recall: float = 1 - MISS_CHANCE) -> int:
+    """How many passes put a pair at the very threshold into one run, with probability ``recall`` or more.
 
-    A pass is sure to connect the pair if both lie in one run, whether a window spans that or it is compared whole.
+    The pair is then found, if a window spans that run, or else it is among the crowded vectors.
     """
-    if n_vectors <= window + 1 or threshold == 1:
-        return 1
-    found = (1 - math.acos(threshold) / math.pi) ** _prefix_bits(n_vectors, window)
-    return math.ceil(math.log1p(-recall) / math.log1p(-found))
+    return 1 if n_vectors <= window + 1 else _passes_at(_prefix_bits(n_vectors, window), threshold, 1 - recall)
+
+
+def _passes_at(bits: float, threshold: float, miss_chance: float = MISS_CHANCE) -> int:
+    in_one_run = (1 - math.acos(threshold) / math.pi) ** bits
+    return math.ceil(math.log(miss_chance) / math.log1p(-in_one_run)) if in_one_run < 1 else 1
+
+
+def _jobs(seed: tuple[int, ...], n_passes: int) -> list[list[tuple]]:
+    """The seeds of each job's passes."""
+    seeds = [(*seed, number) for number in range(n_passes)]
+    return [seeds[start : start + PASSES_PER_JOB] for start in range(0, n_passes, PASSES_PER_JOB)]
 
 
 def _prefix_bits(n_vectors: int, window: int) -> float:
@@ -115,7 +129,7 @@ def _has_direction(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
 
 
-def _hashed(vectors: DataFrame, seeds: list[tuple[int, int]]) -> DataFrame:
+def _hashed(vectors: DataFrame, seeds: list[tuple]) -> DataFrame:
     """Each ``node``'s ``hash`` in each ``pass``, with its vector's ``length`` and a ``tie`` breaker."""
 
     @F.arrow_udf("array<long>")
@@ -158,48 +172,77 @@ def _window_edges(ordered: DataFrame, vectors: DataFrame, threshold: float, wind
 
 def _runs(hashed: DataFrame, components: DataFrame, bits: int) -> DataFrame:
     """Each ``node``'s ``run`` in each pass, and the ``root`` of its component so far, which may be itself."""
-    run = F.struct("pass", "length", F.shiftrightunsigned("hash", HASH_BITS - bits).alias("prefix"))
+    run = F.struct("pass", "length", (F.shiftrightunsigned("hash", HASH_BITS - bits) * min(bits, 1)).alias("prefix"))
     rooted = hashed.join(for_join(components), "node", "left")
     return rooted.select(run.alias("run"), "node", F.coalesce("root", "node").alias("root"))
 
 
-def _overfull(runs: DataFrame, window: int) -> DataFrame:
-    """Each ``run`` of several components that no window spans, with the root of the ``largest`` in it."""
+def _mixed(runs: DataFrame, min_size: int = 2) -> DataFrame:
+    """Each ``run`` of several components: its ``size``, the root of the ``largest``, and ``n_others`` outside that."""
     return (
         runs.groupBy("run", "root")
         .count()
         .groupBy("run")
         .agg(F.sum("count").alias("size"), F.max(F.struct("count", "root")).alias("largest"))
-        .where((F.col("size") > window + 1) & (F.col("size") > F.col("largest.count")))
-        .select("run", F.col("largest.root").alias("largest"))
+        .selectExpr("run", "size", "largest.root AS largest", "size - largest.count AS n_others")
+        .where((F.col("size") >= min_size) & (F.col("n_others") > 0))
     )
 
 
-def _run_edges(runs: DataFrame, overfull: DataFrame, vectors: DataFrame, threshold: float, keep: Store) -> DataFrame:
-    """Edges between the roots of components that link inside an ``overfull`` run.
+def _crowd_edges(
+    crowded: DataFrame, components: DataFrame, threshold: float, seed: int, keep: Store
+) -> Iterator[DataFrame]:
+    """Per job, edges between the roots of components that crowded vectors link."""
+    bits = _cheapest_prefix(keep(_hashed(crowded, [(seed, 1, 1)])), components, threshold)
+    for job in _jobs((seed, 2, 2), _passes_at(bits, threshold)):
+        runs = keep(_runs(_hashed(crowded, job), components, bits))
+        with scratch(crowded.sparkSession) as briefly:
+            yield keep(_run_edges(runs, briefly(_mixed(runs)), crowded, threshold, briefly))
+
+
+def _cheapest_prefix(trial: DataFrame, components: DataFrame, threshold: float) -> int:
+    """The prefix length that moves the fewest vectors, by one trial pass.
+
+    A longer prefix needs more passes, but a run of several tiles is sent once more for each.
+    """
+    moves = F.col("size") * F.ceil(F.col("n_others") / _tile_size(F.col("run")))
+    costs, bits, n_vectors = {}, 0, trial.count()
+    while bits < HASH_BITS and _passes_at(bits, threshold) < min(costs.values(), default=math.inf):
+        per_vector = (_mixed(_runs(trial, components, bits)).agg(F.sum(moves)).first()[0] or 0) / n_vectors
+        costs[bits] = _passes_at(bits, threshold) * per_vector
+        bits += math.ceil(math.log2(max(per_vector, 2)))
+    return min(costs, key=costs.get)
+
+
+def _tile_size(run: Column) -> Column:
+    return F.ceil(TILE_VALUES / (run["length"] + 1))
+
+
+def _run_edges(runs: DataFrame, mixed: DataFrame, vectors: DataFrame, threshold: float, keep: Store) -> DataFrame:
+    """Edges between the roots of components that link inside a ``mixed`` run.
 
-    A run's largest component is not compared with itself, so a crowd of near copies meets only the vectors around it.
+    A component that fills tiles of its own is not searched for links in itself, so a crowd of near copies meets only
+    the vectors around it.
     """
 
-    def part(is_largest: Column) -> Column:
-        return F.struct("run", is_largest.alias("is_largest"))
+    def part(is_apart: Column) -> Column:
+        return F.struct("run", is_apart.alias("is_apart"))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from (_tile_edges(one.values, other.values, threshold) for one, other in zip(*batch.columns))
 
-    members = runs.join(for_join(overfull), "run").join(vectors.select("node", "vector"), "node")
-    group, member = part(F.col("root") == F.col("largest")), F.struct("root", "vector")
-    tiles = pack_tiles(members.select(group.alias("group"), member.alias("member")), keep)
-    neighbours = overfull.select(part(F.lit(False)).alias("group"), part(F.lit(True)).alias("other_group"))
-    pairs = tile_pairs(tiles, neighbours, keep, tiles.where(~F.col("group.is_largest")))
-    return pairs.mapInArrow(compare, EDGE_SCHEMA)
+    members = runs.join(for_join(mixed), "run").join(vectors.select("node", "vector"), "node")
+    fills_tiles = F.col("size") - F.col("n_others") > _tile_size(F.col("run"))
+    grouped = members.select(part(fills_tiles & (F.col("root") == F.col("largest"))), F.struct("root", "vector"))
+    tiles = pack_tiles(grouped.toDF("group", "member"), keep, _tile_size(F.col("group.run")))
+    neighbours = mixed.where(fills_tiles).select(part(F.lit(False)), part(F.lit(True))).toDF("group", "other_group")
+    return tile_pairs(tiles, neighbours, keep, tiles.where(~F.col("group.is_apart"))).mapInArrow(search, EDGE_SCHEMA)
 
 
 def _tile_edges(tile: pa.StructArray, other: pa.StructArray | None, threshold: float) -> pa.RecordBatch:
-    """The fewest edges that connect the roots linking into the other tile, or without one into their own."""
-    other = tile if other is None else other
-    roots, other_roots = tile.field("root").to_numpy(), other.field("root").to_numpy()
-    links = unit_matrix(tile.field("vector")) @ unit_matrix(other.field("vector")).T >= threshold
-    left, right = np.nonzero(links & (roots[:, None] != other_roots))
-    return spanning_edges(roots[left], other_roots[right])
+    """Order and seed follow from the vectors, so a task that runs again finds the same edges."""
+    both = tile if other is None else pa.concat_arrays([tile, other.cast(tile.type)])
+    units, roots = unit_matrix(both.field("vector")), both.field("root").to_numpy()
+    order = np.lexsort(units.T)
+    return CentredSearch(units[order], roots[order], threshold, seed=len(units)).edges()

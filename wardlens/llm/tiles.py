@@ -5,21 +5,25 @@ Tasks get pairs of tiles and return only what they find in them, so pairs of mem
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.storage import Store, for_join
+from wardlens.llm.storage import LARGE_ROWS, Store, for_join
 from wardlens.operators.partitioning import shuffle_width
 
 TILE_MEMBERS = 512
 
 
-def pack_tiles(rows: DataFrame, keep: Store) -> DataFrame:
-    """Rows of ``group`` and a distinct ``member`` as rows of ``group``, ``tile`` and some hundred ``members``."""
-    sizes = rows.groupBy("group").agg(F.ceil(F.count("*") / TILE_MEMBERS).alias("n_tiles"))
+def pack_tiles(rows: DataFrame, keep: Store, size: Column | None = None) -> DataFrame:
+    """Rows of ``group`` and a distinct ``member`` as rows of ``group``, ``tile`` and ``members``.
+
+    A tile has some hundred members, or about ``size``, which may depend on the group.
+    """
+    sizes = rows.groupBy("group").agg(F.ceil(F.count("*") / (TILE_MEMBERS if size is None else size)).alias("n_tiles"))
     tile = F.pmod(F.xxhash64("member"), F.coalesce("n_tiles", F.lit(1))).alias("tile")
     salted = rows.join(for_join(keep(sizes.where("n_tiles > 1"))), "group", "left")
-    return keep(salted.groupBy("group", tile).agg(F.collect_list("member").alias("members")))
+    tiles = salted.groupBy("group", tile).agg(F.collect_list("member").alias("members"))
+    return keep(tiles) if size is None else keep(tiles, LARGE_ROWS)
 
 
 def tile_pairs(tiles: DataFrame, neighbours: DataFrame, keep: Store, within: DataFrame | None = None) -> DataFrame:
