@@ -7,7 +7,9 @@ import math
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import xxhash
+from sentencepiece import SentencePieceProcessor
 
 
 def components(n_nodes: int, links) -> list[int]:
@@ -138,12 +140,40 @@ def spelling_groups(counts: dict[str, int]) -> list[tuple]:
     return [(w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items()]
 
 
+class BestPieces:
+    """The best-scoring segmentation of whole texts under a BPE model, whose ranks give scores by Zipf's law."""
+
+    def __init__(self, path: str):
+        self.model = model = SentencePieceProcessor(model_file=path)
+        ids = [i for i in range(len(model)) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
+        ranked = model.id_to_piece(sorted(ids, key=lambda i: -model.get_score(i)))
+        total = sum(1 / rank for rank in range(1, len(ranked) + 1))
+        self.scores = {piece: round(2**16 * math.log(1 / rank / total)) for rank, piece in enumerate(ranked, 1)}
+        self.longest = max(map(len, ranked))
+
+    def __call__(self, text: str) -> list[int]:
+        marked, best, ids = self.model.normalize(text), [(0, 0)], []
+        for end in range(1, len(marked) + 1):
+            sizes = [n for n in range(1, min(end, self.longest) + 1) if n == 1 or marked[end - n : end] in self.scores]
+            best.append(max((best[end - n][0] + self.scores.get(marked[end - n : end], -(10**9)), n) for n in sizes))
+        end = len(marked)
+        while end:
+            piece, end = marked[end - best[end][1] : end], end - best[end][1]
+            pieces = [piece] if piece in self.scores else [f"<0x{byte:02X}>" for byte in piece.encode()]
+            ids += self.model.piece_to_id(pieces[::-1])
+        return ids[::-1]
+
+    def segmentations(self, word: str) -> list[list[str]]:
+        heads = [word[:end] for end in range(1, len(word) + 1) if word[:end] in self.scores]
+        return [[head, *rest] for head in heads for rest in self.segmentations(word[len(head) :])] if word else [[]]
+
+
 class KneserNey:
     """Interpolated modified Kneser-Ney by its recursive definition."""
 
-    def __init__(self, texts: list[list[int]], order: int, n_ids: int):
+    def __init__(self, texts: list[list[int]], order: int, n_ids: int, count_as=list):
         self.order, self.n_ids, self.followers, self.discounts = order, n_ids, defaultdict(dict), {}
-        counts = Counter(gram for text in texts for gram in self.grams(text))
+        counts = Counter(gram for text in texts for gram in count_as(self.grams(text)))
         for length in range(order, 0, -1):
             self.discounts[length] = self._discounts(Counter(counts.values()))
             for gram, count in counts.items():
@@ -160,8 +190,9 @@ class KneserNey:
         followers, discounts = self.followers[gram[:-1]], self.discounts[len(gram)]
         if not followers:
             return self.probability(gram[1:])
-        count, freed = followers.get(gram[-1], 0), sum(discounts[min(c, 3)] for c in followers.values())
-        return (count - discounts[min(count, 3)] + freed * self.probability(gram[1:])) / sum(followers.values())
+        count = followers.get(gram[-1], 0)
+        cut, *freed = np.interp([count, *followers.values()], range(4), discounts).tolist()
+        return (count - cut + sum(freed) * self.probability(gram[1:])) / sum(followers.values())
 
     def log_likelihood(self, text: list[int]) -> float:
         return sum(n * math.log(self.probability(gram)) for gram, n in Counter(self.grams(text)).items())
@@ -174,3 +205,29 @@ class KneserNey:
             if min(found) > 0:
                 return [0, *found]
         return [0, 0.5, 1, 1.5]
+
+
+def class_models(toxic: list[list[int]], ordinary: list[list[int]], n_ids: int) -> list[KneserNey]:
+    """The toxic and the ordinary trigram model, with the default weighing of evidence."""
+    models, in_toxic, in_all = [KneserNey(toxic + ordinary, 3, n_ids, set) for _ in range(2)], Counter(), Counter()
+    for counter, texts in ((in_toxic, toxic), (in_all, toxic + ordinary)):
+        counter.update(gram[skip:] for text in texts for gram in set(models[0].grams(text)) for skip in range(4))
+    overall = in_toxic[()] / in_all[()]
+
+    def share(gram: tuple) -> float:
+        if not gram:
+            return overall
+        backoff, found, n = share(gram[1:]), in_toxic[gram], in_all[gram]
+        by_chance = 3 * backoff / (3 * backoff + 1 - backoff)
+        cells = [(found, by_chance), (n - found, 1 - by_chance)] if found / n > by_chance else []
+        weight = 1 / (1 + math.exp(7 - sum(k * math.log(k / n / chance) for k, chance in cells if k)))
+        mixed = weight * (found + backoff) / (n + 1) + (1 - weight) * backoff
+        odds = overall / (1 - overall)
+        odds *= math.exp(round(64 * math.log(mixed / (1 - mixed) / odds)) / 64)
+        return odds / (1 + odds)
+
+    for context, followers in list(models[0].followers.items()):
+        for token in followers:
+            followers[token] *= share((*context, token)) / overall
+            models[1].followers[context][token] *= (1 - share((*context, token))) / (1 - overall)
+    return models

@@ -87,6 +87,28 @@ def test_toxicity_is_learned_despite_copies_and_odd_labels(spark, table, odd_row
     assert score_toxicity(table([]), learned).collect() == []
 
 
+def test_toxicity_follows_its_definition_and_two_sightings_raise_a_score(spark, table, odd_rows, word_tokenizer):
+    # "Zounds" is a made-up insult that only two toxic documents hold; "gadzooks" is in two ordinary ones.
+    toxic = [rude(i) for i in range(12)] + [rude(0), f"{prose(20)} zounds", f"{prose(21)} zounds"]
+    ordinary = [prose(i) for i in range(30, 130)] + [f"{prose(22)} gadzooks", f"{prose(23)} gadzooks", ""]
+    labels = small_table(spark, [(i, int(i < len(toxic))) for i in range(len(toxic + ordinary))], LABELS)
+    learned = fit_toxicity(table(enumerate(toxic + ordinary)), labels, word_tokenizer, copy_similarity=None)
+
+    whole = library(word_tokenizer)
+    models = plain.class_models(list(map(whole, toxic)), list(map(whole, ordinary)), 49_408)
+    typical = sum(len(set(models[0].grams(whole(text)))) for text in toxic + ordinary) / len(toxic + ordinary)
+    endings = [(500 + i, f"{prose(500)} {word}") for i, word in enumerate(["zounds", "gadzooks", "unseen"])]
+    expected = []
+    for doc_id, text in [*odd_rows[:-1], (400, rude(400)), *endings]:
+        ids = whole(text or "")
+        ratio = (models[0].log_likelihood(ids) - models[1].log_likelihood(ids)) / (len(ids) + 1)
+        expected.append((doc_id, ratio, 1 / (1 + (len(ordinary) + 1) / (len(toxic) + 1) * math.exp(-typical * ratio))))
+    scored = score_toxicity(table([*odd_rows[:-1], (400, rude(400)), *endings]), learned).toArrow()
+    assert_same_rows(scored.select(["doc_id", "log_ratio", "score"]), expected, 2e-5)
+    scores = dict(zip(scored["doc_id"].to_pylist(), scored["score"].to_pylist()))
+    assert scores[500] > 1.03 * max(scores[501], scores[502])
+
+
 def test_documents_that_only_share_a_passage_are_all_learned_and_copies_once(spark, table, word_tokenizer):
     # All texts are made up for the test. The toxic ones share a passage, at a similarity of about 0.5.
     toxic = [f"{prose(0, 120)} {rude(i)}" for i in range(1, 41)] * 2

@@ -94,7 +94,11 @@ def _estimate_discounts(counts: Sequence[DataFrame]) -> list[tuple[float, ...]]:
 
 
 def _discount(count: Column, discounts: Sequence[float]) -> Column:
-    return F.least(count, F.when(count <= 1, discounts[0]).when(count <= 2, discounts[1]).otherwise(discounts[2]))
+    """A count that is no whole number takes its discount from the line between those of its neighbours."""
+    cut = F.lit(discounts[2])
+    for whole, below, above in zip((3, 2, 1), (discounts[1], discounts[0], 0.0), reversed(discounts)):
+        cut = F.when(count <= whole, above - (above - below) * (whole - count)).otherwise(cut)
+    return cut
 
 
 def _backoff(name: str) -> Column:

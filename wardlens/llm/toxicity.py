@@ -1,9 +1,11 @@
 """Toxicity scores from two Kneser-Ney models, one of toxic and one of ordinary text.
 
 Toxic text is mostly ordinary text, and there is far less of it. Two independent models would differ mainly by
-chance, in the rare n-grams that each happened to see. So both rest on *shared* counts, pooled over the classes,
-and take their own class's count only for a *telling* n-gram: one that is clearly more common in toxic documents,
-or that backs off to such an n-gram. Harmless n-grams are never telling, so they cannot be used to offset insults.
+chance, in the rare n-grams and the topics that each happened to see. So both are built on *shared* counts, pooled over
+the classes, which each n-gram divides between them by its *toxic share*. That share is interpolated between the
+n-gram's own counts and the share of the shorter n-gram that it backs off to, down to the share of all text. The own
+counts weigh the more, the less chance can explain them: one sighting moves next to nothing, two a little, and ten
+decide. Only an excess in toxic text gains weight, so that harmless words cannot be used to offset insults.
 """
 
 from __future__ import annotations
@@ -11,13 +13,13 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.functions.numeric import sigmoid
 from wardlens.llm.batches import by_bytes, with_columns
 from wardlens.llm.corpus import IDENTITY_SCHEMA, bytes_of
 from wardlens.llm.kneser_ney import NgramModels, estimate
@@ -27,9 +29,10 @@ from wardlens.llm.storage import Store, for_join, scratch
 from wardlens.llm.words import shingle_hashes
 
 CLASSES = ("toxic", "ordinary")
-# Training documents are near copies from this Jaccard similarity of their word shingles on.
+# A share is held as its *lean*, the log-odds above those of all text, in whole steps. Most n-grams then lean by 0.
+LEAN_STEP = 1 / 64
 NEAR_COPY_SIMILARITY = 0.8
-# Candidates for that are found by this many pairs of min-hashes of the shingles.
+# Candidates for near copies are found by this many pairs of min-hashes of their word shingles.
 _BANDS, _SHINGLE_WORDS = 3, 5
 
 
@@ -48,31 +51,40 @@ def fit_toxicity(
     tokenizer_path: str,
     order: int = 3,
     min_ratio: float = 3.0,
-    min_evidence: float = 6.0,
+    half_evidence: float = 7.0,
+    copy_similarity: float | None = NEAR_COPY_SIMILARITY,
     path: str | None = None,
 ) -> ToxicityModel:
     """Learn from all documents whose ``doc_id`` has a ``toxic`` label of 0 or 1; of conflicting labels, 1 wins.
 
-    An n-gram is telling if the counts speak against its being at most ``min_ratio`` times as common in toxic text,
-    by a log-likelihood ratio of ``min_evidence``. Repetition is no evidence: an n-gram counts once per document,
-    and copies and near copies count once per class. Unless both classes occur, no n-gram is telling.
+    An n-gram's *evidence* is the log-likelihood ratio against its toxic odds being at most ``min_ratio`` times those
+    of its backoff. The weight of its own counts is the logistic function of that evidence less ``half_evidence``. An
+    n-gram counts once per document. Unless both classes occur, the two models are the same.
+
+    By default copies count once per class, and so do near copies: texts whose five-word shingles have a Jaccard
+    similarity of ``copy_similarity`` or more. With None, every labelled row is learned.
     """
     ngrams = Ngrams.of(tokenizer_path, order)
     with scratch(documents.sparkSession) as keep:
         usable = labels.where(F.col("toxic").cast("int").isin(0, 1))
         labels = keep(usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")))
-        labelled = keep(documents.select("doc_id", "text").join(for_join(labels), "doc_id"))
-        originals = keep(_originals(labelled, keep))
-        n_documents, n_toxic = originals.select(F.count("*"), F.count_if("toxic")).first()
+        training = keep(documents.select("doc_id", "text").join(for_join(labels), "doc_id"))
+        learned = training if copy_similarity is None else keep(_originals(training, copy_similarity, keep))
+        n_documents, n_toxic = learned.select(F.count("*"), F.count_if("toxic")).first()
+        if learned is not training:
+            training = training.join(for_join(learned), ["doc_id", "toxic"])
 
-        training = labelled.join(for_join(originals), ["doc_id", "toxic"]).withColumn("ordinary", ~F.col("toxic"))
+        training = training.withColumn("ordinary", ~F.col("toxic"))
         counts = count_ngrams(training, ngrams, keep, CLASSES, once_per_document=True)
-        totals = _totals(counts)
-        counts = _class_counts(counts, totals, ngrams, _is_telling(totals[-1], min_ratio, min_evidence), keep)
+        n_in_toxic, n_in_all = (n or 0 for n in counts[0].agg(F.sum(seen("toxic")), F.sum(seen(SHARED))).first())
+        if 0 < n_in_toxic < n_in_all:
+            counts = _class_counts(counts, ngrams, n_in_toxic / n_in_all, min_ratio, half_evidence, keep)
+        else:
+            counts = [table.withColumns(dict.fromkeys(CLASSES, F.col(SHARED))) for table in counts]
         return ToxicityModel(
             estimate(counts, ngrams, CLASSES, keep, path),
             math.log((n_toxic + 1) / (n_documents - n_toxic + 1)),
-            totals[-1][SHARED] / max(n_documents, 1),
+            n_in_all / max(n_documents, 1),
         )
 
 
@@ -96,7 +108,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     )
 
 
-def _originals(labelled: DataFrame, keep: Store) -> DataFrame:
+def _originals(labelled: DataFrame, similarity: float, keep: Store) -> DataFrame:
     """``doc_id`` and ``toxic`` of the documents that are no copy or verified near copy of another in their class.
 
     Of equal texts the smallest id stays. Each text is compared with the first, by text hash, under each signature.
@@ -124,17 +136,17 @@ def _originals(labelled: DataFrame, keep: Store) -> DataFrame:
     firsts = keep(banded.groupBy(bucket).agg(F.min("text_hash").alias("first"), F.count("*").alias("n")).where("n > 1"))
     later = banded.join(for_join(firsts), bucket).where(F.col("text_hash") != F.col("first"))
     candidates = keep(later.select("toxic", "text_hash", "first").distinct())
-    copies = keep(_near_copies(candidates, labelled, keep))
+    copies = keep(_near_copies(candidates, labelled, similarity, keep))
     return signed.join(for_join(copies), ["toxic", "text_hash"], "left_anti").select("doc_id", "toxic").distinct()
 
 
-def _near_copies(candidates: DataFrame, labelled: DataFrame, keep: Store) -> DataFrame:
+def _near_copies(candidates: DataFrame, labelled: DataFrame, similarity: float, keep: Store) -> DataFrame:
     """``toxic`` and ``text_hash`` of the ``candidates`` that are near copies of the text whose hash is ``first``."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [_similarity(one.as_py(), other.as_py()) for one, other in zip(batch["text"], batch["first_text"])]
-            yield batch.select(["toxic", "text_hash"]).filter(np.array(found) >= NEAR_COPY_SIMILARITY)
+            yield batch.select(["toxic", "text_hash"]).filter(np.array(found) >= similarity)
 
     wanted = keep(candidates.select(F.explode(F.array("text_hash", "first")).alias("text_hash")).distinct())
     texts = keep(bytes_of(labelled).join(for_join(wanted), "text_hash").select("text_hash", "text").distinct())
@@ -157,38 +169,35 @@ def _similarity(one: bytes, other: bytes) -> float:
     return n_shared / n_either if n_either else 1.0
 
 
-def _totals(counts: Sequence[DataFrame]) -> list[Row]:
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*CLASSES, SHARED)]
-    each = (table.select(F.lit(i).alias("table"), *sums) for i, table in enumerate(counts))
-    return sorted(reduce(DataFrame.union, each).collect())
-
+def _class_counts(
+    counts: Sequence[DataFrame], ngrams: Ngrams, overall: float, min_ratio: float, half_evidence: float, keep: Store
+) -> list[DataFrame]:
+    """Give each class its part of the shared counts, on a scale at which the ``overall`` toxic share changes none."""
 
-def _is_telling(sizes: Row, min_ratio: float, min_evidence: float) -> Column:
-    """A one-sided binomial test of the share of an n-gram's occurrences that are toxic."""
-    if not sizes.toxic or not sizes.ordinary:
-        return F.lit(False)
-    share = min_ratio * sizes.toxic / (min_ratio * sizes.toxic + sizes.ordinary)
-    toxic, ordinary, both = (F.col(seen(name)) for name in (*CLASSES, SHARED))
+    def share_at(lean: Column) -> Column:
+        return sigmoid(math.log(overall / (1 - overall)) + LEAN_STEP * lean)
 
     def surprise(found: Column, expected: Column) -> Column:
         return F.when(found > 0, found * F.log(found / expected)).otherwise(0.0)
 
-    evidence = surprise(toxic, both * share) + surprise(ordinary, both * (1 - share))
-    return (toxic > both * share) & (evidence >= min_evidence)
-
-
-def _class_counts(
-    counts: Sequence[DataFrame], totals: Sequence[Row], ngrams: Ngrams, is_telling: Column, keep: Store
-) -> list[DataFrame]:
-    """Give each class the shared count, or for a telling n-gram its own count on the scale of the shared ones."""
+    toxic, both = F.col(seen("toxic")), F.col(seen(SHARED))
+    backoff, expected, share, lean = map(F.col, ("backoff", "expected", "share", "lean"))
+    excess = surprise(toxic, expected) + surprise(both - toxic, both - expected)
+    own_weight = sigmoid(F.when(toxic > expected, excess).otherwise(0) - half_evidence)
+    odds_ratio = share / F.greatest(1 - share, F.lit(1e-12)) * ((1 - overall) / overall)
+    parts = {"toxic": share_at(lean) / overall, "ordinary": (1 - share_at(lean)) / (1 - overall)}
     tables = []
-    for length, (table, total) in enumerate(zip(counts, totals), 1):
-        telling = is_telling
+    for length, table in enumerate(counts, 1):
+        inherited = F.lit(0)
         if tables:
-            shorter = keep(tables[-1].where("telling").select(F.col("key").alias("telling_suffix")))
-            table = table.join(for_join(shorter), ngrams.suffix(length - 1) == F.col("telling_suffix"), "left")
-            telling |= F.col("telling_suffix").isNotNull()
-        scaled = {name: F.col(name) * (total[SHARED] / max(total[name], 1)) for name in CLASSES}
-        chosen = {name: F.when(F.col("telling"), own).otherwise(F.col(SHARED)) for name, own in scaled.items()}
-        tables.append(table.withColumn("telling", telling).drop("telling_suffix").withColumns(chosen))
+            leaning = keep(tables[-1].where(lean != 0).select("key", "lean").toDF("shorter", "inherited"))
+            table = table.join(for_join(leaning), ngrams.suffix(length - 1) == F.col("shorter"), "left")
+            inherited = F.coalesce("inherited", F.lit(0))
+        tables.append(
+            table.withColumn("backoff", share_at(inherited))
+            .withColumn("expected", both * min_ratio * backoff / (1 + (min_ratio - 1) * backoff))
+            .withColumn("share", backoff + own_weight * (toxic - both * backoff) / (both + 1))
+            .withColumn("lean", F.rint(F.log(odds_ratio) / LEAN_STEP))
+            .withColumns({name: F.col(SHARED) * F.when(lean != 0, part).otherwise(1) for name, part in parts.items()})
+        )
     return tables
