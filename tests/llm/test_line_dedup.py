@@ -1,5 +1,9 @@
 """Dropping lines that documents share."""
 
+import random
+
+from tests.llm import plain
+from tests.llm.made_up import prose
 from tests.support import assert_same_rows
 from wardlens.llm import storage
 from wardlens.llm.line_dedup import drop_repeated_lines
@@ -37,6 +41,16 @@ def test_null_and_repeated_ids_count_as_one_document_each(table):
     ])
 
 
+def test_random_documents_equal_the_definition(table, odd_rows):
+    rng, lines = random.Random(0), [*prose(1, 600).split("\n"), "", "short", "é" * 9, "É" * 10, "é" * 10]
+
+    def line() -> str:
+        return rng.choice(["", " ", "\xa0"]) + rng.choice([str, str.upper])(rng.choice(lines)) + rng.choice(["", "\r"])
+
+    given = odd_rows + [(rng.choice([None, *range(90)]), "\n".join(line() for _ in range(4))) for _ in range(100)]
+    assert_same_rows(outcome(table(given)), plain.without_repeated_lines(given))
+
+
 def test_thresholds_and_a_very_long_text(table):
     long = [f"line {number}" if number % 2 else "menu" for number in range(40_000)]
     documents = table([(1, "menu\nline 1"), (2, "menu"), (3, "\n".join(long))])

@@ -19,7 +19,7 @@ from wardlens.llm import queries
 from wardlens.llm.__main__ import main
 from wardlens.llm.token_store import TokenStore
 from wardlens.llm.vocabularies import tokenizer_path
-from wardlens.session import small_table
+from wardlens.session import shared_folder, small_table
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +76,11 @@ def test_token_counts_and_sentence_pieces(spark, sample_dir, texts, byte_tokeniz
     assert rows(queries.sentence_pieces(spark, sample_dir)) == [(i, len(ids), ids, True) for i, ids in pieces]
 
 
+def test_likeliest_pieces(spark, sample_dir, texts, piece_model):
+    pieces = zip(texts, map(plain.BestPieces(piece_model), texts.values()))
+    assert rows(queries.likeliest_pieces(spark, sample_dir)) == [(i, len(ids), ids, True) for i, ids in pieces]
+
+
 def test_byte_pair_digests(spark, sample_dir, texts):
     whole = rank_library(Path(tokenizer_path(queries.BYTE_RANKS)).read_bytes())
     encoded = {doc_id: np.array(whole(text), "<u4") for doc_id, text in texts.items()}
@@ -123,11 +128,13 @@ def test_the_command_line_stores_a_result_once(spark, planted_dir, tmp_path):
 
 
 def test_each_stage_drops_what_was_planted_and_a_stopped_run_resumes(spark, planted_dir, piece_model, tmp_path):
+    working_tables = set(Path(shared_folder(spark)).iterdir())
     with stopped_at("simhash_near_dedup"):
         corpus_pipeline.run(spark, planted_dir, str(tmp_path))
     finished = stored_files(tmp_path)
     result = corpus_pipeline.run(spark, planted_dir, str(tmp_path))
     assert finished < stored_files(tmp_path)
+    assert set(Path(shared_folder(spark)).iterdir()) == working_tables
 
     given = spark.read.parquet(f"{planted_dir}/documents.parquet")
     kept = [given, *(spark.read.parquet(f"{tmp_path}/{name}") for name, _ in corpus_pipeline.STAGES[:-1])]
@@ -137,7 +144,7 @@ def test_each_stage_drops_what_was_planted_and_a_stopped_run_resumes(spark, plan
 
     final = rows(kept[-1].select("doc_id", "text", "n_chars"))
     assert (102, prose(102), len(prose(102))) in final and (1, None, 0) in final
-    whole = library(piece_model)
+    whole = plain.BestPieces(piece_model)
     assert_same_rows(result.drop("n_tokens"), [(doc_id, whole(text or ""), True) for doc_id, text, _ in final])
 
 

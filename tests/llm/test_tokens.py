@@ -12,12 +12,13 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tests.llm.made_up import garbled_texts, prose
+from tests.llm import plain
+from tests.llm.made_up import garbled_texts, prose, words
 from tests.support import assert_same_rows
 from wardlens.llm import span_encoding, span_memory
 from wardlens.llm.batches import balanced_slices
 from wardlens.llm.json_tokenizer import JsonEncoder
-from wardlens.llm.piece_model import PieceModel, SharedPrefixViterbi
+from wardlens.llm.piece_model import MergeOrderSearch, PieceModel, SharedPrefixViterbi
 from wardlens.llm.pieces import decode_pieces, encode_pieces
 from wardlens.llm.token_counts import count_tokens
 
@@ -47,7 +48,7 @@ def handmade_model(kind: str, scores: dict[str, float]) -> bytes:
 
 @pytest.mark.parametrize(
     ("vocabulary", "kind"),
-    [*zip(VOCABULARIES, [JsonEncoder, JsonEncoder, PieceModel]), ("piece_model", SharedPrefixViterbi)],
+    [*zip(VOCABULARIES, [JsonEncoder, JsonEncoder, PieceModel]), ("piece_model", MergeOrderSearch)],
 )
 def test_cutting_into_spans_changes_no_id(request, vocabulary, kind):
     path = request.getfixturevalue(vocabulary)
@@ -99,18 +100,41 @@ def test_counts_of_odd_rows(request, table, odd_rows, vocabulary):
     assert count_tokens(table([]), path).collect() == []
 
 
-@pytest.mark.parametrize("kind", ["UNIGRAM", "BPE"])
-def test_viterbi_on_handmade_models_with_unknown_characters(kind):
+@pytest.mark.parametrize(("kind", "search"), [("UNIGRAM", SharedPrefixViterbi), ("BPE", MergeOrderSearch)])
+def test_viterbi_on_handmade_models_with_unknown_characters(kind, search):
     rng = random.Random(0)
     spellings = ["".join(letters) for n in (2, 3, 4) for letters in itertools.product("abc", repeat=n)]
     pieces = ["▁", "a", "b", "▁a", "▁ab", *rng.sample(spellings, 50)]
     model = handmade_model(kind, {piece: -rng.uniform(1, 9) for piece in pieces})
     texts = ["".join(rng.choices("aaabbbc ?.", k=14)) for _ in range(500)]
     whole = SentencePieceProcessor(model_proto=model)
-    for found, expected in zip(encoded(SharedPrefixViterbi(model), texts), whole.encode(texts)):
+    for found, expected in zip(encoded(search(model), texts), whole.encode(texts)):
         assert found == expected or (kind == "UNIGRAM" and sorted(found) == sorted(expected))
 
 
+def test_no_segmentation_scores_higher_than_the_one_found(piece_model):
+    encoder, defined = SharedPrefixViterbi(Path(piece_model).read_bytes()), plain.BestPieces(piece_model)
+    texts = [*set(words(0, 400)), "information", "unbelievably"]
+    for text, ids in zip(texts, encoded(encoder, texts)):
+        totals = {tuple(way): sum(map(defined.scores.get, way)) for way in defined.segmentations("▁" + text)}
+        assert totals[tuple(defined.model.id_to_piece(ids))] == max(totals.values())
+
+    @settings(max_examples=300, deadline=None, database=None, derandomize=True)
+    @given(st.lists(garbled_texts, min_size=1, max_size=8))
+    def check(texts):
+        assert encoded(encoder, texts) == list(map(defined, texts))
+
+    check()
+
+
+def test_other_scores_give_other_ids_for_the_same_text(piece_model):
+    usual, reversed_ranks = (SharedPrefixViterbi(Path(piece_model).read_bytes()) for _ in range(2))
+    reversed_ranks.scores = dict(zip(usual.scores, reversed(usual.scores.values())))
+    found = [np.array(*encoded(encoder, [prose(1)])) for encoder in (usual, reversed_ranks)]
+    assert len(set(found[0]) ^ set(found[1])) > 20
+    assert [usual.decode(ids, np.array([0, len(ids)])) for ids in found] == [[prose(1)]] * 2
+
+
 def test_viterbi_visits_each_node_of_the_trie_once(piece_model, monkeypatch):
     encoder, visited = SharedPrefixViterbi(Path(piece_model).read_bytes()), []
     node = encoder._node
@@ -119,8 +143,9 @@ def test_viterbi_visits_each_node_of_the_trie_once(piece_model, monkeypatch):
     assert visited == ["▁", "▁t", "▁th", "▁the", "▁them", "▁then", "▁ther", "▁there"]
 
 
-def test_odd_rows_are_encoded_and_decoded_exactly(table, odd_rows, piece_model):
-    whole, result = library(piece_model), encode_pieces(table([*odd_rows, (12, "a▁b")]), piece_model)
+@pytest.mark.parametrize(("rule", "definition"), [("scores", plain.BestPieces), ("merges", library)])
+def test_odd_rows_are_encoded_and_decoded_exactly(table, odd_rows, piece_model, rule, definition):
+    whole, result = definition(piece_model), encode_pieces(table([*odd_rows, (12, "a▁b")]), piece_model, rule)
     expected = [(doc_id, whole(text or ""), True) for doc_id, text in odd_rows]
     assert_same_rows(result.drop("text_hash"), [*expected, (12, whole("a b"), False)])
     assert_same_rows(decode_pieces(result, piece_model), [*((i, text or "") for i, text in odd_rows), (12, "a b")])

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from wardlens.llm import queries
 from wardlens.session import build_session
+from wardlens.sources.files import working_tables
 from wardlens.sources.results import Results
 
 JOBS = {
@@ -22,6 +23,7 @@ JOBS = {
     "decontamination": queries.benchmark_overlap,
     "token-counts": queries.token_counts,
     "pieces": queries.sentence_pieces,
+    "likeliest-pieces": queries.likeliest_pieces,
     "filter-audit": queries.filter_interactions,
     "byte-pairs": queries.byte_pair_digests,
     "spelling": queries.spelling_variants,
@@ -44,7 +46,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     store_dir = f"{results.path}/store-{uuid.uuid4().hex[:8]}"
     offered = {"tokenizer_dir": options.tokenizers, "output_dir": store_dir, "state_dir": options.state}
     taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
-    results.table("result", lambda: job(spark, options.input, **taken)).show()
+    with working_tables(spark):
+        results.table("result", lambda: job(spark, options.input, **taken)).show()
 
 
 if __name__ == "__main__":

@@ -21,7 +21,8 @@ def drop_repeated_lines(documents: DataFrame, min_documents: int = 2, min_length
 
     A null or empty text is one empty line. Rows that share an id count as one document, and so do all rows
     without an id, which rank last. Repeated rows each get their result, and further columns travel inside
-    ``document``, where no name can clash.
+    ``document``, where no name can clash. A very long text or line is taken whole, in memory of a few times its
+    size, and an empty table gives no rows.
 
     Only hashes and positions are counted and joined; the texts move once, to meet their dropped positions.
     """

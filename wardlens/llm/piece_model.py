@@ -1,13 +1,16 @@
 """SentencePiece models inside a task: Viterbi search that shares its work between words with a common prefix.
 
-A unigram model's best segmentation has the highest sum of piece scores. The scores of a BPE model are merge
-ranks, and their sum means nothing. But a row of pieces is what merging gives exactly if each two neighbours
-would be left apart when merged on their own (Berglund and van der Merwe, 2023). So the same search serves
-both kinds: for BPE it only steps between such pairs, and then finds the ids that the model was trained with.
+The best segmentation has the highest sum of piece scores, which are log-probabilities. A unigram model states them.
+A BPE model only ranks its pieces, the commonest first, and Zipf's law turns those ranks into probabilities.
+
+The best segmentation need not be the one that a BPE model's merges give. Where just those ids are needed, the same
+walk finds them: a row of pieces is what merging gives exactly if each two neighbours would be left apart when merged
+on their own (Berglund and van der Merwe, 2023).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -21,6 +24,8 @@ WORD_MARK = "▁"
 MAX_REMEMBERED_PAIRS = 300_000
 # How far an unknown character scores below the worst piece.
 _UNKNOWN_PENALTY = 10.0
+# Scores from ranks are whole multiples of this, so that their sums are exact and ties do not depend on rounding.
+_SCORE_STEP = 2.0**-16
 
 Node = tuple[float, int, int]
 
@@ -91,14 +96,12 @@ class SharedPrefixViterbi(PieceModel):
         has_fixed_pieces = any(p.type in (p.USER_DEFINED, p.UNUSED) for p in pieces)
         if trainer.model_type not in (trainer.UNIGRAM, trainer.BPE) or has_fixed_pieces:
             raise ValueError("Viterbi search takes unigram and BPE models without user-defined or unused pieces")
-        self._is_bpe = trainer.model_type == trainer.BPE
-        self._spellings = [p.piece for p in pieces] + [""]
         self._root = (0.0, len(pieces), 0)
-        self._scores = [p.score for p in pieces]
-        self._unknown_score = min(self._scores[i] for i in self.ids.values()) - _UNKNOWN_PENALTY
+        stated = {piece: pieces[piece].score for piece in self.ids.values()}
+        self.scores = _zipf_scores(stated) if trainer.model_type == trainer.BPE else stated
+        self._unknown_score = min(self.scores.values()) - _UNKNOWN_PENALTY
         self._byte_ids = {int(p.piece[1:-1], 16): i for i, p in enumerate(pieces) if p.type == p.BYTE}
         self._longest = max(map(len, self.ids))
-        self._pairs: dict[int, bool] = {}
 
     def encode_spans(self, spans: list[str]) -> Iterator[list[int]]:
         """Sorted words list their trie depth-first, so only the path to the current word need be held.
@@ -117,33 +120,18 @@ class SharedPrefixViterbi(PieceModel):
             previous = word
 
     def _node(self, path: list[Node], word: str, depth: int) -> Node:
+        """Of equally good steps the longest wins."""
         best, piece_of = None, self.ids.get
         for start in range(max(0, depth - self._longest), depth):
-            piece = piece_of(word[start:depth])
-            if piece is None:
-                continue
-            score, before, _ = path[start]
-            score += self._scores[piece]
-            if self._is_bpe:
-                if self._stay_apart(before, piece):
-                    return score, piece, start
-            elif best is None or score > best[0]:
-                best = score, piece, start
+            if (piece := piece_of(word[start:depth])) is not None:
+                score = path[start][0] + self.scores[piece]
+                if best is None or score > best[0]:
+                    best = score, piece, start
         score = path[depth - 1][0] + self._unknown_score
         if best is None or (word[depth - 1] not in self.ids and score > best[0]):
             return score, ~ord(word[depth - 1]), depth - 1
         return best
 
-    def _stay_apart(self, step: int, piece: int) -> bool:
-        """Whether merging the characters of a step and a piece gives just those two. One piece per node passes."""
-        pair = step << 32 | piece
-        if (apart := self._pairs.get(pair)) is None:
-            if len(self._pairs) >= MAX_REMEMBERED_PAIRS:
-                self._pairs.clear()
-            left, merge = chr(~step) if step < 0 else self._spellings[step], self.verbatim.encode
-            apart = self._pairs[pair] = merge(left + self._spellings[piece]) == [*merge(left), piece]
-        return apart
-
     def _trace_back(self, path: list[Node], word: str) -> list[int]:
         """An unknown character becomes its bytes, or with its unknown neighbours one unknown piece."""
         ids, depth = [], len(word)
@@ -158,6 +146,40 @@ class SharedPrefixViterbi(PieceModel):
         return ids[::-1]
 
 
+class MergeOrderSearch(SharedPrefixViterbi):
+    """Finds the ids of a BPE model's merges, by stepping only between pieces that merging leaves apart."""
+
+    def __init__(self, vocabulary: bytes):
+        super().__init__(vocabulary)
+        if self.model.trainer_spec.model_type != self.model.trainer_spec.BPE:
+            raise ValueError("Only a BPE model has merges")
+        self._spellings = [p.piece for p in self.model.pieces] + [""]
+        self._pairs: dict[int, bool] = {}
+
+    def _node(self, path: list[Node], word: str, depth: int) -> Node:
+        for start in range(max(0, depth - self._longest), depth):
+            if (piece := self.ids.get(word[start:depth])) is not None and self._stay_apart(path[start][1], piece):
+                return 0.0, piece, start
+        return 0.0, ~ord(word[depth - 1]), depth - 1
+
+    def _stay_apart(self, step: int, piece: int) -> bool:
+        """Whether merging the characters of a step and a piece gives just those two. One piece per node passes."""
+        pair = step << 32 | piece
+        if (apart := self._pairs.get(pair)) is None:
+            if len(self._pairs) >= MAX_REMEMBERED_PAIRS:
+                self._pairs.clear()
+            left, merge = chr(~step) if step < 0 else self._spellings[step], self.verbatim.encode
+            apart = self._pairs[pair] = merge(left + self._spellings[piece]) == [*merge(left), piece]
+        return apart
+
+
+def _zipf_scores(stated: dict[int, float]) -> dict[int, float]:
+    """Log-probabilities that fall in inverse proportion to each piece's rank by its stated score."""
+    ranked = sorted(stated, key=lambda piece: -stated[piece])
+    total = math.fsum(1 / rank for rank in range(1, len(ranked) + 1))
+    return {piece: round(-math.log(rank * total) / _SCORE_STEP) * _SCORE_STEP for rank, piece in enumerate(ranked, 1)}
+
+
 def _surface(piece, unknown: str) -> bytes:
     """The bytes that a piece stands for in a text."""
     if piece.type == piece.BYTE:

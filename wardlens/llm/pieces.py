@@ -10,22 +10,26 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.batches import BATCH_BYTES, balanced_slices, by_bytes, offsets_of, with_columns
 from wardlens.llm.corpus import IDENTITY_SCHEMA, bytes_of
-from wardlens.llm.piece_model import PieceModel, SharedPrefixViterbi
+from wardlens.llm.piece_model import MergeOrderSearch, PieceModel, SharedPrefixViterbi
 from wardlens.llm.vocabularies import share_encoder
 
+RULES = {"scores": SharedPrefixViterbi, "merges": MergeOrderSearch}
 
-def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
+
+def encode_pieces(documents: DataFrame, model_path: str, rule: str = "scores") -> DataFrame:
     """Each document's piece ``ids``, and in ``round_trip`` whether decoding them gives back its very text.
 
     The distinct marked words of a batch are sorted into a trie and segmented by one Viterbi search, in which
-    words share the forward scores of their common prefix. The ids are those of the ``sentencepiece`` library,
-    except that a unigram model's ties between equally good segmentations may fall differently.
+    words share the forward scores of their common prefix. By the rule ``scores`` the best sum of piece scores wins,
+    and on ties the longer last piece; for a unigram model that is what the ``sentencepiece`` library gives, ties aside.
+    For a BPE model the library follows the merges instead, and the rule ``merges`` gives exactly its ids.
 
-    A null or empty text has no ids, and a long one is encoded whole. The round trip fails where the model
+    A null or empty text has no ids. A long one is encoded whole and in linear time, though a stretch without spaces
+    or stops shares nothing, and costs seconds and some 150 MB per megabyte. The round trip fails where the model
     itself loses something: it reads the word mark U+2581 as a space, and may normalise or lack characters.
     Every row gets a result whatever its id, further columns are ignored, and no rows give no rows.
     """
-    shared_model = share_encoder(documents.sparkSession, model_path, SharedPrefixViterbi)
+    shared_model = share_encoder(documents.sparkSession, model_path, RULES[rule])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches):

@@ -39,11 +39,10 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     The balance law is ``rows``: counts are at most one apart. A shard then depends on the other documents too,
     so ``grown_shard``, which only a law of keys alone can promise, is null.
     """
-    text = F.coalesce("document.text", F.lit("")).cast("binary")
-    return assign_shards(_documents(spark, data_dir), N_SHARDS).select(
-        "document.doc_id",
-        (F.length(text).cast("long") + 1).alias("size"),
-        F.crc32(text).alias("text_crc32"),
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    measures = (F.length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32")
+    return assign_shards(_documents(spark, data_dir).select("doc_id", *measures), N_SHARDS, tie="text_crc32").select(
+        "document.*",
         F.lit("rows").alias("law"),
         "shard",
         "slot",
@@ -119,14 +118,19 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
-def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's SentencePiece ids, and whether they decode to its very text."""
+def likeliest_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The ids of each document's best-scoring SentencePiece segmentation, and whether they decode to its very text."""
     return piece_ids(_documents(spark, data_dir), tokenizer_dir)
 
 
-def piece_ids(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``sentence_pieces`` for any documents."""
-    encoded = encode_pieces(documents, tokenizer_path(PIECE_MODEL, tokenizer_dir))
+def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """As ``likeliest_pieces``, with the ids that the model's merges give, for use beside its own library."""
+    return piece_ids(_documents(spark, data_dir), tokenizer_dir, rule="merges")
+
+
+def piece_ids(documents: DataFrame, tokenizer_dir: str | None = None, rule: str = "scores") -> DataFrame:
+    """The ``n_tokens``, ``ids`` and ``round_trip`` of any documents, by a rule of ``encode_pieces``."""
+    encoded = encode_pieces(documents, tokenizer_path(PIECE_MODEL, tokenizer_dir), rule)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "round_trip")
 
 

@@ -28,7 +28,7 @@ LANE_ROWS = 20_000
 
 
 def assign_shards(
-    rows: DataFrame, n_shards: int, key: str = "doc_id", slack: float = 0.0, virtual_nodes: int = 256
+    rows: DataFrame, n_shards: int, key: str = "doc_id", slack: float = 0.0, virtual_nodes: int = 256, tie: str = "text"
 ) -> DataFrame:
     """Each row as the struct ``document``, with its ``shard`` and its ``slot`` there, from 0 without gaps.
 
@@ -36,7 +36,7 @@ def assign_shards(
     at most one apart. More slack and more virtual nodes mean fewer moves when shards or rows are added.
 
     Rows of one ``key`` stay together as far as there is room, and the hash of ``doc_id`` decides which of them
-    overflow. A null key is a key like any other. Rows that share an id are ranked by the hash of their texts,
+    overflow. A null key is a key like any other. Rows that share an id are ranked by the hash of the column ``tie``,
     and repeated rows get a slot each. Null, empty and long texts pass unchanged, as do further columns: they travel
     inside ``document``, where no name can clash. An empty table gives no rows.
     """
@@ -59,7 +59,7 @@ def assign_shards(
 
     leg = F.element_at(F.filter("legs", lambda leg: leg["rank"] <= F.col("rank")), -1)
     return (
-        _with_rank(on_ring.join(F.broadcast(lanes), "arc"))
+        _with_rank(on_ring.join(F.broadcast(lanes), "arc"), tie)
         .join(F.broadcast(routes), "arc")
         .withColumn("leg", leg)
         .select("document", "leg.shard", (F.col("leg.slot") + F.col("rank") - F.col("leg.rank")).alias("slot"))
@@ -118,10 +118,11 @@ def _with_arc(rows: DataFrame, points: list[int]) -> DataFrame:
     )
 
 
-def _with_rank(rows: DataFrame) -> DataFrame:
+def _with_rank(rows: DataFrame, tie: str) -> DataFrame:
     """Add each row's ``rank`` in its arc by ``turn``. A crowded arc is ranked in lanes, consecutive ranges of turns."""
     rows = rows.withColumn("lane", F.floor((F.col("turn") / 2.0**64 + 0.5) * F.col("n_lanes")))
-    order, sizes = ["turn", "document.doc_id", F.xxhash64("document.text")], store(rows.groupBy("arc", "lane").count())
+    order = ["turn", "document.doc_id", F.xxhash64(F.col("document")[tie])]
+    sizes = store(rows.groupBy("arc", "lane").count())
     if not sizes.where(F.col("count") > 4 * LANE_ROWS).isEmpty():
         # Very many rows share an id, which no lane can part. Sampled ranges give the same ranks at a higher cost.
         numbered = store(rows.withColumn("row", F.monotonically_increasing_id()))

@@ -20,8 +20,9 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, batch_bytes: int = B
     any other. Documents are taken in batches of about equal bytes and split at safe boundaries, the library
     encodes the spans in batches, and only lengths return to Spark.
 
-    A null or empty text has no bytes and no tokens, and a long one is counted whole. Every row gets a result
-    whatever its id, further columns are ignored, and no rows give no rows.
+    A null or empty text has no bytes and no tokens, and a long one is counted whole. A stretch without a safe
+    boundary, such as base64, reaches the library in one piece, which then needs some hundred times its size in memory.
+    Every row gets a result whatever its id, further columns are ignored, and no rows give no rows.
     """
     encoder = share_encoder(documents.sparkSession, tokenizer_path)
 

@@ -111,7 +111,8 @@ def write_token_store(
 
     Documents are stored whole, by ascending id with null ids last, and under one id by ``text_hash``. Repeated
     rows are stored each. A null or empty text is just ``end_id``. Further columns are ignored, and an empty
-    table gives an empty store.
+    table gives an empty store. A stretch of text without a safe boundary, such as base64, reaches the tokenizer in
+    one piece, which then needs some hundred times its size in memory.
     """
     spark = documents.sparkSession
     if not 0 <= end_id < 1 << 31:
