@@ -21,6 +21,7 @@ from wardlens.llm.queries import TOXIC_SCORE, piece_ids, toxicity_model
 from wardlens.llm.simhash import near_duplicate_groups
 from wardlens.llm.toxicity import score_toxicity
 from wardlens.session import build_session
+from wardlens.sources.files import working_tables
 from wardlens.sources.results import Results
 
 
@@ -54,7 +55,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``n_tokens``, SentencePiece ``ids``, and whether those decode to its very text."""
+    """Each row's ``doc_id``, ``n_tokens``, best-scoring SentencePiece ``ids``, and whether those decode to its text."""
     return piece_ids(docs)
 
 
@@ -71,12 +72,14 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to a corpus folder's documents, and return the result of the last.
 
     Each result is written as Parquet under ``output_dir``, or in the shared folder, and read back for the next stage.
-    Running again on the same ``output_dir`` resumes after the last finished stage.
+    Running again on the same ``output_dir`` resumes after the last finished stage. A stage's working tables, such
+    as its model or index, are removed once its result is stored.
     """
     results = Results.open(spark, output_dir, input=sf_dir, stages=[name for name, _ in STAGES])
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = results.read(name) if results.has(name) else results.store(name, stage(spark, docs, sf_dir))
+        with working_tables(spark):
+            docs = results.read(name) if results.has(name) else results.store(name, stage(spark, docs, sf_dir))
     return docs
 
 
