@@ -23,7 +23,7 @@ def studies(spark, odd_dir, tmp_path_factory):
 
 def test_fit_only_stores_the_models_and_a_later_run_evaluates_them(spark, odd_dir, studies):
     results = Results(spark, studies / "mortality")
-    assert results.folder("text").names() == results.folder("tabular").names() == ["model"]
+    assert results.folder("text").names() == ["model", "training"] and results.folder("tabular").names() == ["model"]
     run("mortality", "--input", odd_dir, "--output", results.path)
     assert results.folder("text").names() == ["metrics", "model", "predictions", "ranking", "roc", "row_counts"]
     assert results.read("report").count() == 3
