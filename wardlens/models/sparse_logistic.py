@@ -35,10 +35,10 @@ SLOPE_TOLERANCE = 0.01
 # These bound the memory of a task. None of them changes the optimum.
 TILE_ENTRIES = 2_000_000
 TILE_DOCUMENTS = 20_000
-GROUP_TERMS = 32_768
+GROUP_TERMS = 12_288
 BLOCK_TERMS = 512
 FIRST_ACTIVE_TERMS = 256
-REPORTS_PER_TASK = 32
+REPORTS_PER_TASK = 8
 _ENTRIES_WORTH_A_TASK = 50_000
 # The share of the objective that may be rounding.
 _NOISE = 1e-13
@@ -106,8 +106,8 @@ class SparseRegression:
 
     def _tiles(self, numbered: DataFrame, n_tiles: int) -> DataFrame:
         lookup = Vocabulary(self.terms.select("term", "doc_freq", "idf").join(numbered, "term", "left"))
-        counts = self.counts.withColumns({"key": F.col(self.key), "label": F.col(self.label)}).drop("id")
-        tile, value = F.pmod(F.xxhash64("key"), n_tiles).cast("int"), F.col("term_count") * F.col("idf")
+        counts = self.counts.select(self.key, self.label, "term", "term_count").toDF("key", "label", "term", "count")
+        tile, value = F.pmod(F.xxhash64("key"), n_tiles).cast("int"), F.col("count") * F.col("idf")
         entries = lookup.attach(counts, ["idf", "id"], how="left", stored=True)
         entries = entries.select(tile.alias("tile"), "key", "label", "id", value.alias("value"))
         return deal(entries, "tile", n_tiles).groupBy("tile").applyInArrow(sparse_blocks.pack_tile, TILE_SCHEMA)

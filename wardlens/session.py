@@ -19,6 +19,9 @@ STARTUP_SETTINGS = {
     # Recording a call site for every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A study runs hundreds of small plans, many of them again and again. Their code should be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 # What the jobs rely on at scale. These can change in a running session, so a caller's own gets them too.
 QUERY_SETTINGS = {

@@ -17,6 +17,8 @@ from wardlens.functions.numeric import quoted
 from wardlens.session import new_folder, run_together, small_table
 from wardlens.sources import files
 
+# Parquet would otherwise gather a hundred rows before it first looks at their size, and a row may hold megabytes.
+_FOR_ANY_ROWS = {"parquet.page.size.row.check.min": 1}
 # Small pages without a dictionary let a reader pick single keys out of a sorted file.
 _FOR_LOOKUPS = {"parquet.page.row.count.limit": 100, "parquet.enable.dictionary": False}
 
@@ -86,7 +88,8 @@ class Results:
             if partition_by:
                 frame = frame.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
             unfinished = f"{self.path}/_unfinished-{uuid.uuid4().hex}"
-            frame.write.options(**_FOR_LOOKUPS if sort_by else {}).partitionBy(list(partition_by)).parquet(unfinished)
+            options = _FOR_ANY_ROWS | (_FOR_LOOKUPS if sort_by else {})
+            frame.write.options(**options).partitionBy(list(partition_by)).parquet(unfinished)
             files.rename(self.spark, unfinished, f"{self.path}/{name}")
             log.info("Stored %s/%s", self.path, name)
         return self.read(name, frame.schema)

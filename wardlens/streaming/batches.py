@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.session import adopt_settings
+from wardlens.sources.files import working_tables
 from wardlens.sources.results import Results
 from wardlens.sources.schemas import schema_of
 from wardlens.streaming.tables import open_table
@@ -24,12 +25,17 @@ def drain(
     """Call ``handle(rows, batch)`` until the available input is used up.
 
     After a stop, Spark offers the unfinished batch again under the same number, so ``handle`` has to
-    store its output under that number.
+    store its output under that number. Its working tables are removed after each batch.
     """
+
+    def handle_tidily(rows: DataFrame, batch: int) -> None:
+        with working_tables(results.spark):
+            handle(rows, batch)
+
     adopt_settings(stream.sparkSession)
     query = (
         stream.writeStream.outputMode(mode)
-        .foreachBatch(handle)
+        .foreachBatch(handle_tidily)
         .option("checkpointLocation", f"{results.path}/_progress")
         .trigger(availableNow=True)
         .start()
