@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import itertools
 import json
-import math
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -34,11 +33,8 @@ _CELL = ("part", "mask", "good", "toxic")
 _CELL_SCHEMA = "part string, mask int, good boolean, toxic boolean"
 _CLAIM_SCHEMA = f"digest binary, doc_id long, {_CELL_SCHEMA}, n long"
 _LAST_ID = 2**63 - 1
-# A run starts, works through its files and ends, so state stores need not stay open or reserve disk ahead.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-}
+# Otherwise every state partition reserves megabytes of disk, however little it holds.
+_STATE_SETTINGS = {"spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
 
 
 def standard_filters() -> dict[str, Column]:

@@ -66,7 +66,7 @@ def _roots(forms: DataFrame, keep: Store) -> DataFrame:
     """The ``root`` of each word that has a form, by pointer jumping.
 
     Counts multiply along a chain, so it is short, and each join doubles how far a word has come. A word that has
-    reached its root joins no more, so a root with a huge family is no hot key.
+    reached its root joins no more. Both sides are plain scans, so Spark can split a root with a huge family.
     """
     pointers = forms.dropna(subset="form").select("word", F.col("form").alias("root"), F.lit(False).alias("is_final"))
     while not (moving := pointers.where("NOT is_final")).isEmpty():
