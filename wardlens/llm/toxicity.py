@@ -68,14 +68,16 @@ def fit_toxicity(
     with scratch(documents.sparkSession) as keep:
         usable = labels.where(F.col("toxic").cast("int").isin(0, 1))
         labels = keep(usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")))
-        training = keep(documents.select("doc_id", "text").join(for_join(labels), "doc_id"))
-        learned = training if copy_similarity is None else keep(_originals(training, copy_similarity, keep))
-        n_documents, n_toxic = learned.select(F.count("*"), F.count_if("toxic")).first()
-        if learned is not training:
-            training = training.join(for_join(learned), ["doc_id", "toxic"])
-
-        training = training.withColumn("ordinary", ~F.col("toxic"))
-        counts = count_ngrams(training, ngrams, keep, CLASSES, once_per_document=True)
+        # The copy of the labelled texts is the largest working table, and goes as soon as they are counted.
+        with scratch(documents.sparkSession) as briefly:
+            training = briefly(documents.select("doc_id", "text").join(for_join(labels), "doc_id"))
+            learned = training if copy_similarity is None else briefly(_originals(training, copy_similarity, briefly))
+            n_documents, n_toxic = learned.select(F.count("*"), F.count_if("toxic")).first()
+            if learned is not training:
+                training = training.join(for_join(learned), ["doc_id", "toxic"])
+            training = training.withColumn("ordinary", ~F.col("toxic"))
+            counts = count_ngrams(training, ngrams, keep, CLASSES, once_per_document=True)
+
         n_in_toxic, n_in_all = (n or 0 for n in counts[0].agg(F.sum(seen("toxic")), F.sum(seen(SHARED))).first())
         if 0 < n_in_toxic < n_in_all:
             counts = _class_counts(counts, ngrams, n_in_toxic / n_in_all, min_ratio, half_evidence, keep)
