@@ -65,7 +65,7 @@ def test_smaller_ids_retract_masks_across_runs_and_stops(spark, tmp_path, after)
     assert rows(retractions.select("batch", "part", "mask", "retracted")) == [(1, "en", 0, 1), (2, "fr", 0, 1)]
 
 
-def test_a_flood_of_copies_is_one_claim_in_the_state(spark, tmp_path):
+def test_a_flood_of_copies_is_a_few_claims_in_the_state(spark, tmp_path):
     copies = spark.range(20_000, numPartitions=8).selectExpr("id AS doc_id", "'same' AS text", "'en' AS lang")
     copies.write.parquet(f"{tmp_path}/documents.parquet")
     stream, no_labels = stream_documents(spark, str(tmp_path), n_batches=1), small_table(spark, [], LABELS)

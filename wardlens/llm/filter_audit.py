@@ -127,7 +127,7 @@ def order_report(counters: DataFrame, names: Sequence[str]) -> DataFrame:
 def _claims(documents: DataFrame, labels: DataFrame, filters: Mapping[str, Column], duplicate_bit: int) -> DataFrame:
     """A batch's documents as *claims* to be the first of their text. No text is shuffled.
 
-    Claims are combined in each task and once more by text, so a flood of copies reaches the state as a single claim.
+    Claims are combined in each task and once more by text, so a flood of copies reaches the state as a few rows.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     split = documents.select("doc_id", "lang", text.alias("text"))
@@ -146,12 +146,16 @@ def _claims(documents: DataFrame, labels: DataFrame, filters: Mapping[str, Colum
     claims = marked.join(labelled, "doc_id", "left").fillna(False, list(verdicts))
     doc_id = F.coalesce("doc_id", F.lit(_LAST_ID)).alias("doc_id")
 
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _gathered(batches):
-            yield from _lowest_claims(rows, duplicate_bit).to_batches()
+    def combined(rows: DataFrame, drop_text: bool) -> DataFrame:
+        def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in _gathered(batches):
+                yield from _lowest_claims(part, duplicate_bit, drop_text).to_batches()
+
+        return rows.mapInArrow(combine, _CLAIM_SCHEMA)
 
     single = claims.select("digest", doc_id, *_CELL, F.lit(1).cast("long").alias("n"))
-    return single.mapInArrow(combine, _CLAIM_SCHEMA).repartition(_state_key()).mapInArrow(combine, _CLAIM_SCHEMA)
+    # After the shuffle rows come in any order. They keep their text, so a repeated task sends each the same way.
+    return combined(combined(single, drop_text=True).repartition(_state_key()), drop_text=False)
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -165,14 +169,14 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _lowest_claims(claims: pa.Table, duplicate_bit: int) -> pa.Table:
-    """Rows that meet a lower id of their text are duplicates for good: they give up text and id, and are summed."""
+def _lowest_claims(claims: pa.Table, duplicate_bit: int, drop_text: bool) -> pa.Table:
+    """Rows that meet a lower id of their text are duplicates for good: they give up their id, and are summed."""
     texts = pc.dictionary_encode(claims["digest"].combine_chunks(), "encode").indices.to_numpy()
     ids, lowest = claims["doc_id"].to_numpy(), np.full(len(claims), _LAST_ID)
     np.minimum.at(lowest, texts, ids)
     is_beaten = ids > lowest[texts]
     columns = dict(zip(claims.column_names, claims.columns)) | {
-        "digest": pc.if_else(is_beaten, None, claims["digest"]),
+        "digest": pc.if_else(is_beaten & drop_text, None, claims["digest"]),
         "doc_id": np.where(is_beaten, _LAST_ID, ids),
         "mask": claims["mask"].to_numpy() | is_beaten * np.int32(duplicate_bit),
     }
@@ -183,7 +187,7 @@ def _lowest_claims(claims: pa.Table, duplicate_bit: int) -> pa.Table:
 def _changes(claims: DataFrame, duplicate_bit: int) -> DataFrame:
     """What each batch has ``added`` to and ``retracted`` from the counters.
 
-    A text's state is its lowest claim from each batch in which it came, stamped with that batch's time. Only the
+    A text's state is its combined claims from each batch in which it came, stamped with that batch's time. Only the
     texts of the present batch are read from the state store.
     """
     earlier = F.filter("claims", lambda claim: claim["batch"] != F.col("now"))

@@ -75,10 +75,10 @@ class PhraseIndex:
         document's place and identity, ``item_id``, and ``first_word`` and ``last_word``, counted from 0.
         """
         with scratch(phrases.sparkSession) as keep:
-            pieces = keep(_pieces(phrases, window))
+            pieces = keep(_pieces(phrases, window).withColumn("piece", F.monotonically_increasing_id()))
             n_bytes = pieces.agg(F.sum(F.octet_length(F.array_join("words", " ")) + 1)).first()[0] or 1
             n_blocks = math.ceil(n_bytes / BLOCK_BYTES)
-            block = F.pmod(F.xxhash64("item_id", "words"), n_blocks)
+            block = F.pmod(F.xxhash64("piece"), n_blocks)
             found = (self._matches(pieces.where(block == number).toArrow(), slop, window) for number in range(n_blocks))
             return store(next(found) if n_blocks == 1 else _merged_spans(reduce(DataFrame.union, map(keep, found))))
 
