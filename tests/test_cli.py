@@ -25,7 +25,8 @@ def test_fit_only_stores_the_models_and_a_later_run_evaluates_them(spark, odd_di
     results = Results(spark, studies / "mortality")
     assert results.folder("text").names() == ["model", "training"] and results.folder("tabular").names() == ["model"]
     run("mortality", "--input", odd_dir, "--output", results.path)
-    assert results.folder("text").names() == ["metrics", "model", "predictions", "ranking", "roc", "row_counts"]
+    reports = ["metrics", "model", "predictions", "ranking", "roc", "row_counts"]
+    assert results.folder("text").names() == [*reports, "training"]
     assert results.read("report").count() == 3
 
 

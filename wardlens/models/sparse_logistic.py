@@ -145,7 +145,7 @@ def _descend(run_pass: Callable, weights: DataFrame, settings: Pass) -> tuple[Da
 
     Each pass measures the step before it. If the loss curved much more than the blocks expected, the damping rises,
     and if the objective rose too, that step is taken again. A single block converges as Newton's method does. Several
-    gather momentum, which is dropped whenever a step turns back against it (O'Donoghue and Candes, 2015).
+    gather momentum, which is cut back whenever a step turns against it (O'Donoghue and Candes, 2015).
     """
     before, last, streak = weights, None, 0
     for number in range(1, MAX_ITERATIONS + 1):
@@ -161,8 +161,8 @@ def _descend(run_pass: Callable, weights: DataFrame, settings: Pass) -> tuple[Da
                 weights, last, streak = before, None, 0
                 settings = replace(settings, momentum=0.0, damping=max(curvature, 1.5 * damping))
                 continue
-            damping = max(1.0, damping / 2) if found.n_blocks <= 1 else max(1.0, 0.9 * damping, curvature)
-        streak = streak + 1 if found.n_blocks > 1 and found.turned_back <= 0 else 0
+            damping = max(1.0, damping / 2) if found.n_blocks <= 1 else max(1.0, 0.97 * damping, curvature)
+        streak = 0 if found.n_blocks <= 1 else streak // 2 if found.turned_back > 0 else streak + 1
         before, weights, last = weights, stepped, found
         settings = replace(settings, momentum=streak / (streak + 3), damping=damping)
     raise ConvergenceError(f"The solver did not converge in {MAX_ITERATIONS} iterations")
