@@ -46,7 +46,8 @@ def initial_weights(seed: int) -> np.ndarray:
     """Glorot input and output weights, orthogonal recurrent weights, and units with memories of many lengths.
 
     A unit with forget bias ``log(n)`` remembers for about n steps (Tallec and Ollivier, 2018). Without long
-    memories from the start, no gradient would reach a series' first readings to show that they matter.
+    memories from the start, no gradient would reach a series' first readings to show that they matter. The
+    input gate gets the opposite bias, so that a cell averages its n steps; summing them would saturate it.
     """
     rng = np.random.default_rng(seed)
     weights = np.zeros(N_WEIGHTS, np.float32)
@@ -54,7 +55,8 @@ def initial_weights(seed: int) -> np.ndarray:
     for tensor in (w_input, w_output):
         tensor[:] = rng.uniform(-1, 1, tensor.size) * np.sqrt(6 / (1 + tensor.size))
     w_recurrent[:] = np.linalg.qr(rng.normal(size=(4 * UNITS, UNITS)))[0].T.ravel()
-    bias.reshape(4, UNITS)[_FORGET] = np.log(np.geomspace(*_MEMORY_STEPS, UNITS))
+    memories = np.log(np.geomspace(*_MEMORY_STEPS, UNITS))
+    bias.reshape(4, UNITS)[[_FORGET, _INPUT]] = memories, -memories
     return weights
 
 
