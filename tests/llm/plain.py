@@ -188,7 +188,7 @@ class KneserNey:
         if not gram:
             return 1 / (self.n_ids + 1)
         followers, discounts = self.followers[gram[:-1]], self.discounts[len(gram)]
-        if not followers:
+        if not any(followers.values()):
             return self.probability(gram[1:])
         count = followers.get(gram[-1], 0)
         cut, *freed = np.interp([count, *followers.values()], range(4), discounts).tolist()
@@ -212,22 +212,21 @@ def class_models(toxic: list[list[int]], ordinary: list[list[int]], n_ids: int)
     models, in_toxic, in_all = [KneserNey(toxic + ordinary, 3, n_ids, set) for _ in range(2)], Counter(), Counter()
     for counter, texts in ((in_toxic, toxic), (in_all, toxic + ordinary)):
         counter.update(gram[skip:] for text in texts for gram in set(models[0].grams(text)) for skip in range(4))
-    overall = in_toxic[()] / in_all[()]
+    by_chance = 3 * in_toxic[()] / (2 * in_toxic[()] + in_all[()])
 
-    def share(gram: tuple) -> float:
-        if not gram:
-            return overall
-        backoff, found, n = share(gram[1:]), in_toxic[gram], in_all[gram]
-        by_chance = 3 * backoff / (3 * backoff + 1 - backoff)
+    def trust(gram: tuple) -> float:
+        found, n = in_toxic[gram], in_all[gram]
         cells = [(found, by_chance), (n - found, 1 - by_chance)] if found / n > by_chance else []
-        weight = 1 / (1 + math.exp(7 - sum(k * math.log(k / n / chance) for k, chance in cells if k)))
-        mixed = weight * (found + backoff) / (n + 1) + (1 - weight) * backoff
-        odds = overall / (1 - overall)
-        odds *= math.exp(round(64 * math.log(mixed / (1 - mixed) / odds)) / 64)
-        return odds / (1 + odds)
-
-    for context, followers in list(models[0].followers.items()):
-        for token in followers:
-            followers[token] *= share((*context, token)) / overall
-            models[1].followers[context][token] *= (1 - share((*context, token))) / (1 - overall)
+        evidence = sum(k * math.log(k / n / chance) for k, chance in cells if k)
+        return max(round(64 / (1 + math.exp(7 - evidence))) / 64, trust(gram[1:])) if gram else 0
+
+    def totals(model: KneserNey) -> list[int]:
+        return [sum(sum(f.values()) for context, f in model.followers.items() if len(context) == n) for n in range(3)]
+
+    for model, own in zip(models, (KneserNey(texts, 3, n_ids, set) for texts in (toxic, ordinary))):
+        scales = np.divide(totals(model), totals(own)).tolist()
+        for context, followers in model.followers.items():
+            for token, shared in followers.items():
+                own_count = scales[len(context)] * own.followers[context].get(token, 0)
+                followers[token] += trust((*context, token)) * (own_count - shared)
     return models

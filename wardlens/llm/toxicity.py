@@ -1,11 +1,10 @@
 """Toxicity scores from two Kneser-Ney models, one of toxic and one of ordinary text.
 
 Toxic text is mostly ordinary text, and there is far less of it. Two independent models would differ mainly by
-chance, in the rare n-grams and the topics that each happened to see. So both are built on *shared* counts, pooled over
-the classes, which each n-gram divides between them by its *toxic share*. That share is interpolated between the
-n-gram's own counts and the share of the shorter n-gram that it backs off to, down to the share of all text. The own
-counts weigh the more, the less chance can explain them: one sighting moves next to nothing, two a little, and ten
-decide. Only an excess in toxic text gains weight, so that harmless words cannot be used to offset insults.
+chance, in the rare n-grams and the topics that each happened to see. So each class interpolates its own count of an
+n-gram with the *shared* count, pooled over the classes. The own count gets the more *trust*, the less chance can
+explain it: one sighting earns none, two a little, and ten nearly all. A rare n-gram also inherits the trust of the
+shorter one that it backs off to. Only an excess in toxic text earns trust, so harmless words cannot offset insults.
 """
 
 from __future__ import annotations
@@ -13,10 +12,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardlens.functions.numeric import sigmoid
@@ -29,8 +29,8 @@ from wardlens.llm.storage import Store, for_join, scratch
 from wardlens.llm.words import shingle_hashes
 
 CLASSES = ("toxic", "ordinary")
-# A share is held as its *lean*, the log-odds above those of all text, in whole steps. Most n-grams then lean by 0.
-LEAN_STEP = 1 / 64
+# Trust runs from 0 to 1 in this many steps. Most n-grams then have none, and need not be looked up.
+TRUST_STEPS = 64
 NEAR_COPY_SIMILARITY = 0.8
 # Candidates for near copies are found by this many pairs of min-hashes of their word shingles.
 _BANDS, _SHINGLE_WORDS = 3, 5
@@ -57,9 +57,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from all documents whose ``doc_id`` has a ``toxic`` label of 0 or 1; of conflicting labels, 1 wins.
 
-    An n-gram's *evidence* is the log-likelihood ratio against its toxic odds being at most ``min_ratio`` times those
-    of its backoff. The weight of its own counts is the logistic function of that evidence less ``half_evidence``. An
-    n-gram counts once per document. Unless both classes occur, the two models are the same.
+    An n-gram's *evidence* is the log-likelihood ratio against its being at most ``min_ratio`` times as common in toxic
+    text, and its trust is the logistic function of that evidence less ``half_evidence``. An n-gram counts once per
+    document. Unless both classes occur, the two models are the same.
 
     By default copies count once per class, and so do near copies: texts whose five-word shingles have a Jaccard
     similarity of ``copy_similarity`` or more. With None, every labelled row is learned.
@@ -78,15 +78,12 @@ def fit_toxicity(
             training = training.withColumn("ordinary", ~F.col("toxic"))
             counts = count_ngrams(training, ngrams, keep, CLASSES, once_per_document=True)
 
-        n_in_toxic, n_in_all = (n or 0 for n in counts[0].agg(F.sum(seen("toxic")), F.sum(seen(SHARED))).first())
-        if 0 < n_in_toxic < n_in_all:
-            counts = _class_counts(counts, ngrams, n_in_toxic / n_in_all, min_ratio, half_evidence, keep)
-        else:
-            counts = [table.withColumns(dict.fromkeys(CLASSES, F.col(SHARED))) for table in counts]
+        totals = _totals(counts)
+        counts = _class_counts(counts, totals, ngrams, _earned_trust(totals[-1], min_ratio, half_evidence), keep)
         return ToxicityModel(
             estimate(counts, ngrams, CLASSES, keep, path),
             math.log((n_toxic + 1) / (n_documents - n_toxic + 1)),
-            n_in_all / max(n_documents, 1),
+            totals[-1][SHARED] / max(n_documents, 1),
         )
 
 
@@ -171,35 +168,39 @@ def _similarity(one: bytes, other: bytes) -> float:
     return n_shared / n_either if n_either else 1.0
 
 
-def _class_counts(
-    counts: Sequence[DataFrame], ngrams: Ngrams, overall: float, min_ratio: float, half_evidence: float, keep: Store
-) -> list[DataFrame]:
-    """Give each class its part of the shared counts, on a scale at which the ``overall`` toxic share changes none."""
+def _totals(counts: Sequence[DataFrame]) -> list[Row]:
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*CLASSES, SHARED)]
+    each = (table.select(F.lit(i).alias("table"), *sums) for i, table in enumerate(counts))
+    return sorted(reduce(DataFrame.union, each).collect())
 
-    def share_at(lean: Column) -> Column:
-        return sigmoid(math.log(overall / (1 - overall)) + LEAN_STEP * lean)
+
+def _earned_trust(sizes: Row, min_ratio: float, half_evidence: float) -> Column:
+    """From a one-sided binomial test of the share of an n-gram's occurrences that are toxic."""
+    if not sizes.toxic or not sizes.ordinary:
+        return F.lit(0.0)
+    share = min_ratio * sizes.toxic / (min_ratio * sizes.toxic + sizes.ordinary)
+    toxic, ordinary, both = (F.col(seen(name)) for name in (*CLASSES, SHARED))
 
     def surprise(found: Column, expected: Column) -> Column:
         return F.when(found > 0, found * F.log(found / expected)).otherwise(0.0)
 
-    toxic, both = F.col(seen("toxic")), F.col(seen(SHARED))
-    backoff, expected, share, lean = map(F.col, ("backoff", "expected", "share", "lean"))
-    excess = surprise(toxic, expected) + surprise(both - toxic, both - expected)
-    own_weight = sigmoid(F.when(toxic > expected, excess).otherwise(0) - half_evidence)
-    odds_ratio = share / F.greatest(1 - share, F.lit(1e-12)) * ((1 - overall) / overall)
-    parts = {"toxic": share_at(lean) / overall, "ordinary": (1 - share_at(lean)) / (1 - overall)}
-    tables = []
-    for length, table in enumerate(counts, 1):
-        inherited = F.lit(0)
+    evidence = surprise(toxic, both * share) + surprise(ordinary, both * (1 - share))
+    trust = F.rint(TRUST_STEPS * sigmoid(evidence - half_evidence)) / TRUST_STEPS
+    return F.when(toxic > both * share, trust).otherwise(0.0)
+
+
+def _class_counts(
+    counts: Sequence[DataFrame], totals: Sequence[Row], ngrams: Ngrams, earned: Column, keep: Store
+) -> list[DataFrame]:
+    """Interpolate between the shared count and each class's own, which is first brought to the same scale."""
+    tables, trust = [], F.col("trust")
+    for length, (table, total) in enumerate(zip(counts, totals), 1):
+        table = table.withColumn("trust", earned)
         if tables:
-            leaning = keep(tables[-1].where(lean != 0).select("key", "lean").toDF("shorter", "inherited"))
-            table = table.join(for_join(leaning), ngrams.suffix(length - 1) == F.col("shorter"), "left")
-            inherited = F.coalesce("inherited", F.lit(0))
-        tables.append(
-            table.withColumn("backoff", share_at(inherited))
-            .withColumn("expected", both * min_ratio * backoff / (1 + (min_ratio - 1) * backoff))
-            .withColumn("share", backoff + own_weight * (toxic - both * backoff) / (both + 1))
-            .withColumn("lean", F.rint(F.log(odds_ratio) / LEAN_STEP))
-            .withColumns({name: F.col(SHARED) * F.when(lean != 0, part).otherwise(1) for name, part in parts.items()})
-        )
+            shorter = keep(tables[-1].where(trust > 0).select("key", "trust").toDF("shorter", "inherited"))
+            table = table.join(for_join(shorter), ngrams.suffix(length - 1) == F.col("shorter"), "left")
+            table = table.withColumn("trust", F.greatest("trust", "inherited"))
+        scaled = {name: F.col(name) * (total[SHARED] / max(total[name], 1)) for name in CLASSES}
+        mixed = {name: trust * own + (1 - trust) * F.col(SHARED) for name, own in scaled.items()}
+        tables.append(table.withColumns(mixed))
     return tables
