@@ -11,10 +11,12 @@ from tests.support import rows, stopped_at, stored_files, to_pandas
 from wardlens.models import sparse_logistic
 from wardlens.models.text_model import TextModel, fit_text_model
 from wardlens.plans.mortality.study import ensemble_risk_model
-from wardlens.plans.mortality.text import note_model_table, text_model_weights
+from wardlens.plans.mortality.text import note_model_table, read_notes, text_model_weights
 from wardlens.session import small_table
+from wardlens.sources.tables import read_stop_words
 
 NOTES = "id int, label int, note string"
+STRENGTH = 10.0
 
 
 @pytest.fixture(scope="module")
@@ -29,18 +31,34 @@ def test_an_active_set_grows_from_one_term_to_the_same_optimum_in_few_passes(spa
     assert found.iterations["(intercept)"] <= 8
 
 
+def weakly_penalised(spark, data_dir: str):
+    """The note model at ``STRENGTH``, where most words get a weight."""
+    training, stop_words = read_notes(spark, data_dir).where("train = 1"), read_stop_words(spark, data_dir)
+    return to_pandas(fit_text_model(training, "note_id", "chartext", "mort_icu", stop_words, STRENGTH), "term")
+
+
+def test_dozens_of_words_enter_from_an_active_set_of_one_without_starting_over(spark, odd_dir, exact, monkeypatch):
+    monkeypatch.setattr(sparse_logistic, "FIRST_ACTIVE_TERMS", 1)
+    found, (weights, intercept) = weakly_penalised(spark, odd_dir), brute_force.lasso(exact.x, exact.y, STRENGTH)
+    # Words that always come together can share their weight in any way, so only the log-odds are unique.
+    margins = exact.x @ found.weight.drop("(intercept)") + found.weight["(intercept)"]
+    assert_allclose(margins, exact.x @ weights + intercept, atol=1e-4)
+    assert found.iterations["(intercept)"] <= 12 and np.count_nonzero(weights) >= 24
+
+
 def test_many_tiles_groups_and_blocks_reach_the_same_optimum(spark, odd_dir, exact, monkeypatch):
-    for name, bound in {"TILE_DOCUMENTS": 25, "GROUP_TERMS": 15, "BLOCK_TERMS": 2, "REPORTS_PER_TASK": 3}.items():
+    for name, bound in {"TILE_DOCUMENTS": 25, "GROUP_TERMS": 15, "BLOCK_TERMS": 4, "REPORTS_PER_TASK": 3}.items():
         monkeypatch.setattr(sparse_logistic, name, bound)
-    weights = to_pandas(text_model_weights(spark, odd_dir), "term").weight
+    weights = weakly_penalised(spark, odd_dir).weight
     intercept = weights.pop("(intercept)")
 
     def objective(weights, intercept) -> float:
         margin = exact.x @ weights + intercept
-        return (np.logaddexp(0, margin) - exact.y * margin).sum() + weights.abs().sum()
+        return STRENGTH * (np.logaddexp(0, margin) - exact.y * margin).sum() + np.abs(weights).sum()
 
-    assert objective(weights, intercept) == pytest.approx(objective(exact.weights, exact.intercept), rel=1e-5)
-    slopes = exact.x.T @ (brute_force.sigmoid(exact.x @ weights + intercept) - exact.y)
+    lowest = objective(*brute_force.lasso(exact.x, exact.y, STRENGTH))
+    assert objective(weights, intercept) == pytest.approx(lowest, rel=1e-5)
+    slopes = STRENGTH * exact.x.T @ (brute_force.sigmoid(exact.x @ weights + intercept) - exact.y)
     assert np.abs(slopes).max() < 1.02 and not weights[np.abs(slopes) < 0.98].any()
 
 
