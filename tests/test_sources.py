@@ -253,6 +253,11 @@ def test_a_partitioned_write_makes_one_file_per_small_folder(spark, tmp_path):
     assert len(stored_files(tmp_path)) == 3
 
 
+def test_rows_from_memory_are_stored_as_one_file(spark, tmp_path):
+    stored = Results(spark, tmp_path).store("table", small_table(spark, [(i,) for i in range(50)], "id int"))
+    assert rows(stored) == [(i,) for i in range(50)] and len(stored_files(tmp_path)) == 1
+
+
 def test_a_small_batch_reads_only_its_own_bucket_of_a_few_runs_of_the_history(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(incremental, "MERGED_AT_ONCE", 2)
     keys = spark.range(200)

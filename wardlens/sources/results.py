@@ -87,6 +87,9 @@ class Results:
         if not self.has(name):
             if partition_by:
                 frame = frame.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
+            elif frame.isLocal():
+                # Rows that are already in memory, such as a model's weights, would be cut into a file per core.
+                frame = frame.coalesce(1)
             unfinished = f"{self.path}/_unfinished-{uuid.uuid4().hex}"
             options = _FOR_ANY_ROWS | (_FOR_LOOKUPS if sort_by else {})
             frame.write.options(**options).partitionBy(list(partition_by)).parquet(unfinished)
