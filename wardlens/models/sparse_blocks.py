@@ -63,12 +63,15 @@ class Pass:
         sender = tile["tile"][0].as_py()
         return _sums_table([(groups[own[0]], sender, keys[own], self.strength * sums[own]) for own in _alike(groups)])
 
-    def step_group(self, reports: pa.Table, active: pa.Table) -> pa.Table:
-        """The group's next weights and active terms, and its figures. Each block takes a proximal Newton step."""
-        keys, sums = _totals(reports)
+    def step_group(self, given: pa.Table) -> pa.Table:
+        """The group's next weights and active terms, and its figures. Each block takes a proximal Newton step.
+
+        The group is ``given`` its active terms, and on rows without an id the tiles' reports.
+        """
+        active, (keys, sums) = given.filter(given["id"].is_valid()), _totals(given.filter(given["id"].is_null()))
         kinds = np.searchsorted(keys, [_CURVATURE, _LOSS])
         (places, cells, _), (slopes, curvatures, losses) = np.split(keys, kinds), np.split(sums, kinds)
-        ids = (reports["group"][0].as_py() << PLACE_BITS) + places
+        ids = (given["group"][0].as_py() << PLACE_BITS) + places
         weights, ahead, slots = self._spread_over(ids, active)
         costs, moved = (ids > 0).astype(float), np.zeros(len(ids))
         figures = dict.fromkeys(SUMMED_FIGURES, 0.0) | dict(zip(("loss", "loss_ahead"), losses))

@@ -86,7 +86,8 @@ class SparseRegression:
         n_groups = max(1, math.ceil(n_candidates / GROUP_TERMS))
         numbered = progress.store("ids", _numbered(self.terms.where(is_candidate), n_groups))
         n_tiles = self._tile_count(n_entries or 0)
-        tiles = deal(progress.table("tiles", partial(self._tiles, numbered, n_tiles)), "tile", n_tiles).persist()
+        lookup = Vocabulary(numbered.unionByName(self.terms.where(~is_candidate), allowMissingColumns=True))
+        tiles = deal(progress.table("tiles", partial(self._tiles, lookup, n_tiles)), "tile", n_tiles).persist()
 
         def stored_pass(number: int, weights: DataFrame, settings: Pass) -> DataFrame:
             return progress.store(f"pass_{number}", _run_pass(tiles, n_tiles, n_groups, weights, settings))
@@ -104,8 +105,7 @@ class SparseRegression:
         bounds = [n_entries / TILE_ENTRIES, (self.n_positive + self.n_negative) / TILE_DOCUMENTS]
         return max(min(cores(self.terms), n_entries // _ENTRIES_WORTH_A_TASK), *map(math.ceil, bounds))
 
-    def _tiles(self, numbered: DataFrame, n_tiles: int) -> DataFrame:
-        lookup = Vocabulary(self.terms.select("term", "doc_freq", "idf").join(numbered, "term", "left"))
+    def _tiles(self, lookup: Vocabulary, n_tiles: int) -> DataFrame:
         counts = self.counts.select(self.key, self.label, "term", "term_count").toDF("key", "label", "term", "count")
         tile, value = F.pmod(F.xxhash64("key"), n_tiles).cast("int"), F.col("count") * F.col("idf")
         entries = lookup.attach(counts, ["idf", "id"], how="left", stored=True)
@@ -117,7 +117,7 @@ def _numbered(terms: DataFrame, n_groups: int) -> DataFrame:
     """Each ``term`` with its ``id``. Common terms depend on each other most, so groups are ranges of frequency."""
     order = [F.desc("doc_freq"), "term"]
     in_groups = terms.repartitionByRange(n_groups, *order).sortWithinPartitions(*order)
-    return in_groups.select("term", (F.monotonically_increasing_id() + 1).alias("id"))
+    return in_groups.select("term", "doc_freq", "idf", (F.monotonically_increasing_id() + 1).alias("id"))
 
 
 def _run_pass(tiles: DataFrame, n_tiles: int, n_groups: int, weights: DataFrame, settings: Pass) -> DataFrame:
@@ -131,8 +131,8 @@ def _run_pass(tiles: DataFrame, n_tiles: int, n_groups: int, weights: DataFrame,
         joined = reports.withColumn("sender", F.col("sender") % n_senders).groupBy("group", "sender")
         reports = joined.applyInArrow(sparse_blocks.merge_reports, SUMS_SCHEMA)
     weights = weights.withColumn("group", F.shiftright("id", PLACE_BITS).cast("int"))
-    sums, own = (deal(rows, "group", n_groups).groupBy("group") for rows in (reports, weights))
-    return sums.cogroup(own).applyInArrow(lambda sums, own: settings.step_group(sums, own), STATE_SCHEMA)
+    given = deal(reports.unionByName(weights, allowMissingColumns=True), "group", n_groups)
+    return given.groupBy("group").applyInArrow(lambda rows: settings.step_group(rows), STATE_SCHEMA)
 
 
 def _figures(state: DataFrame) -> Row:
