@@ -30,6 +30,8 @@ from wardlens.sources.schemas import SchemaError
 from wardlens.sources.tables import read_stop_words, read_table
 from wardlens.streaming.tables import open_table
 
+PAGE_ROWS = 100
+
 
 def write_csv(path, lines, ending="\n"):
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -269,17 +271,48 @@ def test_a_small_batch_reads_only_its_own_bucket_of_a_few_runs_of_the_history(sp
         assert rows(found) == [(7, day) for day in range(before)] and len(found.inputFiles()) == n_runs
 
 
+def rows_scanned(found, n_found: int) -> int:
+    """How many rows the scans of a plan without shuffles take from their files."""
+    assert len(found.collect()) == n_found
+    scans = found._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(i).metrics().apply("numOutputRows").value() for i in range(scans.size()))
+
+
 def test_a_batch_of_scattered_keys_reads_no_more_rows_as_the_history_grows_tenfold(spark, tmp_path):
-    def rows_read(n_keys: int) -> int:
+    def rows_read(n_keys: int, n_wanted: int = 500) -> int:
         history = History(Results(spark, tmp_path / str(n_keys)), StructType.fromDDL("id long"), Buckets("id", 8))
-        stored, batch = history.append(0, spark.range(n_keys)), spark.range(7, n_keys, n_keys // 500)
+        history.append(0, spark.range(n_keys))
+        batch = spark.range(7, n_keys, n_keys // n_wanted)
         assert rows(history.matching(batch, ["id"], 1)) == rows(batch)
-        filtered = stored.where(history.buckets.touched_by(batch)[1])
-        assert len(filtered.collect()) == 500
-        scan = filtered._jdf.queryExecution().executedPlan().collectLeaves().head()
-        return scan.metrics().apply("numOutputRows").value()
-
-    assert rows_read(5_000_000) < 1.1 * rows_read(500_000)
+        return rows_scanned(history.look_up(batch, 1), n_wanted)
+
+    assert rows_read(5_000_000) < 1.1 * rows_read(500_000) <= 1.1 * 500 * PAGE_ROWS
+    assert rows_read(5_000_000, n_wanted=5000) <= 5000 * PAGE_ROWS
+
+
+def test_a_key_costs_one_page_however_many_buckets_its_batch_touches(spark, tmp_path):
+    buckets, schema, batch = Buckets("id", 40), StructType.fromDDL("id long"), spark.range(0, 200_000, 2000)
+    history = History(Results(spark, tmp_path / "history"), schema, buckets)
+    table = UpsertTable(Results(spark, tmp_path / "table"), schema, latest("id"), buckets.number(), searched_by=buckets)
+    table.upsert("first", history.append(0, spark.range(200_000)))
+    for found in (history.look_up(batch, 1), table.look_up(batch)):
+        assert len(found.inputFiles()) > 30 and rows_scanned(found, 100) <= 100 * PAGE_ROWS
+
+
+@pytest.mark.parametrize("bound", ["KEYS_PER_SCAN", "MAX_LOOKUP_KEYS"])
+def test_lookups_find_each_row_once_however_their_keys_are_divided(spark, tmp_path, monkeypatch, bound):
+    monkeypatch.setattr(incremental, bound, 3)
+    buckets, schema = Buckets("word", 2), StructType.fromDDL("word string, day int")
+    history = History(Results(spark, tmp_path / "history"), schema, buckets)
+    table = UpsertTable(Results(spark, tmp_path / "table"), schema, latest("word"), buckets.number(), 2, buckets)
+    days = [[*"abcdefgh", "", None], [*"abci"], [*"ad"], [*"bj"]]
+    for day, words in enumerate(days):
+        table.upsert(f"day{day}", history.append(day, small_table(spark, [(word, day) for word in words], schema)))
+    batch = small_table(spark, [(word,) for word in [*"aabdeijz", "", None]], "word string")
+    expected = sorted((word, day) for day, words in enumerate(days) for word in words if word in [*"abdeij", ""])
+    assert rows(history.matching(batch, ["word"], len(days))) == expected
+    assert rows(table.look_up(batch).join(batch, "word", "left_semi")) == sorted(dict(expected).items())
+    assert rows(history.matching(batch.limit(0), ["word"], len(days))) == rows(table.look_up(batch.limit(0))) == []
 
 
 def test_what_upserts_rewrite_follows_the_batches_and_not_the_table(spark, tmp_path):

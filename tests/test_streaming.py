@@ -21,6 +21,7 @@ from wardlens.plans.mortality.tabular import stay_model_table, stay_risk_scores
 from wardlens.plans.mortality.text import note_model_table
 from wardlens.plans.review.reports import stay_with_summary
 from wardlens.sources.incremental import History
+from wardlens.sources.results import Results
 from wardlens.sources.tables import read_stop_words
 from wardlens.streaming import deliveries, notes, readings
 from wardlens.streaming.batches import read_stream
@@ -126,6 +127,12 @@ def test_stays_meet_summaries_in_either_order(spark, odd_dir, stream, restarted)
     assert_same_rows(found, stay_with_summary(spark, odd_dir))
 
 
+def test_a_history_without_addresses_is_refused_and_not_searched_in_vain(spark, stream, tmp_path):
+    Results.open(spark, tmp_path / "output", job="stay summaries")
+    with pytest.raises(ValueError, match="use a new folder"):
+        notes.track_stay_summaries(stream("icustays"), stream("noteevents"), tmp_path / "output")
+
+
 def test_vocabulary(spark, odd_dir, stream, restarted):
     stop = read_stop_words(spark, odd_dir)
     found = restarted(notes.track_vocabulary, stream("noteevents"), stop)

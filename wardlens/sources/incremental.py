@@ -6,7 +6,8 @@ import math
 import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +21,15 @@ from wardlens.sources.results import Results
 
 MAX_PENDING = 8
 MERGED_AT_ONCE = 16
-# Parquet skips pages for up to this many single keys, but otherwise only for their range.
-MAX_LOOKUP_KEYS = 1000
+# A batch of up to this many keys reads single pages. A larger one reads its buckets, within the range of its keys.
+MAX_LOOKUP_KEYS = 100_000
+# Each file is tested for all the keys of its scan, so many keys are shared out over scans of a few buckets each.
+KEYS_PER_SCAN = 2000
 VERSION = "_version"
+ADDRESS = "_address"
+# Spark hands Parquet a list of keys as one chain of comparisons, whose cost grows with the square of its length.
+_KEYS_PER_LIST = 100
+_PLACE_BITS = 40
 _MERGED = "+merged"
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -33,6 +40,13 @@ def latest(*keys: str) -> Merge:
     return lambda rows: top_per_group(rows, keys, [F.desc(VERSION)], 1)
 
 
+class Lookup(NamedTuple):
+    """One scan for some keys: their buckets, and the filter by which Parquet skips pages within those."""
+
+    buckets: list[int]
+    is_wanted: Column
+
+
 @dataclass(frozen=True)
 class Buckets:
     """A table's division into folders by the hash of ``key``, so that a batch can leave most of them alone."""
@@ -51,15 +65,24 @@ class Buckets:
         """A row's bucket."""
         return F.pmod(F.xxhash64(self.key), self.count)
 
-    def touched_by(self, rows: DataFrame) -> tuple[list[int], Column]:
-        """The buckets of some rows, and a filter on their keys by which Parquet skips pages within those."""
-        keys = rows.dropna(subset=self.key).select(self.number().alias("bucket"), self.key).distinct()
-        found = keys.limit(MAX_LOOKUP_KEYS + 1).collect()
-        if len(found) <= MAX_LOOKUP_KEYS:
-            adopt_settings(rows.sparkSession, {"spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_LOOKUP_KEYS)})
-            return sorted({number for number, _ in found}), F.col(self.key).isin([key for _, key in found])
-        numbers, lowest, highest = zip(*keys.groupBy("bucket").agg(F.min(self.key), F.max(self.key)).collect())
-        return list(numbers), F.col(self.key).between(min(lowest), max(highest))
+    def address(self) -> Column:
+        """A row's bucket followed by its place there, which is more of the same hash.
+
+        Files are sorted and searched by this. Keys would not do: every bucket spans their whole range, so each key
+        would fall into a page of every bucket, and not only of its own.
+        """
+        place = F.shiftrightunsigned(F.xxhash64(self.key), 64 - _PLACE_BITS)
+        return (F.shiftleft(self.number(), _PLACE_BITS) + place).alias(ADDRESS)
+
+    def lookups(self, rows: DataFrame) -> list[Lookup]:
+        """Scans that between them find each stored row with a key of ``rows`` once. They may find further rows."""
+        keys = rows.select(self.key).dropna()
+        found = keys.select(self.address()).distinct().limit(MAX_LOOKUP_KEYS + 1).toArrow()[ADDRESS].to_pylist()
+        if len(found) > MAX_LOOKUP_KEYS:
+            numbers, lowest, highest = zip(*keys.groupBy(self.number()).agg(F.min(self.key), F.max(self.key)).collect())
+            return [Lookup(list(numbers), F.col(self.key).between(min(lowest), max(highest)))]
+        adopt_settings(rows.sparkSession, {"spark.sql.parquet.pushdown.inFilterThreshold": str(_KEYS_PER_LIST)})
+        return [_lookup(addresses) for addresses in _slices(sorted(found), KEYS_PER_SCAN)]
 
 
 class AppendTable:
@@ -82,7 +105,7 @@ class AppendTable:
 
 
 class History:
-    """The rows of all batches so far, divided into buckets and sorted by key for looking some of them up.
+    """The rows of all batches so far, divided into buckets and sorted by address for looking some of them up.
 
     Each ``MERGED_AT_ONCE`` consecutive batches are also stored as one run, and so are as many runs in turn.
     The files that a lookup opens in a bucket therefore grow only with the logarithm of the batches.
@@ -99,17 +122,22 @@ class History:
             size *= MERGED_AT_ONCE
         return stored
 
+    def look_up(self, others: DataFrame, before: int) -> DataFrame:
+        """What the ``Buckets.lookups`` for ``others`` find in the batches below ``before``."""
+        scans = [
+            _scan(self.folder, self._folders(0, before, "{" + ",".join(map(str, numbers)) + "}"), self.schema, wanted)
+            for numbers, wanted in (self.buckets.lookups(others) if before else [])
+        ]
+        return reduce(DataFrame.union, scans or [_scan(self.folder, [], self.schema)])
+
     def matching(self, others: DataFrame, keys: Sequence[str], before: int) -> DataFrame:
-        """The rows of the batches below ``before`` whose ``keys`` occur in ``others``. Only their buckets are read."""
-        numbers, has_key = self.buckets.touched_by(others) if before else ([], None)
-        if not numbers:
-            return _scan(self.folder, [], self.schema)
-        folders = self._folders(0, before, "{" + ",".join(map(str, numbers)) + "}")
-        return with_keys_of(_scan(self.folder, folders, self.schema).where(has_key), others, keys)
+        """The rows of the batches below ``before`` whose ``keys`` occur in ``others``. Only their pages are read."""
+        found = self.look_up(others, before)
+        return found if found.isLocal() else with_keys_of(found, others, keys)
 
     def _store(self, first: int, end: int, rows: DataFrame) -> DataFrame:
-        divided = rows.select(self.schema.names).withColumn("bucket", self.buckets.number())
-        return self.folder.store(_run_name(first, end), divided, ["bucket"], [self.buckets.key]).drop("bucket")
+        divided = rows.select(*self.schema.names, self.buckets.address(), self.buckets.number().alias("bucket"))
+        return self.folder.store(_run_name(first, end), divided, ["bucket"], [ADDRESS]).drop("bucket", ADDRESS)
 
     def _folders(self, first: int, end: int, buckets: str) -> list[str]:
         """The buckets that match a glob pattern, in the fewest runs that hold the batches from ``first`` to ``end``."""
@@ -130,7 +158,8 @@ class UpsertTable:
     merges the folders. Once more than ``max_pending`` of them pile up they are rewritten as one of the next *tier*,
     and so are that tier's folders in turn. A row is therefore rewritten only once per tier, however large the table
     grows. With a ``section``, such as a month or a bucket, which must follow from the key, each section is merged
-    and rewritten on its own, sorted by ``looked_up_by``. Superseded folders stay for readers that still use them.
+    and rewritten on its own. If the sections are the buckets ``searched_by``, their files are laid out for ``look_up``.
+    Superseded folders stay for readers that still use them.
     """
 
     def __init__(
@@ -140,10 +169,10 @@ class UpsertTable:
         merge: Merge,
         section: Column | None = None,
         max_pending: int = MAX_PENDING,
-        looked_up_by: Sequence[str] = (),
+        searched_by: Buckets | None = None,
     ):
         self.folder, self.schema, self.merge = folder, schema, merge
-        self.section, self.max_pending, self.looked_up_by = section, max_pending, looked_up_by
+        self.section, self.max_pending, self.searched_by = section, max_pending, searched_by
         self._sections_in = cache(lambda name: [""] if section is None else folder.folder(name).names())
 
     def applied(self) -> list[str]:
@@ -166,15 +195,20 @@ class UpsertTable:
         """Rewrite every section that needs merging as a single folder."""
         self._rewrite(math.inf, 1, _MERGED)
 
-    def read(self, sections: Iterable | None = None) -> DataFrame:
-        """The current rows, of all sections or only of some."""
+    def read(self, sections: Iterable | None = None, is_wanted: Column | None = None) -> DataFrame:
+        """The current rows, of all sections or only of some. Whether a row ``is_wanted`` must follow from its key."""
         by_section = self._live_parts()
         wanted = by_section if sections is None else {f"section={section}" for section in sections}
         live = [list(parts) for section, parts in by_section.items() if section in wanted]
-        settled = self._versions([parts[0] for parts in live if len(parts) == 1])
-        merged = self.merge(self._versions([path for parts in live if len(parts) > 1 for path in parts]))
+        settled = self._versions([parts[0] for parts in live if len(parts) == 1], is_wanted)
+        merged = self.merge(self._versions([path for parts in live if len(parts) > 1 for path in parts], is_wanted))
         return settled.select(self.schema.names).union(merged.select(self.schema.names))
 
+    def look_up(self, others: DataFrame) -> DataFrame:
+        """The current rows that the ``Buckets.lookups`` for ``others`` find."""
+        scans = [self.read(*lookup) for lookup in self.searched_by.lookups(others)] if self.applied() else []
+        return reduce(DataFrame.union, scans or [_scan(self.folder, [], self.schema)])
+
     def rows_of(self, batch: str) -> DataFrame:
         """The rows that an applied batch brought."""
         (name,) = (name for name in self.folder.names() if name.partition(".")[2] == batch)
@@ -198,17 +232,20 @@ class UpsertTable:
             self._write(suffix, self.merge(self._versions(overlapping)))
         return bool(overlapping)
 
-    def _versions(self, paths: list[str]) -> DataFrame:
-        return _scan(self.folder, paths, StructType([*self.schema, StructField(VERSION, LongType())]))
+    def _versions(self, paths: list[str], is_wanted: Column | None = None) -> DataFrame:
+        return _scan(self.folder, paths, StructType([*self.schema, StructField(VERSION, LongType())]), is_wanted)
 
     def _write(self, suffix: str, rows: DataFrame) -> None:
         version = 1 + max((int(name[:10]) for name in self.folder.names()), default=0)
+        name = f"{version:010d}{suffix}"
         rows = rows.select(*self.schema.names, F.lit(version).cast("long").alias(VERSION))
         if self.section is None:
-            self.folder.store(f"{version:010d}{suffix}", rows)
+            self.folder.store(name, rows)
+        elif self.searched_by is None:
+            self.folder.store(name, rows.withColumn("section", self.section), ["section"])
         else:
-            divided = rows.withColumn("section", self.section)
-            self.folder.store(f"{version:010d}{suffix}", divided, ["section"], self.looked_up_by)
+            addressed = rows.select("*", self.searched_by.address(), self.section.alias("section"))
+            self.folder.store(name, addressed, ["section"], [ADDRESS])
 
 
 def _tier(name: str) -> float:
@@ -221,7 +258,17 @@ def _run_name(first: int, end: int) -> str:
     return f"batches-{first}-{end - 1}"
 
 
-def _scan(folder: Results, paths: list[str], schema: StructType) -> DataFrame:
+def _lookup(addresses: list[int]) -> Lookup:
+    lists = (f"{ADDRESS} IN ({', '.join(f'{one}L' for one in part)})" for part in _slices(addresses, _KEYS_PER_LIST))
+    return Lookup(sorted({address >> _PLACE_BITS for address in addresses}), F.expr(" OR ".join(lists)))
+
+
+def _slices(values: list, size: int) -> list[list]:
+    return [values[first : first + size] for first in range(0, len(values), size)]
+
+
+def _scan(folder: Results, paths: list[str], schema: StructType, is_wanted: Column | None = None) -> DataFrame:
     if not paths:
         return small_table(folder.spark, [], schema)
-    return folder.spark.read.schema(schema).parquet(*paths).select(schema.names)
+    rows = folder.spark.read.schema(StructType([*schema, StructField(ADDRESS, LongType())])).parquet(*paths)
+    return (rows if is_wanted is None else rows.where(is_wanted)).select(schema.names)

@@ -19,8 +19,9 @@ from wardlens.sources import files
 
 # Parquet would otherwise gather a hundred rows before it first looks at their size, and a row may hold megabytes.
 _FOR_ANY_ROWS = {"parquet.page.size.row.check.min": 1}
-# Small pages without a dictionary let a reader pick single keys out of a sorted file.
-_FOR_LOOKUPS = {"parquet.page.row.count.limit": 100, "parquet.enable.dictionary": False}
+# Small pages without a dictionary let a reader pick single keys out of a sorted file. It reads the whole page index
+# of each row group that holds one, so those are small too.
+_FOR_LOOKUPS = {"parquet.page.row.count.limit": 100, "parquet.enable.dictionary": False, "parquet.block.size": 8 << 20}
 
 log = logging.getLogger(__name__)
 

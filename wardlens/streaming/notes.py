@@ -19,7 +19,7 @@ from wardlens.plans.topics.mixtures import NUM_TOPICS
 from wardlens.plans.topics.study import SEED
 from wardlens.session import run_together
 from wardlens.sources.files import temporary_folder
-from wardlens.sources.incremental import AppendTable, Buckets, History
+from wardlens.sources.incremental import ADDRESS, AppendTable, Buckets, History
 from wardlens.sources.results import Results
 from wardlens.sources.schemas import DISCHARGE_SUMMARY
 from wardlens.streaming.batches import drain, upsert_changes
@@ -29,11 +29,11 @@ def track_stay_summaries(stays: DataFrame, notes: DataFrame, output_dir: str | N
     """Append to ``pairs`` each stay with each of the patient's discharge summaries, whichever comes first.
 
     A partner may come years later, so neither side can ever be forgotten. Both are kept as tables rather
-    than as join state, and a batch reads just the buckets of its own patients.
+    than as join state, and a batch reads just the pages of its own patients.
     """
     stays = stays.select("subject_id", "hadm_id", "icustay_id", "intime", "outtime")
     summaries = notes.where(F.col("category") == DISCHARGE_SUMMARY).select("subject_id", "row_id", "text")
-    results = Results.open(stays.sparkSession, output_dir, job="stay summaries")
+    results = Results.open(stays.sparkSession, output_dir, job="stay summaries", sorted_by=ADDRESS)
     buckets, patient = Buckets.of(results, "subject_id"), ["subject_id"]
     seen_stays = History(results.folder("stays"), stays.schema, buckets)
     seen_summaries = History(results.folder("summaries"), summaries.schema, buckets)

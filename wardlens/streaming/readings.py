@@ -14,7 +14,7 @@ from wardlens.operators.joins import attach_labels
 from wardlens.operators.series import MIN_SERIES_ROWS, is_first_segment, series_segments, time_order, value_summary
 from wardlens.plans.hypertension.features import is_vital, vital_name
 from wardlens.session import run_together
-from wardlens.sources.incremental import AppendTable, Buckets, History
+from wardlens.sources.incremental import ADDRESS, AppendTable, Buckets, History
 from wardlens.sources.results import Results, work_table
 from wardlens.sources.schemas import STATISTICS, VITALS
 from wardlens.streaming.batches import drain, upsert_changes
@@ -93,7 +93,7 @@ def track_sequence_scores(
     from there. A late reading changes every later step, so its series is run again from the stored ``history``.
     Of both tables a batch reads only the buckets, and in those the pages, of its own admissions.
     """
-    results = Results.open(readings.sparkSession, output_dir, job="sequence scores")
+    results = Results.open(readings.sparkSession, output_dir, job="sequence scores", sorted_by=ADDRESS)
     networks = networks_from_table(results.table("model", model), "vital")
     usable = readings.where(vital_name().isin(list(networks)) & F.col("hadm_id").isNotNull() & is_finite("valuenum"))
     buckets, keys = Buckets.of(results, "hadm_id"), ["hadm_id", "itemid"]
@@ -101,12 +101,11 @@ def track_sequence_scores(
     ends, scores = (open_table(results, name, buckets) for name in ("series_ends", "series_scores"))
 
     def new_ends(arrived: DataFrame, batch: int) -> DataFrame:
-        numbers, has_key = buckets.touched_by(arrived)
         reading, goes_on = F.struct(*time_order()), F.col("first_new") >= F.col("last")
         touched = work_table(
             arrived.groupBy(keys)
             .agg(F.min(reading).alias("first_new"), F.max(reading).alias("last_new"), F.count("*").alias("n_new"))
-            .join(ends.read(numbers).where(has_key), keys, "left")
+            .join(ends.look_up(arrived), keys, "left")
             .select(
                 *keys,
                 (~goes_on).alias("is_late"),

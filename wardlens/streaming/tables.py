@@ -44,7 +44,7 @@ class Layout:
     by_month_of: str | None = None
     by_bucket_of: str | None = None
     max_pending: int = MAX_PENDING
-    looked_up_by: tuple[str, ...] = ()
+    is_searched: bool = False
 
 
 _EXTREMES = "n_values bigint, min_value double, max_value double"
@@ -74,7 +74,7 @@ LAYOUTS = {
         "last struct<untimed: boolean, charttime: timestamp_ntz, valuenum: double>",
         latest("hadm_id", "itemid"),
         by_bucket_of="hadm_id",
-        looked_up_by=("hadm_id",),
+        is_searched=True,
     ),
     "vocabulary": Layout(
         "term string, doc_freq bigint, total_count bigint, first_charttime timestamp_ntz",
@@ -104,9 +104,10 @@ def open_table(results: Results, name: str, buckets: Buckets | None = None) -> U
     if layout.by_month_of:
         section = year_month(layout.by_month_of)
     elif layout.by_bucket_of:
-        section = (buckets or Buckets.of(results, layout.by_bucket_of)).number()
-    schema = StructType.fromDDL(layout.schema)
-    return UpsertTable(results.folder(name), schema, layout.merge, section, layout.max_pending, layout.looked_up_by)
+        buckets = buckets or Buckets.of(results, layout.by_bucket_of)
+        section = buckets.number()
+    schema, searched_by = StructType.fromDDL(layout.schema), buckets if layout.is_searched else None
+    return UpsertTable(results.folder(name), schema, layout.merge, section, layout.max_pending, searched_by)
 
 
 def read_current(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
