@@ -89,6 +89,29 @@ def test_a_segment_that_a_third_of_all_rows_share_costs_few_comparisons(spark, c
     assert sum(comparisons) < 20_000**2 / 200
 
 
+def test_tables_that_grow_with_the_fingerprints_are_not_broadcast(spark):
+    executions = spark._jsparkSession.sharedState().statusStore()
+
+    def finished() -> set[int]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = executions.executionsList().takeRight(100)
+        return {latest.apply(i).executionId() for i in range(latest.size())}
+
+    def rows_broadcast(execution: int) -> list[int]:
+        nodes, values = executions.planGraph(execution).allNodes(), executions.executionMetrics(execution)
+        counts = dict(entry.split(" -> ", 1) for entry in values.mkString("|").split("|") if entry)
+        lists = [nodes.apply(i).metrics() for i in range(nodes.size()) if nodes.apply(i).name() == "BroadcastExchange"]
+        metrics = [listed.apply(i) for listed in lists for i in range(listed.size())]
+        keys = [str(metric.accumulatorId()) for metric in metrics if metric.name() == "number of output rows"]
+        return [int(counts.get(key, "0").replace(",", "")) for key in keys]
+
+    # Ten of the fingerprints have a neighbour one bit away. All files are small enough for Spark to broadcast them.
+    fingerprint = "xxhash64(id % 5000) ^ (id DIV 5000) AS fingerprint"
+    given, earlier = spark.range(5010).selectExpr("id AS doc_id", "0 AS text_hash", fingerprint), finished()
+    assert group_fingerprints(given).where("kept").count() == 5000
+    assert 0 < max(n for execution in finished() - earlier for n in rows_broadcast(execution)) <= 20
+
+
 def test_components_of_a_chain_and_a_hub_over_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(components, "BLOCK_EDGES", 400)
     monkeypatch.setattr(storage, "MAX_BROADCAST_ROWS", 0)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from wardlens.llm.batches import by_bytes, with_columns
 from wardlens.llm.components import EDGE_SCHEMA, connected_components, spanning_edges
 from wardlens.llm.corpus import IDENTITY, IDENTITY_SCHEMA, bytes_of
-from wardlens.llm.storage import Store, for_join, scratch, store
+from wardlens.llm.storage import Store, for_join, scratch, shuffled, store
 from wardlens.llm.tiles import pack_tiles, tile_pairs
 from wardlens.llm.words import shingle_hashes
 
@@ -76,10 +76,10 @@ def group_fingerprints(rows: DataFrame, max_distance: int = 3) -> DataFrame:
         linked = connected_components(_links(nodes, max_distance, keep), nodes)
         firsts = store(
             nodes.withColumnRenamed("first", "own")
-            .join(linked, "node", "left")
+            .join(shuffled(linked), "node", "left")
             .select(F.col("node").alias("fingerprint"), F.coalesce("first", "own").alias("first"))
         )
-    return rows.join(firsts, "fingerprint").select(
+    return rows.join(shuffled(firsts), "fingerprint").select(
         *IDENTITY,
         "fingerprint",
         F.col("first.doc_id").alias("component_id"),
@@ -131,7 +131,7 @@ def _neighbours(tiles: DataFrame, segments: list[list[int]]) -> DataFrame:
     )
     with_bit = variants.where("variant = value").select("wildcard", "variant")
     without_bit = variants.where("variant != value").select("segment", "wildcard", "variant")
-    return without_bit.join(with_bit, ["wildcard", "variant"]).select(
+    return without_bit.join(shuffled(with_bit), ["wildcard", "variant"]).select(
         _segment(F.col("segment"), F.col("variant").bitwiseXOR(F.col("wildcard"))).alias("group"),
         _segment(F.col("segment"), F.col("variant")).alias("other_group"),
     )

@@ -54,4 +54,12 @@ def for_join(stored: DataFrame) -> DataFrame:
 
     A larger one is shuffled. As it is a plain scan, Spark can then split the hot keys of the other side.
     """
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else shuffled(stored)
+
+
+def shuffled(frame: DataFrame) -> DataFrame:
+    """Mark one side of a join so that Spark broadcasts neither of its own accord.
+
+    It would go by the size of the compressed files, which may be a hundredth of what their rows take in memory.
+    """
+    return frame.hint("merge")

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.storage import LARGE_ROWS, Store, for_join
+from wardlens.llm.storage import LARGE_ROWS, Store, for_join, shuffled
 from wardlens.operators.partitioning import shuffle_width
 
 TILE_MEMBERS = 512
@@ -33,12 +33,13 @@ def tile_pairs(tiles: DataFrame, neighbours: DataFrame, keep: Store, within: Dat
     if they are ``within``, which by default all are.
     """
     within = tiles if within is None else within
-    names, other_names = tiles.select("group", "tile"), tiles.select("group", "tile").toDF("other_group", "other_tile")
+    names = shuffled(tiles.select("group", "tile"))
+    other_names = names.toDF("other_group", "other_tile")
     later = within.where("tile > 0").select("group", "group", "tile").toDF("group", "other_group", "other_tile")
     inside = later.join(names, "group").where("tile < other_tile")
     pairs = keep(neighbours.join(names, "group").join(other_names, "other_group").unionByName(inside))
 
-    others = tiles.select("group", "tile", "members").toDF("other_group", "other_tile", "others")
+    others = shuffled(tiles.select("group", "tile", "members").toDF("other_group", "other_tile", "others"))
     filled = tiles.join(for_join(pairs), ["group", "tile"]).join(others, ["other_group", "other_tile"])
     alone = within.where(F.size("members") > 1)
     # The work is the product of two tiles' sizes, which Spark cannot tell from their bytes.
