@@ -13,6 +13,7 @@ from wardlens.models.text_model import TextModel, fit_text_model
 from wardlens.plans.mortality.study import ensemble_risk_model
 from wardlens.plans.mortality.text import note_model_table, read_notes, text_model_weights
 from wardlens.session import small_table
+from wardlens.sources.results import Results
 from wardlens.sources.tables import read_stop_words
 
 NOTES = "id int, label int, note string"
@@ -62,6 +63,39 @@ def test_many_tiles_groups_and_blocks_reach_the_same_optimum(spark, odd_dir, exa
     assert np.abs(slopes).max() < 1.02 and not weights[np.abs(slopes) < 0.98].any()
 
 
+@pytest.mark.parametrize("group_terms", [250, 1000])
+def test_words_that_fill_dozens_of_blocks_take_few_passes(spark, monkeypatch, group_terms):
+    for name, bound in {"GROUP_TERMS": group_terms, "BLOCK_TERMS": 4, "MAX_ITERATIONS": 20}.items():
+        monkeypatch.setattr(sparse_logistic, name, bound)
+    # Made-up notes of about 40 out of 600 words, each of which bears on the label.
+    rng = np.random.default_rng(0)
+    held, words = rng.random((4000, 600)) < 1 / 15, np.array([f"word{i}" for i in range(600)])
+    labels = (rng.random(4000) < brute_force.sigmoid(held @ rng.normal(0, 0.4, 600))).astype(int)
+    notes = small_table(spark, zip(range(4000), labels.tolist(), (" ".join(words[row]) for row in held)), NOTES)
+    found = to_pandas(fit_text_model(notes, "id", "note", "label", []), "term").weight
+    x, weights = held * (np.log(4001 / (1 + held.sum(axis=0))) + 1), found[words].to_numpy()
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    residuals = brute_force.sigmoid(x @ weights + found["(intercept)"]) - labels
+    slopes, is_used = x.T @ residuals, weights != 0
+    assert is_used.sum() > 200 and abs(residuals.sum()) <= 0.01 and np.abs(slopes).max() <= 1.01
+    assert_allclose(slopes[is_used], -np.sign(weights[is_used]), atol=0.01)
+
+
+def test_a_fit_stopped_among_its_quasi_newton_steps_resumes_to_the_same_weights(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sparse_logistic, "BLOCK_TERMS", 1)
+    notes = small_table(spark, [(i, int(i % 6 < i % 5), f"word{i % 5}") for i in range(300)], NOTES)
+
+    def weights(folder: str):
+        model = fit_text_model(notes, "id", "note", "label", [], progress=Results(spark, tmp_path / folder))
+        return to_pandas(model, "term").weight
+
+    with stopped_at("pass_4"):
+        weights("stopped")
+    before = stored_files(tmp_path / "stopped")
+    assert_allclose(weights("stopped"), weights("whole"), atol=1e-9)
+    assert before < stored_files(tmp_path / "stopped")
+
+
 def test_only_single_rows_of_figures_reach_the_driver(spark, monkeypatch):
     # Made-up notes in which each of 300 words foretells the label.
     notes = small_table(spark, [(i, i % 2, f"common word{i % 300}") for i in range(3000)], NOTES)

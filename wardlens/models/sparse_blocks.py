@@ -1,13 +1,12 @@
-"""The two kinds of task in a pass of the L1 solver: summing a tile of documents, and stepping a group of terms.
+"""The sums of a pass of the L1 solver: what a tile of documents reports, and what a group of terms makes of it.
 
 A term's id is its group's number followed by its place there. Id 0 is the intercept, a term that every document holds
-with the value 1 and that costs no penalty. A group's active terms have *slots* from 0, and each ``block_terms``
-consecutive slots are a block. Tiles report to groups in sparse vectors, whose keys tell what was summed.
+with the value 1 and that costs no penalty. The terms that have *slots* form the *block*, whose whole Hessian is summed.
+Tiles report to groups in sparse vectors, whose keys tell what was summed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,118 +14,63 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PLACE_BITS = 33
-TILE_SCHEMA = "tile int, ids array<long>, labels binary, documents binary, terms binary, values binary"
+TILE_SCHEMA = "tile int, ids array<long>, sizes binary, labels binary, documents binary, values binary"
 SUMS_SCHEMA = "group int, sender int, keys binary, sums binary"
-# What a group adds to a pass's report, on a row without an id.
-SUMMED_FIGURES = ("loss", "penalty", "loss_ahead", "linear", "quadratic", "turned_back", "n_blocks")
-WEIGHTS_SCHEMA = "id long, slot int, weight double, previous double"
-STATE_SCHEMA = ", ".join([WEIGHTS_SCHEMA, *(f"{name} double" for name in (*SUMMED_FIGURES, "violation"))])
+WEIGHTS_SCHEMA = "id long, slot int, weight double"
 
-_SLOPE, _CURVATURE, _LOSS = (kind << 40 for kind in range(3))
-# A term becomes active a little before its slope reaches the penalty, so that its curvature is there in time.
-_NEARLY_STEEP = 0.7
-_MAX_BLOCK_STEPS = 2000
-_BLOCK_PRECISION = 1e-4
+_KINDS = _SLOPE, _MOMENT, _CURVATURE, _CELL, _VARIANCE, _LOSS = [kind << 40 for kind in range(6)]
+_SLOT_BITS = 20
 
 
 @dataclass(frozen=True)
-class Pass:
-    """One pass. It takes the derivatives ``momentum`` times the last step *ahead* of the weights.
+class Derivatives:
+    """A group's sums over all tiles. ``ids`` are sorted, and only the intercept's group is told the ``loss``.
 
-    Blocks step at the same time, each blind to the others, so their curvature is multiplied by ``damping``.
+    A term's moment and curvature sum its values and their squares, each times the variance of the document's label.
+    ``variance`` sums those variances alone.
     """
 
-    strength: float
-    block_terms: int
-    first_active_terms: int
-    momentum: float = 0.0
-    damping: float = 1.0
-
-    def sum_tile(self, tile: pa.Table, active: pa.Table) -> pa.Table:
-        """A tile's loss, its slope along each of its terms, and its curvature among the active ones of each block."""
-        ids = tile["ids"][0].values.to_numpy()
-        labels, values = (_unpacked(tile[name], float) for name in ("labels", "values"))
-        documents, terms = (_unpacked(tile[name], np.int32) for name in ("documents", "terms"))
-        weights, ahead, slots = self._spread_over(ids, active)
-        margins = np.stack([np.bincount(documents, values * point[terms]) for point in (weights, ahead)])
-        chances = 0.5 + 0.5 * np.tanh(margins[1] / 2)
-        losses = (np.logaddexp(0, margins) - labels * margins).sum(axis=1)
-        slopes = np.bincount(terms, values * (chances - labels)[documents])
-        groups, places = np.divmod(ids, 1 << PLACE_BITS)
-        parts = [(np.zeros(2, int), _LOSS + np.arange(2), losses), (groups, _SLOPE + places, slopes)]
-
-        chosen = slots[terms] >= 0
-        documents, terms = documents[chosen], terms[chosen]
-        scaled = values[chosen] * np.sqrt(chances * (1 - chances))[documents]
-        parts += self._curvatures(documents, groups[terms], slots[terms], scaled)
-        groups, keys, sums = map(np.concatenate, zip(*parts))
-        sender = tile["tile"][0].as_py()
-        return _sums_table([(groups[own[0]], sender, keys[own], self.strength * sums[own]) for own in _alike(groups)])
-
-    def step_group(self, given: pa.Table) -> pa.Table:
-        """The group's next weights and active terms, and its figures. Each block takes a proximal Newton step.
-
-        The group is ``given`` its active terms, and on rows without an id the tiles' reports.
-        """
-        active, (keys, sums) = given.filter(given["id"].is_valid()), _totals(given.filter(given["id"].is_null()))
-        kinds = np.searchsorted(keys, [_CURVATURE, _LOSS])
-        (places, cells, _), (slopes, curvatures, losses) = np.split(keys, kinds), np.split(sums, kinds)
-        ids = (given["group"][0].as_py() << PLACE_BITS) + places
-        weights, ahead, slots = self._spread_over(ids, active)
-        costs, moved = (ids > 0).astype(float), np.zeros(len(ids))
-        figures = dict.fromkeys(SUMMED_FIGURES, 0.0) | dict(zip(("loss", "loss_ahead"), losses))
-        for own, hessian in self._blocks(slots, cells - _CURVATURE, curvatures):
-            moved[own] = _proximal_step(self.damping * hessian, slopes[own], ahead[own], costs[own])
-            step = moved[own] - ahead[own]
-            figures["quadratic"] += step @ hessian @ step / 2
-            figures["turned_back"] += step @ hessian @ (weights[own] - moved[own])
-            figures["n_blocks"] += step.any()
-        misses = np.where(ahead == 0, np.abs(slopes) - costs, np.abs(slopes + costs * np.sign(ahead)))
-        figures |= {"penalty": costs @ np.abs(weights), "linear": slopes @ (moved - ahead), "violation": misses.max()}
-
-        kept = self._next_active((moved != 0) | (ids == 0), weights != 0, np.abs(slopes))
-        rows = {"id": ids[kept], "slot": np.arange(len(kept), dtype=np.int32), "weight": moved[kept]}
-        tables = [pa.table(rows | {"previous": weights[kept]}), pa.Table.from_pylist([figures])]
-        return pa.concat_tables(tables, promote_options="default")
-
-    def _spread_over(self, ids: np.ndarray, active: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each of the sorted ids: its weight, its weight ahead, and its slot or else -1."""
-        weights, previous, slots = np.zeros(len(ids)), np.zeros(len(ids)), np.full(len(ids), -1)
-        rows = np.searchsorted(ids, active["id"].to_numpy())
-        weights[rows], previous[rows], slots[rows] = active["weight"], active["previous"], active["slot"]
-        return weights, weights + self.momentum * (weights - previous), slots
-
-    def _curvatures(self, documents: np.ndarray, groups: np.ndarray, slots: np.ndarray, values: np.ndarray) -> Iterator:
-        """Per block: groups, keys and sums of the non-zero cells in the upper half of its Hessian."""
-        for own in _alike((groups << PLACE_BITS) + slots // self.block_terms):
-            rows = np.unique(documents[own], return_inverse=True)[1]
-            present, columns = np.unique(slots[own], return_inverse=True)
-            dense = np.zeros((rows.max() + 1, len(present)))
-            dense[rows, columns] = values[own]
-            first, second = np.nonzero(hessian := np.triu(dense.T @ dense))
-            cells = present[first] * self.block_terms + present[second] % self.block_terms
-            yield np.full(len(cells), groups[own[0]]), _CURVATURE + cells, hessian[first, second]
-
-    def _blocks(self, slots: np.ndarray, cells: np.ndarray, curvatures: np.ndarray) -> Iterator[tuple]:
-        """Per block: the places of its terms, and its Hessian."""
-        size, by_slot = self.block_terms, np.argsort(slots)[(slots < 0).sum() :]
-        for first in range(0, len(by_slot), size):
-            own = by_slot[first : first + size]
-            span = slice(*np.searchsorted(cells, [first * size, (first + size) * size]))
-            hessian = np.zeros((len(own), len(own)))
-            hessian[np.divmod(cells[span] - first * size, size)] = curvatures[span]
-            yield own, np.maximum(hessian, hessian.T)
-
-    def _next_active(self, is_used: np.ndarray, was_used: np.ndarray, steepness: np.ndarray) -> np.ndarray:
-        """The terms in use, commonest first so that those share a block; then as many of the steepest others."""
-        waiting = np.flatnonzero(~is_used & ~was_used & (steepness > _NEARLY_STEEP))
-        room = max(self.first_active_terms, is_used.sum())
-        steepest = waiting[np.argsort(-steepness[waiting], kind="stable")[:room]]
-        return np.concatenate([np.flatnonzero(is_used), steepest, np.flatnonzero(was_used & ~is_used)])
+    ids: np.ndarray
+    slopes: np.ndarray
+    moments: np.ndarray
+    curvatures: np.ndarray
+    cells: np.ndarray
+    cell_sums: np.ndarray
+    variance: float
+    loss: float
+
+    @classmethod
+    def of(cls, reports: pa.Table) -> Derivatives:
+        """Add up the reports to one group."""
+        keys, sums = _totals(reports)
+        kinds = np.searchsorted(keys, _KINDS[1:])
+        places, _, _, cells, _, _ = np.split(keys, kinds)
+        *per_term, cell_sums, variance, loss = np.split(sums, kinds)
+        ids = (reports["group"][0].as_py() << PLACE_BITS) + places
+        return cls(ids, *per_term, cells - _CELL, cell_sums, variance.sum(), loss.sum())
+
+    @property
+    def costs(self) -> np.ndarray:
+        """Each term's penalty per unit of weight."""
+        return (self.ids > 0).astype(float)
+
+    def misses(self, weights: np.ndarray) -> np.ndarray:
+        """By how much each slope exceeds the nearest one at which the term's weight would be the best."""
+        balanced = np.where(weights == 0, np.clip(self.slopes, -1, 1), -np.sign(weights))
+        return self.slopes - self.costs * balanced
+
+    def hessian(self, n_slots: int) -> np.ndarray:
+        """The block's Hessian, by slot."""
+        upper = np.zeros((n_slots, n_slots))
+        upper[np.divmod(self.cells, 1 << _SLOT_BITS)] = self.cell_sums
+        return np.maximum(upper, upper.T)
 
 
 def pack_tile(entries: pa.Table) -> pa.Table:
-    """One row for a tile's entries, as unit vectors. An entry without an ``id`` counts toward the length alone."""
+    """One row for a tile's entries, as unit vectors. An entry without an ``id`` counts toward the length alone.
+
+    The entries are sorted by term, and ``sizes`` tells how many each of the ``ids`` has.
+    """
     documents = pc.dictionary_encode(entries["key"].combine_chunks(), "encode").indices.to_numpy()
     values, ids = entries["value"].fill_null(0.0).to_numpy(), entries["id"].fill_null(0).to_numpy()
     lengths = np.sqrt(np.bincount(documents, values**2))
@@ -134,32 +78,55 @@ def pack_tile(entries: pa.Table) -> pa.Table:
     labels[documents] = entries["label"].to_numpy()
     values = np.append(values[is_kept] / lengths[documents[is_kept]], np.ones(len(labels)))
     documents = np.append(documents[is_kept], np.arange(len(labels)))
-    ids, terms = np.unique(np.append(ids[is_kept], np.zeros(len(labels), np.int64)), return_inverse=True)
-    arrays = {"labels": labels, "documents": np.int32(documents), "terms": np.int32(terms), "values": values}
+    ids = np.append(ids[is_kept], np.zeros(len(labels), np.int64))
+    order, (ids, sizes) = np.argsort(ids, kind="stable"), np.unique(ids, return_counts=True)
+    documents = documents[order].astype(np.min_scalar_type(len(labels)))
+    arrays = {"sizes": np.int32(sizes), "labels": labels, "documents": documents, "values": values[order]}
     return pa.table({"tile": entries["tile"][:1], "ids": [ids]} | {name: [a.tobytes()] for name, a in arrays.items()})
 
 
+def sum_tile(tile: pa.Table, weights: pa.Table, strength: float) -> pa.Table:
+    """A tile's report to each group of which it holds a term, given the ``weights`` of its own terms."""
+    ids, sizes = tile["ids"][0].values.to_numpy(), _unpacked(tile["sizes"], np.int32)
+    labels, values = (_unpacked(tile[name], float) for name in ("labels", "values"))
+    documents = _unpacked(tile["documents"], np.min_scalar_type(len(labels))).astype(np.intp)
+    margins = np.bincount(documents, values * np.repeat(spread_over(ids, weights["id"], weights["weight"]), sizes))
+    chances = 0.5 + 0.5 * np.tanh(margins / 2)
+    variances, starts = chances * (1 - chances), np.cumsum(sizes) - sizes
+    weighted = values * variances[documents]
+    groups, places = np.divmod(ids, 1 << PLACE_BITS)
+    parts = [
+        (groups, _SLOPE + places, np.add.reduceat(values * (chances - labels)[documents], starts)),
+        (groups, _MOMENT + places, np.add.reduceat(weighted, starts)),
+        (groups, _CURVATURE + places, np.add.reduceat(weighted * values, starts)),
+        np.broadcast_arrays(np.unique(groups), _VARIANCE, variances.sum()),
+        ([0], [_LOSS], [(np.logaddexp(0, margins) - labels * margins).sum()]),
+    ]
+    if len(block := weights.filter(weights["slot"].is_valid()).sort_by("slot")):
+        dense, slots = np.zeros((len(block), len(labels))), np.int64(block["slot"].to_numpy())
+        for row, term in zip(dense, np.searchsorted(ids, block["id"].to_numpy())):
+            own = slice(starts[term], starts[term] + sizes[term])
+            row[documents[own]] = values[own]
+        dense *= np.sqrt(variances)
+        first, second = np.nonzero(hessian := np.triu(dense @ dense.T))
+        cells = (slots[first] << _SLOT_BITS) + slots[second]
+        parts.append((np.zeros(len(cells), int), _CELL + cells, hessian[first, second]))
+    groups, keys, sums = map(np.concatenate, zip(*parts))
+    sender = tile["tile"][0].as_py()
+    return _sums_table([(groups[own[0]], sender, keys[own], strength * sums[own]) for own in _alike(groups)])
+
+
 def merge_reports(reports: pa.Table) -> pa.Table:
     """Several reports to one group as a single one."""
     return _sums_table([(reports["group"][0].as_py(), reports["sender"][0].as_py(), *_totals(reports))])
 
 
-def _proximal_step(hessian: np.ndarray, slopes: np.ndarray, start: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """The minimum of a quadratic around ``start`` plus the penalty, by accelerated soft-thresholding."""
-    scale = np.sqrt(np.diag(hessian)) + 1e-9
-    # No cell is negative, so these rates are safe by Gershgorin's bound.
-    rates = 1 / (scale * (hessian @ (1 / scale)) + 1e-9)
-    point, ahead, streak, first_miss = start, start, 0, None
-    for _ in range(_MAX_BLOCK_STEPS):
-        free = ahead - rates * (slopes + hessian @ (ahead - start))
-        moved = np.sign(free) * np.maximum(np.abs(free) - rates * costs, 0)
-        pull = (moved - ahead) / rates
-        first_miss = first_miss or np.abs(pull).max()
-        if np.abs(pull).max() <= _BLOCK_PRECISION * first_miss:
-            break
-        streak = streak + 1 if pull @ (moved - point) > 0 else 0
-        point, ahead = moved, moved + streak / (streak + 3) * (moved - point)
-    return moved
+def spread_over(ids: np.ndarray, known: pa.ChunkedArray, values: pa.ChunkedArray | np.ndarray) -> np.ndarray:
+    """For each of the sorted ``ids``: its entry of ``values`` if it is one of the ``known`` ids, and else zeros."""
+    values = np.asarray(values)
+    spread = np.zeros((len(ids), *values.shape[1:]))
+    spread[np.searchsorted(ids, known.to_numpy())] = values
+    return spread
 
 
 def _alike(values: np.ndarray) -> list[np.ndarray]:

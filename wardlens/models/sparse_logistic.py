@@ -1,35 +1,38 @@
 """L1 logistic regression on unit-length document vectors, for any number of documents and terms.
 
-The objective is ``strength * summed log-loss + summed absolute weights``, with a free intercept. It is minimised by
-accelerated block coordinate descent. The documents lie in *tiles* and the terms in *groups*, both of bounded size,
-and the weights are a table. In each pass the tiles get the weights of their own terms by a join and sum their
-derivatives; each group then takes a proximal Newton step on every *block* of its terms. A word in every document
-thus costs one number per tile, and the driver sees only a few figures per pass, by which it paces the next.
+The objective is ``strength * summed log-loss + summed absolute weights``, with a free intercept. The documents lie in
+*tiles* and the terms in *groups*, both of bounded size, and the weights are a table. In each pass the tiles get the
+weights of their own terms by a join and sum their derivatives, which each group then adds up for its terms. A word in
+every document thus costs three numbers per tile, and the driver sees only one row of figures per pass, by which it
+steers the next.
 
 Most weights are 0: at the optimum, those of all terms along which the slope of ``strength * summed log-loss`` is
-below 1 in size. So each pass screens all terms by their slope, but sums curvature only for an *active set* of those
-in use and the steepest others. The set changes from pass to pass, and the weights always go on from where they are.
+below 1 in size. So each pass screens all terms by their slope. While there is one group and the terms that matter fit
+one *block*, they take Newton steps, which need the fewest passes. Any more take quasi-Newton steps, which need no
+Hessian: a pass then costs a few operations per entry, however many terms have a weight.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.models import sparse_blocks
-from wardlens.models.sparse_blocks import PLACE_BITS, STATE_SCHEMA, SUMS_SCHEMA, TILE_SCHEMA, WEIGHTS_SCHEMA, Pass
+from wardlens.models import sparse_blocks, sparse_newton, sparse_quasi_newton
+from wardlens.models.sparse_blocks import PLACE_BITS, SUMS_SCHEMA, TILE_SCHEMA, WEIGHTS_SCHEMA, Derivatives
+from wardlens.models.sparse_quasi_newton import Point
 from wardlens.operators.partitioning import cores, deal
 from wardlens.operators.terms import Vocabulary
 from wardlens.session import small_table
 from wardlens.sources.results import Results
 
 MAX_ITERATIONS = 5000
-# The fit ends with a step from weights at which no slope is further than this from its value at the optimum.
+# The fit ends once no slope is further than this from its value at the optimum.
 SLOPE_TOLERANCE = 0.01
 
 # These bound the memory of a task. None of them changes the optimum.
@@ -38,8 +41,9 @@ TILE_DOCUMENTS = 20_000
 GROUP_TERMS = 12_288
 BLOCK_TERMS = 512
 FIRST_ACTIVE_TERMS = 256
-REPORTS_PER_TASK = 8
+REPORTS_PER_TASK = 32
 _ENTRIES_WORTH_A_TASK = 50_000
+_SHORTER_STEP = 0.3
 # The share of the objective that may be rounding.
 _NOISE = 1e-13
 
@@ -87,19 +91,15 @@ class SparseRegression:
         numbered = progress.store("ids", _numbered(self.terms.where(is_candidate), n_groups))
         n_tiles = self._tile_count(n_entries or 0)
         lookup = Vocabulary(numbered.unionByName(self.terms.where(~is_candidate), allowMissingColumns=True))
-        tiles = deal(progress.table("tiles", partial(self._tiles, lookup, n_tiles)), "tile", n_tiles).persist()
-
-        def stored_pass(number: int, weights: DataFrame, settings: Pass) -> DataFrame:
-            return progress.store(f"pass_{number}", _run_pass(tiles, n_tiles, n_groups, weights, settings))
-
-        base_rate = math.log(self.n_positive / self.n_negative)
-        start = small_table(progress.spark, [(0, 0, base_rate, base_rate)], WEIGHTS_SCHEMA)
+        tiles = deal(progress.table("tiles", partial(self._tiles, lookup, n_tiles)), "tile", n_tiles)
+        passes = _Passes(tiles.sortWithinPartitions("tile").persist(), n_tiles, n_groups, self.strength, progress)
+        start = small_table(progress.spark, [(0, 0, math.log(self.n_positive / self.n_negative))], WEIGHTS_SCHEMA)
         try:
-            weights, iterations = _descend(stored_pass, start, Pass(self.strength, BLOCK_TERMS, FIRST_ACTIVE_TERMS))
+            weights = _newton(passes, start) if n_groups == 1 else _quasi_newton(passes, start)
         finally:
-            tiles.unpersist()
+            passes.tiles.unpersist()
         used = numbered.join(weights.where(F.col("weight") != 0), "id").select("term", "weight")
-        return SparseFit(used, weights.where("id = 0").select("weight").first()[0], iterations)
+        return SparseFit(used, weights.where("id = 0").select("weight").first()[0], passes.count)
 
     def _tile_count(self, n_entries: int) -> int:
         bounds = [n_entries / TILE_ENTRIES, (self.n_positive + self.n_negative) / TILE_DOCUMENTS]
@@ -114,55 +114,94 @@ class SparseRegression:
 
 
 def _numbered(terms: DataFrame, n_groups: int) -> DataFrame:
-    """Each ``term`` with its ``id``. Common terms depend on each other most, so groups are ranges of frequency."""
+    """Each ``term`` with its ``id``. Groups are ranges of frequency."""
     order = [F.desc("doc_freq"), "term"]
     in_groups = terms.repartitionByRange(n_groups, *order).sortWithinPartitions(*order)
     return in_groups.select("term", "doc_freq", "idf", (F.monotonically_increasing_id() + 1).alias("id"))
 
 
-def _run_pass(tiles: DataFrame, n_tiles: int, n_groups: int, weights: DataFrame, settings: Pass) -> DataFrame:
-    """The tiles stay where they are; only weights and sums travel. Many reports to one group are merged in a tree."""
-    weights = weights.where(F.col("id").isNotNull()).select("id", "slot", "weight", "previous")
-    wanted = tiles.select(F.col("tile").alias("to"), F.explode("ids").alias("id")).join(weights, "id")
-    reports = tiles.groupBy("tile").cogroup(deal(wanted, "to", n_tiles).groupBy("to"))
-    reports, n_senders = reports.applyInArrow(lambda tile, own: settings.sum_tile(tile, own), SUMS_SCHEMA), n_tiles
-    while n_senders > REPORTS_PER_TASK:
-        n_senders = math.ceil(n_senders / REPORTS_PER_TASK)
-        joined = reports.withColumn("sender", F.col("sender") % n_senders).groupBy("group", "sender")
-        reports = joined.applyInArrow(sparse_blocks.merge_reports, SUMS_SCHEMA)
-    weights = weights.withColumn("group", F.shiftright("id", PLACE_BITS).cast("int"))
-    given = deal(reports.unionByName(weights, allowMissingColumns=True), "group", n_groups)
-    return given.groupBy("group").applyInArrow(lambda rows: settings.step_group(rows), STATE_SCHEMA)
-
-
-def _figures(state: DataFrame) -> Row:
-    sums = (f"sum({name}) AS {name}" for name in sparse_blocks.SUMMED_FIGURES)
-    return state.selectExpr(*sums, "sum(loss + penalty) AS objective", "max(violation) AS violation").first()
-
-
-def _descend(run_pass: Callable, weights: DataFrame, settings: Pass) -> tuple[DataFrame, int]:
-    """Run passes until the slopes are those of the optimum; the last pass's weights, and the number of passes.
-
-    Each pass measures the step before it. If the loss curved much more than the blocks expected, the damping rises,
-    and if the objective rose too, that step is taken again. A single block converges as Newton's method does. Several
-    gather momentum, which is cut back whenever a step turns against it (O'Donoghue and Candes, 2015).
+@dataclass
+class _Passes:
+    """The passes of one fit, each stored in ``progress`` under its number."""
+
+    tiles: DataFrame
+    n_tiles: int
+    n_groups: int
+    strength: float
+    progress: Results
+    count: int = 0
+
+    def run(self, weights: DataFrame, step: Callable[[Derivatives, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """What ``step`` makes of each group's derivatives at ``weights`` and of its rows there."""
+        if self.count >= MAX_ITERATIONS:
+            raise ConvergenceError(f"The solver did not converge in {MAX_ITERATIONS} iterations")
+        self.count += 1
+
+        def step_group(rows: pa.Table) -> pa.Table:
+            return step(Derivatives.of(rows.filter(rows["id"].is_null())), rows.filter(rows["id"].is_valid()))
+
+        grouped = weights.selectExpr("*", f"int(shiftright(id, {PLACE_BITS})) AS group")
+        given = deal(self._reports(weights).unionByName(grouped, allowMissingColumns=True), "group", self.n_groups)
+        return self.progress.store(f"pass_{self.count}", given.groupBy("group").applyInArrow(step_group, schema))
+
+    def _reports(self, weights: DataFrame) -> DataFrame:
+        """The tiles stay where they are; only weights and sums travel. Many reports to a group are merged in a tree."""
+        strength, n_senders = self.strength, self.n_tiles
+        held = self.tiles.selectExpr("tile AS to", "explode(ids) AS id")
+        wanted = held.join(weights.select("id", "slot", "weight"), "id")
+        sides = self.tiles.groupBy("tile").cogroup(deal(wanted, "to", self.n_tiles).groupBy("to"))
+        reports = sides.applyInArrow(lambda tile, own: sparse_blocks.sum_tile(tile, own, strength), SUMS_SCHEMA)
+        while n_senders > REPORTS_PER_TASK:
+            n_senders = math.ceil(n_senders / REPORTS_PER_TASK)
+            joined = reports.withColumn("sender", F.col("sender") % n_senders).groupBy("group", "sender")
+            reports = joined.applyInArrow(sparse_blocks.merge_reports, SUMS_SCHEMA)
+        return reports
+
+
+def _newton(passes: _Passes, weights: DataFrame) -> DataFrame:
+    """The optimum by Newton steps. If the active set outgrows the block, quasi-Newton steps go on from there.
+
+    Each pass measures the step before it. If the loss curved more than expected and the objective rose, that step is
+    taken again with more damping.
     """
-    before, last, streak = weights, None, 0
-    for number in range(1, MAX_ITERATIONS + 1):
-        stepped = run_pass(number, weights, settings)
-        found, damping = _figures(stepped), settings.damping
+    before, last, damping = weights, None, 1.0
+    while True:
+        step = partial(sparse_newton.step, damping=damping, first_active_terms=FIRST_ACTIVE_TERMS)
+        state = passes.run(weights, step, sparse_newton.STATE_SCHEMA)
+        found = state.where("id IS NULL").select(*sparse_newton.FIGURES).first()
+        stepped = state.where("id IS NOT NULL").select(weights.columns)
         if found.violation <= SLOPE_TOLERANCE:
-            return stepped, number
-        if last and max(last.quadratic, found.quadratic) < _NOISE**2 * found.objective:
-            raise ConvergenceError("Some slopes are still off, but moving along them gains nothing")
+            return stepped
+        if last:
+            _require_gain(max(last.quadratic, found.quadratic), found.objective)
         if last and last.quadratic > _NOISE * found.objective:
-            curvature = (found.loss - last.loss_ahead - last.linear) / last.quadratic
+            curvature = (found.loss - last.loss - last.linear) / last.quadratic
             if curvature > damping and found.objective > last.objective:
-                weights, last, streak = before, None, 0
-                settings = replace(settings, momentum=0.0, damping=max(curvature, 1.5 * damping))
+                weights, last, damping = before, None, max(curvature, 1.5 * damping)
                 continue
-            damping = max(1.0, damping / 2) if found.n_blocks <= 1 else max(1.0, 0.97 * damping, curvature)
-        streak = 0 if found.n_blocks <= 1 else streak // 2 if found.turned_back > 0 else streak + 1
+            damping = max(1.0, damping / 2)
+        if found.n_active > BLOCK_TERMS:
+            return _quasi_newton(passes, weights)
         before, weights, last = weights, stepped, found
-        settings = replace(settings, momentum=streak / (streak + 3), damping=damping)
-    raise ConvergenceError(f"The solver did not converge in {MAX_ITERATIONS} iterations")
+
+
+def _quasi_newton(passes: _Passes, weights: DataFrame) -> DataFrame:
+    """The optimum by quasi-Newton steps. One that raises the objective is taken again, shorter."""
+
+    def measured(moved: DataFrame) -> Point:
+        return Point.of(passes.run(moved, sparse_quasi_newton.next_state, sparse_quasi_newton.STATE_SCHEMA))
+
+    best, length = measured(sparse_quasi_newton.at_rest(weights)), 1.0
+    while best.violation > SLOPE_TOLERANCE:
+        _require_gain(length * best.gain, best.objective)
+        tried = measured(best.moved(length))
+        if tried.objective <= (1 + _NOISE) * best.objective:
+            best, length = tried, 1.0
+        else:
+            length *= _SHORTER_STEP
+    return best.state.where("id IS NOT NULL").select("id", "weight")
+
+
+def _require_gain(gain: float, objective: float) -> None:
+    if gain < _NOISE**2 * objective:
+        raise ConvergenceError("Some slopes are still off, but moving along them gains nothing")
