@@ -315,6 +315,17 @@ def test_lookups_find_each_row_once_however_their_keys_are_divided(spark, tmp_pa
     assert rows(history.matching(batch.limit(0), ["word"], len(days))) == rows(table.look_up(batch.limit(0))) == []
 
 
+def test_a_lookup_in_many_scans_merges_its_rows_only_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "KEYS_PER_SCAN", 5)
+    buckets, schema = Buckets("id", 2), StructType.fromDDL("id long, day int")
+    table = UpsertTable(Results(spark, tmp_path), schema, latest("id"), buckets.number(), searched_by=buckets)
+    for day in range(2):
+        table.upsert(f"day{day}", spark.range(20 * day, 60).withColumn("day", F.lit(day)))
+    found = table.look_up(spark.range(40))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert rows(found) == [(key, key // 20) for key in range(40)]
+
+
 def test_what_upserts_rewrite_follows_the_batches_and_not_the_table(spark, tmp_path):
     table = UpsertTable(Results(spark, tmp_path), StructType.fromDDL("id long, day int"), latest("id"), max_pending=2)
     for day in range(12):

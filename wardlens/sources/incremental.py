@@ -197,23 +197,32 @@ class UpsertTable:
 
     def read(self, sections: Iterable | None = None, is_wanted: Column | None = None) -> DataFrame:
         """The current rows, of all sections or only of some. Whether a row ``is_wanted`` must follow from its key."""
-        by_section = self._live_parts()
-        wanted = by_section if sections is None else {f"section={section}" for section in sections}
-        live = [list(parts) for section, parts in by_section.items() if section in wanted]
-        settled = self._versions([parts[0] for parts in live if len(parts) == 1], is_wanted)
-        merged = self.merge(self._versions([path for parts in live if len(parts) > 1 for path in parts], is_wanted))
-        return settled.select(self.schema.names).union(merged.select(self.schema.names))
+        return self._current([(sections, is_wanted)])
 
     def look_up(self, others: DataFrame) -> DataFrame:
         """The current rows that the ``Buckets.lookups`` for ``others`` find."""
-        scans = [self.read(*lookup) for lookup in self.searched_by.lookups(others)] if self.applied() else []
-        return reduce(DataFrame.union, scans or [_scan(self.folder, [], self.schema)])
+        lookups = self.searched_by.lookups(others) if self.applied() else []
+        return self._current(lookups) if lookups else _scan(self.folder, [], self.schema)
 
     def rows_of(self, batch: str) -> DataFrame:
         """The rows that an applied batch brought."""
         (name,) = (name for name in self.folder.names() if name.partition(".")[2] == batch)
         return self.folder.read(name, self.schema)
 
+    def _current(self, scans: Sequence[tuple[Iterable | None, Column | None]]) -> DataFrame:
+        """The current rows that some scans find, each with its own sections and filter.
+
+        They are merged all at once. Merges of their own would run in the same tasks, each with its own sort buffer.
+        """
+        by_section, settled, pending = self._live_parts(), [], []
+        for sections, is_wanted in scans:
+            wanted = by_section if sections is None else {f"section={section}" for section in sections}
+            live = [list(parts) for section, parts in by_section.items() if section in wanted]
+            settled.append(self._versions([parts[0] for parts in live if len(parts) == 1], is_wanted))
+            pending.append(self._versions([path for parts in live if len(parts) > 1 for path in parts], is_wanted))
+        merged = self.merge(reduce(DataFrame.union, pending))
+        return reduce(DataFrame.union, settled).select(self.schema.names).union(merged.select(self.schema.names))
+
     def _live_parts(self) -> dict[str, dict[str, float]]:
         """Per section, the folders that together hold its rows, with their tiers."""
         live: dict[str, dict[str, float]] = {}
