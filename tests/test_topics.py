@@ -150,6 +150,16 @@ def test_a_model_depends_neither_on_how_it_is_distributed_nor_on_its_neighbours(
     assert_same_rows(joined.mixtures(planted.documents, "id"), shares, 1e-4)
 
 
+def test_counting_a_large_block_takes_a_few_bytes_per_token():
+    documents = [["b", "a", "unknown", "b"] * 40, [], ["unknown"], ["c"] * 39]
+    tokens = pa.chunked_array([pa.array(documents * 1000)] * 10)
+    with traced_memory() as peak:
+        bags = Bags.of(tokens, pa.array(["a", "b", "c"]))
+        assert peak() < 5 * 2_000_000
+    assert bags.lengths.tolist() == [2, 0, 0, 1] * 10_000
+    assert bags.terms.tolist() == [0, 1, 2] * 10_000 and bags.counts.tolist() == [40, 80, 39] * 10_000
+
+
 def test_a_stored_model_describes_later_documents(spark, planted, tmp_path):
     folder = Results(spark, tmp_path)
     assert TopicModel.load(folder) is None

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from wardlens.functions.arrays import find_tokens
 
+# Counting takes several arrays as long as the tokens, so a block is counted in parts of whole documents.
+_TOKENS_COUNTED_AT_ONCE = 100_000
 # Documents are solved in batches of about this many (term, topic) cells, which fit the processor's cache.
 _BATCH_CELLS = 150_000
 # Below this a topic's pull is nil for all purposes, and computing it would only produce slow subnormals.
@@ -28,10 +32,15 @@ class Bags:
     @classmethod
     def of(cls, tokens: pa.ChunkedArray, known: pa.Array) -> Bags:
         """Count the ``tokens`` of each document that occur in ``known``, numbered by their place there."""
-        documents, numbers = find_tokens(tokens, known)
-        stride = max(len(known), 1)
-        cells, counts = np.unique(documents * stride + numbers, return_counts=True)
-        return cls(cells % stride, counts, np.searchsorted(cells, np.arange(len(tokens) + 1) * stride))
+        stride, parts = max(len(known), 1), []
+        part_numbers = np.cumsum(pc.list_value_length(tokens).to_numpy()) // _TOKENS_COUNTED_AT_ONCE
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(part_numbers)) + 1).tolist(), len(tokens)]):
+            documents, numbers = find_tokens(tokens[start:end], known)
+            cells, counts = np.unique(documents * stride + numbers, return_counts=True)
+            documents, numbers = np.divmod(cells, stride)
+            parts.append((np.int32(numbers), np.int32(counts), np.bincount(documents, minlength=end - start)))
+        terms, counts, lengths = map(np.concatenate, zip(*parts))
+        return cls(terms, counts, np.append(0, np.cumsum(lengths)))
 
     @property
     def lengths(self) -> np.ndarray:
