@@ -3,12 +3,13 @@
 from unittest import mock
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
 
 from tests import brute_force
 from tests.support import rows, stopped_at, stored_files, to_pandas
-from wardlens.models import sparse_logistic
+from wardlens.models import sparse_blocks, sparse_logistic
 from wardlens.models.text_model import TextModel, fit_text_model
 from wardlens.plans.mortality.study import ensemble_risk_model
 from wardlens.plans.mortality.text import note_model_table, read_notes, text_model_weights
@@ -81,6 +82,37 @@ def test_words_that_fill_dozens_of_blocks_take_few_passes(spark, monkeypatch, gr
     assert_allclose(slopes[is_used], -np.sign(weights[is_used]), atol=0.01)
 
 
+def notes_with_repeated_words(spark, n_notes: int, n_words: int):
+    """Made-up notes that draw as many words as there are, of which the first foretells the label. Some are empty."""
+    rng = np.random.default_rng(1)
+    drawn = rng.integers(n_words, size=(n_notes, n_words))
+    labels = (rng.random(n_notes) < brute_force.sigmoid(2.0 * (drawn == 0).sum(axis=1) - 2)).astype(int).tolist()
+    texts = [" ".join(f"word{word}" for word in words) if i % 50 else None for i, words in enumerate(drawn)]
+    return small_table(spark, zip(range(n_notes), labels, texts), NOTES)
+
+
+def test_the_tiles_that_every_pass_reads_take_under_three_bytes_per_entry(spark, tmp_path):
+    progress = Results(spark, tmp_path)
+    with stopped_at("pass_1"):
+        fit_text_model(notes_with_repeated_words(spark, 2000, 60), "id", "note", "label", [], progress=progress)
+    (tiles,) = tmp_path.glob("*tiles")
+    assert pq.read_table(tiles).nbytes < 3 * progress.read("counts").count()
+
+
+def test_tiles_are_packed_one_per_task_and_report_in_bundles_to_the_same_weights(spark, tmp_path, monkeypatch):
+    # The word of these made-up notes gets a weight, though most tiles lack it.
+    rare = small_table(spark, [(1000 + i, 1, "grave") for i in range(6)], NOTES)
+    notes = notes_with_repeated_words(spark, 394, 8).union(rare)
+    expected = to_pandas(fit_text_model(notes, "id", "note", "label", []), "term")
+    monkeypatch.setattr(sparse_logistic, "TILE_DOCUMENTS", 10)
+    # Forty reports would be too many for one task to add up.
+    monkeypatch.delattr(sparse_blocks, "merge_reports")
+    found = to_pandas(fit_text_model(notes, "id", "note", "label", [], progress=Results(spark, tmp_path)), "term")
+    assert_allclose(found[["weight", "iterations"]], expected[["weight", "iterations"]], atol=1e-9)
+    assert found.weight["grave"] > 0
+    assert [pq.read_metadata(part).num_rows for part in tmp_path.glob("*tiles/part-*")] == [1] * 40
+
+
 def test_a_fit_stopped_among_its_quasi_newton_steps_resumes_to_the_same_weights(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sparse_logistic, "BLOCK_TERMS", 1)
     notes = small_table(spark, [(i, int(i % 6 < i % 5), f"word{i % 5}") for i in range(300)], NOTES)

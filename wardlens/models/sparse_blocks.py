@@ -1,8 +1,8 @@
-"""The sums of a pass of the L1 solver: what a tile of documents reports, and what a group of terms makes of it.
+"""The sums of a pass of the L1 solver: what tiles of documents report, and what a group of terms makes of it.
 
 A term's id is its group's number followed by its place there. Id 0 is the intercept, a term that every document holds
 with the value 1 and that costs no penalty. The terms that have *slots* form the *block*, whose whole Hessian is summed.
-Tiles report to groups in sparse vectors, whose keys tell what was summed.
+A *bundle* of tiles reports to each group in one sparse vector, whose keys tell what was summed.
 """
 
 from __future__ import annotations
@@ -14,7 +14,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PLACE_BITS = 33
-TILE_SCHEMA = "tile int, ids array<long>, sizes binary, labels binary, documents binary, values binary"
+TILE_SCHEMA = (
+    "tile int, ids array<long>, labels binary, scales binary, terms binary, values binary, sizes binary, "
+    "documents binary"
+)
 SUMS_SCHEMA = "group int, sender int, keys binary, sums binary"
 WEIGHTS_SCHEMA = "id long, slot int, weight double"
 
@@ -66,53 +69,105 @@ class Derivatives:
         return np.maximum(upper, upper.T)
 
 
-def pack_tile(entries: pa.Table) -> pa.Table:
-    """One row for a tile's entries, as unit vectors. An entry without an ``id`` counts toward the length alone.
+@dataclass(frozen=True)
+class _Tile:
+    """The vectors of some documents, in about two bytes per entry. Every pass has to move all tiles into Python.
 
-    The entries are sorted by term, and ``sizes`` tells how many each of the ``ids`` has.
+    An entry is a term's count times its idf, times the document's scale to unit length. The first product takes few
+    values per term, so the entries lie in *runs* that share it. Each run has its place among the sorted ``ids`` in
+    ``terms``, its value and its size, and an entry is just the number of its document. The intercept has no run.
     """
+
+    ids: np.ndarray
+    labels: np.ndarray
+    scales: np.ndarray
+    terms: np.ndarray
+    values: np.ndarray
+    sizes: np.ndarray
+    documents: np.ndarray
+
+    @classmethod
+    def of(cls, row: pa.Table) -> _Tile:
+        """Open a result of ``pack_tile``."""
+        labels = _unpacked(row["labels"], np.int8)
+        scales, values = (_unpacked(row[name], float) for name in ("scales", "values"))
+        terms, sizes = (_unpacked(row[name], np.int32) for name in ("terms", "sizes"))
+        documents = _unpacked(row["documents"], np.min_scalar_type(len(labels))).astype(np.intp)
+        return cls(row["ids"][0].values.to_numpy(), labels, scales, terms, values, sizes, documents)
+
+    def margins(self, weights: np.ndarray) -> np.ndarray:
+        """Each document's log-odds, given a weight for each of the ``ids``."""
+        shares = np.repeat(self.values * weights[self.terms], self.sizes)
+        return weights[0] + self.scales * np.bincount(self.documents, shares, len(self.labels))
+
+    def sums(self, factors: np.ndarray, power: int = 1) -> np.ndarray:
+        """For each of the ``ids``: the sum of its entries to the ``power``, each times its document's factor."""
+        of_entries = (factors * self.scales**power).take(self.documents)
+        of_runs = self.values**power * np.add.reduceat(of_entries, np.cumsum(self.sizes) - self.sizes)
+        return np.append(factors.sum(), np.bincount(self.terms, of_runs)[1:])
+
+    def hessian(self, block: np.ndarray, variances: np.ndarray) -> np.ndarray:
+        """The Hessian of the terms with the ids ``block``, which the tile need not hold."""
+        dense, ends = np.zeros((len(block), len(self.labels))), np.cumsum(self.sizes)
+        firsts, lasts = (np.searchsorted(self.ids[self.terms], block, side) for side in ("left", "right"))
+        for row, first, last in zip(dense, firsts, lasts):
+            if first < last:
+                values = np.repeat(self.values[first:last], self.sizes[first:last])
+                row[self.documents[ends[last - 1] - len(values) : ends[last - 1]]] = values
+        dense *= self.scales * np.sqrt(variances)
+        dense[block == 0] = np.sqrt(variances)
+        return dense @ dense.T
+
+
+def pack_tile(entries: pa.Table) -> pa.Table:
+    """One row for a tile's entries, as unit vectors. An entry without an ``id`` counts toward the length alone."""
     documents = pc.dictionary_encode(entries["key"].combine_chunks(), "encode").indices.to_numpy()
     values, ids = entries["value"].fill_null(0.0).to_numpy(), entries["id"].fill_null(0).to_numpy()
     lengths = np.sqrt(np.bincount(documents, values**2))
-    labels, is_kept = np.zeros(len(lengths)), ids > 0
+    labels = np.zeros(len(lengths), np.int8)
     labels[documents] = entries["label"].to_numpy()
-    values = np.append(values[is_kept] / lengths[documents[is_kept]], np.ones(len(labels)))
-    documents = np.append(documents[is_kept], np.arange(len(labels)))
-    ids = np.append(ids[is_kept], np.zeros(len(labels), np.int64))
-    order, (ids, sizes) = np.argsort(ids, kind="stable"), np.unique(ids, return_counts=True)
-    documents = documents[order].astype(np.min_scalar_type(len(labels)))
-    arrays = {"sizes": np.int32(sizes), "labels": labels, "documents": documents, "values": values[order]}
-    return pa.table({"tile": entries["tile"][:1], "ids": [ids]} | {name: [a.tobytes()] for name, a in arrays.items()})
-
-
-def sum_tile(tile: pa.Table, weights: pa.Table, strength: float) -> pa.Table:
-    """A tile's report to each group of which it holds a term, given the ``weights`` of its own terms."""
-    ids, sizes = tile["ids"][0].values.to_numpy(), _unpacked(tile["sizes"], np.int32)
-    labels, values = (_unpacked(tile[name], float) for name in ("labels", "values"))
-    documents = _unpacked(tile["documents"], np.min_scalar_type(len(labels))).astype(np.intp)
-    margins = np.bincount(documents, values * np.repeat(spread_over(ids, weights["id"], weights["weight"]), sizes))
-    chances = 0.5 + 0.5 * np.tanh(margins / 2)
-    variances, starts = chances * (1 - chances), np.cumsum(sizes) - sizes
-    weighted = values * variances[documents]
-    groups, places = np.divmod(ids, 1 << PLACE_BITS)
+    order = np.lexsort((values, ids))[np.count_nonzero(ids == 0) :]
+    values, ids = values[order], ids[order]
+    starts = np.flatnonzero((np.diff(ids, prepend=0) != 0) | (np.diff(values, prepend=0) != 0))
+    held = np.union1d(0, ids[starts])
+    arrays = {
+        "labels": labels,
+        "scales": 1 / np.where(lengths > 0, lengths, 1),
+        "terms": np.int32(np.searchsorted(held, ids[starts])),
+        "values": values[starts],
+        "sizes": np.int32(np.diff(starts, append=len(ids))),
+        "documents": documents[order].astype(np.min_scalar_type(len(labels))),
+    }
+    return pa.table({"tile": entries["tile"][:1], "ids": [held]} | {name: [a.tobytes()] for name, a in arrays.items()})
+
+
+def sum_bundle(tiles: pa.Table, weights: pa.Table, strength: float) -> pa.Table:
+    """A bundle's report to each group of which it holds a term, given the ``weights`` of its own terms."""
+    ids, block = np.unique(pc.list_flatten(tiles["ids"])), weights.filter(weights["slot"].is_valid()).sort_by("slot")
+    known = spread_over(ids, weights["id"], weights["weight"])
+    per_term, hessian, loss = np.zeros((3, len(ids))), np.zeros((len(block), len(block))), 0.0
+    for row in np.argsort(tiles["tile"].to_numpy()):
+        tile = _Tile.of(tiles.slice(row, 1))
+        own = np.searchsorted(ids, tile.ids)
+        margins = tile.margins(known[own])
+        chances = 0.5 + 0.5 * np.tanh(margins / 2)
+        variances = chances * (1 - chances)
+        per_term[:, own] += [tile.sums(chances - tile.labels), tile.sums(variances), tile.sums(variances, 2)]
+        loss += (np.logaddexp(0, margins) - tile.labels * margins).sum()
+        if len(block):
+            hessian += tile.hessian(block["id"].to_numpy(), variances)
+    (slopes, moments, curvatures), (groups, places) = per_term, np.divmod(ids, 1 << PLACE_BITS)
+    slots, (first, second) = block["slot"].to_numpy().astype(np.int64), np.nonzero(np.triu(hessian))
     parts = [
-        (groups, _SLOPE + places, np.add.reduceat(values * (chances - labels)[documents], starts)),
-        (groups, _MOMENT + places, np.add.reduceat(weighted, starts)),
-        (groups, _CURVATURE + places, np.add.reduceat(weighted * values, starts)),
-        np.broadcast_arrays(np.unique(groups), _VARIANCE, variances.sum()),
-        ([0], [_LOSS], [(np.logaddexp(0, margins) - labels * margins).sum()]),
+        (groups, _SLOPE + places, slopes),
+        (groups, _MOMENT + places, moments),
+        (groups, _CURVATURE + places, curvatures),
+        np.broadcast_arrays(0, _CELL + (slots[first] << _SLOT_BITS) + slots[second], hessian[first, second]),
+        np.broadcast_arrays(np.unique(groups), _VARIANCE, moments[0]),
+        ([0], [_LOSS], [loss]),
     ]
-    if len(block := weights.filter(weights["slot"].is_valid()).sort_by("slot")):
-        dense, slots = np.zeros((len(block), len(labels))), np.int64(block["slot"].to_numpy())
-        for row, term in zip(dense, np.searchsorted(ids, block["id"].to_numpy())):
-            own = slice(starts[term], starts[term] + sizes[term])
-            row[documents[own]] = values[own]
-        dense *= np.sqrt(variances)
-        first, second = np.nonzero(hessian := np.triu(dense @ dense.T))
-        cells = (slots[first] << _SLOT_BITS) + slots[second]
-        parts.append((np.zeros(len(cells), int), _CELL + cells, hessian[first, second]))
     groups, keys, sums = map(np.concatenate, zip(*parts))
-    sender = tile["tile"][0].as_py()
+    sender = tiles["bundle"][0].as_py()
     return _sums_table([(groups[own[0]], sender, keys[own], strength * sums[own]) for own in _alike(groups)])
 
 

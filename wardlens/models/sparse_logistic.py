@@ -1,10 +1,10 @@
 """L1 logistic regression on unit-length document vectors, for any number of documents and terms.
 
 The objective is ``strength * summed log-loss + summed absolute weights``, with a free intercept. The documents lie in
-*tiles* and the terms in *groups*, both of bounded size, and the weights are a table. In each pass the tiles get the
-weights of their own terms by a join and sum their derivatives, which each group then adds up for its terms. A word in
-every document thus costs three numbers per tile, and the driver sees only one row of figures per pass, by which it
-steers the next.
+*tiles* and the terms in *groups*, both of bounded size, and the weights are a table. In each pass every *bundle* of a
+few tiles gets the weights of its own terms by a join and sums their derivatives, which each group then adds up for its
+terms. A word in every document thus costs three numbers per bundle, and the driver sees only one row of figures per
+pass, by which it steers the next.
 
 Most weights are 0: at the optimum, those of all terms along which the slope of ``strength * summed log-loss`` is
 below 1 in size. So each pass screens all terms by their slope. While there is one group and the terms that matter fit
@@ -38,6 +38,7 @@ SLOPE_TOLERANCE = 0.01
 # These bound the memory of a task. None of them changes the optimum.
 TILE_ENTRIES = 2_000_000
 TILE_DOCUMENTS = 20_000
+BUNDLE_TILES = 8
 GROUP_TERMS = 12_288
 BLOCK_TERMS = 512
 FIRST_ACTIVE_TERMS = 256
@@ -91,13 +92,13 @@ class SparseRegression:
         numbered = progress.store("ids", _numbered(self.terms.where(is_candidate), n_groups))
         n_tiles = self._tile_count(n_entries or 0)
         lookup = Vocabulary(numbered.unionByName(self.terms.where(~is_candidate), allowMissingColumns=True))
-        tiles = deal(progress.table("tiles", partial(self._tiles, lookup, n_tiles)), "tile", n_tiles)
-        passes = _Passes(tiles.sortWithinPartitions("tile").persist(), n_tiles, n_groups, self.strength, progress)
+        tiles = progress.table("packed_tiles", partial(self._tiles, lookup, n_tiles))
+        passes = _Passes(_Bundles.of(tiles, n_tiles), n_groups, self.strength, progress)
         start = small_table(progress.spark, [(0, 0, math.log(self.n_positive / self.n_negative))], WEIGHTS_SCHEMA)
         try:
             weights = _newton(passes, start) if n_groups == 1 else _quasi_newton(passes, start)
         finally:
-            passes.tiles.unpersist()
+            passes.bundles.unpersist()
         used = numbered.join(weights.where(F.col("weight") != 0), "id").select("term", "weight")
         return SparseFit(used, weights.where("id = 0").select("weight").first()[0], passes.count)
 
@@ -110,7 +111,9 @@ class SparseRegression:
         tile, value = F.pmod(F.xxhash64("key"), n_tiles).cast("int"), F.col("count") * F.col("idf")
         entries = lookup.attach(counts, ["idf", "id"], how="left", stored=True)
         entries = entries.select(tile.alias("tile"), "key", "label", "id", value.alias("value"))
-        return deal(entries, "tile", n_tiles).groupBy("tile").applyInArrow(sparse_blocks.pack_tile, TILE_SCHEMA)
+        # A task sorts all the entries that it gets, so it gets those of one tile only.
+        by_tile = entries.repartitionById(n_tiles, "tile").groupBy("tile")
+        return by_tile.applyInArrow(sparse_blocks.pack_tile, TILE_SCHEMA)
 
 
 def _numbered(terms: DataFrame, n_groups: int) -> DataFrame:
@@ -120,12 +123,34 @@ def _numbered(terms: DataFrame, n_groups: int) -> DataFrame:
     return in_groups.select("term", "doc_freq", "idf", (F.monotonically_increasing_id() + 1).alias("id"))
 
 
+@dataclass(frozen=True)
+class _Bundles:
+    """The cached ``tiles``, each with its ``bundle``, and the ``ids`` of the terms that are ``held`` in each bundle."""
+
+    tiles: DataFrame
+    held: DataFrame
+    count: int
+
+    @classmethod
+    def of(cls, tiles: DataFrame, n_tiles: int) -> _Bundles:
+        """The fewest bundles that keep all cores equally busy, since each costs a lookup and a report per pass."""
+        count = min(n_tiles, cores(tiles) * math.ceil(n_tiles / (BUNDLE_TILES * cores(tiles))))
+        dealt = deal(tiles.withColumn("bundle", F.col("tile") % count), "bundle", count)
+        terms = tiles.selectExpr(f"tile % {count} AS to", "explode(ids) AS id")
+        held = deal(terms, "to", min(count, cores(tiles))).groupBy("to").agg(F.collect_set("id").alias("ids"))
+        return cls(dealt.sortWithinPartitions("bundle").persist(), held.persist(), count)
+
+    def unpersist(self) -> None:
+        """Free both tables."""
+        self.tiles.unpersist()
+        self.held.unpersist()
+
+
 @dataclass
 class _Passes:
     """The passes of one fit, each stored in ``progress`` under its number."""
 
-    tiles: DataFrame
-    n_tiles: int
+    bundles: _Bundles
     n_groups: int
     strength: float
     progress: Results
@@ -146,11 +171,11 @@ class _Passes:
 
     def _reports(self, weights: DataFrame) -> DataFrame:
         """The tiles stay where they are; only weights and sums travel. Many reports to a group are merged in a tree."""
-        strength, n_senders = self.strength, self.n_tiles
-        held = self.tiles.selectExpr("tile AS to", "explode(ids) AS id")
+        strength, n_senders = self.strength, self.bundles.count
+        held = self.bundles.held.selectExpr("to", "explode(ids) AS id")
         wanted = held.join(weights.select("id", "slot", "weight"), "id")
-        sides = self.tiles.groupBy("tile").cogroup(deal(wanted, "to", self.n_tiles).groupBy("to"))
-        reports = sides.applyInArrow(lambda tile, own: sparse_blocks.sum_tile(tile, own, strength), SUMS_SCHEMA)
+        sides = self.bundles.tiles.groupBy("bundle").cogroup(deal(wanted, "to", n_senders).groupBy("to"))
+        reports = sides.applyInArrow(lambda tiles, own: sparse_blocks.sum_bundle(tiles, own, strength), SUMS_SCHEMA)
         while n_senders > REPORTS_PER_TASK:
             n_senders = math.ceil(n_senders / REPORTS_PER_TASK)
             joined = reports.withColumn("sender", F.col("sender") % n_senders).groupBy("group", "sender")
