@@ -113,6 +113,30 @@ def test_tiles_are_packed_one_per_task_and_report_in_bundles_to_the_same_weights
     assert [pq.read_metadata(part).num_rows for part in tmp_path.glob("*tiles/part-*")] == [1] * 40
 
 
+def test_entries_reach_their_tile_in_a_few_parcels(spark, tmp_path, monkeypatch):
+    def count_rows(received):
+        return pack_tile(received).set_column(0, "tile", [np.int32([len(received)])])
+
+    pack_tile, progress = sparse_blocks.pack_tile, Results(spark, tmp_path)
+    monkeypatch.setattr(sparse_blocks, "pack_tile", count_rows)
+    with stopped_at("tiles", after=True):
+        fit_text_model(notes_with_repeated_words(spark, 500, 60), "id", "note", "label", [], progress=progress)
+    (n_received,) = progress.read("packed_tiles").select("tile").first()
+    assert n_received < progress.read("counts").count() / 1000
+
+
+def test_a_note_that_is_cut_between_parcels_keeps_its_vector(spark, monkeypatch, request):
+    notes = notes_with_repeated_words(spark, 200, 8)
+    expected = to_pandas(fit_text_model(notes, "id", "note", "label", []), "term").weight
+    monkeypatch.setattr(sparse_logistic, "PARCELLED_ENTRIES", 7)
+    monkeypatch.setattr(sparse_logistic, "TILE_DOCUMENTS", 70)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    found = to_pandas(fit_text_model(notes, "id", "note", "label", []), "term").weight
+    assert_allclose(found, expected, atol=1e-9)
+    assert found["word0"] > 0
+
+
 def test_a_fit_stopped_among_its_quasi_newton_steps_resumes_to_the_same_weights(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sparse_logistic, "BLOCK_TERMS", 1)
     notes = small_table(spark, [(i, int(i % 6 < i % 5), f"word{i % 5}") for i in range(300)], NOTES)

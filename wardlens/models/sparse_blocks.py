@@ -7,6 +7,7 @@ A *bundle* of tiles reports to each group in one sparse vector, whose keys tell
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PLACE_BITS = 33
+PARCEL_SCHEMA = "tile int, entries binary"
 TILE_SCHEMA = (
     "tile int, ids array<long>, labels binary, scales binary, terms binary, values binary, sizes binary, "
     "documents binary"
@@ -119,8 +121,22 @@ class _Tile:
         return dense @ dense.T
 
 
-def pack_tile(entries: pa.Table) -> pa.Table:
+def parcel_entries(batches: Iterator[pa.RecordBatch], n_entries: int) -> Iterator[pa.RecordBatch]:
+    """Turn every ``n_entries`` or so into one *parcel* per tile, so that Spark shuffles and sorts few rows."""
+    held, n_held = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_held += len(batch)
+        if n_held >= n_entries:
+            yield _parcels(pa.concat_batches(held))
+            held, n_held = [], 0
+    if n_held:
+        yield _parcels(pa.concat_batches(held))
+
+
+def pack_tile(parcels: pa.Table) -> pa.Table:
     """One row for a tile's entries, as unit vectors. An entry without an ``id`` counts toward the length alone."""
+    entries = pa.concat_tables(pa.ipc.open_stream(parcel.as_buffer()).read_all() for parcel in parcels["entries"])
     documents = pc.dictionary_encode(entries["key"].combine_chunks(), "encode").indices.to_numpy()
     values, ids = entries["value"].fill_null(0.0).to_numpy(), entries["id"].fill_null(0).to_numpy()
     lengths = np.sqrt(np.bincount(documents, values**2))
@@ -138,7 +154,7 @@ def pack_tile(entries: pa.Table) -> pa.Table:
         "sizes": np.int32(np.diff(starts, append=len(ids))),
         "documents": documents[order].astype(np.min_scalar_type(len(labels))),
     }
-    return pa.table({"tile": entries["tile"][:1], "ids": [held]} | {name: [a.tobytes()] for name, a in arrays.items()})
+    return pa.table({"tile": parcels["tile"][:1], "ids": [held]} | {name: [a.tobytes()] for name, a in arrays.items()})
 
 
 def sum_bundle(tiles: pa.Table, weights: pa.Table, strength: float) -> pa.Table:
@@ -190,6 +206,20 @@ def _alike(values: np.ndarray) -> list[np.ndarray]:
     return np.split(order, np.flatnonzero(np.diff(values[order])) + 1)
 
 
+def _parcels(entries: pa.RecordBatch) -> pa.RecordBatch:
+    tiles, entries = entries["tile"].to_numpy(), entries.drop_columns("tile")
+    places = _alike(tiles)
+    contents = [_as_bytes(entries.take(own)) for own in places]
+    return pa.record_batch({"tile": tiles[[own[0] for own in places]], "entries": contents})
+
+
+def _as_bytes(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
 def _totals(reports: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     reports = reports.sort_by("sender")
     keys, places = np.unique(_unpacked(reports["keys"], np.int64), return_inverse=True)

@@ -36,6 +36,7 @@ MAX_ITERATIONS = 5000
 SLOPE_TOLERANCE = 0.01
 
 # These bound the memory of a task. None of them changes the optimum.
+PARCELLED_ENTRIES = 250_000
 TILE_ENTRIES = 2_000_000
 TILE_DOCUMENTS = 20_000
 BUNDLE_TILES = 8
@@ -111,8 +112,10 @@ class SparseRegression:
         tile, value = F.pmod(F.xxhash64("key"), n_tiles).cast("int"), F.col("count") * F.col("idf")
         entries = lookup.attach(counts, ["idf", "id"], how="left", stored=True)
         entries = entries.select(tile.alias("tile"), "key", "label", "id", value.alias("value"))
-        # A task sorts all the entries that it gets, so it gets those of one tile only.
-        by_tile = entries.repartitionById(n_tiles, "tile").groupBy("tile")
+        parcel = partial(sparse_blocks.parcel_entries, n_entries=PARCELLED_ENTRIES)
+        parcels = entries.mapInArrow(parcel, sparse_blocks.PARCEL_SCHEMA)
+        # A task sorts all the parcels that it gets, so it gets those of one tile only.
+        by_tile = parcels.repartitionById(n_tiles, "tile").groupBy("tile")
         return by_tile.applyInArrow(sparse_blocks.pack_tile, TILE_SCHEMA)
 
 
