@@ -18,6 +18,7 @@ from wardlens.operators.partitioning import shuffle_width
 from wardlens.sources.results import work_table
 
 MAX_BROADCAST_ROWS = 100_000
+SIEVE_WORDS = 2**18
 TILE_ROWS = 256
 
 
@@ -38,9 +39,24 @@ def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def prefiltered(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """As ``with_keys_of`` if the keys are few enough to broadcast. Otherwise all rows: none is ever shuffled."""
+    """As ``with_keys_of``, but no row is ever shuffled, and so some rows of other keys may stay as well.
+
+    That happens only if the keys are too many to broadcast. A Bloom filter of ``SIEVE_WORDS`` then stands in for
+    them, which with a million keys lets about one in a hundred other rows through.
+    """
     wanted = _as_broadcast(others.select(*keys).distinct())
-    return rows if wanted is None else rows.join(wanted, list(keys), "left_semi").select(rows.columns)
+    if wanted is not None:
+        return rows.join(wanted, list(keys), "left_semi").select(rows.columns)
+    # Equal keys hash alike only in one type.
+    common = rows.select(*keys).union(others.select(*keys)).schema
+    digest = F.xxhash64(*(F.col(key).cast(field.dataType) for key, field in zip(keys, common)))
+    # Each key sets three bits of one word.
+    places = (F.shiftright(digest, 6 * i).bitwiseAND(63).cast("int") for i in range(3))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    word, bits = F.pmod(F.shiftright(digest, 18), SIEVE_WORDS), first.bitwiseOR(second).bitwiseOR(third)
+    sieve = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
 
 
 def lookup_join(facts: DataFrame, dictionary: DataFrame, code: str) -> DataFrame:
