@@ -3,6 +3,7 @@
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
@@ -113,6 +114,21 @@ def test_tiles_are_packed_one_per_task_and_report_in_bundles_to_the_same_weights
     assert [pq.read_metadata(part).num_rows for part in tmp_path.glob("*tiles/part-*")] == [1] * 40
 
 
+def test_a_report_names_each_term_once_for_all_its_sums():
+    # Made-up notes, each of a word of its own, which lie in three groups.
+    keys = np.arange(3000)
+    ids, labels = (keys // 1000 << sparse_blocks.PLACE_BITS) + keys % 1000 + 1, keys % 2
+    entries = pa.record_batch({"tile": keys * 0, "key": keys, "label": labels, "id": ids, "value": keys + 1.0})
+    tile = sparse_blocks.pack_tile(pa.Table.from_batches(sparse_blocks.parcel_entries([entries], 1)))
+    start = pa.table({"id": [0], "slot": pa.nulls(1, pa.int32()), "weight": [0.0]})
+    reports = sparse_blocks.sum_bundle(tile.append_column("bundle", [[0]]), start, 2.0)
+    assert reports.nbytes < 30 * len(ids)
+    first, _, last = (sparse_blocks.Derivatives.of(reports.take([group, group])) for group in range(3))
+    assert list(last.ids) == list(ids[2000:])
+    assert_allclose([last.slopes, last.moments, last.curvatures], [2 - 4 * labels[2000:], *np.ones((2, 1000))])
+    assert_allclose([first.loss, first.variance, last.loss, last.variance], [12000 * np.log(2), 3000, 0, 3000])
+
+
 def test_entries_reach_their_tile_in_a_few_parcels(spark, tmp_path, monkeypatch):
     def count_rows(received):
         return pack_tile(received).set_column(0, "tile", [np.int32([len(received)])])

@@ -2,7 +2,8 @@
 
 A term's id is its group's number followed by its place there. Id 0 is the intercept, a term that every document holds
 with the value 1 and that costs no penalty. The terms that have *slots* form the *block*, whose whole Hessian is summed.
-A *bundle* of tiles reports to each group in one sparse vector, whose keys tell what was summed.
+A *bundle* of tiles reports to each group the ``places`` of its terms there, with three ``term_sums`` each, and all other
+``sums`` in one sparse vector, whose ``keys`` tell what was summed.
 """
 
 from __future__ import annotations
@@ -20,10 +21,11 @@ TILE_SCHEMA = (
     "tile int, ids array<long>, labels binary, scales binary, terms binary, values binary, sizes binary, "
     "documents binary"
 )
-SUMS_SCHEMA = "group int, sender int, keys binary, sums binary"
+SUMS_SCHEMA = "group int, sender int, places binary, term_sums binary, keys binary, sums binary"
 WEIGHTS_SCHEMA = "id long, slot int, weight double"
 
-_KINDS = _SLOPE, _MOMENT, _CURVATURE, _CELL, _VARIANCE, _LOSS = [kind << 40 for kind in range(6)]
+# The keys of the Hessian's cells lie below these.
+_VARIANCE, _LOSS = 1 << 40, 2 << 40
 _SLOT_BITS = 20
 
 
@@ -47,12 +49,10 @@ class Derivatives:
     @classmethod
     def of(cls, reports: pa.Table) -> Derivatives:
         """Add up the reports to one group."""
-        keys, sums = _totals(reports)
-        kinds = np.searchsorted(keys, _KINDS[1:])
-        places, _, _, cells, _, _ = np.split(keys, kinds)
-        *per_term, cell_sums, variance, loss = np.split(sums, kinds)
-        ids = (reports["group"][0].as_py() << PLACE_BITS) + places
-        return cls(ids, *per_term, cells - _CELL, cell_sums, variance.sum(), loss.sum())
+        places, term_sums, keys, sums = _totals(reports)
+        cell_sums, variance, loss = np.split(sums, np.searchsorted(keys, [_VARIANCE, _LOSS]))
+        ids = (reports["group"][0].as_py() << PLACE_BITS) + places.astype(np.int64)
+        return cls(ids, *term_sums.T.copy(), keys[: len(cell_sums)], cell_sums, variance.sum(), loss.sum())
 
     @property
     def costs(self) -> np.ndarray:
@@ -102,11 +102,14 @@ class _Tile:
         shares = np.repeat(self.values * weights[self.terms], self.sizes)
         return weights[0] + self.scales * np.bincount(self.documents, shares, len(self.labels))
 
-    def sums(self, factors: np.ndarray, power: int = 1) -> np.ndarray:
-        """For each of the ``ids``: the sum of its entries to the ``power``, each times its document's factor."""
-        of_entries = (factors * self.scales**power).take(self.documents)
-        of_runs = self.values**power * np.add.reduceat(of_entries, np.cumsum(self.sizes) - self.sizes)
-        return np.append(factors.sum(), np.bincount(self.terms, of_runs)[1:])
+    def sums(self, residuals: np.ndarray, variances: np.ndarray) -> Iterator[np.ndarray]:
+        """The slope, the moment and the curvature of each of the ``ids``."""
+        of_entries, starts = np.empty(len(self.documents)), np.cumsum(self.sizes) - self.sizes
+        for factors, power in ((residuals, 1), (variances, 1), (variances, 2)):
+            # Nothing is ever clipped, but in the default mode NumPy would fill a copy of the buffer.
+            (factors * self.scales**power).take(self.documents, out=of_entries, mode="clip")
+            of_runs = self.values**power * np.add.reduceat(of_entries, starts)
+            yield np.append(factors.sum(), np.bincount(self.terms, of_runs)[1:])
 
     def hessian(self, block: np.ndarray, variances: np.ndarray) -> np.ndarray:
         """The Hessian of the terms with the ids ``block``, which the tile need not hold."""
@@ -159,7 +162,9 @@ def pack_tile(parcels: pa.Table) -> pa.Table:
 
 def sum_bundle(tiles: pa.Table, weights: pa.Table, strength: float) -> pa.Table:
     """A bundle's report to each group of which it holds a term, given the ``weights`` of its own terms."""
-    ids, block = np.unique(pc.list_flatten(tiles["ids"])), weights.filter(weights["slot"].is_valid()).sort_by("slot")
+    # The ids of each tile are sorted already, so a stable sort has only to merge them.
+    held = np.sort(pc.list_flatten(tiles["ids"]).to_numpy(), kind="stable")
+    ids, block = held[np.diff(held, prepend=-1) != 0], weights.filter(weights["slot"].is_valid()).sort_by("slot")
     known = spread_over(ids, weights["id"], weights["weight"])
     per_term, hessian, loss = np.zeros((3, len(ids))), np.zeros((len(block), len(block))), 0.0
     for row in np.argsort(tiles["tile"].to_numpy()):
@@ -168,23 +173,22 @@ def sum_bundle(tiles: pa.Table, weights: pa.Table, strength: float) -> pa.Table:
         margins = tile.margins(known[own])
         chances = 0.5 + 0.5 * np.tanh(margins / 2)
         variances = chances * (1 - chances)
-        per_term[:, own] += [tile.sums(chances - tile.labels), tile.sums(variances), tile.sums(variances, 2)]
+        for total, part in zip(per_term, tile.sums(chances - tile.labels, variances)):
+            total[own] += part
         loss += (np.logaddexp(0, margins) - tile.labels * margins).sum()
         if len(block):
             hessian += tile.hessian(block["id"].to_numpy(), variances)
-    (slopes, moments, curvatures), (groups, places) = per_term, np.divmod(ids, 1 << PLACE_BITS)
+    sender, groups, places = tiles["bundle"][0].as_py(), ids >> PLACE_BITS, np.int32(ids % (1 << PLACE_BITS))
     slots, (first, second) = block["slot"].to_numpy().astype(np.int64), np.nonzero(np.triu(hessian))
-    parts = [
-        (groups, _SLOPE + places, slopes),
-        (groups, _MOMENT + places, moments),
-        (groups, _CURVATURE + places, curvatures),
-        np.broadcast_arrays(0, _CELL + (slots[first] << _SLOT_BITS) + slots[second], hessian[first, second]),
-        np.broadcast_arrays(np.unique(groups), _VARIANCE, moments[0]),
-        ([0], [_LOSS], [loss]),
-    ]
-    groups, keys, sums = map(np.concatenate, zip(*parts))
-    sender = tiles["bundle"][0].as_py()
-    return _sums_table([(groups[own[0]], sender, keys[own], strength * sums[own]) for own in _alike(groups)])
+    keys = np.append((slots[first] << _SLOT_BITS) + slots[second], [_LOSS, _VARIANCE])
+    sums, term_sums = strength * np.append(hessian[first, second], [loss, per_term[1, 0]]), strength * per_term.T
+    reports = []
+    for own in _alike(groups):
+        # Only the intercept's group needs more than the variance.
+        group = groups[own[0]]
+        told = slice(-1 if group else 0, None)
+        reports.append((group, sender, places[own], term_sums[own], keys[told], sums[told]))
+    return _sums_table(reports)
 
 
 def merge_reports(reports: pa.Table) -> pa.Table:
@@ -220,16 +224,19 @@ def _as_bytes(batch: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _totals(reports: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _totals(reports: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     reports = reports.sort_by("sender")
-    keys, places = np.unique(_unpacked(reports["keys"], np.int64), return_inverse=True)
-    return keys, np.bincount(places, _unpacked(reports["sums"], float))
+    places, parts = _unpacked(reports["places"], np.int32), _unpacked(reports["term_sums"], float).reshape(-1, 3)
+    held = np.flatnonzero(np.bincount(places))
+    term_sums = np.column_stack([np.bincount(places, part)[held] for part in parts.T])
+    keys, of_sums = np.unique(_unpacked(reports["keys"], np.int64), return_inverse=True)
+    return np.int32(held), term_sums, keys, np.bincount(of_sums, _unpacked(reports["sums"], float))
 
 
 def _sums_table(rows: list[tuple]) -> pa.Table:
     groups, senders, *vectors = zip(*rows)
     columns = [np.int32(groups), np.int32(senders), *([vector.tobytes() for vector in column] for column in vectors)]
-    return pa.table(columns, ["group", "sender", "keys", "sums"])
+    return pa.table(columns, ["group", "sender", "places", "term_sums", "keys", "sums"])
 
 
 def _unpacked(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
