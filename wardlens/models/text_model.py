@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.functions.numeric import order_free_sum, sigmoid
+from wardlens.functions.numeric import sigmoid
 from wardlens.functions.splits import is_binary
 from wardlens.functions.text import risk_terms
 from wardlens.models.logistic import INTERCEPT
@@ -85,11 +85,12 @@ class TextModel:
         """
         carried = [column for column in rows.columns if column != text]
         documents = rows.select(*carried, _tokens(text, self.stop_words))
-        counts = self.vocabulary.attach(term_counts(documents), ["idf", "weight"], how="left")
         entry = F.col("term_count") * F.col("idf")
-        from_words = F.try_divide(order_free_sum(entry * F.col("weight")), F.sqrt(order_free_sum(entry * entry)))
+        values = {"_product": entry * F.col("weight"), "_square": entry * entry}
+        sums = self.vocabulary.sums(term_counts(documents), carried, ["idf", "weight"], **values)
+        from_words = F.try_divide("_product", F.sqrt("_square"))
         margin = F.lit(self.intercept).cast("double") + F.coalesce(from_words, F.lit(0.0))
-        return counts.groupBy(carried).agg(sigmoid(margin).alias(name))
+        return sums.select(*carried, sigmoid(margin).alias(name))
 
     def vectors(self, rows: DataFrame, text: str) -> DataFrame:
         """Replace ``text`` by a row per known ``term``, with its ``value`` in the unit vector and its ``weight``."""

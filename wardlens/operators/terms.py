@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.functions.numeric import order_free_sum
 from wardlens.operators.ordering import Ordered, position, running_sum
 from wardlens.session import checkpoint
 from wardlens.sources.results import work_table
@@ -92,12 +93,32 @@ class Vocabulary:
         entries = self.table.select(on, *columns)
         if self._frequent is None:
             return rows.join(F.broadcast(entries), on, how)
-        frequent = F.broadcast(self._frequent.select(on, *columns, F.lit(True).alias("_found")))
-        tried = (rows if stored else work_table(rows)).join(frequent, on, "left")
+        tried = self._with_frequent(rows if stored else work_table(rows), columns, on)
         is_rare = F.col("_found").isNull() & F.col(on).isNotNull()
         settled = tried.where(~is_rare if how == "left" else F.col("_found")).drop("_found")
         return settled.unionByName(tried.where(is_rare).select(rows.columns).join(entries, on, how))
 
+    def sums(self, counts: DataFrame, keys: Sequence[str], columns: Sequence[str], **values: Column) -> DataFrame:
+        """Per document of ``term_counts``, the ``order_free_sum`` of each of the ``values`` over its known terms.
+
+        A value is made from ``term_count`` and the vocabulary's ``columns``, and is null where those are. The counts
+        are scanned once: if the vocabulary is too large to broadcast, each document's frequent terms are summed on
+        the way, and only its rare ones are stored to meet the rest.
+        """
+        summed = [order_free_sum(value).alias(name) for name, value in values.items()]
+        if self._frequent is None:
+            return self.attach(counts, columns, how="left").groupBy(*keys).agg(*summed)
+        rare = [F.when(F.col("_found").isNull(), F.col(name)).alias(name) for name in ("term", "term_count")]
+        tried = self._with_frequent(counts, columns, "term")
+        parts = work_table(tried.groupBy(*keys, *rare).agg(*summed, F.count("*").alias("_repeats")))
+        of_rare = (
+            parts.join(self.table.select("term", *columns), "term")
+            .withColumn("_repeats", F.explode(F.sequence(F.lit(1), "_repeats")))
+            .select(*keys, *(value.alias(name) for name, value in values.items()))
+        )
+        both = parts.select(*keys, *values).union(of_rare)
+        return both.groupBy(*keys).agg(*(order_free_sum(F.col(name)).alias(name) for name in values))
+
     def encode(self, rows: DataFrame, stored: bool = False) -> DataFrame:
         """Replace ``term`` by ``term_id``; unknown terms drop out."""
         return self.attach(rows, ["term_id"], stored=stored).drop("term")
@@ -112,6 +133,9 @@ class Vocabulary:
         length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*keys)))
         return self.attach(counts, ["idf"], stored=True).withColumn("weight", raw / length).drop("term_count", "idf")
 
+    def _with_frequent(self, rows: DataFrame, columns: Sequence[str], on: str) -> DataFrame:
+        return rows.join(F.broadcast(self._frequent.select(on, *columns, F.lit(True).alias("_found"))), on, "left")
+
     @cached_property
     def _frequent(self) -> DataFrame | None:
         """The most frequent terms that fit a broadcast, or None if all terms do."""
